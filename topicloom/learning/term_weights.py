@@ -14,6 +14,7 @@ from topicloom.operators.cosine import Band
 from topicloom.operators.entries import clean_entries
 from topicloom.operators.skew import use_all_cores
 from topicloom.session import task_count
+from topicloom.sources.folders import scratch_folder
 
 
 def _entry_texts(entries: DataFrame) -> DataFrame:
@@ -33,14 +34,14 @@ def fit_word_weights(entries: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_terms(texts: DataFrame, weights: DataFrame, *keys: str) -> DataFrame:
+def _weighted_terms(texts: DataFrame, weights: DataFrame, key: str) -> DataFrame:
     unseen = weights.where("word IS NULL").select("weight").scalar()
     return (
-        texts.select(*keys, F.explode(words("text")).alias("word"))
-        .groupBy(*keys, "word")
+        texts.select(key, F.explode(words("text")).alias("word"))
+        .groupBy(key, "word")
         .count()
         .join(weights, "word", "left")
-        .select(*keys, "word", (F.col("count") * F.coalesce("weight", unseen)).alias("weight"))
+        .select(key, "word", (F.col("count") * F.coalesce("weight", unseen)).alias("weight"))
     )
 
 
@@ -48,19 +49,22 @@ def match_by_word_weights(entries: DataFrame, topics: DataFrame, weights: DataFr
     """The labels in each entry's band, with their best ``score``. Texts without words take no part."""
     topics = topics.select("topic_id", topic_label("topic").alias("label"), F.expr("topic AS text"))
     topic_count = topics.where(F.size(words("text")) > 0).selectExpr("count(*)").scalar()
-    topic_terms = _weighted_terms(topics, weights, "topic_id", "label").selectExpr(
-        "word", "topic_id", "label", "weight / sqrt(sum(weight * weight) OVER (PARTITION BY topic_id)) AS topic_weight"
+    # Stored tables have a known size, so Spark broadcasts them if they are small and splits common words if not.
+    postings = scratch_folder(entries.sparkSession, "topic_words").store(
+        _weighted_terms(topics, weights, "topic_id")
+        .selectExpr("*", "weight / sqrt(sum(weight * weight) OVER (PARTITION BY topic_id)) AS factor")
+        .groupBy("word")
+        .agg(F.expr("collect_list(struct(topic_id, factor)) AS postings"))
     )
     # Once the texts are placed by entry, none of the per-entry steps below needs a shuffle of their words.
-    placed = entries.select("entry_id", "title", "content").repartition(task_count(entries.sparkSession), "entry_id")
+    placed = _entry_texts(entries).repartition(task_count(entries.sparkSession), "entry_id")
     products = (
-        _weighted_terms(_entry_texts(placed), weights, "entry_id")
-        # The null word meets no topic. Its row collects the entry's squared length in the same aggregate.
-        .selectExpr("entry_id", "explode(array(word, NULL)) AS word", "weight")
-        .join(topic_terms, "word", "left")
-        .where("word IS NULL OR topic_id IS NOT NULL")
-        .groupBy("entry_id", "topic_id", "label")
-        .agg(F.expr("sum(weight * topic_weight) AS product"), F.expr("sum(weight * weight) AS squares"))
+        _weighted_terms(placed, weights, "entry_id")
+        .join(postings, "word", "left")
+        # The null topic stands for the entry itself, so the same aggregate also gives its squared length.
+        .selectExpr("entry_id", "weight", "inline_outer(array_append(postings, NULL))")
+        .groupBy("entry_id", "topic_id")
+        .agg(F.expr("sum(weight * factor) AS product"), F.expr("sum(if(topic_id IS NULL, weight * weight, 0)) AS squares"))
     )
     per_entry = "OVER (PARTITION BY entry_id)"
     low = F.when(F.col("topics_met") == topic_count, F.col("lowest")).otherwise(0.0)
@@ -73,6 +77,7 @@ def match_by_word_weights(entries: DataFrame, topics: DataFrame, weights: DataFr
             f"max(product) {per_entry} AS highest",
         )
         .where(F.col("product") > band.threshold(low, F.col("highest")))
+        .join(topics.select("topic_id", "label"), "topic_id")
         .groupBy("entry_id", "label")
         .agg(F.expr("max(product / length) AS score"))
     )

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import math
-import re
+import string
 import zlib
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Protocol
 
 import numpy as np
@@ -30,7 +29,7 @@ class Embedder(Protocol):
 
 
 def _md5(text: str) -> str:
-    return hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()
+    return hashlib.md5(text.encode()).hexdigest()
 
 
 @dataclass(frozen=True)
@@ -46,15 +45,16 @@ class FakeEmbedder:
 
     def load(self) -> Embed:
         modulus = 65521
-        index = np.arange(1, self.dims + 1, dtype=np.float64)
-        powers = np.stack([index * index % modulus, index])
+        index = np.arange(1, self.dims + 1, dtype=np.uint32) % modulus
+
+        def reduced(values: np.ndarray) -> np.ndarray:
+            # NumPy has a vectorised division but no vectorised remainder.
+            return values - values // modulus * modulus
 
         def embed(texts: Sequence[str]) -> np.ndarray:
-            seeds = np.array([(int(text[:7], 16), int(text[7:14], 16)) for text in map(_md5, texts)], np.float64)
-            # Every value stays below 2**53, so floating point is exact here and faster than integer division.
-            values = seeds.reshape(-1, 2) @ powers
-            values -= np.floor(values / modulus) * modulus
-            return values.astype(np.float32) - modulus // 2
+            seeds = np.array([(int(text[:7], 16), int(text[7:14], 16)) for text in map(_md5, texts)], np.uint32)
+            a, b = np.hsplit(reduced(seeds.reshape(-1, 2)), 2)
+            return np.subtract(reduced(reduced(a * index + b) * index), modulus // 2, dtype=np.float32)
 
         return embed
 
@@ -70,31 +70,31 @@ class DigestEmbedder:
     name: str = "Digest Embeddings"
 
     def load(self) -> Embed:
+        endings = [b":%d" % index for index in range(self.dims)]
+
         def embed(texts: Sequence[str]) -> np.ndarray:
-            digits = "".join(_md5(f"{seed}:{index}")[:4] for seed in map(_md5, texts) for index in range(self.dims))
-            return np.frombuffer(bytes.fromhex(digits), ">u2").reshape(-1, self.dims).astype(np.float32) - 32768
+            seeds = [_md5(text).encode() for text in texts]
+            digests = b"".join([hashlib.md5(seed + ending).digest() for seed in seeds for ending in endings])
+            return np.frombuffer(digests, ">u2")[::8].reshape(-1, self.dims).astype(np.float32) - 32768
 
         return embed
 
 
 @dataclass(frozen=True)
 class HashedWordsEmbedder:
-    """Signed feature hashing of words: needs no weights, yet texts that share words get similar vectors."""
+    """Signed feature hashing of distinct words: needs no weights, yet texts that share words get similar vectors."""
 
     dims: int = 1024
     name: str = "Hashed Words"
 
     def load(self) -> Embed:
-        find_words = re.compile(r"[^\W_]+").findall
+        punctuation_to_spaces = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
         def embed(texts: Sequence[str]) -> np.ndarray:
-            cells, weights = [], []
-            for row, text in enumerate(texts):
-                for word, count in Counter(find_words(text.lower())).items():
-                    code = zlib.crc32(word.encode())
-                    cells.append(row * self.dims + code % self.dims)
-                    weights.append(math.sqrt(count) if code >> 31 else -math.sqrt(count))
-            sums = np.bincount(np.array(cells, np.int64), weights, len(texts) * self.dims)
+            words = [set(text.lower().encode().translate(punctuation_to_spaces).split()) for text in texts]
+            codes = np.fromiter(map(zlib.crc32, chain.from_iterable(words)), np.int64)
+            rows = np.repeat(np.arange(len(texts)), [len(distinct) for distinct in words])
+            sums = np.bincount(rows * self.dims + codes % self.dims, 2 * (codes >> 31) - 1, len(texts) * self.dims)
             return sums.reshape(-1, self.dims).astype(np.float32)
 
         return embed

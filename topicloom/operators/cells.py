@@ -82,5 +82,5 @@ class IndexedTopicBlock(TopicBlock):
         pairs = []
         for rows, columns, rough in visited:
             topic, vector = true_cells((rough >= floor[rows]) | (rough <= low[rows]))
-            pairs.append(np.stack([rows[vector], columns[topic]]))
-        return tuple(np.hstack(pairs))
+            pairs.append(rows[vector] * len(self.ids) + columns[topic])
+        return np.divmod(np.sort(np.concatenate(pairs)), len(self.ids))

@@ -6,12 +6,14 @@ scored in double precision, each on its own, so a score never depends on how the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from topicloom.operators.batches import list_array, vector_matrix, with_nulls
 
 Value = TypeVar("Value")
 
@@ -39,13 +41,9 @@ class Band:
         if not 0 <= self.percent <= 100:
             raise ValueError(f"percent must lie between 0 and 100, not {self.percent}.")
 
-    @staticmethod
-    def cut_off(low: Value, high: Value, percent: Value | float) -> Value:
-        """The lower end of the top ``percent`` of a score range, for arrays and for columns alike."""
-        return high - (high - low) * percent / 100
-
     def threshold(self, low: Value, high: Value) -> Value:
-        return self.cut_off(low, high, self.percent)
+        """The cut-off for a score range, for arrays and for columns alike."""
+        return high - (high - low) * self.percent / 100
 
 
 @dataclass(frozen=True)
@@ -62,38 +60,30 @@ class Best:
 Selection = Band | Best
 
 
-def vector_matrix(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
-    """One row per vector. A null vector or one of another length gives zeros, and a null component NaN."""
-    fits = pc.fill_null(pc.equal(pc.list_value_length(vectors), dims), False)
-    values = np.asarray(pc.list_flatten(vectors.filter(fits)))
-    matrix = np.zeros((len(vectors), dims), values.dtype)
-    matrix[np.asarray(fits)] = values.reshape(-1, dims)
-    return matrix
-
-
-def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", left.astype(np.float64), right.astype(np.float64))
+def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
 
 
 class VectorBlock:
     """The usable rows of a matrix, with their lengths and a single-precision copy scaled to length 1."""
 
     def __init__(self, matrix: np.ndarray):
-        lengths = np.sqrt(row_dots(matrix, matrix))
+        matrix = matrix.astype(np.float64, copy=False)
+        lengths = np.sqrt(_row_dots(matrix, matrix))
         self.usable = np.isfinite(lengths) & (lengths > 0)
-        self.values = matrix[self.usable]
+        self.values = matrix if self.usable.all() else matrix[self.usable]
         self.lengths = lengths[self.usable]
-        self.units = (self.values / self.lengths[:, None]).astype(np.float32)
+        self.units = np.multiply(self.values, 1 / self.lengths[:, None], out=np.empty(self.values.shape, np.float32))
         # Twice the most by which the difference of two products of ``units`` can be wrong.
         self.slack = 4 * (matrix.shape[1] + 2) * 2.0**-24
 
     def cosines(self, rows: np.ndarray, other: VectorBlock, columns: np.ndarray) -> np.ndarray:
         """The double-precision cosine of each pair of a row here and a row of ``other``."""
         dots = np.empty(len(rows))
-        step = max(_WORKING_VALUES // 8 // self.values.shape[1], 1)
+        step = max(_WORKING_VALUES // 32 // self.values.shape[1], 1)
         for start in range(0, len(rows), step):
             part = slice(start, start + step)
-            dots[part] = row_dots(self.values[rows[part]], other.values[columns[part]])
+            dots[part] = _row_dots(self.values[rows[part]], other.values[columns[part]])
         return dots / (self.lengths[rows] * other.lengths[columns])
 
 
@@ -124,7 +114,9 @@ class TopicBlock:
         vectors = VectorBlock(matrix)
         rows, columns = self.shortlist(vectors)
         scores = vectors.cosines(rows, self.topics, columns)
-        order = np.lexsort((columns, -scores, rows))
+        # The sorts are stable, so equal scores stay in topic order. Short integers sort in linear time.
+        order = np.argsort(-scores, kind="stable")
+        order = order[np.argsort(rows[order].astype(np.min_scalar_type(len(matrix))), kind="stable")]
         rows, columns, scores = rows[order], columns[order], scores[order]
 
         every_row = np.arange(len(vectors.units) + 1)
@@ -146,10 +138,22 @@ class TopicBlock:
             [vectors.lengths, low, high, pa.ListArray.from_arrays(np.searchsorted(rows[kept], every_row), matches)],
             ["length", "min_score", "max_score", "matches"],
         )
-        return results.take(pa.array(np.cumsum(vectors.usable) - 1, mask=~vectors.usable))
+        return with_nulls(results, vectors.usable)
+
+    def count_labels(self, matrix: np.ndarray, bands: Sequence[Band]) -> pa.ListArray:
+        """Each row's number of distinct labels in each of several bands; null for unusable rows."""
+        vectors = VectorBlock(matrix)
+        scores = self.topics.values @ vectors.values.T
+        scores /= np.outer(self.topics.lengths, vectors.lengths)
+        low, high = scores.min(axis=0), scores.max(axis=0)
+        best = np.full((self.label_codes.max() + 1, len(low)), -np.inf)
+        for label, topic_scores in zip(self.label_codes, scores):
+            np.maximum(best[label], topic_scores, out=best[label])
+        counts = [(best > band.threshold(low, high)).sum(axis=0, dtype=np.int32) for band in bands]
+        return with_nulls(list_array(np.stack(counts, axis=1)), vectors.usable)
 
     def shortlist(self, vectors: VectorBlock) -> tuple[np.ndarray, np.ndarray]:
-        """The (vector, topic) pairs that may be selected or may hold a vector's lowest score."""
+        """The (vector, topic) pairs, in that order, that may be selected or that hold a vector's lowest score."""
         rough = vectors.units @ self.topics.units.T
         low, high = rough.min(axis=1), rough.max(axis=1)
         if isinstance(self.selection, Band):
@@ -157,7 +161,20 @@ class TopicBlock:
         else:
             count = min(self.selection.count, len(self.ids))
             floor = high if count == 1 else np.partition(rough, -count, axis=1)[:, -count]
-        return true_cells((rough >= (floor - vectors.slack)[:, None]) | (rough <= (low + vectors.slack)[:, None]))
+        listed = rough >= (floor - vectors.slack)[:, None]
+        listed[np.arange(len(rough)), self._lowest(vectors, rough <= (low + vectors.slack)[:, None])] = True
+        return true_cells(listed)
+
+    def _lowest(self, vectors: VectorBlock, contenders: np.ndarray) -> np.ndarray:
+        """Each vector's lowest-scoring topic. Sparse vectors have hundreds of contenders, so one product decides."""
+        lowest = contenders.argmax(axis=1)
+        contenders[np.arange(len(lowest)), lowest] = False
+        unclear = contenders.any(axis=1)
+        columns = np.union1d(np.flatnonzero(contenders.any(axis=0)), lowest[unclear])
+        if len(columns):
+            products = vectors.values[unclear] @ self.topics.values[columns].T
+            lowest[unclear] = columns[(products / self.topics.lengths[columns]).argmin(axis=1)]
+        return lowest
 
     def _threshold(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         return self.selection.threshold(_LOWEST_COSINE if self.partial else low, high)

@@ -10,11 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from topicloom.models.embedders import Embed, Embedder
+from topicloom.operators.batches import list_array, sliced
 
 _TEXTS_PER_CALL = 512
 
 
-def embed_batch(embed: Embed, dims: int, texts: pa.Array) -> np.ndarray:
+def embed_batch(embed: Embed, texts: pa.Array, dims: int) -> np.ndarray:
     """One row per text, with zeros for null. A text that repeats within the batch is embedded once."""
     encoded = texts.dictionary_encode()
     distinct = encoded.dictionary.to_pylist()
@@ -32,10 +33,7 @@ def embedding(text: Column | str, model: Embedder) -> Column:
 
     def embed_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         embed = model.load()
-        for batch in batches:
-            for start in range(0, len(batch), _TEXTS_PER_CALL):
-                texts = batch.slice(start, _TEXTS_PER_CALL)
-                values = embed_batch(embed, model.dims, texts).ravel()
-                yield pa.ListArray.from_arrays(np.arange(len(texts) + 1) * model.dims, values, mask=texts.is_null())
+        for texts in sliced(batches, _TEXTS_PER_CALL):
+            yield list_array(embed_batch(embed, texts, model.dims), texts.is_null())
 
     return F.arrow_udf(embed_texts, "array<float>").asNondeterministic()(text)

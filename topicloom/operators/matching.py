@@ -6,7 +6,8 @@ as matrix products that are reduced at once: (vector, topic) pairs never become
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.vectors import is_usable, vector_problem
 from topicloom.models.embedders import Embedder
+from topicloom.operators.batches import list_array, sliced, vector_matrix
 from topicloom.operators.cells import CellIndex, IndexedTopicBlock
-from topicloom.operators.cosine import SCORES_TYPE, Band, Best, Selection, TopicBlock, VectorBlock, vector_matrix
+from topicloom.operators.cosine import SCORES_TYPE, Band, Best, Selection, TopicBlock, VectorBlock
 from topicloom.operators.embedding import embed_batch, embedding
 from topicloom.operators.taxonomy import Taxonomy
 from topicloom.operators.tiles import map_tiles
@@ -75,6 +77,26 @@ def entry_labels(vectors: DataFrame, taxonomy: Taxonomy, band: Band = Band()) ->
     )
 
 
+def band_sizes(vectors: DataFrame, taxonomy: Taxonomy, bands: Sequence[Band]) -> DataFrame:
+    """The rows whose ``embedding`` can be scored, with the array ``sizes``: its number of labels in each band."""
+    if taxonomy.broadcast is None or taxonomy.is_empty:
+        thresholds = F.array(*(band.threshold(F.col("min_score"), F.col("max_score")) for band in bands))
+        sizes = F.transform(thresholds, lambda limit: F.size(F.filter("matches.score", lambda score: score > limit)))
+        scored = score_vectors(vectors, taxonomy, Band(max(band.percent for band in bands)))
+        return scored.select(*vectors.columns, sizes.alias("sizes"))
+
+    # Wide bands hold dozens of labels, and counting them in the task is far cheaper than listing them.
+    topics, dims = taxonomy.broadcast, taxonomy.dims
+
+    def count_labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        block = TopicBlock(topics.value, dims, Band())
+        for part in sliced(batches, block.batch_rows):
+            yield block.count_labels(vector_matrix(part, dims), bands)
+
+    sizes = F.arrow_udf(count_labels, "array<int>").asNondeterministic()("embedding")
+    return vectors.withColumn("sizes", sizes).where("sizes IS NOT NULL")
+
+
 def unusable_vectors(vectors: DataFrame, dims: int) -> DataFrame:
     """The rows that matching leaves out, each with the ``reason``."""
     return vectors.withColumn("reason", vector_problem("embedding", dims)).where("reason IS NOT NULL")
@@ -90,12 +112,9 @@ def _broadcast_scores(
             block = IndexedTopicBlock(topics.value, dims, selection, index)
         else:
             block = TopicBlock(topics.value, dims, selection)
-        embed = model.load() if model else None
-        for batch in batches:
-            for start in range(0, len(batch), block.batch_rows):
-                inputs = batch.slice(start, block.batch_rows).flatten()
-                matrices = (embed_batch(embed, dims, part) if embed else vector_matrix(part, dims) for part in inputs)
-                yield pa.StructArray.from_arrays([block.score(matrix) for matrix in matrices], names)
+        as_matrix = partial(embed_batch, model.load()) if model else vector_matrix
+        for part in sliced(batches, block.batch_rows):
+            yield pa.StructArray.from_arrays([block.score(as_matrix(column, dims)) for column in part.flatten()], names)
 
     result_type = f"struct<{', '.join(f'{name}: {SCORES_TYPE}' for name in names)}>"
     inputs = F.struct(*(column.alias(name) for name, column in columns.items()))
@@ -156,7 +175,6 @@ def _cells(vector: str, dims: int, index: CellIndex, visiting: bool) -> Column:
             near, far = np.hsplit(index.visits(units), [index.near])
         else:
             near = far = index.homes(units)[:, None]
-        cells = np.hstack([near, ~far]).astype(np.int32)
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel())
+        return list_array(np.hstack([near, ~far]).astype(np.int32))
 
     return F.arrow_udf(find_cells, "array<int>").asNondeterministic()(vector)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from topicloom.functions.text import topic_label
 from topicloom.functions.vectors import is_usable
 from topicloom.models.embedders import Embedder
+from topicloom.operators.batches import vector_matrix
 from topicloom.operators.cells import MAX_CELLS, TRAINING_TOPICS_PER_CELL, CellIndex
-from topicloom.operators.cosine import VectorBlock, vector_matrix
+from topicloom.operators.cosine import VectorBlock
 from topicloom.operators.embedding import embedding
 from topicloom.session import checkpointed
 

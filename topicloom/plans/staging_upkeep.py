@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.answers import split_topics
@@ -10,6 +10,7 @@ from topicloom.functions.keys import digest
 from topicloom.functions.lists import JSON_STRINGS, json_length, typed_labels, typed_scores
 from topicloom.operators.facts import SCORED_ROUTE, with_registration
 from topicloom.operators.skew import hot_keys, salted_join
+from topicloom.plans.classify import ListFormat, as_text
 from topicloom.schemas import GENERAL_STAGING, LIST_TYPES, SCORED_ROWS, SCORED_STAGING, TITLE, VARIANTS
 from topicloom.session import concurrently
 from topicloom.sources.folders import Folder
@@ -55,19 +56,29 @@ def _with_entry_id(staged: DataFrame) -> DataFrame:
     return staged if "entry_id" in staged.columns else staged.withColumn("entry_id", F.lit(None))
 
 
+def _typed_lists() -> dict[str, Column]:
+    return {
+        name: convert(F.col(name))
+        for variant in VARIANTS
+        for name, convert in ((variant.labels, typed_labels), (variant.scores, typed_scores))
+    }
+
+
+def respell_lists(scored: DataFrame, lists: ListFormat) -> DataFrame:
+    """Text staging with all its lists in one format. Unreadable lists become null.
+
+    The taxonomy view reads only JSON, so flat rows need this before a load if they are to show there.
+    """
+    return as_text(scored.withColumns(_typed_lists()), lists)
+
+
 def migrate_to_typed_lists(scored: DataFrame, warehouse: Warehouse, run_id: str) -> DataFrame:
     """Copy text staging into a new warehouse's scored staging with typed lists, and return it as stored.
 
     An unreadable list becomes null, counts in the row's ``unreadable_lists`` and is quarantined with its raw text.
     """
     warehouse.create(MIGRATED_STAGING)
-    converted = _with_entry_id(scored).withColumns(
-        {
-            f"typed_{name}": convert(F.col(name))
-            for variant in VARIANTS
-            for name, convert in ((variant.labels, typed_labels), (variant.scores, typed_scores))
-        }
-    )
+    converted = _with_entry_id(scored).withColumns({f"typed_{name}": typed for name, typed in _typed_lists().items()})
     lost = {name: f"if(typed_{name} IS NULL, {name}, NULL)" for name in LIST_TYPES}
     typed = converted.selectExpr(
         *(f"typed_{name} AS {name}" if name in LIST_TYPES else name for name in SCORED_STAGING.columns),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.keys import digest
+from topicloom.functions.vectors import vector_problem
 from topicloom.models.embedders import Embedder
 from topicloom.operators.embedding import embedding
 from topicloom.operators.entries import clean_entries, model_texts, text_variants
@@ -65,3 +66,20 @@ def recall_vectors(
         .selectExpr("topic_id", "topic", "embedding AS topic_emb")
     )
     return RecordedVectors(vectors.drop("text_key"), model.dims, model.name), embedded_topics
+
+
+def embedding_backlog(entries: DataFrame, recorded: RecordedVectors) -> DataFrame:
+    """The texts that a classifier would leave without labels because their latest vector is absent or unusable.
+
+    Returns ``entry_id``, ``content_type`` and the ``reason``.
+    """
+    latest = recorded.vectors.groupBy("entry_id", "content_type").agg(
+        F.max_by(F.coalesce(vector_problem("embedding", recorded.dims), F.lit("")), "vector_id").alias("problem")
+    )
+    return (
+        text_variants(clean_entries(entries))
+        .where("embed_text IS NOT NULL")
+        .join(latest, ["entry_id", "content_type"], "left")
+        .selectExpr("entry_id", "content_type", "ifnull(problem, 'never_embedded') AS reason")
+        .where("reason != ''")
+    )

@@ -6,27 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.models.configured import configured_embedder
 from topicloom.models.embedders import DigestEmbedder, Embedder, FakeEmbedder, InstructedEmbedder
-from topicloom.plans.classify import FLAT_LISTS, Classifier, RecordedVectors, classify_entries, with_typed_lists
+from topicloom.plans.classify import FLAT_LISTS, Classifier, classify_entries, with_typed_lists
 from topicloom.plans.end_to_end import classify_into_vault
-from topicloom.queries.inputs import FIRST_RUN, RECORDED_DIMS
+from topicloom.plans.vector_store import recall_vectors, store_vectors, texts_to_embed
+from topicloom.queries.inputs import DEFAULT_MODEL, FIRST_RUN, recorded_vectors
 from topicloom.reports.vault import sorted_taxonomy_topics
-from topicloom.schemas import ENTRIES, ENTRY_VECTORS, LIST_TYPES, TOPICS, VARIANTS
+from topicloom.schemas import ENTRIES, LIST_TYPES, TOPICS, VARIANTS
 from topicloom.sources.tables import read_table
 from topicloom.sources.vault import read_vault
 from topicloom.sources.warehouse import scratch_warehouse
 
-# The names under which the recorded models' results are staged.
-SENTENCE_MODEL = "Sentence Transformers Embeddings"
-DEFAULT_MODEL = "Hugging Face Hub"
-
 _TEXTS = [variant.content_type for variant in VARIANTS]
 _LABELS = [variant.labels for variant in VARIANTS]
 
 
-def _recorded(spark: SparkSession, data_dir: str, name: str) -> RecordedVectors:
-    return RecordedVectors(read_table(spark, data_dir, ENTRY_VECTORS), RECORDED_DIMS, name)
-
-
 def _staged(spark: SparkSession, data_dir: str, classifier: Classifier, newest: int | None = None) -> DataFrame:
     entries, topics = read_table(spark, data_dir, ENTRIES), read_table(spark, data_dir, TOPICS)
     return classify_entries(scratch_warehouse(spark, "classify"), entries, topics, classifier, FIRST_RUN, newest)
@@ -38,7 +31,7 @@ def _decoded(staged: DataFrame) -> DataFrame:
 
 def classify_entries_sentence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every entry's three texts from the sentence model's recorded vectors, staged as JSON."""
-    return _decoded(_staged(spark, data_dir, Classifier(_recorded(spark, data_dir, SENTENCE_MODEL))))
+    return _decoded(_staged(spark, data_dir, Classifier(recorded_vectors(spark, data_dir))))
 
 
 def classify_entries_fake_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +46,7 @@ def classify_entries_live_model(spark: SparkSession, data_dir: str, model: Embed
 
 def classify_entries_default_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every entry from recorded vectors, with labels and scores staged as flat comma text."""
-    staged = _staged(spark, data_dir, Classifier(_recorded(spark, data_dir, DEFAULT_MODEL), FLAT_LISTS))
+    staged = _staged(spark, data_dir, Classifier(recorded_vectors(spark, data_dir, DEFAULT_MODEL), FLAT_LISTS))
     return staged.select("entry_id", "model_name", *LIST_TYPES)
 
 
@@ -69,9 +62,19 @@ def classify_newest_fake_flat(spark: SparkSession, data_dir: str, newest: int =
     return staged.select("entry_id", "model_name", *_LABELS)
 
 
+def classify_by_embedding(spark: SparkSession, data_dir: str, model: Embedder = DigestEmbedder()) -> DataFrame:
+    """For costly models: embed each distinct text once into the vector store, then classify into typed staging."""
+    warehouse = scratch_warehouse(spark, "classify", typed_lists=True)
+    entries, topics = read_table(spark, data_dir, ENTRIES), read_table(spark, data_dir, TOPICS)
+    store_vectors(warehouse, texts_to_embed(entries, topics), model, FIRST_RUN)
+    vectors, embedded_topics = recall_vectors(warehouse, entries, topics, model)
+    staged = classify_entries(warehouse, entries, embedded_topics, Classifier(vectors), FIRST_RUN)
+    return staged.select("entry_id", *_TEXTS, "model_name", *LIST_TYPES)
+
+
 def entries_to_taxonomy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole embedding path in a new warehouse: entries, staging, vault, and each text's labels from the vault."""
     warehouse = scratch_warehouse(spark, "taxonomy_path")
     entries, topics = read_table(spark, data_dir, ENTRIES), read_table(spark, data_dir, TOPICS)
-    classify_into_vault(warehouse, entries, topics, Classifier(_recorded(spark, data_dir, SENTENCE_MODEL)), FIRST_RUN)
+    classify_into_vault(warehouse, entries, topics, Classifier(recorded_vectors(spark, data_dir)), FIRST_RUN)
     return sorted_taxonomy_topics(read_vault(warehouse))

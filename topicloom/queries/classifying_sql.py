@@ -60,6 +60,8 @@ CLASSIFY_ENTRIES_SENTENCE_MODEL = f"WITH {_RECORDED} {_typed_rows('Sentence Tran
 
 CLASSIFY_ENTRIES_FAKE_MODEL = f"WITH {embedded_matches(fake_vectors)} {_typed_rows('Fake Embeddings')}"
 
+CLASSIFY_BY_EMBEDDING = f"WITH {embedded_matches(digest_vectors)} {_typed_rows('Digest Embeddings')}"
+
 DEFAULT_MODEL_FLAT_LABELS = f"WITH {_RECORDED} {_flat_labels('Hugging Face Hub')}"
 
 CLASSIFY_ENTRIES_INSTRUCT_FLAT = f"""

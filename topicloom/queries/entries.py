@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.models.embedders import DigestEmbedder
 from topicloom.operators import entries
+from topicloom.plans import vector_store
 from topicloom.plans.enrichment import enrich_entries
-from topicloom.plans.vector_store import store_vectors, texts_to_embed
-from topicloom.queries.inputs import FIRST_RUN
+from topicloom.queries.inputs import FIRST_RUN, recorded_vectors
 from topicloom.schemas import ENTRIES, GENERAL_ROWS, SCORED_ROWS, TOPICS
 from topicloom.sources.folders import scratch_folder
 from topicloom.sources.tables import read_table
@@ -31,13 +31,23 @@ def text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.text_variants(extract_text(spark, data_dir))
 
 
+def dedupe_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned title once, with its oldest entry: what a tagging run would ask about, before paying for it."""
+    return entries.distinct_titles(read_table(spark, data_dir, ENTRIES), cleaned=True)
+
+
 def embed_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a vector store with each distinct topic and entry text, and show how often each vector is used."""
-    texts = texts_to_embed(read_table(spark, data_dir, ENTRIES), read_table(spark, data_dir, TOPICS))
-    stored = store_vectors(scratch_warehouse(spark, "vectors"), texts, DigestEmbedder(), FIRST_RUN)
+    texts = vector_store.texts_to_embed(read_table(spark, data_dir, ENTRIES), read_table(spark, data_dir, TOPICS))
+    stored = vector_store.store_vectors(scratch_warehouse(spark, "vectors"), texts, DigestEmbedder(), FIRST_RUN)
     return stored.select("text_md5", "uses", "embedding")
 
 
+def embedding_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts that must be embedded again because their recorded vector is absent or unusable."""
+    return vector_store.embedding_backlog(read_table(spark, data_dir, ENTRIES), recorded_vectors(spark, data_dir))
+
+
 def enrich_entries_with_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every entry with the labels and free topics that were last staged for its title."""
     tables = (read_table(spark, data_dir, table) for table in (ENTRIES, SCORED_ROWS, GENERAL_ROWS))

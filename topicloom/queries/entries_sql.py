@@ -12,6 +12,24 @@ EXTRACT_TEXT = f"WITH {CLEANED} SELECT entry_id, feed_title, feed_content FROM c
 
 TEXT_VARIANTS = f"WITH {VARIANTS} FROM variants"
 
+DEDUPE_TITLES = f"""
+WITH {CLEANED}
+SELECT feed_title, first(entry_id ORDER BY created_at NULLS LAST, entry_id) AS entry_id FROM cleaned GROUP BY feed_title
+"""
+
+EMBEDDING_BACKLOG = f"""
+WITH {VARIANTS}, latest AS (
+    FROM entry_vectors QUALIFY vector_id = max(vector_id) OVER (PARTITION BY entry_id, content_type)
+)
+SELECT entry_id, content_type,
+       CASE WHEN vector_id IS NULL THEN 'never_embedded'
+            WHEN embedding IS NULL THEN 'missing'
+            WHEN len(embedding) != 64 THEN 'wrong_length'
+            WHEN len(list_filter(embedding, lambda x: isfinite(x))) < 64 THEN 'not_finite'
+            WHEN list_filter(embedding, lambda x: x != 0) = [] THEN 'zero' END AS reason
+FROM variants LEFT JOIN latest USING (entry_id, content_type) WHERE embed_text IS NOT NULL AND reason IS NOT NULL
+"""
+
 EMBED_DISTINCT_TEXTS = f"""
 WITH {VARIANTS}, texts AS (
     SELECT text, md5(text) AS text_md5, count(*) AS uses

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.operators.matching import entry_labels
 from topicloom.operators.taxonomy import Taxonomy
+from topicloom.plans.classify import RecordedVectors
 from topicloom.plans.registry import upsert_algorithms
 from topicloom.schemas import ALGORITHMS, ENTRY_VECTORS, TOPICS
 from topicloom.sources.tables import read_table
@@ -14,6 +15,14 @@ from topicloom.sources.warehouse import Warehouse, scratch_warehouse
 RECORDED_DIMS = 64
 FIRST_RUN = "first"
 
+# The names under which the recorded models' results are staged.
+SENTENCE_MODEL = "Sentence Transformers Embeddings"
+DEFAULT_MODEL = "Hugging Face Hub"
+
+
+def recorded_vectors(spark: SparkSession, data_dir: str, model_name: str = SENTENCE_MODEL) -> RecordedVectors:
+    return RecordedVectors(read_table(spark, data_dir, ENTRY_VECTORS), RECORDED_DIMS, model_name)
+
 
 def recorded_taxonomy(spark: SparkSession, data_dir: str) -> Taxonomy:
     """The topics with their recorded vectors."""

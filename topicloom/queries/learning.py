@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.learning import calibration, missing_topics, refine, tag_classifier, term_weights, title_classifier
+from topicloom.operators.cosine import Best
+from topicloom.operators.matching import explode_matches, score_vectors
 from topicloom.queries.inputs import RECORDED_DIMS, recorded_taxonomy
 from topicloom.schemas import ENTRIES, ENTRY_VECTORS, SCORED_ROWS, TOPICS
 from topicloom.session import checkpointed
@@ -65,6 +67,13 @@ def calibrate_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_folder(spark, "calibration").store(fitted)
 
 
+def calibrated_best_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's best label with the probability that it is right, also for entries without tags."""
+    scored = score_vectors(read_table(spark, data_dir, ENTRY_VECTORS), recorded_taxonomy(spark, data_dir), Best(1))
+    best = explode_matches(scored, "vector_id", "content_type").drop("topic_id", "rank")
+    return calibration.with_probability(best, calibrate_match_scores(spark, data_dir))
+
+
 def refine_topic_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adapt the topic vectors to their entries, store them as a topics table, and show how far each has moved."""
     vectors, topics = read_table(spark, data_dir, ENTRY_VECTORS), read_table(spark, data_dir, TOPICS)

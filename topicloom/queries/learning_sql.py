@@ -25,6 +25,13 @@ FROM (
 ) GROUP BY ALL
 """
 
+CALIBRATED_BEST_LABELS = f"""
+WITH fitted AS MATERIALIZED ({CALIBRATE_MATCH_SCORES})
+SELECT vector_id, content_type, label, score,
+       coalesce(max(probability) FILTER (score_bucket <= floor(50 * score + 0.5)), min(probability)) AS probability
+FROM ({BEST_TOPICS}) JOIN entry_vectors USING (vector_id) LEFT JOIN fitted USING (content_type) GROUP BY ALL
+"""
+
 
 def _unit(vector: str) -> str:
     return f"[part / sqrt(list_dot_product({vector}, {vector})) FOR part IN {vector}]"

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.operators.cosine import Best
+from topicloom.operators.cosine import Band, Best
 from topicloom.operators.matching import entry_labels, match_vectors, unusable_vectors
 from topicloom.operators.taxonomy import Taxonomy
 from topicloom.queries.inputs import RECORDED_DIMS, recorded_labels, recorded_taxonomy
@@ -21,6 +21,7 @@ from topicloom.sources.tables import read_table
 logger = logging.getLogger(__name__)
 
 SWEEP_PERCENTS = (1, 2, 5, 10, 20, 50)
+ACCURACY_PERCENTS = (1, 2, 5, 10, 15, 20)
 TAXONOMY_CHANGED_AT = datetime(2024, 4, 1, tzinfo=UTC)
 
 
@@ -49,6 +50,12 @@ def rank_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("vector_id", "rank", "topic_id", "label", "score")
 
 
+def score_band_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every topic in each vector's band, before topics with the same label are merged."""
+    band = Band(distinct_labels=False)
+    return match_vectors(read_table(spark, data_dir, ENTRY_VECTORS), recorded_taxonomy(spark, data_dir), band)
+
+
 def score_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's score range, cut-off and band size, which explain why its topics were kept."""
     return bands.score_thresholds(read_table(spark, data_dir, ENTRY_VECTORS), recorded_taxonomy(spark, data_dir))
@@ -97,6 +104,17 @@ def evaluate_against_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.evaluate_against_tags(labelled, read_table(spark, data_dir, ENTRIES), taxonomy)
 
 
+def band_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 against the publishers' tags at several widths of the band, for choosing one."""
+    vectors, entries = read_table(spark, data_dir, ENTRY_VECTORS), read_table(spark, data_dir, ENTRIES)
+    return labels.band_accuracy_sweep(vectors, entries, recorded_taxonomy(spark, data_dir), ACCURACY_PERCENTS)
+
+
+def topic_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole taxonomy split into categories and labels, with how often publishers use each label as a tag."""
+    return labels.tagged_entries_per_topic(read_table(spark, data_dir, TOPICS), read_table(spark, data_dir, ENTRIES))
+
+
 def topic_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of topics with nearly the same vector, as candidates for merging."""
     return synonyms.topic_synonym_groups(read_table(spark, data_dir, TOPICS), RECORDED_DIMS)

@@ -1,9 +1,16 @@
 """The expected results of ``matching`` in DuckDB SQL."""
 
-from topicloom.queries.shared_sql import MATCHES, SCORES, USABLE, banded, cosine, utc
+from topicloom.queries.shared_sql import LABEL, MATCHES, SCORES, USABLE, banded, cosine, utc
 
 MATCH_TOPICS = f"WITH {MATCHES} SELECT vector_id, label, topic_id, rank, score FROM matches"
 
+SCORE_BAND_FILTER = f"""
+WITH {MATCHES}
+SELECT vector_id, label, topic_id,
+       row_number() OVER (PARTITION BY vector_id ORDER BY score DESC, topic_id)::INT AS rank, score
+FROM band
+"""
+
 RANK_TOPICS = f"""
 WITH {SCORES}
 SELECT vector_id, row_number() OVER (PARTITION BY vector_id ORDER BY score DESC, topic_id)::INT AS rank,
@@ -77,11 +84,13 @@ SELECT feed_id, label, row_number() OVER (PARTITION BY feed_id ORDER BY entry_co
 FROM counts JOIN (SELECT feed_id, count(*) AS total FROM entries GROUP BY ALL) USING (feed_id) QUALIFY rank <= 5
 """
 
-EVALUATE_AGAINST_TAGS = f"""
-WITH {MATCHES}, truth AS (
+_TRUTH = """truth AS (
     SELECT DISTINCT *, true AS is_true FROM (SELECT entry_id, unnest(tags) AS label FROM entries)
     WHERE label IN (SELECT label FROM taxonomy)
-), found AS (
+)"""
+
+EVALUATE_AGAINST_TAGS = f"""
+WITH {MATCHES}, {_TRUTH}, found AS (
     SELECT *, true AS is_found FROM entry_labels WHERE entry_id IN (SELECT entry_id FROM truth)
 )
 SELECT label, count(*) FILTER (is_true AND is_found) AS hits, count(*) FILTER (is_true IS NULL) AS extra,
@@ -90,6 +99,27 @@ SELECT label, count(*) FILTER (is_true AND is_found) AS hits, count(*) FILTER (i
 FROM truth FULL JOIN found USING (entry_id, label) GROUP BY label
 """
 
+BAND_ACCURACY_SWEEP = f"""
+WITH {SCORES}, {_RANGES}, {_TRUTH}, found AS (
+    SELECT DISTINCT entry_id, label, width
+    FROM scores JOIN ranges USING (vector_id), unnest([1, 2, 5, 10, 15, 20]) AS widths (width)
+    WHERE score > max_score - (max_score - min_score) * width / 100 AND entry_id IN (SELECT entry_id FROM truth)
+), counts AS (
+    SELECT width AS percent, count(*) AS matched_labels, count(is_true) AS hits,
+           (SELECT count(*) FROM truth) AS true_labels
+    FROM found LEFT JOIN truth USING (entry_id, label) GROUP BY width
+)
+SELECT *, hits / matched_labels AS label_precision, hits / true_labels AS label_recall,
+       2 * hits / (matched_labels + true_labels) AS f1
+FROM counts
+"""
+
+TOPIC_LABEL = f"""
+SELECT topic_id, topic, if(contains(topic, ':'), split_part(topic, ':', 1), left(topic, 0)) AS category, label,
+       (SELECT count(*) FROM entries WHERE list_contains(tags, label)) AS tagged_entries
+FROM (SELECT *, {LABEL} AS label FROM topics)
+"""
+
 TOPIC_SYNONYM_GROUPS = f"""
 WITH RECURSIVE {USABLE}, neighbours AS (
     SELECT a.topic_id AS source, b.topic_id AS target FROM taxonomy a, taxonomy b

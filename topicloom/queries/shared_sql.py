@@ -132,11 +132,7 @@ MENTIONS = f"""mentions AS (
     FROM completions
 )"""
 
-STAGED_FACTS = """scored AS (
-    FROM scored_staging WHERE COLUMNS(*) IS NOT NULL AND model_name IN (SELECT algorithm_id FROM algorithms)
-), general AS (
-    FROM general_staging WHERE COLUMNS(*) IS NOT NULL AND model_name IN (SELECT algorithm_id FROM algorithms)
-), facts (provenance, content, content_type, algorithm, classification, scores) AS (
+FACTS = """facts (provenance, content, content_type, algorithm, classification, scores) AS (
     SELECT 'taxonomy', feed_title, 'feed_title', model_name, related_topic_with_title, prediction_score_title FROM scored
     UNION ALL SELECT 'taxonomy', feed_content, 'feed_content', model_name,
                      related_topic_with_content, prediction_score_content FROM scored
@@ -145,6 +141,12 @@ STAGED_FACTS = """scored AS (
     UNION ALL SELECT 'general', feed_title, 'feed_title', model_name, related_topic_with_title, NULL FROM general
 )"""
 
+STAGED_FACTS = f"""scored AS (
+    FROM scored_staging WHERE COLUMNS(*) IS NOT NULL AND model_name IN (SELECT algorithm_id FROM algorithms)
+), general AS (
+    FROM general_staging WHERE COLUMNS(*) IS NOT NULL AND model_name IN (SELECT algorithm_id FROM algorithms)
+), {FACTS}"""
+
 REGISTRY_AFTER_CALLS = """registry AS (
     FROM algorithms FULL JOIN (
         SELECT algorithm_id, last(algorithm_name ORDER BY called_at, call_id) AS called_name,

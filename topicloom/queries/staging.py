@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicloom.operators.facts import ROUTES, staged_facts
 from topicloom.plans import staging_upkeep
+from topicloom.plans.classify import FLAT_LISTS, JSON_LISTS
 from topicloom.queries.inputs import FIRST_RUN
 from topicloom.reports import staged
 from topicloom.schemas import ALGORITHMS, GENERAL_ROWS, SCORED_ROWS, TITLE
@@ -26,6 +28,22 @@ def migrate_staging_to_typed_lists(spark: SparkSession, data_dir: str) -> DataFr
     return migrated.select(*SCORED_ROWS.columns, "unreadable_lists")
 
 
+def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored staging with every list as JSON text, which makes the flat rows readable for the taxonomy view."""
+    return staging_upkeep.respell_lists(read_table(spark, data_dir, SCORED_ROWS), JSON_LISTS)
+
+
+def encode_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored staging with every list as flat comma text, for readers that expect the flat classifiers' rows."""
+    return staging_upkeep.respell_lists(read_table(spark, data_dir, SCORED_ROWS), FLAT_LISTS)
+
+
+def unpivot_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both staging tables in the long shape of the vault: one row per text and list, nulls and repeats included."""
+    scored, general = (staged_facts(read_table(spark, data_dir, route.staging), route) for route in ROUTES)
+    return scored.union(general)
+
+
 def normalize_general_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite general staging so that all taggers' lists are JSON, and return those lists decoded."""
     general, warehouse = read_table(spark, data_dir, GENERAL_ROWS), scratch_warehouse(spark, "normalized_staging")

@@ -1,6 +1,6 @@
 """The expected results of ``staging`` in DuckDB SQL."""
 
-from topicloom.queries.shared_sql import is_json_array, json_list, labels_of, pieces
+from topicloom.queries.shared_sql import FACTS, is_json_array, json_list, labels_of, pieces
 from topicloom.schemas import LIST_TYPES, VARIANTS
 
 _LISTED = f"""listed AS (
@@ -49,6 +49,8 @@ _UNREADABLE = " + ".join(f"({name} IS NOT NULL AND {_typed(name)} IS NULL)::INT"
 
 MIGRATE_STAGING_TO_TYPED_LISTS = f"SELECT * REPLACE ({_TYPED_LISTS}), {_UNREADABLE} AS unreadable_lists FROM scored_staging"
 
+UNPIVOT_PREDICTIONS = f"WITH scored AS (FROM scored_staging), general AS (FROM general_staging), {FACTS} FROM facts"
+
 NORMALIZE_GENERAL_STAGING = f"""
 SELECT feed_title, model_name, created_at,
        CASE WHEN text IS NULL THEN 'missing' WHEN NOT starts_with(text, '[') THEN 'comma'

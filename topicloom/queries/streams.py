@@ -26,7 +26,8 @@ from topicloom.schemas import (
 from topicloom.sources.tables import read_table
 from topicloom.sources.vault import read_vault
 from topicloom.sources.warehouse import scratch_warehouse
-from topicloom.streaming.entries import answered_entries, classify_stream, pair_answers_stream, tag_new_titles_stream
+from topicloom.streaming.answers import ANSWERED_ENTRIES, pair_answers_stream
+from topicloom.streaming.entries import classify_stream, tag_new_titles_stream
 from topicloom.streaming.labels import CURRENT_LABELS, DAILY_LABEL_COUNTS, current_labels_stream, daily_label_counts_stream
 from topicloom.streaming.replay import replay
 from topicloom.streaming.vault import load_vault_stream, registry_with_calls, upsert_algorithms_stream
@@ -60,7 +61,7 @@ def stream_join_entries_completions(spark: SparkSession, data_dir: str) -> DataF
     warehouse = scratch_warehouse(spark, "answer_stream")
     entries = read_table(spark, data_dir, ENTRIES).select("entry_id", "title", "created_at")
     replay([entries, read_table(spark, data_dir, COMPLETIONS)], lambda *rows: [pair_answers_stream(warehouse, *rows)])
-    return answered_entries(warehouse)
+    return warehouse.read(ANSWERED_ENTRIES).select("completion_id", "entry_id", "feed_title", "free_topics")
 
 
 def stream_load_vault(spark: SparkSession, data_dir: str) -> DataFrame:

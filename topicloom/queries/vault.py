@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.operators.facts import GENERAL_ROUTE, ROUTES, SCORED_ROUTE, Route
+from topicloom.operators.facts import FACT_COLUMNS, GENERAL_ROUTE, ROUTES, SCORED_ROUTE, Route
 from topicloom.plans import registry, vault_upkeep
 from topicloom.plans.install import install, inventory
 from topicloom.plans.job_runs import record_jobs
@@ -41,6 +41,13 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory(warehouse)
 
 
+def create_vault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move in from another system: create a vault from its exported tables, rebuild the hubs, and count the rows."""
+    warehouse = scratch_warehouse(spark, "imported_vault")
+    import_vault(warehouse, read_exported_vault(spark, data_dir), "existing")
+    return inventory(warehouse).drop("key_column")
+
+
 def upsert_algorithms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the pending insert-or-update calls to a copy of the model registry, and say what became of each model."""
     warehouse = registered_warehouse(spark, data_dir, "registry")
@@ -128,6 +135,11 @@ def general_topics_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(views.GENERAL_VIEW)
 
 
+def vault_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vault as one flat table: each whole link with its text, list, scores and model, registered or not."""
+    return vault_reports.combinations(read_exported_vault(spark, data_dir)).select(LINK_ID, *FACT_COLUMNS, "loaded_at")
+
+
 def taxonomy_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taxonomy view with repeats counted instead of spelled out, for texts that were loaded very many times."""
     return vault_reports.label_counts(read_exported_vault(spark, data_dir))

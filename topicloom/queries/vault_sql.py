@@ -31,6 +31,22 @@ FROM (VALUES
 ) AS installed (table_name, key_column)
 """
 
+CREATE_VAULT = """
+SELECT 'algorithm' AS table_name, count(*) AS row_count FROM algorithms
+UNION ALL SELECT 'link_classified_content', count(*) FROM link_classified_content
+UNION ALL SELECT 'sat_content_content_attribute', count(*) FROM sat_content
+UNION ALL SELECT 'sat_classification_classification_attribute', count(*) FROM sat_classification
+UNION ALL SELECT 'hub_content', count(DISTINCT hub_content_id)
+FROM link_classified_content FULL JOIN sat_content USING (hub_content_id)
+UNION ALL SELECT 'hub_classification', count(DISTINCT hub_classification_id)
+FROM link_classified_content FULL JOIN sat_classification USING (hub_classification_id)
+UNION ALL SELECT 'sat_classified_content_classified_content_algorithm', count(*)
+FROM sat_link_algorithm WHERE provenance != 'general' OR scores IS NOT NULL
+UNION ALL SELECT 'sat_classified_content_classified_general_topics', count(*)
+FROM sat_link_algorithm WHERE provenance = 'general' AND scores IS NULL
+UNION ALL SELECT unnest(['hub_job', 'sat_job_job_detail', 'link_classified_content_job']), 0
+"""
+
 UPSERT_ALGORITHMS = f"""
 WITH {REGISTRY_AFTER_CALLS}
 SELECT algorithm_id, coalesce(called_name, algorithm_name) AS algorithm_name,
@@ -131,6 +147,13 @@ SELECT content, content_type, algorithm AS algorithm_id,
 FROM elements WHERE registered GROUP BY content, content_type, algorithm
 """
 
+VAULT_JOIN = f"""
+WITH {_COMBINATIONS}
+SELECT link_id AS link_content_classification_id, provenance, content, content_type, algorithm, classification, scores,
+       {utc('loaded_at')} AS loaded_at
+FROM combinations
+"""
+
 TAXONOMY_LABEL_COUNTS = f"""
 WITH {_COMBINATIONS}
 SELECT content, content_type, algorithm AS algorithm_id, label, count(*) AS mentions FROM elements WHERE registered GROUP BY ALL

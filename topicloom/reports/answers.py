@@ -77,13 +77,14 @@ def map_free_topics_to_labels(completions: DataFrame, labelled: DataFrame, min_e
         .selectExpr("free_topic", "explode(array_append(ifnull(labels, array()), NULL)) AS label")
         .groupBy("free_topic", "label")
         .count()
+        .where(f"count >= {min_entries}")
         .groupBy("free_topic")
         .agg(
             F.expr("min_by(label, (-count, label)) FILTER (WHERE label IS NOT NULL) AS label"),
             F.expr("max(count) FILTER (WHERE label IS NOT NULL) AS shared_entries"),
             F.expr("max(count) AS all_entries"),
         )
-        .where(f"shared_entries >= {min_entries}")
+        .where("label IS NOT NULL")
         .selectExpr("free_topic", "label", "shared_entries", "shared_entries / all_entries AS share")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.cosine import Band
-from topicloom.operators.matching import score_columns, score_vectors
+from topicloom.operators.matching import band_sizes, score_columns, score_vectors
 from topicloom.operators.taxonomy import Taxonomy
 
 
@@ -22,16 +22,11 @@ def score_thresholds(vectors: DataFrame, taxonomy: Taxonomy, percent: float = 10
 
 
 def band_percent_sweep(vectors: DataFrame, taxonomy: Taxonomy, percents: Sequence[int]) -> DataFrame:
-    """How many labels the vectors of each content type get at each percent.
-
-    A narrower band is a prefix of a wider one, so the vectors are matched once, at the widest.
-    """
-    threshold = Band.cut_off(F.col("min_score"), F.col("max_score"), F.col("percent"))
+    """How many labels the vectors of each content type get at each percent, from a single pass over them."""
+    sizes = ", ".join(f"{percent}, sizes[{index}]" for index, percent in enumerate(percents))
     return (
-        score_vectors(vectors, taxonomy, Band(max(percents)))
-        .selectExpr("content_type", "min_score", "max_score", "matches.score AS scores")
-        .withColumn("percent", F.explode(F.lit(sorted(set(percents)))))
-        .withColumn("labels", F.size(F.filter("scores", lambda score: score > threshold)))
+        band_sizes(vectors, taxonomy, [Band(percent) for percent in percents])
+        .selectExpr("content_type", f"stack({len(percents)}, {sizes}) AS (percent, labels)")
         .groupBy("content_type", "percent")
         .agg(
             F.expr("count(*) AS vectors"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,26 +11,32 @@ from topicloom.functions.dates import utc_date
 from topicloom.functions.text import topic_category, topic_label
 from topicloom.operators.cosine import Band
 from topicloom.operators.matching import explode_matches, score_vectors
+from topicloom.operators.skew import salted_join
 from topicloom.operators.taxonomy import Taxonomy, usable_topics
 
 
 def taxonomy_coverage(vectors: DataFrame, topics: DataFrame, dims: int, percent: float = 10) -> DataFrame:
     """The number of topics and of distinct entries under each label, each category and the whole taxonomy."""
-    nodes = usable_topics(topics, dims).select(
-        "topic_id", topic_category("topic").alias("category"), topic_label("topic").alias("label")
+    node = F.struct(topic_category("topic").alias("category"), topic_label("topic").alias("label")).alias("node")
+    nodes = usable_topics(topics, dims).select("topic_id", node)
+    per_entry = (
+        score_vectors(vectors, Taxonomy.from_topics(topics, dims), Band(percent, distinct_labels=False))
+        .selectExpr("entry_id", "explode(matches.topic_id) AS topic_id")
+        .join(nodes, "topic_id")
+        .groupBy("entry_id")
+        .agg(F.expr("collect_set(node) AS nodes"))
+        .selectExpr("nodes", "0 AS topic_count", "1 AS entry_count")
     )
-    scored = score_vectors(vectors, Taxonomy.from_topics(topics, dims), Band(percent, distinct_labels=False))
-    reached = scored.selectExpr("entry_id", "explode(matches.topic_id) AS topic_id").join(nodes, "topic_id")
-
-    levels = "stack(3, 'label', category, label, 'category', category, NULL, 'all', NULL, NULL) AS (level, category, label)"
-    topic_rows = nodes.selectExpr(levels, "1 AS topic_count", "0 AS entry_count")
-    entry_rows = reached.selectExpr(levels, "entry_id").distinct().selectExpr("level", "category", "label", "0", "1")
-    always_a_total = topics.sparkSession.sql("VALUES ('all', NULL, NULL, 0, 0)")
+    # Each entry and each topic counts once at its labels, once at their categories and once at the root.
+    categories = "array_distinct(transform(nodes, node -> (node.category AS category, string(NULL) AS label)))"
+    always_a_root = topics.sparkSession.sql("VALUES (NULL, NULL, 0, 0)")
     return (
-        topic_rows.union(entry_rows)
-        .union(always_a_total)
-        .groupBy("level", "category", "label")
+        per_entry.union(nodes.selectExpr("array(node)", "1", "0"))
+        .selectExpr(f"inline(array_append(nodes || {categories}, NULL))", "topic_count", "entry_count")
+        .union(always_a_root)
+        .groupBy("category", "label")
         .agg(F.expr("sum(topic_count) AS topic_count"), F.expr("sum(entry_count) AS entry_count"))
+        .selectExpr("if(category IS NULL, 'all', if(label IS NULL, 'category', 'label')) AS level", "*")
     )
 
 
@@ -85,14 +93,9 @@ def feed_topic_profiles(labelled: DataFrame, entries: DataFrame, count: int = 5)
 
 def evaluate_against_tags(labelled: DataFrame, entries: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Precision and recall per label, over the entries that have at least one label of the taxonomy as a tag."""
-    truth = (
-        entries.selectExpr("entry_id", "explode(tags) AS label")
-        .join(taxonomy.topics, "label", "left_semi")
-        .groupBy("entry_id")
-        .agg(F.expr("collect_set(label) AS true_labels"))
-    )
     return (
-        truth.join(labelled, "entry_id", "left")
+        _true_labels(entries, taxonomy)
+        .join(labelled, "entry_id", "left")
         .selectExpr("true_labels", "ifnull(labels, array()) AS labels")
         .selectExpr("*", "explode(array_union(true_labels, labels)) AS label")
         .selectExpr("label", "array_contains(true_labels, label) AS is_true", "array_contains(labels, label) AS matched")
@@ -106,3 +109,55 @@ def evaluate_against_tags(labelled: DataFrame, entries: DataFrame, taxonomy: Tax
             "*", "try_divide(hits, hits + extra) AS label_precision", "try_divide(hits, hits + missed) AS label_recall"
         )
     )
+
+
+def band_accuracy_sweep(vectors: DataFrame, entries: DataFrame, taxonomy: Taxonomy, percents: Sequence[int]) -> DataFrame:
+    """Overall precision, recall and F1 against publishers' tags at each width of the band.
+
+    Entries and labels count as in ``evaluate_against_tags``. Only the vectors of tagged entries are matched, once.
+    """
+    low, high, score = F.col("min_score"), F.col("max_score"), F.col("score")
+    narrowest = F.coalesce(*(F.when(score > Band(percent).threshold(low, high), percent) for percent in sorted(percents)))
+    truth = _true_labels(entries, taxonomy)
+    found = (
+        score_vectors(salted_join(vectors, truth, "entry_id", "inner", ["vector_id"]), taxonomy, Band(max(percents)))
+        .selectExpr("*", "inline(matches)")
+        .groupBy("entry_id", "label", F.expr("array_contains(true_labels, label) AS is_true"))
+        .agg(F.min(narrowest).alias("narrowest"))
+    )
+    return (
+        found.groupBy("is_true", "narrowest")
+        .count()
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .groupBy("percent")
+        .agg(
+            F.expr("sum(if(narrowest <= percent, count, 0)) AS matched_labels"),
+            F.expr("sum(if(narrowest <= percent AND is_true, count, 0)) AS hits"),
+        )
+        .withColumn("true_labels", truth.selectExpr("sum(size(true_labels))").scalar())
+        .selectExpr(
+            "*",
+            "try_divide(hits, matched_labels) AS label_precision",
+            "hits / true_labels AS label_recall",
+            "2 * hits / (matched_labels + true_labels) AS f1",
+        )
+    )
+
+
+def tagged_entries_per_topic(topics: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every topic, repeats included, with its category, its label and the number of entries tagged with that label."""
+    tags = entries.selectExpr("explode(array_distinct(tags)) AS label").groupBy("label").count()
+    return (
+        topics.withColumns({"category": topic_category("topic"), "label": topic_label("topic")})
+        .join(tags, "label", "left")
+        .selectExpr("topic_id", "topic", "category", "label", "ifnull(count, 0) AS tagged_entries")
+    )
+
+
+def _true_labels(entries: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    return (
+        entries.selectExpr("entry_id", "explode(tags) AS label")
+        .join(taxonomy.topics, "label", "left_semi")
+        .groupBy("entry_id")
+        .agg(F.expr("collect_set(label) AS true_labels"))
+    )

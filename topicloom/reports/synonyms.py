@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.operators.batches import vector_matrix
 from topicloom.operators.components import component_roots
-from topicloom.operators.cosine import VectorBlock, true_cells, vector_matrix
+from topicloom.operators.cosine import VectorBlock, true_cells
 from topicloom.operators.skew import salted_join
 from topicloom.operators.taxonomy import usable_topics
 from topicloom.operators.tiles import map_tiles

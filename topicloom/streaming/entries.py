@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicloom.functions.answers import answer_topics
 from topicloom.functions.text import html_to_text
 from topicloom.operators.taxonomy import Taxonomy
 from topicloom.plans.classify import Classifier
@@ -16,8 +15,6 @@ from topicloom.session import checkpointed
 from topicloom.sources.warehouse import Warehouse
 from topicloom.streaming.runner import batch_run_id, start
 
-ANSWERED_ENTRIES = "answered_entries"
-
 
 def classify_stream(
     warehouse: Warehouse,
@@ -58,42 +55,3 @@ def tag_new_titles_stream(
 
     titles = entries.select(html_to_text("title").alias("feed_title"), "entry_id").dropDuplicates(["feed_title"])
     return start(titles.writeStream.foreachBatch(stage), warehouse, name, every)
-
-
-def pair_answers(entries: DataFrame, completions: DataFrame, within_hours: int = 24) -> DataFrame:
-    """Each answered call once, with its entry's raw title, if it was made within some hours of the entry's arrival."""
-    answers = (
-        completions.where("size(choices) > 0")
-        .select("completion_id", "entry_id", "requested_at", answer_topics("choices").alias("free_topics"))
-        .dropDuplicates(["completion_id", "requested_at"])
-    )
-    titles = entries.where("created_at IS NOT NULL").selectExpr("entry_id AS titled_id", "title", "created_at")
-    in_time = f"requested_at >= created_at AND requested_at <= created_at + INTERVAL {within_hours * 3600} SECONDS"
-    return answers.join(titles, F.expr(f"entry_id = titled_id AND {in_time}")).selectExpr(
-        "completion_id", "entry_id", "title AS feed_title", "free_topics"
-    )
-
-
-def pair_answers_stream(
-    warehouse: Warehouse,
-    entries: DataFrame,
-    completions: DataFrame,
-    max_delay: str | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Append ``pair_answers`` of two streams to the warehouse's answered entries. Either side may arrive first.
-
-    By default both sides wait for each other forever. If no row is ever later than ``max_delay``, such as
-    ``'30 days'``, say so, and older state is dropped.
-    """
-    if max_delay:
-        entries = entries.withWatermark("created_at", max_delay)
-        completions = completions.withWatermark("requested_at", max_delay)
-    writer = pair_answers(entries, completions).writeStream.format("parquet")
-    return start(writer.option("path", (warehouse.folder / ANSWERED_ENTRIES).path), warehouse, ANSWERED_ENTRIES, every)
-
-
-def answered_entries(warehouse: Warehouse) -> DataFrame:
-    """What ``pair_answers_stream`` has committed."""
-    schema = "completion_id bigint, entry_id bigint, feed_title string, free_topics array<string>"
-    return warehouse.spark.read.schema(schema).parquet((warehouse.folder / ANSWERED_ENTRIES).path)
