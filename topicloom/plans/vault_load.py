@@ -64,13 +64,19 @@ class VaultLoad:
     def run(self, staged: DataFrame, strict: bool = False) -> None:
         """Load ``staged``, or finish an earlier attempt. With ``strict``, a rejected row fails before any write."""
         ensure_vault(self.warehouse)
-        if not self.is_finished():
-            accepted, rejected = self.screen(staged)
-            if strict and (example := rejected.select("reason").first()):
-                raise RejectedRows(f"{self.route.staging.name} has rows that can't be loaded: {example.reason}")
-            self.begin(staged_facts(accepted, self.route), rejected)
+        if self.is_finished():
+            return
+        if strict:
+            self.require_acceptable(staged)
+        accepted, rejected = self.screen(staged)
+        self.begin(staged_facts(accepted, self.route), rejected)
         self.finish()
 
+    def require_acceptable(self, staged: DataFrame) -> None:
+        _, rejected = self.screen(staged)
+        if example := rejected.select("reason").first():
+            raise RejectedRows(f"{self.route.staging.name} has rows that can't be loaded: {example.reason}")
+
     def screen(self, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that have all required values and a registered model, and the rest."""
         return screen(staged, self.warehouse.read(schemas.ALGORITHM), self.route)
@@ -119,14 +125,18 @@ class VaultLoad:
 
 def ensure_vault(warehouse: Warehouse) -> None:
     """Create the vault unless its views, which are made last, are in the catalog."""
-    if not all(warehouse.spark.catalog.tableExists(warehouse.name(view)) for view in (TAXONOMY_VIEW, GENERAL_VIEW)):
+    if not (warehouse.has(TAXONOMY_VIEW) and warehouse.has(GENERAL_VIEW)):
         create_vault(warehouse)
 
 
 def load_all(warehouse: Warehouse, scored: DataFrame, general: DataFrame, load_id: str, strict: bool = False) -> None:
     """Run the scored load and then the general load. Retrying a ``load_id`` adds nothing; a new one appends again."""
-    VaultLoad(warehouse, SCORED_ROUTE, load_id).run(scored, strict)
-    VaultLoad(warehouse, GENERAL_ROUTE, load_id).run(general, strict)
+    ensure_vault(warehouse)
+    loads = [(VaultLoad(warehouse, SCORED_ROUTE, load_id), scored), (VaultLoad(warehouse, GENERAL_ROUTE, load_id), general)]
+    for load, staged in loads if strict else ():
+        load.require_acceptable(staged)
+    for load, staged in loads:
+        load.run(staged)
 
 
 def whole_links(warehouse: Warehouse, route: Route) -> DataFrame:

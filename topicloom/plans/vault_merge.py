@@ -83,5 +83,5 @@ def merge_staging(warehouse: Warehouse, staged: DataFrame, route: Route, load_id
         vault = read_vault(warehouse)
         vault = vault._replace(link_algorithms=vault.link_algorithms.where(f"provenance = '{route.provenance}'"))
         load.begin(new_facts(staged_facts(accepted, route), vault), rejected)
-    load.finish()
+        load.finish()
     return load.journal().select(*FACT_COLUMNS, "staged_rows")

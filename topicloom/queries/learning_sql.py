@@ -1,6 +1,6 @@
 """The expected results of ``learning`` in DuckDB SQL, for the models whose fit is exact."""
 
-from topicloom.queries.shared_sql import CLEANED, LABEL, SCORES, USABLE, banded
+from topicloom.queries.shared_sql import CLEANED, LABEL, SCORES, USABLE, banded, lowered
 
 BEST_TOPICS = f"""
 WITH {SCORES} FROM scores QUALIFY row_number() OVER (PARTITION BY vector_id ORDER BY score DESC, topic_id) = 1
@@ -63,7 +63,7 @@ SELECT topic_id, coalesce(members, 0) AS members, list_dot_product(pass5.centre,
 FROM pass5 JOIN pass0 USING (topic_id)
 """
 
-_WORD = r"lower(unnest(regexp_extract_all(text, '[\p{L}\p{Nd}]+')))"
+_WORD = lowered(r"unnest(regexp_extract_all(text, '[\p{L}\p{Nd}]+'))")
 
 CLASSIFY_BY_TERM_WEIGHTS = f"""
 WITH {CLEANED}, texts AS (

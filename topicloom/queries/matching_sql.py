@@ -4,6 +4,8 @@ from topicloom.queries.shared_sql import LABEL, MATCHES, SCORES, USABLE, banded,
 
 MATCH_TOPICS = f"WITH {MATCHES} SELECT vector_id, label, topic_id, rank, score FROM matches"
 
+WIDE_BAND_SCORES = f"WITH {SCORES}, {banded('vector_id', '25')} SELECT vector_id, label, topic_id, score FROM band"
+
 SCORE_BAND_FILTER = f"""
 WITH {MATCHES}
 SELECT vector_id, label, topic_id,

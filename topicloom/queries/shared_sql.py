@@ -29,6 +29,11 @@ def stripped(text: str) -> str:
     return f"regexp_replace({text}, '^{_SPACE}|{_SPACE}$', '', 'g')"
 
 
+def lowered(text: str) -> str:
+    """DuckDB's ``lower`` lacks Unicode's rule for a sigma that ends a word."""
+    return rf"lower(regexp_replace({text}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+
+
 def cleaned(fragment: str) -> str:
     text = f"regexp_replace(coalesce({fragment}, ''), {_quoted(_MARKUP)}, '', 'g')"
     for entity, character in _ENTITIES.items():
@@ -128,8 +133,8 @@ SCORES = f"""{USABLE}, scores AS (
 MATCHES = f"{SCORES}, {banded('vector_id')}, entry_labels AS (SELECT DISTINCT entry_id, label FROM matches)"
 
 MENTIONS = f"""mentions AS (
-    SELECT DISTINCT completion_id, entry_id, requested_at, lower(unnest({pieces('choices[1]')})) AS free_topic
-    FROM completions
+    SELECT DISTINCT completion_id, entry_id, requested_at, {lowered('listed')} AS free_topic
+    FROM (SELECT *, unnest({pieces('choices[1]')}) AS listed FROM completions)
 )"""
 
 FACTS = """facts (provenance, content, content_type, algorithm, classification, scores) AS (

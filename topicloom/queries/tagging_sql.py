@@ -1,10 +1,10 @@
 """The expected results of ``tagging`` in DuckDB SQL."""
 
-from topicloom.queries.shared_sql import CLEANED, LABEL, MATCHES, MENTIONS, echo_topics, pieces, stripped, utc
+from topicloom.queries.shared_sql import CLEANED, LABEL, MATCHES, MENTIONS, echo_topics, lowered, pieces, stripped, utc
 
 _FIRST_CHOICE_TOPICS = pieces("coalesce(choices[1], '')")
 _COMMA_TEXT = "array_to_string([replace(coalesce(choice, ''), chr(10), '') || ',' FOR choice IN choices], '')"
-_KNOWN_LABELS = f"SELECT lower({stripped(LABEL)}) FROM topics WHERE topic IS NOT NULL"
+_KNOWN_LABELS = f"SELECT {lowered(stripped(LABEL))} FROM topics WHERE topic IS NOT NULL"
 _EDGES = """edges AS MATERIALIZED (
     SELECT a.free_topic AS source, b.free_topic AS target, count(*) AS weight
     FROM mentions a JOIN mentions b USING (completion_id) WHERE a.free_topic != b.free_topic GROUP BY ALL

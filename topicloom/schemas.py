@@ -81,6 +81,8 @@ ENTRIES = Table(
     },
     "entry_id",
 )
+# All that the classifier and the tagger need of an entry.
+ENTRY_TEXTS = replace(ENTRIES, columns={"entry_id": "bigint", **_texts("title", "content"), "created_at": "timestamp"})
 TOPICS = Table(
     "topics",
     {"topic_id": "bigint", "topic": "string", "added_at": "timestamp", "topic_emb": "array<float>"},

@@ -41,8 +41,8 @@ def _equalities(partition: Mapping[str, str]) -> list[str]:
 class Warehouse:
     """A namespace and the folder behind it.
 
-    ``location`` defaults to where the catalog puts the namespace. With ``typed_lists``, staging holds its label
-    and score lists as arrays instead of text.
+    ``location`` and ``typed_lists`` matter only when the warehouse is new. The location defaults to where the
+    catalog puts the namespace. With ``typed_lists``, staging holds its label and score lists as arrays, not as text.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None, typed_lists: bool = False):
@@ -50,30 +50,39 @@ class Warehouse:
             raise ValueError(f"{namespace!r} can't name a namespace: use letters, digits and '_'.")
         self.spark = spark
         self.namespace = namespace
-        self.typed_lists = typed_lists
+        self._prefer_typed_lists = typed_lists
         placed = f"LOCATION {sql_literal(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` {placed}")
-        self.location = location or spark.catalog.getDatabase(namespace).locationUri
+        self.location = spark.catalog.getDatabase(namespace).locationUri
         self._root = Folder(spark, self.location)
-        self.folder = self._generation()
+        self._open()
 
-    def _generation(self) -> Folder:
-        return self._root / f"generation-{len(self._root.find('resets/*/_SUCCESS'))}"
+    def _open(self) -> None:
+        self.folder = self._root / f"generation-{len(self._root.find('drops/*/_SUCCESS'))}"
+        if not self.folder.find("lists=*"):
+            (self.folder / ("lists=typed" if self._prefer_typed_lists else "lists=text")).make()
+        self.typed_lists = bool(self.folder.find("lists=typed"))
 
     def name(self, name: str) -> str:
         """The qualified name of a table or view."""
         return f"`{self.namespace}`.`{name}`"
 
+    def has(self, name: str) -> bool:
+        """Whether the catalog lists a table or view."""
+        return self.spark.catalog.tableExists(self.name(name))
+
     def create(self, *tables: Table) -> None:
-        """Put tables into the catalog if they are absent, and attach whatever is already stored for them."""
+        """Put absent tables into the catalog, with whatever is already stored for them."""
         concurrently(self.spark, *(partial(self._create, table) for table in tables))
 
     def _create(self, table: Table) -> None:
-        folder = self.folder / table.name
+        if self.has(table.name):
+            return
         partitions = ", ".join(f"{name} string" for name in table.partitions)
+        layout = f"PARTITIONED BY ({partitions})" if partitions else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table.name)} ({self._shaped(table).ddl}) USING parquet "
-            f"{f'PARTITIONED BY ({partitions})' if partitions else ''} LOCATION {sql_literal(folder.path)}"
+            f"{layout} LOCATION {sql_literal((self.folder / table.name).path)}"
         )
         self._attach(table, self.stored(table))
 
@@ -88,8 +97,8 @@ class Warehouse:
         for found in self.spark.catalog.listTables(self.namespace):
             if found.tableType in ("VIEW", "EXTERNAL"):
                 self.spark.sql(f"DROP {'VIEW' if found.tableType == 'VIEW' else 'TABLE'} {self.name(found.name)}")
-        (self._root / "resets").publish(self.spark.sql("SELECT now() AS dropped_at, current_user() AS dropped_by"))
-        self.folder = self._generation()
+        (self._root / "drops").publish(self.spark.sql("SELECT now() AS dropped_at, current_user() AS dropped_by"))
+        self._open()
 
     def read(self, table: Table, **partition: str) -> DataFrame:
         """A table's rows, or those of the given partition."""
@@ -110,8 +119,11 @@ class Warehouse:
         }
 
     def holds(self, table: Table, **partition: str) -> bool:
-        """Whether a partition has been written completely."""
-        return self.partition_folder(table, **partition).current() is not None
+        """Whether a partition is written completely. If its writer stopped before attaching it, that is made up for."""
+        path = self.partition_folder(table, **partition).current()
+        if path:
+            self._attach(table, {tuple(partition[name] for name in table.partitions): path})
+        return path is not None
 
     def append(self, table: Table, rows: DataFrame, **partition: str) -> None:
         """Add ``rows`` as one partition. If that partition is already written, ``rows`` aren't even computed."""

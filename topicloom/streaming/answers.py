@@ -44,7 +44,9 @@ def pair_answers(entries: DataFrame, completions: DataFrame) -> DataFrame:
         .dropDuplicates(["completion_id", "requested_at"])
     )
     titles = entries.selectExpr("entry_id AS titled_id", "title AS feed_title", "created_at")
-    in_time = f"requested_at >= created_at AND requested_at <= created_at + INTERVAL {ANSWER_WITHIN_SECONDS} SECONDS"
+    # Spark would add a whole day by the session's calendar, which is an hour off when the clocks change.
+    half = f"INTERVAL {ANSWER_WITHIN_SECONDS // 2} SECONDS"
+    in_time = f"requested_at >= created_at AND requested_at <= created_at + {half} + {half}"
     return answers.join(titles, F.expr(f"entry_id = titled_id AND {in_time}")).select(*ANSWERED_ENTRIES.columns)
 
 
