@@ -60,9 +60,8 @@ INSTANTS = [
 DAYS = [date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 29), date(2024, 5, 31), date(2024, 6, 1)]
 
 
-def write_table(folder: Path, table: schemas.Table, rows: list[dict]) -> None:
-    schema = pa.schema({name: ARROW_TYPES[sql_type] for name, sql_type in table.columns.items()})
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table.name}.parquet")
+def arrow_table(table: schemas.Table, rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, pa.schema({name: ARROW_TYPES[kind] for name, kind in table.columns.items()}))
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:
@@ -76,7 +75,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         ]
         rows += [] if table.key else chance.choices(rows, k=count // 4)
         chance.shuffle(rows)
-        write_table(folder, table, rows)
+        pq.write_table(arrow_table(table, rows), folder / f"{table.name}.parquet")
 
     def near(vector, spread):
         return [part + chance.randint(-spread, spread) / 64 for part in vector]

@@ -9,7 +9,7 @@ from tests import doubles
 from tests.awkward_tables import write_awkward_tables
 from topicloom.session import build_session
 from topicloom.sources.folders import Folder
-from topicloom.sources.warehouse import scratch_warehouse
+from topicloom.sources.warehouse import Warehouse, scratch_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -63,5 +63,39 @@ def calls(tmp_path):
     return doubles.CallLog(tmp_path / "calls.jsonl")
 
 
+@pytest.fixture
+def settings(spark):
+    """Sets ``spark.topicloom.*`` settings for one test."""
+    keys = []
+
+    def apply(values):
+        for name, value in values.items():
+            keys.append(f"spark.topicloom.{name}")
+            spark.conf.set(keys[-1], value)
+
+    yield apply
+    for key in keys:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """Makes the next append to a table fail, just before or just after its rows are stored."""
+
+    def arm(table, after=False):
+        append, armed = Warehouse.append, [True]
+
+        def crashing_append(warehouse, target, rows, **partition):
+            crashes = target.name == table.name and armed and armed.pop()
+            if after or not crashes:
+                append(warehouse, target, rows, **partition)
+            if crashes:
+                raise OSError("crash made by the test")
+
+        monkeypatch.setattr(Warehouse, "append", crashing_append)
+
+    return arm
+
+
 def pytest_configure():
     cloudpickle.register_pickle_by_value(doubles)

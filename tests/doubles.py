@@ -2,15 +2,16 @@
 
 import json
 import time
+import uuid
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql.types import StructType
-
+from tests.awkward_tables import arrow_table
 from topicloom.models.completers import CallFailed, EchoCompleter
 from topicloom.models.embedders import DigestEmbedder
 from topicloom.schemas import VARIANTS
+from topicloom.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -79,13 +80,24 @@ class SlowCompleter:
         return complete
 
 
+@dataclass(frozen=True)
+class RaisingCompleter:
+    message: str
+
+    def connect(self, prompt):
+        def complete(text):
+            raise ConnectionError(self.message)
+
+        return complete
+
+
 def moment(hours=0.0):
     return datetime(2024, 3, 1, tzinfo=UTC) + timedelta(hours=hours)
 
 
 def frame(spark, table, *rows):
     """A DataFrame of a declared table from dictionaries; columns that a row leaves out are null."""
-    return spark.createDataFrame(list(rows), StructType.fromDDL(table.ddl))
+    return spark.createDataFrame(arrow_table(table, list(rows)))
 
 
 def entry(entry_id, title, content="", hours=0.0):
@@ -101,3 +113,12 @@ def scored_row(title="T", model="m", labels='["a", "b"]', **changes):
 
 def general_row(title="T", model="m", topics='["x"]'):
     return {"feed_title": title, "model_name": model, "related_topic_with_title": topics, "created_at": date(2024, 3, 1)}
+
+
+def reopened(warehouse):
+    """The same folder as a new process with an empty catalog would see it."""
+    return Warehouse(warehouse.spark, f"reopened_{uuid.uuid4().hex}", warehouse.location)
+
+
+def count(warehouse, name):
+    return warehouse.spark.table(warehouse.name(name)).count()

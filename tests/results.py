@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -55,3 +58,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert result.columns == expected.column_names
     assert_rows(rows_of(result), rows_of(expected))
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, sql_type: str = "string") -> list:
+    """Apply a column function to each value, in order."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {sql_type}")
+    return [row[0] for row in rows.select(function(rows["value"])).collect()]
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()

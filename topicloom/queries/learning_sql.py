@@ -2,6 +2,12 @@
 
 from topicloom.queries.shared_sql import CLEANED, LABEL, SCORES, USABLE, banded, lowered
 
+TITLE_EXAMPLES = f"""
+WITH {USABLE}
+SELECT entry_id, created_at, tags[1] AS tag, arg_max(vector, vector_id) AS vector
+FROM vectors JOIN entries USING (entry_id) WHERE content_type = 'feed_title' GROUP BY ALL
+"""
+
 BEST_TOPICS = f"""
 WITH {SCORES} FROM scores QUALIFY row_number() OVER (PARTITION BY vector_id ORDER BY score DESC, topic_id) = 1
 """
