@@ -12,7 +12,7 @@ def test_a_scheduled_run_from_install_to_report(spark, awkward_dir, tmp_path):
     main(["install", *place])
     main(["register", *place, "Trial", "A trial model"])
     main(["classify", *run, "--model", "fake", "--model-name", "Trial", "--percent", "5"])
-    main(["tag", *run, "--model-name", "Trial", "--form", "comma-text"])
+    main(["tag", *run, "--model", "echo", "--model-name", "Trial", "--form", "comma-text"])
     main(["load", *place, "--load-id", "first", "--strict"])
     links = spark.table("scheduled.link_classified_content").count()
     assert links == 3 * 20 + spark.table("scheduled.general_staging").count()

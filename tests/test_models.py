@@ -97,7 +97,7 @@ def test_without_a_configured_service_every_title_gets_the_echo(spark, awkward_d
 
 def test_the_settings_can_name_a_hosted_model(spark, settings):
     settings({"completion.url": SERVICE.url, "completion.model": SERVICE.model, "completion.keyVariable": SERVICE.key_variable})
-    assert configured_completer(spark) == (SERVICE, SERVICE.model)
+    assert configured_completer(spark) == SERVICE
 
 
 def test_fake_vectors_follow_their_formula_without_overflow():

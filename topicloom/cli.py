@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom import schemas
 from topicloom.models.configured import configured_completer, configured_embedder
-from topicloom.models.embedders import FakeEmbedder, InstructedEmbedder
+from topicloom.models.embedders import FakeEmbedder, HashedWordsEmbedder, InstructedEmbedder
 from topicloom.operators.completion import CallPolicy
 from topicloom.operators.facts import ROUTES
 from topicloom.plans import classify, tagging
@@ -41,6 +41,7 @@ TAG_FORMATS = {
 EMBEDDING_MODELS = {
     "configured": lambda spark, _: configured_embedder(spark),
     "instruct": lambda spark, _: InstructedEmbedder(configured_embedder(spark)),
+    "hashed-words": lambda *_: HashedWordsEmbedder(),
     "fake": lambda *_: FakeEmbedder(),
     "recorded": recorded_vectors,
 }
@@ -94,8 +95,10 @@ def _tag(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.model == "recorded":
         model = tagging.RecordedCompletions(read_table(spark, options.data, schemas.COMPLETIONS))
     else:
-        policy = CallPolicy(options.max_concurrent_calls)
-        model = tagging.LanguageModel(*configured_completer(spark), policy=policy, waves=options.waves)
+        is_echo = options.model == "echo"
+        model = tagging.ECHO_MODEL if is_echo else tagging.LanguageModel.hosted(configured_completer(spark))
+        policy = CallPolicy(options.max_concurrent_calls) if options.max_concurrent_calls else model.policy
+        model = replace(model, policy=policy, waves=options.waves)
     model = replace(model, name=options.model_name or model.name)
     warehouse, form = _warehouse(spark, options), TAG_FORMATS[options.form]
     tagging.tag_titles(warehouse, _entries(spark, options), model, options.run_id, form, options.newest)
@@ -156,7 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("--percent", type=float, default=10, help="width of the score band")
 
     added = command("tag", _tag, "ask a language model for each title's topics into general staging", model_run)
-    added.add_argument("--model", choices=("configured", "recorded"), default="configured")
+    added.add_argument("--model", choices=("configured", "echo", "recorded"), default="configured")
     added.add_argument("--form", choices=TAG_FORMATS, default="json")
     added.add_argument("--max-concurrent-calls", type=int)
     added.add_argument("--waves", type=int, default=1, help="store the answers in this many instalments")

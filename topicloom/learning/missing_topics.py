@@ -24,7 +24,7 @@ def cluster_poor_fits(
         .selectExpr("vector_id", "max_score AS best_score", "transform(embedding, part -> part / length) AS direction")
     )
     if poor.isEmpty():
-        return poor.withColumn("cluster_id", F.lit(0))
+        return poor.limit(0).withColumn("cluster_id", F.lit(0))
     points = poor.withColumn("features", array_to_vector("direction"))
     model = KMeans(k=clusters, distanceMeasure="cosine", predictionCol="cluster_id", seed=seed).fit(points)
     return model.transform(points).drop("features")

@@ -38,8 +38,8 @@ def fit_title_model(targets: DataFrame, min_share: float = 0.05) -> DataFrame:
         _with_words(targets.select("feed_title", "target").distinct())
         .groupBy("word", F.expr("target AS label"))
         .count()
-        .selectExpr("*", f"sum(count) {by_word} AS titles", f"max(count) {by_word} AS commonest")
-        .where(f"count >= if(word = '{_EVERY_TITLE}', commonest, {min_share} * titles)")
+        .selectExpr("*", f"sum(count) {by_word} AS titles", f"min_by(label, (-count, label)) {by_word} AS commonest")
+        .where(f"if(word = '{_EVERY_TITLE}', label = commonest, count >= {min_share} * titles)")
         .selectExpr("word", "label", f"if(word = '{_EVERY_TITLE}', 0, count / (titles + {_SMOOTHING})) AS vote")
     )
 

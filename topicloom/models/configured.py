@@ -1,38 +1,39 @@
-"""The models that a session's ``spark.topicloom.*`` settings name, with stand-ins where they name none."""
+"""The real models that a session's ``spark.topicloom.*`` settings name."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import SparkSession
 
-from topicloom.models.completers import Completer, EchoCompleter, HttpCompleter
-from topicloom.models.embedders import Embedder, HashedWordsEmbedder, OnnxEmbedder
+from topicloom.models.completers import HttpCompleter
+from topicloom.models.embedders import OnnxEmbedder
+
+_PREFIX = "spark.topicloom."
+
 
-logger = logging.getLogger(__name__)
+class NotConfigured(LookupError):
+    """The session names no model of the wanted kind."""
 
 
-def _setting(spark: SparkSession, name: str, default: str | None = None) -> str | None:
-    return spark.conf.get(f"spark.topicloom.{name}", default)
+def _required(spark: SparkSession, name: str) -> str:
+    value = spark.conf.get(_PREFIX + name, None)
+    if value is None:
+        raise NotConfigured(f"{_PREFIX}{name} is not set")
+    return value
 
 
-def configured_embedder(spark: SparkSession) -> Embedder:
-    """The ONNX encoder given by ``embedding.folder``, ``embedding.dims`` and ``embedding.name``."""
-    folder = _setting(spark, "embedding.folder")
-    if folder is None:
-        logger.warning("spark.topicloom.embedding.folder is not set; hashed words stand in for a pretrained model.")
-        return HashedWordsEmbedder()
-    dims = int(_setting(spark, "embedding.dims", str(OnnxEmbedder.dims)))
-    return OnnxEmbedder(folder, dims, _setting(spark, "embedding.name", OnnxEmbedder.name))
+def configured_embedder(spark: SparkSession) -> OnnxEmbedder:
+    """The encoder given by ``embedding.folder`` and, optionally, ``embedding.dims`` and ``embedding.name``."""
+    return OnnxEmbedder(
+        _required(spark, "embedding.folder"),
+        int(spark.conf.get(f"{_PREFIX}embedding.dims", str(OnnxEmbedder.dims))),
+        spark.conf.get(f"{_PREFIX}embedding.name", OnnxEmbedder.name),
+    )
 
 
-def configured_completer(spark: SparkSession) -> tuple[Completer, str]:
-    """The hosted model given by ``completion.url``, ``completion.model`` and ``completion.keyVariable``, and its name."""
-    url = _setting(spark, "completion.url")
-    if url is None:
-        logger.warning("spark.topicloom.completion.url is not set; an echo stands in for a hosted model.")
-        return EchoCompleter(), "Echo"
-    model = _setting(spark, "completion.model")
-    if model is None:
-        raise ValueError("spark.topicloom.completion.url needs spark.topicloom.completion.model beside it.")
-    return HttpCompleter(url, model, _setting(spark, "completion.keyVariable")), model
+def configured_completer(spark: SparkSession) -> HttpCompleter:
+    """The service given by ``completion.url``, ``completion.model`` and, optionally, ``completion.keyVariable``."""
+    return HttpCompleter(
+        _required(spark, "completion.url"),
+        spark.conf.get(f"{_PREFIX}completion.model"),
+        spark.conf.get(f"{_PREFIX}completion.keyVariable", None),
+    )

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from topicloom.session import task_count
 
-MAX_HOT_KEYS = 500
+MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 10_000
 
+_SALTS_PER_TASK = 4
+
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Split a scan with few partitions before heavy per-row work. Larger scans aren't shuffled."""
@@ -19,11 +21,10 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list[int]:
-    """The hashes of the values of ``key`` that hold a noticeable share of the rows, from a fixed-size sketch."""
-    sketch = f"approx_top_k(xxhash64({key}), {MAX_HOT_KEYS}, {8 * MAX_HOT_KEYS})"
-    frequent, total = rows.selectExpr(sketch, "count(*)").first()
-    return [key_hash for key_hash, count in frequent if count >= max(min_rows, total / MAX_HOT_KEYS)]
+def hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """The hashes of the most common values of ``key``, as far as they have enough rows to be worth splitting."""
+    counts = rows.groupBy(F.xxhash64(key)).count().where(f"count >= {MIN_HOT_ROWS}")
+    return [key_hash for key_hash, _ in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
 def salted_join(
@@ -34,19 +35,19 @@ def salted_join(
     spread_by: Sequence[str],
     hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """An inner or left join that deals the rows of each hot key out over many tasks.
+    """An inner, left, semi or anti join that deals the rows of each hot key out over many tasks.
 
     Adaptive execution splits skewed joins only when both sides come straight from a shuffle, which rules out
     joining an aggregate back to its rows. Here the rows of a hot key are salted by the ``spread_by`` columns, and
     only that key's ``lookup`` rows are repeated per salt. Pass ``hot`` if ``hot_keys`` is already known or is
     cheaper to get from another table; it affects only speed.
     """
-    if how not in ("inner", "left"):
+    if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join can't be a {how} join.")
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    salts = 4 * task_count(rows.sparkSession)
+    salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
     is_hot = f"xxhash64({key}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})"
     salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0)"))
     repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.answers import answer_topics, join_choices
 from topicloom.functions.text import html_to_text
-from topicloom.models.completers import Completer, Prompt
+from topicloom.models.completers import Completer, EchoCompleter, HttpCompleter, Prompt
 from topicloom.operators.completion import CallPolicy, build_prompt, complete_prompts, recorded_answers
 from topicloom.operators.entries import distinct_titles, newest_entries
 from topicloom.schemas import GENERAL_STAGING, TITLE, Table
@@ -42,6 +42,18 @@ class LanguageModel:
     policy: CallPolicy = CallPolicy()
     waves: int = 1
 
+    def __post_init__(self) -> None:
+        if self.waves < 1:
+            raise ValueError(f"waves must be at least 1, not {self.waves}.")
+
+    @classmethod
+    def hosted(cls, client: HttpCompleter) -> LanguageModel:
+        """A hosted model under its own name, with a limit on calls that doesn't grow with the cluster."""
+        return cls(client, client.model, policy=CallPolicy(max_concurrent_calls=32))
+
+
+ECHO_MODEL = LanguageModel(EchoCompleter(), "Echo")
+
 
 @dataclass(frozen=True)
 class RecordedCompletions:

@@ -30,10 +30,14 @@ def without_algorithm(vault: Vault, algorithm_id: str) -> Vault:
 
     models = vault.link_algorithms.withColumn("deleted", F.col("algorithm") == algorithm_id)
     links = checkpointed(vault.links.join(emptied(models, LINK_ID), LINK_ID, "left"))
+
+    def still_linked(satellite: DataFrame, table: schemas.Table, hub: str) -> DataFrame:
+        return salted_join(satellite, emptied(links, hub), hub, "left_anti", [table.key]).select(*table.columns)
+
     return Vault(
         links.where("deleted IS NULL").drop("deleted"),
-        vault.contents.join(emptied(links, _HUB), _HUB, "left_anti"),
-        vault.classifications.join(emptied(links, "hub_classification_id"), "hub_classification_id", "left_anti"),
+        still_linked(vault.contents, schemas.CONTENTS, _HUB),
+        still_linked(vault.classifications, schemas.CLASSIFICATIONS, "hub_classification_id"),
         models.where("NOT deleted").drop("deleted"),
         vault.algorithms.where(F.col("algorithm_id") != algorithm_id),
     )
@@ -46,7 +50,7 @@ def retire_algorithm(vault: Vault, algorithm_id: str, folder: Folder) -> Vault:
     """
 
     def write(table: schemas.Table, rows: DataFrame) -> DataFrame:
-        (folder / table.name).publish_once(rows.select(*table.columns))
+        (folder / table.name).publish_once(rows)
         return (folder / table.name).read(table.ddl)
 
     tables = zip(EXPORTED_TABLES, without_algorithm(vault, algorithm_id))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.models.configured import configured_embedder
-from topicloom.models.embedders import DigestEmbedder, Embedder, FakeEmbedder, InstructedEmbedder
+from topicloom.models.configured import NotConfigured, configured_embedder
+from topicloom.models.embedders import DigestEmbedder, Embedder, FakeEmbedder, HashedWordsEmbedder, InstructedEmbedder
 from topicloom.plans.classify import FLAT_LISTS, Classifier, classify_entries, with_typed_lists
 from topicloom.plans.end_to_end import classify_into_vault
 from topicloom.plans.vector_store import recall_vectors, store_vectors, texts_to_embed
@@ -16,6 +18,8 @@ from topicloom.sources.tables import read_table
 from topicloom.sources.vault import read_vault
 from topicloom.sources.warehouse import scratch_warehouse
 
+logger = logging.getLogger(__name__)
+
 _TEXTS = [variant.content_type for variant in VARIANTS]
 _LABELS = [variant.labels for variant in VARIANTS]
 
@@ -40,8 +44,16 @@ def classify_entries_fake_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def classify_entries_live_model(spark: SparkSession, data_dir: str, model: Embedder | None = None) -> DataFrame:
-    """Classify every entry with the caller's model, or else with the one that the session's settings name."""
-    return _decoded(_staged(spark, data_dir, Classifier(model or configured_embedder(spark))))
+    """Classify every entry with the caller's pretrained model, given here or in the session's settings.
+
+    Without one, the run warns and uses hashed words, and its rows are staged under that name.
+    """
+    try:
+        model = model or configured_embedder(spark)
+    except NotConfigured as missing:
+        logger.warning("%s, so hashed words stand in for a pretrained model.", missing)
+        model = HashedWordsEmbedder()
+    return _decoded(_staged(spark, data_dir, Classifier(model)))
 
 
 def classify_entries_default_flat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ HELD_OUT_FROM = datetime(2024, 6, 1, tzinfo=UTC)
 
 
 def _report_accuracy(accuracy: DataFrame, folder: Folder) -> None:
-    logger.info("The accuracy on the held-out rows is in %s", (folder / "accuracy").publish(accuracy, "json"))
+    judged, share = (folder / "accuracy").store(accuracy).first()
+    logger.info("Accuracy on %d held-out rows: %s. The model and this report are in %s", judged, share, folder.path)
 
 
 def learn_tag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.answers import answer_topics
 from topicloom.models.completers import EchoCompleter, Prompt
-from topicloom.models.configured import configured_completer
+from topicloom.models.configured import NotConfigured, configured_completer
 from topicloom.operators.completion import listed_topics
 from topicloom.plans import exports
 from topicloom.plans.end_to_end import tag_into_vault
 from topicloom.plans.tagging import (
     CLEAN_TITLES_COMMA_TEXT,
+    ECHO_MODEL,
     RAW_TITLES_JSON,
     LanguageModel,
     RecordedCompletions,
@@ -29,6 +32,8 @@ from topicloom.sources.folders import scratch_folder
 from topicloom.sources.tables import read_table
 from topicloom.sources.warehouse import scratch_warehouse
 
+logger = logging.getLogger(__name__)
+
 STAND_IN_MODEL = LanguageModel(EchoCompleter())
 
 
@@ -56,8 +61,16 @@ def tag_titles_comma_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_titles_live_model(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
-    """Ask about every distinct title: the caller's model, or else the one that the session's settings name."""
-    return _tagged(spark, data_dir, model or LanguageModel(*configured_completer(spark)), RAW_TITLES_JSON)
+    """Ask the caller's hosted model, given here or in the session's settings, about every distinct title.
+
+    Without one, the run warns and uses the echo, and its rows are staged under that name.
+    """
+    try:
+        model = model or LanguageModel.hosted(configured_completer(spark))
+    except NotConfigured as missing:
+        logger.warning("%s, so an echo stands in for a hosted model.", missing)
+        model = ECHO_MODEL
+    return _tagged(spark, data_dir, model, RAW_TITLES_JSON)
 
 
 def export_title_topic_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +54,7 @@ class Warehouse:
         self._prefer_typed_lists = typed_lists
         placed = f"LOCATION {sql_literal(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` {placed}")
-        self.location = spark.catalog.getDatabase(namespace).locationUri
+        self.location = unquote(spark.catalog.getDatabase(namespace).locationUri)
         self._root = Folder(spark, self.location)
         self._open()
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicloom.functions.answers import answer_topics
+from topicloom.functions.answers import first_choice, split_topics
 from topicloom.schemas import Table
 from topicloom.session import checkpointed
 from topicloom.sources.warehouse import Warehouse
@@ -40,14 +40,15 @@ def pair_answers(entries: DataFrame, completions: DataFrame) -> DataFrame:
     """
     answers = (
         completions.where("size(choices) > 0")
-        .select("completion_id", "entry_id", "requested_at", answer_topics("choices").alias("free_topics"))
+        .select("completion_id", "entry_id", "requested_at", first_choice("choices").alias("answer"))
         .dropDuplicates(["completion_id", "requested_at"])
     )
     titles = entries.selectExpr("entry_id AS titled_id", "title AS feed_title", "created_at")
     # Spark would add a whole day by the session's calendar, which is an hour off when the clocks change.
     half = f"INTERVAL {ANSWER_WITHIN_SECONDS // 2} SECONDS"
     in_time = f"requested_at >= created_at AND requested_at <= created_at + {half} + {half}"
-    return answers.join(titles, F.expr(f"entry_id = titled_id AND {in_time}")).select(*ANSWERED_ENTRIES.columns)
+    pairs = answers.join(titles, F.expr(f"entry_id = titled_id AND {in_time}"))
+    return pairs.withColumn("free_topics", split_topics("answer")).select(*ANSWERED_ENTRIES.columns)
 
 
 def pair_answers_stream(
@@ -70,11 +71,9 @@ def pair_answers_stream(
         # Literal bounds reach the Parquet scan, which then skips the files of other days.
         bounds = (first - ANSWER_WITHIN_SECONDS, last + ANSWER_WITHIN_SECONDS)
         nearby = "BETWEEN timestamp_seconds({}) AND timestamp_seconds({})".format(*bounds)
-        touched = warehouse.read(_ARRIVALS).where(f"moment {nearby}")
+        touched = warehouse.read(_ARRIVALS).where(f"moment {nearby}").join(arrived, "entry_id", "left_semi")
         pairs = pair_answers(
-            touched.where("completion_id IS NULL")
-            .join(arrived.select("entry_id").distinct(), "entry_id", "left_semi")
-            .withColumnRenamed("moment", "created_at"),
+            touched.where("completion_id IS NULL").withColumnRenamed("moment", "created_at"),
             touched.withColumnRenamed("moment", "requested_at"),
         )
         known = warehouse.read(ANSWERED_ENTRIES).where(f"requested_at {nearby}")
