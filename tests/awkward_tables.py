@@ -20,13 +20,22 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
     "array<float>": pa.list_(pa.float32()),
-    schemas.COMPLETIONS.columns["token_usage"]: pa.struct({"prompt_tokens": pa.int32(), "completion_tokens": pa.int32()}),
+    schemas.COMPLETIONS.columns["token_usage"]: pa.struct(
+        {"prompt_tokens": pa.int32(), "completion_tokens": pa.int32()}
+    ),
 }
 
 TITLES = [
     *[None, "", " ", "\u3000\u00a0", "<b></b>"],
     *["Hot", "Hot", "Hot", "<b>Hot</b>", "hot", " Hot\n", "&lt;b&gt;Hot&lt;/b&gt;"],
-    *["alpha beta gamma delta", "a,b : c:  d", 'Say "so" \\ {x}', "Émile ΟΔΟΣ 🍂", "\uffee last", "line\r\nbreak\u2028x"],
+    *[
+        "alpha beta gamma delta",
+        "a,b : c:  d",
+        'Say "so" \\ {x}',
+        "Émile ΟΔΟΣ 🍂",
+        "\uffee last",
+        "line\r\nbreak\u2028x",
+    ],
 ]
 CONTENTS = [
     *[None, "", "<p>&nbsp;</p>", "<script>alpha < beta</script>"],
@@ -38,7 +47,14 @@ TOPICS = [
 ]
 LABEL_LISTS = [
     *[None, "", "(, )", '["", ""]', "[]", "[ ]", '[""]'],
-    *['["a"]', '["a", "b"]', '["a", "b"]', '["b","a","a"]', '["", "c", "a"]', '[ "x, y" , "\\u00e9\\"\\ud83c\\udf42" ]\n'],
+    *[
+        '["a"]',
+        '["a", "b"]',
+        '["a", "b"]',
+        '["b","a","a"]',
+        '["", "c", "a"]',
+        '[ "x, y" , "\\u00e9\\"\\ud83c\\udf42" ]\n',
+    ],
     *["a", "a, b", "a,b, , c", ' ["a"]', '{"a": 1}', "null", '["\uffee", "🍂"]'],
     *['["a"', '["a", 1]', '["a", null]', "['a']", '["a"] x', '["a"]["b"]', '[["a"], {"b": []}]', '["a\tb"]'],
 ]
@@ -68,9 +84,13 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     chance = random.Random(seed)
 
     def write(table, count, **pools):
-        numbered = (lambda row: row) if table.columns.get(table.key) == "bigint" else (lambda row: f"k{row * 37 % 1009}")
+        numbered = (lambda row: row) if table.columns.get(table.key) == "bigint" else (
+            lambda row: f"k{row * 37 % 1009}"
+        )
         rows = [
-            {table.key: numbered(row)} | {name: pool(row) if callable(pool) else chance.choice(pool) for name, pool in pools.items()}
+            {table.key: numbered(row)} | {
+                name: pool(row) if callable(pool) else chance.choice(pool) for name, pool in pools.items()
+            }
             for row in range(count)
         ]
         rows += [] if table.key else chance.choices(rows, k=count // 4)
@@ -82,7 +102,14 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
 
     bases = [near([0.0] * 64, 16) for _ in range(6)]
     good = [*bases, *(near(base, 5) for base in bases), [2 * part for part in bases[0]]]
-    unusable = [None, [], [1.0] * 63, [1.0] * 65, [0.0] * 64, *([odd] + [1.0] * 63 for odd in (None, math.nan, -math.inf))]
+    unusable = [
+        None,
+        [],
+        [1.0] * 63,
+        [1.0] * 65,
+        [0.0] * 64,
+        *([odd] + [1.0] * 63 for odd in (None, math.nan, -math.inf)),
+    ]
     vectors = [*good, *(near(base, 30) for base in bases * 4), [-part for part in bases[1]], *unusable]
     content_types = [variant.content_type for variant in schemas.VARIANTS] * 2 + ["other"]
     entry_ids = [7] * 20 + list(range(64))
@@ -91,9 +118,24 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     tags = [None, [], [None], [""], ["alpha"], ["gamma", "alpha", "alpha"], ["unknown", None, " beta"], ["", "delta"]]
     stored_lists = [text for text in LABEL_LISTS if text is not None]
 
-    write(schemas.ENTRIES, 60, feed_id=[None, 1, 1, 2, 3], title=TITLES, content=CONTENTS, tags=tags, created_at=[None, *INSTANTS])
+    write(
+        schemas.ENTRIES,
+        60,
+        feed_id=[None, 1, 1, 2, 3],
+        title=TITLES,
+        content=CONTENTS,
+        tags=tags,
+        created_at=[None, *INSTANTS],
+    )
     write(schemas.TOPICS, 40, topic=TOPICS, added_at=[None, *INSTANTS], topic_emb=good * 3 + unusable)
-    write(schemas.ENTRY_VECTORS, 250, entry_id=entry_ids, content_type=content_types, embedding=vectors, embedded_at=INSTANTS)
+    write(
+        schemas.ENTRY_VECTORS,
+        250,
+        entry_id=entry_ids,
+        content_type=content_types,
+        embedding=vectors,
+        embedded_at=INSTANTS,
+    )
     write(
         schemas.COMPLETIONS,
         120,
@@ -124,8 +166,28 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         created_at=DAYS,
     )
     write(schemas.ALGORITHMS, 4, algorithm_id=["m", "n", "Random Vectors", ""].__getitem__, algorithm_name=["", "old"])
-    write(schemas.ALGORITHM_CALLS, 30, algorithm_id=MODELS, algorithm_name=[None, "", "old", "new"], called_at=INSTANTS[:3])
+    write(
+        schemas.ALGORITHM_CALLS,
+        30,
+        algorithm_id=MODELS,
+        algorithm_name=[None, "", "old", "new"],
+        called_at=INSTANTS[:3],
+    )
     write(schemas.LINKS, 80, hub_content_id=keys, hub_classification_id=keys, **audit)
-    write(schemas.CONTENTS, 120, hub_content_id=keys, content=["", "Hot", "Hot", "C"], content_type=content_types[:2], **audit)
+    write(
+        schemas.CONTENTS,
+        120,
+        hub_content_id=keys,
+        content=["", "Hot", "Hot", "C"],
+        content_type=content_types[:2],
+        **audit,
+    )
     write(schemas.CLASSIFICATIONS, 120, hub_classification_id=keys, classification=stored_lists, **audit)
-    write(schemas.LINK_ALGORITHMS, 120, link_content_classification_id=keys, algorithm=MODELS[:-1], scores=SCORE_LISTS, **audit)
+    write(
+        schemas.LINK_ALGORITHMS,
+        120,
+        link_content_classification_id=keys,
+        algorithm=MODELS[:-1],
+        scores=SCORE_LISTS,
+        **audit,
+    )

@@ -101,7 +101,12 @@ def frame(spark, table, *rows):
 
 
 def entry(entry_id, title, content="", hours=0.0):
-    return {"entry_id": entry_id, "title": title, "content": content, "created_at": None if hours is None else moment(hours)}
+    return {
+        "entry_id": entry_id,
+        "title": title,
+        "content": content,
+        "created_at": None if hours is None else moment(hours),
+    }
 
 
 def scored_row(title="T", model="m", labels='["a", "b"]', **changes):
@@ -112,7 +117,12 @@ def scored_row(title="T", model="m", labels='["a", "b"]', **changes):
 
 
 def general_row(title="T", model="m", topics='["x"]'):
-    return {"feed_title": title, "model_name": model, "related_topic_with_title": topics, "created_at": date(2024, 3, 1)}
+    return {
+        "feed_title": title,
+        "model_name": model,
+        "related_topic_with_title": topics,
+        "created_at": date(2024, 3, 1),
+    }
 
 
 def reopened(warehouse):

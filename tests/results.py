@@ -60,7 +60,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(rows_of(result), rows_of(expected))
 
 
-def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, sql_type: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, sql_type: str = "string"
+) -> list:
     """Apply a column function to each value, in order."""
     rows = spark.createDataFrame([(value,) for value in values], f"value {sql_type}")
     return [row[0] for row in rows.select(function(rows["value"])).collect()]

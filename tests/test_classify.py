@@ -24,7 +24,9 @@ def entries(spark):
 
 @pytest.fixture
 def topics(spark):
-    return frame(spark, TOPICS, *({"topic_id": number, "topic": topic} for number, topic in enumerate(["x:a", "b", None])))
+    return frame(
+        spark, TOPICS, *({"topic_id": number, "topic": topic} for number, topic in enumerate(["x:a", "b", None]))
+    )
 
 
 def test_the_model_reads_whole_topics_and_no_empty_content(warehouse, entries, topics, calls):
@@ -55,9 +57,13 @@ def test_no_topic_fails_before_any_write(warehouse, entries, topics):
     assert warehouse.stored(SCORED_STAGING) == {}
 
 
-@pytest.mark.parametrize(("lists", "text"), [(JSON_LISTS, "[]"), (JSON_LISTS_WITH_PLACEHOLDER, '["", ""]'), (FLAT_LISTS, "(, )")])
+@pytest.mark.parametrize(
+    ("lists", "text"), [(JSON_LISTS, "[]"), (JSON_LISTS_WITH_PLACEHOLDER, '["", ""]'), (FLAT_LISTS, "(, )")]
+)
 def test_what_stands_for_the_lists_of_empty_content(warehouse, entries, topics, lists, text):
-    row = classify_entries(warehouse, entries, topics, Classifier(DigestEmbedder(), lists), "one").where("entry_id = 2").first()
+    row = classify_entries(
+        warehouse, entries, topics, Classifier(DigestEmbedder(), lists), "one"
+    ).where("entry_id = 2").first()
     assert [row[name] for name in (*CONTENT[1:], *COMBINED[1:])] == [text] * 4
     assert text not in (row[TITLE.labels], row[TITLE.scores])
 
@@ -83,7 +89,9 @@ def test_newest_means_no_time_first_then_time_then_id(spark):
 
 
 def test_the_cut_off_of_the_newest_entries_reaches_the_scan(spark, sample_dir):
-    assert "PushedFilters: [Or(Or(IsNull(created_at),GreaterThan(" in plan_of(newest_entries(read_table(spark, sample_dir, ENTRIES), 50))
+    assert "PushedFilters: [Or(Or(IsNull(created_at),GreaterThan(" in plan_of(
+        newest_entries(read_table(spark, sample_dir, ENTRIES), 50)
+    )
 
 
 def test_the_vector_store_embeds_each_text_once_per_model(spark, warehouse, calls):

@@ -18,7 +18,9 @@ SELECTION = st.builds(Band, PERCENT, st.booleans()) | st.builds(Best, st.integer
 
 def block_of(topics, selection):
     labels, vectors = zip(*topics)
-    table = pa.table({"topic_id": range(len(topics)), "label": labels, "topic_emb": list(np.array(vectors, np.float32))})
+    table = pa.table(
+        {"topic_id": range(len(topics)), "label": labels, "topic_emb": list(np.array(vectors, np.float32))}
+    )
     return TopicBlock(table.take(list(reversed(range(len(topics))))), len(vectors[0]), selection)
 
 
@@ -26,7 +28,11 @@ def pair_by_pair(topics, vector, selection):
     if not any(vector):
         return None
     ranked = sorted(
-        (-np.dot(vector, other) / (math.sqrt(np.dot(vector, vector)) * math.sqrt(np.dot(other, other))), topic_id, label)
+        (
+            -np.dot(vector, other) / (math.sqrt(np.dot(vector, vector)) * math.sqrt(np.dot(other, other))),
+            topic_id,
+            label,
+        )
         for topic_id, (label, other) in enumerate(topics)
     )
     matches = [{"topic_id": topic_id, "label": label, "score": -negated} for negated, topic_id, label in ranked]

@@ -65,15 +65,25 @@ def test_the_word_model_beats_the_commonest_label_on_new_titles(spark, request,
 
 
 def test_titles_without_known_words_get_the_commonest_label(spark):
-    rows = [scored_row("cats purr", labels='["cat"]'), scored_row("dogs", labels='["dog"]'), scored_row("bark", labels='["dog"]')]
+    rows = [
+        scored_row("cats purr", labels='["cat"]'),
+        scored_row("dogs", labels='["dog"]'),
+        scored_row("bark", labels='["dog"]'),
+    ]
     model = title_classifier.fit_title_model(title_classifier.staged_targets(frame(spark, SCORED_ROWS, *rows)))
     titles = spark.createDataFrame([("CATS!",), ("",), ("unheard",)], "feed_title string")
-    assert rows_of(title_classifier.predict_labels(titles, model)) == [("", "dog"), ("CATS!", "cat"), ("unheard", "dog")]
+    assert rows_of(title_classifier.predict_labels(titles, model)) == [
+        ("", "dog"),
+        ("CATS!", "cat"),
+        ("unheard", "dog"),
+    ]
     assert title_classifier.predict_labels(titles, model.limit(0)).isEmpty()
 
 
 def test_a_tag_whose_examples_cancel_out_is_still_predicted(spark):
-    examples = spark.createDataFrame([(1, "a", [1.0, 0.0]), (2, "a", [-1.0, 0.0])], "entry_id bigint, tag string, embedding array<float>")
+    examples = spark.createDataFrame(
+        [(1, "a", [1.0, 0.0]), (2, "a", [-1.0, 0.0])], "entry_id bigint, tag string, embedding array<float>"
+    )
     model = tag_classifier.fit_tag_model(examples, 2)
     assert rows_of(tag_classifier.predict_tags(examples, model, 2), "predicted_tag", "confidence") == [("a", 0.0)] * 2
     assert tag_classifier.predict_tags(examples, model.limit(0), 2).isEmpty()
@@ -96,13 +106,22 @@ def test_poor_fits_are_clustered_as_tightly_as_by_plain_k_means(spark, data_dir)
     ids, _, clusters, scores = map(np.array, zip(*found))
     points = units([vectors[vector_id] for vector_id in ids])
     assert set(clusters) <= set(range(12))
-    assert len({(point.tobytes(), cluster) for point, cluster in zip(points, clusters)}) == len(np.unique(points, axis=0))
-    assert scores == pytest.approx([point @ units(points[clusters == cluster].mean(axis=0)) for point, cluster in zip(points, clusters)])
+    assert len({(point.tobytes(), cluster) for point, cluster in zip(points, clusters)}) == len(
+        np.unique(points, axis=0)
+    )
+    assert scores == pytest.approx(
+        [point @ units(points[clusters == cluster].mean(axis=0)) for point, cluster in zip(points, clusters)]
+    )
     assert scores.mean() >= 0.95 * np.median([spherical_k_means_score(points, seed) for seed in range(15)])
 
 
 def test_no_poor_fit_means_no_cluster_and_a_refined_taxonomy_can_be_matched(spark):
-    topics = frame(spark, TOPICS, {"topic_id": 1, "topic": "x", "topic_emb": [1.0, 0.0]}, {"topic_id": 2, "topic": "y", "topic_emb": [0.0, 1.0]})
+    topics = frame(
+        spark,
+        TOPICS,
+        {"topic_id": 1, "topic": "x", "topic_emb": [1.0, 0.0]},
+        {"topic_id": 2, "topic": "y", "topic_emb": [0.0, 1.0]},
+    )
     vectors = frame(spark, ENTRY_VECTORS, {"vector_id": 1, "embedding": [4.0, 3.0]})
     assert cluster_poor_fits(vectors, Taxonomy.from_topics(topics, 2)).isEmpty()
     refined = Taxonomy.from_topics(refine_topic_vectors(vectors, topics, 2, passes=1), 2)
@@ -110,6 +129,10 @@ def test_no_poor_fit_means_no_cluster_and_a_refined_taxonomy_can_be_matched(spar
 
 
 def test_scores_between_and_beyond_the_fitted_buckets_get_a_probability(spark):
-    fitted = spark.createDataFrame([("t", 10, 0.2), ("t", 30, 0.9)], "content_type string, score_bucket int, probability double")
-    matches = spark.createDataFrame([("t", -1.0), ("t", 0.5), ("t", 0.6), ("t", 1.0), ("u", 0.5)], "content_type string, score double")
+    fitted = spark.createDataFrame(
+        [("t", 10, 0.2), ("t", 30, 0.9)], "content_type string, score_bucket int, probability double"
+    )
+    matches = spark.createDataFrame(
+        [("t", -1.0), ("t", 0.5), ("t", 0.6), ("t", 1.0), ("u", 0.5)], "content_type string, score double"
+    )
     assert [row[2] for row in rows_of(calibration.with_probability(matches, fitted))] == [0.2, 0.2, 0.9, 0.9, None]

@@ -23,7 +23,26 @@ def parsed_array(text):
 
 @pytest.fixture(scope="module")
 def texts():
-    parts = ["[", "]", "]", ",", ",", " ", '"a"', '"a"', '"\\n"', '"', "1", "-2.5e1", "null", "NaN", "{", "}", '"k":', "'b'"]
+    parts = [
+        "[",
+        "]",
+        "]",
+        ",",
+        ",",
+        " ",
+        '"a"',
+        '"a"',
+        '"\\n"',
+        '"',
+        "1",
+        "-2.5e1",
+        "null",
+        "NaN",
+        "{",
+        "}",
+        '"k":',
+        "'b'",
+    ]
     chance = random.Random(0)
     generated = {"[" + "".join(chance.choices(parts, k=chance.randint(0, 6))) + "]" for _ in range(20_000)}
     return [*LABEL_LISTS, *SCORE_LISTS, *sorted(generated), json.dumps(["x\\"] * 50_000)]

@@ -13,12 +13,21 @@ from topicloom.reports.bands import label_changes, score_thresholds
 from topicloom.schemas import ENTRIES, ENTRY_VECTORS, TOPICS
 from topicloom.sources.tables import read_table
 
-COMPASS = {"A:alpha": (1, 0), "B:alpha": (24, 7), "C: beta:x": (12, 5), "gamma": (4, 3), "delta": (0, 1), "omega": (-1, 0)}
+COMPASS = {
+    "A:alpha": (1, 0),
+    "B:alpha": (24, 7),
+    "C: beta:x": (12, 5),
+    "gamma": (4, 3),
+    "delta": (0, 1),
+    "omega": (-1, 0),
+}
 TOO_SMALL_TO_BROADCAST = 20 * 4 * 64
 
 
 def taxonomy_of(spark, topics, **options):
-    rows = [(number, topic, [float(part) for part in vector]) for number, (topic, vector) in enumerate(topics.items(), 1)]
+    rows = [
+        (number, topic, [float(part) for part in vector]) for number, (topic, vector) in enumerate(topics.items(), 1)
+    ]
     frame = spark.createDataFrame(rows, "topic_id bigint, topic string, topic_emb array<float>")
     return Taxonomy.from_topics(frame, len(rows[0][2]), **options)
 
@@ -63,7 +72,9 @@ def test_equal_scores_match_nothing(spark):
 
 def test_an_empty_taxonomy_matches_nothing_and_can_be_refused(spark, compass):
     empty, vectors = taxonomy_of(spark, {"zero": (0, 0), None: (1, 0)}), vectors_of(spark, (0, 1))
-    assert match_vectors(vectors, empty.approximate()).isEmpty() and band_sizes(vectors, empty, [Band()]).isEmpty()
+    assert match_vectors(vectors, empty.approximate(vectors)).isEmpty() and band_sizes(
+        vectors, empty, [Band()]
+    ).isEmpty()
     assert rows_of(label_changes(vectors, empty, compass)) == [(0, "delta", "gained", 1.0)]
     with pytest.raises(ValueError, match="No topic can be scored"):
         empty.require_topics()
@@ -86,7 +97,9 @@ def test_a_taxonomy_too_large_to_broadcast_gives_the_same_matches(spark, awkward
 
 def test_a_taxonomy_too_large_to_broadcast_gives_the_same_band_sizes(spark, awkward_dir, both_taxonomies):
     vectors, bands = read_table(spark, awkward_dir, ENTRY_VECTORS), [Band(50), Band(5)]
-    broadcast, tiled = (rows_of(band_sizes(vectors, taxonomy, bands), "vector_id", "sizes") for taxonomy in both_taxonomies)
+    broadcast, tiled = (
+        rows_of(band_sizes(vectors, taxonomy, bands), "vector_id", "sizes") for taxonomy in both_taxonomies
+    )
     assert tiled == broadcast
 
 
@@ -106,7 +119,10 @@ def test_the_cell_index_keeps_most_labels_while_visiting_few_cells(spark):
     taxonomy = taxonomy_of(spark, named)
     exact = {row[:2]: row for row in rows_of(match_vectors(vectors, taxonomy).drop("rank"))}
 
-    for indexed in (taxonomy.approximate(), taxonomy_of(spark, named, max_broadcast_bytes=100_000).approximate()):
+    for indexed in (
+        taxonomy.approximate(vectors),
+        taxonomy_of(spark, named, max_broadcast_bytes=100_000).approximate(vectors),
+    ):
         assert indexed.index.near + indexed.index.far < len(indexed.index.centres) / 3
         found = rows_of(match_vectors(vectors, indexed).drop("rank"))
         right = [row for row in found if row[:2] in exact]
@@ -114,6 +130,17 @@ def test_the_cell_index_keeps_most_labels_while_visiting_few_cells(spark):
         assert_rows(right, [exact[row[:2]] for row in right])
 
 
+def test_the_cell_index_stays_accurate_when_topics_do_not_cluster(spark):
+    chance = np.random.default_rng(0)
+    taxonomy = taxonomy_of(spark, {str(number): vector for number, vector in enumerate(chance.normal(size=(500, 64)))})
+    vectors = vectors_of(spark, *chance.normal(size=(3000, 64)))
+    exact, found = (
+        set(rows_of(match_vectors(vectors, topics), "vector_id", "label"))
+        for topics in (taxonomy, taxonomy.approximate(vectors))
+    )
+    assert len(found & exact) >= 0.95 * max(len(exact), len(found))
+
+
 def test_matching_reads_two_columns_scores_once_and_never_shuffles(spark, awkward_dir, both_taxonomies):
     plan = plan_of(match_vectors(read_table(spark, awkward_dir, ENTRY_VECTORS), both_taxonomies[0]))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "Join" not in plan

@@ -35,10 +35,12 @@ def message(*fields):
     def varint(value):
         return bytes([value]) if value < 128 else bytes([value % 128 + 128]) + varint(value // 128)
 
-    return b"".join(
-        varint(number * 8) + varint(value) if isinstance(value, int) else varint(number * 8 + 2) + varint(len(value)) + value
-        for number, value in fields
-    )
+    def field(number, value):
+        if isinstance(value, int):
+            return varint(number * 8) + varint(value)
+        return varint(number * 8 + 2) + varint(len(value)) + value
+
+    return b"".join(field(number, value) for number, value in fields)
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +98,13 @@ def test_without_a_configured_service_every_title_gets_the_echo(spark, awkward_d
 
 
 def test_the_settings_can_name_a_hosted_model(spark, settings):
-    settings({"completion.url": SERVICE.url, "completion.model": SERVICE.model, "completion.keyVariable": SERVICE.key_variable})
+    settings(
+        {
+            "completion.url": SERVICE.url,
+            "completion.model": SERVICE.model,
+            "completion.keyVariable": SERVICE.key_variable,
+        }
+    )
     assert configured_completer(spark) == SERVICE
 
 
@@ -117,12 +125,23 @@ def test_the_http_client_sends_the_prompt_and_its_parameters(monkeypatch):
     monkeypatch.setenv(SERVICE.key_variable, MADE_UP_KEY)
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     assert SERVICE.connect(Prompt())("Title") == ["a, b"]
-    assert json.loads(sent[0].data) == {"model": "some-model", "prompt": "Title", "max_tokens": 1000, "n": 1, "temperature": 0.8}
+    assert json.loads(sent[0].data) == {
+        "model": "some-model",
+        "prompt": "Title",
+        "max_tokens": 1000,
+        "n": 1,
+        "temperature": 0.8,
+    }
     assert sent[0].get_header("Authorization") == f"Bearer {MADE_UP_KEY}"
 
 
 @pytest.mark.parametrize(
-    ("status", "error", "retry"), [(429, CallFailed, True), (503, CallFailed, True), (400, CallFailed, False), (401, PermissionError, None)]
+    ("status", "error", "retry"), [
+        (429, CallFailed, True),
+        (503, CallFailed, True),
+        (400, CallFailed, False),
+        (401, PermissionError, None),
+    ]
 )
 def test_the_http_client_tells_passing_from_lasting_failures(monkeypatch, status, error, retry):
     def refuse(request, timeout):
@@ -146,7 +165,9 @@ def prompts(spark, count):
 
 
 def test_retries_are_bounded_and_failures_reported(spark, calls):
-    answers = complete_prompts(prompts(spark, 2), LoggingCompleter(calls, failing=("1",)), policy=CallPolicy(attempts=3, **NO_WAITING))
+    answers = complete_prompts(
+        prompts(spark, 2), LoggingCompleter(calls, failing=("1",)), policy=CallPolicy(attempts=3, **NO_WAITING)
+    )
     assert rows_of(answers) == [("0", [":\n\n0,"], None), ("1", None, "HTTP 503")]
     assert calls.items() == ["0", "1", "1", "1"]
 

@@ -38,7 +38,10 @@ def test_result_equals_its_sql(spark, data_dir, query, sql):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(vault.load_vault_scored, vault_sql.SCORED_LINK_VALUES), (vault.load_vault_general, vault_sql.GENERAL_LINK_VALUES)],
+    [
+        (vault.load_vault_scored, vault_sql.SCORED_LINK_VALUES),
+        (vault.load_vault_general, vault_sql.GENERAL_LINK_VALUES),
+    ],
     ids=["scored", "general"],
 )
 def test_loaded_links_have_the_staged_values_unique_keys_and_one_stamp(spark, data_dir, query, sql):

@@ -7,15 +7,16 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.doubles import frame
+from tests.doubles import frame, scored_row
 from tests.results import assert_rows, rows_of
 from topicloom.operators.components import component_roots
 from topicloom.operators.pairs import member_pairs
 from topicloom.operators.skew import hot_keys, salted_join
 from topicloom.reports.answers import frequent_free_topics
+from topicloom.reports.staged import label_cooccurrence
 from topicloom.reports.synonyms import topic_synonym_groups
 from topicloom.reports.topic_graph import attach_to_taxonomy, free_topic_centrality
-from topicloom.schemas import COMPLETIONS, TOPICS
+from topicloom.schemas import COMPLETIONS, SCORED_ROWS, TOPICS
 from topicloom.sources.tables import read_table
 
 
@@ -24,7 +25,7 @@ def answers(spark, *topic_lists):
     return frame(spark, COMPLETIONS, *rows)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_salted_join_spreads_hot_and_null_keys_and_changes_no_row(spark, how):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
@@ -41,7 +42,9 @@ def test_a_salted_join_spreads_hot_and_null_keys_and_changes_no_row(spark, how):
 
 def test_tiles_pair_each_two_members_exactly_once(spark):
     sets = [list(range(size)) for size in (0, 1, 2, 3, 4, 10)]
-    pairs = member_pairs(spark.createDataFrame([(len(members), members) for members in sets], "n int, members array<int>"), "n", tile=3)
+    pairs = member_pairs(
+        spark.createDataFrame([(len(members), members) for members in sets], "n int, members array<int>"), "n", tile=3
+    )
     assert rows_of(pairs) == sorted((len(members), *pair) for members in sets for pair in combinations(members, 2))
 
 
@@ -56,7 +59,10 @@ def test_components_follow_shuffled_chains(spark):
 @pytest.mark.parametrize("tile_rows", [5, 1000])
 def test_synonyms_chain_across_tiles(spark, tile_rows):
     angles = [0.4 * step for step in range(10)] + [5.0] * 8
-    rows = [{"topic_id": number, "topic": str(number), "topic_emb": [math.cos(a), math.sin(a)]} for number, a in enumerate(angles)]
+    rows = [
+        {"topic_id": number, "topic": str(number), "topic_emb": [math.cos(a), math.sin(a)]}
+        for number, a in enumerate(angles)
+    ]
     groups = topic_synonym_groups(frame(spark, TOPICS, *rows), 2, tile_rows=tile_rows)
     assert rows_of(groups) == [(number, 0, "0", 10) if number < 10 else (number, 10, "10", 8) for number in range(18)]
 
@@ -84,8 +90,15 @@ def test_answers_with_thousands_of_topics_are_not_paired_up(spark):
     assert sum(row[2] for row in rows_of(summary)) == pytest.approx(1)
 
 
+def test_a_story_with_a_whole_vocabulary_of_labels_is_not_paired_up(spark):
+    everything = scored_row("hot", labels=", ".join(f"label {number}" for number in range(200_000)))
+    staged = frame(spark, SCORED_ROWS, everything, scored_row("other", labels="label 1, label 2, unshared"))
+    assert rows_of(label_cooccurrence(staged)) == [("label 1", "label 2", 2, 2, 2, 1.0)]
+
+
 def test_frequent_topics_are_found_among_very_many_rare_ones(spark):
-    listed = "concat_ws(', ', 'rare ' || id, if(id % 3 = 0, 'hot', NULL), if(id % 200 = 0, 'edge', NULL), if(id % 260 = 0, 'below', NULL))"
+    regular = "if(id % 3 = 0, 'hot', NULL), if(id % 200 = 0, 'edge', NULL), if(id % 260 = 0, 'below', NULL)"
+    listed = f"concat_ws(', ', 'rare ' || id, {regular})"
     completions = spark.range(120_000).selectExpr("id AS completion_id", f"array({listed}) AS choices")
     found = dict(rows_of(frequent_free_topics(completions.union(completions.limit(5_000)))))
     assert found == pytest.approx({"hot": 40_000, "edge": 600}, abs=60)

@@ -70,7 +70,9 @@ def test_calls_applied_twice_change_nothing_and_incomplete_ones_are_quarantined(
     calls = frame(spark, ALGORITHM_CALLS, {"call_id": 1, "algorithm_id": "m", "algorithm_name": ""}, {"call_id": 2})
     assert rows_of(apply_calls(warehouse, calls, "one")) == [("m", "", "inserted")]
     assert rows_of(apply_calls(warehouse, calls, "one")) == [("m", "", "unchanged")]
-    assert rows_of(warehouse.quarantine(ALGORITHM_CALLS.name, "one").read(), "call_id", "reason") == [(2, "missing algorithm_id")]
+    assert rows_of(warehouse.quarantine(ALGORITHM_CALLS.name, "one").read(), "call_id", "reason") == [
+        (2, "missing algorithm_id")
+    ]
 
 
 def test_validation_splits_staging_into_two_folders(spark, folder):
@@ -92,7 +94,13 @@ def test_conversions_keep_the_raw_text_of_unreadable_lists(spark, warehouse):
 
 
 def test_compacting_again_removes_nothing(spark):
-    rows = [scored_row(), scored_row(), scored_row(labels="[]"), scored_row(created_at=date(2024, 1, 1)), scored_row(None)]
+    rows = [
+        scored_row(),
+        scored_row(),
+        scored_row(labels="[]"),
+        scored_row(created_at=date(2024, 1, 1)),
+        scored_row(None),
+    ]
     once = staging_upkeep.latest_results(frame(spark, SCORED_ROWS, *rows))
     assert rows_of(once, "group_rows") == [(1,), (4,), (4,)]
     assert rows_of(staging_upkeep.latest_results(once), *SCORED_ROWS.columns) == rows_of(once, *SCORED_ROWS.columns)
@@ -100,7 +108,14 @@ def test_compacting_again_removes_nothing(spark):
 
 def test_each_line_lands_once_as_an_entry_or_in_quarantine(folder, tmp_path):
     # The damaged lines are made up for the test.
-    damaged = ['{"entry_id": 2', '{"title": "no id"}', '{"entry_id": "x"}', '[{"entry_id": 3}]', '{"entry_id": 4}{"entry_id": 5}', ""]
+    damaged = [
+        '{"entry_id": 2',
+        '{"title": "no id"}',
+        '{"entry_id": "x"}',
+        '[{"entry_id": 3}]',
+        '{"entry_id": 4}{"entry_id": 5}',
+        "",
+    ]
     inbox, landing = tmp_path / "inbox", EntryLanding(folder)
     inbox.mkdir()
     good = '{"entry_id": 1, "title": "a\\nb", "tags": [], "created_at": "2024-03-01T23:59:59.999999-01:00"}'
@@ -110,6 +125,11 @@ def test_each_line_lands_once_as_an_entry_or_in_quarantine(folder, tmp_path):
     landing.ingest(str(inbox))
     landing.ingest(str(inbox))
 
-    assert rows_of(landing.entries(), "entry_id", "title", "tags", "created_day") == [(1, "a\nb", [], date(2024, 3, 2)), (6, None, None, None)]
+    assert rows_of(landing.entries(), "entry_id", "title", "tags", "created_day") == [
+        (1, "a\nb", [], date(2024, 3, 2)),
+        (6, None, None, None),
+    ]
     quarantined = rows_of(landing.quarantined(), "line", "file")
-    assert [(line, Path(file).name) for line, file in quarantined] == [(line, "first.jsonl") for line in sorted(damaged)]
+    assert [(line, Path(file).name) for line, file in quarantined] == [
+        (line, "first.jsonl") for line in sorted(damaged)
+    ]

@@ -51,7 +51,9 @@ def test_a_title_is_asked_about_once_across_jobs_batches_and_crashes(spark, ware
     model = LanguageModel(LoggingCompleter(calls))
     tag_titles(warehouse, frame(spark, schemas.ENTRIES, entry(0, "Staged")), model, "batch", CLEAN_TITLES_JSON)
     crash(schemas.GENERAL_STAGING, after=True)
-    run_until_crash(tag_new_titles_stream(warehouse, inbox(schemas.ENTRIES, entry(1, "A"), entry(2, "<i>A</i>")), model))
+    run_until_crash(
+        tag_new_titles_stream(warehouse, inbox(schemas.ENTRIES, entry(1, "A"), entry(2, "<i>A</i>")), model)
+    )
     restarted = reopened(warehouse)
     later = inbox(schemas.ENTRIES, entry(3, "A", hours=9000), entry(4, "B", hours=-9000), entry(5, "Staged"))
     await_all([tag_new_titles_stream(restarted, later, model)])
@@ -62,7 +64,9 @@ def test_a_title_is_asked_about_once_across_jobs_batches_and_crashes(spark, ware
 def test_a_half_loaded_batch_is_invisible_and_equal_rows_get_their_own_links(warehouse, inbox, crash):
     upsert_algorithm(warehouse, "m", "a model")
     crash(schemas.LINK, after=True)
-    run_until_crash(load_vault_stream(warehouse, inbox(schemas.GENERAL_ROWS, general_row(), general_row()), GENERAL_ROUTE))
+    run_until_crash(
+        load_vault_stream(warehouse, inbox(schemas.GENERAL_ROWS, general_row(), general_row()), GENERAL_ROUTE)
+    )
     assert count(warehouse, schemas.LINK.name) == 2 and count(warehouse, GENERAL_VIEW) == 0
     await_all([load_vault_stream(warehouse, inbox(schemas.GENERAL_ROWS, general_row()), GENERAL_ROUTE)])
     assert count(warehouse, schemas.LINK.name) == count(warehouse, GENERAL_VIEW) == 3
@@ -73,7 +77,9 @@ def test_a_late_call_is_counted_once_and_overwrites_nothing(warehouse, inbox, cr
         return {"call_id": call_id, "algorithm_id": "m", "algorithm_name": name, "called_at": moment(hours)}
 
     crash(LAST_CALLS.log, after=True)
-    run_until_crash(upsert_algorithms_stream(warehouse, inbox(schemas.ALGORITHM_CALLS, call(1, "new", 5), call(2, None, 6))))
+    run_until_crash(
+        upsert_algorithms_stream(warehouse, inbox(schemas.ALGORITHM_CALLS, call(1, "new", 5), call(2, None, 6)))
+    )
     restarted = reopened(warehouse)
     await_all([upsert_algorithms_stream(restarted, inbox(schemas.ALGORITHM_CALLS, call(3, "old", 1)))])
     assert rows_of(registry_with_calls(restarted).drop("updated_at")) == [("m", "new", 2)]
@@ -83,9 +89,17 @@ def test_a_late_call_is_counted_once_and_overwrites_nothing(warehouse, inbox, cr
 
 def test_late_and_unusable_vectors_replace_no_labels(spark, warehouse, inbox):
     def vector(vector_id, embedding, hours):
-        return {"vector_id": vector_id, "entry_id": 1, "content_type": "t", "embedding": embedding, "embedded_at": moment(hours)}
-
-    topics = spark.createDataFrame([(1, "x", [1.0, 0.0]), (2, "y", [0.0, 1.0])], "topic_id int, label string, topic_emb array<float>")
+        return {
+            "vector_id": vector_id,
+            "entry_id": 1,
+            "content_type": "t",
+            "embedding": embedding,
+            "embedded_at": moment(hours),
+        }
+
+    topics = spark.createDataFrame(
+        [(1, "x", [1.0, 0.0]), (2, "y", [0.0, 1.0])], "topic_id int, label string, topic_emb array<float>"
+    )
     for rows in ([vector(1, [1.0, 0.0], 5)], [vector(2, [0.0, 1.0], 1), vector(3, [0.0, 0.0], 9)]):
         await_all([current_labels_stream(warehouse, inbox(schemas.ENTRY_VECTORS, *rows), Taxonomy(topics, 2))])
     assert rows_of(CURRENT_LABELS.read(warehouse), "vector_id", "current_labels") == [(1, ["x"])]
@@ -94,7 +108,10 @@ def test_late_and_unusable_vectors_replace_no_labels(spark, warehouse, inbox):
 
 
 @pytest.mark.parametrize(
-    "start", [pair_answers_stream, lambda *inputs: pair_timely_answers_stream(*inputs, "3 days")], ids=["any delay", "timely"]
+    "start", [pair_answers_stream, lambda *inputs: pair_timely_answers_stream(*inputs, "3 days")], ids=[
+        "any delay",
+        "timely",
+    ]
 )
 def test_either_side_of_a_pair_may_come_first_or_twice(warehouse, inbox, crash, start):
     def answer(completion_id, entry_id, hours):

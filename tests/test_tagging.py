@@ -31,7 +31,9 @@ def model(calls, waves=1, **faults):
 
 @pytest.fixture
 def entries(spark):
-    return frame(spark, ENTRIES, entry(1, "T", hours=3), entry(2, "<b>T</b>", hours=2), entry(3, "U", hours=1), entry(4, "V"))
+    return frame(
+        spark, ENTRIES, entry(1, "T", hours=3), entry(2, "<b>T</b>", hours=2), entry(3, "U", hours=1), entry(4, "V")
+    )
 
 
 @pytest.fixture
@@ -99,10 +101,14 @@ def test_resuming_asks_only_about_titles_without_an_answer(warehouse, entries, c
 def test_a_new_export_replaces_the_earlier_one(spark, folder):
     exports.export_title_topics(frame(spark, GENERAL_ROWS, general_row("old")), folder)
     title = 'é "quoted": \\ \n' * 20_000
-    ((read_title, topics, line),) = rows_of(exports.export_title_topics(frame(spark, GENERAL_ROWS, general_row(title)), folder))
+    ((read_title, topics, line),) = rows_of(
+        exports.export_title_topics(frame(spark, GENERAL_ROWS, general_row(title)), folder)
+    )
     assert {read_title: topics} == json.loads(line) == {title: '["x"]'} and "é" in line
 
 
 def test_the_prompt_is_a_parameter_of_the_exported_requests(spark, entries, folder):
     titles = exports.backlog_titles(entries, frame(spark, GENERAL_ROWS, general_row("<b>T</b>"), general_row("U")))
-    assert rows_of(exports.export_requests(titles, folder, Prompt("Topics of ", 5, 2, 1))) == [("V", 1, "Topics of V", 5, 2, 1.0)]
+    assert rows_of(exports.export_requests(titles, folder, Prompt("Topics of ", 5, 2, 1))) == [
+        ("V", 1, "Topics of V", 5, 2, 1.0)
+    ]

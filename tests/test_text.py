@@ -101,5 +101,17 @@ def test_choices(spark):
 
 
 def test_digests_tell_nulls_and_boundaries_apart(spark):
-    pairs = [("a", "b"), ("ab", ""), ("", "ab"), ("ab", None), (None, "ab"), ("", ""), (None, None), ("1:a", ""), ("-1:", "")]
-    assert spark.createDataFrame(pairs, "x string, y string").select(hex_digest("x", "y")).distinct().count() == len(pairs)
+    pairs = [
+        ("a", "b"),
+        ("ab", ""),
+        ("", "ab"),
+        ("ab", None),
+        (None, "ab"),
+        ("", ""),
+        (None, None),
+        ("1:a", ""),
+        ("-1:", ""),
+    ]
+    assert spark.createDataFrame(pairs, "x string, y string").select(
+        hex_digest("x", "y")
+    ).distinct().count() == len(pairs)

@@ -24,7 +24,9 @@ def registered(warehouse):
 
 @pytest.fixture
 def scored(spark):
-    return frame(spark, schemas.SCORED_ROWS, scored_row(), scored_row(), scored_row(model="M"), scored_row(feed_content=None))
+    return frame(
+        spark, schemas.SCORED_ROWS, scored_row(), scored_row(), scored_row(model="M"), scored_row(feed_content=None)
+    )
 
 
 @pytest.fixture
@@ -59,7 +61,9 @@ def test_a_strict_load_fails_before_any_write(spark, registered, general):
     assert registered.folder.find("*/load_id=*") == registered.folder.find("quarantine") == []
 
 
-@pytest.mark.parametrize("table", [schemas.SAT_CONTENT, schemas.HUB_CLASSIFICATION, schemas.SAT_SCORED_LINK], ids=lambda t: t.name)
+@pytest.mark.parametrize(
+    "table", [schemas.SAT_CONTENT, schemas.HUB_CLASSIFICATION, schemas.SAT_SCORED_LINK], ids=lambda t: t.name
+)
 def test_a_stopped_load_is_invisible_and_resumes_with_its_keys(registered, scored, crash, table):
     crash(table)
     with pytest.raises(OSError):
@@ -78,7 +82,9 @@ def test_staging_is_unpivoted_in_one_scan(spark, awkward_dir):
 
 
 def test_flat_lists_are_stored_skipped_by_the_view_and_reported(spark, registered):
-    VaultLoad(registered, SCORED_ROUTE, "one").run(frame(spark, schemas.SCORED_ROWS, scored_row(labels="a, b"), scored_row(labels="[]")))
+    VaultLoad(registered, SCORED_ROUTE, "one").run(
+        frame(spark, schemas.SCORED_ROWS, scored_row(labels="a, b"), scored_row(labels="[]"))
+    )
     assert count(registered, schemas.LINK.name) == 6 and count(registered, TAXONOMY_VIEW) == 0
     assert rows_of(skipped_lists(read_vault(registered)), "classification") == [("a, b",)] * 3
 
@@ -92,8 +98,13 @@ def test_merging_again_adds_nothing(registered, scored):
 def test_an_import_is_exact_and_reconciling_finds_its_orphans(warehouse, exported):
     import_vault(warehouse, exported, "existing")
     assert [rows_of(table) for table in read_vault(warehouse)] == [rows_of(table) for table in exported]
-    links, models = ({key for (key,) in rows_of(table, table.columns[0])} for table in (exported.links, exported.algorithms))
-    dangling = [link not in links or model not in models for link, model in rows_of(exported.link_algorithms, LINK_ID, "algorithm")]
+    links, models = (
+        {key for (key,) in rows_of(table, table.columns[0])} for table in (exported.links, exported.algorithms)
+    )
+    dangling = [
+        link not in links or model not in models
+        for link, model in rows_of(exported.link_algorithms, LINK_ID, "algorithm")
+    ]
     assert sum(orphans for (orphans,) in rows_of(reconcile(warehouse), "orphan_rows")) == sum(dangling) > 0
 
 
@@ -116,7 +127,9 @@ def test_retiring_resumes_after_a_stop_and_changes_nothing_the_second_time(expor
 
 def test_consolidation_writes_a_vault_whose_links_all_reach_a_hub(exported, folder):
     moves = consolidate_contents(exported, folder)
-    links, hubs, contents = ((folder / table.name).read() for table in (schemas.LINKS, schemas.HUB_CONTENT, schemas.CONTENTS))
+    links, hubs, contents = (
+        (folder / table.name).read() for table in (schemas.LINKS, schemas.HUB_CONTENT, schemas.CONTENTS)
+    )
     assert rows_of(links, LINK_ID, "hub_content_id") == rows_of(moves, LINK_ID, "hub_content_id")
     assert rows_of(links.drop("hub_content_id")) == rows_of(exported.links.drop("hub_content_id"))
     in_use = {*rows_of(links, "hub_content_id"), *rows_of(contents, "hub_content_id")}

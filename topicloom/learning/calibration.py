@@ -18,7 +18,7 @@ def score_bucket(score: str) -> Column:
 
 
 def fit_calibration(vectors: DataFrame, entries: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Per content type and ``score_bucket``: ``vectors``, ``hits`` and a ``probability`` that never falls with the score."""
+    """Per content type and ``score_bucket``: ``vectors``, ``hits`` and a ``probability`` that never falls."""
     tagged = entries.select("entry_id", "tags").where("exists(tags, tag -> tag != '')")
     counts = (
         score_vectors(vectors, taxonomy, Best(1))

@@ -17,7 +17,7 @@ from topicloom.session import checkpointed
 def cluster_poor_fits(
     vectors: DataFrame, taxonomy: Taxonomy, below: float = 0.5, clusters: int = 12, seed: int = 0
 ) -> DataFrame:
-    """The vectors whose ``best_score`` is below a limit, with their ``direction`` and a spherical k-means ``cluster_id``."""
+    """The vectors with a low ``best_score``, with their ``direction`` and a spherical k-means ``cluster_id``."""
     poor = checkpointed(
         score_vectors(vectors, taxonomy, Best(1))
         .where(F.col("max_score") < below)

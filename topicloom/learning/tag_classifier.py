@@ -35,7 +35,11 @@ def fit_tag_model(examples: DataFrame, dims: int) -> DataFrame:
     return (
         examples.where("tag IS NOT NULL")
         .groupBy(F.expr("tag AS label"))
-        .agg(F.expr("min(entry_id) AS topic_id"), F.expr("count(*) AS examples"), vector_sum("embedding", dims).alias("total"))
+        .agg(
+            F.expr("min(entry_id) AS topic_id"),
+            F.expr("count(*) AS examples"),
+            vector_sum("embedding", dims).alias("total"),
+        )
         .selectExpr("* EXCEPT (total)", "transform(total, part -> part / examples) AS topic_emb")
     )
 
@@ -44,7 +48,8 @@ def predict_tags(examples: DataFrame, model: DataFrame, dims: int) -> DataFrame:
     """Add ``predicted_tag`` and its ``confidence``, a softmax over the nearest tags. An empty model gives no rows."""
     any_tag = model.selectExpr("max_by(label, (examples, label))").scalar()
     scored = score_columns(examples, {"nearest": F.expr("embedding")}, Taxonomy(model, dims), Best(_RIVALS))
-    odds = f"aggregate(nearest.matches.score, 0D, (total, score) -> total + exp((score - nearest.max_score) / {_TEMPERATURE}))"
+    weight = f"exp((score - nearest.max_score) / {_TEMPERATURE})"
+    odds = f"aggregate(nearest.matches.score, 0D, (total, score) -> total + {weight})"
     return (
         scored.withColumn("predicted_tag", F.coalesce(F.expr("nearest.matches[0].label"), any_tag))
         .where("predicted_tag IS NOT NULL")

@@ -64,7 +64,10 @@ def match_by_word_weights(entries: DataFrame, topics: DataFrame, weights: DataFr
         # The null topic stands for the entry itself, so the same aggregate also gives its squared length.
         .selectExpr("entry_id", "weight", "inline_outer(array_append(postings, NULL))")
         .groupBy("entry_id", "topic_id")
-        .agg(F.expr("sum(weight * factor) AS product"), F.expr("sum(if(topic_id IS NULL, weight * weight, 0)) AS squares"))
+        .agg(
+            F.expr("sum(weight * factor) AS product"),
+            F.expr("sum(if(topic_id IS NULL, weight * weight, 0)) AS squares"),
+        )
     )
     per_entry = "OVER (PARTITION BY entry_id)"
     low = F.when(F.col("topics_met") == topic_count, F.col("lowest")).otherwise(0.0)

@@ -58,7 +58,8 @@ class Classifier:
         """One row per entry: its three texts, ``model_name``, and each text's labels and scores as arrays."""
         band = Band(self.percent)
         if isinstance(self.model, RecordedVectors):
-            matched = clean_entries(entries).join(latest_matches(self.model.vectors, taxonomy, band), "entry_id", "left")
+            recorded = latest_matches(self.model.vectors, taxonomy, band)
+            matched = clean_entries(entries).join(recorded, "entry_id", "left")
         else:
             texts = {f"{content_type}_scores": text for content_type, text in model_texts().items()}
             matched = score_columns(clean_entries(entries), texts, taxonomy, band, self.model)
@@ -96,9 +97,9 @@ def as_text(predictions: DataFrame, lists: ListFormat) -> DataFrame:
     """Spell the six list columns of ``Classifier.predict`` as text."""
     spelled: dict[str, Column] = {}
     for name in LIST_TYPES:
-        text = to_flat(F.col(name)) if lists.flat else F.to_json(name)
-        needs_content = lists.placeholder is not None and name not in TITLE
-        spelled[name] = F.when(F.expr("feed_content = ''"), lists.placeholder).otherwise(text) if needs_content else text
+        spelled[name] = to_flat(F.col(name)) if lists.flat else F.to_json(name)
+        if lists.placeholder is not None and name not in (TITLE.labels, TITLE.scores):
+            spelled[name] = F.when(F.expr("feed_content = ''"), lists.placeholder).otherwise(spelled[name])
     return predictions.withColumns(spelled)
 
 

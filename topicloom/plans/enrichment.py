@@ -52,12 +52,11 @@ def enrich_entries(entries: DataFrame, scored: DataFrame, general: DataFrame) ->
             *(F.expr(f"max(day) FILTER (WHERE source = '{name}') AS {day}") for name, day in _OUTPUTS),
         )
     )
+    latest = {name: f"filter(found, f -> f.source = '{name}' AND f.day = {day}).labels" for name, day in _OUTPUTS}
     per_title = found.selectExpr(
-        "* EXCEPT (found)",
-        *(
-            f"sort_array(array_distinct(flatten(filter(found, f -> f.source = '{name}' AND f.day = {day}).labels))) {name}"
-            for name, day in _OUTPUTS
-        ),
+        "* EXCEPT (found)", *(
+            f"sort_array(array_distinct(flatten({lists}))) AS {name}" for name, lists in latest.items()
+        )
     )
     enriched = salted_join(entries.select("entry_id", "title"), per_title, "title", "left", ["entry_id"])
     return enriched.selectExpr(

@@ -23,11 +23,13 @@ def export_title_topics(staged: DataFrame, folder: Folder) -> DataFrame:
     lines = folder.read("json_line string", "text", lineSep="\n")
     # The JSON parser limits the length of member names, so each line is read as a two-element array.
     member = F.from_json(F.regexp_replace("json_line", _ONLY_MEMBER, "[$1,$2]"), "array<string>")
-    return lines.withColumn("member", member).selectExpr("member[0] AS feed_title", "member[1] AS topic_text", "json_line")
+    return lines.withColumn("member", member).selectExpr(
+        "member[0] AS feed_title", "member[1] AS topic_text", "json_line"
+    )
 
 
 def backlog_titles(entries: DataFrame, general_staging: DataFrame) -> DataFrame:
-    """The non-empty cleaned titles that staging holds neither cleaned nor in any raw form, with their ``entry_count``."""
+    """The non-empty cleaned titles that staging holds in no form, cleaned or raw, with their ``entry_count``."""
     staged = general_staging.select("feed_title").distinct()
     return (
         entries.groupBy("title")

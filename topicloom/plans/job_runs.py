@@ -38,7 +38,9 @@ def record_jobs(warehouse: Warehouse, vault: Vault, run_id: str) -> DataFrame:
             F.expr("count(*) AS links"),
             F.expr("sum(ifnull(array_size(algorithms), 0)) AS job_links"),
         )
-        .withColumns({"hub_job_name": F.expr("provenance"), HUB_JOB.key: job_id, "run_date_time": utc_date("loaded_at")})
+        .withColumns(
+            {"hub_job_name": F.expr("provenance"), HUB_JOB.key: job_id, "run_date_time": utc_date("loaded_at")}
+        )
         .withColumn(SAT_JOB.key, hex_digest(HUB_JOB.key, "status"))
     )
     jobs = checkpointed(jobs.selectExpr("*", "current_timestamp() AS created_at", "current_user() AS created_by"))

@@ -16,7 +16,9 @@ _MEASURES = ["accepted_rows", "rejected_rows", "links_at_stop", "links_at_end",
 _TABLES_BEFORE_STOP = 3
 
 
-def rehearse_recovery(warehouse: Warehouse, route: Route, batches: Mapping[str, DataFrame], interrupted: str) -> DataFrame:
+def rehearse_recovery(
+    warehouse: Warehouse, route: Route, batches: Mapping[str, DataFrame], interrupted: str
+) -> DataFrame:
     """Load ``batches`` under their ids into an empty vault, stop one load between its writes, and restart them all.
 
     The restart opens the warehouse's folder under a new namespace, so it knows nothing but what is stored.

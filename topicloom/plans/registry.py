@@ -53,12 +53,14 @@ def apply_calls(warehouse: Warehouse, calls: DataFrame, run_id: str) -> DataFram
     warehouse.create(ALGORITHM)
     before = warehouse.read(ALGORITHM).withColumnRenamed("algorithm_name", "old_name")
     accepted, rejected = screen_calls(calls)
-    last = accepted.groupBy("algorithm_id").agg(F.expr("max_by(algorithm_name, (called_at, call_id)) AS algorithm_name"))
+    last = accepted.groupBy("algorithm_id").agg(
+        F.expr("max_by(algorithm_name, (called_at, call_id)) AS algorithm_name")
+    )
     concurrently(
         warehouse.spark,
         lambda: upsert_algorithms(warehouse, last),
-        lambda: warehouse.quarantine(ALGORITHM_CALLS.name, run_id).publish_once(rejected),
+        lambda: warehouse.quarantine(ALGORITHM_CALLS.name, run_id).set_aside(rejected),
     )
-    outcome = "CASE WHEN old_name IS NULL THEN 'inserted' WHEN old_name = algorithm_name THEN 'unchanged' ELSE 'updated'"
+    outcome = "if(old_name IS NULL, 'inserted', if(old_name = algorithm_name, 'unchanged', 'updated')) AS outcome"
     after = warehouse.read(ALGORITHM)
-    return after.join(before, "algorithm_id", "left").selectExpr(*ALGORITHM.columns, f"{outcome} END AS outcome")
+    return after.join(before, "algorithm_id", "left").selectExpr(*ALGORITHM.columns, outcome)

@@ -41,7 +41,9 @@ def validate_scored_staging(scored: DataFrame, algorithms: DataFrame, folder: Fo
 
     Returns the number of ``staged_rows`` per model and problem; clean rows count under ``none``.
     """
-    judged = with_problems(scored, algorithms).selectExpr("*", "if(size(problems) = 0, 'clean', 'quarantine') AS verdict")
+    judged = with_problems(scored, algorithms).selectExpr(
+        "*", "if(size(problems) = 0, 'clean', 'quarantine') AS verdict"
+    )
     folder.publish(judged, partition_by="verdict")
     return (
         folder.read(judged.schema)
@@ -91,7 +93,7 @@ def migrate_to_typed_lists(scored: DataFrame, warehouse: Warehouse, run_id: str)
     concurrently(
         warehouse.spark,
         lambda: warehouse.append(MIGRATED_STAGING, typed, run_id=run_id),
-        lambda: warehouse.quarantine("unreadable_scored_lists", run_id).publish_once(unreadable),
+        lambda: warehouse.quarantine("unreadable_scored_lists", run_id).set_aside(unreadable),
     )
     return warehouse.read(MIGRATED_STAGING, run_id=run_id)
 
@@ -119,7 +121,7 @@ def normalize_general_staging(general: DataFrame, warehouse: Warehouse, run_id:
     concurrently(
         warehouse.spark,
         lambda: warehouse.append(NORMALIZED_STAGING, normalized, run_id=run_id),
-        lambda: warehouse.quarantine("unreadable_general_lists", run_id).publish_once(unreadable),
+        lambda: warehouse.quarantine("unreadable_general_lists", run_id).set_aside(unreadable),
     )
     return warehouse.read(NORMALIZED_STAGING, run_id=run_id)
 

@@ -24,7 +24,13 @@ DEFAULT_MODEL_NAME = "OpenAI"
 
 TITLE_ANSWERS = Table(
     "title_answers",
-    {"feed_title": "string", "entry_id": "bigint", "model_name": "string", "choices": "array<string>", "error": "string"},
+    {
+        "feed_title": "string",
+        "entry_id": "bigint",
+        "model_name": "string",
+        "choices": "array<string>",
+        "error": "string",
+    },
     partitions=("run_id", "wave"),
 )
 
@@ -143,7 +149,9 @@ def resume_tagging(
     return answers.drop("entry_id", "error")
 
 
-def ask_titles(warehouse: Warehouse, titles: DataFrame, model: LanguageModel, run_id: str, form: TagFormat) -> DataFrame:
+def ask_titles(
+    warehouse: Warehouse, titles: DataFrame, model: LanguageModel, run_id: str, form: TagFormat
+) -> DataFrame:
     """Send one prompt per row of ``titles``, store the answers and failures, and return them as stored."""
     warehouse.create(TITLE_ANSWERS)
     title = "feed_title" if form.clean_titles else html_to_text("feed_title")
@@ -171,7 +179,7 @@ def stage_answers(warehouse: Warehouse, answers: DataFrame, model_name: str, run
     concurrently(
         warehouse.spark,
         lambda: warehouse.append(GENERAL_STAGING, staged, run_id=run_id),
-        lambda: _retry_folder(warehouse, run_id).publish_once(unanswered),
+        lambda: _retry_folder(warehouse, run_id).set_aside(unanswered),
     )
 
 

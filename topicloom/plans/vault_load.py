@@ -94,7 +94,7 @@ class VaultLoad:
         concurrently(
             self.warehouse.spark,
             lambda: self._journal_folder.publish_once(journal),
-            lambda: self.quarantine.publish_once(rejected),
+            lambda: self.quarantine.set_aside(rejected),
         )
         if not self.journal().groupBy(_JOURNAL.key).count().where("count > 1").isEmpty():
             raise ValueError(f"Load {self.load_id} drew a key twice; run it under a new id.")
@@ -132,9 +132,13 @@ def ensure_vault(warehouse: Warehouse) -> None:
 def load_all(warehouse: Warehouse, scored: DataFrame, general: DataFrame, load_id: str, strict: bool = False) -> None:
     """Run the scored load and then the general load. Retrying a ``load_id`` adds nothing; a new one appends again."""
     ensure_vault(warehouse)
-    loads = [(VaultLoad(warehouse, SCORED_ROUTE, load_id), scored), (VaultLoad(warehouse, GENERAL_ROUTE, load_id), general)]
-    for load, staged in loads if strict else ():
-        load.require_acceptable(staged)
+    loads = [
+        (VaultLoad(warehouse, SCORED_ROUTE, load_id), scored),
+        (VaultLoad(warehouse, GENERAL_ROUTE, load_id), general),
+    ]
+    if strict:
+        for load, staged in loads:
+            load.require_acceptable(staged)
     for load, staged in loads:
         load.run(staged)
 
@@ -162,7 +166,9 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     stored = {table.name: warehouse.read(table) for table in (*tables, schemas.ALGORITHM)}
 
     def rows_of(table: Table, *more: str) -> DataFrame:
-        return stored[table.name].selectExpr(f"'{table.name}' AS table_name", "provenance", f"{table.key} AS key", *more)
+        return stored[table.name].selectExpr(
+            f"'{table.name}' AS table_name", "provenance", f"{table.key} AS key", *more
+        )
 
     pointers = [
         rows_of(table, f"'{column}' AS target", f"{column} AS target_key")

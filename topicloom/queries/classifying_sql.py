@@ -20,7 +20,8 @@ _NEWEST = "entry_id IN (SELECT entry_id FROM entries ORDER BY created_at DESC NU
 def embedded_matches(model: Callable[[str], str], prefix: str = "", chosen: str = "true") -> str:
     """The relation ``found``: the ranked labels of the ``chosen`` entries' texts under a stand-in model."""
     return f"""{VARIANTS}, entry_texts AS (
-        SELECT entry_id, content_type, '{prefix}' || embed_text AS text FROM variants WHERE text IS NOT NULL AND {chosen}
+        SELECT entry_id, content_type, '{prefix}' || embed_text AS text
+        FROM variants WHERE text IS NOT NULL AND {chosen}
     ), topic_texts AS (
         SELECT topic_id, {LABEL} AS label, '{prefix}' || topic AS text FROM topics WHERE topic IS NOT NULL
     ), scores AS (
@@ -47,7 +48,8 @@ def _typed_rows(model_name: str) -> str:
 def _flat_labels(model_name: str, chosen: str = "true") -> str:
     lists = ", ".join(
         rf"""if(feed_content = '' AND '{content_type}' != 'feed_title', '(, )',
-               regexp_replace(coalesce(array_to_string({_listed('label', content_type)}, ', '), ''), '[{{}}\[\]"'']', '', 'g')
+               regexp_replace(coalesce(array_to_string({_listed('label', content_type)}, ', '), ''),
+                              '[{{}}\[\]"'']', '', 'g')
             ) AS {labels}"""
         for content_type, labels, _ in LIST_COLUMNS
     )

@@ -45,7 +45,8 @@ def _last_staged(table: str) -> str:
     SELECT entry_id, day, list_sort(list_distinct(list_filter(flatten(list(labels)), lambda x: x != ''))) AS labels
     FROM (
         SELECT entry_id, staged.created_at AS day, {json_list('related_topic_with_title')} AS labels
-        FROM (SELECT entry_id, unnest([title, feed_title]) AS feed_title FROM cleaned) JOIN {table} staged USING (feed_title)
+        FROM (SELECT entry_id, unnest([title, feed_title]) AS feed_title FROM cleaned)
+        JOIN {table} staged USING (feed_title)
         WHERE feed_title != '' AND labels IS NOT NULL
         QUALIFY day = max(day) OVER (PARTITION BY entry_id)
     ) GROUP BY entry_id, day"""

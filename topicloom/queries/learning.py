@@ -45,7 +45,7 @@ def distill_title_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = title_classifier.staged_targets(read_table(spark, data_dir, SCORED_ROWS))
     is_training = F.col("created_at") < HELD_OUT_FROM.date()
     training, later = targets.where(is_training), targets.where(~is_training)
-    new_titles = later.select("feed_title").distinct().join(training.select("feed_title").distinct(), "feed_title", "anti")
+    new_titles = targets.groupBy("feed_title").agg(F.min("created_at").alias("created_at")).where(~is_training)
     folder = scratch_folder(spark, "title_classifier")
     model = (folder / "model").store(title_classifier.fit_title_model(training))
     predictions = (folder / "predictions").store(title_classifier.predict_labels(new_titles, model))

@@ -63,8 +63,9 @@ _REFINING_PASSES = ", ".join(
 
 REFINE_TOPIC_VECTORS = f"""
 WITH {USABLE}, directions AS MATERIALIZED (SELECT vector_id, {_unit('vector')} AS direction FROM vectors),
-pass0 AS MATERIALIZED (SELECT min(topic_id) AS topic_id, {_unit('topic_vector')} AS centre FROM taxonomy GROUP BY topic_vector),
-{_REFINING_PASSES}
+pass0 AS MATERIALIZED (
+    SELECT min(topic_id) AS topic_id, {_unit('topic_vector')} AS centre FROM taxonomy GROUP BY topic_vector
+), {_REFINING_PASSES}
 SELECT topic_id, coalesce(members, 0) AS members, list_dot_product(pass5.centre, pass0.centre) AS cosine_to_original
 FROM pass5 JOIN pass0 USING (topic_id)
 """
@@ -78,7 +79,8 @@ WITH {CLEANED}, texts AS (
 ), counts AS (
     SELECT *, count(*) AS n FROM (SELECT is_entry, id, {_WORD} AS word FROM texts) GROUP BY ALL
 ), terms AS (
-    SELECT *, n * (1 + ln((1 + (SELECT count(*) FROM entries)) / (1 + sum(is_entry::INT) OVER (PARTITION BY word)))) AS weight
+    SELECT *, n * (1 + ln((1 + (SELECT count(*) FROM entries))
+                          / (1 + sum(is_entry::INT) OVER (PARTITION BY word)))) AS weight
     FROM counts
 ), lengths AS (
     SELECT is_entry, id, sqrt(sum(weight * weight)) AS length FROM terms GROUP BY ALL

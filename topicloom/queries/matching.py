@@ -32,16 +32,16 @@ def match_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     taxonomy, report = concurrently(
         spark,
         lambda: recorded_taxonomy(spark, data_dir).require_topics(),
-        lambda: scratch_folder(spark, "unusable_vectors").publish(unusable),
+        lambda: scratch_folder(spark, "unusable_vectors").set_aside(unusable),
     )
     logger.info("The vectors that can't be scored are listed in %s", report)
     return match_vectors(vectors, taxonomy)
 
 
 def approx_match_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``match_topics`` through a cell index, which scores a fraction of the topics and keeps over 90% of the labels."""
-    taxonomy = recorded_taxonomy(spark, data_dir).approximate()
-    return match_vectors(read_table(spark, data_dir, ENTRY_VECTORS), taxonomy).drop("rank")
+    """``match_topics`` through a cell index, which scores a part of the topics and loses about 3% of the labels."""
+    vectors = read_table(spark, data_dir, ENTRY_VECTORS)
+    return match_vectors(vectors, recorded_taxonomy(spark, data_dir).approximate(vectors)).drop("rank")
 
 
 def rank_topics(spark: SparkSession, data_dir: str) -> DataFrame:

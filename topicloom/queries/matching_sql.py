@@ -20,7 +20,9 @@ SELECT vector_id, row_number() OVER (PARTITION BY vector_id ORDER BY score DESC,
 FROM scores QUALIFY rank <= 5
 """
 
-_RANGES = "ranges AS (SELECT vector_id, min(score) AS min_score, max(score) AS max_score FROM scores GROUP BY vector_id)"
+_RANGES = """ranges AS (
+    SELECT vector_id, min(score) AS min_score, max(score) AS max_score FROM scores GROUP BY vector_id
+)"""
 
 SCORE_THRESHOLDS = f"""
 WITH {SCORES}, {_RANGES}, limits AS (SELECT *, max_score - (max_score - min_score) * 10 / 100 AS threshold FROM ranges)
@@ -30,7 +32,8 @@ FROM scores JOIN limits USING (vector_id) GROUP BY ALL
 
 BAND_PERCENT_SWEEP = f"""
 WITH {SCORES}, {_RANGES}, sizes AS (
-    SELECT vector_id, width, count(DISTINCT label) FILTER (score > max_score - (max_score - min_score) * width / 100) AS n
+    SELECT vector_id, width,
+           count(DISTINCT label) FILTER (score > max_score - (max_score - min_score) * width / 100) AS n
     FROM scores JOIN ranges USING (vector_id), unnest([1, 2, 5, 10, 20, 50]) AS widths (width) GROUP BY ALL
 )
 SELECT content_type, width AS percent, count(*) AS vectors, sum(n)::BIGINT AS total_labels, max(n) AS max_labels,
@@ -60,7 +63,8 @@ FROM reached GROUP BY ROLLUP (category, label)
 
 TOP_ENTRIES_PER_LABEL = f"""
 WITH {MATCHES}, best AS (SELECT entry_id, label, max(score) AS score FROM matches GROUP BY ALL)
-SELECT label, row_number() OVER (PARTITION BY label ORDER BY score DESC, entry_id DESC)::INT AS rank, entry_id, title, score
+SELECT label, row_number() OVER (PARTITION BY label ORDER BY score DESC, entry_id DESC)::INT AS rank,
+       entry_id, title, score
 FROM best JOIN entries USING (entry_id) QUALIFY rank <= 20
 """
 

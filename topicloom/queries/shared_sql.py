@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 _SPACE = r"[\t-\r\x1c-\x20\x85\p{Z}]+"
-_MARKUP = r"""(?is)<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>|<[a-z](?:[^>"']|"[^"]*"|'[^']*')*>|<[/!?][^>]*>"""
+_TAG = r"""<[a-z](?:[^>"']|"[^"]*"|'[^']*')*>|<[/!?][^>]*>"""
+_MARKUP = rf"(?is)<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>|{_TAG}"
 
 # The entities that feeds commonly use, with the ampersand last. The library itself knows all of HTML5's.
 _ENTITIES = {
@@ -62,7 +63,8 @@ def json_list(text: str, sql_type: str = "VARCHAR") -> str:
     """The elements of a JSON array that holds only strings, or only numbers for ``DOUBLE``; else null."""
     kinds = "['VARCHAR']" if sql_type == "VARCHAR" else "['DOUBLE', 'BIGINT', 'UBIGINT']"
     return f"""CASE WHEN {is_json_array(text)} THEN
-        CASE WHEN list_has_all({kinds}, json_type({text}, '$[*]')) THEN json_extract_string({text}, '$[*]')::{sql_type}[] END
+        CASE WHEN list_has_all({kinds}, json_type({text}, '$[*]'))
+             THEN json_extract_string({text}, '$[*]')::{sql_type}[] END
     END"""
 
 
@@ -96,15 +98,17 @@ def banded(keys: str, percent: str = "10") -> str:
 
 def digest_vectors(texts: str) -> str:
     """The relation ``texts`` with the digest model's ``vector`` in place of its ``text``."""
-    return f"""SELECT * EXCLUDE (text, seed), [(('0x' || left(md5(seed || ':' || i), 4))::INT - 32768)::DOUBLE
-                                              FOR i IN range(16)] AS vector
-               FROM (SELECT *, md5(text) AS seed FROM {texts})"""
+    return f"""
+    SELECT * EXCLUDE (text, seed),
+           [(('0x' || left(md5(seed || ':' || i), 4))::INT - 32768)::DOUBLE FOR i IN range(16)] AS vector
+    FROM (SELECT *, md5(text) AS seed FROM {texts})"""
 
 
 def fake_vectors(texts: str) -> str:
     """The relation ``texts`` with the fake model's ``vector`` in place of its ``text``."""
-    return f"""SELECT * EXCLUDE (text, a, b), [((a * i * i + b * i) % 65521 - 32760)::DOUBLE FOR i IN range(1, 1353)] AS vector
-               FROM (SELECT *, ('0x' || md5(text)[1:7])::BIGINT AS a, ('0x' || md5(text)[8:14])::BIGINT AS b FROM {texts})"""
+    return f"""
+    SELECT * EXCLUDE (text, a, b), [((a * i * i + b * i) % 65521 - 32760)::DOUBLE FOR i IN range(1, 1353)] AS vector
+    FROM (SELECT *, ('0x' || md5(text)[1:7])::BIGINT AS a, ('0x' || md5(text)[8:14])::BIGINT AS b FROM {texts})"""
 
 
 LABEL = "CASE WHEN contains(topic, ':') THEN split_part(topic, ':', 2) ELSE topic END"
@@ -138,7 +142,8 @@ MENTIONS = f"""mentions AS (
 )"""
 
 FACTS = """facts (provenance, content, content_type, algorithm, classification, scores) AS (
-    SELECT 'taxonomy', feed_title, 'feed_title', model_name, related_topic_with_title, prediction_score_title FROM scored
+    SELECT 'taxonomy', feed_title, 'feed_title', model_name, related_topic_with_title, prediction_score_title
+    FROM scored
     UNION ALL SELECT 'taxonomy', feed_content, 'feed_content', model_name,
                      related_topic_with_content, prediction_score_content FROM scored
     UNION ALL SELECT 'taxonomy', feed_title_and_content, 'feed_title_and_content', model_name,

@@ -47,9 +47,9 @@ def unpivot_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_general_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite general staging so that all taggers' lists are JSON, and return those lists decoded."""
     general, warehouse = read_table(spark, data_dir, GENERAL_ROWS), scratch_warehouse(spark, "normalized_staging")
-    return staging_upkeep.normalize_general_staging(general, warehouse, FIRST_RUN).selectExpr(
-        "feed_title", "model_name", "created_at", "source_format", f"from_json({TITLE.labels}, 'array<string>') free_topics"
-    )
+    normalized = staging_upkeep.normalize_general_staging(general, warehouse, FIRST_RUN)
+    topics = f"from_json({TITLE.labels}, 'array<string>') AS free_topics"
+    return normalized.selectExpr("feed_title", "model_name", "created_at", "source_format", topics)
 
 
 def compact_staging_reruns(spark: SparkSession, data_dir: str) -> DataFrame:

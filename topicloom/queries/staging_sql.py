@@ -35,7 +35,8 @@ WITH judged AS (
     SELECT model_name, list_distinct([
         if(list_count([feed_title, model_name, feed_content, feed_title_and_content, {', '.join(LIST_TYPES)}]) < 10,
            'null_field', NULL),
-        if(model_name IS NOT NULL AND model_name NOT IN (SELECT algorithm_id FROM algorithms), 'unregistered_model', NULL),
+        if(model_name IS NOT NULL AND model_name NOT IN (SELECT algorithm_id FROM algorithms),
+           'unregistered_model', NULL),
         if({_ANY_NOT_JSON}, 'not_json', NULL),
         if({_ANY_MISMATCH}, 'length_mismatch', NULL)
     ]) AS problems FROM scored_staging
@@ -47,7 +48,9 @@ FROM (SELECT model_name, unnest(if(problems = [], ['none'], problems)) AS proble
 _TYPED_LISTS = ", ".join(f"{_typed(name)} AS {name}" for name in LIST_TYPES)
 _UNREADABLE = " + ".join(f"({name} IS NOT NULL AND {_typed(name)} IS NULL)::INT" for name in LIST_TYPES)
 
-MIGRATE_STAGING_TO_TYPED_LISTS = f"SELECT * REPLACE ({_TYPED_LISTS}), {_UNREADABLE} AS unreadable_lists FROM scored_staging"
+MIGRATE_STAGING_TO_TYPED_LISTS = f"""
+SELECT * REPLACE ({_TYPED_LISTS}), {_UNREADABLE} AS unreadable_lists FROM scored_staging
+"""
 
 UNPIVOT_PREDICTIONS = f"WITH scored AS (FROM scored_staging), general AS (FROM general_staging), {FACTS} FROM facts"
 
@@ -73,7 +76,8 @@ WITH {_LISTED}, label_sets AS (
     SELECT x.model_name AS model_a, y.model_name AS model_b, x.labels AS a, y.labels AS b
     FROM label_sets x JOIN label_sets y USING (feed_title) WHERE x.model_name < y.model_name
 )
-SELECT model_a, model_b, count(*) AS shared_titles, count(*) FILTER (a = b) AS equal_titles, avg({_JACCARD}) AS mean_jaccard
+SELECT model_a, model_b, count(*) AS shared_titles, count(*) FILTER (a = b) AS equal_titles,
+       avg({_JACCARD}) AS mean_jaccard
 FROM pairs GROUP BY ALL
 """
 
@@ -105,7 +109,8 @@ WITH {_LISTED}, counts AS (
 ), present AS (
     SELECT *, n / sum(n) OVER (PARTITION BY model_name, month_start) AS present_share FROM counts
 ), past AS (
-    SELECT model_name, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, label, present_share AS past_share FROM present
+    SELECT model_name, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, label, present_share AS past_share
+    FROM present
 )
 SELECT model_name, month_start, sum(n)::BIGINT AS staged_rows, count(n) AS distinct_labels,
        if(count(past_share) = 0, NULL, sum(abs(coalesce(present_share, 0) - coalesce(past_share, 0))) / 2) AS drift

@@ -28,7 +28,12 @@ from topicloom.sources.vault import read_vault
 from topicloom.sources.warehouse import scratch_warehouse
 from topicloom.streaming.answers import ANSWERED_ENTRIES, pair_answers_stream
 from topicloom.streaming.entries import classify_stream, tag_new_titles_stream
-from topicloom.streaming.labels import CURRENT_LABELS, DAILY_LABEL_COUNTS, current_labels_stream, daily_label_counts_stream
+from topicloom.streaming.labels import (
+    CURRENT_LABELS,
+    DAILY_LABEL_COUNTS,
+    current_labels_stream,
+    daily_label_counts_stream,
+)
 from topicloom.streaming.replay import replay
 from topicloom.streaming.vault import load_vault_stream, registry_with_calls, upsert_algorithms_stream
 
@@ -37,7 +42,9 @@ def stream_classify_entries(spark: SparkSession, data_dir: str, model: Embedder
     """Classify entries as they arrive, each exactly once, and list the staged labels with their ranks and scores."""
     warehouse, classifier = scratch_warehouse(spark, "classify_stream"), Classifier(model)
     taxonomy = classifier.taxonomy(read_table(spark, data_dir, TOPICS))
-    replay([read_table(spark, data_dir, ENTRIES)], lambda rows: [classify_stream(warehouse, rows, taxonomy, classifier)])
+    replay(
+        [read_table(spark, data_dir, ENTRIES)], lambda rows: [classify_stream(warehouse, rows, taxonomy, classifier)]
+    )
     lists = ", ".join(f"'{content_type}', {labels}, {scores}" for content_type, labels, scores in VARIANTS)
     return (
         with_typed_lists(warehouse.read(SCORED_STAGING))

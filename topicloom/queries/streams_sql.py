@@ -16,7 +16,9 @@ STREAM_CLASSIFY_ENTRIES = f"""
 WITH {embedded_matches(digest_vectors)} SELECT entry_id, content_type, label, rank, score FROM found
 """
 
-STREAM_TAG_NEW_TITLES = f"WITH {CLEANED} SELECT DISTINCT feed_title, {echo_topics('feed_title')} AS free_topics FROM cleaned"
+STREAM_TAG_NEW_TITLES = f"""
+WITH {CLEANED} SELECT DISTINCT feed_title, {echo_topics('feed_title')} AS free_topics FROM cleaned
+"""
 
 STREAM_JOIN_ENTRIES_COMPLETIONS = f"""
 SELECT DISTINCT completion_id, entry_id, title AS feed_title, coalesce({pieces('choices[1]')}, []) AS free_topics
@@ -41,8 +43,10 @@ FROM matches JOIN vectors USING (vector_id) GROUP BY ALL
 
 STREAM_CURRENT_LABELS = f"""
 WITH {MATCHES}, latest AS (
-    SELECT entry_id, content_type, last(vector_id ORDER BY embedded_at, vector_id) AS vector_id FROM vectors GROUP BY ALL
+    SELECT entry_id, content_type, last(vector_id ORDER BY embedded_at, vector_id) AS vector_id
+    FROM vectors GROUP BY ALL
 )
 SELECT latest.*, coalesce(labels, []) AS current_labels
-FROM latest LEFT JOIN (SELECT vector_id, list(label ORDER BY rank) AS labels FROM matches GROUP BY ALL) USING (vector_id)
+FROM latest
+LEFT JOIN (SELECT vector_id, list(label ORDER BY rank) AS labels FROM matches GROUP BY ALL) USING (vector_id)
 """

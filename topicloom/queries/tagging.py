@@ -41,7 +41,9 @@ def _recorded(spark: SparkSession, data_dir: str) -> RecordedCompletions:
     return RecordedCompletions(read_table(spark, data_dir, COMPLETIONS))
 
 
-def _tagged(spark: SparkSession, data_dir: str, model: LanguageModel | RecordedCompletions, form: TagFormat) -> DataFrame:
+def _tagged(
+    spark: SparkSession, data_dir: str, model: LanguageModel | RecordedCompletions, form: TagFormat
+) -> DataFrame:
     """A run's staged titles, followed by those on its retry list, which have no topics."""
     warehouse = scratch_warehouse(spark, "tag")
     staged = tag_titles(warehouse, read_table(spark, data_dir, ENTRIES), model, FIRST_RUN, form)
@@ -114,7 +116,9 @@ def completion_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxonomy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The free topics that the model keeps proposing and the taxonomy lacks."""
-    return answers.taxonomy_candidates(*(read_table(spark, data_dir, table) for table in (COMPLETIONS, ENTRIES, TOPICS)))
+    return answers.taxonomy_candidates(
+        *(read_table(spark, data_dir, table) for table in (COMPLETIONS, ENTRIES, TOPICS))
+    )
 
 
 def map_free_topics_to_labels(spark: SparkSession, data_dir: str) -> DataFrame:

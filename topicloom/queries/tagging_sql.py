@@ -17,7 +17,8 @@ def _answered(title: str) -> str:
             SELECT {title} AS feed_title, first(entry_id ORDER BY created_at NULLS LAST, entry_id) AS entry_id
             FROM cleaned GROUP BY 1
         ) LEFT JOIN (
-            SELECT entry_id, arg_max(choices, completion_id) AS choices FROM completions WHERE len(choices) > 0 GROUP BY 1
+            SELECT entry_id, arg_max(choices, completion_id) AS choices
+            FROM completions WHERE len(choices) > 0 GROUP BY 1
         ) USING (entry_id)
     )"""
 
@@ -44,7 +45,8 @@ FROM answered WHERE choices IS NOT NULL
 
 TITLES_TO_GENERAL_REPORT = f"""
 WITH {CLEANED}
-SELECT DISTINCT {_RAW_TITLE} AS content, 'OpenAI' AS algorithm_id, {echo_topics('feed_title')} AS classification FROM cleaned
+SELECT DISTINCT {_RAW_TITLE} AS content, 'OpenAI' AS algorithm_id, {echo_topics('feed_title')} AS classification
+FROM cleaned
 """
 
 RESUME_TITLE_TAGGING = f"""

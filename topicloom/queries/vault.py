@@ -93,7 +93,9 @@ def load_vault_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, "merged_vault")
     import_vault(warehouse, read_exported_vault(spark, data_dir), "existing")
     merges = (
-        partial(merge_staging, warehouse, read_table(spark, data_dir, route.staging), route, FIRST_RUN) for route in ROUTES
+        partial(
+            merge_staging, warehouse, read_table(spark, data_dir, route.staging), route, FIRST_RUN
+        ) for route in ROUTES
     )
     return reduce(DataFrame.union, concurrently(spark, *merges))
 
@@ -123,7 +125,7 @@ def consolidate_vault_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxonomy_topics_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels per text, content type and model, also as the view ``taxonomy_topics``. Skipped lists are reported."""
     vault = read_exported_vault(spark, data_dir)
-    report = scratch_folder(spark, "skipped_lists").publish(views.skipped_lists(vault))
+    report = scratch_folder(spark, "skipped_lists").set_aside(views.skipped_lists(vault))
     logger.info("The lists that aren't JSON arrays of strings are in %s", report)
     views.taxonomy_topics(vault).createOrReplaceTempView(views.TAXONOMY_VIEW)
     return spark.table(views.TAXONOMY_VIEW)

@@ -122,17 +122,20 @@ UNION ALL SELECT 'link_classified_content', link_content_classification_id FROM
 UNION ALL SELECT 'sat_content', sat_content_id FROM sat_content WHERE hub_content_id NOT IN (
     SELECT hub_content_id FROM link_classified_content EXCEPT SELECT hub_content_id FROM links
 )
-UNION ALL SELECT 'sat_classification', sat_classification_id FROM sat_classification WHERE hub_classification_id NOT IN (
+UNION ALL SELECT 'sat_classification', sat_classification_id FROM sat_classification
+WHERE hub_classification_id NOT IN (
     SELECT hub_classification_id FROM link_classified_content EXCEPT SELECT hub_classification_id FROM links
 )
 """
 
 CONSOLIDATE_VAULT_CONTENTS = """
 WITH current_rows AS (
-    FROM sat_content QUALIFY row_number() OVER (PARTITION BY hub_content_id ORDER BY created_at DESC, sat_content_id DESC) = 1
+    FROM sat_content
+    QUALIFY row_number() OVER (PARTITION BY hub_content_id ORDER BY created_at DESC, sat_content_id DESC) = 1
 ), hubs AS (
     SELECT hub_content_id, count(*) OVER (PARTITION BY content, content_type) AS group_hubs,
-           first_value(hub_content_id) OVER (PARTITION BY content, content_type ORDER BY created_at, hub_content_id) AS survivor
+           first_value(hub_content_id)
+               OVER (PARTITION BY content, content_type ORDER BY created_at, hub_content_id) AS survivor
     FROM current_rows
 )
 SELECT link_content_classification_id, l.hub_content_id AS old_hub_content_id,
@@ -143,7 +146,8 @@ FROM link_classified_content l LEFT JOIN hubs USING (hub_content_id)
 TAXONOMY_TOPICS_VIEW = f"""
 WITH {_COMBINATIONS}
 SELECT content, content_type, algorithm AS algorithm_id,
-       string_agg(label, ', ' ORDER BY link_id, link_sat_id, sat_content_id, sat_classification_id, place) AS classification
+       string_agg(label, ', ' ORDER BY link_id, link_sat_id, sat_content_id, sat_classification_id, place)
+           AS classification
 FROM elements WHERE registered GROUP BY content, content_type, algorithm
 """
 
@@ -156,7 +160,8 @@ FROM combinations
 
 TAXONOMY_LABEL_COUNTS = f"""
 WITH {_COMBINATIONS}
-SELECT content, content_type, algorithm AS algorithm_id, label, count(*) AS mentions FROM elements WHERE registered GROUP BY ALL
+SELECT content, content_type, algorithm AS algorithm_id, label, count(*) AS mentions
+FROM elements WHERE registered GROUP BY ALL
 """
 
 GENERAL_TOPICS_VIEW = f"""
@@ -179,7 +184,8 @@ _CONNECTION_PROBLEMS = " UNION ALL ".join(
     WHERE {shared} NOT IN (SELECT {shared} FROM {satellite})
     UNION ALL SELECT '{satellite}', {key}, 'orphan' FROM {satellite}
     WHERE {shared} NOT IN (SELECT {shared} FROM link_classified_content)
-    UNION ALL SELECT '{satellite}', {key}, 'multiple' FROM {satellite} QUALIFY count(*) OVER (PARTITION BY {shared}) > 1"""
+    UNION ALL SELECT '{satellite}', {key}, 'multiple' FROM {satellite}
+    QUALIFY count(*) OVER (PARTITION BY {shared}) > 1"""
     for satellite, key, shared, missing in (
         ("sat_content", "sat_content_id", "hub_content_id", "no_content"),
         ("sat_classification", "sat_classification_id", "hub_classification_id", "no_classification"),
@@ -211,7 +217,8 @@ WITH {_COMBINATIONS}, per_load AS (
     FROM combinations GROUP BY ALL
 ), numbered AS (
     SELECT *, row_number() OVER (PARTITION BY content, content_type, algorithm ORDER BY moment)
-            - row_number() OVER (PARTITION BY content, content_type, algorithm, classification ORDER BY moment) AS island
+            - row_number() OVER (PARTITION BY content, content_type, algorithm, classification ORDER BY moment)
+            AS island
     FROM per_load
 ), periods AS (
     SELECT * EXCLUDE (moment), min(moment) AS valid_from, count(*) AS loads FROM numbered GROUP BY ALL

@@ -48,7 +48,9 @@ def completion_usage(completions: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def taxonomy_candidates(completions: DataFrame, entries: DataFrame, topics: DataFrame, min_entries: int = 3) -> DataFrame:
+def taxonomy_candidates(
+    completions: DataFrame, entries: DataFrame, topics: DataFrame, min_entries: int = 3
+) -> DataFrame:
     """The free topics that are no label yet but were given to several entries, with their reach and first use."""
     return (
         _mentions(completions.join(entries.select("entry_id", "feed_id"), "entry_id"))

@@ -42,7 +42,8 @@ def label_changes(vectors: DataFrame, old: Taxonomy, new: Taxonomy, band: Band =
 
     def only_in(side: str, other: str, change: str) -> str:
         unmatched = f"filter({side}.matches, m -> array_contains({other}.matches.label, m.label) IS NOT TRUE)"
-        return f"ifnull(transform({unmatched}, m -> (m.label AS label, '{change}' AS change, m.score AS score)), array())"
+        row = f"(m.label AS label, '{change}' AS change, m.score AS score)"
+        return f"ifnull(transform({unmatched}, m -> {row}), array())"
 
     for name, taxonomy in (("old_scores", old), ("new_scores", new)):
         vectors = score_columns(vectors, {name: F.expr("embedding")}, taxonomy, band)

@@ -98,7 +98,9 @@ def evaluate_against_tags(labelled: DataFrame, entries: DataFrame, taxonomy: Tax
         .join(labelled, "entry_id", "left")
         .selectExpr("true_labels", "ifnull(labels, array()) AS labels")
         .selectExpr("*", "explode(array_union(true_labels, labels)) AS label")
-        .selectExpr("label", "array_contains(true_labels, label) AS is_true", "array_contains(labels, label) AS matched")
+        .selectExpr(
+            "label", "array_contains(true_labels, label) AS is_true", "array_contains(labels, label) AS matched"
+        )
         .groupBy("label")
         .agg(
             F.expr("count_if(matched AND is_true) AS hits"),
@@ -111,13 +113,17 @@ def evaluate_against_tags(labelled: DataFrame, entries: DataFrame, taxonomy: Tax
     )
 
 
-def band_accuracy_sweep(vectors: DataFrame, entries: DataFrame, taxonomy: Taxonomy, percents: Sequence[int]) -> DataFrame:
+def band_accuracy_sweep(
+    vectors: DataFrame, entries: DataFrame, taxonomy: Taxonomy, percents: Sequence[int]
+) -> DataFrame:
     """Overall precision, recall and F1 against publishers' tags at each width of the band.
 
     Entries and labels count as in ``evaluate_against_tags``. Only the vectors of tagged entries are matched, once.
     """
     low, high, score = F.col("min_score"), F.col("max_score"), F.col("score")
-    narrowest = F.coalesce(*(F.when(score > Band(percent).threshold(low, high), percent) for percent in sorted(percents)))
+    narrowest = F.coalesce(
+        *(F.when(score > Band(percent).threshold(low, high), percent) for percent in sorted(percents))
+    )
     truth = _true_labels(entries, taxonomy)
     found = (
         score_vectors(salted_join(vectors, truth, "entry_id", "inner", ["vector_id"]), taxonomy, Band(max(percents)))

@@ -41,7 +41,9 @@ def model_agreement(scored: DataFrame) -> DataFrame:
     )
     return (
         member_pairs(per_title)
-        .selectExpr("a.model_name AS model_a", "b.model_name AS model_b", f"{_jaccard('a.labels', 'b.labels')} AS overlap")
+        .selectExpr(
+            "a.model_name AS model_a", "b.model_name AS model_b", f"{_jaccard('a.labels', 'b.labels')} AS overlap"
+        )
         .groupBy("model_a", "model_b")
         .agg(
             F.expr("count(*) AS shared_titles"),
@@ -117,10 +119,12 @@ def label_drift(scored: DataFrame) -> DataFrame:
     )
 
 
-def label_cooccurrence(scored: DataFrame, min_stories: int = 2) -> DataFrame:
-    """The pairs of labels that share stories, with their ``lift``. A story is a distinct title and content.
+def label_cooccurrence(scored: DataFrame) -> DataFrame:
+    """The pairs of labels that share at least two stories, with their ``lift``. A story is a title and a content.
 
-    A story's copies are reduced to one label set, and equal sets are merged, before any labels are paired.
+    A story's copies are reduced to one label set, and equal sets are merged. A story with very many copies may
+    gather most of the taxonomy, so the largest set isn't paired up at all: every reported pair also occurs in
+    another story, and is simply looked up in that one.
     """
     labels = F.concat(*(readable_labels(F.col(variant.labels)) for variant in VARIANTS))
     sets = checkpointed(
@@ -130,23 +134,31 @@ def label_cooccurrence(scored: DataFrame, min_stories: int = 2) -> DataFrame:
         .agg(F.expr("sort_array(collect_set(label)) AS members"))
         .groupBy("members")
         .agg(F.expr("count(*) AS stories"))
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+    total, largest = sets.selectExpr("double(sum(stories))", "max_by(set_id, size(members))").first()
+    sets = sets.withColumn("is_largest", F.col("set_id") == largest)
+    per_label = (
+        sets.withColumn("label", F.explode("members"))
+        .groupBy("label")
+        .agg(F.expr("sum(stories)"), F.expr("any(is_largest)"))
     )
-    total = sets.selectExpr("double(sum(stories))").scalar()
-    per_label = sets.selectExpr("explode(members) AS label", "stories").groupBy("label").sum("stories")
+    others = sets.selectExpr("members", "stories - int(is_largest) AS stories").where("stories > 0")
     return (
-        member_pairs(sets, "stories")
+        member_pairs(others, "stories")
         .groupBy(F.expr("a AS label_a"), F.expr("b AS label_b"))
         .agg(F.expr("sum(stories) AS stories"))
-        .where(f"stories >= {min_stories}")
-        .join(per_label.toDF("label_a", "stories_a"), "label_a")
-        .join(per_label.toDF("label_b", "stories_b"), "label_b")
+        .join(per_label.toDF("label_a", "stories_a", "a_in_largest"), "label_a")
+        .join(per_label.toDF("label_b", "stories_b", "b_in_largest"), "label_b")
+        .withColumn("stories", F.expr("stories + int(a_in_largest AND b_in_largest)"))
+        .where("stories >= 2")
         .select("label_a", "label_b", "stories", "stories_a", "stories_b")
         .withColumn("lift", F.col("stories") * total / F.expr("double(stories_a) * stories_b"))
     )
 
 
 def best_score_quantiles(scored: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """The 5th, 50th and 95th percentile of the best scores per model and content type, within ``1/accuracy`` in rank."""
+    """Three percentiles of the best scores per model and content type, each within ``1/accuracy`` in rank."""
     best = [first_score(F.col(variant.scores)).alias(variant.content_type) for variant in VARIANTS]
     return (
         scored.where("model_name IS NOT NULL")

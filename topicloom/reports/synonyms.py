@@ -19,7 +19,9 @@ TILE_ROWS = 16_384
 _ROWS_PER_STEP = 128
 
 
-def topic_synonym_groups(topics: DataFrame, dims: int, min_cosine: float = 0.9, tile_rows: int = TILE_ROWS) -> DataFrame:
+def topic_synonym_groups(
+    topics: DataFrame, dims: int, min_cosine: float = 0.9, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Each usable topic's group: all topics linked to it by a chain of cosines of at least ``min_cosine``.
 
     A tile of the comparison reports one edge per topic that it connects rather than every close pair, so a large
@@ -41,7 +43,9 @@ def topic_synonym_groups(topics: DataFrame, dims: int, min_cosine: float = 0.9,
 
     usable = usable_topics(topics, dims)
     vectors = usable.selectExpr("topic_id", "topic_emb", "0 AS cell")
-    edges = map_tiles(vectors, "topic_id", vectors, "topic_id", tile_rows, spanning_edges, "topic_id bigint, root bigint")
+    edges = map_tiles(
+        vectors, "topic_id", vectors, "topic_id", tile_rows, spanning_edges, "topic_id bigint, root bigint"
+    )
     members = (
         usable.join(component_roots(edges).toDF("topic_id", "root"), "topic_id", "left")
         .withColumn("group_id", F.coalesce("root", "topic_id"))

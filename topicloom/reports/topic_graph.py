@@ -26,7 +26,7 @@ _LEVELS_PER_CHECKPOINT = 16
 
 
 def _list_members(completions: DataFrame, min_size: int) -> DataFrame:
-    """One row per distinct topic list and ``free_topic`` in it, with the list's ``size`` and its ``weight`` in calls."""
+    """One row per distinct list and ``free_topic`` in it, with the list's ``size`` and its ``weight`` in calls."""
     lists = checkpointed(
         free_topic_lists(completions)
         .groupBy(F.expr("sort_array(topics) AS topics"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom import schemas
@@ -22,7 +22,10 @@ _IS_TAXONOMY = f"provenance = '{schemas.TAXONOMY}'"
 
 
 def combinations(vault: Vault) -> DataFrame:
-    """Each link with each choice of its three satellites. ``loaded_at`` is the link's time, ``provenance`` the model's."""
+    """Each link with each choice of its three satellites.
+
+    ``loaded_at`` is the link's time, ``provenance`` that of the link satellite, and ``text_key`` the content's digest.
+    """
     contents = vault.contents.drop(*schemas.AUDIT).withColumn("text_key", digest("content"))
     return (
         vault.links.selectExpr(LINK_ID, "hub_content_id", "hub_classification_id", "created_at AS loaded_at")
@@ -58,7 +61,9 @@ def label_scores(vault: Vault) -> DataFrame:
         .withColumn("numbers", json_numbers_by_position(F.col("scores")))
         .select("*", F.posexplode(json_strings(F.col("classification"))))
         .where("col != ''")
-        .selectExpr(*keys, "pos + 1 AS position", "content_type", "algorithm", "col AS label", "get(numbers, pos) AS score")
+        .selectExpr(
+            *keys, "pos + 1 AS position", "content_type", "algorithm", "col AS label", "get(numbers, pos) AS score"
+        )
     )
 
 
@@ -87,7 +92,9 @@ def sorted_taxonomy_topics(vault: Vault) -> DataFrame:
         _label_counts(vault)
         .groupBy(*_RESULT)
         .agg(F.expr("sort_array(collect_list(struct(label, mentions))) AS counted"))
-        .selectExpr("text_key", "content_type", "algorithm AS algorithm_id", f"array_join({spelled}, ', ') classification")
+        .selectExpr(
+            "text_key", "content_type", "algorithm AS algorithm_id", f"array_join({spelled}, ', ') AS classification"
+        )
     )
     return _with_text(joined, vault.contents)
 
@@ -135,7 +142,7 @@ def integrity_problems(vault: Vault) -> DataFrame:
 
     models, lists = vault.link_algorithms, vault.classifications
     unregistered = models.join(vault.algorithms, F.expr("algorithm = algorithm_id"), "left_anti")
-    not_json: Column = ~F.col("classification").rlike(JSON_STRINGS)
+    not_json = ~F.col("classification").rlike(JSON_STRINGS)
     return reduce(
         DataFrame.union,
         [

@@ -60,6 +60,10 @@ class Folder:
         """Write ``rows`` unless an earlier attempt already did, and return the complete version's path."""
         return self.current() or self.publish(rows)
 
+    def set_aside(self, rows: DataFrame) -> str:
+        """``publish_once`` for the few rows that a large scan rejects: they are gathered into as few files."""
+        return self.publish_once(rows.hint("rebalance"))
+
     def read(self, schema: StructType | str | None = None, format: str = "parquet", **options: str) -> DataFrame:
         """The latest complete version."""
         path = self.current()

@@ -28,7 +28,13 @@ ANSWERED_ENTRIES = Table(
 )
 _ARRIVALS = Table(
     "entry_and_answer_arrivals",
-    {"entry_id": "bigint", "moment": "timestamp", "title": "string", "completion_id": "bigint", "choices": "array<string>"},
+    {
+        "entry_id": "bigint",
+        "moment": "timestamp",
+        "title": "string",
+        "completion_id": "bigint",
+        "choices": "array<string>",
+    },
     partitions=("run_id",),
 )
 
@@ -80,7 +86,9 @@ def pair_answers_stream(
         warehouse.append(ANSWERED_ENTRIES, pairs.join(known, "completion_id", "left_anti"), run_id=run_id)
 
     titles = entries.selectExpr("entry_id", "created_at AS moment", "title")
-    answers = completions.selectExpr("entry_id", "requested_at AS moment", "completion_id", "slice(choices, 1, 1) choices")
+    answers = completions.selectExpr(
+        "entry_id", "requested_at AS moment", "completion_id", "slice(choices, 1, 1) AS choices"
+    )
     arrivals = titles.unionByName(answers.where("size(choices) > 0"), allowMissingColumns=True)
     return start(arrivals.writeStream.foreachBatch(pair), warehouse, _ARRIVALS.name, every)
 
@@ -88,12 +96,14 @@ def pair_answers_stream(
 def pair_timely_answers_stream(
     warehouse: Warehouse, entries: DataFrame, completions: DataFrame, max_delay: str, every: str | None = None
 ) -> StreamingQuery:
-    """The same as a stream-stream join, for sources whose rows are never later than ``max_delay``, such as ``'3 days'``."""
+    """The same by a stream-stream join, for rows that are at most ``max_delay`` late, such as ``'3 days'``."""
     warehouse.create(ANSWERED_ENTRIES)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # The state store commits only if the batch is computed, even when a replay finds its rows stored.
         warehouse.append(ANSWERED_ENTRIES, checkpointed(batch), run_id=batch_run_id(ANSWERED_ENTRIES.name, batch_id))
 
-    pairs = pair_answers(entries.withWatermark("created_at", max_delay), completions.withWatermark("requested_at", max_delay))
+    pairs = pair_answers(
+        entries.withWatermark("created_at", max_delay), completions.withWatermark("requested_at", max_delay)
+    )
     return start(pairs.writeStream.foreachBatch(store), warehouse, ANSWERED_ENTRIES.name, every)

@@ -59,7 +59,7 @@ def current_labels_stream(
         concurrently(
             warehouse.spark,
             lambda: CURRENT_LABELS.upsert(warehouse, labels, batch_id),
-            lambda: quarantine.publish_once(unusable_vectors(batch, taxonomy.dims)),
+            lambda: quarantine.set_aside(unusable_vectors(batch, taxonomy.dims)),
         )
 
     return start(vectors.writeStream.foreachBatch(update), warehouse, CURRENT_LABELS.name, every)

@@ -25,7 +25,9 @@ LAST_CALLS = RunningTable(
 )
 
 
-def load_vault_stream(warehouse: Warehouse, staged: DataFrame, route: Route, every: str | None = None) -> StreamingQuery:
+def load_vault_stream(
+    warehouse: Warehouse, staged: DataFrame, route: Route, every: str | None = None
+) -> StreamingQuery:
     """Load each batch of staged rows as a load of its own, which readers see whole or not at all."""
     ensure_vault(warehouse)
     name = f"load_{route.staging.name}"
@@ -50,7 +52,7 @@ def upsert_algorithms_stream(warehouse: Warehouse, calls: DataFrame, every: str
         concurrently(
             warehouse.spark,
             lambda: LAST_CALLS.upsert(warehouse, accepted.withColumn("calls", F.lit(1)), batch_id),
-            lambda: quarantine.publish_once(rejected),
+            lambda: quarantine.set_aside(rejected),
         )
         upsert_algorithms(warehouse, LAST_CALLS.read(warehouse))
 
