@@ -72,9 +72,8 @@ def test_equal_scores_match_nothing(spark):
 
 def test_an_empty_taxonomy_matches_nothing_and_can_be_refused(spark, compass):
     empty, vectors = taxonomy_of(spark, {"zero": (0, 0), None: (1, 0)}), vectors_of(spark, (0, 1))
-    assert match_vectors(vectors, empty.approximate(vectors)).isEmpty() and band_sizes(
-        vectors, empty, [Band()]
-    ).isEmpty()
+    assert match_vectors(vectors, empty.approximate(vectors)).isEmpty() and score_thresholds(vectors, empty).isEmpty()
+    assert rows_of(band_sizes(vectors_of(spark, (0, 1), (0, 0)), empty, [Band()]), "vector_id", "sizes") == [(0, [0])]
     assert rows_of(label_changes(vectors, empty, compass)) == [(0, "delta", "gained", 1.0)]
     with pytest.raises(ValueError, match="No topic can be scored"):
         empty.require_topics()

@@ -15,7 +15,8 @@ from topicloom.reports.views import GENERAL_VIEW
 from topicloom.streaming.answers import ANSWERED_ENTRIES, pair_answers_stream, pair_timely_answers_stream
 from topicloom.streaming.entries import classify_stream, tag_new_titles_stream
 from topicloom.streaming.labels import CURRENT_LABELS, current_labels_stream
-from topicloom.streaming.runner import await_all, batch_run_id
+from topicloom.streaming.replay import replay
+from topicloom.streaming.runner import await_all, batch_run_id, start
 from topicloom.streaming.running_table import RunningTable
 from topicloom.streaming.vault import LAST_CALLS, load_vault_stream, registry_with_calls, upsert_algorithms_stream
 
@@ -108,20 +109,20 @@ def test_late_and_unusable_vectors_replace_no_labels(spark, warehouse, inbox):
 
 
 @pytest.mark.parametrize(
-    "start", [pair_answers_stream, lambda *inputs: pair_timely_answers_stream(*inputs, "3 days")], ids=[
+    "pair", [pair_answers_stream, lambda *inputs: pair_timely_answers_stream(*inputs, "3 days")], ids=[
         "any delay",
         "timely",
     ]
 )
-def test_either_side_of_a_pair_may_come_first_or_twice(warehouse, inbox, crash, start):
+def test_either_side_of_a_pair_may_come_first_or_twice(warehouse, inbox, crash, pair):
     def answer(completion_id, entry_id, hours):
         return {"completion_id": completion_id, "entry_id": entry_id, "requested_at": moment(hours), "choices": ["a"]}
 
     crash(ANSWERED_ENTRIES, after=True)
     first = inbox(schemas.COMPLETIONS, answer(10, 1, 0), answer(20, 2, 24), answer(21, 2, 24.001))
-    run_until_crash(start(warehouse, inbox(schemas.ENTRIES, entry(1, "A")), first))
+    run_until_crash(pair(warehouse, inbox(schemas.ENTRIES, entry(1, "A")), first))
     second = inbox(schemas.COMPLETIONS, answer(10, 1, 0), answer(11, 1, 3), answer(12, 1, -1))
-    await_all([start(warehouse, inbox(schemas.ENTRIES, entry(2, "B"), entry(3, "C", hours=None)), second)])
+    await_all([pair(warehouse, inbox(schemas.ENTRIES, entry(2, "B"), entry(3, "C", hours=None)), second)])
     assert rows_of(warehouse.read(ANSWERED_ENTRIES), "completion_id", "feed_title") == [(10, "A"), (11, "A"), (20, "B")]
 
 
@@ -133,3 +134,17 @@ def test_a_running_table_stays_right_across_epochs_replays_and_restarts(spark, w
         table.upsert(warehouse, spark.range(batch_id + 1).selectExpr("id AS key", "1 AS total"), batch_id)
         assert rows_of(table.read(warehouse)) == [(key, batch_id + 1 - key) for key in range(batch_id + 1)]
     assert all("epoch=2" in path for path in table.read(warehouse).inputFiles())
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, warehouse, files):
+    table, batches = schemas.ENTRIES.only("entry_id"), []
+    spark.range(0, 70, 1, files).toDF("entry_id").write.parquet(str(tmp_path / table.file_name))
+
+    def record(rows):
+        return [
+            start(rows.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch))), warehouse, "seen")
+        ]
+
+    replay(spark, str(tmp_path), [table], record)
+    assert len(batches) >= 3 and sorted(sum(batches, [])) == [(number,) for number in range(70)]

@@ -5,7 +5,7 @@ import pytest
 from tests.doubles import count, frame, general_row, reopened, scored_row
 from tests.results import plan_of, rows_of
 from topicloom import schemas
-from topicloom.operators.facts import GENERAL_ROUTE, SCORED_ROUTE, staged_facts
+from topicloom.operators.facts import GENERAL_ROUTE, MAX_LISTED_MODELS, SCORED_ROUTE, screen, staged_facts
 from topicloom.plans.job_runs import record_jobs
 from topicloom.plans.registry import upsert_algorithm
 from topicloom.plans.vault_load import RejectedRows, VaultLoad, load_all, reconcile, whole_links
@@ -76,6 +76,14 @@ def test_a_stopped_load_is_invisible_and_resumes_with_its_keys(registered, score
     assert rows_of(whole_links(restarted, SCORED_ROUTE), *schemas.LINK.columns) == written and len(written) == 6
 
 
+@pytest.mark.parametrize("other_models", [0, MAX_LISTED_MODELS])
+def test_screening_is_the_same_for_short_and_long_registries(spark, scored, other_models):
+    registry = spark.range(other_models + 1).selectExpr("if(id = 0, 'm', string(id)) AS algorithm_id")
+    accepted, rejected = screen(scored, registry, SCORED_ROUTE)
+    assert accepted.columns == scored.columns and accepted.count() == 2
+    assert rows_of(rejected, "reason") == [("missing feed_content",), ("unregistered model",)]
+
+
 def test_staging_is_unpivoted_in_one_scan(spark, awkward_dir):
     plan = plan_of(staged_facts(read_table(spark, awkward_dir, schemas.SCORED_ROWS), SCORED_ROUTE))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan

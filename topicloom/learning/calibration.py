@@ -22,9 +22,9 @@ def fit_calibration(vectors: DataFrame, entries: DataFrame, taxonomy: Taxonomy)
     tagged = entries.select("entry_id", "tags").where("exists(tags, tag -> tag != '')")
     counts = (
         score_vectors(vectors, taxonomy, Best(1))
-        .selectExpr("entry_id", "content_type", "max_score", "matches[0].label AS label")
+        .selectExpr("entry_id", "content_type", "inline(matches)")
         .join(tagged, "entry_id")
-        .groupBy("content_type", score_bucket("max_score").alias("score_bucket"))
+        .groupBy("content_type", score_bucket("score").alias("score_bucket"))
         .agg(F.expr("count(*) AS vectors"), F.expr("count_if(array_contains(tags, label)) AS hits"))
     )
     # Cosines lie between -1 and 1, so a content type has about a hundred rows at most.

@@ -28,7 +28,7 @@ def refine_topic_vectors(vectors: DataFrame, topics: DataFrame, dims: int, passe
     for _ in range(passes):
         attracted = (
             score_vectors(vectors.select("embedding"), Taxonomy.from_topics(current, dims), Best(1))
-            .groupBy(F.expr("matches[0].topic_id AS topic_id"))
+            .groupBy(F.expr("get(matches, 0).topic_id AS topic_id"))
             .agg(F.expr("count(*) AS members"), vector_sum("embedding", dims, "length").alias("total"))
         )
         moved = unit("zip_with(original, total, (own, pull) -> own + pull / members)")

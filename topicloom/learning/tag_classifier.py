@@ -51,7 +51,7 @@ def predict_tags(examples: DataFrame, model: DataFrame, dims: int) -> DataFrame:
     weight = f"exp((score - nearest.max_score) / {_TEMPERATURE})"
     odds = f"aggregate(nearest.matches.score, 0D, (total, score) -> total + {weight})"
     return (
-        scored.withColumn("predicted_tag", F.coalesce(F.expr("nearest.matches[0].label"), any_tag))
+        scored.withColumn("predicted_tag", F.coalesce(F.expr("get(nearest.matches, 0).label"), any_tag))
         .where("predicted_tag IS NOT NULL")
         .selectExpr("* EXCEPT (nearest, embedding)", f"ifnull(1 / {odds}, 0) AS confidence")
     )

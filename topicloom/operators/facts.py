@@ -5,10 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicloom import schemas
+from topicloom.operators.skew import salted_join
 from topicloom.schemas import Table, Variant
 
+MAX_LISTED_MODELS = 1_000
+
 FACT_COLUMNS = ("provenance", "content", "content_type", "algorithm", "classification", "scores")
 
 
@@ -43,19 +47,26 @@ GENERAL_ROUTE = Route(schemas.GENERAL, schemas.GENERAL_ROWS, (schemas.TITLE,), s
 ROUTES = (SCORED_ROUTE, GENERAL_ROUTE)
 
 
-def with_registration(staged: DataFrame, algorithms: DataFrame) -> DataFrame:
-    """Add ``registered``: true where ``model_name`` is exactly an id of the registry, else null.
+def with_registration(rows: DataFrame, algorithms: DataFrame, model: str = "model_name") -> DataFrame:
+    """Add ``registered``: whether the column ``model`` is exactly an id of the registry.
 
-    Spark broadcasts a registry that it measures as small, and otherwise splits the partitions of busy models.
+    A few models hold nearly all rows, so a join on them is skewed. A registry that is counted as short becomes a
+    list of literals instead, and only a longer one is joined, with salt.
     """
-    return staged.join(algorithms.selectExpr("algorithm_id AS model_name", "true AS registered"), "model_name", "left")
+    ids = [algorithm_id for (algorithm_id,) in algorithms.select("algorithm_id").take(MAX_LISTED_MODELS + 1)]
+    if len(ids) <= MAX_LISTED_MODELS:
+        marked = rows.withColumn("registered", F.col(model).isin(ids))
+    else:
+        registry = algorithms.selectExpr(f"algorithm_id AS {model}", "true AS registered")
+        marked = salted_join(rows, registry, model, "left", rows.columns)
+    return marked.selectExpr(*rows.columns, "ifnull(registered, false) AS registered")
 
 
 def screen(staged: DataFrame, algorithms: DataFrame, route: Route) -> tuple[DataFrame, DataFrame]:
     """Split staged rows into those that the vault accepts and the rest, which get a ``reason``."""
     missing = " ".join(f"WHEN {name} IS NULL THEN 'missing {name}'" for name in route.required)
     judged = with_registration(staged, algorithms).selectExpr(
-        *staged.columns, f"CASE {missing} WHEN registered IS NULL THEN 'unregistered model' END AS reason"
+        *staged.columns, f"CASE {missing} WHEN NOT registered THEN 'unregistered model' END AS reason"
     )
     return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
 

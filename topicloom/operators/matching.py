@@ -40,7 +40,9 @@ def score_columns(
     if taxonomy.index and not isinstance(selection, Band):
         raise ValueError("An approximate taxonomy can only select a band.")
     if taxonomy.is_empty:
-        return rows.withColumns(dict.fromkeys(columns, F.lit(None).cast(SCORES_TYPE)))
+        no_matches = F.expr(f"CAST(struct(NULL, NULL, NULL, array()) AS {SCORES_TYPE})")
+        usable = {name: F.isnotnull(name) if model else is_usable(name, taxonomy.dims) for name in columns}
+        return rows.withColumns(dict(columns)).withColumns({name: F.when(usable[name], no_matches) for name in columns})
     if taxonomy.broadcast is not None:
         scores = _broadcast_scores(columns, taxonomy, selection, model)
         return rows.withColumn("_scores", scores).select(*rows.columns, "_scores.*")

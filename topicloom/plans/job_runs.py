@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.dates import utc_date
 from topicloom.functions.keys import hex_digest
+from topicloom.operators.facts import with_registration
 from topicloom.schemas import HUB_JOB, LINK_JOB, SAT_JOB, Table
 from topicloom.session import checkpointed, concurrently
 from topicloom.sources.vault import LINK_ID, Vault
@@ -24,7 +25,8 @@ def record_jobs(warehouse: Warehouse, vault: Vault, run_id: str) -> DataFrame:
     """
     warehouse.create(HUB_JOB, SAT_JOB, LINK_JOB)
     models = (
-        vault.link_algorithms.join(vault.algorithms, F.expr("algorithm = algorithm_id"), "left_semi")
+        with_registration(vault.link_algorithms, vault.algorithms, "algorithm")
+        .where("registered")
         .groupBy(LINK_ID)
         .agg(F.expr("collect_set(algorithm) AS algorithms"))
     )

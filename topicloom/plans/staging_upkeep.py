@@ -24,7 +24,7 @@ def with_problems(scored: DataFrame, algorithms: DataFrame) -> DataFrame:
     """Add the array of ``problems`` that would break the vault load or the taxonomy report."""
     checks = {
         "null_field": [f"{name} IS NULL" for name in SCORED_ROUTE.required],
-        "unregistered_model": ["model_name IS NOT NULL AND registered IS NULL"],
+        "unregistered_model": ["model_name IS NOT NULL AND NOT registered"],
         "not_json": [f"{name} IS NOT NULL AND {name}_length IS NULL" for name in LIST_TYPES],
         "length_mismatch": [f"{variant.labels}_length != {variant.scores}_length" for variant in VARIANTS],
     }
@@ -58,6 +58,16 @@ def _with_entry_id(staged: DataFrame) -> DataFrame:
     return staged if "entry_id" in staged.columns else staged.withColumn("entry_id", F.lit(None))
 
 
+def import_staging(scored: DataFrame, general: DataFrame, warehouse: Warehouse, run_id: str) -> None:
+    """Append text staging from elsewhere, unchanged, to the warehouse's two staging tables as one run."""
+    warehouse.create(SCORED_STAGING, GENERAL_STAGING)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.append(SCORED_STAGING, _with_entry_id(scored), run_id=run_id),
+        lambda: warehouse.append(GENERAL_STAGING, _with_entry_id(general), run_id=run_id),
+    )
+
+
 def _typed_lists() -> dict[str, Column]:
     return {
         name: convert(F.col(name))

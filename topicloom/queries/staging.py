@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicloom.operators.facts import ROUTES, staged_facts
 from topicloom.plans import staging_upkeep
 from topicloom.plans.classify import FLAT_LISTS, JSON_LISTS
+from topicloom.plans.install import inventory
 from topicloom.queries.inputs import FIRST_RUN
 from topicloom.reports import staged
 from topicloom.schemas import ALGORITHMS, GENERAL_ROWS, SCORED_ROWS, TITLE
@@ -15,6 +16,14 @@ from topicloom.sources.tables import read_table
 from topicloom.sources.warehouse import scratch_warehouse
 
 
+def create_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move in from another system: create both staging tables, append its staged rows as one run, and count them."""
+    warehouse = scratch_warehouse(spark, "imported_staging")
+    scored, general = read_table(spark, data_dir, SCORED_ROWS), read_table(spark, data_dir, GENERAL_ROWS)
+    staging_upkeep.import_staging(scored, general, warehouse, FIRST_RUN)
+    return inventory(warehouse).drop("key_column")
+
+
 def validate_scored_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the staged rows that would break the vault load or its report, and count them per model and problem."""
     scored, algorithms = read_table(spark, data_dir, SCORED_ROWS), read_table(spark, data_dir, ALGORITHMS)

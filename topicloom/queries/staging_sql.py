@@ -30,6 +30,11 @@ def _typed(name: str) -> str:
 _ANY_NOT_JSON = " OR ".join(f"({name} IS NOT NULL AND NOT {is_json_array(name)})" for name in LIST_TYPES)
 _ANY_MISMATCH = " OR ".join(f"{_length(labels)} != {_length(scores)}" for _, labels, scores in VARIANTS)
 
+CREATE_STAGING = """
+SELECT 'scored_staging' AS table_name, count(*) AS row_count FROM scored_staging
+UNION ALL SELECT 'general_staging', count(*) FROM general_staging
+"""
+
 VALIDATE_SCORED_STAGING = f"""
 WITH judged AS (
     SELECT model_name, list_distinct([

@@ -16,6 +16,7 @@ from topicloom.schemas import (
     ALGORITHM_CALLS,
     COMPLETIONS,
     ENTRIES,
+    ENTRY_TEXTS,
     ENTRY_VECTORS,
     GENERAL_STAGING,
     SCORED_STAGING,
@@ -42,9 +43,7 @@ def stream_classify_entries(spark: SparkSession, data_dir: str, model: Embedder
     """Classify entries as they arrive, each exactly once, and list the staged labels with their ranks and scores."""
     warehouse, classifier = scratch_warehouse(spark, "classify_stream"), Classifier(model)
     taxonomy = classifier.taxonomy(read_table(spark, data_dir, TOPICS))
-    replay(
-        [read_table(spark, data_dir, ENTRIES)], lambda rows: [classify_stream(warehouse, rows, taxonomy, classifier)]
-    )
+    replay(spark, data_dir, [ENTRY_TEXTS], lambda rows: [classify_stream(warehouse, rows, taxonomy, classifier)])
     lists = ", ".join(f"'{content_type}', {labels}, {scores}" for content_type, labels, scores in VARIANTS)
     return (
         with_typed_lists(warehouse.read(SCORED_STAGING))
@@ -57,8 +56,8 @@ def stream_classify_entries(spark: SparkSession, data_dir: str, model: Embedder
 def stream_tag_new_titles(spark: SparkSession, data_dir: str, model: LanguageModel = STAND_IN_MODEL) -> DataFrame:
     """Send each title to the language model only when it first arrives, and list the staged topics."""
     warehouse = scratch_warehouse(spark, "tag_stream")
-    entries = read_table(spark, data_dir, ENTRIES).select("entry_id", "title")
-    replay([entries], lambda rows: [tag_new_titles_stream(warehouse, rows, model)])
+    entries = ENTRIES.only("entry_id", "title")
+    replay(spark, data_dir, [entries], lambda rows: [tag_new_titles_stream(warehouse, rows, model)])
     topics = F.from_json(TITLE.labels, "array<string>").alias("free_topics")
     return warehouse.read(GENERAL_STAGING).select("feed_title", topics)
 
@@ -66,8 +65,8 @@ def stream_tag_new_titles(spark: SparkSession, data_dir: str, model: LanguageMod
 def stream_join_entries_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair arriving entries with the answers that come back for them within a day."""
     warehouse = scratch_warehouse(spark, "answer_stream")
-    entries = read_table(spark, data_dir, ENTRIES).select("entry_id", "title", "created_at")
-    replay([entries, read_table(spark, data_dir, COMPLETIONS)], lambda *rows: [pair_answers_stream(warehouse, *rows)])
+    entries = ENTRIES.only("entry_id", "title", "created_at")
+    replay(spark, data_dir, [entries, COMPLETIONS], lambda *rows: [pair_answers_stream(warehouse, *rows)])
     return warehouse.read(ANSWERED_ENTRIES).select("completion_id", "entry_id", "feed_title", "free_topics")
 
 
@@ -75,7 +74,9 @@ def stream_load_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both staging tables into an empty vault as their rows arrive, and count the links per result."""
     warehouse = registered_warehouse(spark, data_dir, "vault_stream")
     replay(
-        [read_table(spark, data_dir, route.staging) for route in ROUTES],
+        spark,
+        data_dir,
+        [route.staging for route in ROUTES],
         lambda *tables: (load_vault_stream(warehouse, rows, route) for rows, route in zip(tables, ROUTES)),
     )
     return link_counts(read_vault(warehouse))
@@ -84,21 +85,19 @@ def stream_load_vault(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_algorithms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the model registry current from upsert calls that arrive out of order."""
     warehouse = registered_warehouse(spark, data_dir, "registry_stream")
-    replay([read_table(spark, data_dir, ALGORITHM_CALLS)], lambda rows: [upsert_algorithms_stream(warehouse, rows)])
+    replay(spark, data_dir, [ALGORITHM_CALLS], lambda rows: [upsert_algorithms_stream(warehouse, rows)])
     return registry_with_calls(warehouse)
 
 
 def stream_daily_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the daily count and mean score of each label while vectors arrive."""
     warehouse, taxonomy = scratch_warehouse(spark, "count_stream"), recorded_taxonomy(spark, data_dir)
-    vectors = read_table(spark, data_dir, ENTRY_VECTORS)
-    replay([vectors], lambda rows: [daily_label_counts_stream(warehouse, rows, taxonomy)])
+    replay(spark, data_dir, [ENTRY_VECTORS], lambda rows: [daily_label_counts_stream(warehouse, rows, taxonomy)])
     return DAILY_LABEL_COUNTS.read(warehouse)
 
 
 def stream_current_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each text's current labels while it is embedded again and again."""
     warehouse, taxonomy = scratch_warehouse(spark, "label_stream"), recorded_taxonomy(spark, data_dir)
-    vectors = read_table(spark, data_dir, ENTRY_VECTORS)
-    replay([vectors], lambda rows: [current_labels_stream(warehouse, rows, taxonomy)])
+    replay(spark, data_dir, [ENTRY_VECTORS], lambda rows: [current_labels_stream(warehouse, rows, taxonomy)])
     return CURRENT_LABELS.read(warehouse).drop("embedded_at")

@@ -42,11 +42,15 @@ def _recorded(spark: SparkSession, data_dir: str) -> RecordedCompletions:
 
 
 def _tagged(
-    spark: SparkSession, data_dir: str, model: LanguageModel | RecordedCompletions, form: TagFormat
+    spark: SparkSession,
+    data_dir: str,
+    model: LanguageModel | RecordedCompletions,
+    form: TagFormat,
+    newest: int | None = None,
 ) -> DataFrame:
     """A run's staged titles, followed by those on its retry list, which have no topics."""
     warehouse = scratch_warehouse(spark, "tag")
-    staged = tag_titles(warehouse, read_table(spark, data_dir, ENTRIES), model, FIRST_RUN, form)
+    staged = tag_titles(warehouse, read_table(spark, data_dir, ENTRIES), model, FIRST_RUN, form, newest)
     topics = F.from_json(TITLE.labels, "array<string>").alias(TITLE.labels) if form.parse_answers else TITLE.labels
     unanswered = retry_list(warehouse, FIRST_RUN).select("feed_title", "entry_id", F.lit(model.name), F.lit(None))
     return staged.select("feed_title", "entry_id", "model_name", topics).union(unanswered)
@@ -75,6 +79,13 @@ def tag_titles_live_model(spark: SparkSession, data_dir: str, model: LanguageMod
     return _tagged(spark, data_dir, model, RAW_TITLES_JSON)
 
 
+def classify_by_llm(
+    spark: SparkSession, data_dir: str, model: LanguageModel = ECHO_MODEL, newest: int = 50
+) -> DataFrame:
+    """The recurring small run: ask only about the distinct titles of the newest entries, staged as JSON."""
+    return _tagged(spark, data_dir, model, RAW_TITLES_JSON, newest)
+
+
 def export_title_topic_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the recorded answers as comma text and export them as a dictionary from title to topics, in JSON Lines."""
     entries, model = read_table(spark, data_dir, ENTRIES), _recorded(spark, data_dir)

@@ -37,6 +37,13 @@ WITH {_answered('feed_title')}
 SELECT feed_title, entry_id, 'OpenAI' AS model_name, {_COMMA_TEXT} AS related_topic_with_title FROM answered
 """
 
+CLASSIFY_BY_LLM = f"""
+WITH {CLEANED}
+SELECT {_RAW_TITLE} AS feed_title, first(entry_id ORDER BY created_at NULLS LAST, entry_id) AS entry_id,
+       'Echo' AS model_name, first({echo_topics('newest.feed_title')}) AS related_topic_with_title
+FROM (FROM cleaned ORDER BY created_at DESC NULLS FIRST, entry_id DESC LIMIT 50) newest GROUP BY 1
+"""
+
 EXPORT_TITLE_TOPIC_JSON = f"""
 WITH {_answered('feed_title')}
 SELECT feed_title, {_COMMA_TEXT} AS topic_text, json_object(feed_title, topic_text)::VARCHAR AS json_line

@@ -16,7 +16,8 @@ def score_thresholds(vectors: DataFrame, taxonomy: Taxonomy, percent: float = 10
     """Each usable vector's score range, its ``threshold``, and the number of ``band_topics`` above it."""
     band = Band(percent, distinct_labels=False)
     threshold = band.threshold(F.col("min_score"), F.col("max_score")).alias("threshold")
-    return score_vectors(vectors, taxonomy, band).select(
+    scored = score_vectors(vectors, taxonomy, band).where("max_score IS NOT NULL")
+    return scored.select(
         "vector_id", "min_score", "max_score", threshold, F.expr("bigint(size(matches)) AS band_topics")
     )
 

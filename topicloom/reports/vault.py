@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from topicloom import schemas
 from topicloom.functions.keys import digest
 from topicloom.functions.lists import JSON_STRINGS, json_numbers_by_position, json_strings
+from topicloom.operators.facts import with_registration
 from topicloom.operators.skew import salted_join
 from topicloom.sources.vault import LINK_ID, Vault
 
@@ -68,7 +69,7 @@ def label_scores(vault: Vault) -> DataFrame:
 
 
 def _label_counts(vault: Vault) -> DataFrame:
-    registered = vault.link_algorithms.join(vault.algorithms, F.expr("algorithm = algorithm_id"), "left_semi")
+    registered = with_registration(vault.link_algorithms, vault.algorithms, "algorithm").where("registered")
     return (
         combinations(_taxonomy_only(vault._replace(link_algorithms=registered)))
         .select(*_RESULT, F.explode(json_strings(F.col("classification"))).alias("label"))
@@ -141,7 +142,7 @@ def integrity_problems(vault: Vault) -> DataFrame:
         return rows.selectExpr(f"'{table.name}'", table.key, f"'{problem}'")
 
     models, lists = vault.link_algorithms, vault.classifications
-    unregistered = models.join(vault.algorithms, F.expr("algorithm = algorithm_id"), "left_anti")
+    unregistered = with_registration(models, vault.algorithms, "algorithm").where("NOT registered")
     not_json = ~F.col("classification").rlike(JSON_STRINGS)
     return reduce(
         DataFrame.union,

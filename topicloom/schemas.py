@@ -44,6 +44,14 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def file_name(self) -> str:
+        """The table's file or folder inside a folder of input tables."""
+        return f"{self.name}.parquet"
+
+    def only(self, *names: str) -> Table:
+        return replace(self, columns={name: self.columns[name] for name in names})
+
     def with_columns(self, **columns: str) -> Table:
         return replace(self, columns={**self.columns, **columns})
 
@@ -82,7 +90,7 @@ ENTRIES = Table(
     "entry_id",
 )
 # All that the classifier and the tagger need of an entry.
-ENTRY_TEXTS = replace(ENTRIES, columns={"entry_id": "bigint", **_texts("title", "content"), "created_at": "timestamp"})
+ENTRY_TEXTS = ENTRIES.only("entry_id", "title", "content", "created_at")
 TOPICS = Table(
     "topics",
     {"topic_id": "bigint", "topic": "string", "added_at": "timestamp", "topic_emb": "array<float>"},

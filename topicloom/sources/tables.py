@@ -9,7 +9,15 @@ from topicloom.schemas import Table
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, without inferring anything from it."""
-    return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
+    return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.file_name}")
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    """Read the files that are in the folder ``<data_dir>/<name>.parquet``, and those that arrive there, as a stream."""
+    reader = spark.readStream.schema(table.ddl)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{data_dir}/{table.file_name}", recursiveFileLookup=True)
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

@@ -5,32 +5,49 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from topicloom.schemas import Table
 from topicloom.session import concurrently
-from topicloom.sources.folders import Folder, scratch_folder
+from topicloom.sources.folders import scratch_folder
+from topicloom.sources.tables import read_table, stream_table
 from topicloom.streaming.runner import await_all
 
+Start = Callable[..., Iterable[StreamingQuery]]
 
-def replay(tables: Sequence[DataFrame], start: Callable[..., Iterable[StreamingQuery]], deliveries: int = 3) -> None:
-    """Feed every row of ``tables`` through a streaming job, in several deliveries and in no particular order.
 
-    ``start`` takes one stream per table and starts queries that catch up and stop. It is called again after each
-    delivery, so the job resumes from its checkpoints just as it does when a scheduler runs it.
+def replay(spark: SparkSession, data_dir: str, tables: Sequence[Table], start: Start, batches: int = 3) -> None:
+    """Feed every row of the tables, unchanged, through a streaming job in several batches.
+
+    ``start`` takes one stream per table and starts queries that catch up and stop. Tables of many files are streamed
+    where they lie. A file stream can't split a file, so tables of fewer files are first dealt out into deliveries.
     """
-    spark = tables[0].sparkSession
-    folders = [scratch_folder(spark, "replay") for _ in tables]
-
-    def deal(rows: DataFrame, folder: Folder) -> DataFrame:
-        dealt = rows.selectExpr("*", f"int(rand(0) * {deliveries}) AS delivery")
-        dealt.write.partitionBy("delivery").parquet((folder / "waiting").path)
-        (folder / "inbox").make()
-        return spark.readStream.schema(rows.schema).parquet((folder / "inbox").path, recursiveFileLookup=True)
-
-    streams = concurrently(spark, *(partial(deal, rows, folder) for rows, folder in zip(tables, folders)))
-    for delivery in (f"delivery={number}" for number in range(deliveries)):
-        for folder in folders:
-            if (folder / "waiting").find(delivery):
-                (folder / "waiting" / delivery).move_to(folder / "inbox" / delivery)
+    files = [len(read_table(spark, data_dir, table).inputFiles()) for table in tables]
+    if min(files) >= batches:
+        await_all(
+            start(*(stream_table(spark, data_dir, table, count // batches) for table, count in zip(tables, files)))
+        )
+    else:
+        _replay_in_deliveries(spark, data_dir, tables, start, batches)
+
+
+def _replay_in_deliveries(
+    spark: SparkSession, data_dir: str, tables: Sequence[Table], start: Start, count: int
+) -> None:
+    """The job stops after each delivery and resumes from its checkpoints, as it does under a scheduler."""
+    folder = scratch_folder(spark, "replay")
+    inbox = folder / "inbox"
+
+    def deal(table: Table) -> DataFrame:
+        dealt = read_table(spark, data_dir, table).selectExpr("*", f"int(rand(0) * {count}) AS delivery")
+        dealt.write.partitionBy("delivery").parquet((folder / table.name).path)
+        (inbox / table.file_name).make()
+        return stream_table(spark, inbox.path, table)
+
+    streams = concurrently(spark, *(partial(deal, table) for table in tables))
+    for delivery in (f"delivery={number}" for number in range(count)):
+        for table in tables:
+            if (folder / table.name).find(delivery):
+                (folder / table.name / delivery).move_to(inbox / table.file_name / delivery)
         await_all(start(*streams))
