@@ -16,6 +16,8 @@ from topicloom.sources.warehouse import Warehouse, scratch_warehouse
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The tests run many short jobs, which the quick compiler alone gets through sooner.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # No result may depend on the session's time zone, so the tests run far from UTC.

@@ -9,6 +9,7 @@ from topicloom.operators.cosine import Band, Best
 from topicloom.operators.matching import band_sizes, match_vectors, unusable_vectors
 from topicloom.operators.taxonomy import Taxonomy
 from topicloom.plans.classify import Classifier
+from topicloom.queries.matching import top_entries_per_label
 from topicloom.reports.bands import label_changes, score_thresholds
 from topicloom.schemas import ENTRIES, ENTRY_VECTORS, TOPICS
 from topicloom.sources.tables import read_table
@@ -151,3 +152,7 @@ def test_classifying_with_a_model_cleans_once_scores_once_and_never_shuffles(spa
     taxonomy = classifier.taxonomy(read_table(spark, awkward_dir, TOPICS))
     plan = plan_of(classifier.predict(read_table(spark, awkward_dir, ENTRIES), taxonomy))
     assert plan.count("ArrowEvalPython") == 2 and plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_each_task_cuts_its_entries_per_label_before_the_shuffle(spark, awkward_dir):
+    assert "row_number(), 20, Partial" in plan_of(top_entries_per_label(spark, awkward_dir))

@@ -2,6 +2,7 @@
 
 import json
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -31,9 +32,27 @@ FIXED_RESULTS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts the selected comparisons side by side: small queries spend most of their time waiting."""
+
+    def compare(query, sql, data_dir):
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    selected = [item for item in request.session.items if item.function is test_result_equals_its_sql]
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in selected:
+        case = item.callspec.params
+        data_dir = request.getfixturevalue(case["tables"])
+        started[case["query"], case["sql"], case["tables"]] = pool.submit(compare, case["query"], case["sql"], data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), FIXED_RESULTS)
-def test_result_equals_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_result_equals_its_sql(comparisons, query, sql, tables):
+    comparisons[query, sql, tables].result()
 
 
 @pytest.mark.parametrize(

@@ -11,6 +11,7 @@ from topicloom.plans.registry import upsert_algorithm
 from topicloom.plans.vault_load import RejectedRows, VaultLoad, load_all, reconcile, whole_links
 from topicloom.plans.vault_merge import import_vault, merge_staging
 from topicloom.plans.vault_upkeep import consolidate_contents, retire_algorithm, without_algorithm
+from topicloom.queries.vault import general_topics_view, taxonomy_topics_view
 from topicloom.reports.views import GENERAL_VIEW, TAXONOMY_VIEW, skipped_lists
 from topicloom.sources.tables import read_table
 from topicloom.sources.vault import LINK_ID, read_exported_vault, read_vault
@@ -142,3 +143,10 @@ def test_consolidation_writes_a_vault_whose_links_all_reach_a_hub(exported, fold
     assert rows_of(links.drop("hub_content_id")) == rows_of(exported.links.drop("hub_content_id"))
     in_use = {*rows_of(links, "hub_content_id"), *rows_of(contents, "hub_content_id")}
     assert rows_of(hubs, "hub_content_id") == sorted(in_use)
+
+
+@pytest.mark.parametrize(
+    ("query", "view"), [(taxonomy_topics_view, TAXONOMY_VIEW), (general_topics_view, GENERAL_VIEW)]
+)
+def test_the_views_over_exported_tables_can_be_queried_by_name(spark, awkward_dir, query, view):
+    assert rows_of(query(spark, awkward_dir)) == rows_of(spark.sql(f"SELECT * FROM {view}")) != []

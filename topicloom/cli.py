@@ -16,7 +16,7 @@ from topicloom.models.embedders import FakeEmbedder, HashedWordsEmbedder, Instru
 from topicloom.operators.completion import CallPolicy
 from topicloom.operators.facts import ROUTES
 from topicloom.plans import classify, tagging
-from topicloom.plans.install import install
+from topicloom.plans.install import ensure_vault, install
 from topicloom.plans.registry import upsert_algorithm
 from topicloom.plans.vault_load import load_all
 from topicloom.plans.vault_merge import merge_staging
@@ -56,9 +56,10 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace, drop_first: bool = False) -> Warehouse:
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     warehouse = Warehouse(spark, options.namespace, options.location, options.typed_lists)
-    install(warehouse, drop_first)
+    warehouse.create(*schemas.STAGING_TABLES)
+    ensure_vault(warehouse)
     return warehouse
 
 
@@ -76,7 +77,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _install(spark: SparkSession, options: argparse.Namespace) -> None:
-    _warehouse(spark, options, options.drop_first)
+    install(Warehouse(spark, options.namespace, options.location, options.typed_lists), options.drop_first)
 
 
 def _register(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -53,7 +53,7 @@ def predict_tags(examples: DataFrame, model: DataFrame, dims: int) -> DataFrame:
     return (
         scored.withColumn("predicted_tag", F.coalesce(F.expr("get(nearest.matches, 0).label"), any_tag))
         .where("predicted_tag IS NOT NULL")
-        .selectExpr("* EXCEPT (nearest, embedding)", f"ifnull(1 / {odds}, 0) AS confidence")
+        .selectExpr("* EXCEPT (nearest, embedding)", f"ifnull(try_divide(1, {odds}), 0) AS confidence")
     )
 
 

@@ -14,7 +14,7 @@ from topicloom.operators.cosine import Band
 from topicloom.operators.entries import clean_entries
 from topicloom.operators.skew import use_all_cores
 from topicloom.session import task_count
-from topicloom.sources.folders import scratch_folder
+from topicloom.sources.folders import with_known_size
 
 
 def _entry_texts(entries: DataFrame) -> DataFrame:
@@ -46,11 +46,13 @@ def _weighted_terms(texts: DataFrame, weights: DataFrame, key: str) -> DataFrame
 
 
 def match_by_word_weights(entries: DataFrame, topics: DataFrame, weights: DataFrame, band: Band = Band()) -> DataFrame:
-    """The labels in each entry's band, with their best ``score``. Texts without words take no part."""
+    """The labels in each entry's band, with their best ``score``. Texts without words take no part.
+
+    Pass ``weights`` as a stored table: Spark then broadcasts a small vocabulary and splits the common words of a large.
+    """
     topics = topics.select("topic_id", topic_label("topic").alias("label"), F.expr("topic AS text"))
     topic_count = topics.where(F.size(words("text")) > 0).selectExpr("count(*)").scalar()
-    # Stored tables have a known size, so Spark broadcasts them if they are small and splits common words if not.
-    postings = scratch_folder(entries.sparkSession, "topic_words").store(
+    postings = with_known_size(
         _weighted_terms(topics, weights, "topic_id")
         .selectExpr("*", "weight / sqrt(sum(weight * weight) OVER (PARTITION BY topic_id)) AS factor")
         .groupBy("word")

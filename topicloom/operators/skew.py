@@ -21,10 +21,15 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """The hashes of the most common values of ``key``, as far as they have enough rows to be worth splitting."""
-    counts = rows.groupBy(F.xxhash64(key)).count().where(f"count >= {MIN_HOT_ROWS}")
-    return [key_hash for key_hash, _ in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+def hot_keys(rows: DataFrame, key: str, counted_as: str | None = None) -> list[int]:
+    """The hashes of the most common values of ``key``, as far as they have enough rows to be worth splitting.
+
+    If ``rows`` is already grouped by the key, ``counted_as`` is the expression that gives each group's size.
+    """
+    hashed = F.xxhash64(key)
+    counts = rows.select(hashed, F.expr(counted_as).alias("count")) if counted_as else rows.groupBy(hashed).count()
+    hottest = counts.where(f"count >= {MIN_HOT_ROWS}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return [key_hash for key_hash, _ in hottest]
 
 
 def salted_join(

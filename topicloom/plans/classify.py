@@ -75,7 +75,9 @@ class Classifier:
 
     def stage(self, warehouse: Warehouse, entries: DataFrame, taxonomy: Taxonomy, run_id: str) -> None:
         """Append the predictions for ``entries`` to scored staging as the run ``run_id``."""
-        rows = self.predict(use_all_cores(entries), taxonomy).withColumn("created_at", F.current_date())
+        if not isinstance(self.model, RecordedVectors):
+            entries = use_all_cores(entries)
+        rows = self.predict(entries, taxonomy).withColumn("created_at", F.current_date())
         warehouse.append(SCORED_STAGING, rows if warehouse.typed_lists else as_text(rows, self.lists), run_id=run_id)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from topicloom.operators.facts import GENERAL_ROUTE, SCORED_ROUTE
 from topicloom.plans.classify import Classifier, classify_entries
-from topicloom.plans.install import install
+from topicloom.plans.install import ensure_vault
 from topicloom.plans.registry import ensure_registered
 from topicloom.plans.tagging import RAW_TITLES_JSON, LanguageModel, RecordedCompletions, TagFormat, tag_titles
 from topicloom.plans.vault_load import VaultLoad
@@ -22,8 +22,8 @@ def classify_into_vault(
     run_id: str,
     newest: int | None = None,
 ) -> None:
-    """Install the warehouse, register the model, classify into scored staging and load that run into the vault."""
-    install(warehouse)
+    """Create what is absent, register the model, classify into scored staging and load that run into the vault."""
+    ensure_vault(warehouse)
     staged, _ = concurrently(
         warehouse.spark,
         lambda: classify_entries(warehouse, entries, topics, classifier, run_id, newest),
@@ -40,8 +40,8 @@ def tag_into_vault(
     form: TagFormat = RAW_TITLES_JSON,
     newest: int | None = None,
 ) -> None:
-    """Install the warehouse, register the model, tag titles into general staging and load that run into the vault."""
-    install(warehouse)
+    """Create what is absent, register the model, tag titles into general staging and load that run into the vault."""
+    ensure_vault(warehouse)
     staged, _ = concurrently(
         warehouse.spark,
         lambda: tag_titles(warehouse, entries, model, run_id, form, newest),

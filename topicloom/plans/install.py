@@ -12,24 +12,30 @@ from topicloom.session import concurrently
 from topicloom.sources.warehouse import Warehouse, sql_literal
 
 
-def create_vault(warehouse: Warehouse) -> None:
-    """Create the eleven vault tables where they are absent, and define both views."""
-    warehouse.create(*VAULT_TABLES)
-    views = view_definitions(warehouse).items()
-    concurrently(warehouse.spark, *(partial(warehouse.create_view, name, query) for name, query in views))
-
-
 def install(warehouse: Warehouse, drop_first: bool = False) -> None:
-    """Create both staging tables and the vault. With ``drop_first``, start from an empty namespace."""
+    """Bring the catalog in line with the stored folders: two staging tables, eleven vault tables and two views.
+
+    With ``drop_first``, start from an empty namespace.
+    """
     if drop_first:
         warehouse.drop()
-    warehouse.create(*STAGING_TABLES)
-    create_vault(warehouse)
+    warehouse.repair(*STAGING_TABLES, *VAULT_TABLES)
+    _create_views(warehouse, view_definitions(warehouse))
+
+
+def ensure_vault(warehouse: Warehouse) -> None:
+    """Create the vault's tables and views where they are absent. This is cheap enough for the start of every load."""
+    warehouse.create(*VAULT_TABLES)
+    views = view_definitions(warehouse)
+    _create_views(warehouse, {name: query for name, query in views.items() if not warehouse.has(name)})
+
+
+def _create_views(warehouse: Warehouse, views: dict[str, str]) -> None:
+    concurrently(warehouse.spark, *(partial(warehouse.create_view, name, query) for name, query in views.items()))
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """The staging and vault tables that the catalog lists, with ``table_name``, ``key_column`` and ``row_count``."""
-    listed = {row.tableName for row in warehouse.spark.sql(f"SHOW TABLES IN `{warehouse.namespace}`").collect()}
     counts = [
         warehouse.read(table).selectExpr(
             f"'{table.name}' AS table_name",
@@ -37,6 +43,6 @@ def inventory(warehouse: Warehouse) -> DataFrame:
             "count(*) AS row_count",
         )
         for table in (*STAGING_TABLES, *VAULT_TABLES)
-        if table.name in listed
+        if warehouse.has(table.name)
     ]
     return reduce(DataFrame.union, counts)

@@ -13,7 +13,7 @@ from topicloom.operators.skew import hot_keys, salted_join
 from topicloom.plans.classify import ListFormat, as_text
 from topicloom.schemas import GENERAL_STAGING, LIST_TYPES, SCORED_ROWS, SCORED_STAGING, TITLE, VARIANTS
 from topicloom.session import concurrently
-from topicloom.sources.folders import Folder
+from topicloom.sources.folders import Folder, with_known_size
 from topicloom.sources.warehouse import Warehouse
 
 MIGRATED_STAGING = SCORED_STAGING.with_typed_lists().with_columns(unreadable_lists="int")
@@ -139,13 +139,11 @@ def normalize_general_staging(general: DataFrame, warehouse: Warehouse, run_id:
 def latest_results(scored: DataFrame) -> DataFrame:
     """The distinct rows of the latest day per title, content and model, with ``group_rows`` and ``first_day``."""
     rows = scored.select(*SCORED_ROWS.columns, digest("feed_title", "feed_content", "model_name").alias("group_key"))
-    groups = rows.groupBy("group_key").agg(
-        F.expr("count(*) AS group_rows"), F.expr("min(created_at) AS first_day"), F.expr("max(created_at) AS last_day")
-    )
+    totals = ("count(*) AS group_rows", "min(created_at) AS first_day", "max(created_at) AS last_day")
+    groups = with_known_size(rows.groupBy("group_key").agg(*map(F.expr, totals)))
+    hot = hot_keys(groups, "group_key", counted_as="group_rows")
     # Exact copies are merged before the join, because no salt can tell them apart.
-    joined = salted_join(
-        rows.distinct(), groups, "group_key", "inner", [*LIST_TYPES, "created_at"], hot_keys(rows, "group_key")
-    )
+    joined = salted_join(rows.distinct(), groups, "group_key", "inner", list(SCORED_ROWS.columns), hot)
     return joined.where("created_at >= last_day").select(*SCORED_ROWS.columns, "group_rows", "first_day")
 
 

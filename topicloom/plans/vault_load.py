@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from topicloom import schemas
 from topicloom.operators.facts import GENERAL_ROUTE, ROUTES, SCORED_ROUTE, Route, screen, staged_facts
-from topicloom.plans.install import create_vault
-from topicloom.reports.views import GENERAL_VIEW, TAXONOMY_VIEW
+from topicloom.plans.install import ensure_vault
 from topicloom.schemas import Table
 from topicloom.session import concurrently
 from topicloom.sources.folders import Folder
@@ -123,12 +122,6 @@ class VaultLoad:
         return facts.withColumns({table.key: F.expr(f"left({uuid}, 35) || '{digit}'") for digit, table in tables})
 
 
-def ensure_vault(warehouse: Warehouse) -> None:
-    """Create the vault unless its views, which are made last, are in the catalog."""
-    if not (warehouse.has(TAXONOMY_VIEW) and warehouse.has(GENERAL_VIEW)):
-        create_vault(warehouse)
-
-
 def load_all(warehouse: Warehouse, scored: DataFrame, general: DataFrame, load_id: str, strict: bool = False) -> None:
     """Run the scored load and then the general load. Retrying a ``load_id`` adds nothing; a new one appends again."""
     ensure_vault(warehouse)

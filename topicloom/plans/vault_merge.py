@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from topicloom import schemas
 from topicloom.functions.keys import digest, hex_digest
 from topicloom.operators.facts import FACT_COLUMNS, Route, staged_facts
+from topicloom.plans.install import ensure_vault
 from topicloom.plans.registry import upsert_algorithms
-from topicloom.plans.vault_load import VaultLoad, ensure_vault
+from topicloom.plans.vault_load import VaultLoad
 from topicloom.session import concurrently
 from topicloom.sources.vault import LINK_ID, Vault, read_vault
 from topicloom.sources.warehouse import Warehouse
@@ -19,10 +20,8 @@ from topicloom.sources.warehouse import Warehouse
 
 def derive_hub(key: str, *tables: DataFrame) -> DataFrame:
     """One hub row per value of ``key`` in the given tables, with the audit values of its earliest row."""
-    first, *others = (table.selectExpr(key, f"struct({', '.join(schemas.AUDIT)}) AS audit") for table in tables)
-    for other in others:
-        first = first.union(other)
-    return first.groupBy(key).agg(F.expr("min(audit) AS audit")).select(key, "audit.*")
+    mentions = reduce(DataFrame.union, (table.select(key, *schemas.AUDIT) for table in tables))
+    return mentions.groupBy(key).agg(F.min(F.struct(*schemas.AUDIT)).alias("audit")).select(key, "audit.*")
 
 
 def import_vault(warehouse: Warehouse, vault: Vault, load_id: str) -> None:

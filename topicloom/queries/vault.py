@@ -127,14 +127,16 @@ def taxonomy_topics_view(spark: SparkSession, data_dir: str) -> DataFrame:
     vault = read_exported_vault(spark, data_dir)
     report = scratch_folder(spark, "skipped_lists").set_aside(views.skipped_lists(vault))
     logger.info("The lists that aren't JSON arrays of strings are in %s", report)
-    views.taxonomy_topics(vault).createOrReplaceTempView(views.TAXONOMY_VIEW)
-    return spark.table(views.TAXONOMY_VIEW)
+    topics = views.taxonomy_topics(vault)
+    topics.createOrReplaceTempView(views.TAXONOMY_VIEW)
+    return topics
 
 
 def general_topics_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's free topics as stored, per model, also as the view ``general_topics``."""
-    views.general_topics(read_exported_vault(spark, data_dir)).createOrReplaceTempView(views.GENERAL_VIEW)
-    return spark.table(views.GENERAL_VIEW)
+    topics = views.general_topics(read_exported_vault(spark, data_dir))
+    topics.createOrReplaceTempView(views.GENERAL_VIEW)
+    return topics
 
 
 def vault_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from topicloom import schemas
 from topicloom.functions.keys import digest
 from topicloom.functions.lists import JSON_STRINGS, json_numbers_by_position, json_strings
 from topicloom.operators.facts import with_registration
-from topicloom.operators.skew import salted_join
+from topicloom.operators.skew import hot_keys, salted_join
+from topicloom.sources.folders import with_known_size
 from topicloom.sources.vault import LINK_ID, Vault
 
 _RESULT = ("text_key", "content_type", "algorithm")
@@ -176,7 +177,7 @@ def _broken_connections(vault: Vault) -> DataFrame:
             for table, rows in ((schemas.LINKS, vault.links), satellite)
         ),
     )
-    faulty = (
+    faulty = with_known_size(
         ends.groupBy("connection")
         .agg(F.expr("count_if(is_link) AS links"), F.expr("count_if(NOT is_link) AS satellites"))
         .where("links = 0 OR satellites != 1")
@@ -186,6 +187,7 @@ def _broken_connections(vault: Vault) -> DataFrame:
         array(if(satellites = 0, if_missing, NULL)),
         array(if(links = 0, 'orphan', NULL), if(satellites > 1, 'multiple', NULL))
     )"""
-    return salted_join(ends, faulty, "connection", "inner", ["row_id"]).selectExpr(
+    hot = hot_keys(faulty, "connection", counted_as="links + satellites")
+    return salted_join(ends, faulty, "connection", "inner", ["row_id"], hot).selectExpr(
         "table_name", "row_id", f"explode(array_compact({problems})) AS problem"
     )

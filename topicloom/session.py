@@ -34,12 +34,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``. Only local mode may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="topicloom-")
     if context.getCheckpointDir() is None:

@@ -85,3 +85,8 @@ class Folder:
 def scratch_folder(spark: SparkSession, name: str) -> Folder:
     """A folder that no other run uses, inside the session's shared folder."""
     return Folder(spark, shared_folder(spark)) / f"topicloom-{name}-{uuid.uuid4().hex}"
+
+
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` in a scratch folder. Spark then knows their size, and broadcasts them in a join if it is small."""
+    return scratch_folder(rows.sparkSession, "lookup").store(rows)

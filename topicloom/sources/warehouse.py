@@ -74,11 +74,13 @@ class Warehouse:
 
     def create(self, *tables: Table) -> None:
         """Put absent tables into the catalog, with whatever is already stored for them."""
-        concurrently(self.spark, *(partial(self._create, table) for table in tables))
+        self.repair(*(table for table in tables if not self.has(table.name)))
 
-    def _create(self, table: Table) -> None:
-        if self.has(table.name):
-            return
+    def repair(self, *tables: Table) -> None:
+        """Like ``create``, but tables that exist also get the stored partitions that the catalog lacks."""
+        concurrently(self.spark, *(partial(self._repair, table) for table in tables))
+
+    def _repair(self, table: Table) -> None:
         partitions = ", ".join(f"{name} string" for name in table.partitions)
         layout = f"PARTITIONED BY ({partitions})" if partitions else ""
         self.spark.sql(

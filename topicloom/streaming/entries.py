@@ -11,7 +11,7 @@ from topicloom.operators.taxonomy import Taxonomy
 from topicloom.plans.classify import Classifier
 from topicloom.plans.tagging import CLEAN_TITLES_JSON, LanguageModel, ask_titles, stage_answers
 from topicloom.schemas import GENERAL_STAGING, SCORED_STAGING
-from topicloom.session import checkpointed
+from topicloom.sources.folders import with_known_size
 from topicloom.sources.warehouse import Warehouse
 from topicloom.streaming.runner import batch_run_id, start
 
@@ -47,9 +47,11 @@ def tag_new_titles_stream(
     def stage(batch: DataFrame, batch_id: int) -> None:
         run_id = batch_run_id(name, batch_id)
         # The state store commits only if the batch is computed, even when a replay finds its answers stored.
-        titles = checkpointed(batch)
+        titles = with_known_size(batch)
         from_others = (F.col("model_name") == model.name) & ~F.col("run_id").startswith(f"{name}.")
-        new = titles.join(warehouse.read(GENERAL_STAGING).where(from_others), "feed_title", "left_anti")
+        # Looking the batch up first lets Spark scan staging without shuffling it.
+        staged = warehouse.read(GENERAL_STAGING).where(from_others).join(titles, "feed_title", "left_semi")
+        new = titles.join(staged, "feed_title", "left_anti")
         answers = ask_titles(warehouse, new, model, run_id, CLEAN_TITLES_JSON)
         stage_answers(warehouse, answers, model.name, run_id, CLEAN_TITLES_JSON)
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import threading
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from topicloom.session import is_local
 from topicloom.sources.warehouse import Warehouse
 
 # State grows with the data, so it is kept on disk rather than on the heap, unless the session says otherwise.
@@ -17,6 +21,7 @@ _STATE_SETTINGS = {
     # Counting the rows of the state costs a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None = None) -> StreamingQuery:
@@ -24,16 +29,27 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
 
     The checkpoint lives in the warehouse under the stream's ``name``, so that progress and results can't part ways.
     """
-    conf = warehouse.spark.conf
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-    try:
-        for key in unset:
-            conf.set(key, _STATE_SETTINGS[key])
+    with _state_defaults(warehouse.spark):
         return writer.start(checkpointLocation=(warehouse.folder / "checkpoints" / name).path)
-    finally:
-        for key in unset:
-            conf.unset(key)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are lent only for that moment."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition gets a state store of its own, and Spark's default of 200 is meant for clusters.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def batch_run_id(name: str, batch_id: int) -> str:
@@ -46,8 +62,9 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
     started: list[StreamingQuery] = []
     try:
         started.extend(queries)
-        for query in started:
-            query.awaitTermination()
+        running = started
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in started:
             query.stop()

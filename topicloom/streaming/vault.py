@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicloom.operators.facts import Route
+from topicloom.plans.install import ensure_vault
 from topicloom.plans.registry import screen_calls, upsert_algorithms
-from topicloom.plans.vault_load import VaultLoad, ensure_vault
+from topicloom.plans.vault_load import VaultLoad
 from topicloom.schemas import ALGORITHM, ALGORITHM_CALLS
 from topicloom.session import concurrently
 from topicloom.sources.warehouse import Warehouse
