@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("topicloom-tests", "local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("topicloom-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

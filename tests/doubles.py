@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+from pyspark import TaskContext
+
 from tests.awkward_tables import arrow_table
 from topicloom.models.completers import CallFailed, EchoCompleter
 from topicloom.models.embedders import DigestEmbedder
@@ -132,3 +134,14 @@ def reopened(warehouse):
 
 def count(warehouse, name):
     return warehouse.spark.table(warehouse.name(name)).count()
+
+
+def losing_first_attempts(rows):
+    """The same rows, but every task dies at their end the first time it runs."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost by the test")
+
+    return rows.mapInArrow(pass_on, rows.schema)

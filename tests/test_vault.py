@@ -2,16 +2,17 @@
 
 import pytest
 
-from tests.doubles import count, frame, general_row, reopened, scored_row
+from tests.doubles import count, frame, general_row, losing_first_attempts, reopened, scored_row
 from tests.results import plan_of, rows_of
 from topicloom import schemas
 from topicloom.operators.facts import GENERAL_ROUTE, MAX_LISTED_MODELS, SCORED_ROUTE, screen, staged_facts
 from topicloom.plans.job_runs import record_jobs
 from topicloom.plans.registry import upsert_algorithm
-from topicloom.plans.vault_load import RejectedRows, VaultLoad, load_all, reconcile, whole_links
+from topicloom.plans.vault_load import RejectedRows, VaultLoad, load_all
 from topicloom.plans.vault_merge import import_vault, merge_staging
 from topicloom.plans.vault_upkeep import consolidate_contents, retire_algorithm, without_algorithm
 from topicloom.queries.vault import general_topics_view, taxonomy_topics_view
+from topicloom.reports.loads import reconcile, whole_links
 from topicloom.reports.views import GENERAL_VIEW, TAXONOMY_VIEW, skipped_lists
 from topicloom.sources.tables import read_table
 from topicloom.sources.vault import LINK_ID, read_exported_vault, read_vault
@@ -77,6 +78,12 @@ def test_a_stopped_load_is_invisible_and_resumes_with_its_keys(registered, score
     assert rows_of(whole_links(restarted, SCORED_ROUTE), *schemas.LINK.columns) == written and len(written) == 6
 
 
+def test_tasks_that_die_while_writing_leave_no_doubled_or_mismatched_keys(spark, registered):
+    staged = frame(spark, schemas.GENERAL_ROWS, *[general_row()] * 25_000).coalesce(2)
+    VaultLoad(registered, GENERAL_ROUTE, "one").run(losing_first_attempts(staged))
+    assert whole_links(registered, GENERAL_ROUTE).count() == count(registered, schemas.SAT_CONTENT.name) == 25_000
+
+
 @pytest.mark.parametrize("other_models", [0, MAX_LISTED_MODELS])
 def test_screening_is_the_same_for_short_and_long_registries(spark, scored, other_models):
     registry = spark.range(other_models + 1).selectExpr("if(id = 0, 'm', string(id)) AS algorithm_id")

@@ -17,6 +17,7 @@ from topicloom.operators.cosine import Band, TopicBlock, VectorBlock, true_cells
 
 _TRAINING_PASSES = 10
 _ROWS_PER_STEP = 4096
+_SCORES_PER_BATCH = 1 << 24
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,9 +52,11 @@ class IndexedTopicBlock(TopicBlock):
         homes = index.homes(self.topics.units)
         self.index = index
         self.members = {cell: np.flatnonzero(homes == cell) for cell in np.unique(homes)}
-        self.batch_rows = min(self.batch_rows * len(index.centres), _ROWS_PER_STEP)
+        # Large batches give every cell enough visitors for a matrix product to pay off.
+        visited_topics = math.ceil(len(topics) * (index.near + index.far) / len(index.centres))
+        self.batch_rows = min(max(_SCORES_PER_BATCH // visited_topics, 1), _ROWS_PER_STEP)
 
-    def shortlist(self, vectors: VectorBlock) -> tuple[np.ndarray, np.ndarray]:
+    def shortlist(self, vectors: VectorBlock, thresholds: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         visitors = np.zeros((len(self.index.centres), len(vectors.units)), bool)
         np.put_along_axis(visitors, self.index.visits(vectors.units).T, True, axis=0)
         # A vector whose cells are all empty visits every cell instead.
@@ -68,7 +71,7 @@ class IndexedTopicBlock(TopicBlock):
             high[rows] = np.maximum(high[rows], rough.max(axis=0))
             visited.append((rows, columns, rough))
 
-        floor = self.selection.threshold(low, high) - vectors.slack
+        floor = (self.selection.threshold(low, high) if thresholds is None else thresholds) - vectors.slack
         pairs = []
         for rows, columns, rough in visited:
             topic, vector = true_cells((rough >= floor[rows]) | (rough <= low[rows]))

@@ -24,7 +24,6 @@ SCORES_TYPE = (
 
 # Intermediate matrices are kept to about this many values, so that they stay in the processor's cache.
 _WORKING_VALUES = 1 << 19
-_LOWEST_COSINE = -1.000001
 
 
 @dataclass(frozen=True)
@@ -93,26 +92,24 @@ def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class TopicBlock:
-    """A non-empty table of ``topic_id``, ``label`` and usable ``topic_emb``, ready to score vectors.
+    """A non-empty table of ``topic_id``, ``label`` and usable ``topic_emb``, ready to score vectors."""
 
-    A ``partial`` block is only a part of its taxonomy. It can't know a vector's lowest score, so it keeps every
-    topic that could still be in the band if that score were -1.
-    """
-
-    def __init__(self, topics: pa.Table, dims: int, selection: Selection, partial: bool = False):
+    def __init__(self, topics: pa.Table, dims: int, selection: Selection):
         topics = topics.sort_by("topic_id")
         self.ids = topics["topic_id"].combine_chunks()
         self.labels = topics["label"].combine_chunks()
         self.label_codes = np.asarray(self.labels.dictionary_encode().indices)
         self.topics = VectorBlock(vector_matrix(topics["topic_emb"], dims))
         self.selection = selection
-        self.partial = partial
         self.batch_rows = max(_WORKING_VALUES // max(len(topics), dims), 32)
 
-    def score(self, matrix: np.ndarray) -> pa.StructArray:
-        """One ``SCORES_TYPE`` value per row, null for unusable rows. Matches are ordered by score, then topic."""
+    def score(self, matrix: np.ndarray, thresholds: np.ndarray | None = None) -> pa.StructArray:
+        """One ``SCORES_TYPE`` value per row, null for unusable rows. Matches are ordered by score, then topic.
+
+        A block that is only a part of its taxonomy can't work out a band, and is given the usable rows' ``thresholds``.
+        """
         vectors = VectorBlock(matrix)
-        rows, columns = self.shortlist(vectors)
+        rows, columns = self.shortlist(vectors, thresholds)
         scores = vectors.cosines(rows, self.topics, columns)
         # The sorts are stable, so equal scores stay in topic order. Short integers sort in linear time.
         order = np.argsort(-scores, kind="stable")
@@ -125,7 +122,8 @@ class TopicBlock:
         if isinstance(self.selection, Best):
             kept = np.flatnonzero(np.arange(len(rows)) - starts[rows] < self.selection.count)
         else:
-            kept = np.flatnonzero(scores > self._threshold(low, high)[rows])
+            thresholds = self.selection.threshold(low, high) if thresholds is None else thresholds
+            kept = np.flatnonzero(scores > thresholds[rows])
             if self.selection.distinct_labels:
                 row_labels = rows[kept] * len(self.ids) + self.label_codes[columns[kept]]
                 kept = kept[np.sort(np.unique(row_labels, return_index=True)[1])]
@@ -143,21 +141,25 @@ class TopicBlock:
     def count_labels(self, matrix: np.ndarray, bands: Sequence[Band]) -> pa.ListArray:
         """Each row's number of distinct labels in each of several bands; null for unusable rows."""
         vectors = VectorBlock(matrix)
-        scores = self.topics.values @ vectors.values.T
-        scores /= np.outer(self.topics.lengths, vectors.lengths)
-        low, high = scores.min(axis=0), scores.max(axis=0)
-        best = np.full((self.label_codes.max() + 1, len(low)), -np.inf)
-        for label, topic_scores in zip(self.label_codes, scores):
-            np.maximum(best[label], topic_scores, out=best[label])
-        counts = [(best > band.threshold(low, high)).sum(axis=0, dtype=np.int32) for band in bands]
-        return with_nulls(list_array(np.stack(counts, axis=1)), vectors.usable)
-
-    def shortlist(self, vectors: VectorBlock) -> tuple[np.ndarray, np.ndarray]:
+        scores = vectors.values @ self.topics.values.T
+        scores /= np.outer(vectors.lengths, self.topics.lengths)
+        low, high = scores.min(axis=1), scores.max(axis=1)
+        thresholds = np.stack([band.threshold(low, high) for band in bands])
+        rows, columns = true_cells(scores > thresholds.min(axis=0)[:, None])
+        # Each label's best score is gathered in a cell of its own.
+        best = np.full(scores.size, -np.inf)
+        np.maximum.at(best, rows * len(self.ids) + self.label_codes[columns], scores[rows, columns])
+        cells = np.flatnonzero(best > -np.inf)
+        rows, best = cells // len(self.ids), best[cells]
+        counts = [np.bincount(rows[best > limits[rows]], minlength=len(low)) for limits in thresholds]
+        return with_nulls(list_array(np.stack(counts, axis=1, dtype=np.int32)), vectors.usable)
+
+    def shortlist(self, vectors: VectorBlock, thresholds: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """The (vector, topic) pairs, in that order, that may be selected or that hold a vector's lowest score."""
         rough = vectors.units @ self.topics.units.T
         low, high = rough.min(axis=1), rough.max(axis=1)
         if isinstance(self.selection, Band):
-            floor = self._threshold(low, high)
+            floor = self.selection.threshold(low, high) if thresholds is None else thresholds.astype(np.float32)
         else:
             count = min(self.selection.count, len(self.ids))
             floor = high if count == 1 else np.partition(rough, -count, axis=1)[:, -count]
@@ -175,6 +177,3 @@ class TopicBlock:
             products = vectors.values[unclear] @ self.topics.values[columns].T
             lowest[unclear] = columns[(products / self.topics.lengths[columns]).argmin(axis=1)]
         return lowest
-
-    def _threshold(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        return self.selection.threshold(_LOWEST_COSINE if self.partial else low, high)

@@ -9,20 +9,18 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.vectors import is_usable, vector_problem
 from topicloom.models.embedders import Embedder
-from topicloom.operators.batches import list_array, sliced, vector_matrix
-from topicloom.operators.cells import CellIndex, IndexedTopicBlock
-from topicloom.operators.cosine import SCORES_TYPE, Band, Best, Selection, TopicBlock, VectorBlock
+from topicloom.operators.batches import sliced, vector_matrix
+from topicloom.operators.cells import IndexedTopicBlock
+from topicloom.operators.cosine import SCORES_TYPE, Band, Selection, TopicBlock
 from topicloom.operators.embedding import embed_batch, embedding
 from topicloom.operators.taxonomy import Taxonomy
-from topicloom.operators.tiles import map_tiles
-from topicloom.session import checkpointed
+from topicloom.operators.tiled_matching import with_tiled_scores
 
 
 def score_columns(
@@ -47,7 +45,7 @@ def score_columns(
         scores = _broadcast_scores(columns, taxonomy, selection, model)
         return rows.withColumn("_scores", scores).select(*rows.columns, "_scores.*")
     for name, column in columns.items():
-        rows = _with_tiled_scores(rows, name, embedding(column, model) if model else column, taxonomy, selection)
+        rows = with_tiled_scores(rows, name, embedding(column, model) if model else column, taxonomy, selection)
     return rows
 
 
@@ -121,62 +119,3 @@ def _broadcast_scores(
     result_type = f"struct<{', '.join(f'{name}: {SCORES_TYPE}' for name in names)}>"
     inputs = F.struct(*(column.alias(name) for name, column in columns.items()))
     return F.arrow_udf(score_topics, result_type).asNondeterministic()(inputs)
-
-
-def _with_tiled_scores(rows: DataFrame, name: str, vector: Column, taxonomy: Taxonomy, selection: Selection):
-    """Score against a taxonomy that is too large to broadcast: per tile first, then merged per row."""
-    dims, index = taxonomy.dims, taxonomy.index
-
-    def score_tile(vectors: pa.Table, topics: pa.Table) -> pa.Table:
-        if not len(vectors) or not len(topics):
-            return pa.table({})
-        is_far = topics["cell"][0].as_py() < 0
-        block = TopicBlock(topics, dims, Best(1) if is_far else selection, partial=True)
-        scores = [block.score(vector_matrix(part["_vector"], dims)) for part in vectors.to_batches(block.batch_rows)]
-        return pa.table({"_row": vectors["_row"], "part": pa.chunked_array(scores)})
-
-    numbered = checkpointed(rows.withColumn("_vector", vector).withColumn("_row", F.monotonically_increasing_id()))
-    vectors = numbered.select("_row", "_vector").where(is_usable("_vector", dims))
-    if index:
-        vectors = vectors.withColumn("cell", F.explode(_cells("_vector", dims, index, visiting=True)))
-        topics = taxonomy.topics.withColumn("cell", F.explode(_cells("topic_emb", dims, index, visiting=False)))
-    else:
-        vectors, topics = (side.withColumn("cell", F.lit(0)) for side in (vectors, taxonomy.topics))
-
-    parts = map_tiles(
-        vectors, "_row", topics, "topic_id", taxonomy.tile_rows, score_tile, f"_row bigint, part {SCORES_TYPE}"
-    )
-    merged = parts.groupBy("_row").agg(
-        F.expr("max(part.length) AS length"),
-        F.expr("min(part.min_score) AS min_score"),
-        F.expr("max(part.max_score) AS max_score"),
-        F.expr("sort_array(transform(flatten(collect_list(part.matches)), m -> (-m.score, m.topic_id, m))).m AS found"),
-    )
-    scores = F.struct("length", "min_score", "max_score", _select(F.col("found"), selection).alias("matches"))
-    return numbered.join(merged.select("_row", scores.alias(name)), "_row", "left").drop("_row", "_vector")
-
-
-def _select(ranked: Column, selection: Selection) -> Column:
-    if isinstance(selection, Best):
-        return F.slice(ranked, 1, selection.count)
-    threshold = selection.threshold(F.col("min_score"), F.col("max_score"))
-    if not selection.distinct_labels:
-        return F.filter(ranked, lambda match: match["score"] > threshold)
-    return F.filter(
-        ranked,
-        lambda match, place: (match["score"] > threshold) & (F.array_position(ranked["label"], match["label"]) > place),
-    )
-
-
-def _cells(vector: str, dims: int, index: CellIndex, visiting: bool) -> Column:
-    """The cells that a usable vector visits or that a topic lives in. ``~cell`` is that cell when seen from afar."""
-
-    def find_cells(vectors: pa.Array) -> pa.Array:
-        units = VectorBlock(vector_matrix(vectors, dims)).units
-        if visiting:
-            near, far = np.hsplit(index.visits(units), [index.near])
-        else:
-            near = far = index.homes(units)[:, None]
-        return list_array(np.hstack([near, ~far]).astype(np.int32))
-
-    return F.arrow_udf(find_cells, "array<int>").asNondeterministic()(vector)

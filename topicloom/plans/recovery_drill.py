@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from topicloom.operators.facts import Route, staged_facts
 from topicloom.plans.install import ensure_vault
-from topicloom.plans.vault_load import VaultLoad, whole_links
+from topicloom.plans.vault_load import VaultLoad
+from topicloom.reports.loads import whole_links
 from topicloom.session import checkpointed, concurrently
 from topicloom.sources.warehouse import Warehouse, sql_literal
 

@@ -10,13 +10,13 @@ an unfinished load is invisible.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom import schemas
-from topicloom.operators.facts import GENERAL_ROUTE, ROUTES, SCORED_ROUTE, Route, screen, staged_facts
+from topicloom.operators.facts import GENERAL_ROUTE, SCORED_ROUTE, Route, screen, staged_facts
 from topicloom.plans.install import ensure_vault
 from topicloom.schemas import Table
 from topicloom.session import concurrently
@@ -27,14 +27,6 @@ _JOURNAL = schemas.SAT_CONTENT.with_columns(
     algorithm="string", classification="string", scores="string", staged_rows="bigint"
 )
 
-# The columns that refer to another table's key.
-_PARENTS = {
-    "hub_content_id": schemas.HUB_CONTENT,
-    "hub_classification_id": schemas.HUB_CLASSIFICATION,
-    schemas.LINK.key: schemas.LINK,
-    "algorithm": schemas.ALGORITHM,
-}
-
 
 class RejectedRows(ValueError):
     """A strict load met staged rows that the vault doesn't accept."""
@@ -134,60 +126,3 @@ def load_all(warehouse: Warehouse, scored: DataFrame, general: DataFrame, load_i
             load.require_acceptable(staged)
     for load, staged in loads:
         load.run(staged)
-
-
-def whole_links(warehouse: Warehouse, route: Route) -> DataFrame:
-    """The route's links that have both hubs and all three satellites, with the satellites' values."""
-
-    def values(table: Table) -> DataFrame:
-        return warehouse.read(table).drop(*schemas.AUDIT, *table.partitions)
-
-    return (
-        warehouse.read(schemas.LINK)
-        .join(values(route.link_satellite), schemas.LINK.key)
-        .join(values(schemas.HUB_CLASSIFICATION), "hub_classification_id")
-        .join(values(schemas.SAT_CLASSIFICATION), "hub_classification_id")
-        .join(values(schemas.HUB_CONTENT), "hub_content_id")
-        .join(values(schemas.SAT_CONTENT), "hub_content_id")
-    )
-
-
-def reconcile(warehouse: Warehouse) -> DataFrame:
-    """Per loaded table and provenance: ``row_count``, ``distinct_keys`` and ``orphan_rows``, which refer to nothing."""
-    pairs = [(table, route.provenance) for route in ROUTES for table in route.tables]
-    tables = {table.name: table for table, _ in pairs}.values()
-    stored = {table.name: warehouse.read(table) for table in (*tables, schemas.ALGORITHM)}
-
-    def rows_of(table: Table, *more: str) -> DataFrame:
-        return stored[table.name].selectExpr(
-            f"'{table.name}' AS table_name", "provenance", f"{table.key} AS key", *more
-        )
-
-    pointers = [
-        rows_of(table, f"'{column}' AS target", f"{column} AS target_key")
-        for table in tables
-        for column in _PARENTS
-        if column in table.columns and column != table.key
-    ]
-    targets = [
-        stored[parent.name].selectExpr(f"'{column}' AS target", f"{parent.key} AS target_key")
-        for column, parent in _PARENTS.items()
-    ]
-    orphans = (
-        reduce(DataFrame.union, pointers)
-        .join(reduce(DataFrame.union, targets), ["target", "target_key"], "left_anti")
-        .selectExpr("table_name", "provenance", "key", "0 AS copies", "true AS orphan")
-    )
-    every_pair = ", ".join(f"('{table.name}', '{provenance}', NULL, 0, false)" for table, provenance in pairs)
-    rows = [rows_of(table, "1 AS copies", "false AS orphan") for table in tables]
-    return (
-        reduce(DataFrame.union, [*rows, orphans, warehouse.spark.sql(f"VALUES {every_pair}")])
-        .groupBy("table_name", "provenance", "key")
-        .agg(F.expr("sum(copies) AS copies"), F.expr("any(orphan) AS orphan"))
-        .groupBy("table_name", "provenance")
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("count(key) AS distinct_keys"),
-            F.expr("count_if(orphan) AS orphan_rows"),
-        )
-    )

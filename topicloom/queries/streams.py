@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from the input tables in several deliveries with a restart after each."""
+"""The streaming jobs, backfilled from the input tables in several batches."""
 
 from __future__ import annotations
 

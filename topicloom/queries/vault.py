@@ -14,11 +14,12 @@ from topicloom.plans import registry, vault_upkeep
 from topicloom.plans.install import install, inventory
 from topicloom.plans.job_runs import record_jobs
 from topicloom.plans.recovery_drill import rehearse_recovery
-from topicloom.plans.vault_load import VaultLoad, load_all, reconcile, whole_links
+from topicloom.plans.vault_load import VaultLoad, load_all
 from topicloom.plans.vault_merge import import_vault, merge_staging
 from topicloom.queries.inputs import FIRST_RUN, registered_warehouse
 from topicloom.reports import vault as vault_reports
 from topicloom.reports import views
+from topicloom.reports.loads import reconcile, whole_links
 from topicloom.schemas import ALGORITHM_CALLS, ALGORITHMS, GENERAL_ROWS, SCORED_ROWS
 from topicloom.session import concurrently
 from topicloom.sources.folders import scratch_folder
