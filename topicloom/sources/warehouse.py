@@ -81,11 +81,13 @@ class Warehouse:
         concurrently(self.spark, *(partial(self._repair, table) for table in tables))
 
     def _repair(self, table: Table) -> None:
+        folder = self.folder / table.name
+        folder.make()
         partitions = ", ".join(f"{name} string" for name in table.partitions)
         layout = f"PARTITIONED BY ({partitions})" if partitions else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table.name)} ({self._shaped(table).ddl}) USING parquet "
-            f"{layout} LOCATION {sql_literal((self.folder / table.name).path)}"
+            f"{layout} LOCATION {sql_literal(folder.path)}"
         )
         self._attach(table, self.stored(table))
 
