@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from datetime import datetime
+from importlib import import_module
 from io import StringIO
 from pathlib import Path
 
@@ -22,6 +23,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_of(query: Callable) -> str | None:
+    """The SQL that states a query's whole result, if there is any."""
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def _order(value):
     if isinstance(value, (list, tuple)):
         return (1, [_order(part) for part in value])

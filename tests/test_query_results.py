@@ -3,11 +3,10 @@
 import json
 from bisect import bisect_left, bisect_right
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 
 import pytest
 
-from tests.results import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.results import assert_matches_sql, assert_rows, rows_of, run_sql, sql_of
 from topicloom.cli import named_queries
 from topicloom.functions.lists import FLAT_DELETED, FLAT_PLACEHOLDER
 from topicloom.queries import (
@@ -25,11 +24,7 @@ from topicloom.queries import (
 from topicloom.schemas import LIST_TYPES, TITLE, VARIANTS
 from topicloom.sources.vault import LINK_ID
 
-FIXED_RESULTS = [
-    pytest.param(query, sql, id=name)
-    for name, query in named_queries().items()
-    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-]
+FIXED_RESULTS = [pytest.param(query, sql, id=name) for name, query in named_queries().items() if (sql := sql_of(query))]
 
 
 @pytest.fixture(scope="module")

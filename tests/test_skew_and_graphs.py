@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.doubles import frame, scored_row
-from tests.results import assert_rows, rows_of
+from tests.results import assert_matches_sql, assert_rows, rows_of, sql_of
+from topicloom.cli import named_queries
+from topicloom.operators import skew
 from topicloom.operators.components import component_roots
 from topicloom.operators.pairs import member_pairs
 from topicloom.operators.skew import hot_keys, salted_join
@@ -40,6 +42,24 @@ def test_a_salted_join_spreads_hot_and_null_keys_and_changes_no_row(spark, how):
     assert tasks.count() >= 6
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "audit_vault_integrity",
+        "compact_staging_reruns",
+        "completion_usage",
+        "consolidate_vault_contents",
+        "enrich_entries_with_topics",
+        "map_free_topics_to_labels",
+        "retire_algorithm",
+    ],
+)
+def test_results_are_the_same_when_nearly_every_key_is_salted(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    query = named_queries()[name]
+    assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+
+
 def test_tiles_pair_each_two_members_exactly_once(spark):
     sets = [list(range(size)) for size in (0, 1, 2, 3, 4, 10)]
     pairs = member_pairs(

@@ -118,6 +118,6 @@ def listed_topics(completions: DataFrame) -> DataFrame:
     )
 
 
-def free_topic_lists(completions: DataFrame) -> DataFrame:
-    """One row per answered call with its distinct lower-cased ``topics``, possibly none."""
-    return _first_choices(completions).select(free_topics("answer").alias("topics"))
+def free_topic_lists(completions: DataFrame, *keep: str) -> DataFrame:
+    """One row per answered call with its distinct lower-cased ``topics``, possibly none, and the ``keep`` columns."""
+    return _first_choices(completions, *keep).select(free_topics("answer").alias("topics"), *keep)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom import schemas
+from topicloom.functions.text import strip_white_space
 from topicloom.operators.skew import salted_join
 from topicloom.schemas import Table, Variant
 
@@ -62,6 +63,19 @@ def with_registration(rows: DataFrame, algorithms: DataFrame, model: str = "mode
     return marked.selectExpr(*rows.columns, "ifnull(registered, false) AS registered")
 
 
+def respell_models(staged: DataFrame, algorithms: DataFrame) -> DataFrame:
+    """Replace each ``model_name`` that differs from exactly one registered id only in case or outer white space."""
+
+    def loosely(name: str) -> Column:
+        return F.lower(strip_white_space(name)).alias("spelling")
+
+    unambiguous = algorithms.groupBy(loosely("algorithm_id")).agg(
+        F.expr("if(count(*) = 1, min(algorithm_id), NULL) AS id")
+    )
+    matched = salted_join(staged.select("*", loosely("model_name")), unambiguous, "spelling", "left", staged.columns)
+    return matched.withColumn("model_name", F.coalesce("id", "model_name")).select(*staged.columns)
+
+
 def screen(staged: DataFrame, algorithms: DataFrame, route: Route) -> tuple[DataFrame, DataFrame]:
     """Split staged rows into those that the vault accepts and the rest, which get a ``reason``."""
     missing = " ".join(f"WHEN {name} IS NULL THEN 'missing {name}'" for name in route.required)

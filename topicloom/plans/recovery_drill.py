@@ -54,10 +54,7 @@ def rehearse_recovery(
     ]
     for load in loads:
         load_id = sql_literal(load.load_id)
-        one_per_staged_row = load.journal().where(f"content_type = '{route.variants[0].content_type}'")
-        tallies += [
-            spark.sql(f"VALUES ({load_id}, 'accepted_rows', 0)"),
-            one_per_staged_row.selectExpr(load_id, "'accepted_rows'", "1"),
-            load.quarantine.read("reason string").selectExpr(load_id, "'rejected_rows'", "1"),
-        ]
+        measure = "if(outcome = 'loaded', 'accepted_rows', 'rejected_rows')"
+        even_if_empty = spark.sql(f"VALUES ({load_id}, 'accepted_rows', 0)")
+        tallies += [load.outcomes().selectExpr(load_id, measure, "staged_rows"), even_if_empty]
     return reduce(DataFrame.union, tallies).groupBy("load_id").pivot("measure", _MEASURES).sum("count").fillna(0)

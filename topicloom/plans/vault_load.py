@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom import schemas
-from topicloom.operators.facts import GENERAL_ROUTE, SCORED_ROUTE, Route, screen, staged_facts
+from topicloom.operators.facts import GENERAL_ROUTE, SCORED_ROUTE, Route, respell_models, screen, staged_facts
 from topicloom.plans.install import ensure_vault
 from topicloom.schemas import Table
 from topicloom.session import concurrently
@@ -104,6 +104,13 @@ class VaultLoad:
         self.write(*others)
         self.write(link_satellite)
 
+    def outcomes(self) -> DataFrame:
+        """The load's number of ``staged_rows`` per ``model_name`` and ``outcome``: ``loaded``, or why not."""
+        first_facts = self.journal().where(f"content_type = '{self.route.variants[0].content_type}'")
+        loaded = first_facts.selectExpr("algorithm AS model_name", "'loaded' AS outcome", "staged_rows")
+        rejected = self.quarantine.read("model_name string, reason string").selectExpr("*", "1")
+        return loaded.union(rejected).groupBy("model_name", "outcome").agg(F.expr("sum(staged_rows) AS staged_rows"))
+
     @property
     def _journal_folder(self) -> Folder:
         return self.warehouse.partition_folder(_JOURNAL, **self.partition)
@@ -126,3 +133,13 @@ def load_all(warehouse: Warehouse, scored: DataFrame, general: DataFrame, load_i
             load.require_acceptable(staged)
     for load, staged in loads:
         load.run(staged)
+
+
+def reload_rejected(load: VaultLoad, load_id: str) -> VaultLoad:
+    """Offer a finished load's rejected rows to the vault again, as a new load with its own quarantine.
+
+    Rows get in if their model has been registered since, or if its name was only misspelt.
+    """
+    again = VaultLoad(load.warehouse, load.route, load_id)
+    again.run(respell_models(load.quarantine.read().drop("reason"), load.warehouse.read(schemas.ALGORITHM)))
+    return again

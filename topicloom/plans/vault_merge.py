@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom import schemas
-from topicloom.functions.keys import digest, hex_digest
+from topicloom.functions.keys import digest
 from topicloom.operators.facts import FACT_COLUMNS, Route, staged_facts
 from topicloom.plans.install import ensure_vault
 from topicloom.plans.registry import upsert_algorithms
 from topicloom.plans.vault_load import VaultLoad
+from topicloom.reports.vault import combinations
 from topicloom.session import concurrently
 from topicloom.sources.vault import LINK_ID, Vault, read_vault
 from topicloom.sources.warehouse import Warehouse
@@ -50,23 +51,22 @@ def import_vault(warehouse: Warehouse, vault: Vault, load_id: str) -> None:
     concurrently(warehouse.spark, *(partial(append, *copy) for copy in last))
 
 
+def _fact_key() -> Column:
+    """A fact's digest. It is built on the text's own digest, so that the texts needn't go through any join."""
+    return digest(*("hex(text_key)" if name == "content" else name for name in FACT_COLUMNS)).alias("fact_key")
+
+
+def stated_facts(vault: Vault) -> DataFrame:
+    """The ``fact_key`` of each link with each choice of its three satellites, with the link's key and ``loaded_at``."""
+    return combinations(vault).select(LINK_ID, "loaded_at", _fact_key())
+
+
 def new_facts(facts: DataFrame, vault: Vault) -> DataFrame:
-    """The distinct facts that no whole link of the vault states, each with its number of ``staged_rows``.
-
-    Facts are compared by digest: the vault's texts are never shuffled, and the staged ones only once.
-    """
-    fact_key = digest(*("text_key" if name == "content" else name for name in FACT_COLUMNS)).alias("fact_key")
-    text_key = hex_digest("content").alias("text_key")
-    held = (
-        vault.link_algorithms.join(vault.links.drop(*schemas.AUDIT), LINK_ID)
-        .join(vault.classifications.select("hub_classification_id", "classification"), "hub_classification_id")
-        .join(vault.contents.select("hub_content_id", "content_type", text_key), "hub_content_id")
-        .select(fact_key)
-        .distinct()
-    )
+    """The distinct facts that no whole link of the vault states, each with its number of ``staged_rows``."""
+    held = stated_facts(vault).select("fact_key").distinct()
     return (
-        facts.select("*", text_key)
-        .groupBy(fact_key)
+        facts.withColumn("text_key", digest("content"))
+        .groupBy(_fact_key())
         .agg(F.expr(f"any_value(struct({', '.join(FACT_COLUMNS)})) AS fact"), F.expr("count(*) AS staged_rows"))
         .join(held, "fact_key", "left_anti")
         .select("fact.*", "staged_rows")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topicloom import schemas
 from topicloom.functions.keys import digest
 from topicloom.operators.skew import salted_join
-from topicloom.plans.vault_merge import derive_hub
+from topicloom.plans.vault_merge import derive_hub, stated_facts
 from topicloom.session import checkpointed, concurrently
 from topicloom.sources.folders import Folder
 from topicloom.sources.vault import EXPORTED_TABLES, LINK_ID, Vault
@@ -19,7 +19,27 @@ _HUB = "hub_content_id"
 
 
 def without_algorithm(vault: Vault, algorithm_id: str) -> Vault:
-    """The vault without a model, the links that only it stood behind, and the satellites of hubs left without links.
+    """The vault without a model and without everything that only this model produced."""
+    reduced = _cascade(vault, vault.link_algorithms.withColumn("deleted", F.col("algorithm") == algorithm_id))
+    return reduced._replace(algorithms=vault.algorithms.where(F.col("algorithm_id") != algorithm_id))
+
+
+def without_repeats(vault: Vault) -> Vault:
+    """The vault with only the earliest link of each fact. Links that state no fact, or several, all stay."""
+    single = checkpointed(
+        stated_facts(vault)
+        .groupBy(LINK_ID)
+        .agg(F.expr("min(struct(loaded_at, fact_key)) AS stated"), F.expr("count(*) AS facts"))
+        .where("facts = 1")
+        .select(LINK_ID, "stated.*")
+    )
+    earliest = single.groupBy("fact_key").agg(F.expr(f"min_by({LINK_ID}, (loaded_at, {LINK_ID})) AS {LINK_ID}"))
+    repeats = single.join(earliest, LINK_ID, "left_anti").selectExpr(LINK_ID, "true AS deleted")
+    return _cascade(vault, vault.link_algorithms.join(repeats, LINK_ID, "left"))
+
+
+def _cascade(vault: Vault, models: DataFrame) -> Vault:
+    """Leave out the ``deleted`` link satellite rows, links left without one, and satellites left without a link.
 
     Rows that were unconnected already are kept.
     """
@@ -28,7 +48,6 @@ def without_algorithm(vault: Vault, algorithm_id: str) -> Vault:
         """The values of ``key`` that had rows and lose them all."""
         return rows.groupBy(key).agg(F.expr("every(deleted IS TRUE) AS deleted")).where("deleted")
 
-    models = vault.link_algorithms.withColumn("deleted", F.col("algorithm") == algorithm_id)
     links = checkpointed(vault.links.join(emptied(models, LINK_ID), LINK_ID, "left"))
 
     def still_linked(satellite: DataFrame, table: schemas.Table, hub: str) -> DataFrame:
@@ -38,25 +57,30 @@ def without_algorithm(vault: Vault, algorithm_id: str) -> Vault:
         links.where("deleted IS NULL").drop("deleted"),
         still_linked(vault.contents, schemas.CONTENTS, _HUB),
         still_linked(vault.classifications, schemas.CLASSIFICATIONS, "hub_classification_id"),
-        models.where("NOT deleted").drop("deleted"),
-        vault.algorithms.where(F.col("algorithm_id") != algorithm_id),
+        models.where("deleted IS NOT TRUE").select(*schemas.LINK_ALGORITHMS.columns),
+        vault.algorithms,
     )
 
 
-def retire_algorithm(vault: Vault, algorithm_id: str, folder: Folder) -> Vault:
-    """Write the vault without a model to ``folder`` and return it as stored.
+def export_vault(vault: Vault, folder: Folder) -> Vault:
+    """Write a vault's five tables to ``folder`` and return them as stored.
 
-    The folder belongs to this one deletion: a restart writes only the tables that are still missing there.
+    The folder belongs to this one export: a restart writes only the tables that are still missing there.
     """
 
     def write(table: schemas.Table, rows: DataFrame) -> DataFrame:
         (folder / table.name).publish_once(rows)
         return (folder / table.name).read(table.ddl)
 
-    tables = zip(EXPORTED_TABLES, without_algorithm(vault, algorithm_id))
+    tables = zip(EXPORTED_TABLES, vault)
     return Vault(*concurrently(folder.spark, *(partial(write, *table) for table in tables)))
 
 
+def retire_algorithm(vault: Vault, algorithm_id: str, folder: Folder) -> Vault:
+    """Write the vault without a model to ``folder``. A restart with the same folder finishes the same deletion."""
+    return export_vault(without_algorithm(vault, algorithm_id), folder)
+
+
 def surviving_hubs(contents: DataFrame) -> DataFrame:
     """Map each ``old_hub_content_id`` to the oldest hub whose current text and type are the same as its own."""
     hubs = checkpointed(

@@ -8,8 +8,9 @@ from topicloom.models.embedders import DigestEmbedder
 from topicloom.operators import entries
 from topicloom.plans import vector_store
 from topicloom.plans.enrichment import enrich_entries
-from topicloom.queries.inputs import FIRST_RUN, recorded_vectors
-from topicloom.schemas import ENTRIES, GENERAL_ROWS, SCORED_ROWS, TOPICS
+from topicloom.queries.inputs import FIRST_RUN, RECORDED_DIMS, recorded_vectors
+from topicloom.reports import operations
+from topicloom.schemas import COMPLETIONS, ENTRIES, ENTRY_VECTORS, GENERAL_ROWS, SCORED_ROWS, TOPICS
 from topicloom.sources.folders import scratch_folder
 from topicloom.sources.tables import read_table
 from topicloom.sources.warehouse import scratch_warehouse
@@ -48,6 +49,12 @@ def embedding_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_store.embedding_backlog(read_table(spark, data_dir, ENTRIES), recorded_vectors(spark, data_dir))
 
 
+def processing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's entries waited for their first vector and their first answer, and how many still wait."""
+    tables = (read_table(spark, data_dir, table) for table in (ENTRIES, ENTRY_VECTORS, COMPLETIONS))
+    return operations.processing_delays(*tables, RECORDED_DIMS)
+
+
 def enrich_entries_with_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every entry with the labels and free topics that were last staged for its title."""
     tables = (read_table(spark, data_dir, table) for table in (ENTRIES, SCORED_ROWS, GENERAL_ROWS))

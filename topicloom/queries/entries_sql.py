@@ -1,6 +1,6 @@
 """The expected results of ``entries`` in DuckDB SQL."""
 
-from topicloom.queries.shared_sql import CLEANED, VARIANTS, digest_vectors, json_list, utc
+from topicloom.queries.shared_sql import CLEANED, VARIANTS, digest_vectors, json_list, usable, utc
 
 LATEST_ENTRIES = f"""
 SELECT entry_id, row_number() OVER (ORDER BY entries.created_at DESC NULLS FIRST, entry_id DESC)::INT AS position,
@@ -30,6 +30,21 @@ SELECT entry_id, content_type,
 FROM variants LEFT JOIN latest USING (entry_id, content_type) WHERE embed_text IS NOT NULL AND reason IS NOT NULL
 """
 
+PROCESSING_DELAYS = f"""
+WITH stages AS (
+    SELECT created_at, 'embedded' AS stage, (
+        SELECT min(embedded_at) FROM entry_vectors v WHERE v.entry_id = e.entry_id AND {usable('embedding')}
+    ) AS done_at FROM entries e
+    UNION ALL SELECT created_at, 'answered', (
+        SELECT min(requested_at) FROM completions c WHERE c.entry_id = e.entry_id AND len(choices) > 0
+    ) FROM entries e
+)
+SELECT {utc('created_at')}::DATE AS created_day, stage, count(*) AS entry_count, count(*) - count(delay) AS waiting,
+       count(*) FILTER (delay <= 3600) AS within_an_hour, avg(delay) AS mean_seconds, max(delay) AS max_seconds
+FROM (SELECT *, (epoch_us(done_at) - epoch_us(created_at)) / 1000000 AS delay FROM stages)
+WHERE created_at IS NOT NULL GROUP BY ALL
+"""
+
 EMBED_DISTINCT_TEXTS = f"""
 WITH {VARIANTS}, texts AS (
     SELECT text, md5(text) AS text_md5, count(*) AS uses

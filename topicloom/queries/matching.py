@@ -110,6 +110,12 @@ def band_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.band_accuracy_sweep(vectors, entries, recorded_taxonomy(spark, data_dir), ACCURACY_PERCENTS)
 
 
+def label_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that win over a publisher's main tag, which point to topics that overlap or are badly named."""
+    vectors, entries = read_table(spark, data_dir, ENTRY_VECTORS), read_table(spark, data_dir, ENTRIES)
+    return labels.label_confusions(vectors, entries, recorded_taxonomy(spark, data_dir))
+
+
 def topic_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole taxonomy split into categories and labels, with how often publishers use each label as a tag."""
     return labels.tagged_entries_per_topic(read_table(spark, data_dir, TOPICS), read_table(spark, data_dir, ENTRIES))

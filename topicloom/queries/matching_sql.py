@@ -120,6 +120,17 @@ SELECT *, hits / matched_labels AS label_precision, hits / true_labels AS label_
 FROM counts
 """
 
+LABEL_CONFUSIONS = f"""
+WITH {SCORES}, best AS (
+    FROM scores QUALIFY row_number() OVER (PARTITION BY vector_id ORDER BY score DESC, topic_id) = 1
+), judged AS (
+    SELECT tags[1] AS main_tag, label, score, count(*) OVER (PARTITION BY tags[1]) AS total
+    FROM best JOIN entries USING (entry_id) WHERE main_tag IN (SELECT label FROM taxonomy)
+)
+SELECT main_tag, label, count(*) AS vectors, avg(score) AS mean_score, count(*) / max(total) AS share
+FROM judged WHERE label != main_tag GROUP BY ALL
+"""
+
 TOPIC_LABEL = f"""
 SELECT topic_id, topic, if(contains(topic, ':'), split_part(topic, ':', 1), left(topic, 0)) AS category, label,
        (SELECT count(*) FROM entries WHERE list_contains(tags, label)) AS tagged_entries

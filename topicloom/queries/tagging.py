@@ -25,7 +25,7 @@ from topicloom.plans.tagging import (
     tag_titles,
 )
 from topicloom.queries.inputs import FIRST_RUN, recorded_labels
-from topicloom.reports import answers, topic_graph
+from topicloom.reports import answers, operations, topic_graph
 from topicloom.reports.views import GENERAL_VIEW
 from topicloom.schemas import COMPLETIONS, ENTRIES, GENERAL_ROWS, TITLE, TOPICS
 from topicloom.sources.folders import scratch_folder
@@ -125,6 +125,16 @@ def completion_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.completion_usage(read_table(spark, data_dir, COMPLETIONS), read_table(spark, data_dir, ENTRIES))
 
 
+def completion_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of time in which calls kept failing for the same reason, such as a rate limit."""
+    return operations.failure_bursts(read_table(spark, data_dir, COMPLETIONS))
+
+
+def answer_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sampled answers for one title agree, which tells whether asking once is enough."""
+    return answers.answer_stability(read_table(spark, data_dir, COMPLETIONS), read_table(spark, data_dir, ENTRIES))
+
+
 def taxonomy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The free topics that the model keeps proposing and the taxonomy lacks."""
     return answers.taxonomy_candidates(

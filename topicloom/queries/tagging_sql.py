@@ -97,6 +97,28 @@ SELECT {utc('requested_at')}::DATE AS request_day, count(*) AS calls, count(*) F
 FROM judged GROUP BY 1
 """
 
+COMPLETION_FAILURE_BURSTS = f"""
+WITH failed AS (
+    SELECT DISTINCT completion_id, status, date_trunc('minute', {utc('requested_at')}) AS moment
+    FROM completions WHERE status != 'ok'
+), marked AS (
+    SELECT *, moment - lag(moment) OVER (PARTITION BY status ORDER BY moment) > INTERVAL 60 MINUTES AS after_gap
+    FROM failed
+)
+SELECT status, min(moment) AS first_minute, max(moment) AS last_minute, count(*) AS failed_calls
+FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY status ORDER BY moment) AS burst FROM marked)
+GROUP BY status, burst HAVING failed_calls >= 2
+"""
+
+ANSWER_STABILITY = f"""
+WITH {MENTIONS}, listed AS (FROM mentions JOIN entries USING (entry_id)), answers AS (
+    SELECT title, completion_id, list(free_topic) AS topics FROM listed GROUP BY ALL
+)
+SELECT title, count(DISTINCT listed.completion_id) AS answers, count(DISTINCT free_topic) AS distinct_topics,
+       avg(list_contains(topics, free_topic)::INT) AS agreement
+FROM listed JOIN answers USING (title) WHERE listed.completion_id != answers.completion_id GROUP BY title
+"""
+
 TAXONOMY_CANDIDATES = f"""
 WITH {MENTIONS}
 SELECT free_topic, count(DISTINCT entry_id) AS entry_count, count(DISTINCT feed_id) AS feed_count,

@@ -14,7 +14,7 @@ from topicloom.plans import registry, vault_upkeep
 from topicloom.plans.install import install, inventory
 from topicloom.plans.job_runs import record_jobs
 from topicloom.plans.recovery_drill import rehearse_recovery
-from topicloom.plans.vault_load import VaultLoad, load_all
+from topicloom.plans.vault_load import VaultLoad, load_all, reload_rejected
 from topicloom.plans.vault_merge import import_vault, merge_staging
 from topicloom.queries.inputs import FIRST_RUN, registered_warehouse
 from topicloom.reports import vault as vault_reports
@@ -24,7 +24,7 @@ from topicloom.schemas import ALGORITHM_CALLS, ALGORITHMS, GENERAL_ROWS, SCORED_
 from topicloom.session import concurrently
 from topicloom.sources.folders import scratch_folder
 from topicloom.sources.tables import read_table
-from topicloom.sources.vault import EXPORTED_TABLES, LINK_ID, read_exported_vault
+from topicloom.sources.vault import EXPORTED_TABLES, LINK_ID, Vault, read_exported_vault
 from topicloom.sources.warehouse import scratch_warehouse
 
 logger = logging.getLogger(__name__)
@@ -89,6 +89,13 @@ def resume_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearse_recovery(registered_warehouse(spark, data_dir, "drill"), SCORED_ROUTE, batches, interrupted="later")
 
 
+def reload_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load scored staging, then load its quarantine with model names put right, and count what became of those rows."""
+    first = VaultLoad(registered_warehouse(spark, data_dir, "vault"), SCORED_ROUTE, FIRST_RUN)
+    first.run(read_table(spark, data_dir, SCORED_ROWS))
+    return reload_rejected(first, "second").outcomes()
+
+
 def load_vault_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both staging tables into a copy of the existing vault, and return the results that were new to it."""
     warehouse = scratch_warehouse(spark, "merged_vault")
@@ -106,15 +113,22 @@ def record_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_jobs(scratch_warehouse(spark, "jobs"), read_exported_vault(spark, data_dir), FIRST_RUN)
 
 
+def _row_ids(vault: Vault) -> DataFrame:
+    tables = zip(EXPORTED_TABLES, vault)
+    keys = (rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_id") for table, rows in tables)
+    return reduce(DataFrame.union, keys)
+
+
 def retire_algorithm(spark: SparkSession, data_dir: str, algorithm_id: str = "Random Vectors") -> DataFrame:
     """Write the vault without a test model and all that only it produced, and list the remaining rows."""
     vault = read_exported_vault(spark, data_dir)
-    remaining = vault_upkeep.retire_algorithm(vault, algorithm_id, scratch_folder(spark, "reduced_vault"))
-    keys = (
-        rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_id")
-        for table, rows in zip(EXPORTED_TABLES, remaining)
-    )
-    return reduce(DataFrame.union, keys)
+    return _row_ids(vault_upkeep.retire_algorithm(vault, algorithm_id, scratch_folder(spark, "reduced_vault")))
+
+
+def prune_repeated_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the vault without the links that only repeat an earlier load's result, and list the remaining rows."""
+    pruned = vault_upkeep.without_repeats(read_exported_vault(spark, data_dir))
+    return _row_ids(vault_upkeep.export_vault(pruned, scratch_folder(spark, "pruned_vault")))
 
 
 def consolidate_vault_contents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,15 @@
 """The expected results of ``vault`` in DuckDB SQL. Random keys and audit values are left out."""
 
-from topicloom.queries.shared_sql import REGISTRY_AFTER_CALLS, STAGED_FACTS, is_json_array, json_list, utc
+from topicloom.queries.shared_sql import (
+    REGISTRY_AFTER_CALLS,
+    STAGED_FACTS,
+    is_json_array,
+    json_list,
+    lowered,
+    stripped,
+    utc,
+)
+from topicloom.schemas import SCORED_ROWS
 
 _COMBINATIONS = f"""combinations AS (
     SELECT link_content_classification_id AS link_id, link_sat_id, sat_content_id, sat_classification_id,
@@ -87,6 +96,21 @@ SELECT load_id, accepted_rows, all_rows - accepted_rows AS rejected_rows,
 FROM loads
 """
 
+_MISSING_VALUES = " ".join(f"WHEN {name} IS NULL THEN 'missing {name}'" for name in SCORED_ROWS.columns)
+
+RELOAD_REJECTED_ROWS = f"""
+WITH {STAGED_FACTS}, respelled AS (
+    SELECT *, (
+        SELECT min(algorithm_id) FROM algorithms
+        WHERE {lowered(stripped('algorithm_id'))} = {lowered(stripped('model_name'))} HAVING count(*) = 1
+    ) AS meant FROM (FROM scored_staging EXCEPT ALL FROM scored)
+)
+SELECT coalesce(meant, model_name) AS model_name,
+       CASE {_MISSING_VALUES} WHEN meant IS NULL THEN 'unregistered model' ELSE 'loaded' END AS outcome,
+       count(*) AS staged_rows
+FROM respelled GROUP BY 1, 2
+"""
+
 LOAD_VAULT_INCREMENTAL = f"""
 WITH {STAGED_FACTS}, {_COMBINATIONS}
 SELECT *, count(*) AS staged_rows FROM facts f
@@ -109,14 +133,13 @@ SELECT provenance AS hub_job_name, loaded_at, loaded_at::DATE AS run_date_time,
 FROM links GROUP BY provenance, loaded_at
 """
 
-RETIRE_ALGORITHM = """
-WITH models AS (FROM sat_link_algorithm WHERE algorithm != 'Random Vectors'), links AS (
+_REMAINING_ROWS = """links AS (
     FROM link_classified_content WHERE link_content_classification_id NOT IN (
         SELECT link_content_classification_id FROM sat_link_algorithm
         EXCEPT SELECT link_content_classification_id FROM models
     )
 )
-SELECT 'algorithms' AS table_name, algorithm_id AS row_id FROM algorithms WHERE algorithm_id != 'Random Vectors'
+SELECT 'algorithms' AS table_name, algorithm_id AS row_id FROM registry
 UNION ALL SELECT 'sat_link_algorithm', link_sat_id FROM models
 UNION ALL SELECT 'link_classified_content', link_content_classification_id FROM links
 UNION ALL SELECT 'sat_content', sat_content_id FROM sat_content WHERE hub_content_id NOT IN (
@@ -125,7 +148,21 @@ UNION ALL SELECT 'sat_content', sat_content_id FROM sat_content WHERE hub_conten
 UNION ALL SELECT 'sat_classification', sat_classification_id FROM sat_classification
 WHERE hub_classification_id NOT IN (
     SELECT hub_classification_id FROM link_classified_content EXCEPT SELECT hub_classification_id FROM links
-)
+)"""
+
+RETIRE_ALGORITHM = f"""
+WITH registry AS (FROM algorithms WHERE algorithm_id != 'Random Vectors'),
+models AS (FROM sat_link_algorithm WHERE algorithm != 'Random Vectors'), {_REMAINING_ROWS}
+"""
+
+PRUNE_REPEATED_LINKS = f"""
+WITH {_COMBINATIONS}, repeats AS (
+    FROM (FROM combinations QUALIFY count(*) OVER (PARTITION BY link_id) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY provenance, content, content_type, algorithm, classification, scores ORDER BY loaded_at, link_id
+    ) > 1
+), registry AS (FROM algorithms), models AS (FROM sat_link_algorithm ANTI JOIN repeats USING (link_sat_id)),
+{_REMAINING_ROWS}
 """
 
 CONSOLIDATE_VAULT_CONTENTS = """

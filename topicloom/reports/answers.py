@@ -48,6 +48,28 @@ def completion_usage(completions: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def answer_stability(completions: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each raw title that got topics more than once, how far the model's answers agree.
+
+    ``agreement`` is the chance that a topic of one answer is also in another answer. It follows from how many answers
+    list each topic, so the answers are never compared pair by pair.
+    """
+    return (
+        free_topic_lists(completions, "entry_id")
+        .join(entries.select("entry_id", "title").where("title IS NOT NULL"), "entry_id")
+        .selectExpr("title", "posexplode(topics) AS (place, free_topic)")
+        .groupBy("title", "free_topic")
+        .agg(F.expr("count(*) AS listed"), F.expr("count_if(place = 0) AS listed_first"))
+        .groupBy("title")
+        .agg(
+            F.expr("sum(listed_first) AS answers"),
+            F.expr("count(*) AS distinct_topics"),
+            F.expr("try_divide(sum(listed * (listed - 1D)) / sum(listed), sum(listed_first) - 1) AS agreement"),
+        )
+        .where("answers > 1")
+    )
+
+
 def taxonomy_candidates(
     completions: DataFrame, entries: DataFrame, topics: DataFrame, min_entries: int = 3
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.dates import utc_date
 from topicloom.functions.text import topic_category, topic_label
-from topicloom.operators.cosine import Band
+from topicloom.operators.cosine import Band, Best
 from topicloom.operators.matching import explode_matches, score_vectors
 from topicloom.operators.skew import salted_join
 from topicloom.operators.taxonomy import Taxonomy, usable_topics
@@ -150,6 +150,23 @@ def band_accuracy_sweep(
     )
 
 
+def label_confusions(vectors: DataFrame, entries: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Which other ``label`` comes out best for the vectors of entries whose ``main_tag`` is a label, and how often.
+
+    ``share`` is taken of all the vectors with that main tag.
+    """
+    tagged = entries.selectExpr("entry_id", "get(tags, 0) AS main_tag").where("main_tag IS NOT NULL")
+    return (
+        explode_matches(score_vectors(vectors, taxonomy, Best(1)), "entry_id")
+        .join(tagged, "entry_id")
+        .groupBy("main_tag", "label")
+        .agg(F.expr("count(*) AS vectors"), F.expr("avg(score) AS mean_score"))
+        .selectExpr("*", "vectors / sum(vectors) OVER (PARTITION BY main_tag) AS share")
+        .where("label != main_tag")
+        .join(taxonomy.topics.selectExpr("label AS main_tag"), "main_tag", "left_semi")
+    )
+
+
 def tagged_entries_per_topic(topics: DataFrame, entries: DataFrame) -> DataFrame:
     """Every topic, repeats included, with its category, its label and the number of entries tagged with that label."""
     tags = entries.selectExpr("explode(array_distinct(tags)) AS label").groupBy("label").count()

@@ -55,5 +55,12 @@ def tag_new_titles_stream(
         answers = ask_titles(warehouse, new, model, run_id, CLEAN_TITLES_JSON)
         stage_answers(warehouse, answers, model.name, run_id, CLEAN_TITLES_JSON)
 
-    titles = entries.select(html_to_text("title").alias("feed_title"), "entry_id").dropDuplicates(["feed_title"])
-    return start(titles.writeStream.foreachBatch(stage), warehouse, name, every)
+    # dropDuplicates would send all copies of a common title to one task, whereas an aggregate combines them first.
+    # In a stream the current time is that of the batch, and it stays the same when the batch is replayed.
+    first_arrivals = (
+        entries.select(html_to_text("title").alias("feed_title"), "entry_id", F.current_timestamp().alias("seen_at"))
+        .groupBy("feed_title")
+        .agg(F.expr("min(entry_id) AS entry_id"), F.expr("min(seen_at) AS first_seen_at"))
+        .where("first_seen_at = current_timestamp()")
+    )
+    return start(first_arrivals.writeStream.outputMode("update").foreachBatch(stage), warehouse, name, every)
