@@ -52,6 +52,8 @@ def test_a_salted_join_spreads_hot_and_null_keys_and_changes_no_row(spark, how):
         "enrich_entries_with_topics",
         "map_free_topics_to_labels",
         "retire_algorithm",
+        "stream_join_entries_completions",
+        "taxonomy_candidates",
     ],
 )
 def test_results_are_the_same_when_nearly_every_key_is_salted(spark, awkward_dir, monkeypatch, name):

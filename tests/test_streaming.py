@@ -1,5 +1,7 @@
 """Streams that crash after writing a batch but before recording it, and rows that come late."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -148,3 +150,10 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, wa
 
     replay(spark, str(tmp_path), [table], record)
     assert len(batches) >= 3 and sorted(sum(batches, [])) == [(number,) for number in range(70)]
+
+
+def test_the_timely_join_drops_the_state_of_both_sides(warehouse, inbox, capsys):
+    query = pair_timely_answers_stream(warehouse, inbox(schemas.ENTRIES), inbox(schemas.COMPLETIONS), "3 days")
+    await_all([query])
+    query.explain()
+    assert re.search(r"state cleanup \[ left value predicate: .* right value predicate: ", capsys.readouterr().out)

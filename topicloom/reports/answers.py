@@ -74,8 +74,9 @@ def taxonomy_candidates(
     completions: DataFrame, entries: DataFrame, topics: DataFrame, min_entries: int = 3
 ) -> DataFrame:
     """The free topics that are no label yet but were given to several entries, with their reach and first use."""
+    feeds = entries.select("entry_id", "feed_id")
     return (
-        _mentions(completions.join(entries.select("entry_id", "feed_id"), "entry_id"))
+        _mentions(salted_join(completions, feeds, "entry_id", "inner", ["completion_id"]))
         .groupBy("free_topic", "entry_id", "feed_id")
         .agg(F.expr("min(requested_at) AS first_seen"))
         .groupBy("free_topic")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from topicloom import schemas
 from topicloom.functions.lists import JSON_STRINGS
+from topicloom.operators.facts import with_registration
 from topicloom.sources.vault import LINK_ID, Vault
 from topicloom.sources.warehouse import Warehouse, sql_literal
 
@@ -28,8 +29,7 @@ WITH lists AS (
            array_join(sort_array(collect_list(
                struct(link_content_classification_id, link_sat_id, sat_content_id, sat_classification_id, labels)
            )).labels, ', ') AS labels
-    FROM {link_algorithms} AS model
-    SEMI JOIN {algorithms} ON algorithm = algorithm_id
+    FROM {registered_models} AS model
     JOIN {links} USING (link_content_classification_id)
     JOIN lists USING (hub_classification_id)
     JOIN texts USING (hub_content_id)
@@ -48,8 +48,7 @@ JOIN (SELECT text_key, any_value(content) AS content FROM texts GROUP BY text_ke
 
 _GENERAL_TOPICS = """
 SELECT content, algorithm AS algorithm_id, classification
-FROM {link_algorithms} AS model
-SEMI JOIN {algorithms} ON algorithm = algorithm_id
+FROM {registered_models} AS model
 JOIN {links} USING (link_content_classification_id)
 JOIN {classifications} USING (hub_classification_id)
 JOIN {contents} USING (hub_content_id)
@@ -57,17 +56,22 @@ WHERE model.provenance = 'general'
 """
 
 
+def _tables(vault: Vault) -> dict[str, DataFrame]:
+    models = with_registration(vault.link_algorithms, vault.algorithms, "algorithm")
+    return {**vault._asdict(), "registered_models": models.where("registered")}
+
+
 def taxonomy_topics(vault: Vault) -> DataFrame:
     """The labels of each text, content type and registered model, joined with ``', '`` in link order.
 
     Equal texts merge and repeats are kept. Lists that aren't JSON arrays of strings are skipped.
     """
-    return vault.links.sparkSession.sql(_TAXONOMY_TOPICS, json_strings=JSON_STRINGS, **vault._asdict())
+    return vault.links.sparkSession.sql(_TAXONOMY_TOPICS, json_strings=JSON_STRINGS, **_tables(vault))
 
 
 def general_topics(vault: Vault) -> DataFrame:
     """One row per free-topic result of a registered model, with its list exactly as stored."""
-    return vault.links.sparkSession.sql(_GENERAL_TOPICS, **vault._asdict())
+    return vault.links.sparkSession.sql(_GENERAL_TOPICS, **_tables(vault))
 
 
 def skipped_lists(vault: Vault) -> DataFrame:
@@ -86,14 +90,14 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
         "links": warehouse.name(schemas.LINK.name),
         "contents": warehouse.name(schemas.SAT_CONTENT.name),
         "classifications": warehouse.name(schemas.SAT_CLASSIFICATION.name),
-        "algorithms": warehouse.name(schemas.ALGORITHM.name),
         "json_strings": sql_literal(JSON_STRINGS),
     }
+    registered = f"SEMI JOIN {warehouse.name(schemas.ALGORITHM.name)} ON algorithm = algorithm_id"
     scored, general = (
-        f"(SELECT *, {table.key} AS link_sat_id FROM {warehouse.name(table.name)})"
+        f"(SELECT *, {table.key} AS link_sat_id FROM {warehouse.name(table.name)} {registered})"
         for table in (schemas.SAT_SCORED_LINK, schemas.SAT_GENERAL_LINK)
     )
     return {
-        TAXONOMY_VIEW: _TAXONOMY_TOPICS.format(link_algorithms=scored, **names),
-        GENERAL_VIEW: _GENERAL_TOPICS.format(link_algorithms=general, **names),
+        TAXONOMY_VIEW: _TAXONOMY_TOPICS.format(registered_models=scored, **names),
+        GENERAL_VIEW: _GENERAL_TOPICS.format(registered_models=general, **names),
     }

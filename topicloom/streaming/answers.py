@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicloom.functions.answers import first_choice, split_topics
+from topicloom.operators.skew import hot_keys, salted_join
 from topicloom.schemas import Table
 from topicloom.session import checkpointed
 from topicloom.sources.warehouse import Warehouse
@@ -39,21 +41,21 @@ _ARRIVALS = Table(
 )
 
 
-def pair_answers(entries: DataFrame, completions: DataFrame) -> DataFrame:
+def pair_answers(entries: DataFrame, completions: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
     """Each answered call once, with its entry's raw title, if it was made within a day of the entry's arrival.
 
-    Works on tables and on streams.
+    Works on tables and on streams. ``hot`` is the ``hot_keys`` of the calls' ``entry_id``, if they are known.
     """
     answers = (
         completions.where("size(choices) > 0")
         .select("completion_id", "entry_id", "requested_at", first_choice("choices").alias("answer"))
         .dropDuplicates(["completion_id", "requested_at"])
     )
-    titles = entries.selectExpr("entry_id AS titled_id", "title AS feed_title", "created_at")
+    titles = entries.selectExpr("entry_id", "title AS feed_title", "created_at")
     # Spark would add a whole day by the session's calendar, which is an hour off when the clocks change.
     half = f"INTERVAL {ANSWER_WITHIN_SECONDS // 2} SECONDS"
     in_time = f"requested_at >= created_at AND requested_at <= created_at + {half} + {half}"
-    pairs = answers.join(titles, F.expr(f"entry_id = titled_id AND {in_time}"))
+    pairs = salted_join(answers, titles, "entry_id", "inner", ["completion_id"], hot).where(in_time)
     return pairs.withColumn("free_topics", split_topics("answer")).select(*ANSWERED_ENTRIES.columns)
 
 
@@ -77,10 +79,13 @@ def pair_answers_stream(
         # Literal bounds reach the Parquet scan, which then skips the files of other days.
         bounds = (first - ANSWER_WITHIN_SECONDS, last + ANSWER_WITHIN_SECONDS)
         nearby = "BETWEEN timestamp_seconds({}) AND timestamp_seconds({})".format(*bounds)
-        touched = warehouse.read(_ARRIVALS).where(f"moment {nearby}").join(arrived, "entry_id", "left_semi")
+        recent = warehouse.read(_ARRIVALS).where(f"moment {nearby}")
+        hot = hot_keys(recent, "entry_id")
+        touched = salted_join(recent, arrived.select("entry_id").distinct(), "entry_id", "left_semi", ["moment"], hot)
         pairs = pair_answers(
             touched.where("completion_id IS NULL").withColumnRenamed("moment", "created_at"),
             touched.withColumnRenamed("moment", "requested_at"),
+            hot,
         )
         known = warehouse.read(ANSWERED_ENTRIES).where(f"requested_at {nearby}")
         warehouse.append(ANSWERED_ENTRIES, pairs.join(known, "completion_id", "left_anti"), run_id=run_id)
