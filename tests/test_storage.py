@@ -15,7 +15,7 @@ from topicloom.plans.registry import apply_calls, upsert_algorithm, upsert_algor
 from topicloom.schemas import ALGORITHM, ALGORITHM_CALLS, ALGORITHMS, GENERAL_ROWS, SCORED_ROWS, SCORED_STAGING, TITLE
 from topicloom.session import shared_folder
 from topicloom.sources.entry_files import EntryLanding
-from topicloom.sources.warehouse import Warehouse
+from topicloom.sources.warehouse import Warehouse, scratch_warehouse
 
 
 def test_a_failed_write_leaves_the_earlier_version_readable(spark, folder):
@@ -86,9 +86,13 @@ def test_validation_splits_staging_into_two_folders(spark, folder):
 def test_conversions_keep_the_raw_text_of_unreadable_lists(spark, warehouse):
     # The list is cut short on purpose.
     staged = frame(spark, SCORED_ROWS, scored_row("good"), scored_row("bad", **{TITLE.labels: '["a'}))
-    staging_upkeep.migrate_to_typed_lists(staged, warehouse, "one")
+    typed = scratch_warehouse(spark, "typed", typed_lists=True)
+    with pytest.raises(ValueError, match="typed_lists=True"):
+        staging_upkeep.migrate_to_typed_lists(staged, warehouse, "one")
+    staging_upkeep.migrate_to_typed_lists(staged, typed, "one")
     staging_upkeep.normalize_general_staging(staged.select(*GENERAL_ROWS.columns), warehouse, "one")
-    scored, general = (warehouse.quarantine(f"unreadable_{kind}_lists", "one").read() for kind in ("scored", "general"))
+    scored = typed.quarantine("unreadable_scored_lists", "one").read()
+    general = warehouse.quarantine("unreadable_general_lists", "one").read()
     assert rows_of(scored, "feed_title", "list_column", "raw_text") == [("bad", TITLE.labels, '["a')]
     assert rows_of(general, "feed_title", TITLE.labels) == [("bad", '["a')]
 

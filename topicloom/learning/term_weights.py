@@ -48,7 +48,8 @@ def _weighted_terms(texts: DataFrame, weights: DataFrame, key: str) -> DataFrame
 def match_by_word_weights(entries: DataFrame, topics: DataFrame, weights: DataFrame, band: Band = Band()) -> DataFrame:
     """The labels in each entry's band, with their best ``score``. Texts without words take no part.
 
-    Pass ``weights`` as a stored table: Spark then broadcasts a small vocabulary and splits the common words of a large.
+    Pass ``weights`` as a stored table, so that Spark knows its size. It broadcasts a small vocabulary, and otherwise
+    splits the partitions of common words.
     """
     topics = topics.select("topic_id", topic_label("topic").alias("label"), F.expr("topic AS text"))
     topic_count = topics.where(F.size(words("text")) > 0).selectExpr("count(*)").scalar()

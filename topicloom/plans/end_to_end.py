@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from topicloom.operators.facts import GENERAL_ROUTE, SCORED_ROUTE
+from topicloom.operators.facts import GENERAL_ROUTE, SCORED_ROUTE, Route
 from topicloom.plans.classify import Classifier, classify_entries
 from topicloom.plans.install import ensure_vault
 from topicloom.plans.registry import ensure_registered
 from topicloom.plans.tagging import RAW_TITLES_JSON, LanguageModel, RecordedCompletions, TagFormat, tag_titles
 from topicloom.plans.vault_load import VaultLoad
+from topicloom.schemas import STAGING_TABLES
 from topicloom.session import concurrently
 from topicloom.sources.warehouse import Warehouse
 
@@ -22,14 +26,9 @@ def classify_into_vault(
     run_id: str,
     newest: int | None = None,
 ) -> None:
-    """Create what is absent, register the model, classify into scored staging and load that run into the vault."""
-    ensure_vault(warehouse)
-    staged, _ = concurrently(
-        warehouse.spark,
-        lambda: classify_entries(warehouse, entries, topics, classifier, run_id, newest),
-        lambda: ensure_registered(warehouse, classifier.model.name),
-    )
-    VaultLoad(warehouse, SCORED_ROUTE, run_id).run(staged)
+    """Install what is absent, register the model, classify into scored staging and load that run into the vault."""
+    stage = partial(classify_entries, warehouse, entries, topics, classifier, run_id, newest)
+    _stage_and_load(warehouse, stage, classifier.model.name, SCORED_ROUTE, run_id)
 
 
 def tag_into_vault(
@@ -40,11 +39,18 @@ def tag_into_vault(
     form: TagFormat = RAW_TITLES_JSON,
     newest: int | None = None,
 ) -> None:
-    """Create what is absent, register the model, tag titles into general staging and load that run into the vault."""
-    ensure_vault(warehouse)
-    staged, _ = concurrently(
-        warehouse.spark,
-        lambda: tag_titles(warehouse, entries, model, run_id, form, newest),
-        lambda: ensure_registered(warehouse, model.name),
-    )
-    VaultLoad(warehouse, GENERAL_ROUTE, run_id).run(staged)
+    """Install what is absent, register the model, tag titles into general staging and load that run into the vault."""
+    stage = partial(tag_titles, warehouse, entries, model, run_id, form, newest)
+    _stage_and_load(warehouse, stage, model.name, GENERAL_ROUTE, run_id)
+
+
+def _stage_and_load(
+    warehouse: Warehouse, stage: Callable[[], DataFrame], model_name: str, route: Route, run_id: str
+) -> None:
+    def prepare_vault() -> None:
+        ensure_vault(warehouse)
+        ensure_registered(warehouse, model_name)
+
+    warehouse.create(*STAGING_TABLES)
+    staged, _ = concurrently(warehouse.spark, stage, prepare_vault)
+    VaultLoad(warehouse, route, run_id).run(staged)

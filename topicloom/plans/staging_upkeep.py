@@ -16,7 +16,7 @@ from topicloom.session import concurrently
 from topicloom.sources.folders import Folder, with_known_size
 from topicloom.sources.warehouse import Warehouse
 
-MIGRATED_STAGING = SCORED_STAGING.with_typed_lists().with_columns(unreadable_lists="int")
+MIGRATED_STAGING = SCORED_STAGING.with_columns(unreadable_lists="int")
 NORMALIZED_STAGING = GENERAL_STAGING.with_columns(source_format="string")
 
 
@@ -58,8 +58,14 @@ def _with_entry_id(staged: DataFrame) -> DataFrame:
     return staged if "entry_id" in staged.columns else staged.withColumn("entry_id", F.lit(None))
 
 
+def _require_lists(warehouse: Warehouse, typed: bool) -> None:
+    if warehouse.typed_lists != typed:
+        raise ValueError(f"This job needs a warehouse that was made with typed_lists={typed}.")
+
+
 def import_staging(scored: DataFrame, general: DataFrame, warehouse: Warehouse, run_id: str) -> None:
     """Append text staging from elsewhere, unchanged, to the warehouse's two staging tables as one run."""
+    _require_lists(warehouse, typed=False)
     warehouse.create(SCORED_STAGING, GENERAL_STAGING)
     concurrently(
         warehouse.spark,
@@ -89,6 +95,7 @@ def migrate_to_typed_lists(scored: DataFrame, warehouse: Warehouse, run_id: str)
 
     An unreadable list becomes null, counts in the row's ``unreadable_lists`` and is quarantined with its raw text.
     """
+    _require_lists(warehouse, typed=True)
     warehouse.create(MIGRATED_STAGING)
     converted = _with_entry_id(scored).withColumns({f"typed_{name}": typed for name, typed in _typed_lists().items()})
     lost = {name: f"if(typed_{name} IS NULL, {name}, NULL)" for name in LIST_TYPES}
@@ -114,6 +121,7 @@ def normalize_general_staging(general: DataFrame, warehouse: Warehouse, run_id:
     ``source_format`` says what a list was: ``json``, ``comma``, ``missing`` or ``unreadable``. Rows with an
     unreadable list are also quarantined unchanged.
     """
+    _require_lists(warehouse, typed=False)
     warehouse.create(NORMALIZED_STAGING)
     text = F.col(TITLE.labels)
     source_format = (

@@ -61,7 +61,7 @@ class Folder:
         return self.current() or self.publish(rows)
 
     def set_aside(self, rows: DataFrame) -> str:
-        """``publish_once`` for the few rows that a large scan rejects: they are gathered into as few files."""
+        """``publish_once`` for the few rows that a large scan rejects, gathered so that they make few files."""
         return self.publish_once(rows.hint("rebalance"))
 
     def read(self, schema: StructType | str | None = None, format: str = "parquet", **options: str) -> DataFrame:
