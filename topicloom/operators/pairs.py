@@ -12,8 +12,8 @@ TILE_MEMBERS = 256
 def member_pairs(sets: DataFrame, *keep: str, tile: int = TILE_MEMBERS) -> DataFrame:
     """Each two elements of the sorted array ``members`` once, as ``a`` and the later ``b``, with the ``keep`` columns.
 
-    Meant for sets drawn from a vocabulary, after equal sets have been merged, and to be aggregated at once so that
-    the pairs are never stored or shuffled. Long sets are cut into tiles that go to different tasks.
+    Meant for sets drawn from a vocabulary, after equal sets have been merged, and to be aggregated at once, so that
+    equal pairs are combined before any shuffle. Long sets are cut into tiles that go to different tasks.
     """
     last_tile = f"(size(members) - 1) div {tile}"
 
