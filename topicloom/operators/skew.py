@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topicloom.session import task_count
 
 MAX_HOT_KEYS = 1_000
-MIN_HOT_ROWS = 10_000
+MIN_HOT_ROWS = 1_000
 
 _SALTS_PER_TASK = 4
 
@@ -57,3 +57,8 @@ def salted_join(
     salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0)"))
     repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:
+    """``salted_join`` with a stored aggregate of ``rows``, whose ``count`` column already tells the hot keys."""
+    return salted_join(rows, counted, key, how, spread_by, hot_keys(counted, key, "count"))

@@ -53,9 +53,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Nothing needs the shuffles that led to them any more, so Spark is told to free their disk space now rather than at
+    some later garbage collection.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    own_plan = rows.select("*")
+    stored = own_plan.checkpoint()
+    own_plan._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 def task_count(spark: SparkSession) -> int:
