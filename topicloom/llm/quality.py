@@ -33,6 +33,7 @@ _PASSES = 2
 _SHARD_ROWS = 50_000
 _DECAY = 1e-3
 _KNOTS = np.float32([2, 4, 6])
+_FEW_WORDS = 30
 _BINS = 200
 _WORDS = MEASURES.index("log_words")
 
@@ -47,8 +48,12 @@ class QualityModel:
     prior: float
 
     def features(self, measures: np.ndarray) -> np.ndarray:
-        """A constant, and per measure and direction a ramp from 0 to 1 after each of several deviations."""
-        deviations = (measures - self.centre) / self.spread
+        """A constant, and per measure and direction a ramp from 0 to 1 after each of several deviations.
+
+        The shares in a text of a few words scatter by chance alone, so its deviations count for less.
+        """
+        words = np.expm1(measures[:, [_WORDS]])
+        deviations = (measures - self.centre) / self.spread * np.sqrt(words / (words + _FEW_WORDS))
         ramps = np.clip((np.hstack([deviations, -deviations])[:, None] - _KNOTS[:, None]) / 2, 0, 1)
         return np.hstack([np.ones((len(measures), 1), np.float32), ramps.reshape(len(measures), len(self.weights) - 1)])
 
