@@ -38,7 +38,9 @@ def test_the_gradient_equals_finite_differences():
 def test_text_in_the_learned_order_beats_the_same_words_shuffled(spark, model):
     ordered = counting(7, 90)
     shuffled = random.Random(0).sample(ordered, 90)
-    (_, fluent), (_, jumbled) = rows_of(model.score(documents(spark, map(" ".join, (ordered, shuffled)))), "doc_id", "pseudo_perplexity")
+    (_, fluent), (_, jumbled) = rows_of(
+        model.score(documents(spark, map(" ".join, (ordered, shuffled)))), "doc_id", "pseudo_perplexity"
+    )
     assert fluent < 10 and jumbled > 30
 
 

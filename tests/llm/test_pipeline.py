@@ -47,13 +47,22 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path,
         401: f"{clean[1].splitlines()[0]}\n{(own := prose(rng, 150))}",
         402: edited(rng, clean[2].replace("\n", " "), 1),
     }
-    junk = {500 + at: " ### ".join(prose(rng, 90).upper().split()) for at in range(40)} | dict(enumerate(ODD_TEXTS[:3], 600))
-    rows = [(doc, text, ["web", "web", "web", "books", None][doc % 5], 0) for doc, text in [*enumerate(clean), *planted.items(), *junk.items()]]
-    table = spark.createDataFrame([*rows, rows[5], (None, *rows[6][1:])], "doc_id long, text string, source string, n_chars long")
+    junk = {
+        500 + at: " ### ".join(prose(rng, 90).upper().split()) for at in range(40)
+    } | dict(enumerate(ODD_TEXTS[:3], 600))
+    rows = [
+        (doc, text, ["web", "web", "web", "books", None][doc % 5], 0)
+        for doc, text in [*enumerate(clean), *planted.items(), *junk.items()]
+    ]
+    table = spark.createDataFrame(
+        [*rows, rows[5], (None, *rows[6][1:])], "doc_id long, text string, source string, n_chars long"
+    )
     docs = first = with_clashing_columns(table).selectExpr("*", "'mine' AS epoch", "'mine' AS n_lines_removed")
     pq.write_table(pa.table({"doc_id": range(200), "quality": [1] * 199 + [None]}), tmp_path / "labels.parquet")
 
-    results = [docs := (folder / name).store(stage(spark, docs, str(tmp_path))) for name, stage in corpus_pipeline.STAGES]
+    results = [
+        docs := (folder / name).store(stage(spark, docs, str(tmp_path))) for name, stage in corpus_pipeline.STAGES
+    ]
     assert all(result.dtypes == first.dtypes for result in results[:-1])
     accepted, trimmed, distinct, mixed = (rows_of(result, "doc_id", "text") for result in results[:-1])
     assert {doc for doc, _ in accepted} == {None, *range(300), *planted}

@@ -44,9 +44,13 @@ def test_a_negative_risk_is_pushed_back_up():
 def test_the_query_is_accurate_on_held_out_labels(spark, sample_dir):
     labels = dict(rows_of(queries.read_corpus_table(spark, sample_dir, "labels"), "doc_id", "quality"))
     rows = rows_of(queries.quality_scores(spark, sample_dir))
-    assert all(held == (crc32(str(doc).encode()) % 4 == 2) and verdict == (score >= 0.7) for doc, held, score, verdict in rows)
+    assert all(
+        held == (crc32(str(doc).encode()) % 4 == 2) and verdict == (score >= 0.7) for doc, held, score, verdict in rows
+    )
     for label in (0, 1):
-        assert np.mean([verdict == label for doc, held, _, verdict in rows if held and labels.get(doc) == label]) >= 0.95
+        assert np.mean(
+            [verdict == label for doc, held, _, verdict in rows if held and labels.get(doc) == label]
+        ) >= 0.95
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, sample_dir):

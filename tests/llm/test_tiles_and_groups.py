@@ -23,8 +23,12 @@ def test_every_pair_meets_once_in_a_bounded_tile_unless_both_are_settled(spark,
 
     monkeypatch.setattr(tiles, "_MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(10)
-    rows = [(max(at - 300, 0) // 5, at, 1, at % 3 > 0, at % 3 < 2, at < 300 and rng.random() < 0.5) for at in range(400)]
-    table = spark.createDataFrame(rows, "group long, id long, load int, stored boolean, probing boolean, settled boolean")
+    rows = [
+        (max(at - 300, 0) // 5, at, 1, at % 3 > 0, at % 3 < 2, at < 300 and rng.random() < 0.5) for at in range(400)
+    ]
+    table = spark.createDataFrame(
+        rows, "group long, id long, load int, stored boolean, probing boolean, settled boolean"
+    )
     met = rows_of(tiles.meet(table, list_pairs, "stored long, probe long, rows long", limit=20))
     expected = [(a[1], b[1]) for a, b in product(rows, rows) if a[0] == b[0] and a[3] and b[4] and not (a[5] and b[5])]
     assert [pair[:2] for pair in met] == expected and max(size for *_, size in met) <= 60
@@ -40,6 +44,11 @@ def test_groups_stay_whole_across_arrow_batches(spark):
 
 def test_groups_that_span_tasks_get_their_least_node(spark):
     rng = random.Random(11)
-    links = [*pairwise(rng.sample(range(60), 60)), *((rng.randrange(100, 400), rng.randrange(100, 400)) for _ in range(150))]
+    links = [
+        *pairwise(rng.sample(range(60), 60)),
+        *((rng.randrange(100, 400), rng.randrange(100, 400)) for _ in range(150)),
+    ]
     found = group_roots(spark.createDataFrame(links, "a long, b long"), edges_per_task=20)
-    assert rows_of(found) == [(node, least) for node, least in least_reachable(range(400), links).items() if node != least]
+    assert rows_of(found) == [
+        (node, least) for node, least in least_reachable(range(400), links).items() if node != least
+    ]

@@ -33,7 +33,9 @@ def finite(rows):
 
 
 def recall(found, expected):
-    return len({(query, *hit) for query, _, *hit in found} & {(query, *hit) for query, _, *hit in expected}) / len(expected)
+    return len(
+        {(query, *hit) for query, _, *hit in found} & {(query, *hit) for query, _, *hit in expected}
+    ) / len(expected)
 
 
 @pytest.fixture(scope="module")

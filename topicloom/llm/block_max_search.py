@@ -29,7 +29,8 @@ def exact_top_k(
     """For each query the ``k`` other rows of ``table`` with the highest inner product of ``floor(scale * x)``.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``, ``rank`` from 1,
-    ``vec_id`` and ``score``, ties to the smaller id, with all candidates if there are fewer and no rows for empty input.
+    ``vec_id`` and ``score``, ties to the smaller id, with all candidates if there are fewer and no rows for empty
+    input.
 
     Rows take no part if their id, vector or a component is null, a component isn't finite, or the vector is so long
     that a score might not fit in 64 bits. Components that a shorter vector lacks count as zero. Of rows that share an

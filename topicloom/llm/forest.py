@@ -42,12 +42,16 @@ class Forest:
         feature, threshold = _table(self.feature, "int")[tree], _table(self.threshold, "int")[tree]
 
         def descend(node: Column, _: Column) -> Column:
-            return F.when(feature[node] < 0, node).otherwise(2 * node + (features[feature[node]] > threshold[node]).cast("int"))
+            return F.when(feature[node] < 0, node).otherwise(
+                2 * node + (features[feature[node]] > threshold[node]).cast("int")
+            )
 
         return F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), F.lit(1), descend)
 
 
-def grow_forest(examples: DataFrame, trees: int = 32, depth: int = 7, feature_share: float = 0.5, seed: int = 0) -> Forest:
+def grow_forest(
+    examples: DataFrame, trees: int = 32, depth: int = 7, feature_share: float = 0.5, seed: int = 0
+) -> Forest:
     """Fit on ``features``, an array of small integers, and a boolean ``label``.
 
     Each tree draws a Poisson bootstrap of the examples and each node ``feature_share`` of the features, both by hash,
@@ -63,7 +67,9 @@ def grow_forest(examples: DataFrame, trees: int = 32, depth: int = 7, feature_sh
     for tree, share in bagged.groupBy("tree").agg(F.expr("sum(weight * int(label)) / sum(weight)")).collect():
         forest.share[tree][1] = share
     for level in range(depth):
-        reached = bagged.withColumn("node", forest.node(F.col("features"), F.col("tree"))).where(f"node >= {1 << level}")
+        reached = bagged.withColumn(
+            "node", forest.node(F.col("features"), F.col("tree"))
+        ).where(f"node >= {1 << level}")
         splits = _best_splits(reached, feature_share, seed).collect()
         for tree, node, feature, threshold, *shares in splits:
             forest.feature[tree][node], forest.threshold[tree][node] = feature, threshold

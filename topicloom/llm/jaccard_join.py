@@ -147,7 +147,9 @@ def _compare(visits: DataFrame, percent: int, tile_tokens: int, count_links: boo
     else:
         close = f"id = leader.id OR {100 + percent}L * {overlap} >= {percent} * (size + leader.size)"
     led = with_leaders(visits, ["id", "size", "tokens"], "size - size(tokens), id", tile_tokens, bytes_per_load=8)
-    marked = checkpointed(led.withColumn("settled", F.expr(f"stored AND leader IS NOT NULL AND ({close})")).drop("leader"))
+    marked = checkpointed(
+        led.withColumn("settled", F.expr(f"stored AND leader IS NOT NULL AND ({close})")).drop("leader")
+    )
     walked = meet(marked, partial(_walk_tiles, percent=percent), "id long, links long, root long", tile_tokens)
 
     settled = marked.where("settled").select("group", "id", "copies")
@@ -188,7 +190,9 @@ def _sketch(batches: Iterable[pa.RecordBatch], words: int, share: float) -> Iter
                 "doc_id": batch["doc_id"],
                 "size": np.diff(offsets),
                 "digest": Texts(halves.view(np.uint8).ravel(), 16 * np.arange(len(offsets))).to_arrow(),
-                "screened": pa.ListArray.from_arrays(kept_offsets(screened, offsets), shingles[screened].view(np.int64)),
+                "screened": pa.ListArray.from_arrays(
+                    kept_offsets(screened, offsets), shingles[screened].view(np.int64)
+                ),
             }
         )
 
@@ -201,7 +205,9 @@ def _expand(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Record
 
 
 def _walk_tiles(batch: pa.RecordBatch, tiles: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
-    ids, copies, sizes, is_stored, is_probing = map(np.asarray, batch.select(["id", "copies", "size", "stored", "probing"]))
+    ids, copies, sizes, is_stored, is_probing = map(
+        np.asarray, batch.select(["id", "copies", "size", "stored", "probing"])
+    )
     tokens, offsets = flat_lists(batch["tokens"])
     links, roots = np.zeros(len(batch), np.int64), ids.copy()
     seniority = np.argsort(np.lexsort((ids, sizes)))

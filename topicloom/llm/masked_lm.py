@@ -36,7 +36,9 @@ COMMON_TOKENS = 500_000
 _DESCENT = Descent(rate=0.01, batch_size=1_024, least_steps=12)
 _UNSEEN_COUNT = 0.5
 _TOKENS_AT_ONCE = 2_048
-_KINDS = bytes(0 if chr(byte) in string.whitespace else 2 if chr(byte) in string.punctuation else 1 for byte in range(256))
+_KINDS = bytes(
+    0 if chr(byte) in string.whitespace else 2 if chr(byte) in string.punctuation else 1 for byte in range(256)
+)
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,9 @@ class MaskedModel:
         score = partial(_score_texts, self.network, self.weights, self.common)
         schema = "doc_id long, n_tokens long, known double, rare array<long>"
         scored = checkpointed(use_all_cores(texts_of(one_per_id(docs))).mapInArrow(score, schema))
-        uses = salted_join(scored.selectExpr("doc_id", "explode(rare) AS word"), self.counts, "word", "left", ["doc_id"])
+        uses = salted_join(
+            scored.selectExpr("doc_id", "explode(rare) AS word"), self.counts, "word", "left", ["doc_id"]
+        )
         share = f"coalesce(count, {_UNSEEN_COUNT}D) / {self.rare_total + 1}"
         rare = uses.groupBy("doc_id").agg(F.expr(f"sum(ln({share})) AS shares"))
         totals = scored.join(rare, "doc_id", "left")
@@ -91,7 +95,9 @@ def fit_masked_model(
     entries = (hashes, np.append(classes, network.classes - 1), np.append(np.log(uses / class_counts[classes]), 0))
     common = docs.sparkSession.sparkContext.broadcast(entries)
 
-    masked = checkpointed(texts.mapInArrow(partial(_mask, network, common, mask_rate, averagings), "part int, examples binary"))
+    masked = checkpointed(
+        texts.mapInArrow(partial(_mask, network, common, mask_rate, averagings), "part int, examples binary")
+    )
     weights = network.initial_weights(class_counts)
     for part in range(averagings):
         weights = replace(_DESCENT, rate=_DESCENT.rate * (1 - part / averagings)).run(
@@ -108,7 +114,9 @@ def _frequency_classes(uses: np.ndarray, count: int) -> np.ndarray:
     reached, classes, start = offsets_of(uses), np.zeros(len(uses), np.int32), 0
     for number in range(count):
         classes[start:] = number
-        start = min(np.searchsorted(reached, reached[start] + (reached[-1] - reached[start]) / (count - number)), len(uses))
+        start = min(
+            np.searchsorted(reached, reached[start] + (reached[-1] - reached[start]) / (count - number)), len(uses)
+        )
     return classes
 
 
@@ -128,7 +136,8 @@ class _Windows:
     def __init__(self, column: pa.Array, network: WindowNetwork, index: pd.Index, classes: np.ndarray):
         self.hashes, self.offsets = _tokens(column)
         self.ranks, lengths = index.get_indexer(self.hashes), np.diff(self.offsets)
-        starts, other, border = offsets_of(lengths + network.reach) + network.reach, network.inputs - 2, network.inputs - 1
+        starts = offsets_of(lengths + network.reach) + network.reach
+        other, border = network.inputs - 2, network.inputs - 1
         self._places, self._classes = ranges(starts[:-1], lengths), classes
         self._inputs = np.full(starts[-1], border, np.uint16)
         self._inputs[self._places] = np.where(self.ranks < 0, other, np.minimum(self.ranks, other))

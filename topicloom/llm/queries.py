@@ -65,9 +65,13 @@ def approximate_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them restores its text."""
     model = piece_model()
-    docs = read_corpus_table(spark, data_dir, "documents").selectExpr("doc_id", "text", "xxhash64(string(text)) original")
+    docs = read_corpus_table(spark, data_dir, "documents").selectExpr(
+        "doc_id", "text", "xxhash64(string(text)) original"
+    )
     restored = F.xxhash64(decoded("ids", model)) == F.col("original")
-    return encode(docs, model).select("doc_id", F.array_size("ids").alias("n_tokens"), "ids", restored.alias("round_trip"))
+    return encode(docs, model).select(
+        "doc_id", F.array_size("ids").alias("n_tokens"), "ids", restored.alias("round_trip")
+    )
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ WITH RECURSIVE worded AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) s
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS s
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -29,7 +30,8 @@ WITH quantised AS (
     SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS v
     FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scored AS (
-    SELECT q.vec_id AS query_id, c.vec_id, coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.v, c.v)]), 0)::BIGINT AS score
+    SELECT q.vec_id AS query_id, c.vec_id,
+           coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.v, c.v)]), 0)::BIGINT AS score
     FROM quantised q JOIN quantised c ON q.vec_id != c.vec_id WHERE q.vec_id % 20 = 0
 )
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from topicloom.llm.documents import one_per_id
 from topicloom.llm.forest import Forest, grow_forest
 from topicloom.llm.word_counts import commonest
-from topicloom.operators.skew import use_all_cores
 from topicloom.session import checkpointed
 
 DICTIONARY_WORDS = 50_000
@@ -57,7 +56,9 @@ class SecretScanner:
         and repeated ids are resolved by ``one_per_id``, other columns are ignored, and an empty table gives no rows.
         """
         found = candidates(docs, path)
-        located = found.selectExpr("*", "struct(doc_id, start, length(candidate) AS length, left(candidate, 3) AS hint) key")
+        located = found.selectExpr(
+            "*", "struct(doc_id, start, length(candidate) AS length, left(candidate, 3) AS hint) key"
+        )
         judged = checkpointed(self.judge(located))
         return judged.where(f"probability >= {threshold}").select("key.*", "probability")
 
@@ -68,11 +69,11 @@ class SecretScanner:
 
 
 def fit_secret_scanner(findings: DataFrame, words: DataFrame, max_findings: int = MAX_FINDINGS) -> SecretScanner:
-    """Learn from reviewed ``findings``: ``candidate``, the text ``before`` and ``after`` it, ``path`` and ``is_secret``.
+    """Learn from reviewed findings: ``candidate``, the text ``before`` and ``after`` it, ``path`` and ``is_secret``.
 
-    ``words`` has the ``word`` values of a dictionary, such as ``corpus_words``. At most ``max_findings`` distinct findings
-    are used, picked by hash. Those without a candidate or a verdict are ignored. Without any, every candidate has a
-    probability of one half, so nothing is dismissed.
+    ``words`` has the ``word`` values of a dictionary, such as ``corpus_words``. At most ``max_findings`` distinct
+    findings are used, picked by hash. Those without a candidate or a verdict are ignored. Without any, every candidate
+    has a probability of one half, so nothing is dismissed.
     """
     grams = words.select(F.explode(F.regexp_extract_all(F.lower("word"), F.lit(_GRAMS))).alias("gram"))
     dictionary = checkpointed(grams.distinct())
@@ -84,16 +85,16 @@ def fit_secret_scanner(findings: DataFrame, words: DataFrame, max_findings: int
 
 
 def corpus_words(docs: DataFrame, limit: int = DICTIONARY_WORDS) -> DataFrame:
-    """A dictionary from the corpus itself: up to ``limit`` of its commonest repeated words of four to twelve letters."""
+    """A dictionary from the corpus: up to ``limit`` of its commonest repeated words of four to twelve letters."""
     words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r" ([a-z]{4,12}+)(?![\w+/-])"))
-    counts = use_all_cores(docs).select(F.explode(words).alias("word")).groupBy("word").count()
+    counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
     return commonest(checkpointed(counts.where("count > 1")), limit).select("word")
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Every match of ``CANDIDATE``, ready for review: ``doc_id``, ``start``, ``candidate``, its context and ``path``."""
+    """Every match of ``CANDIDATE``, for review: ``doc_id``, ``start``, ``candidate``, its context and ``path``."""
     texts = one_per_id(docs).select("doc_id", F.col(path).cast("string").alias("path"), F.col("text").cast("string"))
-    cut = use_all_cores(texts).select("*", F.explode(F.array(F.split("text", CANDIDATE))).alias("gaps"))
+    cut = texts.select("*", F.explode(F.array(F.split("text", CANDIDATE))).alias("gaps"))
     matches = F.posexplode(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)).alias("at", "candidate")
     rows = cut.where("size(gaps) > 1").select("doc_id", "path", "gaps", matches)
     pieces = rows.selectExpr(

@@ -42,8 +42,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_rows: int = BUCKET
     """Remove each UTF-8 byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     All occurrences go, also overlapping ones in one document. Matches never cross documents. Returns per document
-    ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` and exclusive ``end`` in bytes), the ``kept`` bytes,
-    and those as ``text``, where the remains of a cut character become U+FFFD.
+    ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` and exclusive ``end`` in bytes), the ``kept``
+    bytes, and those as ``text``, where the remains of a cut character become U+FFFD.
 
     A null text counts as empty, and texts of any length are read whole. Null and repeated ids are resolved by
     ``one_per_id``, other columns are ignored, and an empty table gives no rows.
@@ -61,7 +61,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_rows: int = BUCKET
     )
     covered = _covered(_read_excerpts(texts, kinds), length, length, bucket_rows)
     hits = salted_join(places, covered, "digest", "inner", ["doc_id", "start"], hot_keys(kinds, "digest", "count"))
-    spans = hits.groupBy("doc_id").agg(F.expr("collect_list(struct(start + low AS start, end - size + high AS end)) spans"))
+    spans = hits.groupBy("doc_id").agg(
+        F.expr("collect_list(struct(start + low AS start, end - size + high AS end)) spans")
+    )
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     marked = texts.join(checkpointed(spans), "doc_id", "left").select("doc_id", "text", "spans.start", "spans.end")
     return marked.mapInArrow(_cut, schema).withColumn("text", F.expr("make_valid_utf8(string(kept))"))
@@ -161,7 +163,9 @@ def _describe_excerpts(
     inside = cuts[:-1] + length <= texts.offsets[docs + 1]
     starts, ends, docs = cuts[:-1][inside], cuts[1:][inside] + length - 1, docs[inside]
     data = memoryview(texts.data)
-    digests = b"".join([sha256(data[start:end]).digest()[:_DIGEST_BYTES] for start, end in zip(starts.tolist(), ends.tolist())])
+    digests = b"".join(
+        [sha256(data[start:end]).digest()[:_DIGEST_BYTES] for start, end in zip(starts.tolist(), ends.tolist())]
+    )
     runs = run_offsets(docs, np.frombuffer(digests, f"V{_DIGEST_BYTES}"))
     first, last = runs[:-1], runs[1:] - 1
     anchors, origins = anchors[np.searchsorted(changes, starts[first], "right") - 1], texts.offsets[docs[first]]
@@ -173,7 +177,9 @@ def _describe_excerpts(
             "size": np.int32(ends[first] - starts[first]),
             "lead": np.int32(anchors - starts[first]),
             "bucket": texts.span_hashes(anchors, anchors + gram).view(np.int64),
-            "digest": Texts(np.frombuffer(digests, np.uint8), _DIGEST_BYTES * np.arange(len(docs) + 1)).to_arrow().take(first),
+            "digest": Texts(
+                np.frombuffer(digests, np.uint8), _DIGEST_BYTES * np.arange(len(docs) + 1)
+            ).to_arrow().take(first),
         }
     )
 

@@ -17,7 +17,8 @@ MODULUS = (1 << 31) - 1
 def sort_suffixes(suffixes: np.ndarray, buckets: np.ndarray, modulus: int = MODULUS) -> tuple[np.ndarray, np.ndarray]:
     """Sort the rows of a matrix of symbols within each bucket, given by offsets. The last column must be all zero.
 
-    Returns the order, and the length of each sorted row's common prefix with the one before, or -1 for a bucket's first.
+    Returns the order, and the length of each sorted row's common prefix with the one before, or -1 for a bucket's
+    first.
     """
     bases = np.random.default_rng(0)
     while True:

@@ -30,8 +30,8 @@ _TILE = ("group", "slice", "turn")
 def meet(rows: DataFrame, work: Work, schema: str, limit: int) -> DataFrame:
     """Run ``work(batch, offsets)`` on batches of whole tiles, each with a load of about ``limit`` at most per side.
 
-    ``rows`` has ``group``, ``id``, ``load``, ``stored``, ``probing``, optionally ``settled``, and whatever else the work
-    needs. It is read twice.
+    ``rows`` has ``group``, ``id``, ``load``, ``stored``, ``probing``, optionally ``settled``, and whatever else the
+    work needs. It is read twice.
     """
     if "settled" not in rows.columns:
         rows = rows.withColumn("settled", F.lit(False))

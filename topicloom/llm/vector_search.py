@@ -62,7 +62,9 @@ def padded_matrix(vectors: pa.ListArray) -> np.ndarray:
     return matrix
 
 
-def search_tiles(rows: DataFrame, queries: DataFrame, searcher: Searcher, score_type: str, tile_values: int) -> DataFrame:
+def search_tiles(
+    rows: DataFrame, queries: DataFrame, searcher: Searcher, score_type: str, tile_values: int
+) -> DataFrame:
     """Search the rows of each ``group`` for its queries.
 
     ``searcher`` indexes the rows of one tile, which holds about ``tile_values`` components of rows and of queries.

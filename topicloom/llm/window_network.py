@@ -65,7 +65,13 @@ class WindowNetwork:
 
     def _shapes(self) -> list[tuple[int, ...]]:
         context = 2 * self.reach * self.width
-        return [(self.inputs, self.width), (context, self.hidden), (self.hidden,), (self.classes, self.hidden), (self.classes,)]
+        return [
+            (self.inputs, self.width),
+            (context, self.hidden),
+            (self.hidden,),
+            (self.classes, self.hidden),
+            (self.classes,),
+        ]
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
         starts = offsets_of(list(map(prod, self._shapes())))
