@@ -7,6 +7,7 @@ from pyspark import cloudpickle
 
 from tests import doubles
 from tests.awkward_tables import write_awkward_tables
+from tests.results import record_plans
 from topicloom.session import build_session
 from topicloom.sources.folders import Folder
 from topicloom.sources.warehouse import Warehouse, scratch_warehouse
@@ -30,13 +31,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_dir(samples):
+    return os.path.join(samples, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples):
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -81,6 +89,19 @@ def settings(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plans joins as if every table were large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    return record_plans(monkeypatch)
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """Makes the next append to a table fail, just before or just after its rows are stored."""

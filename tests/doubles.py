@@ -66,6 +66,24 @@ class LoggingCompleter:
         return complete
 
 
+@dataclass(frozen=True)
+class TiringCompleter:
+    """Echoes and records the first ``answers`` titles of each task, after which the service is down."""
+
+    log: CallLog
+    answers: int
+
+    def connect(self, prompt):
+        echo, left = LoggingCompleter(self.log).connect(prompt), iter(range(self.answers))
+
+        def complete(text):
+            if next(left, None) is None:
+                raise CallFailed("HTTP 503")
+            return echo(text)
+
+        return complete
+
+
 @dataclass(frozen=True)
 class SlowCompleter:
     """Records when each call starts and ends."""

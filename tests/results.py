@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
-from contextlib import redirect_stdout
 from datetime import datetime
 from importlib import import_module
-from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
+
+from topicloom.sources.folders import Folder
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -75,6 +76,17 @@ def evaluate(
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def record_plans(monkeypatch) -> list[str]:
+    """A list that gets the plan of every write and checkpoint, which the plan of a job's result no longer shows."""
+    plans, checkpoint, publish = [], ClassicDataFrame.checkpoint, Folder.publish
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(ClassicDataFrame, "checkpoint", lambda rows: checkpoint(recorded(rows)))
+    monkeypatch.setattr(Folder, "publish", lambda to, rows, *args, **named: publish(to, recorded(rows), *args, **named))
+    return plans

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import html_to_text
+from topicloom.operators.skew import salted_join
 from topicloom.schemas import COMBINED, CONTENT, TITLE
+from topicloom.sources.folders import with_known_size
 
 
 def _newest_first() -> list[Column]:
@@ -40,6 +42,14 @@ def newest_entries(entries: DataFrame, count: int | None) -> DataFrame:
     )
 
 
+def of_entries(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows that belong to a selection of entries. The range of its ids reaches the scan as a filter."""
+    ids = with_known_size(entries.select("entry_id"))
+    first, last = ids.selectExpr("min(entry_id)", "max(entry_id)").first()
+    nearby = rows.where(F.col("entry_id").between(first, last))
+    return salted_join(nearby, ids, "entry_id", "left_semi", rows.columns)
+
+
 def rank_newest(entries: DataFrame, count: int) -> DataFrame:
     """The ``count`` newest entries in order, with their ``position`` from 1."""
     chosen = newest_entries(entries, count).orderBy(*_newest_first()).limit(count)
@@ -47,7 +57,12 @@ def rank_newest(entries: DataFrame, count: int) -> DataFrame:
 
 
 def clean_entries(entries: DataFrame) -> DataFrame:
-    """``entry_id`` with the plain text of the title and the body, as ``feed_title`` and ``feed_content``."""
+    """``entry_id`` with the plain text of the title and the body, as ``feed_title`` and ``feed_content``.
+
+    Its own result passes through unchanged, so a job with several steps can clean once and store that.
+    """
+    if entries.columns == ["entry_id", "feed_title", "feed_content"]:
+        return entries
     return entries.select(
         "entry_id", html_to_text("title").alias("feed_title"), html_to_text("content").alias("feed_content")
     )

@@ -38,18 +38,19 @@ def salted_join(
     key: str,
     how: str,
     spread_by: Sequence[str],
-    hot: Sequence[int] | None = None,
+    hot: Sequence[int] | DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals the rows of each hot key out over many tasks.
 
     Adaptive execution splits skewed joins only when both sides come straight from a shuffle, which rules out
     joining an aggregate back to its rows. Here the rows of a hot key are salted by the ``spread_by`` columns, and
-    only that key's ``lookup`` rows are repeated per salt. Pass ``hot`` if ``hot_keys`` is already known or is
-    cheaper to get from another table; it affects only speed.
+    only that key's ``lookup`` rows are repeated per salt. ``hot`` affects only speed: pass ``hot_keys`` if they are
+    known, or a table in which they are cheaper to count. They aren't counted if ``lookup`` will be broadcast anyway.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join can't be a {how} join.")
-    hot = hot_keys(rows, key) if hot is None else hot
+    if hot is None or isinstance(hot, DataFrame):
+        hot = [] if _will_be_broadcast(lookup) else hot_keys(rows if hot is None else hot, key)
     if not hot:
         return rows.join(lookup, key, how)
     salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
@@ -62,3 +63,8 @@ def salted_join(
 def join_counted(rows: DataFrame, counted: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:
     """``salted_join`` with a stored aggregate of ``rows``, whose ``count`` column already tells the hot keys."""
     return salted_join(rows, counted, key, how, spread_by, hot_keys(counted, key, "count"))
+
+
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -33,12 +33,17 @@ GENERAL = "general"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their SQL types, its primary key and its partition columns."""
+    """A table's name, its columns with their SQL types, its primary key and its partition columns.
+
+    A writer names the values of ``partitions``. Its rows are further divided by their integer column ``split_by``, if
+    any.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: str | None = None
     partitions: tuple[str, ...] = ()
+    split_by: str | None = None
 
     @property
     def ddl(self) -> str:

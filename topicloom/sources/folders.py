@@ -7,6 +7,7 @@ renames. Nothing is ever deleted: old and unfinished versions are left to the st
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from topicloom.session import shared_folder
 
+logger = logging.getLogger(__name__)
+
 _VERSION = "version-"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -56,9 +59,9 @@ class Folder:
         rows.write.save(path, format, "errorifexists", partition_by, **_MARK_SUCCESS, **options)
         return path
 
-    def publish_once(self, rows: DataFrame) -> str:
+    def publish_once(self, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write ``rows`` unless an earlier attempt already did, and return the complete version's path."""
-        return self.current() or self.publish(rows)
+        return self.current() or self.publish(rows, partition_by=partition_by)
 
     def set_aside(self, rows: DataFrame) -> str:
         """``publish_once`` for the few rows that a large scan rejects, gathered so that they make few files."""
@@ -87,6 +90,13 @@ def scratch_folder(spark: SparkSession, name: str) -> Folder:
     return Folder(spark, shared_folder(spark)) / f"topicloom-{name}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, name: str, path: str | None) -> Folder:
+    """The caller's folder for something worth keeping, or else a scratch folder whose path is logged."""
+    folder = Folder(spark, path) if path else scratch_folder(spark, name)
+    logger.info("Writing %s to %s", name, folder.path)
+    return folder
+
+
 def with_known_size(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in a scratch folder. Spark then knows their size, and broadcasts them in a join if it is small."""
     return scratch_folder(rows.sparkSession, "lookup").store(rows)

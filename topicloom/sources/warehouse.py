@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from urllib.parse import unquote
 
@@ -83,13 +83,14 @@ class Warehouse:
     def _repair(self, table: Table) -> None:
         folder = self.folder / table.name
         folder.make()
-        partitions = ", ".join(f"{name} string" for name in table.partitions)
+        columns = self._shaped(table).with_columns(**dict.fromkeys(table.partitions, "string")).ddl
+        partitions = ", ".join(filter(None, [*table.partitions, table.split_by]))
         layout = f"PARTITIONED BY ({partitions})" if partitions else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table.name)} ({self._shaped(table).ddl}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name(table.name)} ({columns}) USING parquet "
             f"{layout} LOCATION {sql_literal(folder.path)}"
         )
-        self._attach(table, self.stored(table))
+        self.recover(table)
 
     def create_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS {query}")
@@ -114,15 +115,21 @@ class Warehouse:
         names = [f"{name}={_checked(partition[name])}" for name in table.partitions]
         return self.folder / "/".join([table.name, *names])
 
-    def stored(self, table: Table) -> dict[tuple[str, ...], str]:
-        """The values of each completely written partition, with its path."""
+    def stored(self, table: Table, **partition: str) -> dict[tuple[str, ...], str]:
+        """The values of each completely written partition, or of those with the given values, with its path."""
         folder = self.folder / table.name
-        pattern = "".join(f"{name}=*/" for name in table.partitions) + "*/_SUCCESS"
+        pattern = "".join(f"{name}={partition.get(name, '*')}/" for name in table.partitions) + "*/_SUCCESS"
         return {
             tuple(name.partition("=")[2] for name in names[:-2]): (folder / "/".join(names[:-1])).path
             for names in folder.find(pattern)
         }
 
+    def recover(self, table: Table, **partition: str) -> int:
+        """Attach the ``stored`` partitions, in case a writer stopped before it could, and return their number."""
+        stored = self.stored(table, **partition)
+        self._attach(table, stored)
+        return len(stored)
+
     def holds(self, table: Table, **partition: str) -> bool:
         """Whether a partition is written completely. If its writer stopped before attaching it, that is made up for."""
         path = self.partition_folder(table, **partition).current()
@@ -132,7 +139,10 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, **partition: str) -> None:
         """Add ``rows`` as one partition. If that partition is already written, ``rows`` aren't even computed."""
-        path = self.partition_folder(table, **partition).publish_once(conform(rows, self._shaped(table)))
+        rows = conform(rows, self._shaped(table))
+        if table.split_by:
+            rows = rows.hint("rebalance", table.split_by)
+        path = self.partition_folder(table, **partition).publish_once(rows, table.split_by)
         self._attach(table, {tuple(partition[name] for name in table.partitions): path})
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -147,13 +157,14 @@ class Warehouse:
         return table.with_typed_lists() if self.typed_lists else table
 
     def _attach(self, table: Table, paths: Mapping[tuple[str, ...], str]) -> None:
-        def clause(values: Iterable[str], path: str) -> str:
-            spec = ", ".join(_equalities(dict(zip(table.partitions, values))))
-            return f"PARTITION ({spec}) LOCATION {sql_literal(path)}"
-
-        if paths and table.partitions:
-            clauses = " ".join(clause(values, path) for values, path in paths.items())
-            self.spark.sql(f"ALTER TABLE {self.name(table.name)} ADD IF NOT EXISTS {clauses}")
+        def clauses(values: Iterable[str], path: str) -> Iterator[str]:
+            spec = _equalities(dict(zip(table.partitions, values)))
+            for split in Folder(self.spark, path).find(f"{table.split_by}=*") if table.split_by else [[]]:
+                yield f"PARTITION ({', '.join([*spec, *split])}) LOCATION {sql_literal('/'.join([path, *split]))}"
+
+        if table.partitions:
+            if added := " ".join(clause for stored in paths.items() for clause in clauses(*stored)):
+                self.spark.sql(f"ALTER TABLE {self.name(table.name)} ADD IF NOT EXISTS {added}")
         elif paths:
             self.spark.sql(f"ALTER TABLE {self.name(table.name)} SET LOCATION {sql_literal(paths[()])}")
 
