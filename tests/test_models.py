@@ -16,7 +16,7 @@ from tests.results import rows_of
 from topicloom.models.completers import CallFailed, HttpCompleter, Prompt
 from topicloom.models.configured import configured_completer
 from topicloom.models.embedders import FakeEmbedder, HashedWordsEmbedder, OnnxEmbedder
-from topicloom.operators.completion import CallPolicy, complete_prompts
+from topicloom.operators.completion import NOT_ASKED, CallPolicy, complete_prompts
 from topicloom.queries.classifying import classify_entries_live_model
 from topicloom.queries.tagging import tag_titles_live_model
 from topicloom.schemas import ENTRIES, TITLE
@@ -172,10 +172,11 @@ def test_retries_are_bounded_and_failures_reported(spark, calls):
     assert calls.items() == ["0", "1", "1", "1"]
 
 
-def test_a_service_that_is_down_is_left_alone(spark, calls):
+def test_an_outage_is_told_apart_from_failed_calls(spark, calls):
     client = LoggingCompleter(calls, failing=tuple(map(str, range(20))))
-    policy = CallPolicy(max_concurrent_calls=1, attempts=2, give_up_after=3, **NO_WAITING)
-    assert all(error for (error,) in rows_of(complete_prompts(prompts(spark, 20), client, policy=policy), "error"))
+    policy = CallPolicy(max_concurrent_calls=1, attempts=2, outage_after=3, **NO_WAITING)
+    errors = rows_of(complete_prompts(prompts(spark, 20), client, policy=policy), "error")
+    assert errors == [("HTTP 503",)] * 3 + [(NOT_ASKED,)] * 17
     assert len(calls.items()) == 6
 
 

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.errors import PythonException
 
-from tests.doubles import LoggingCompleter, count, entry, frame, general_row, moment, reopened
+from tests.doubles import LoggingCompleter, TiringCompleter, count, entry, frame, general_row, moment, reopened
 from tests.results import rows_of
 from topicloom.models.completers import Prompt
 from topicloom.operators.completion import CallPolicy
@@ -13,20 +13,24 @@ from topicloom.plans import exports
 from topicloom.plans.end_to_end import tag_into_vault
 from topicloom.plans.tagging import (
     CLEAN_TITLES_COMMA_TEXT,
+    CLEAN_TITLES_JSON,
+    RAW_TITLES_JSON,
     TITLE_ANSWERS,
     LanguageModel,
     RecordedCompletions,
+    ServiceDown,
     resume_tagging,
     retry_list,
     tag_titles,
 )
 from topicloom.reports.views import GENERAL_VIEW
 from topicloom.schemas import COMPLETIONS, ENTRIES, GENERAL_ROWS, GENERAL_STAGING, TITLE
+from topicloom.sources.tables import read_table
 from topicloom.sources.warehouse import scratch_warehouse
 
 
-def model(calls, waves=1, **faults):
-    return LanguageModel(LoggingCompleter(calls, **faults), policy=CallPolicy(2, attempts=1), waves=waves)
+def model(calls, wave_titles=1_000, **faults):
+    return LanguageModel(LoggingCompleter(calls, **faults), policy=CallPolicy(2, attempts=1), wave_titles=wave_titles)
 
 
 @pytest.fixture
@@ -73,12 +77,41 @@ def test_a_crash_between_waves_loses_no_stored_answer(spark, warehouse, calls, c
     entries = frame(spark, ENTRIES, *(entry(number, f"title {number:02d}") for number in range(30)))
     crash(TITLE_ANSWERS, after=True)
     with pytest.raises(OSError):
-        tag_titles(warehouse, entries, model(calls, waves=3), "one")
+        tag_titles(warehouse, entries, model(calls, wave_titles=10), "one")
     assert 0 < len(calls.items()) < 30
-    staged = tag_titles(warehouse, entries, model(calls, waves=3), "one")
+    staged = tag_titles(warehouse, entries, model(calls, wave_titles=10), "one")
     assert [(title,) for title in calls.items()] == rows_of(staged, "feed_title") == rows_of(entries, "title")
 
 
+@pytest.mark.parametrize("form", [RAW_TITLES_JSON, CLEAN_TITLES_JSON], ids=["raw", "cleaned"])
+def test_after_a_long_outage_the_same_run_stages_every_title_and_pays_for_none_twice(spark, warehouse, calls, form):
+    titles = [f"title {number:03d}" for number in range(400)]
+    entries = frame(spark, ENTRIES, *(entry(number, f"<b>{title}</b>") for number, title in enumerate(titles)))
+    tiring = LanguageModel(TiringCompleter(calls, answers=20), policy=CallPolicy(2, attempts=1), wave_titles=200)
+    with pytest.raises(ServiceDown):
+        tag_titles(warehouse, entries, tiring, "one", form)
+    assert len(calls.items()) == 40 and warehouse.stored(GENERAL_STAGING) == {}
+
+    restarted = reopened(warehouse)
+    assert tag_titles(restarted, entries, model(calls), "one", form).count() == 400
+    assert calls.items() == titles and retry_list(restarted, "one").isEmpty()
+
+
+def test_resuming_after_a_raw_title_run_asks_and_stages_nothing(spark, warehouse, calls):
+    entries = frame(spark, ENTRIES, entry(1, "<b>T</b>"), entry(2, "U &amp; V"))
+    tag_titles(warehouse, entries, model(calls), "one")
+    titles = resume_tagging(warehouse, entries, frame(spark, COMPLETIONS), model(calls), "two")
+    assert rows_of(titles.where("choices IS NOT NULL"), "feed_title") == [("T",), ("U & V",)]
+    assert calls.items() == ["T", "U & V"] and count(warehouse, GENERAL_STAGING.name) == 2
+
+
+def test_a_small_run_reads_only_its_entries_recorded_answers(spark, warehouse, sample_dir, plans):
+    recorded = RecordedCompletions(read_table(spark, sample_dir, COMPLETIONS))
+    tag_titles(warehouse, read_table(spark, sample_dir, ENTRIES), recorded, "one", newest=20)
+    (plan,) = (plan for plan in plans if "max_by(choices" in plan)
+    assert "LeftSemi" in plan.rpartition("max_by(choices")[2]
+
+
 def test_a_refused_key_stops_the_job_with_nothing_staged(warehouse, entries, calls):
     with pytest.raises(PythonException, match="PermissionError"):
         tag_titles(warehouse, entries, model(calls, fatal=("U",)), "one")

@@ -32,8 +32,7 @@ def configured_embedder(spark: SparkSession) -> OnnxEmbedder:
 
 def configured_completer(spark: SparkSession) -> HttpCompleter:
     """The service given by ``completion.url``, ``completion.model`` and, optionally, ``completion.keyVariable``."""
-    return HttpCompleter(
-        _required(spark, "completion.url"),
-        spark.conf.get(f"{_PREFIX}completion.model"),
-        spark.conf.get(f"{_PREFIX}completion.keyVariable", None),
-    )
+    url, model = _required(spark, "completion.url"), spark.conf.get(f"{_PREFIX}completion.model", None)
+    if model is None:
+        raise ValueError(f"{_PREFIX}completion.url is set, so {_PREFIX}completion.model must be set too.")
+    return HttpCompleter(url, model, spark.conf.get(f"{_PREFIX}completion.keyVariable", None))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from topicloom.functions.answers import first_choice, free_topics, split_topics
 from topicloom.models.completers import CallFailed, Complete, Completer, Prompt
 
+NOT_ASKED = "not asked: the service was down"
+
 _ANSWER = pa.struct([("choices", pa.list_(pa.string())), ("error", pa.string())])
 
 
@@ -23,15 +25,16 @@ class CallPolicy:
     """Limits on the calls to a model service.
 
     ``max_concurrent_calls`` holds for the whole cluster; ``None`` allows one call per core. A call is tried up to
-    ``attempts`` times, with waits that double. When ``give_up_after`` prompts in a row have used up their attempts,
-    the service is taken to be down and the task reports its remaining prompts as failed without calling.
+    ``attempts`` times, with waits that double. When ``outage_after`` prompts in a row have used up their attempts,
+    the service is taken to be down. The task then marks its other prompts ``NOT_ASKED`` rather than failing at once, so
+    that the job can store the answers it has paid for before it fails.
     """
 
     max_concurrent_calls: int | None = None
     attempts: int = 4
     first_wait_seconds: float = 1.0
     max_wait_seconds: float = 60.0
-    give_up_after: int = 50
+    outage_after: int = 50
 
     def __post_init__(self) -> None:
         if any(limit is not None and limit < 1 for limit in (self.max_concurrent_calls, self.attempts)):
@@ -47,8 +50,8 @@ class _Caller:
         self.failures_in_a_row = 0
 
     def __call__(self, prompt: str) -> tuple[list[str] | None, str | None]:
-        if self.failures_in_a_row >= self.policy.give_up_after:
-            return None, "not asked: the service kept failing"
+        if self.failures_in_a_row >= self.policy.outage_after:
+            return None, NOT_ASKED
         for attempt in range(self.policy.attempts):
             try:
                 choices = self.complete(prompt)
@@ -73,6 +76,11 @@ def build_prompt(title: Column | str, prompt: Prompt = Prompt()) -> Column:
     return F.concat(F.lit(prompt.text), title)
 
 
+def prompt_key(title: Column | str, prompt: Prompt = Prompt()) -> Column:
+    """The digest of a cleaned title's prompt, by which its answer is found again."""
+    return F.unhex(F.sha2(build_prompt(title, prompt), 256))
+
+
 def complete_prompts(
     rows: DataFrame, client: Completer, prompt: Prompt = Prompt(), policy: CallPolicy = CallPolicy()
 ) -> DataFrame:

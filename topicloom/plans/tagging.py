@@ -5,6 +5,7 @@ Calls cost money and answers vary, so every answer is stored before anything is
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,18 @@ from pyspark.sql import functions as F
 from topicloom.functions.answers import answer_topics, join_choices
 from topicloom.functions.text import html_to_text
 from topicloom.models.completers import Completer, EchoCompleter, HttpCompleter, Prompt
-from topicloom.operators.completion import CallPolicy, build_prompt, complete_prompts, recorded_answers
-from topicloom.operators.entries import distinct_titles, newest_entries
+from topicloom.operators.completion import (
+    NOT_ASKED,
+    CallPolicy,
+    build_prompt,
+    complete_prompts,
+    prompt_key,
+    recorded_answers,
+)
+from topicloom.operators.entries import distinct_titles, newest_entries, of_entries
 from topicloom.schemas import GENERAL_STAGING, TITLE, Table
 from topicloom.session import checkpointed, concurrently
-from topicloom.sources.folders import Folder
+from topicloom.sources.folders import Folder, scratch_folder
 from topicloom.sources.warehouse import Warehouse
 
 DEFAULT_MODEL_NAME = "OpenAI"
@@ -28,29 +36,37 @@ TITLE_ANSWERS = Table(
         "feed_title": "string",
         "entry_id": "bigint",
         "model_name": "string",
+        "prompt_key": "binary",
         "choices": "array<string>",
         "error": "string",
     },
     partitions=("run_id", "wave"),
 )
 
+_LAST_ERROR = "max_by(error, (run_id, wave)) AS error"
+
+
+class ServiceDown(RuntimeError):
+    """A run stopped with titles still to ask. Its answers so far are stored, and the same run id goes on from there."""
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A client with its prompt and limits.
 
-    A run's titles are asked in ``waves`` that are stored one by one, so a crash loses at most one wave's answers.
+    A run's titles are asked in waves of about ``wave_titles`` that are stored one by one, so a crash repeats the calls
+    of one wave at most, and a lost task its share of those.
     """
 
     client: Completer
     name: str = DEFAULT_MODEL_NAME
     prompt: Prompt = Prompt()
     policy: CallPolicy = CallPolicy()
-    waves: int = 1
+    wave_titles: int = 20_000
 
     def __post_init__(self) -> None:
-        if self.waves < 1:
-            raise ValueError(f"waves must be at least 1, not {self.waves}.")
+        if self.wave_titles < 1:
+            raise ValueError(f"wave_titles must be at least 1, not {self.wave_titles}.")
 
     @classmethod
     def hosted(cls, client: HttpCompleter) -> LanguageModel:
@@ -92,14 +108,16 @@ def tag_titles(
 ) -> DataFrame:
     """Stage free topics for each distinct title of all entries, or of the ``newest`` few, and return the staged rows.
 
-    Titles without an answer go to the run's ``retry_list``. Retrying a ``run_id`` adds nothing and calls no
-    model; a new ``run_id`` appends again.
+    Titles whose calls fail go to the run's ``retry_list``, but an outage raises ``ServiceDown`` with nothing staged.
+    Repeating a ``run_id`` asks only what is unanswered, and nothing once it is staged; a new one appends again.
     """
     warehouse.create(GENERAL_STAGING)
     if not is_staged(warehouse, run_id):
-        titles = distinct_titles(newest_entries(entries, newest), form.clean_titles)
+        chosen = newest_entries(entries, newest)
+        titles = distinct_titles(chosen, form.clean_titles)
         if isinstance(model, RecordedCompletions):
-            answers = titles.join(recorded_answers(model.completions), "entry_id", "left")
+            completions = model.completions if newest is None else of_entries(model.completions, chosen)
+            answers = titles.join(recorded_answers(completions), "entry_id", "left")
             answers = checkpointed(answers).withColumn("error", F.lit("no recorded answer"))
         else:
             answers = ask_titles(warehouse, titles, model, run_id, form)
@@ -112,15 +130,16 @@ def resume_tagging(
 ) -> DataFrame:
     """Bring every cleaned title into general staging once, paying only for answers that nobody has stored.
 
-    Answers come from ``completions``, then from earlier runs in this warehouse, and only then from the model. Use a
-    new ``run_id`` to try failed titles again. Returns each title's ``origin``, ``completion_id`` and ``choices``.
+    Answers come from ``completions``, then from earlier runs in this warehouse, whether of raw or of cleaned titles,
+    and only then from the model. Use a new ``run_id`` to try the titles on a finished run's retry list again. Returns
+    each title's ``origin``, ``completion_id`` and ``choices``.
     """
     warehouse.create(GENERAL_STAGING, TITLE_ANSWERS)
     of_model = F.col("model_name") == model.name
 
     def asked_before() -> DataFrame:
         stored = warehouse.read(TITLE_ANSWERS).where(of_model)
-        return stored.groupBy("feed_title").agg(F.expr("max(choices) AS asked"), F.expr("max(error) AS error"))
+        return stored.groupBy("prompt_key").agg(F.expr("max(choices) AS asked"), F.expr(_LAST_ERROR))
 
     titles = checkpointed(
         entries.select("entry_id", html_to_text("title").alias("feed_title"))
@@ -131,39 +150,72 @@ def resume_tagging(
             F.expr("max(completion_id) AS completion_id"),
             F.expr("max_by(choices, completion_id) AS recorded"),
         )
+        .withColumn("prompt_key", prompt_key("feed_title", model.prompt))
     )
     answered = asked_before().where("asked IS NOT NULL")
-    pending = titles.where("recorded IS NULL").join(answered, "feed_title", "left_anti")
+    pending = titles.where("recorded IS NULL").join(answered, "prompt_key", "left_anti")
     ask_titles(warehouse, pending, model, run_id, CLEAN_TITLES_JSON)
 
-    answers = titles.join(asked_before(), "feed_title", "left").selectExpr(
+    answers = titles.join(asked_before(), "prompt_key", "left").selectExpr(
         "feed_title",
         "entry_id",
+        "prompt_key",
         "if(recorded IS NULL, 'asked', 'recorded') AS origin",
         "completion_id",
         "ifnull(recorded, asked) AS choices",
         "error",
     )
-    unstaged = answers.join(warehouse.read(GENERAL_STAGING).where(of_model), "feed_title", "left_anti")
+    staged = warehouse.read(GENERAL_STAGING).where(of_model).select("feed_title").distinct()
+    staged_raw = warehouse.read(TITLE_ANSWERS).where(of_model).join(staged, "feed_title", "left_semi")
+    unstaged = answers.join(staged, "feed_title", "left_anti").join(staged_raw, "prompt_key", "left_anti")
     stage_answers(warehouse, unstaged, model.name, run_id, CLEAN_TITLES_JSON)
-    return answers.drop("entry_id", "error")
+    return answers.drop("entry_id", "prompt_key", "error")
 
 
 def ask_titles(
     warehouse: Warehouse, titles: DataFrame, model: LanguageModel, run_id: str, form: TagFormat
 ) -> DataFrame:
-    """Send one prompt per row of ``titles``, store the answers and failures, and return them as stored."""
+    """Send one prompt for each of the ``titles`` that this run has no answer for, and store answers and failures.
+
+    Returns the run's stored outcome of each title, or raises ``ServiceDown`` if some couldn't be asked.
+    """
     warehouse.create(TITLE_ANSWERS)
-    title = "feed_title" if form.clean_titles else html_to_text("feed_title")
-    prompts = titles.select("feed_title", "entry_id", build_prompt(title, model.prompt).alias("prompt"))
-    if model.waves > 1:
-        prompts = checkpointed(prompts)
-    waves = [f"{wave + 1}-of-{model.waves}" for wave in range(model.waves)]
-    for number, wave in enumerate(waves):
-        part = prompts.where(f"pmod(xxhash64(feed_title), {model.waves}) = {number}")
-        answers = complete_prompts(part, model.client, model.prompt, model.policy)
-        warehouse.append(TITLE_ANSWERS, answers.withColumn("model_name", F.lit(model.name)), run_id=run_id, wave=wave)
-    return warehouse.read(TITLE_ANSWERS, run_id=run_id).where(F.col("wave").isin(waves))
+    earlier_waves = warehouse.recover(TITLE_ANSWERS, run_id=run_id)
+    if earlier_waves:
+        answered = warehouse.read(TITLE_ANSWERS, run_id=run_id).where("choices IS NOT NULL")
+        titles = titles.join(answered, "feed_title", "left_anti")
+    cleaned = F.col("feed_title") if form.clean_titles else html_to_text("feed_title")
+    pending = checkpointed(titles.select("feed_title", "entry_id", cleaned.alias("cleaned")))
+    # Once a run's rows are staged, a further answer could no longer join them.
+    waves = [] if warehouse.holds(GENERAL_STAGING, run_id=run_id) else _in_waves(pending, model.wave_titles)
+    for number, wave in enumerate(waves, earlier_waves):
+        partition = {"run_id": run_id, "wave": f"{number:08d}"}
+        prompts = wave.withColumn("prompt", build_prompt("cleaned", model.prompt))
+        answers = complete_prompts(prompts, model.client, model.prompt, model.policy).withColumns(
+            {"model_name": F.lit(model.name), "prompt_key": prompt_key("cleaned", model.prompt)}
+        )
+        warehouse.append(TITLE_ANSWERS, answers, **partition)
+        if warehouse.read(TITLE_ANSWERS, **partition).where(F.col("error") == NOT_ASKED).count():
+            raise ServiceDown(f"The model service kept failing. Start run {run_id} again to ask the remaining titles.")
+    stored = warehouse.read(TITLE_ANSWERS, run_id=run_id)
+    if not earlier_waves:
+        return stored
+    outcome = ("min(entry_id) AS entry_id", "max(choices) AS choices", _LAST_ERROR)
+    return stored.groupBy("feed_title").agg(*map(F.expr, outcome))
+
+
+def _in_waves(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Several waves are dealt into a folder each, so that none has to read the others' rows."""
+    count = -(-rows.count() // size)
+    if count == 1:
+        yield rows
+    elif count:
+        dealt = rows.repartition(count).withColumn("wave", F.spark_partition_id())
+        folder = Folder(
+            rows.sparkSession, scratch_folder(rows.sparkSession, "waves").publish(dealt, partition_by="wave")
+        )
+        for (name,) in folder.find("wave=*"):
+            yield rows.sparkSession.read.schema(rows.schema).parquet((folder / name).path)
 
 
 def stage_answers(warehouse: Warehouse, answers: DataFrame, model_name: str, run_id: str, form: TagFormat) -> None:
@@ -179,7 +231,7 @@ def stage_answers(warehouse: Warehouse, answers: DataFrame, model_name: str, run
     concurrently(
         warehouse.spark,
         lambda: warehouse.append(GENERAL_STAGING, staged, run_id=run_id),
-        lambda: _retry_folder(warehouse, run_id).set_aside(unanswered),
+        lambda: _retry_folder(warehouse, run_id).publish(unanswered.hint("rebalance")),
     )
 
 
