@@ -120,18 +120,25 @@ def test_each_line_lands_once_as_an_entry_or_in_quarantine(folder, tmp_path):
         '{"entry_id": 4}{"entry_id": 5}',
         "",
     ]
+    damaged += [
+        '{"entry_id": 7, "title": {"a": 1}}',
+        '{"entry_id": 8, "tags": [1, {"x": 2}]}',
+        '{"entry_id": 9, "created_at": 17}',
+        '{"entry_id": 10, "content": 5}',
+        '{"entry_id": 11},1] junk',
+    ]
     inbox, landing = tmp_path / "inbox", EntryLanding(folder)
     inbox.mkdir()
     good = '{"entry_id": 1, "title": "a\\nb", "tags": [], "created_at": "2024-03-01T23:59:59.999999-01:00"}'
     (inbox / "first.jsonl").write_text("\n".join([*damaged, good]))
     landing.ingest(str(inbox))
-    (inbox / "second.jsonl").write_text('{"entry_id": 6}\n')
+    (inbox / "second.jsonl").write_text('{"entry_id": 6, "title": null, "tags": ["a", null]}\n')
     landing.ingest(str(inbox))
     landing.ingest(str(inbox))
 
     assert rows_of(landing.entries(), "entry_id", "title", "tags", "created_day") == [
         (1, "a\nb", [], date(2024, 3, 2)),
-        (6, None, None, None),
+        (6, None, ["a", None], None),
     ]
     quarantined = rows_of(landing.quarantined(), "line", "file")
     assert [(line, Path(file).name) for line, file in quarantined] == [

@@ -25,6 +25,11 @@ HTML_CASES = {
     "&lt;b&gt; &amp;lt;": "<b> &lt;",
     "&NotEqualTilde; &#128512; &#x2014; &#150; &#0; A&Z": "≂̸ 😀 — – � A&Z",
     "&#" + "9" * 5000 + ";": "�",
+    "&#" + "9" * 5000 + ";&#" + "0" * 200 + "65;": "�A",
+    "a<!-->b<p>c</p>": "abc",
+    "a<!--->b": "ab",
+    "a<!-- x --!>b<p>c</p>": "abc",
+    "a<!--!>b-->c": "ac",
     "1 < 2, 3 > 2 <3": "1 < 2, 3 > 2 <3",
     "<i>open <b>elements": "open elements",
     "<b>cut</b> <a href": "cut <a href",
@@ -76,6 +81,8 @@ def test_bytes_that_are_no_utf8_do_not_stop_the_job(spark):
 def test_stripping_agrees_with_python_for_every_character(spark):
     texts = [f"{chr(code)}x{chr(code)}" for code in [*range(0x3100), 0xFEFF]]
     assert evaluate(spark, strip_white_space, texts) == [text.strip() for text in texts]
+    plain = [text for text in texts if text[0] not in "<&"]
+    assert evaluate(spark, html_to_text, plain) == [text.strip() for text in plain]
 
 
 def test_label_and_category(spark):

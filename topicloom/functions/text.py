@@ -6,6 +6,7 @@ import html
 import re
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -16,7 +17,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _ATTRIBUTES = r"""(?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-        !-- .*? (?: --> | \Z )
+        !-- (?: -?> | .*? (?: --!?> | \Z ) )
       | script (?=[\s/>]) {_ATTRIBUTES} (?<!/)> .*? (?: </script (?=[\s/>]) [^>]*+ >? | \Z )
       | style (?=[\s/>]) {_ATTRIBUTES} (?<!/)> .*? (?: </style (?=[\s/>]) [^>]*+ >? | \Z )
       | /?[a-z] {_ATTRIBUTES} >
@@ -25,22 +26,23 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
+_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-def _plain_text(fragment: str | None) -> str:
-    if not fragment:
-        return ""
+def _plain_text(fragment: str) -> str:
     # Text nodes are decoded one by one: an entity never spans a tag, and decoded text is never markup.
     try:
         return "".join(map(html.unescape, filter(None, _MARKUP.split(fragment)))).strip()
     except ValueError:
-        # Python refuses to read thousands of digits as a number; such an entity names no character anyway.
-        return _plain_text(_OVERLONG_ENTITY.sub("�", fragment))
+        # Python refuses to read thousands of digits as a number. Eight significant ones are already beyond Unicode.
+        return _plain_text(_DECIMAL_ENTITY.sub(r"&#\1", fragment))
 
 
 def _plain_texts(fragments: pa.Array) -> pa.Array:
-    return pa.array([_plain_text(fragment) for fragment in fragments.to_pylist()], pa.string())
+    fragments = fragments.fill_null("")
+    has_markup = pc.match_substring_regex(fragments, "[<&]")
+    parsed = pa.array(map(_plain_text, fragments.filter(has_markup).to_pylist()), fragments.type)
+    return pc.replace_with_mask(pc.utf8_trim(fragments, WHITE_SPACE), has_markup, parsed)
 
 
 def html_to_text(fragment: Column | str) -> Column:

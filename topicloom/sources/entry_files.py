@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.dates import utc_date
+from topicloom.functions.lists import is_json_value
 from topicloom.schemas import ENTRIES
 from topicloom.sources.folders import Folder
 from topicloom.streaming.runner import await_all
 
 _DAMAGED = "_damaged"
+_UNTYPED = "_untyped"
+_JSON_TYPES = {
+    "bigint": ("BIGINT",),
+    "string": ("STRING",),
+    "timestamp": ("STRING",),
+    "array<string>": ("ARRAY<STRING>", "ARRAY<VOID>"),
+}
 
 
 def parse_entry_lines(lines: DataFrame) -> DataFrame:
@@ -22,14 +32,20 @@ def parse_entry_lines(lines: DataFrame) -> DataFrame:
         f"{ENTRIES.ddl}, {_DAMAGED} string",
         {"columnNameOfCorruptRecord": _DAMAGED, "allowSingleQuotes": "false"},
     )
-    # The parser stops after the first object, so what follows it on the line needs a check of its own.
-    reason = f"""CASE
-        WHEN {_DAMAGED} IS NOT NULL THEN 'malformed'
-        WHEN json_array_length('[' || line || ', 0]') IS DISTINCT FROM 2 THEN 'not one object'
-        WHEN entry_id IS NULL THEN 'missing entry_id'
-    END AS reason"""
     # Filters can't move through a generator, which keeps them from parsing each line again.
-    return lines.select("*", F.inline(F.array(entry))).selectExpr(f"* EXCEPT ({_DAMAGED})", reason)
+    parsed = lines.select("*", F.inline(F.array(entry.withField(_UNTYPED, F.try_parse_json("line")))))
+    # The parser stops after the first object and reads any value as a string or a time, so both are checked apart.
+    mistyped = (
+        ~F.schema_of_variant(F.try_variant_get(_UNTYPED, f"$.{name}", "variant")).isin("VOID", *_JSON_TYPES[sql_type])
+        for name, sql_type in ENTRIES.columns.items()
+    )
+    reason = (
+        F.when(F.isnotnull(_DAMAGED), "malformed")
+        .when(~is_json_value(F.col("line")) | F.isnull(_UNTYPED), "not one object")
+        .when(reduce(or_, mistyped), "wrong type")
+        .when(F.isnull("entry_id"), "missing entry_id")
+    )
+    return parsed.withColumn("reason", reason).drop(_DAMAGED, _UNTYPED)
 
 
 @dataclass(frozen=True)
