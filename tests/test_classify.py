@@ -11,6 +11,8 @@ from topicloom.operators.entries import newest_entries
 from topicloom.plans.classify import FLAT_LISTS, JSON_LISTS, JSON_LISTS_WITH_PLACEHOLDER, Classifier, classify_entries
 from topicloom.plans.end_to_end import classify_into_vault
 from topicloom.plans.vector_store import VECTOR_STORE, store_vectors
+from topicloom.queries.classifying import classify_by_embedding
+from topicloom.queries.inputs import recorded_vectors
 from topicloom.reports.views import TAXONOMY_VIEW
 from topicloom.schemas import COMBINED, CONTENT, ENTRIES, LINK, SCORED_STAGING, TITLE, TOPICS
 from topicloom.sources.tables import read_table
@@ -103,4 +105,21 @@ def test_the_vector_store_embeds_each_text_once_per_model(spark, warehouse, call
     assert store(["a", "b"], "two") == [(1,), (1,)]
     assert calls.items() == ["", "a", "b"]
     assert store(["a"], "three", name="Other") == [(1,)]
-    assert count(warehouse, VECTOR_STORE.name) == 4
+    assert store(["b"], "two") == [(1,)]
+    with pytest.raises(ValueError, match="new run id"):
+        store(["b"], "two", name="Other")
+    assert count(warehouse, VECTOR_STORE.name) == len(calls.items()) == 4
+
+
+def test_a_small_run_scores_only_its_entries_recorded_vectors(spark, warehouse, sample_dir, plans):
+    entries, topics = (read_table(spark, sample_dir, table) for table in (ENTRIES, TOPICS))
+    classifier = Classifier(recorded_vectors(spark, sample_dir))
+    few = classify_entries(warehouse, entries, topics, classifier, "few", newest=20).drop("run_id")
+    assert "LeftSemi" in plans[-1].partition("score_topics")[2]
+    everything = classify_entries(warehouse, entries, topics, classifier, "all").drop("run_id")
+    assert len(set(rows_of(few)) & set(rows_of(everything))) == 20
+
+
+def test_classifying_through_the_store_cleans_each_entry_once(spark, awkward_dir, plans):
+    classify_by_embedding(spark, awkward_dir)
+    assert sum("_plain_texts" in plan for plan in plans) == 1

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.lists import FLAT_PLACEHOLDER, JSON_PLACEHOLDER, to_flat
 from topicloom.models.embedders import Embedder
 from topicloom.operators.cosine import Band
-from topicloom.operators.entries import clean_entries, model_texts, newest_entries, stored_texts
+from topicloom.operators.entries import clean_entries, model_texts, newest_entries, of_entries, stored_texts
 from topicloom.operators.matching import score_columns
 from topicloom.operators.skew import use_all_cores
 from topicloom.operators.taxonomy import Taxonomy
-from topicloom.schemas import LIST_TYPES, SCORED_STAGING, TITLE, VARIANTS
+from topicloom.schemas import ENTRY_TEXTS, LIST_TYPES, SCORED_STAGING, TITLE, VARIANTS
+from topicloom.sources.tables import conform
 from topicloom.sources.warehouse import Warehouse
 
 
@@ -49,11 +50,22 @@ class Classifier:
     percent: float = 10
 
     def taxonomy(self, topics: DataFrame) -> Taxonomy:
-        """The topics in the model's vector space. Fails if none can be scored."""
+        """The topics in the model's vector space. Fails if none can be scored.
+
+        Only ``topic`` is required. Without ``topic_id``, a hash of the topic decides between equal scores.
+        """
+        if "topic_id" not in topics.columns:
+            topics = topics.withColumn("topic_id", F.xxhash64("topic"))
         if isinstance(self.model, RecordedVectors):
             return Taxonomy.from_topics(topics, self.model.dims).require_topics()
         return Taxonomy.embedded(topics, self.model).require_topics()
 
+    def limited_to(self, entries: DataFrame) -> Classifier:
+        """The same classifier for a small selection of entries, so that it scores no other entry's recorded vectors."""
+        if isinstance(self.model, RecordedVectors):
+            return replace(self, model=replace(self.model, vectors=of_entries(self.model.vectors, entries)))
+        return self
+
     def predict(self, entries: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         """One row per entry: its three texts, ``model_name``, and each text's labels and scores as arrays."""
         band = Band(self.percent)
@@ -110,6 +122,17 @@ def with_typed_lists(staged: DataFrame) -> DataFrame:
     return staged.withColumns({name: F.from_json(name, list_type) for name, list_type in LIST_TYPES.items()})
 
 
+def staged_labels(staged: DataFrame, *keep: str) -> DataFrame:
+    """Rows staged as ``JSON_LISTS``, as one row per entry, content type and label, with the ``keep`` columns."""
+    lists = ", ".join(f"'{content_type}', {labels}, {scores}" for content_type, labels, scores in VARIANTS)
+    return (
+        with_typed_lists(staged)
+        .selectExpr("entry_id", *keep, f"stack({len(VARIANTS)}, {lists}) AS (content_type, labels, scores)")
+        .selectExpr("*", "posexplode(labels) AS (place, label)")
+        .selectExpr("entry_id", "content_type", "label", "place + 1 AS rank", "scores[place] AS score", *keep)
+    )
+
+
 def classify_entries(
     warehouse: Warehouse,
     entries: DataFrame,
@@ -124,5 +147,29 @@ def classify_entries(
     """
     warehouse.create(SCORED_STAGING)
     if not warehouse.holds(SCORED_STAGING, run_id=run_id):
-        classifier.stage(warehouse, newest_entries(entries, newest), classifier.taxonomy(topics), run_id)
+        taxonomy, chosen = classifier.taxonomy(topics), newest_entries(entries, newest)
+        (classifier if newest is None else classifier.limited_to(chosen)).stage(warehouse, chosen, taxonomy, run_id)
+    return warehouse.read(SCORED_STAGING, run_id=run_id)
+
+
+def unstaged_entries(warehouse: Warehouse, entries: DataFrame, model_name: str) -> DataFrame:
+    """The entries that a model has staged nothing for, however late they came. Only ids are compared to find them."""
+    warehouse.repair(SCORED_STAGING)
+    staged = warehouse.read(SCORED_STAGING).where(F.col("model_name") == model_name).select("entry_id")
+    return of_entries(entries, entries.select("entry_id").join(staged, "entry_id", "left_anti"))
+
+
+def classify_catalog_tables(
+    spark: SparkSession, entries_table: str, topics_table: str, namespace: str, classifier: Classifier, run_id: str
+) -> DataFrame:
+    """The scheduled job: classify a catalog table's unstaged entries against a taxonomy table as it stands now.
+
+    Returns the rows that the run added to the scored staging of ``namespace``.
+    """
+    for table in (entries_table, topics_table):
+        spark.catalog.refreshTable(table)
+    taxonomy, warehouse = classifier.taxonomy(spark.table(topics_table)), Warehouse(spark, namespace)
+    entries = conform(spark.table(entries_table), ENTRY_TEXTS.only("entry_id", "title", "content"))
+    new = unstaged_entries(warehouse, entries, classifier.model.name)
+    classifier.limited_to(new).stage(warehouse, new, taxonomy, run_id)
     return warehouse.read(SCORED_STAGING, run_id=run_id)

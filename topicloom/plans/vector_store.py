@@ -10,7 +10,7 @@ from topicloom.functions.vectors import vector_problem
 from topicloom.models.embedders import Embedder
 from topicloom.operators.embedding import embedding
 from topicloom.operators.entries import clean_entries, model_texts, text_variants
-from topicloom.operators.skew import salted_join
+from topicloom.operators.skew import salted_join, use_all_cores
 from topicloom.plans.classify import RecordedVectors
 from topicloom.schemas import Table
 from topicloom.session import checkpointed
@@ -34,18 +34,24 @@ def stored_vectors(warehouse: Warehouse, model: Embedder) -> DataFrame:
 
 
 def store_vectors(warehouse: Warehouse, texts: DataFrame, model: Embedder, run_id: str) -> DataFrame:
-    """Embed each distinct ``text`` that the store lacks. Returns the stored row of every text, with its ``uses``."""
+    """Embed each distinct ``text`` that the store lacks. Returns the stored row of every text, with its ``uses``.
+
+    A ``run_id`` stores once. Using it again for texts or a model that it didn't cover fails before any is embedded.
+    """
     warehouse.create(VECTOR_STORE)
+    is_retry = warehouse.holds(VECTOR_STORE, run_id=run_id)
     known = stored_vectors(warehouse, model).selectExpr("text_key", "true AS known")
     counted = checkpointed(
         texts.groupBy(digest("text").alias("text_key"))
         .agg(F.expr("any_value(text) AS text"), F.expr("count(*) AS uses"))
         .join(known, "text_key", "left")
         .selectExpr("text_key", "uses", "if(known, NULL, text) AS text")
-        .select("text_key", "uses", F.expr("md5(text) AS text_md5"), embedding("text", model).alias("embedding"))
     )
-    new = counted.where("embedding IS NOT NULL").withColumn("model_name", F.lit(model.name))
-    warehouse.append(VECTOR_STORE, new, run_id=run_id)
+    new = counted.where("text IS NOT NULL")
+    if is_retry and not new.isEmpty():
+        raise ValueError(f"Run {run_id} has stored other texts or another model's vectors; use a new run id.")
+    vectors = {"model_name": F.lit(model.name), "text_md5": F.md5("text"), "embedding": embedding("text", model)}
+    warehouse.append(VECTOR_STORE, use_all_cores(new).withColumns(vectors), run_id=run_id)
     return counted.select("text_key", "uses").join(stored_vectors(warehouse, model), "text_key")
 
 

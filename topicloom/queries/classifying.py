@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.models.configured import NotConfigured, configured_embedder
 from topicloom.models.embedders import DigestEmbedder, Embedder, FakeEmbedder, HashedWordsEmbedder, InstructedEmbedder
+from topicloom.operators.entries import clean_entries
 from topicloom.plans.classify import FLAT_LISTS, Classifier, classify_entries, with_typed_lists
 from topicloom.plans.end_to_end import classify_into_vault
+from topicloom.plans.fallback import classify_with_fallback
 from topicloom.plans.vector_store import recall_vectors, store_vectors, texts_to_embed
-from topicloom.queries.inputs import DEFAULT_MODEL, FIRST_RUN, recorded_vectors
+from topicloom.queries.inputs import DEFAULT_MODEL, FIRST_RUN, recorded_taxonomy, recorded_vectors
 from topicloom.reports.vault import sorted_taxonomy_topics
-from topicloom.schemas import ENTRIES, LIST_TYPES, TOPICS, VARIANTS
+from topicloom.schemas import COMPLETIONS, ENTRIES, ENTRY_VECTORS, LIST_TYPES, TOPICS, VARIANTS
+from topicloom.sources.folders import with_known_size
 from topicloom.sources.tables import read_table
 from topicloom.sources.vault import read_vault
 from topicloom.sources.warehouse import scratch_warehouse
@@ -77,13 +80,21 @@ def classify_newest_fake_flat(spark: SparkSession, data_dir: str, newest: int =
 def classify_by_embedding(spark: SparkSession, data_dir: str, model: Embedder = DigestEmbedder()) -> DataFrame:
     """For costly models: embed each distinct text once into the vector store, then classify into typed staging."""
     warehouse = scratch_warehouse(spark, "classify", typed_lists=True)
-    entries, topics = read_table(spark, data_dir, ENTRIES), read_table(spark, data_dir, TOPICS)
+    entries = with_known_size(clean_entries(read_table(spark, data_dir, ENTRIES)))
+    topics = read_table(spark, data_dir, TOPICS)
     store_vectors(warehouse, texts_to_embed(entries, topics), model, FIRST_RUN)
     vectors, embedded_topics = recall_vectors(warehouse, entries, topics, model)
     staged = classify_entries(warehouse, entries, embedded_topics, Classifier(vectors), FIRST_RUN)
     return staged.select("entry_id", *_TEXTS, "model_name", *LIST_TYPES)
 
 
+def classify_with_llm_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxonomy labels for the titles that fit the taxonomy, and the language model's topics for the others."""
+    tables = (read_table(spark, data_dir, table) for table in (ENTRIES, ENTRY_VECTORS, COMPLETIONS))
+    warehouse = scratch_warehouse(spark, "fallback")
+    return classify_with_fallback(warehouse, *tables, recorded_taxonomy(spark, data_dir), FIRST_RUN)
+
+
 def entries_to_taxonomy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole embedding path in a new warehouse: entries, staging, vault, and each text's labels from the vault."""
     warehouse = scratch_warehouse(spark, "taxonomy_path")

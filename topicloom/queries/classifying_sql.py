@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from topicloom.queries.shared_sql import LABEL, MATCHES, VARIANTS, banded, cosine, digest_vectors, fake_vectors
+from topicloom.queries.shared_sql import LABEL, MATCHES, VARIANTS, banded, cosine, digest_vectors, fake_vectors, pieces
 from topicloom.schemas import VARIANTS as LIST_COLUMNS
 
 _RECORDED = f"""{VARIANTS}, {MATCHES}, found AS (
@@ -17,13 +17,14 @@ _RECORDED = f"""{VARIANTS}, {MATCHES}, found AS (
 _NEWEST = "entry_id IN (SELECT entry_id FROM entries ORDER BY created_at DESC NULLS FIRST, entry_id DESC LIMIT 20)"
 
 
-def embedded_matches(model: Callable[[str], str], prefix: str = "", chosen: str = "true") -> str:
-    """The relation ``found``: the ranked labels of the ``chosen`` entries' texts under a stand-in model."""
+def embedded_matches(model: Callable[[str], str], prefix: str = "", chosen: str = "true", known: str = "true") -> str:
+    """The relation ``found``: the ``chosen`` entries' ranked labels among the ``known`` topics under a stand-in."""
     return f"""{VARIANTS}, entry_texts AS (
         SELECT entry_id, content_type, '{prefix}' || embed_text AS text
         FROM variants WHERE text IS NOT NULL AND {chosen}
     ), topic_texts AS (
-        SELECT topic_id, {LABEL} AS label, '{prefix}' || topic AS text FROM topics WHERE topic IS NOT NULL
+        SELECT topic_id, {LABEL} AS label, '{prefix}' || topic AS text
+        FROM topics WHERE topic IS NOT NULL AND {known}
     ), scores AS (
         SELECT entry_id, content_type, topic_id, label, {cosine('e.vector', 't.vector')} AS score
         FROM ({model('entry_texts')}) e, ({model('topic_texts')}) t
@@ -45,7 +46,7 @@ def _typed_rows(model_name: str) -> str:
     FROM cleaned LEFT JOIN found USING (entry_id) GROUP BY entry_id, feed_title, feed_content"""
 
 
-def _flat_labels(model_name: str, chosen: str = "true") -> str:
+def _flat_labels(model_name: str, chosen: str = "true", known: str = "true") -> str:
     lists = ", ".join(
         rf"""if(feed_content = '' AND '{content_type}' != 'feed_title', '(, )',
                regexp_replace(coalesce(array_to_string({_listed('label', content_type)}, ', '), ''),
@@ -80,3 +81,18 @@ SELECT stored_text AS content, content_type, 'Sentence Transformers Embeddings'
        string_agg(label, ', ' ORDER BY label) AS classification
 FROM found GROUP BY stored_text, content_type
 """
+
+CLASSIFY_WITH_LLM_FALLBACK = f"""
+WITH {MATCHES}, titles AS (
+    SELECT entry_id, max(vector_id) AS vector_id FROM vectors WHERE content_type = 'feed_title' GROUP BY entry_id
+), answers AS (
+    SELECT entry_id, coalesce(arg_max(choices, completion_id)[1], '') AS answer
+    FROM completions WHERE len(choices) > 0 GROUP BY entry_id
+)
+SELECT entry_id,
+       CASE WHEN best_score >= 0.5 THEN 'taxonomy' WHEN answer IS NULL THEN 'pending' ELSE 'general' END AS route,
+       best_score, CASE WHEN best_score >= 0.5 THEN coalesce(matched, []) ELSE {pieces('answer')} END AS labels
+FROM entries LEFT JOIN titles USING (entry_id) LEFT JOIN answers USING (entry_id)
+LEFT JOIN (SELECT vector_id, max(score) AS best_score FROM scores GROUP BY vector_id) USING (vector_id)
+LEFT JOIN (SELECT vector_id, list(label ORDER BY rank) AS matched FROM matches GROUP BY vector_id) USING (vector_id)
+"""
