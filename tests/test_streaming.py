@@ -1,6 +1,8 @@
 """Streams that crash after writing a batch but before recording it, and rows that come late."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.doubles import LoggingCompleter, LoggingEmbedder, count, entry, frame, general_row, moment, reopened
 from tests.results import rows_of
 from topicloom import schemas
+from topicloom.operators.completion import CallPolicy
 from topicloom.operators.facts import GENERAL_ROUTE
 from topicloom.operators.taxonomy import Taxonomy
 from topicloom.plans.classify import Classifier
@@ -64,6 +67,20 @@ def test_a_title_is_asked_about_once_across_jobs_batches_and_crashes(spark, ware
     assert rows_of(restarted.read(schemas.GENERAL_STAGING), "feed_title") == [("A",), ("B",), ("Staged",)]
 
 
+def test_a_failed_title_is_asked_again_when_it_returns_whatever_the_clock_says(warehouse, inbox, calls):
+    failing = LanguageModel(LoggingCompleter(calls, failing=("B",)), policy=CallPolicy(attempts=1))
+    await_all([tag_new_titles_stream(warehouse, inbox(schemas.ENTRIES, entry(1, "A"), entry(2, "B")), failing)])
+    offsets = Path(urlparse(warehouse.folder.path).path, "checkpoints", "tag", "offsets")
+    (offsets / ".0.crc").unlink()
+    ahead = re.sub(r'(?<="batchTimestampMs":)\d+', lambda time: str(int(time[0]) + 10**7), (offsets / "0").read_text())
+    (offsets / "0").write_text(ahead)
+
+    later = inbox(schemas.ENTRIES, entry(3, "A"), entry(4, "B"))
+    await_all([tag_new_titles_stream(warehouse, later, LanguageModel(LoggingCompleter(calls)))])
+    assert calls.items() == ["A", "B", "B"]
+    assert rows_of(warehouse.read(schemas.GENERAL_STAGING), "feed_title") == [("A",), ("B",)]
+
+
 def test_a_half_loaded_batch_is_invisible_and_equal_rows_get_their_own_links(warehouse, inbox, crash):
     upsert_algorithm(warehouse, "m", "a model")
     crash(schemas.LINK, after=True)
@@ -128,6 +145,19 @@ def test_either_side_of_a_pair_may_come_first_or_twice(warehouse, inbox, crash,
     assert rows_of(warehouse.read(ANSWERED_ENTRIES), "completion_id", "feed_title") == [(10, "A"), (11, "A"), (20, "B")]
 
 
+def test_a_very_late_answer_does_not_read_the_weeks_in_between(warehouse, inbox):
+    history = inbox(schemas.ENTRIES, *(entry(month, f"month {month}", hours=720 * month) for month in range(5)))
+    await_all([pair_answers_stream(warehouse, history, inbox(schemas.COMPLETIONS))])
+    _, *between, _ = sorted(Path(urlparse(warehouse.folder.path).path).rglob("week=*/*.parquet"))
+    for file in between:
+        # Damaged on purpose: reading one of these would fail the stream.
+        file.write_bytes(b"not Parquet")
+
+    calls = ({"completion_id": at, "entry_id": at, "requested_at": moment(720 * at), "choices": ["a"]} for at in (0, 4))
+    await_all([pair_answers_stream(warehouse, history, inbox(schemas.COMPLETIONS, *calls))])
+    assert len(between) == 3 and rows_of(warehouse.read(ANSWERED_ENTRIES), "entry_id") == [(0,), (4,)]
+
+
 def test_a_running_table_stays_right_across_epochs_replays_and_restarts(spark, warehouse):
     table = RunningTable("totals", {"key": "bigint", "total": "bigint"}, {"total": "sum(total)"}, batches_per_epoch=2)
     for batch_id in (0, 1, 2, 2, 3, 4):
@@ -139,17 +169,18 @@ def test_a_running_table_stays_right_across_epochs_replays_and_restarts(spark, w
 
 
 @pytest.mark.parametrize("files", [1, 7])
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, warehouse, files):
-    table, batches = schemas.ENTRIES.only("entry_id"), []
+def test_a_replay_delivers_every_row_once_and_resumes_between_batches(spark, tmp_path, warehouse, files):
+    table, batches, starts = schemas.ENTRIES.only("entry_id"), [], []
     spark.range(0, 70, 1, files).toDF("entry_id").write.parquet(str(tmp_path / table.file_name))
 
     def record(rows):
+        starts.append(len(batches))
         return [
             start(rows.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch))), warehouse, "seen")
         ]
 
     replay(spark, str(tmp_path), [table], record)
-    assert len(batches) >= 3 and sorted(sum(batches, [])) == [(number,) for number in range(70)]
+    assert starts == [0, 1, 2] and sorted(sum(batches, [])) == [(number,) for number in range(70)]
 
 
 def test_the_timely_join_drops_the_state_of_both_sides(warehouse, inbox, capsys):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicloom.models.embedders import DigestEmbedder, Embedder
 from topicloom.operators.facts import ROUTES
-from topicloom.plans.classify import Classifier, with_typed_lists
+from topicloom.plans.classify import Classifier, staged_labels
 from topicloom.plans.tagging import LanguageModel
 from topicloom.queries.inputs import recorded_taxonomy, registered_warehouse
 from topicloom.queries.tagging import STAND_IN_MODEL
@@ -22,7 +22,6 @@ from topicloom.schemas import (
     SCORED_STAGING,
     TITLE,
     TOPICS,
-    VARIANTS,
 )
 from topicloom.sources.tables import read_table
 from topicloom.sources.vault import read_vault
@@ -44,13 +43,7 @@ def stream_classify_entries(spark: SparkSession, data_dir: str, model: Embedder
     warehouse, classifier = scratch_warehouse(spark, "classify_stream"), Classifier(model)
     taxonomy = classifier.taxonomy(read_table(spark, data_dir, TOPICS))
     replay(spark, data_dir, [ENTRY_TEXTS], lambda rows: [classify_stream(warehouse, rows, taxonomy, classifier)])
-    lists = ", ".join(f"'{content_type}', {labels}, {scores}" for content_type, labels, scores in VARIANTS)
-    return (
-        with_typed_lists(warehouse.read(SCORED_STAGING))
-        .selectExpr("entry_id", f"stack({len(VARIANTS)}, {lists}) AS (content_type, labels, scores)")
-        .selectExpr("*", "posexplode(labels) AS (place, label)")
-        .selectExpr("entry_id", "content_type", "label", "place + 1 AS rank", "scores[place] AS score")
-    )
+    return staged_labels(warehouse.read(SCORED_STAGING))
 
 
 def stream_tag_new_titles(spark: SparkSession, data_dir: str, model: LanguageModel = STAND_IN_MODEL) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicloom.functions.answers import first_choice, split_topics
@@ -36,8 +37,10 @@ _ARRIVALS = Table(
         "title": "string",
         "completion_id": "bigint",
         "choices": "array<string>",
+        "week": "int",
     },
     partitions=("run_id",),
+    split_by="week",
 )
 
 
@@ -65,7 +68,8 @@ def pair_answers_stream(
     """Append each pair to ``ANSWERED_ENTRIES`` once, however late either side is.
 
     Without a limit on lateness a stream-stream join could never drop state, and it can't split a busy entry. So
-    arrivals are kept in a table instead, and each batch joins the part of it that its own times and entries touch.
+    arrivals are kept in a table instead, divided by week, and each batch reads only the weeks within a day of its own
+    rows. A very late row therefore costs its own week, not the history in between.
     """
     warehouse.create(ANSWERED_ENTRIES, _ARRIVALS)
 
@@ -73,21 +77,20 @@ def pair_answers_stream(
         run_id = batch_run_id(_ARRIVALS.name, batch_id)
         warehouse.append(_ARRIVALS, batch, run_id=run_id)
         arrived = warehouse.read(_ARRIVALS, run_id=run_id)
-        first, last = arrived.selectExpr("unix_seconds(min(moment))", "unix_seconds(max(moment)) + 1").first()
-        if first is None:
-            return
-        # Literal bounds reach the Parquet scan, which then skips the files of other days.
-        bounds = (first - ANSWER_WITHIN_SECONDS, last + ANSWER_WITHIN_SECONDS)
-        nearby = "BETWEEN timestamp_seconds({}) AND timestamp_seconds({})".format(*bounds)
-        recent = warehouse.read(_ARRIVALS).where(f"moment {nearby}")
-        hot = hot_keys(recent, "entry_id")
-        touched = salted_join(recent, arrived.select("entry_id").distinct(), "entry_id", "left_semi", ["moment"], hot)
-        pairs = pair_answers(
-            touched.where("completion_id IS NULL").withColumnRenamed("moment", "created_at"),
-            touched.withColumnRenamed("moment", "requested_at"),
-            hot,
+        reach = f"explode(sequence({_week(-ANSWER_WITHIN_SECONDS)}, {_week(ANSWER_WITHIN_SECONDS)}))"
+        weeks = [week for (week,) in arrived.selectExpr(reach).distinct().collect()]
+        nearby = warehouse.read(_ARRIVALS).where(F.col("week").isin(weeks))
+        hot = hot_keys(nearby, "entry_id")
+        ids = arrived.select("entry_id").distinct()
+        touched = checkpointed(salted_join(nearby, ids, "entry_id", "left_semi", ["completion_id"], hot))
+        pairs, known = (
+            pair_answers(
+                rows.where("completion_id IS NULL").withColumnRenamed("moment", "created_at"),
+                rows.withColumnRenamed("moment", "requested_at"),
+                hot,
+            )
+            for rows in (touched, touched.where(F.col("run_id") < run_id))
         )
-        known = warehouse.read(ANSWERED_ENTRIES).where(f"requested_at {nearby}")
         warehouse.append(ANSWERED_ENTRIES, pairs.join(known, "completion_id", "left_anti"), run_id=run_id)
 
     titles = entries.selectExpr("entry_id", "created_at AS moment", "title")
@@ -95,7 +98,12 @@ def pair_answers_stream(
         "entry_id", "requested_at AS moment", "completion_id", "slice(choices, 1, 1) AS choices"
     )
     arrivals = titles.unionByName(answers.where("size(choices) > 0"), allowMissingColumns=True)
-    return start(arrivals.writeStream.foreachBatch(pair), warehouse, _ARRIVALS.name, every)
+    dated = arrivals.where("moment IS NOT NULL").selectExpr("*", f"{_week()} AS week")
+    return start(dated.writeStream.foreachBatch(pair), warehouse, _ARRIVALS.name, every)
+
+
+def _week(shift_seconds: int = 0) -> str:
+    return f"int(floor((unix_seconds(moment) + {shift_seconds}) / {7 * 24 * 3600}))"
 
 
 def pair_timely_answers_stream(

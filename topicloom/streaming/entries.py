@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from topicloom.functions.text import html_to_text
 from topicloom.operators.taxonomy import Taxonomy
 from topicloom.plans.classify import Classifier
-from topicloom.plans.tagging import CLEAN_TITLES_JSON, LanguageModel, ask_titles, stage_answers
+from topicloom.plans.tagging import CLEAN_TITLES_JSON, LanguageModel, ask_titles, is_staged, stage_answers
 from topicloom.schemas import GENERAL_STAGING, SCORED_STAGING
 from topicloom.sources.folders import with_known_size
 from topicloom.sources.warehouse import Warehouse
@@ -37,30 +37,23 @@ def classify_stream(
 def tag_new_titles_stream(
     warehouse: Warehouse, entries: DataFrame, model: LanguageModel, name: str = "tag", every: str | None = None
 ) -> StreamingQuery:
-    """Ask the model about each cleaned title when it first arrives, unless another job has staged it already.
+    """Ask the model about each arriving cleaned title that neither an earlier batch nor another job has staged.
 
-    The stream's state remembers every title, so a title that returns after any delay costs nothing. Titles whose
-    calls fail are left on their batch's retry list for ``resume_tagging``.
+    Staging is the stream's only memory, so nothing depends on a clock or a watermark. A title that returns after any
+    delay costs nothing, unless its calls failed, in which case it is asked again.
     """
     warehouse.create(GENERAL_STAGING)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         run_id = batch_run_id(name, batch_id)
-        # The state store commits only if the batch is computed, even when a replay finds its answers stored.
-        titles = with_known_size(batch)
-        from_others = (F.col("model_name") == model.name) & ~F.col("run_id").startswith(f"{name}.")
+        if is_staged(warehouse, run_id):
+            return
+        cleaned = batch.select(html_to_text("title").alias("feed_title"), "entry_id")
+        titles = with_known_size(cleaned.groupBy("feed_title").agg(F.expr("min(entry_id) AS entry_id")))
+        of_model = warehouse.read(GENERAL_STAGING).where(F.col("model_name") == model.name)
         # Looking the batch up first lets Spark scan staging without shuffling it.
-        staged = warehouse.read(GENERAL_STAGING).where(from_others).join(titles, "feed_title", "left_semi")
-        new = titles.join(staged, "feed_title", "left_anti")
+        new = titles.join(of_model.join(titles, "feed_title", "left_semi"), "feed_title", "left_anti")
         answers = ask_titles(warehouse, new, model, run_id, CLEAN_TITLES_JSON)
         stage_answers(warehouse, answers, model.name, run_id, CLEAN_TITLES_JSON)
 
-    # dropDuplicates would send all copies of a common title to one task, whereas an aggregate combines them first.
-    # In a stream the current time is that of the batch, and it stays the same when the batch is replayed.
-    first_arrivals = (
-        entries.select(html_to_text("title").alias("feed_title"), "entry_id", F.current_timestamp().alias("seen_at"))
-        .groupBy("feed_title")
-        .agg(F.expr("min(entry_id) AS entry_id"), F.expr("min(seen_at) AS first_seen_at"))
-        .where("first_seen_at = current_timestamp()")
-    )
-    return start(first_arrivals.writeStream.outputMode("update").foreachBatch(stage), warehouse, name, every)
+    return start(entries.select("entry_id", "title").writeStream.foreachBatch(stage), warehouse, name, every)

@@ -17,25 +17,13 @@ from topicloom.streaming.runner import await_all
 Start = Callable[..., Iterable[StreamingQuery]]
 
 
-def replay(spark: SparkSession, data_dir: str, tables: Sequence[Table], start: Start, batches: int = 3) -> None:
-    """Feed every row of the tables, unchanged, through a streaming job in several batches.
+def replay(spark: SparkSession, data_dir: str, tables: Sequence[Table], start: Start, count: int = 3) -> None:
+    """Feed every row of the tables, unchanged, through a streaming job in ``count`` deliveries.
 
-    ``start`` takes one stream per table and starts queries that catch up and stop. Tables of many files are streamed
-    where they lie. A file stream can't split a file, so tables of fewer files are first dealt out into deliveries.
+    ``start`` takes one stream per table and starts queries that catch up and stop. The job stops after each delivery
+    and resumes from its checkpoints, as it does under a scheduler. The rows are copied once to make the deliveries;
+    a job that follows a folder of its own needs no replay and starts from ``stream_table``.
     """
-    files = [len(read_table(spark, data_dir, table).inputFiles()) for table in tables]
-    if min(files) >= batches:
-        await_all(
-            start(*(stream_table(spark, data_dir, table, count // batches) for table, count in zip(tables, files)))
-        )
-    else:
-        _replay_in_deliveries(spark, data_dir, tables, start, batches)
-
-
-def _replay_in_deliveries(
-    spark: SparkSession, data_dir: str, tables: Sequence[Table], start: Start, count: int
-) -> None:
-    """The job stops after each delivery and resumes from its checkpoints, as it does under a scheduler."""
     folder = scratch_folder(spark, "replay")
     inbox = folder / "inbox"
 
