@@ -24,6 +24,7 @@ from topicloom.queries import (
 from topicloom.schemas import LIST_TYPES, TITLE, VARIANTS
 from topicloom.sources.vault import LINK_ID
 
+UNDAMAGED = "unreadable_lists = 0"
 FIXED_RESULTS = [pytest.param(query, sql, id=name) for name, query in named_queries().items() if (sql := sql_of(query))]
 
 
@@ -87,15 +88,29 @@ def test_flat_staging_holds_each_lists_own_labels_and_scores(spark, data_dir):
 
 
 def test_lists_respelled_as_json_decode_to_the_typed_lists(spark, data_dir):
-    respelled = rows_of(staging.encode_json(spark, data_dir), *LIST_TYPES)
-    typed = run_sql(staging_sql.MIGRATE_STAGING_TO_TYPED_LISTS, data_dir)
+    respelled = rows_of(staging.encode_json(spark, data_dir).where(UNDAMAGED), *LIST_TYPES)
+    typed = run_sql(f"FROM ({staging_sql.MIGRATE_STAGING_TO_TYPED_LISTS}) WHERE {UNDAMAGED}", data_dir)
     assert_rows([tuple(text and json.loads(text) for text in row) for row in respelled], rows_of(typed, *LIST_TYPES))
 
 
+@pytest.mark.parametrize("query", [staging.encode_json, staging.encode_flat])
+def test_respelling_keeps_and_counts_damaged_lists(spark, data_dir, query):
+    respelled, staged = query(spark, data_dir).toArrow(), run_sql("FROM scored_staging", data_dir)
+    typed = run_sql(staging_sql.MIGRATE_STAGING_TO_TYPED_LISTS, data_dir)
+    assert rows_of(respelled, "feed_title", "unreadable_lists") == rows_of(typed, "feed_title", "unreadable_lists")
+    for name in LIST_TYPES:
+        before, after = (
+            [text for (text,) in rows_of(table, name) if text is None or (text[:1] == "[" and "]" not in text)]
+            for table in (staged, respelled)
+        )
+        assert after == before
+
+
 def test_lists_respelled_flat_lose_only_their_quotes_and_brackets(spark, data_dir):
-    typed = rows_of(run_sql(staging_sql.MIGRATE_STAGING_TO_TYPED_LISTS, data_dir), TITLE.labels, TITLE.scores)
+    undamaged = run_sql(f"FROM ({staging_sql.MIGRATE_STAGING_TO_TYPED_LISTS}) WHERE {UNDAMAGED}", data_dir)
+    typed = rows_of(undamaged, TITLE.labels, TITLE.scores)
     deleted = str.maketrans("", "", FLAT_DELETED)
-    flat = rows_of(staging.encode_flat(spark, data_dir), TITLE.labels, TITLE.scores)
+    flat = rows_of(staging.encode_flat(spark, data_dir).where(UNDAMAGED), TITLE.labels, TITLE.scores)
     assert_rows(
         [(labels, None if scores is None else json.loads(f"[{scores}]")) for labels, scores in flat],
         [(None if labels is None else ", ".join(labels).translate(deleted), scores) for labels, scores in typed],

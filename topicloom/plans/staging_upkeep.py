@@ -83,11 +83,16 @@ def _typed_lists() -> dict[str, Column]:
 
 
 def respell_lists(scored: DataFrame, lists: ListFormat) -> DataFrame:
-    """Text staging with all its lists in one format. Unreadable lists become null.
+    """Text staging with its lists in one format. A damaged list stays as it is and counts in ``unreadable_lists``.
 
     The taxonomy view reads only JSON, so flat rows need this before a load if they are to show there.
     """
-    return as_text(scored.withColumns(_typed_lists()), lists)
+    typed = scored.withColumn("raw", F.struct(*LIST_TYPES)).withColumns(_typed_lists())
+    marked = typed.withColumn("read", F.struct(*(F.isnotnull(name).alias(name) for name in LIST_TYPES)))
+    return as_text(marked, lists).selectExpr(
+        *(f"if(read.{name}, {name}, raw.{name}) AS {name}" if name in LIST_TYPES else name for name in scored.columns),
+        " + ".join(f"int(NOT read.{name} AND raw.{name} IS NOT NULL)" for name in LIST_TYPES) + " AS unreadable_lists",
+    )
 
 
 def migrate_to_typed_lists(scored: DataFrame, warehouse: Warehouse, run_id: str) -> DataFrame:

@@ -9,8 +9,8 @@ from topicloom.plans import staging_upkeep
 from topicloom.plans.classify import FLAT_LISTS, JSON_LISTS
 from topicloom.plans.install import inventory
 from topicloom.queries.inputs import FIRST_RUN
-from topicloom.reports import staged
-from topicloom.schemas import ALGORITHMS, GENERAL_ROWS, SCORED_ROWS, TITLE
+from topicloom.reports import scorecard, staged
+from topicloom.schemas import ALGORITHMS, ENTRIES, GENERAL_ROWS, SCORED_ROWS, TITLE
 from topicloom.sources.folders import scratch_folder
 from topicloom.sources.tables import read_table
 from topicloom.sources.warehouse import scratch_warehouse
@@ -38,12 +38,12 @@ def migrate_staging_to_typed_lists(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored staging with every list as JSON text, which makes the flat rows readable for the taxonomy view."""
+    """Scored staging with every readable list as JSON text, so that the taxonomy view can show the flat rows."""
     return staging_upkeep.respell_lists(read_table(spark, data_dir, SCORED_ROWS), JSON_LISTS)
 
 
 def encode_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored staging with every list as flat comma text, for readers that expect the flat classifiers' rows."""
+    """Scored staging with every readable list as flat comma text, for readers of the flat classifiers' rows."""
     return staging_upkeep.respell_lists(read_table(spark, data_dir, SCORED_ROWS), FLAT_LISTS)
 
 
@@ -101,3 +101,9 @@ def approx_distinct_titles_per_label(spark: SparkSession, data_dir: str) -> Data
     """Store a title sketch per label and month, and estimate each label's monthly and total reach from those alone."""
     sketches = staged.title_sketches(read_table(spark, data_dir, SCORED_ROWS))
     return staged.estimate_distinct_titles(scratch_folder(spark, "title_sketches").store(sketches))
+
+
+def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each staged model's title labels agree with publishers' tags, to choose which models to keep."""
+    tables = (read_table(spark, data_dir, table) for table in (ENTRIES, SCORED_ROWS, GENERAL_ROWS))
+    return scorecard.model_scorecard(*tables)

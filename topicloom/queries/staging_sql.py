@@ -1,6 +1,6 @@
 """The expected results of ``staging`` in DuckDB SQL."""
 
-from topicloom.queries.shared_sql import FACTS, is_json_array, json_list, labels_of, pieces
+from topicloom.queries.shared_sql import CLEANED, FACTS, is_json_array, json_list, labels_of, lowered, pieces, stripped
 from topicloom.schemas import LIST_TYPES, VARIANTS
 
 _LISTED = f"""listed AS (
@@ -148,3 +148,30 @@ SELECT label, period, count(DISTINCT feed_title) AS distinct_titles
 FROM listed, unnest(title_labels) AS given (label), unnest([strftime(created_at, '%Y-%m'), 'all']) AS periods (period)
 WHERE feed_title IS NOT NULL GROUP BY ALL
 """
+
+
+def _comparable(names: str) -> str:
+    return f"list_filter([{lowered(stripped('name'))} FOR name IN coalesce({names}, [])], lambda name: name != '')"
+
+
+MODEL_SCORECARD = f"""
+WITH {CLEANED}, staged AS (
+    SELECT 'taxonomy' AS provenance, feed_title, model_name, related_topic_with_title AS text, created_at
+    FROM scored_staging
+    UNION ALL SELECT 'general', feed_title, model_name, related_topic_with_title, created_at FROM general_staging
+), titles AS (
+    SELECT entry_id, tags, unnest([title, feed_title]) AS feed_title FROM cleaned
+), latest AS (
+    SELECT provenance, model_name, tags,
+           CASE WHEN starts_with(text, '[') THEN {json_list('text')} ELSE {pieces('text')} END AS listed
+    FROM titles JOIN staged USING (feed_title)
+    WHERE feed_title != '' AND model_name IS NOT NULL AND text IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY entry_id, provenance, model_name ORDER BY created_at DESC, text) = 1
+), compared AS (
+    SELECT provenance, model_name, list_distinct({_comparable('tags')}) AS truth, {_comparable('listed')} AS found
+    FROM latest
+)
+SELECT provenance, model_name, count(*) AS entry_count, count(*) FILTER (list_contains(truth, found[1])) AS first_hits,
+       avg(2 * len(list_intersect(found, truth)) / (len(list_distinct(found)) + len(truth))) AS mean_f1
+FROM compared WHERE len(truth) > 0 GROUP BY ALL
+"""
