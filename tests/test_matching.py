@@ -6,6 +6,7 @@ import pytest
 from tests.results import assert_rows, plan_of, rows_of
 from topicloom.models.embedders import DigestEmbedder
 from topicloom.operators.cosine import Band, Best
+from topicloom.operators.indexing import approximate
 from topicloom.operators.matching import band_sizes, match_vectors, unusable_vectors
 from topicloom.operators.taxonomy import Taxonomy
 from topicloom.plans.classify import Classifier
@@ -73,7 +74,7 @@ def test_equal_scores_match_nothing(spark):
 
 def test_an_empty_taxonomy_matches_nothing_and_can_be_refused(spark, compass):
     empty, vectors = taxonomy_of(spark, {"zero": (0, 0), None: (1, 0)}), vectors_of(spark, (0, 1))
-    assert match_vectors(vectors, empty.approximate(vectors)).isEmpty() and score_thresholds(vectors, empty).isEmpty()
+    assert match_vectors(vectors, approximate(empty, vectors)).isEmpty() and score_thresholds(vectors, empty).isEmpty()
     assert rows_of(band_sizes(vectors_of(spark, (0, 1), (0, 0)), empty, [Band()]), "vector_id", "sizes") == [(0, [0])]
     assert rows_of(label_changes(vectors, empty, compass)) == [(0, "delta", "gained", 1.0)]
     with pytest.raises(ValueError, match="No topic can be scored"):
@@ -120,8 +121,8 @@ def test_the_cell_index_keeps_most_labels_while_visiting_few_cells(spark):
     exact = {row[:2]: row for row in rows_of(match_vectors(vectors, taxonomy).drop("rank"))}
 
     for indexed in (
-        taxonomy.approximate(vectors),
-        taxonomy_of(spark, named, max_broadcast_bytes=100_000).approximate(vectors),
+        approximate(taxonomy, vectors),
+        approximate(taxonomy_of(spark, named, max_broadcast_bytes=100_000), vectors),
     ):
         assert indexed.index.near + indexed.index.far < len(indexed.index.centres) / 3
         found = rows_of(match_vectors(vectors, indexed).drop("rank"))
@@ -136,11 +137,24 @@ def test_the_cell_index_stays_accurate_when_topics_do_not_cluster(spark):
     vectors = vectors_of(spark, *chance.normal(size=(3000, 64)))
     exact, found = (
         set(rows_of(match_vectors(vectors, topics), "vector_id", "label"))
-        for topics in (taxonomy, taxonomy.approximate(vectors))
+        for topics in (taxonomy, approximate(taxonomy, vectors))
     )
     assert len(found & exact) >= 0.95 * max(len(exact), len(found))
 
 
+def test_the_cell_index_stays_accurate_on_a_large_taxonomy_and_untried_vectors(spark):
+    def noise(seed):
+        return f"array({', '.join(f'float(randn({seed + 100 * at}))' for at in range(24))})"
+
+    topics = spark.range(60_000).selectExpr("id AS topic_id", "string(id) AS label", f"{noise(0)} AS topic_emb")
+    vectors = spark.range(3_000).selectExpr("id AS vector_id", f"{noise(50)} AS embedding")
+    taxonomy = Taxonomy(topics, 24)
+    indexed = approximate(taxonomy, vectors, trials=300)
+    exact, found = (set(rows_of(match_vectors(vectors, among), "vector_id", "label")) for among in (taxonomy, indexed))
+    assert len(found & exact) >= 0.93 * max(len(exact), len(found))
+    assert indexed.index.near + indexed.index.far < len(indexed.index.centres) / 2
+
+
 def test_matching_reads_two_columns_scores_once_and_never_shuffles(spark, awkward_dir, both_taxonomies):
     plan = plan_of(match_vectors(read_table(spark, awkward_dir, ENTRY_VECTORS), both_taxonomies[0]))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "Join" not in plan

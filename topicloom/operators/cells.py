@@ -12,10 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from topicloom.operators.batches import vector_matrix
 from topicloom.operators.cosine import Band, TopicBlock, VectorBlock, true_cells
 
-_TRAINING_PASSES = 10
 _ROWS_PER_STEP = 4096
 _SCORES_PER_BATCH = 1 << 24
 
@@ -28,11 +26,6 @@ class CellIndex:
     near: int
     far: int
 
-    @classmethod
-    def visiting(cls, centres: np.ndarray, near: int) -> CellIndex:
-        near = min(near, len(centres))
-        return cls(centres, near, min(math.ceil(near / 4), len(centres) - near))
-
     def homes(self, units: np.ndarray) -> np.ndarray:
         """The cell that each topic belongs to."""
         parts = np.array_split(units, len(units) // _ROWS_PER_STEP + 1)
@@ -77,36 +70,3 @@ class IndexedTopicBlock(TopicBlock):
             topic, vector = true_cells((rough >= floor[rows]) | (rough <= low[rows]))
             pairs.append(rows[vector] * len(self.ids) + columns[topic])
         return np.divmod(np.sort(np.concatenate(pairs)), len(self.ids))
-
-
-def fit_index(topics: pa.Table, vectors: np.ndarray, cells: int, band: Band, accuracy: float) -> CellIndex:
-    """Place cells among a sample of topics, and visit as few as keep the bands of a sample of vectors accurate.
-
-    ``accuracy`` is the least share of the exact labels that is found, and of the found labels that is exact.
-    """
-    dims = vectors.shape[1]
-    centres = _spherical_k_means(VectorBlock(vector_matrix(topics["topic_emb"], dims)).units, cells)
-    exact = _labels(TopicBlock(topics, dims, band), vectors)
-    index = CellIndex.visiting(centres, math.ceil(math.sqrt(len(centres))))
-    while index.near < len(centres):
-        found = _labels(IndexedTopicBlock(topics, dims, band, index), vectors)
-        if len(found & exact) >= accuracy * max(len(found), len(exact)):
-            break
-        index = CellIndex.visiting(centres, math.ceil(1.4 * index.near))
-    return index
-
-
-def _spherical_k_means(units: np.ndarray, cells: int) -> np.ndarray:
-    units = np.unique(units, axis=0)
-    centres = np.random.default_rng(0).permutation(units)[:cells]
-    for _ in range(_TRAINING_PASSES):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, CellIndex.visiting(centres, 1).homes(units), units)
-        moved = VectorBlock(sums)
-        centres[moved.usable] = moved.units
-    return centres
-
-
-def _labels(block: TopicBlock, vectors: np.ndarray) -> set[tuple[int, str]]:
-    matches = block.score(vectors).field("matches")
-    return set(zip(matches.value_parent_indices().to_pylist(), matches.flatten().field("label").to_pylist()))

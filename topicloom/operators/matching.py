@@ -35,13 +35,11 @@ def score_columns(
     The given columns are vectors, or texts if there is a ``model``. Against a broadcast taxonomy, texts are
     embedded and matched in the same step, so their vectors never leave the task.
     """
-    if taxonomy.index and not isinstance(selection, Band):
-        raise ValueError("An approximate taxonomy can only select a band.")
     if taxonomy.is_empty:
         no_matches = F.expr(f"CAST(struct(NULL, NULL, NULL, array()) AS {SCORES_TYPE})")
         usable = {name: F.isnotnull(name) if model else is_usable(name, taxonomy.dims) for name in columns}
         return rows.withColumns(dict(columns)).withColumns({name: F.when(usable[name], no_matches) for name in columns})
-    if taxonomy.broadcast is not None:
+    if taxonomy.broadcast is not None and (taxonomy.index is None or isinstance(selection, Band)):
         scores = _broadcast_scores(columns, taxonomy, selection, model)
         return rows.withColumn("_scores", scores).select(*rows.columns, "_scores.*")
     for name, column in columns.items():

@@ -2,27 +2,17 @@
 
 from __future__ import annotations
 
-import copy
-import math
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from topicloom.functions.text import topic_label
 from topicloom.functions.vectors import is_usable
 from topicloom.models.embedders import Embedder
-from topicloom.operators.batches import vector_matrix
-from topicloom.operators.cells import CellIndex, fit_index
-from topicloom.operators.cosine import Band
+from topicloom.operators.cells import CellIndex
 from topicloom.operators.embedding import embedding
 from topicloom.session import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-_MAX_CELLS = 1_024
-_SAMPLED_TOPICS_PER_CELL = 30
-_SAMPLED_VECTORS = 1_000
-
 
 def usable_topics(topics: DataFrame, dims: int) -> DataFrame:
     """The rows of a topics table that have a text and a usable vector."""
@@ -72,21 +62,3 @@ class Taxonomy:
         if self.is_empty:
             raise ValueError(f"No topic can be scored: none has a text and a usable vector of {self.dims} components.")
         return self
-
-    def approximate(self, vectors: DataFrame, band: Band = Band(), accuracy: float = 0.97) -> Taxonomy:
-        """The same topics behind a cell index, so that most (vector, topic) pairs are never scored.
-
-        The index is tuned on samples of fixed size until the labels of ``vectors`` reach ``accuracy`` in both
-        precision and recall. How much work that saves depends on how well the topics cluster.
-        """
-        indexed = copy.copy(self)
-        if not self.is_empty:
-            cells = min(math.ceil(2 * math.sqrt(self.size)), _MAX_CELLS)
-            topics = _sample(self.topics, cells * _SAMPLED_TOPICS_PER_CELL, self.size)
-            (tried,) = _sample(vectors.select("embedding"), _SAMPLED_VECTORS, vectors.count()).columns
-            indexed.index = fit_index(topics, vector_matrix(tried, self.dims), cells, band, accuracy)
-        return indexed
-
-
-def _sample(rows: DataFrame, wanted: int, total: int) -> pa.Table:
-    return rows.sample(wanted / max(total, wanted), seed=0).toArrow()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -22,17 +23,24 @@ def map_tiles(
 
     Both sides of a cell are cut into parts of about ``tile_rows`` rows, so a crowded cell gives more tiles, not
     larger ones. ``compare`` reduces a tile at once: the pairs themselves never become rows. One side of a tile may
-    be empty. Both inputs are read twice, so checkpoint them if they are costly.
+    be empty. If both sides are the same DataFrame, two parts meet in one order only.
+
+    Cells are small numbers, one per centre of an index at most. Inputs are read twice, so checkpoint costly ones.
     """
 
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {tile_rows})) AS {name}_parts"))
+    def parts_per_cell(rows: DataFrame) -> Column:
+        counts = dict(rows.groupBy("cell").count().collect())
+        parts = [-(-counts.get(cell, 0) // tile_rows) for cell in range(max(counts, default=0) + 1)]
+        return F.get(F.from_json(F.lit(json.dumps(parts)), "array<int>"), F.col("cell").cast("int"))
 
-    sizes = parts(left, "left").join(parts(right, "right"), "cell")
+    is_self_join = left is right
+    parts = {"left_parts": parts_per_cell(left)}
+    parts["right_parts"] = parts["left_parts"] if is_self_join else parts_per_cell(right)
 
-    def tiled(rows: DataFrame, row_id: str, own: str, other: str):
-        return (
-            rows.join(sizes, "cell")
+    def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> GroupedData:
+        dealt = (
+            rows.withColumns(parts)
+            .where(f"{other}_parts > 0")
             .selectExpr(
                 # Renewing the columns lets both sides come from the same DataFrame.
                 *(f"{name} AS {name}" for name in rows.columns if name != "cell"),
@@ -40,8 +48,9 @@ def map_tiles(
                 f"int(pmod(xxhash64({row_id}), {own}_parts)) AS {own}_part",
                 f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
             )
-            .groupBy("cell", "left_part", "right_part")
         )
+        needed = dealt.where("left_part <= right_part") if is_self_join else dealt
+        return needed.groupBy("cell", "left_part", "right_part")
 
     tiles = tiled(left, left_id, "left", "right").cogroup(tiled(right, right_id, "right", "left"))
     return tiles.applyInArrow(compare, schema)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators.cosine import Band, Best
+from topicloom.operators.indexing import approximate
 from topicloom.operators.matching import entry_labels, match_vectors, unusable_vectors
 from topicloom.operators.taxonomy import Taxonomy
 from topicloom.queries.inputs import RECORDED_DIMS, recorded_labels, recorded_taxonomy
-from topicloom.reports import bands, labels, synonyms
+from topicloom.reports import bands, labels, related, synonyms
 from topicloom.schemas import ENTRIES, ENTRY_VECTORS, TOPICS
 from topicloom.session import concurrently
 from topicloom.sources.folders import scratch_folder
@@ -41,7 +42,7 @@ def match_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_match_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """``match_topics`` through a cell index, which scores a part of the topics and loses about 3% of the labels."""
     vectors = read_table(spark, data_dir, ENTRY_VECTORS)
-    return match_vectors(vectors, recorded_taxonomy(spark, data_dir).approximate(vectors)).drop("rank")
+    return match_vectors(vectors, approximate(recorded_taxonomy(spark, data_dir), vectors)).drop("rank")
 
 
 def rank_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +125,9 @@ def topic_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of topics with nearly the same vector, as candidates for merging."""
     return synonyms.topic_synonym_groups(read_table(spark, data_dir, TOPICS), RECORDED_DIMS)
+
+
+def related_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five further-reading suggestions for every entry, of which about 95% are among its true five nearest stories."""
+    entries, vectors = read_table(spark, data_dir, ENTRIES), read_table(spark, data_dir, ENTRY_VECTORS)
+    return related.related_entries(entries, vectors, RECORDED_DIMS)

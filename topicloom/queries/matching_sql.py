@@ -147,3 +147,12 @@ WITH RECURSIVE {USABLE}, neighbours AS (
 SELECT grouped.topic_id, group_id, topic AS group_topic, count(*) OVER (PARTITION BY group_id) AS group_size
 FROM grouped JOIN taxonomy ON taxonomy.topic_id = group_id
 """
+
+ENTRY_STORIES = f"""
+WITH {USABLE}, chosen AS (
+    SELECT entry_id, vector FROM vectors JOIN entries USING (entry_id)
+    WHERE content_type IN ('feed_title', 'feed_title_and_content')
+    QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY content_type DESC, vector_id DESC) = 1
+)
+SELECT entry_id, min(entry_id) OVER (PARTITION BY vector) AS story, vector FROM chosen
+"""

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.functions.text import topic_label
 from topicloom.operators.batches import vector_matrix
 from topicloom.operators.components import component_roots
 from topicloom.operators.cosine import VectorBlock, true_cells
@@ -22,7 +23,26 @@ _ROWS_PER_STEP = 128
 def topic_synonym_groups(
     topics: DataFrame, dims: int, min_cosine: float = 0.9, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Each usable topic's group: all topics linked to it by a chain of cosines of at least ``min_cosine``.
+    """Each usable topic's group: all topics linked to it by a chain of cosines of at least ``min_cosine``."""
+    usable = usable_topics(topics, dims)
+    grouped = _grouped(usable, _close_topics(usable, dims, min_cosine, tile_rows))
+    return grouped.select("topic_id", "group_id", "group_topic", "group_size")
+
+
+def synonym_label_map(topics: DataFrame, dims: int, min_cosine: float = 0.9) -> DataFrame:
+    """Each non-empty ``label`` with its ``surviving_label``: that of the first topic of its group.
+
+    Topics with the same label also share a group here, so that no label has two survivors.
+    """
+    usable = usable_topics(topics, dims).withColumn("label", topic_label("topic")).where("label != ''")
+    firsts = usable.groupBy("label").agg(F.expr("min(topic_id) AS root"))
+    namesakes = salted_join(usable, firsts, "label", "inner", ["topic_id"]).select("topic_id", "root")
+    grouped = _grouped(usable, namesakes.union(_close_topics(usable, dims, min_cosine, TILE_ROWS)))
+    return grouped.select("label", topic_label("group_topic").alias("surviving_label")).distinct()
+
+
+def _close_topics(usable: DataFrame, dims: int, min_cosine: float, tile_rows: int) -> DataFrame:
+    """Edges that connect the same topics as all close pairs do.
 
     A tile of the comparison reports one edge per topic that it connects rather than every close pair, so a large
     group of near copies stays linear in size.
@@ -41,20 +61,18 @@ def topic_synonym_groups(
             _connect(roots, nodes[start + rows[close]], nodes[len(left) + columns[close]])
         return pa.table({"topic_id": ids, "root": ids[roots]})
 
-    usable = usable_topics(topics, dims)
     vectors = usable.selectExpr("topic_id", "topic_emb", "0 AS cell")
-    edges = map_tiles(
-        vectors, "topic_id", vectors, "topic_id", tile_rows, spanning_edges, "topic_id bigint, root bigint"
-    )
-    members = (
-        usable.join(component_roots(edges).toDF("topic_id", "root"), "topic_id", "left")
-        .withColumn("group_id", F.coalesce("root", "topic_id"))
-    )
+    schema = "topic_id bigint, root bigint"
+    return map_tiles(vectors, "topic_id", vectors, "topic_id", tile_rows, spanning_edges, schema)
+
+
+def _grouped(topics: DataFrame, edges: DataFrame) -> DataFrame:
+    rooted = topics.join(component_roots(edges).toDF("topic_id", "root"), "topic_id", "left")
+    members = rooted.withColumn("group_id", F.coalesce("root", "topic_id"))
     groups = members.groupBy("group_id").agg(
         F.expr("min_by(topic, topic_id) AS group_topic"), F.expr("count(*) AS group_size")
     )
-    grouped = salted_join(members, groups, "group_id", "inner", ["topic_id"])
-    return grouped.select("topic_id", "group_id", "group_topic", "group_size")
+    return salted_join(members, groups, "group_id", "inner", ["topic_id"])
 
 
 def _connect(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
