@@ -89,6 +89,17 @@ def test_a_tag_whose_examples_cancel_out_is_still_predicted(spark):
     assert tag_classifier.predict_tags(examples, model.limit(0), 2).isEmpty()
 
 
+@pytest.mark.parametrize("tile_rows", [tag_classifier.TILE_ROWS, 7])
+def test_confidence_is_a_softmax_over_all_tags(spark, tile_rows):
+    vectors = units(1 + 0.2 * np.random.default_rng(0).normal(size=(40, 4)))
+    rows = [(number, str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    examples = spark.createDataFrame(rows, "entry_id bigint, tag string, embedding array<double>")
+    predicted = tag_classifier.predict_tags(examples, tag_classifier.fit_tag_model(examples, 4), 4, tile_rows)
+    odds = np.exp(vectors @ vectors.T / 0.05)
+    expected = [(number, str(number), row.max() / row.sum()) for number, row in enumerate(odds)]
+    assert_rows(rows_of(predicted, "entry_id", "predicted_tag", "confidence"), expected)
+
+
 def spherical_k_means_score(points, seed):
     centres = points[np.random.default_rng(seed).choice(len(points), 12, replace=False)]
     for _ in range(50):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from topicloom.operators.cosine import Best
 from topicloom.operators.matching import score_vectors
+from topicloom.operators.skew import salted_join
 from topicloom.operators.taxonomy import Taxonomy
 
 BUCKETS_PER_UNIT = 50
@@ -20,10 +21,11 @@ def score_bucket(score: str) -> Column:
 def fit_calibration(vectors: DataFrame, entries: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Per content type and ``score_bucket``: ``vectors``, ``hits`` and a ``probability`` that never falls."""
     tagged = entries.select("entry_id", "tags").where("exists(tags, tag -> tag != '')")
+    best = score_vectors(vectors, taxonomy, Best(1)).selectExpr(
+        "vector_id", "entry_id", "content_type", "inline(matches)"
+    )
     counts = (
-        score_vectors(vectors, taxonomy, Best(1))
-        .selectExpr("entry_id", "content_type", "inline(matches)")
-        .join(tagged, "entry_id")
+        salted_join(best, tagged, "entry_id", "inner", ["vector_id"], hot=vectors)
         .groupBy("content_type", score_bucket("score").alias("score_bucket"))
         .agg(F.expr("count(*) AS vectors"), F.expr("count_if(array_contains(tags, label)) AS hits"))
     )

@@ -1,21 +1,25 @@
 """Predicting a publisher's main tag from an entry's title vector.
 
 The model is the mean vector of each tag. With hundreds of tags and few examples for most, that is hard to beat; it
-trains in one aggregate and predicts with the topic matcher.
+trains in one aggregate and predicts with matrix products.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.vectors import is_usable, vector_sum
-from topicloom.operators.cosine import Best
-from topicloom.operators.matching import score_columns
-from topicloom.operators.taxonomy import Taxonomy
+from topicloom.operators.batches import vector_matrix
+from topicloom.operators.cosine import VectorBlock
+from topicloom.operators.tiles import map_tiles
 from topicloom.schemas import TITLE
 
-_RIVALS = 10
+TILE_ROWS = 32_768
+
+_ROWS_PER_STEP = 128
 _TEMPERATURE = 0.05
 
 
@@ -44,16 +48,42 @@ def fit_tag_model(examples: DataFrame, dims: int) -> DataFrame:
     )
 
 
-def predict_tags(examples: DataFrame, model: DataFrame, dims: int) -> DataFrame:
-    """Add ``predicted_tag`` and its ``confidence``, a softmax over the nearest tags. An empty model gives no rows."""
+def predict_tags(examples: DataFrame, model: DataFrame, dims: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Add ``predicted_tag`` and its ``confidence``, a softmax over all tags. An empty model gives no rows.
+
+    Each tile of examples and tags reports its best tag and its share of the softmax's sum.
+    """
+
+    def score_tile(left: pa.Table, tags: pa.Table) -> pa.Table:
+        if not len(left) or not len(tags):
+            return pa.table({})
+        tags, found = tags.sort_by("topic_id"), []
+        means = VectorBlock(vector_matrix(tags["topic_emb"], dims))
+        for part in left.to_batches(_ROWS_PER_STEP):
+            block = VectorBlock(vector_matrix(part["embedding"], dims))
+            odds = np.exp(block.values @ means.values.T / np.outer(block.lengths, means.lengths) / _TEMPERATURE)
+            found.append((odds.argmax(axis=1), odds.max(axis=1), odds.sum(axis=1)))
+        best, odds, total = map(np.concatenate, zip(*found))
+        chosen = {name: tags[name].take(best) for name in ("topic_id", "label")}
+        return pa.table({"entry_id": left["entry_id"], **chosen, "odds": odds, "total": total})
+
+    vectors = examples.where(is_usable("embedding", dims)).selectExpr("entry_id", "embedding", "0 AS cell")
+    tags = model.where(is_usable("topic_emb", dims)).selectExpr("topic_id", "label", "topic_emb", "0 AS cell")
+    schema = "entry_id bigint, topic_id bigint, label string, odds double, total double"
+    scored = (
+        map_tiles(vectors, "entry_id", tags, "topic_id", tile_rows, score_tile, schema)
+        .groupBy("entry_id")
+        .agg(
+            F.expr("min_by(label, (-odds, topic_id)) AS predicted_tag"), F.expr("max(odds) / sum(total) AS confidence")
+        )
+    )
     any_tag = model.selectExpr("max_by(label, (examples, label))").scalar()
-    scored = score_columns(examples, {"nearest": F.expr("embedding")}, Taxonomy(model, dims), Best(_RIVALS))
-    weight = f"exp((score - nearest.max_score) / {_TEMPERATURE})"
-    odds = f"aggregate(nearest.matches.score, 0D, (total, score) -> total + {weight})"
     return (
-        scored.withColumn("predicted_tag", F.coalesce(F.expr("get(nearest.matches, 0).label"), any_tag))
+        examples.drop("embedding")
+        .join(scored, "entry_id", "left")
+        .withColumn("predicted_tag", F.coalesce("predicted_tag", any_tag))
         .where("predicted_tag IS NOT NULL")
-        .selectExpr("* EXCEPT (nearest, embedding)", f"ifnull(try_divide(1, {odds}), 0) AS confidence")
+        .fillna(0, "confidence")
     )
 
 

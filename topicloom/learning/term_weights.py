@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.text import topic_label, words
 from topicloom.operators.cosine import Band
 from topicloom.operators.entries import clean_entries
-from topicloom.operators.skew import use_all_cores
+from topicloom.operators.skew import salted_join, use_all_cores
 from topicloom.session import task_count
 from topicloom.sources.folders import with_known_size
 
@@ -36,48 +36,39 @@ def fit_word_weights(entries: DataFrame) -> DataFrame:
 
 def _weighted_terms(texts: DataFrame, weights: DataFrame, key: str) -> DataFrame:
     unseen = weights.where("word IS NULL").select("weight").scalar()
-    return (
-        texts.select(key, F.explode(words("text")).alias("word"))
-        .groupBy(key, "word")
-        .count()
-        .join(weights, "word", "left")
-        .select(key, "word", (F.col("count") * F.coalesce("weight", unseen)).alias("weight"))
-    )
+    terms = texts.select(key, F.explode(words("text")).alias("word")).groupBy(key, "word").count()
+    weighted = salted_join(terms, weights, "word", "left", [key])
+    return weighted.select(key, "word", (F.col("count") * F.coalesce("weight", unseen)).alias("weight"))
 
 
 def match_by_word_weights(entries: DataFrame, topics: DataFrame, weights: DataFrame, band: Band = Band()) -> DataFrame:
     """The labels in each entry's band, with their best ``score``. Texts without words take no part.
 
-    Pass ``weights`` as a stored table, so that Spark knows its size. It broadcasts a small vocabulary, and otherwise
-    splits the partitions of common words.
+    Pass ``weights`` as a stored table, so that Spark knows its size. A small vocabulary is then broadcast, and in
+    a larger one the common words are salted.
     """
     topics = topics.select("topic_id", topic_label("topic").alias("label"), F.expr("topic AS text"))
     topic_count = topics.where(F.size(words("text")) > 0).selectExpr("count(*)").scalar()
     postings = with_known_size(
         _weighted_terms(topics, weights, "topic_id")
         .selectExpr("*", "weight / sqrt(sum(weight * weight) OVER (PARTITION BY topic_id)) AS factor")
-        .groupBy("word")
-        .agg(F.expr("collect_list(struct(topic_id, factor)) AS postings"))
+        .drop("weight")
     )
     # Once the texts are placed by entry, none of the per-entry steps below needs a shuffle of their words.
     placed = _entry_texts(entries).repartition(task_count(entries.sparkSession), "entry_id")
+    per_entry = "OVER (PARTITION BY entry_id)"
+    terms = _weighted_terms(placed, weights, "entry_id").selectExpr(
+        "*", f"sqrt(sum(weight * weight) {per_entry}) length"
+    )
     products = (
-        _weighted_terms(placed, weights, "entry_id")
-        .join(postings, "word", "left")
-        # The null topic stands for the entry itself, so the same aggregate also gives its squared length.
-        .selectExpr("entry_id", "weight", "inline_outer(array_append(postings, NULL))")
+        salted_join(terms, postings, "word", "inner", ["entry_id"])
         .groupBy("entry_id", "topic_id")
-        .agg(
-            F.expr("sum(weight * factor) AS product"),
-            F.expr("sum(if(topic_id IS NULL, weight * weight, 0)) AS squares"),
-        )
+        .agg(F.expr("sum(weight * factor) AS product"), F.expr("max(length) AS length"))
     )
-    per_entry = "OVER (PARTITION BY entry_id)"
     low = F.when(F.col("topics_met") == topic_count, F.col("lowest")).otherwise(0.0)
     return (
         products.selectExpr(
             "*",
-            f"sqrt(max(squares) {per_entry}) AS length",
             f"count(product) {per_entry} AS topics_met",
             f"min(product) {per_entry} AS lowest",
             f"max(product) {per_entry} AS highest",

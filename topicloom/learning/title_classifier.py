@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.lists import json_strings
 from topicloom.functions.text import words
+from topicloom.operators.skew import salted_join
 from topicloom.schemas import TITLE
 
-# Every title counts as containing this word. Its vote is the label for titles whose real words say nothing.
-_EVERY_TITLE = ""
 _SMOOTHING = 2
 
 
@@ -25,36 +24,42 @@ def staged_targets(scored: DataFrame) -> DataFrame:
 
 
 def _with_words(titles: DataFrame) -> DataFrame:
-    return titles.withColumn("word", F.explode(F.array_append(F.array_distinct(words("feed_title")), _EVERY_TITLE)))
+    return titles.withColumn("word", F.explode(F.array_distinct(words("feed_title"))))
 
 
 def fit_title_model(targets: DataFrame, min_share: float = 0.05) -> DataFrame:
     """The ``vote`` of each ``word`` for each ``label``, from the distinct pairs of title and target.
 
     A word votes only for labels that hold ``min_share`` of its titles, which silences words that go with anything.
+    The null word names the commonest label, for titles whose words say nothing.
     """
-    by_word = "OVER (PARTITION BY word)"
+    pairs = targets.selectExpr("feed_title", "target AS label").distinct()
+    commonest = pairs.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1)
     return (
-        _with_words(targets.select("feed_title", "target").distinct())
-        .groupBy("word", F.expr("target AS label"))
+        _with_words(pairs)
+        .groupBy("word", "label")
         .count()
-        .selectExpr("*", f"sum(count) {by_word} AS titles", f"min_by(label, (-count, label)) {by_word} AS commonest")
-        .where(f"if(word = '{_EVERY_TITLE}', label = commonest, count >= {min_share} * titles)")
-        .selectExpr("word", "label", f"if(word = '{_EVERY_TITLE}', 0, count / (titles + {_SMOOTHING})) AS vote")
+        .selectExpr("*", "sum(count) OVER (PARTITION BY word) AS titles")
+        .where(f"count >= {min_share} * titles")
+        .selectExpr("word", "label", f"count / (titles + {_SMOOTHING}) AS vote")
+        .union(commonest.selectExpr("NULL", "label", "0D"))
     )
 
 
 def predict_labels(titles: DataFrame, model: DataFrame) -> DataFrame:
     """The ``predicted_label`` of each distinct ``feed_title``. An empty model gives no rows."""
+    titles = titles.select("feed_title").distinct()
     # Votes are added as decimals, so that the order of addition can't decide a tie.
-    return (
-        _with_words(titles.select("feed_title").distinct())
-        .join(model, "word")
+    elected = (
+        salted_join(_with_words(titles), model, "word", "inner", ["feed_title"])
         .groupBy("feed_title", "label")
         .agg(F.expr("sum(CAST(vote AS decimal(8, 7))) AS votes"))
         .groupBy("feed_title")
         .agg(F.expr("min_by(label, (-votes, label)) AS predicted_label"))
     )
+    label = F.coalesce("predicted_label", model.where("word IS NULL").select("label").scalar())
+    predicted = titles.join(elected, "feed_title", "left").withColumn("predicted_label", label)
+    return predicted.where("predicted_label IS NOT NULL")
 
 
 def label_accuracy(predictions: DataFrame, targets: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that fit a model, store it, and apply the stored model."""
+"""Queries that fit a model, store it in the folder ``save_to`` or a scratch folder, and apply the stored model."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from topicloom.operators.matching import explode_matches, score_vectors
 from topicloom.queries.inputs import RECORDED_DIMS, recorded_taxonomy
 from topicloom.schemas import ENTRIES, ENTRY_VECTORS, SCORED_ROWS, TOPICS
 from topicloom.session import checkpointed
-from topicloom.sources.folders import Folder, scratch_folder
+from topicloom.sources.folders import Folder, output_folder
 from topicloom.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -27,12 +27,12 @@ def _report_accuracy(accuracy: DataFrame, folder: Folder) -> None:
     logger.info("Accuracy on %d held-out rows: %s. The model and this report are in %s", judged, share, folder.path)
 
 
-def learn_tag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_tag_classifier(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Learn publishers' main tags from the title vectors before June 2024, and predict them for the other entries."""
     entries, vectors = read_table(spark, data_dir, ENTRIES), read_table(spark, data_dir, ENTRY_VECTORS)
     examples = checkpointed(tag_classifier.title_examples(entries, vectors, RECORDED_DIMS))
     is_training = F.coalesce(F.col("created_at") < HELD_OUT_FROM, F.lit(False))
-    folder = scratch_folder(spark, "tag_classifier")
+    folder = output_folder(spark, "tag_classifier", save_to)
     model = (folder / "model").store(tag_classifier.fit_tag_model(examples.where(is_training), RECORDED_DIMS))
     predicted = tag_classifier.predict_tags(examples.where(~is_training), model, RECORDED_DIMS)
     predictions = (folder / "predictions").store(predicted)
@@ -40,50 +40,52 @@ def learn_tag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("entry_id", "predicted_tag", "confidence")
 
 
-def distill_title_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def distill_title_classifier(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Train a word model on the results staged before June 2024, and label the titles that are new since then."""
     targets = title_classifier.staged_targets(read_table(spark, data_dir, SCORED_ROWS))
     is_training = F.col("created_at") < HELD_OUT_FROM.date()
     training, later = targets.where(is_training), targets.where(~is_training)
     new_titles = targets.groupBy("feed_title").agg(F.min("created_at").alias("created_at")).where(~is_training)
-    folder = scratch_folder(spark, "title_classifier")
+    folder = output_folder(spark, "title_classifier", save_to)
     model = (folder / "model").store(title_classifier.fit_title_model(training))
     predictions = (folder / "predictions").store(title_classifier.predict_labels(new_titles, model))
     _report_accuracy(title_classifier.label_accuracy(predictions, later), folder)
     return predictions
 
 
-def discover_missing_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_missing_topics(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Cluster the vectors that fit no topic well, and store each cluster as a proposed topic."""
     vectors = read_table(spark, data_dir, ENTRY_VECTORS)
     clustered = missing_topics.cluster_poor_fits(vectors, recorded_taxonomy(spark, data_dir))
-    proposals = scratch_folder(spark, "proposed_topics").store(missing_topics.proposed_topics(clustered, RECORDED_DIMS))
+    folder = output_folder(spark, "proposed_topics", save_to)
+    proposals = folder.store(missing_topics.proposed_topics(clustered, RECORDED_DIMS))
     return missing_topics.with_centre_scores(clustered, proposals)
 
 
-def calibrate_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_match_scores(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Learn from publishers' tags how likely a best match is right at each score, and store that mapping."""
     vectors, entries = read_table(spark, data_dir, ENTRY_VECTORS), read_table(spark, data_dir, ENTRIES)
     fitted = calibration.fit_calibration(vectors, entries, recorded_taxonomy(spark, data_dir))
-    return scratch_folder(spark, "calibration").store(fitted)
+    return output_folder(spark, "calibration", save_to).store(fitted)
 
 
-def calibrated_best_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrated_best_labels(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Each vector's best label with the probability that it is right, also for entries without tags."""
     scored = score_vectors(read_table(spark, data_dir, ENTRY_VECTORS), recorded_taxonomy(spark, data_dir), Best(1))
     best = explode_matches(scored, "vector_id", "content_type").drop("topic_id", "rank")
-    return calibration.with_probability(best, calibrate_match_scores(spark, data_dir))
+    return calibration.with_probability(best, calibrate_match_scores(spark, data_dir, save_to))
 
 
-def refine_topic_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def refine_topic_vectors(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Adapt the topic vectors to their entries, store them as a topics table, and show how far each has moved."""
     vectors, topics = read_table(spark, data_dir, ENTRY_VECTORS), read_table(spark, data_dir, TOPICS)
-    refined = scratch_folder(spark, "refined_topics").store(refine.refine_topic_vectors(vectors, topics, RECORDED_DIMS))
+    folder = output_folder(spark, "refined_topics", save_to)
+    refined = folder.store(refine.refine_topic_vectors(vectors, topics, RECORDED_DIMS))
     return refined.select("topic_id", "members", "cosine_to_original")
 
 
-def classify_by_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_by_term_weights(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Fit and store word weights on the entries, and use them as the embedding model."""
     entries = read_table(spark, data_dir, ENTRIES)
-    weights = scratch_folder(spark, "word_weights").store(term_weights.fit_word_weights(entries))
+    weights = output_folder(spark, "word_weights", save_to).store(term_weights.fit_word_weights(entries))
     return term_weights.match_by_word_weights(entries, read_table(spark, data_dir, TOPICS), weights)

@@ -28,12 +28,13 @@ def _mentions(completions: DataFrame) -> DataFrame:
 
 def completion_usage(completions: DataFrame, entries: DataFrame) -> DataFrame:
     """Calls, failures and tokens per UTC day, and the calls whose title an earlier call had already answered."""
-    calls = checkpointed(
+    calls = (
         completions.withColumn("request_day", utc_date("requested_at"))
         .selectExpr("completion_id", "entry_id", "request_day", "status = 'ok' AS ok", "token_usage.*")
         .distinct()
-        .join(entries.select("entry_id", "title"), "entry_id", "left")
     )
+    titles = entries.select("entry_id", "title")
+    calls = checkpointed(salted_join(calls, titles, "entry_id", "left", ["completion_id"], hot=completions))
     first_answers = calls.where("ok").groupBy("title").agg(F.expr("min(completion_id) AS first_answer"))
     return (
         salted_join(calls, first_answers, "title", "left", ["completion_id"])
@@ -54,9 +55,10 @@ def answer_stability(completions: DataFrame, entries: DataFrame) -> DataFrame:
     ``agreement`` is the chance that a topic of one answer is also in another answer. It follows from how many answers
     list each topic, so the answers are never compared pair by pair.
     """
+    lists = free_topic_lists(completions.withColumn("call", F.col("completion_id")), "entry_id", "call")
+    titles = entries.select("entry_id", "title").where("title IS NOT NULL")
     return (
-        free_topic_lists(completions, "entry_id")
-        .join(entries.select("entry_id", "title").where("title IS NOT NULL"), "entry_id")
+        salted_join(lists, titles, "entry_id", "inner", ["call"], hot=completions)
         .selectExpr("title", "posexplode(topics) AS (place, free_topic)")
         .groupBy("title", "free_topic")
         .agg(F.expr("count(*) AS listed"), F.expr("count_if(place = 0) AS listed_first"))

@@ -156,9 +156,9 @@ def label_confusions(vectors: DataFrame, entries: DataFrame, taxonomy: Taxonomy)
     ``share`` is taken of all the vectors with that main tag.
     """
     tagged = entries.selectExpr("entry_id", "get(tags, 0) AS main_tag").where("main_tag IS NOT NULL")
+    best = explode_matches(score_vectors(vectors, taxonomy, Best(1)), "entry_id", "vector_id")
     return (
-        explode_matches(score_vectors(vectors, taxonomy, Best(1)), "entry_id")
-        .join(tagged, "entry_id")
+        salted_join(best, tagged, "entry_id", "inner", ["vector_id"], hot=vectors)
         .groupBy("main_tag", "label")
         .agg(F.expr("count(*) AS vectors"), F.expr("avg(score) AS mean_score"))
         .selectExpr("*", "vectors / sum(vectors) OVER (PARTITION BY main_tag) AS share")
