@@ -1,5 +1,7 @@
 """Loading and maintaining the vault, with stops and retries."""
 
+from uuid import UUID
+
 import pytest
 
 from tests.doubles import count, frame, general_row, losing_first_attempts, reopened, scored_row
@@ -92,6 +94,24 @@ def test_screening_is_the_same_for_short_and_long_registries(spark, scored, othe
     assert rows_of(rejected, "reason") == [("missing feed_content",), ("unregistered model",)]
 
 
+def test_a_load_makes_unique_keys_without_a_shuffle(spark, registered, plans):
+    staged = frame(spark, schemas.GENERAL_ROWS, *[general_row()] * 500)
+    for load_id in ("one", "two"):
+        VaultLoad(registered, GENERAL_ROUTE, load_id).run(staged)
+    keys = [key for table in GENERAL_ROUTE.tables for (key,) in rows_of(registered.read(table), table.key)]
+    assert len(set(map(UUID, keys))) == 2 * 6 * 500 and not any("hashpartitioning" in plan for plan in plans)
+
+
+def test_a_hot_text_is_joined_up_in_link_order_from_ranges_and_hashed_once(spark, registered):
+    staged = frame(spark, schemas.SCORED_ROWS, *(scored_row(labels=f'["{number}"]') for number in range(300)))
+    VaultLoad(registered, SCORED_ROUTE, "one").run(staged)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    view = session.table(registered.name(TAXONOMY_VIEW))
+    assert plan_of(view).count("sha2(") == 1 and "rangepartitioning" in plan_of(view)
+    assert rows_of(view, "classification") == [(", ".join(map(str, range(300))),)] * 3
+
+
 def test_staging_is_unpivoted_in_one_scan(spark, awkward_dir):
     plan = plan_of(staged_facts(read_table(spark, awkward_dir, schemas.SCORED_ROWS), SCORED_ROUTE))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan

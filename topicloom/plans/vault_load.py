@@ -9,6 +9,7 @@ an unfinished load is invisible.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import partial
 
@@ -73,11 +74,16 @@ class VaultLoad:
         return screen(staged, self.warehouse.read(schemas.ALGORITHM), self.route)
 
     def begin(self, facts: DataFrame, rejected: DataFrame) -> None:
-        """Fix the keys and audit values of ``facts`` in the journal and check them. No table gains a row yet."""
+        """Fix the keys and audit values of ``facts`` in the journal. No table gains a row yet.
+
+        Keys are unique before anything is written, without a check that would shuffle them all: each is this load's
+        random mark followed by the fact's own task and row number.
+        """
+        digits = f"'{uuid.uuid4().hex[-15:]}' || lower(lpad(hex(monotonically_increasing_id()), 16, '0'))"
         stamped = facts.selectExpr(
             "*",
             *([] if "staged_rows" in facts.columns else ["1L AS staged_rows"]),
-            "uuid() AS fact_id",
+            f"regexp_replace({digits}, '^(.{{8}})(.{{4}})(.{{4}})(.{{4}})', '$1-$2-$3-$4-') AS fact_id",
             "current_timestamp() AS created_at",
             "current_user() AS created_by",
         )
@@ -87,8 +93,6 @@ class VaultLoad:
             lambda: self._journal_folder.publish_once(journal),
             lambda: self.quarantine.set_aside(rejected),
         )
-        if not self.journal().groupBy(_JOURNAL.key).count().where("count > 1").isEmpty():
-            raise ValueError(f"Load {self.load_id} drew a key twice; run it under a new id.")
 
     def journal(self) -> DataFrame:
         """The load's facts, with the keys of all six tables."""
@@ -115,10 +119,10 @@ class VaultLoad:
     def _journal_folder(self) -> Folder:
         return self.warehouse.partition_folder(_JOURNAL, **self.partition)
 
-    def _keyed(self, facts: DataFrame, uuid: str) -> DataFrame:
-        """A fact's six keys are one random UUID with six different last digits."""
+    def _keyed(self, facts: DataFrame, key: str) -> DataFrame:
+        """A fact's six keys have the form of a UUID and differ only in their last digit."""
         tables = enumerate(self.route.tables)
-        return facts.withColumns({table.key: F.expr(f"left({uuid}, 35) || '{digit}'") for digit, table in tables})
+        return facts.withColumns({table.key: F.expr(f"left({key}, 35) || '{digit}'") for digit, table in tables})
 
 
 def load_all(warehouse: Warehouse, scored: DataFrame, general: DataFrame, load_id: str, strict: bool = False) -> None:

@@ -20,6 +20,7 @@ from topicloom.sources.folders import with_known_size
 from topicloom.sources.vault import LINK_ID, Vault
 
 _RESULT = ("text_key", "content_type", "algorithm")
+_TEXT_ROW = "min(sat_content_id) AS sat_content_id"
 _IS_TAXONOMY = f"provenance = '{schemas.TAXONOMY}'"
 
 
@@ -38,8 +39,9 @@ def combinations(vault: Vault) -> DataFrame:
 
 
 def _with_text(results: DataFrame, contents: DataFrame) -> DataFrame:
-    texts = contents.groupBy(digest("content").alias("text_key")).agg(F.expr("any_value(content) AS content"))
-    return texts.join(results, "text_key").drop("text_key")
+    """Swap the digest for the text, which is fetched by the key of the group's ``_TEXT_ROW`` and not hashed again."""
+    texts = contents.select("sat_content_id", "content")
+    return texts.join(results, "sat_content_id").drop("sat_content_id", "text_key")
 
 
 def _taxonomy_only(vault: Vault) -> Vault:
@@ -49,7 +51,8 @@ def _taxonomy_only(vault: Vault) -> Vault:
 def link_counts(vault: Vault) -> DataFrame:
     """The number of distinct ``links`` per provenance, text, content type, model and list."""
     counted = combinations(vault).groupBy(*_RESULT, "provenance", "classification")
-    return _with_text(counted.agg(F.expr(f"count(DISTINCT {LINK_ID}) AS links")), vault.contents).select(
+    counted = counted.agg(F.expr(f"count(DISTINCT {LINK_ID}) AS links"), F.expr(_TEXT_ROW))
+    return _with_text(counted, vault.contents).select(
         "provenance", "content", "content_type", "algorithm", "classification", "links"
     )
 
@@ -73,9 +76,9 @@ def _label_counts(vault: Vault) -> DataFrame:
     registered = with_registration(vault.link_algorithms, vault.algorithms, "algorithm").where("registered")
     return (
         combinations(_taxonomy_only(vault._replace(link_algorithms=registered)))
-        .select(*_RESULT, F.explode(json_strings(F.col("classification"))).alias("label"))
+        .select(*_RESULT, "sat_content_id", F.explode(json_strings(F.col("classification"))).alias("label"))
         .groupBy(*_RESULT, "label")
-        .agg(F.expr("count(*) AS mentions"))
+        .agg(F.expr("count(*) AS mentions"), F.expr(_TEXT_ROW))
     )
 
 
@@ -93,10 +96,9 @@ def sorted_taxonomy_topics(vault: Vault) -> DataFrame:
     joined = (
         _label_counts(vault)
         .groupBy(*_RESULT)
-        .agg(F.expr("sort_array(collect_list(struct(label, mentions))) AS counted"))
-        .selectExpr(
-            "text_key", "content_type", "algorithm AS algorithm_id", f"array_join({spelled}, ', ') AS classification"
-        )
+        .agg(F.expr("sort_array(collect_list(struct(label, mentions))) AS counted"), F.expr(_TEXT_ROW))
+        .selectExpr("* EXCEPT (counted)", f"array_join({spelled}, ', ') AS classification")
+        .withColumnRenamed("algorithm", "algorithm_id")
     )
     return _with_text(joined, vault.contents)
 
@@ -112,6 +114,7 @@ def topics_as_of(vault: Vault, moment: datetime) -> DataFrame:
             F.expr(f"max_by(classification, (loaded_at, {LINK_ID}, sat_classification_id)) AS classification"),
             F.expr("max(loaded_at) AS loaded_at"),
             F.expr(f"count(DISTINCT {LINK_ID}) AS links"),
+            F.expr(_TEXT_ROW),
         )
     )
     return _with_text(latest, past.contents)
@@ -126,11 +129,11 @@ def classification_history(vault: Vault) -> DataFrame:
     periods = (
         combinations(vault)
         .groupBy(*_RESULT, F.expr("loaded_at AS valid_from"))
-        .agg(F.expr("min(classification) AS classification"))
+        .agg(F.expr("min(classification) AS classification"), F.expr(_TEXT_ROW))
         .selectExpr("*", f"classification IS DISTINCT FROM lag(classification) {in_order} AS changed")
         .selectExpr("*", f"int(sum(int(changed)) {in_order}) AS version")
         .groupBy(*_RESULT, "version", "classification")
-        .agg(F.expr("min(valid_from) AS valid_from"), F.expr("count(*) AS loads"))
+        .agg(F.expr("min(valid_from) AS valid_from"), F.expr("count(*) AS loads"), F.expr(_TEXT_ROW))
         .selectExpr("* EXCEPT (loads)", f"lead(valid_from) {in_order} AS valid_to", "loads")
     )
     return _with_text(periods, vault.contents)

@@ -13,8 +13,11 @@ from topicloom.sources.warehouse import Warehouse, sql_literal
 TAXONOMY_VIEW = "taxonomy_topics"
 GENERAL_VIEW = "general_topics"
 
-# Texts travel as digests and are attached last, so each is shuffled once. A text that has very many links is
-# joined up in runs of neighbouring link ids, which different tasks sort; the last step only concatenates the runs.
+_REGISTRY_SALTS = 64
+
+# Texts are hashed once and travel as digests, and each group fetches its text last, by the key of one of its rows.
+# A text with very many links is joined up in runs, which different tasks sort; the last step only concatenates them.
+# A run is a range of link ids, cut from the ids as they are, so ids with a common prefix spread like any others.
 _TAXONOMY_TOPICS = """
 WITH lists AS (
     SELECT hub_classification_id, sat_classification_id,
@@ -22,28 +25,32 @@ WITH lists AS (
     FROM {classifications}
     WHERE contains(classification, '"') AND classification RLIKE {json_strings}
 ), texts AS (
-    SELECT hub_content_id, sat_content_id, content_type, content, unhex(sha2(content, 256)) AS text_key
+    SELECT hub_content_id, sat_content_id, content_type, unhex(sha2(content, 256)) AS text_key
     FROM {contents}
+), ranged_links AS (
+    SELECT *, spark_partition_id() AS run
+    FROM (SELECT /*+ REPARTITION_BY_RANGE(link_content_classification_id) */
+                 link_content_classification_id, hub_content_id, hub_classification_id FROM {links})
 ), runs AS (
-    SELECT text_key, content_type, algorithm, left(link_content_classification_id, 3) AS run,
+    SELECT text_key, content_type, algorithm, run, min(sat_content_id) AS sat_content_id,
            array_join(sort_array(collect_list(
                struct(link_content_classification_id, link_sat_id, sat_content_id, sat_classification_id, labels)
            )).labels, ', ') AS labels
     FROM {registered_models} AS model
-    JOIN {links} USING (link_content_classification_id)
+    JOIN ranged_links USING (link_content_classification_id)
     JOIN lists USING (hub_classification_id)
     JOIN texts USING (hub_content_id)
     WHERE model.provenance = 'taxonomy'
     GROUP BY ALL
 ), joined AS (
-    SELECT text_key, content_type, algorithm AS algorithm_id,
+    SELECT text_key, content_type, algorithm AS algorithm_id, min(sat_content_id) AS sat_content_id,
            array_join(sort_array(collect_list(struct(run, labels))).labels, ', ') AS classification
     FROM runs
     GROUP BY ALL
 )
 SELECT content, content_type, algorithm_id, classification
 FROM joined
-JOIN (SELECT text_key, any_value(content) AS content FROM texts GROUP BY text_key) USING (text_key)
+JOIN (SELECT sat_content_id, content FROM {contents}) USING (sat_content_id)
 """
 
 _GENERAL_TOPICS = """
@@ -92,7 +99,11 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
         "classifications": warehouse.name(schemas.SAT_CLASSIFICATION.name),
         "json_strings": sql_literal(JSON_STRINGS),
     }
-    registered = f"SEMI JOIN {warehouse.name(schemas.ALGORITHM.name)} ON algorithm = algorithm_id"
+    # A few models hold nearly all rows, and a stored view can't measure the registry, so this join is always salted.
+    registered = f"""SEMI JOIN (
+        SELECT algorithm_id, explode(sequence(1, {_REGISTRY_SALTS})) AS salt
+        FROM {warehouse.name(schemas.ALGORITHM.name)}
+    ) ON algorithm = algorithm_id AND salt = 1 + pmod(hash({LINK_ID}), {_REGISTRY_SALTS})"""
     scored, general = (
         f"(SELECT *, {table.key} AS link_sat_id FROM {warehouse.name(table.name)} {registered})"
         for table in (schemas.SAT_SCORED_LINK, schemas.SAT_GENERAL_LINK)
