@@ -4,16 +4,18 @@ import math
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.doubles import frame, scored_row
-from tests.results import assert_matches_sql, assert_rows, rows_of, sql_of
+from tests.results import assert_matches_sql, assert_rows, plan_of, rows_of, sql_of
 from topicloom.cli import named_queries
 from topicloom.operators import skew
 from topicloom.operators.components import component_roots
 from topicloom.operators.pairs import member_pairs
 from topicloom.operators.skew import hot_keys, salted_join
+from topicloom.operators.tiles import map_tiles
 from topicloom.reports.answers import frequent_free_topics
 from topicloom.reports.staged import label_cooccurrence
 from topicloom.reports.synonyms import topic_synonym_groups
@@ -45,21 +47,42 @@ def test_a_salted_join_spreads_hot_and_null_keys_and_changes_no_row(spark, how):
 @pytest.mark.parametrize(
     "name",
     [
+        "answer_stability",
         "audit_vault_integrity",
+        "calibrate_match_scores",
+        "classify_by_term_weights",
         "compact_staging_reruns",
         "completion_usage",
         "consolidate_vault_contents",
         "enrich_entries_with_topics",
+        "label_confusions",
         "map_free_topics_to_labels",
+        "merge_synonym_labels",
+        "model_scorecard",
+        "repair_vault",
         "retire_algorithm",
         "stream_join_entries_completions",
         "taxonomy_candidates",
+        "withdraw_feed",
     ],
 )
-def test_results_are_the_same_when_nearly_every_key_is_salted(spark, awkward_dir, monkeypatch, name):
+def test_results_are_the_same_when_nearly_every_key_is_salted(
+    spark, awkward_dir, monkeypatch, no_broadcasts, plans, name
+):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
     query = named_queries()[name]
-    assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+    result = query(spark, awkward_dir)
+    assert_matches_sql(result, sql_of(query), awkward_dir)
+    assert any("_salt" in plan for plan in [*plans, plan_of(result)])
+
+
+def test_a_set_meets_itself_in_half_the_tiles_and_without_a_join(spark):
+    def first_ids(left, right):
+        return pa.table({"ids": [sorted(min(side["id"].to_pylist()) for side in (left, right))]})
+
+    rows = spark.range(400).selectExpr("id", "0 AS cell")
+    tiles = map_tiles(rows, "id", rows, "id", 100, first_ids, "ids array<bigint>")
+    assert tiles.count() == tiles.distinct().count() == 4 * 5 // 2 and "Join" not in plan_of(tiles)
 
 
 def test_tiles_pair_each_two_members_exactly_once(spark):

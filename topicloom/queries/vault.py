@@ -3,28 +3,44 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from datetime import UTC, date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.lists import json_strings
 from topicloom.operators.facts import FACT_COLUMNS, GENERAL_ROUTE, ROUTES, SCORED_ROUTE, Route
-from topicloom.plans import registry, vault_upkeep
+from topicloom.plans import registry, vault_repair, vault_upkeep, withdrawal
 from topicloom.plans.install import install, inventory
 from topicloom.plans.job_runs import record_jobs
 from topicloom.plans.recovery_drill import rehearse_recovery
+from topicloom.plans.relabel import merge_labels
 from topicloom.plans.vault_load import VaultLoad, load_all, reload_rejected
 from topicloom.plans.vault_merge import import_vault, merge_staging
-from topicloom.queries.inputs import FIRST_RUN, registered_warehouse
+from topicloom.queries.inputs import FIRST_RUN, RECORDED_DIMS, registered_warehouse
 from topicloom.reports import vault as vault_reports
 from topicloom.reports import views
 from topicloom.reports.loads import reconcile, whole_links
-from topicloom.schemas import ALGORITHM_CALLS, ALGORITHMS, GENERAL_ROWS, SCORED_ROWS
+from topicloom.reports.synonyms import synonym_label_map
+from topicloom.schemas import (
+    ALGORITHM_CALLS,
+    ALGORITHMS,
+    CLASSIFICATIONS,
+    CONTENTS,
+    GENERAL_ROWS,
+    LINK_ALGORITHMS,
+    LINKS,
+    SCORED_ROWS,
+    TAXONOMY,
+    TOPICS,
+    Table,
+)
 from topicloom.session import concurrently
-from topicloom.sources.folders import scratch_folder
+from topicloom.sources.folders import output_folder, scratch_folder
 from topicloom.sources.tables import read_table
-from topicloom.sources.vault import EXPORTED_TABLES, LINK_ID, Vault, read_exported_vault
+from topicloom.sources.vault import EXPORTED_TABLES, LINK_ID, read_exported_vault
 from topicloom.sources.warehouse import scratch_warehouse
 
 logger = logging.getLogger(__name__)
@@ -113,9 +129,11 @@ def record_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_jobs(scratch_warehouse(spark, "jobs"), read_exported_vault(spark, data_dir), FIRST_RUN)
 
 
-def _row_ids(vault: Vault) -> DataFrame:
-    tables = zip(EXPORTED_TABLES, vault)
-    keys = (rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_id") for table, rows in tables)
+def _row_ids(stored: Iterable[DataFrame], tables: Iterable[Table] = EXPORTED_TABLES) -> DataFrame:
+    keys = (
+        rows.selectExpr(f"'{table.name}' AS table_name", f"string({next(iter(table.columns))}) AS row_id")
+        for table, rows in zip(tables, stored)
+    )
     return reduce(DataFrame.union, keys)
 
 
@@ -131,6 +149,34 @@ def prune_repeated_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return _row_ids(vault_upkeep.export_vault(pruned, scratch_folder(spark, "pruned_vault")))
 
 
+def repair_vault(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+    """Write a vault that passes the integrity audit, set the broken rows aside, and list the remaining ones."""
+    folder = output_folder(spark, "repaired_vault", save_to)
+    links, contents, lists, models, _ = vault_repair.repair_vault(read_exported_vault(spark, data_dir), folder)
+    labels = F.when(F.col("provenance") == TAXONOMY, json_strings(F.col("classification")))
+    others = _row_ids((links, contents, models), (LINKS, CONTENTS, LINK_ALGORITHMS)).withColumn("labels", F.lit(None))
+    return others.union(lists.select(F.lit(CLASSIFICATIONS.name), CLASSIFICATIONS.key, labels))
+
+
+def withdraw_feed(
+    spark: SparkSession, data_dir: str, feed_id: int | None = None, save_to: str | None = None
+) -> DataFrame:
+    """Write all tables without a feed, by default the largest, and what only it supplied; list the remaining rows."""
+    tables = {table.name: read_table(spark, data_dir, table) for table in withdrawal.FEED_TABLES}
+    feed_id = withdrawal.largest_feed(tables["entries"]) if feed_id is None else feed_id
+    stored = withdrawal.withdraw_feed(tables, feed_id, output_folder(spark, "withdrawn_feed", save_to))
+    return _row_ids(stored.values(), withdrawal.FEED_TABLES)
+
+
+def merge_synonym_labels(
+    spark: SparkSession, data_dir: str, label_map: DataFrame | None = None, save_to: str | None = None
+) -> DataFrame:
+    """The vault's taxonomy results after synonymous labels are merged, by an editor's map or by the topics' vectors."""
+    if label_map is None:
+        label_map = synonym_label_map(read_table(spark, data_dir, TOPICS), RECORDED_DIMS)
+    return merge_labels(read_exported_vault(spark, data_dir), label_map, output_folder(spark, "merged_labels", save_to))
+
+
 def consolidate_vault_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give equal texts one content hub, undoing the copies that every load makes, and show where each link went."""
     vault = read_exported_vault(spark, data_dir)

@@ -1,8 +1,11 @@
 """The expected results of ``vault`` in DuckDB SQL. Random keys and audit values are left out."""
 
 from topicloom.queries.shared_sql import (
+    CLEANED,
     REGISTRY_AFTER_CALLS,
     STAGED_FACTS,
+    USABLE,
+    cosine,
     is_json_array,
     json_list,
     lowered,
@@ -264,3 +267,91 @@ SELECT content, content_type, algorithm, (row_number() OVER in_order)::INT AS ve
        valid_from, lead(valid_from) OVER in_order AS valid_to, loads
 FROM periods WINDOW in_order AS (PARTITION BY content, content_type, algorithm ORDER BY valid_from)
 """
+
+
+def _latest(rows: str, owner: str, key: str) -> str:
+    return f"FROM {rows} QUALIFY row_number() OVER (PARTITION BY {owner} ORDER BY created_at DESC, {key} DESC) = 1"
+
+
+REPAIR_VAULT = f"""
+WITH readable AS (
+    SELECT *, CASE WHEN provenance != 'taxonomy' THEN NULL
+                   WHEN starts_with(classification, '[') THEN {json_list('classification')}
+                   WHEN classification IN ('', '(, )') THEN [] ELSE string_split(classification, ', ') END AS decoded
+    FROM sat_classification WHERE provenance != 'taxonomy' OR decoded IS NOT NULL
+), fit AS (
+    FROM sat_link_algorithm
+    WHERE algorithm IN (SELECT algorithm_id FROM algorithms) AND (provenance != 'taxonomy' OR scores IS NOT NULL)
+), whole AS (
+    SELECT link_content_classification_id AS link_id, sat_content_id, sat_classification_id, link_sat_id, decoded
+    FROM link_classified_content
+    JOIN ({_latest('sat_content', 'hub_content_id', 'sat_content_id')}) USING (hub_content_id)
+    JOIN ({_latest('readable', 'hub_classification_id', 'sat_classification_id')}) USING (hub_classification_id)
+    JOIN ({_latest('fit', 'link_content_classification_id', 'link_sat_id')}) USING (link_content_classification_id)
+)
+SELECT 'sat_classification' AS table_name, sat_classification_id AS row_id, decoded AS labels FROM whole
+UNION SELECT 'link_classified_content', link_id, NULL FROM whole
+UNION SELECT 'sat_content', sat_content_id, NULL FROM whole
+UNION SELECT 'sat_link_algorithm', link_sat_id, NULL FROM whole
+"""
+
+WITHDRAW_FEED = f"""
+WITH {CLEANED}, deleted AS (
+    SELECT entry_id FROM entries WHERE feed_id = (
+        SELECT feed_id FROM entries WHERE feed_id IS NOT NULL GROUP BY feed_id ORDER BY count(*) DESC, feed_id LIMIT 1
+    )
+), texts AS (
+    SELECT entry_id, unnest([title, feed_title, feed_content, feed_title || '.' || feed_content]) AS text FROM cleaned
+), remaining AS (SELECT text FROM texts ANTI JOIN deleted USING (entry_id)
+), own AS (SELECT text FROM texts WHERE text != '' EXCEPT FROM remaining
+), staged AS (
+    SELECT *, EXISTS (FROM own WHERE list_contains(held, text)) AS goes FROM (
+        SELECT 'scored_staging' AS name, feed_title, [feed_title, feed_content, feed_title_and_content] AS held
+        FROM scored_staging UNION ALL SELECT 'general_staging', feed_title, [feed_title] FROM general_staging
+    )
+), withdrawn AS (
+    FROM own UNION (
+        SELECT unnest(held) FROM staged WHERE goes
+        EXCEPT SELECT unnest(held) FROM staged WHERE NOT goes EXCEPT FROM remaining
+    )
+), hubs AS (SELECT hub_content_id FROM sat_content JOIN withdrawn ON content = text WHERE text != ''
+), links AS (FROM link_classified_content ANTI JOIN hubs USING (hub_content_id)
+), lost AS (FROM link_classified_content SEMI JOIN hubs USING (hub_content_id))
+SELECT name AS table_name, feed_title AS row_id FROM staged WHERE NOT goes
+UNION ALL SELECT 'entries', entry_id::VARCHAR FROM entries ANTI JOIN deleted USING (entry_id)
+UNION ALL SELECT 'entry_vectors', vector_id::VARCHAR FROM entry_vectors ANTI JOIN deleted USING (entry_id)
+UNION ALL SELECT 'completions', completion_id::VARCHAR FROM completions ANTI JOIN deleted USING (entry_id)
+UNION ALL SELECT 'link_classified_content', link_content_classification_id FROM links
+UNION ALL SELECT 'sat_content', sat_content_id FROM sat_content ANTI JOIN hubs USING (hub_content_id)
+UNION ALL SELECT 'sat_link_algorithm', link_sat_id
+          FROM sat_link_algorithm ANTI JOIN lost USING (link_content_classification_id)
+UNION ALL SELECT 'sat_classification', sat_classification_id FROM sat_classification
+          ANTI JOIN (FROM lost ANTI JOIN links USING (hub_classification_id)) USING (hub_classification_id)
+"""
+
+MERGE_SYNONYM_LABELS = f"""
+WITH RECURSIVE {USABLE}, named AS (FROM taxonomy WHERE label != ''), neighbours AS (
+    SELECT a.topic_id AS source, b.topic_id AS target FROM named a, named b
+    WHERE a.label = b.label OR {cosine('a.topic_vector', 'b.topic_vector')} >= 0.9
+), reach (label, source) AS (
+    SELECT label, topic_id FROM named UNION SELECT label, target FROM reach JOIN neighbours USING (source)
+), survivors AS (
+    SELECT reach.label, arg_min(named.label, source) AS survivor FROM reach JOIN named ON topic_id = source GROUP BY ALL
+), results AS (
+    SELECT link_sat_id, sat_classification_id, {json_list('classification')} AS listed,
+           CASE WHEN {is_json_array('scores')} THEN scores END AS numbers
+    FROM link_classified_content JOIN sat_classification USING (hub_classification_id)
+    JOIN sat_link_algorithm model USING (link_content_classification_id)
+    WHERE model.provenance = 'taxonomy' AND listed IS NOT NULL
+), firsts AS (
+    SELECT link_sat_id, sat_classification_id, coalesce(survivor, label) AS merged, min(place) AS first_place
+    FROM (SELECT *, unnest(listed) AS label, unnest(range(len(listed))) AS place FROM results)
+    LEFT JOIN survivors USING (label) WHERE label != '' GROUP BY ALL
+)
+SELECT link_sat_id, sat_classification_id,
+       coalesce(list(merged ORDER BY first_place) FILTER (merged IS NOT NULL), []) AS labels,
+       coalesce(list(
+           TRY_CAST(json_extract(numbers, '$[' || first_place || ']')::VARCHAR AS DOUBLE) ORDER BY first_place
+       ) FILTER (merged IS NOT NULL), []) AS label_scores
+FROM results LEFT JOIN firsts USING (link_sat_id, sat_classification_id) GROUP BY link_sat_id, sat_classification_id
+"""
