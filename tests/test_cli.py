@@ -2,8 +2,10 @@
 
 import pytest
 
+from tests.doubles import entry, frame
 from tests.results import rows_of
 from topicloom.cli import main
+from topicloom.schemas import ENTRIES, SCORED_STAGING
 
 
 def test_a_scheduled_run_from_install_to_report(spark, awkward_dir, tmp_path):
@@ -28,3 +30,22 @@ def test_a_query_is_run_by_name(spark, awkward_dir, capsys):
     assert "position" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--data", awkward_dir])
+
+
+def test_catalog_tables_need_no_input_folder(spark, warehouse):
+    entries, topics = warehouse.name("news"), warehouse.name("subjects")
+    frame(spark, ENTRIES, entry(1, "A"), entry(2, "B")).write.saveAsTable(entries)
+    spark.createDataFrame([("a",), ("b",)], "topic string").write.saveAsTable(topics)
+    run = ["classify", "--namespace", warehouse.namespace, "--model", "fake", "--entries-table", entries, "--only-new"]
+    for run_id in ("one", "two"):
+        main([*run, "--topics-table", topics, "--run-id", run_id])
+    assert rows_of(warehouse.read(SCORED_STAGING), "entry_id", "run_id") == [(1, "one"), (2, "one")]
+    with pytest.raises(SystemExit, match="--data"):
+        main([*run, "--run-id", "three"])
+
+
+def test_a_fitted_model_is_saved_where_the_caller_says(spark, awkward_dir, folder):
+    main(["query", "calibrate_match_scores", "--data", awkward_dir, "--save-to", folder.path])
+    assert "probability" in folder.read().columns
+    with pytest.raises(SystemExit, match="takes no save_to"):
+        main(["query", "latest_entries", "--data", awkward_dir, "--save-to", folder.path])

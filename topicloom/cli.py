@@ -43,7 +43,7 @@ EMBEDDING_MODELS = {
     "instruct": lambda spark, _: InstructedEmbedder(configured_embedder(spark)),
     "hashed-words": lambda *_: HashedWordsEmbedder(),
     "fake": lambda *_: FakeEmbedder(),
-    "recorded": recorded_vectors,
+    "recorded": lambda spark, options: recorded_vectors(spark, _data(options)),
 }
 
 
@@ -66,7 +66,19 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 def _entries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.entries_table:
         return conform(spark.table(options.entries_table), schemas.ENTRY_TEXTS)
-    return read_table(spark, options.data, schemas.ENTRIES)
+    return read_table(spark, _data(options), schemas.ENTRIES)
+
+
+def _topics(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.topics_table:
+        return spark.table(options.topics_table)
+    return read_table(spark, _data(options), schemas.TOPICS)
+
+
+def _data(options: argparse.Namespace) -> str:
+    if options.data is None:
+        raise SystemExit("This run reads a table from the input folder, so it needs --data.")
+    return options.data
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -85,21 +97,24 @@ def _register(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
-    model = EMBEDDING_MODELS[options.model](spark, options.data)
+    model = EMBEDDING_MODELS[options.model](spark, options)
     model = replace(model, name=options.model_name or model.name)
     classifier = classify.Classifier(model, LIST_FORMATS[options.lists], options.percent)
-    warehouse, topics = _warehouse(spark, options), read_table(spark, options.data, schemas.TOPICS)
-    classify.classify_entries(warehouse, _entries(spark, options), topics, classifier, options.run_id, options.newest)
+    warehouse, chosen = _warehouse(spark, options), _entries(spark, options)
+    if options.only_new:
+        chosen = classify.unstaged_entries(warehouse, chosen, model.name)
+        classifier = classifier.limited_to(chosen)
+    classify.classify_entries(warehouse, chosen, _topics(spark, options), classifier, options.run_id, options.newest)
 
 
 def _tag(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.model == "recorded":
-        model = tagging.RecordedCompletions(read_table(spark, options.data, schemas.COMPLETIONS))
+        model = tagging.RecordedCompletions(read_table(spark, _data(options), schemas.COMPLETIONS))
     else:
         is_echo = options.model == "echo"
         model = tagging.ECHO_MODEL if is_echo else tagging.LanguageModel.hosted(configured_completer(spark))
         policy = CallPolicy(options.max_concurrent_calls) if options.max_concurrent_calls else model.policy
-        model = replace(model, policy=policy, waves=options.waves)
+        model = replace(model, policy=policy, wave_titles=options.wave_titles or model.wave_titles)
     model = replace(model, name=options.model_name or model.name)
     warehouse, form = _warehouse(spark, options), TAG_FORMATS[options.form]
     tagging.tag_titles(warehouse, _entries(spark, options), model, options.run_id, form, options.newest)
@@ -121,7 +136,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(named_queries()[options.name](spark, options.data), options)
+    query = named_queries()[options.name]
+    given = {name: value for name in ("save_to", "feed_id") if (value := getattr(options, name)) is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unknown))}.")
+    _deliver(query(spark, _data(options), **given), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -130,7 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     in_warehouse.add_argument("--location", help="folder of the namespace; by default the catalog chooses")
     in_warehouse.add_argument("--typed-lists", action="store_true", help="give a new warehouse array columns")
     reading = argparse.ArgumentParser(add_help=False)
-    reading.add_argument("--data", required=True, help="folder of input tables, each named NAME.parquet")
+    reading.add_argument("--data", help="folder of input tables, each named NAME.parquet")
     delivering = argparse.ArgumentParser(add_help=False)
     delivering.add_argument("--output", help="new Parquet folder for the result; by default its first rows are shown")
     model_run = argparse.ArgumentParser(add_help=False, parents=[in_warehouse, reading])
@@ -156,6 +175,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     added = command("classify", _classify, "match entries against the taxonomy into scored staging", model_run)
     added.add_argument("--model", choices=EMBEDDING_MODELS, default="configured")
+    added.add_argument("--topics-table", help="read the taxonomy from this catalog table, which needs a topic column")
+    added.add_argument("--only-new", action="store_true", help="skip entries that this model has already staged")
     added.add_argument("--lists", choices=LIST_FORMATS, default="json")
     added.add_argument("--percent", type=float, default=10, help="width of the score band")
 
@@ -163,7 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("--model", choices=("configured", "echo", "recorded"), default="configured")
     added.add_argument("--form", choices=TAG_FORMATS, default="json")
     added.add_argument("--max-concurrent-calls", type=int)
-    added.add_argument("--waves", type=int, default=1, help="store the answers in this many instalments")
+    added.add_argument("--wave-titles", type=int, help="store the answers after about this many titles each time")
 
     added = command("load", _load, "load both staging tables into the vault", in_warehouse)
     added.add_argument("--load-id", required=True, help="repeat an id to retry, or choose a new one to append")
@@ -177,6 +198,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     added = command("query", _query, "run a ready-made query over a folder of input tables", reading, delivering)
     added.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
+    added.add_argument("--save-to", help="folder for the model that the query fits or the tables that it rewrites")
+    added.add_argument("--feed-id", type=int, help="the feed that withdraw_feed takes down")
     return parser
 
 
