@@ -55,6 +55,11 @@ def test_exact_search_equals_scoring_every_pair(spark, rows, tile_values):
     assert rows_of(found) == list(every_pair(quantised, 7, 5))
 
 
+def test_huge_components_score_exactly_until_the_score_saturates(spark):
+    table = spark.createDataFrame([(0, [2.0**50, 1 / 64]), (1, [1.0, 3 / 64]), (2, [-(2.0**40), 0.0])], VECTORS)
+    assert rows_of(exact_top_k(table, table.where("vec_id = 0"))) == [(0, 1, 1, 2**62 + 3), (0, 2, 2, 1 - 2**63)]
+
+
 def test_blocks_that_cannot_reach_the_kth_score_are_skipped():
     matrix = np.repeat(np.eye(40) * 50, 16, axis=0) + np.random.default_rng(0).integers(-1, 2, (640, 40))
     index = BlockIndex(Vectors(np.arange(640), matrix), block_rows=16, k=5)

@@ -7,6 +7,7 @@ query visits blocks by falling bound and stops once the bound is below its k-th
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame
 from topicloom.llm.arrays import run_offsets
 from topicloom.llm.vector_search import TILE_VALUES, Hits, Vectors, finite_vectors, ranked, search_all
 
-_NO_SCORE = np.iinfo(np.int64).min
+_MAX_SCORE = 2**63 - 1
+_NO_SCORE = -(2**63)
 
 
 def exact_top_k(
@@ -32,9 +34,9 @@ def exact_top_k(
     ``vec_id`` and ``score``, ties to the smaller id, with all candidates if there are fewer and no rows for empty
     input.
 
-    Rows take no part if their id, vector or a component is null, a component isn't finite, or the vector is so long
-    that a score might not fit in 64 bits. Components that a shorter vector lacks count as zero. Of rows that share an
-    id, the greatest vector stands for it.
+    Rows take no part if their id, vector or a component is null, or a component isn't finite or doesn't fit in 64 bits.
+    A score that doesn't fit becomes the nearest that does. Components that a shorter vector lacks count as zero. Of
+    rows that share an id, the greatest vector stands for it.
     """
     rows, queries = (_quantised(side, scale) for side in (table, queries))
     hits = search_all(rows, queries, lambda vectors: BlockIndex(vectors, block_rows, k).search, "long", tile_values)
@@ -42,8 +44,8 @@ def exact_top_k(
 
 
 def _quantised(table: DataFrame, scale: float) -> DataFrame:
-    rows = finite_vectors(table).selectExpr("id", f"transform(vector, x -> floor({scale} * double(x))) AS vector")
-    return rows.where("aggregate(vector, 0D, (sum, x) -> sum + double(x) * x) < 9.2e18")
+    rows = finite_vectors(table).where(f"forall(vector, x -> abs({scale} * double(x)) < {_MAX_SCORE}D)")
+    return rows.selectExpr("id", f"transform(vector, x -> floor({scale} * double(x))) AS vector")
 
 
 class BlockIndex:
@@ -60,18 +62,18 @@ class BlockIndex:
 
     def search(self, queries: Vectors) -> Hits:
         """All queries advance together, through twice as many blocks in each wave."""
-        weights = queries.matrix
+        weights, multiply = queries.matrix, np.matmul
         bounds = np.maximum(weights, 0) @ self._maxima.T + np.minimum(weights, 0) @ self._minima.T
         if (largest := np.linalg.norm(weights, axis=1).max() * self._longest) >= 2**52:
             # Doubles no longer hold every sum exactly.
-            weights, bounds = weights.astype(np.int64), bounds + largest * 1e-9
+            multiply, bounds = _integer_product, bounds + largest * 1e-9
         order = np.argsort(-bounds, axis=1, kind="stable")
         bounds = np.take_along_axis(bounds, order, axis=1)
         best = Hits(*np.zeros((3, 0), np.int64))
         kth_score, kth_row, done = np.full(len(weights), _NO_SCORE), np.zeros(len(weights), int), 0
         while (promising := bounds[:, done : 2 * done + 1] >= kth_score[:, None]).any():
             asking, steps = np.nonzero(promising)
-            hits = self._score(weights, asking, order[asking, done + steps], kth_score)
+            hits = self._score(weights, asking, order[asking, done + steps], kth_score, multiply)
             own = self._ids[hits.rows] == queries.ids[hits.queries]
             enters = ~own & ((hits.scores > kth_score[hits.queries]) | (hits.rows < kth_row[hits.queries]))
             best = Hits(*(np.concatenate([old, new[enters]]) for old, new in zip(best, hits))).best(self._k)
@@ -81,16 +83,23 @@ class BlockIndex:
             done = 2 * done + 1
         return best
 
-    def _score(self, weights: np.ndarray, asking: np.ndarray, blocks: np.ndarray, least: np.ndarray) -> Hits:
+    def _score(
+        self, weights: np.ndarray, asking: np.ndarray, blocks: np.ndarray, least: np.ndarray, multiply: Callable
+    ) -> Hits:
         """Score each block once for all the queries that ask for it, and keep what reaches their ``least`` score."""
         by_block, block_rows = np.argsort(blocks), self._forward.shape[1]
         asking, blocks = asking[by_block], blocks[by_block]
         scores = np.empty((len(asking), block_rows), np.int64)
         for start, stop in pairwise(run_offsets(blocks).tolist()):
-            rows = self._forward[blocks[start]].astype(weights.dtype, copy=False)
-            scores[start:stop] = weights[asking[start:stop]] @ rows.T
+            scores[start:stop] = multiply(weights[asking[start:stop]], self._forward[blocks[start]].T)
         self.blocks_scored += len(asking)
         pairs, places = np.nonzero(scores >= least[asking, None])
         rows = blocks[pairs] * block_rows + places
         real = rows < len(self._ids)
         return Hits(asking[pairs[real]], rows[real], scores[pairs[real], places[real]])
+
+
+def _integer_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Integer arithmetic wraps around, which shows as a large distance from the product of doubles."""
+    rough, wrapped = left @ right, left.astype(np.int64) @ right.astype(np.int64)
+    return np.where(np.abs(rough - wrapped) < _MAX_SCORE, wrapped, np.where(rough > 0, _MAX_SCORE, -_MAX_SCORE))
