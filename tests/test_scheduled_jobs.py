@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.doubles import LoggingEmbedder, count, entry, frame
+from tests.doubles import LoggingEmbedder, count, entry, frame, scored_row
 from tests.results import rows_of, run_sql
 from topicloom import schemas
 from topicloom.operators.taxonomy import Taxonomy
@@ -14,7 +14,6 @@ from topicloom.plans.vault_repair import repair_vault
 from topicloom.plans.withdrawal import FEED_TABLES, largest_feed, withdraw_feed, without_feed
 from topicloom.queries import matching, matching_sql
 from topicloom.reports.related import related_entries
-from topicloom.sources.tables import read_table
 from topicloom.sources.vault import EXPORTED_TABLES, read_exported_vault
 
 

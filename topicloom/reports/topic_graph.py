@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.completion import free_topic_lists
-from topicloom.operators.pairs import member_pairs
 from topicloom.operators.skew import hot_keys, salted_join
 from topicloom.reports.answers import comparable_labels
 from topicloom.session import checkpointed
@@ -47,7 +46,7 @@ def free_topic_centrality(
     """
     members = _list_members(completions, min_size=2)
     strength = F.expr("sum(weight * (size - 1)) AS strength")
-    lists_key = F.expr("struct(bit_xor(xxhash64(list_id)), bit_xor(xxhash64(list_id, 1))) AS lists_key")
+    lists_key = F.expr("bit_xor(xxhash64(list_id)) AS lists_key")
     topics = checkpointed(members.groupBy("free_topic").agg(strength, lists_key))
     total, size = topics.selectExpr("count(*)", f"sum(octet_length(free_topic) + {_BYTES_PER_SCORE})").first()
     join_members = _member_join(members, (size or 0) <= max_broadcast_bytes)
@@ -63,7 +62,8 @@ def free_topic_centrality(
             .groupBy("free_topic")
             .agg(strength, centrality)
         )
-    return _neighbour_counts(members, topics).join(scores.select("free_topic", "centrality"), "free_topic")
+    neighbours = _neighbour_counts(members, topics, join_members)
+    return neighbours.join(scores.select("free_topic", "centrality"), "free_topic")
 
 
 def _member_join(members: DataFrame, small_vocabulary: bool) -> Callable[[DataFrame], DataFrame]:
@@ -75,25 +75,25 @@ def _member_join(members: DataFrame, small_vocabulary: bool) -> Callable[[DataFr
     return lambda values: salted_join(members, values, "free_topic", "inner", ["list_id"], hot)
 
 
-def _neighbour_counts(members: DataFrame, topics: DataFrame) -> DataFrame:
-    """Distinct neighbours can't be counted without meeting them, but topics of exactly the same lists meet as one.
+def _neighbour_counts(
+    members: DataFrame, topics: DataFrame, join_members: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each topic's neighbours are the union of its lists, which is taken over bitmaps, 64 topics to a word.
 
-    A long answer whose topics appear nowhere else therefore adds no pairs.
+    Topics are numbered by strength, and side by side if their lists are the same, so the usual neighbours share words.
     """
-    twins = topics.groupBy("lists_key").agg(F.expr("min(free_topic) AS free_topic"), F.expr("count(*) AS twins"))
-    sets = (
-        members.join(twins, "free_topic")
-        .groupBy("list_id")
-        .agg(F.expr("sort_array(collect_list(struct(lists_key, twins))) AS members"))
-    )
-    met = member_pairs(sets).distinct().selectExpr("stack(2, a.lists_key, b.twins, b.lists_key, a.twins)")
-    counts = (
-        twins.selectExpr("lists_key", "twins - 1 AS neighbours")
-        .union(met)
-        .groupBy("lists_key")
-        .agg(F.expr("sum(neighbours) AS neighbours"))
+    in_order = topics.orderBy(F.desc("strength"), "lists_key")
+    numbers = checkpointed(in_order.select("free_topic", F.monotonically_increasing_id().alias("number")))
+    numbered = join_members(numbers).select("list_id", "free_topic", "number")
+    bits = F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits")
+    bitmaps = numbered.groupBy("list_id", F.expr("number div 64 AS word")).agg(bits)
+    return (
+        salted_join(numbered, bitmaps, "list_id", "inner", ["number"], hot=members)
+        .groupBy("free_topic", "word")
+        .agg(F.expr("bit_or(bits) AS bits"))
+        .groupBy("free_topic")
+        .agg(F.expr("sum(bit_count(bits)) - 1 AS neighbours"))
     )
-    return topics.join(counts, "lists_key").select("free_topic", "neighbours")
 
 
 def attach_to_taxonomy(completions: DataFrame, topics: DataFrame) -> DataFrame:
