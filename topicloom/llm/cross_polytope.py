@@ -50,10 +50,8 @@ class CrossPolytopeHash:
         units[: matrix.shape[1], 0] = scaled.T[:width] / np.linalg.norm(scaled, axis=1)
         for bits_left in range(self.bits, 0, -full_bits):
             rotated = units
-            for flips in signs.choice(
-                np.float32([-1, 1]) / np.float32(width**0.5), (_SIGN_FLIPS, width, self.tables, 1)
-            ):
-                rotated = hadamard(rotated * flips)
+            for flips in signs.choice([-1, 1], (_SIGN_FLIPS, width, self.tables, 1)):
+                rotated = hadamard(rotated * np.float32(flips / width**0.5))
             yield rotated[: 1 << min(bits_left, full_bits) - 1].transpose()
 
 

@@ -42,9 +42,8 @@ class Forest:
         feature, threshold = _table(self.feature, "int")[tree], _table(self.threshold, "int")[tree]
 
         def descend(node: Column, _: Column) -> Column:
-            return F.when(feature[node] < 0, node).otherwise(
-                2 * node + (features[feature[node]] > threshold[node]).cast("int")
-            )
+            goes_high = features[feature[node]] > threshold[node]
+            return F.when(feature[node] < 0, node).otherwise(2 * node + goes_high.cast("int"))
 
         return F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), F.lit(1), descend)
 
@@ -67,10 +66,8 @@ def grow_forest(
     for tree, share in bagged.groupBy("tree").agg(F.expr("sum(weight * int(label)) / sum(weight)")).collect():
         forest.share[tree][1] = share
     for level in range(depth):
-        reached = bagged.withColumn(
-            "node", forest.node(F.col("features"), F.col("tree"))
-        ).where(f"node >= {1 << level}")
-        splits = _best_splits(reached, feature_share, seed).collect()
+        placed = bagged.withColumn("node", forest.node(F.col("features"), F.col("tree")))
+        splits = _best_splits(placed.where(f"node >= {1 << level}"), feature_share, seed).collect()
         for tree, node, feature, threshold, *shares in splits:
             forest.feature[tree][node], forest.threshold[tree][node] = feature, threshold
             forest.share[tree][2 * node : 2 * node + 2] = shares

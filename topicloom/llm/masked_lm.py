@@ -61,9 +61,8 @@ class MaskedModel:
         score = partial(_score_texts, self.network, self.weights, self.common)
         schema = "doc_id long, n_tokens long, known double, rare array<long>"
         scored = checkpointed(use_all_cores(texts_of(one_per_id(docs))).mapInArrow(score, schema))
-        uses = salted_join(
-            scored.selectExpr("doc_id", "explode(rare) AS word"), self.counts, "word", "left", ["doc_id"]
-        )
+        tokens = scored.selectExpr("doc_id", "explode(rare) AS word")
+        uses = salted_join(tokens, self.counts, "word", "left", ["doc_id"])
         share = f"coalesce(count, {_UNSEEN_COUNT}D) / {self.rare_total + 1}"
         rare = uses.groupBy("doc_id").agg(F.expr(f"sum(ln({share})) AS shares"))
         totals = scored.join(rare, "doc_id", "left")
@@ -95,9 +94,8 @@ def fit_masked_model(
     entries = (hashes, np.append(classes, network.classes - 1), np.append(np.log(uses / class_counts[classes]), 0))
     common = docs.sparkSession.sparkContext.broadcast(entries)
 
-    masked = checkpointed(
-        texts.mapInArrow(partial(_mask, network, common, mask_rate, averagings), "part int, examples binary")
-    )
+    mask = partial(_mask, network, common, mask_rate, averagings)
+    masked = checkpointed(texts.mapInArrow(mask, "part int, examples binary"))
     weights = network.initial_weights(class_counts)
     for part in range(averagings):
         weights = replace(_DESCENT, rate=_DESCENT.rate * (1 - part / averagings)).run(
@@ -114,9 +112,8 @@ def _frequency_classes(uses: np.ndarray, count: int) -> np.ndarray:
     reached, classes, start = offsets_of(uses), np.zeros(len(uses), np.int32), 0
     for number in range(count):
         classes[start:] = number
-        start = min(
-            np.searchsorted(reached, reached[start] + (reached[-1] - reached[start]) / (count - number)), len(uses)
-        )
+        goal = reached[start] + (reached[-1] - reached[start]) / (count - number)
+        start = min(np.searchsorted(reached, goal), len(uses))
     return classes
 
 

@@ -125,9 +125,8 @@ def _draw_blocks(blocks: DataFrame, pools: DataFrame, seed: int) -> DataFrame:
     shelves = shelved.groupBy(shelf).agg(F.sum("size").alias("size"))
     earlier_shelves = shelves.selectExpr(*shelf, f"{_sum_before('size', 'pool, epoch', 'shelf')} AS earlier")
     spent = f"epoch * tokens + earlier + {_sum_before('size', 'pool, epoch, shelf', 'lot, block')} AS spent"
-    return shelved.join(earlier_shelves, shelf).selectExpr(
-        "pool", "block", "epoch", "quota", spent
-    ).where("spent < quota")
+    placed = shelved.join(earlier_shelves, shelf).selectExpr("pool", "block", "epoch", "quota", spent)
+    return placed.where("spent < quota")
 
 
 def _draw_documents(sized: DataFrame, drawn_blocks: DataFrame, seed: int) -> DataFrame:

@@ -142,9 +142,8 @@ def _estimate_prior(contrast: QualityModel, unlabelled: DataFrame, positives: np
 
 
 def _bins(model: QualityModel, edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (
-        pa.record_batch({"bin": np.searchsorted(edges, model.scores(_matrix(batch)), "right")}) for batch in batches
-    )
+    for batch in batches:
+        yield pa.record_batch({"bin": np.searchsorted(edges, model.scores(_matrix(batch)), "right")})
 
 
 def _measured(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:

@@ -55,11 +55,8 @@ class SecretScanner:
         Texts of any length are read whole. Null and empty ones have no findings, and a null path counts as empty. Null
         and repeated ids are resolved by ``one_per_id``, other columns are ignored, and an empty table gives no rows.
         """
-        found = candidates(docs, path)
-        located = found.selectExpr(
-            "*", "struct(doc_id, start, length(candidate) AS length, left(candidate, 3) AS hint) key"
-        )
-        judged = checkpointed(self.judge(located))
+        key = "struct(doc_id, start, length(candidate) AS length, left(candidate, 3) AS hint) AS key"
+        judged = checkpointed(self.judge(candidates(docs, path).selectExpr("*", key)))
         return judged.where(f"probability >= {threshold}").select("key.*", "probability")
 
     def judge(self, findings: DataFrame) -> DataFrame:
