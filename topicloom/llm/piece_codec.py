@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole corpora.
 
 Texts are cut into words that no piece spans, and each distinct word of the corpus goes through the lattice once. A
-bounded table of the commonest words is then broadcast. All other words reach their documents through a join, for which
-the texts travel compressed.
+bounded table of the commonest words is then broadcast, keyed by 64-bit hash. All other words reach their documents
+through a join, for which the texts travel compressed.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -19,49 +20,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.documents import unwrapped
-from topicloom.llm.piece_lattice import segment_words
+from topicloom.llm.piece_lattice import MAX_WORD_CHARS, segment_words
 from topicloom.llm.piece_model import PieceModel
-from topicloom.llm.texts import chunk_slices, chunked
+from topicloom.llm.texts import Texts, chunk_slices, chunked
 from topicloom.llm.word_counts import commonest, tallied
 from topicloom.operators.batches import sliced
 from topicloom.operators.skew import join_counted, use_all_cores
 from topicloom.session import checkpointed, task_count
 
 COMMON_WORDS = 500_000
-MAX_LATTICE_BYTES = 256
 
 _MAX_COMMON_BYTES = 32
-_WORDS_PER_TASK = 25_000
-_LOOKUP_BYTES = 4 << 20
+_IDS = pa.list_(pa.int32())
 
 
-def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS, verify: bool = False) -> DataFrame:
     """Replace ``text`` by its ``ids``, which equal those of the SentencePiece library, without start or end marks.
 
     Every row is encoded, whatever its other columns hold, and repeated rows stay repeated. A column named ``ids`` is
     replaced. A null text gives null and an empty one no ids. Invalid UTF-8 is read as U+FFFD, and a space mark as a
-    space. Texts of any length are encoded whole: a word above ``MAX_LATTICE_BYTES`` goes to the library instead of the
+    space. Texts of any length are encoded whole: a word of over 255 bytes goes to the library instead of the
     lattice. ``common_words`` bounds the broadcast and doesn't affect the result.
+
+    With ``verify``, the ids are also decoded where they are made, and ``round_trip`` tells whether the text came back.
     """
     others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "text"]
     rows = use_all_cores(docs).selectExpr("struct(*) AS row", "make_valid_utf8(string(text)) AS text")
     rows = rows.select(F.xxhash64("row.doc_id", "text").alias("key"), "text", F.struct(*others).alias("row"))
 
     lexicon = _lexicon(rows.select("text"), model)
-    short = lexicon.where(f"octet_length(word) <= {_MAX_COMMON_BYTES}")
-    head = commonest(short, common_words).select("word", "ids").toArrow()
-    common = docs.sparkSession.sparkContext.broadcast(pa.record_batch({name: head[name].combine_chunks() for name in head.column_names}))
-    rare = rows.select("key", "text").mapInArrow(partial(_rare_words, model, common), "key long, place int, word string")
+    head = commonest(lexicon.where(f"octet_length(word) <= {_MAX_COMMON_BYTES}"), common_words).drop("count").toArrow()
+    words, ids = (column.combine_chunks() for column in head.columns)
+    common = docs.sparkSession.sparkContext.broadcast((_hashes(words), ids.cast(_IDS)))
+    rare = rows.select("key", "text").mapInArrow(
+        partial(_rare_words, model, common), "key long, place int, word string"
+    )
     listed = F.expr("transform(sort_array(collect_set(struct(place, ids))), found -> found.ids) AS rare")
     spelled = join_counted(rare, lexicon, "word", "inner", ["key", "place"])
     supplements = checkpointed(spelled.repartition("key").groupBy("key").agg(listed))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        return _assemble(model, common, batches)
+        return _assemble(model, common, verify, batches)
 
     packed = rows.withColumn("text", F.arrow_udf(_compress, "binary")("text"))
-    return unwrapped(packed.join(supplements, "key", "left").withColumn("ids", assemble("text", "rare")), "ids")
+    encoded = packed.join(supplements, "key", "left").select("row", assemble("text", "rare").alias("encoded"))
+    return unwrapped(encoded.select("row", "encoded.*"), *(("ids", "round_trip") if verify else ("ids",)))
 
 
 def decoded(ids: Column | str, model: PieceModel) -> Column:
@@ -75,8 +79,9 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
 
 def _lexicon(texts: DataFrame, model: PieceModel) -> DataFrame:
     tallies = texts.mapInArrow(partial(_count_words, model), "word string, count long")
-    words = checkpointed(tallies.groupBy("word").agg(F.sum("count").alias("count")))
-    tasks = max(words.count() // _WORDS_PER_TASK, task_count(texts.sparkSession))
+    words = tallies.groupBy("word").agg(F.sum("count").alias("count"))
+    # A word has dozens of edges, so the lattice takes more tasks than other steps if it is not to spill.
+    tasks = 4 * task_count(texts.sparkSession)
     return checkpointed(segment_words(words.repartition(tasks, "word"), model))
 
 
@@ -86,21 +91,27 @@ def _count_words(model: PieceModel, batches: Iterable[pa.RecordBatch]) -> Iterat
 
 
 def _fits_lattice(words: pa.Array) -> np.ndarray:
-    return np.asarray(pc.binary_length(words)) <= MAX_LATTICE_BYTES
+    return np.asarray(pc.binary_length(words)) <= MAX_WORD_CHARS
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    texts = Texts.of(words)
+    return texts.span_hashes(texts.offsets[:-1], texts.offsets[1:])
 
 
-def _look_up(words: pa.Array, common: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _look_up(words: pa.Array, common: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's row among the common ones, and the positions of the rare and of the overlong words."""
-    entries = np.array(pc.index_in(words, common["word"]).fill_null(-1))
+    entries = common.get_indexer(_hashes(words))
     missing = np.flatnonzero(entries < 0)
     fits = _fits_lattice(words.take(missing))
     return entries, missing[fits], missing[~fits]
 
 
 def _rare_words(model: PieceModel, common: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunked(batches, _LOOKUP_BYTES):
+    index = pd.Index(common.value[0])
+    for batch in chunked(batches):
         words = model.words(batch["text"])
-        _, rare, _ = _look_up(words.values, common.value)
+        _, rare, _ = _look_up(words.values, index)
         docs = np.searchsorted(words.offsets, rare, "right") - 1
         places = np.int32(np.arange(len(rare)) - np.searchsorted(docs, docs))
         yield pa.record_batch({"key": batch["key"].take(docs), "place": places, "word": words.values.take(rare)})
@@ -113,16 +124,20 @@ def _compress(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([None if text is None else compress(text) for text in values], pa.binary())
 
 
-def _assemble(model: PieceModel, common: Broadcast, batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    decompress = zstandard.ZstdDecompressor().decompress
+def _assemble(
+    model: PieceModel, common: Broadcast, verify: bool, batches: Iterator[tuple[pa.Array, pa.Array]]
+) -> Iterator[pa.Array]:
+    decompress, index, common_ids = zstandard.ZstdDecompressor().decompress, pd.Index(common.value[0]), common.value[1]
     for packed, supplements in batches:
-        for rows in chunk_slices(packed, _LOOKUP_BYTES // 2):
+        for rows in chunk_slices(packed):
             texts = pa.array([value and decompress(value) for value in packed[rows].to_pylist()], pa.binary())
             words = model.words(texts.view(pa.string()))
-            entries, rare, overlong = _look_up(words.values, common.value)
-            entries[np.concatenate([rare, overlong])] = len(common.value) + np.arange(len(rare) + len(overlong))
-            sources = [common.value["ids"], supplements[rows].flatten()]
+            entries, rare, overlong = _look_up(words.values, index)
+            entries[np.concatenate([rare, overlong])] = len(index) + np.arange(len(rare) + len(overlong))
+            sources = [common_ids, supplements[rows].flatten().cast(_IDS)]
             if overlong.size:
                 sources.append(model.encode_alone(words.values.take(overlong)))
-            ids = pa.concat_arrays([source.cast(pa.list_(pa.int32())) for source in sources]).take(entries)
-            yield pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values, mask=texts.is_null())
+            ids = pa.concat_arrays(sources).take(entries)
+            ids = pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values, mask=texts.is_null())
+            restored = pc.equal(model.decode(ids), texts).fill_null(True) if verify else pa.nulls(len(ids), pa.bool_())
+            yield pa.StructArray.from_arrays([ids, restored], ["ids", "round_trip"])

@@ -1,9 +1,13 @@
 """Segmenting words with a relational lattice: substrings joined to pieces, grouped by word, folded by Viterbi.
 
-For a unigram model the best path is the one with the highest sum of weights. The scores of a merge model are only an
-order, and adding them up would give ids that no model trained with this tokenizer has seen. There the path is decided
-by its transitions instead: two pieces may follow each other unless some piece across their border would have been
-merged first. Exactly one path to each position obeys that, and it is the one that the merges lead to.
+The forward fold takes a word's edges by their end and accepts each that beats the best edge so far into that position.
+The backward fold follows those best edges from the end of the word.
+
+For a unigram model, better means a higher sum of weights. The scores of a merge (BPE) model are only an order, and
+adding them up would give ids that no model trained with this tokenizer has seen. There an edge beats the best so far if
+merging would absorb that one into it, which gives exactly the ids of the merges.
+
+Higher-order functions are interpreted, so an edge is packed into one number, whose order is the order of the fold.
 """
 
 from __future__ import annotations
@@ -14,41 +18,70 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.piece_model import PieceModel
 
-# A rival is merged if its two halves are parts of their own at the same time and its rank comes before either half is
-# merged otherwise. Of merges with equal rank the leftmost comes first.
-_RIVAL_WINS = """rival.start < edge.start AND rival.stop > edge.start
-    AND rival.rank < coalesce(get(best[edge.start].tails, edge.start - rival.start - 1), -1)
-    AND rival.rank <= edge.heads[rival.stop - edge.start - 1]
-    AND forall(slice(best[edge.start].tails, 1, edge.start - rival.start - 1),
-               made -> made <= edge.heads[rival.stop - edge.start - 1])
-    AND forall(slice(edge.heads, 1, rival.stop - edge.start - 1),
-               made -> made < best[edge.start].tails[edge.start - rival.start - 1])"""
+MAX_WORD_CHARS = 255
 
-# Edges are sorted by their end, so the rivals of an edge lie between it and the edge that it would follow.
-_IMPROVES = f"""(size(best) = edge.stop OR best[edge.start].score + edge.weight > best[edge.stop].score)
-    AND NOT exists(slice(edges, best[edge.start].at + 2, at - best[edge.start].at - 1), rival -> {_RIVAL_WINS})"""
+# The lowest bit and the width of each field of an edge. A character without a piece has the id 0.
+_FIELDS = {"stop": (54, 8), "rank": (34, 20), "span": (27, 7), "split": (20, 7), "id": (0, 20)}
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of each distinct, non-empty ``word``. Nothing is shuffled if the words are partitioned by it."""
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
-    starts = words.selectExpr("*", "explode(sequence(0, length(word) - 1)) AS start")
-    spans = starts.selectExpr("*", f"explode(sequence(start + 1, least(start + {longest}, length(word)))) AS stop")
-    substrings = spans.withColumn("piece", F.expr("substring(word, start + 1, stop - start)"))
+    # Grouping by a rising number first lets the aggregate's sort find the edges already in order.
+    numbered = words.selectExpr("monotonically_increasing_id() AS number", "*", "length(word) AS chars")
+    starts = numbered.selectExpr("*", "explode(sequence(0, chars - 1)) AS start")
+    rests = starts.withColumn("rest", F.expr(f"substring(word, start + 1, {longest})"))
+    spans = rests.selectExpr("*", f"explode(sequence(1, least({longest}, chars - start))) AS span")
+    pieces = words.sparkSession.createDataFrame(model.pieces).withColumn("id", F.col("id") + 1)
     # The piece table is as large as the model file, whatever the corpus.
-    pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
-    edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR stop = start + 1")
-    edge = "struct(stop, start, id, coalesce(weight, 0D) AS weight, rank, heads, tails)"
-    lattices = edges.groupBy(*words.columns).agg(F.expr(f"sort_array(collect_list({edge})) AS edges"))
-    return lattices.selectExpr(*words.columns, f"{_viterbi(model.first_byte_id)} AS ids")
-
-
-def _viterbi(first_byte_id: int) -> str:
-    """The fold keeps, per position, the best path that ends there: its score, last edge and ids."""
-    byte_ids = f"""transform(regexp_extract_all(hex(substring(word, edge.stop, 1)), '..', 0),
-        digits -> {first_byte_id} + int(conv(digits, 16, 10)))"""
-    path = f"""named_struct('score', best[edge.start].score + edge.weight, 'at', at, 'tails', edge.tails,
-        'ids', concat(best[edge.start].ids, if(edge.id IS NULL, {byte_ids}, array(edge.id))))"""
-    step = f"if({_IMPROVES}, concat(slice(best, 1, edge.stop), array({path})), best)".replace("edge.", "edges[at].")
-    origin = "named_struct('score', 0D, 'at', -1, 'tails', CAST(NULL AS array<int>), 'ids', CAST(array() AS array<int>))"
-    return f"aggregate(sequence(0, size(edges) - 1), array({origin}), (best, at) -> {step}, best -> best[size(best) - 1].ids)"
+    found = spans.withColumn("piece", F.expr("left(rest, span)")).join(F.broadcast(pieces), "piece", "left")
+    edges = found.where("id IS NOT NULL OR span = 1").withColumn("stop", F.expr("start + span"))
+    edge = " | ".join(f"shiftleft(bigint(coalesce({name}, 0)), {shift})" for name, (shift, _) in _FIELDS.items())
+    listed = edge if model.merges else f"struct({edge} AS edge, coalesce(weight, 0D) AS weight)"
+    lattices = edges.groupBy("number", *words.columns).agg(F.expr(f"sort_array(collect_list({listed})) AS edges"))
+    forward = _forward_by_merges() if model.merges else _forward_by_weights()
+    return lattices.selectExpr(*words.columns, f"{_ids(_backward(forward), model.first_byte_id)} AS ids")
+
+
+def _field(edge: str, name: str) -> str:
+    shift, bits = _FIELDS[name]
+    return f"shiftright({edge}, {shift})" if name == "stop" else f"(shiftright({edge}, {shift}) & {(1 << bits) - 1})"
+
+
+def _start(edge: str) -> str:
+    return f"({_field(edge, 'stop')} - {_field(edge, 'span')})"
+
+
+def _forward_by_merges() -> str:
+    """The accepted edges, latest first.
+
+    A piece is made of its first ``split`` characters and the rest. It is accepted if the rest is the best edge so far,
+    and if the first part was the best edge into its own end at the time that the piece's rank came up.
+    """
+    split, rest = _field("edge", "split"), _field("best[0]", "span")
+    at_that_time = f"(edge - shiftleft({rest}, {_FIELDS['stop'][0]})) | {(1 << _FIELDS['rank'][0]) - 1}"
+    first_part = f"transform(array({at_that_time}), latest -> filter(best, earlier -> earlier <= latest)[0])[0]"
+    absorbs = f"{split} + {rest} = {_field('edge', 'span')} AND {split} = {_field(first_part, 'span')}"
+    step = f"if({split} = 0 OR ({absorbs}), concat(array(edge), best), best)"
+    return f"aggregate(edges, CAST(array() AS array<long>), (best, edge) -> {step})"
+
+
+def _forward_by_weights() -> str:
+    """The best edge into each position, latest first."""
+    stop, score = f"int({_field('next.edge', 'stop')})", f"best[{_start('next.edge')}].score + next.weight"
+    extended = f"concat(slice(best, 1, {stop}), array(struct(next.edge, {score} AS score)))"
+    step = f"if(size(best) = {stop} OR {score} > best[{stop}].score, {extended}, best)"
+    origin = "array(struct(0L AS edge, 0D AS score))"
+    return f"aggregate(edges, {origin}, (best, next) -> {step}, best -> reverse(slice(best.edge, 2, size(best))))"
+
+
+def _backward(accepted: str) -> str:
+    step = f"if(size(path) = 0 OR {_field('edge', 'stop')} = {_start('path[0]')}, concat(array(edge), path), path)"
+    return f"aggregate({accepted}, CAST(array() AS array<long>), (path, edge) -> {step})"
+
+
+def _ids(path: str, first_byte_id: int) -> str:
+    digits = f"regexp_extract_all(hex(substring(word, int({_field('edge', 'stop')}), 1)), '..', 0)"
+    spelled = f"transform({digits}, byte -> {first_byte_id} + int(conv(byte, 16, 10)))"
+    piece = _field("edge", "id")
+    return f"flatten(transform({path}, edge -> if({piece} = 0, {spelled}, array(int({piece}) - 1))))"

@@ -16,7 +16,6 @@ from topicloom.llm.arrays import flat_lists
 from topicloom.llm.texts import Texts
 
 SPACE_MARK = "▁"
-NEVER = 2**31 - 1
 
 _Type = ModelProto.SentencePiece
 
@@ -25,12 +24,12 @@ _Type = ModelProto.SentencePiece
 class PieceModel:
     """What encoding and decoding need of a model. Space marks are plain spaces here.
 
-    ``pieces`` has the ``piece``, ``id`` and ``weight`` of all that may appear in a text. For a merge model the weight
-    is zero, ``rank`` tells how early the piece is merged, and ``heads[n - 1]`` and ``tails[n - 1]`` tell when its first
-    or last ``n`` characters stop being a part of their own while it is built: -1 if they never are one.
+    ``pieces`` has the ``piece``, ``id`` and ``weight`` of all that may appear in a text. If the model ``merges``,
+    ``rank`` tells how early the piece is made, and ``split`` after how many characters its two parts meet.
     """
 
     pieces: pa.Table
+    merges: bool
     surfaces: pa.Array
     opens_with_space: np.ndarray
     first_byte_id: int
@@ -59,7 +58,8 @@ class PieceModel:
     def decode(self, column: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids. Control ids give nothing, and so do null ids and those out of range."""
         ids, offsets = flat_lists(column)
-        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, len(self.surfaces) - 1).astype(np.int32)
+        blank = len(self.surfaces) - 1
+        ids = np.where((ids >= 0) & (ids < blank), ids, blank).astype(np.int32, copy=False)
         joined = Texts.of(self.surfaces.take(ids))
         texts = Texts(joined.data, joined.offsets[offsets]).to_arrow()
         if self.adds_space and ids.size:
@@ -73,20 +73,21 @@ def load_piece_model(path: str) -> PieceModel:
     proto = ModelProto.FromString(Path(path).read_bytes())
     trainer, normaliser = proto.trainer_spec, proto.normalizer_spec
     alters_text = normaliser.precompiled_charsmap or normaliser.remove_extra_whitespaces or not trainer.byte_fallback
-    has_own_rules = trainer.treat_whitespace_as_suffix or any(entry.type == _Type.USER_DEFINED for entry in proto.pieces)
+    has_own_rules = trainer.treat_whitespace_as_suffix or any(
+        entry.type == _Type.USER_DEFINED for entry in proto.pieces
+    )
     if alters_text or has_own_rules or trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
-        raise ValueError(f"{path} must be a lossless unigram or BPE model with byte fallback and no symbols of its own.")
+        raise ValueError(
+            f"{path} must be a lossless unigram or BPE model with byte fallback and no symbols of its own."
+        )
 
     spelled = [entry.piece.replace(SPACE_MARK, " ") if entry.type == _Type.NORMAL else "" for entry in proto.pieces]
     ids = {piece: number for number, piece in enumerate(spelled) if piece}
     scores = np.array([proto.pieces[number].score for number in ids.values()])
-    if trainer.model_type == TrainerSpec.BPE:
-        ranks = dict(zip(ids, np.unique(-scores, return_inverse=True)[1].tolist()))
-        rows = [(piece, ids[piece], 0.0, ranks[piece], *ends) for piece in ids if (ends := _part_ends(piece, ranks))]
-    else:
-        rows = [(piece, ids[piece], score, 0, [], []) for piece, score in zip(ids, scores)]
-    types = (pa.string(), pa.int32(), pa.float64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()))
-    pieces = pa.table(list(map(pa.array, zip(*rows), types)), ["piece", "id", "weight", "rank", "heads", "tails"])
+    merges, order = trainer.model_type == TrainerSpec.BPE, np.unique(-scores, return_inverse=True)[1].tolist()
+    ranks = {piece: place + 1 if len(piece) > 1 else 0 for piece, place in zip(ids, order)}
+    columns = {"piece": list(ids), "id": list(ids.values()), "weight": scores, "rank": list(ranks.values())}
+    pieces = pa.table({**columns, "split": [_last_merge(piece, ranks) if merges else 0 for piece in ids]}).drop_null()
 
     cuts_between = np.ones((256, 256), bool)
     cuts_between[:, 0x80:0xC0] = False
@@ -100,6 +101,7 @@ def load_piece_model(path: str) -> PieceModel:
     adds_space, normaliser.add_dummy_prefix = normaliser.add_dummy_prefix, False
     return PieceModel(
         pieces,
+        merges,
         pa.array(surfaces),
         opens_with_space,
         first_byte_id,
@@ -109,15 +111,13 @@ def load_piece_model(path: str) -> PieceModel:
     )
 
 
-def _part_ends(piece: str, ranks: dict[str, int]) -> tuple[list[int], list[int]] | None:
-    """Replay the merges that build a piece and return its heads and tails, or nothing if they don't lead to it."""
-    parts, heads, tails = list(piece), [-1] * len(piece), [-1] * len(piece)
+def _last_merge(piece: str, ranks: dict[str, int]) -> int | None:
+    """Replay the merges inside a piece and return where the last one joins it, or nothing if they don't lead to it."""
+    parts, split, reached = list(piece), 0, 0
     while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
         rank, at = min(merges)
-        if at == 0:
-            heads[len(parts[0]) - 1] = rank
-        if at == len(parts) - 2:
-            tails[len(parts[-1]) - 1] = rank
+        if rank < reached:
+            raise ValueError(f"In {piece!r} a merge ranks before one that it builds on, which training never gives.")
+        split, reached = len(parts[at]), rank
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    heads[-1] = tails[-1] = NEVER
-    return (heads, tails) if len(parts) == 1 else None
+    return split if len(parts) == 1 else None

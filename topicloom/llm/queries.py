@@ -13,7 +13,7 @@ from topicloom.llm.line_dedup import dedup_lines
 from topicloom.llm.masked_lm import fit_masked_model
 from topicloom.llm.mixing import MixTarget, mix_sources
 from topicloom.llm.nearest_neighbours import nearest_neighbours
-from topicloom.llm.piece_codec import decoded, encode
+from topicloom.llm.piece_codec import encode
 from topicloom.llm.piece_model import PieceModel, load_piece_model
 from topicloom.llm.quality import QualityModel, fit_quality
 from topicloom.llm.suffix_dedup import remove_repeats
@@ -64,14 +64,9 @@ def approximate_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them restores its text."""
-    model = piece_model()
-    docs = read_corpus_table(spark, data_dir, "documents").selectExpr(
-        "doc_id", "text", "xxhash64(string(text)) original"
-    )
-    restored = F.xxhash64(decoded("ids", model)) == F.col("original")
-    return encode(docs, model).select(
-        "doc_id", F.array_size("ids").alias("n_tokens"), "ids", restored.alias("round_trip")
-    )
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode(docs, piece_model(), verify=True)
+    return encoded.selectExpr("doc_id", "array_size(ids) AS n_tokens", "ids", "round_trip")
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
