@@ -46,7 +46,7 @@ def free_topic_centrality(
     """
     members = _list_members(completions, min_size=2)
     strength = F.expr("sum(weight * (size - 1)) AS strength")
-    lists_key = F.expr("bit_xor(xxhash64(list_id)) AS lists_key")
+    lists_key = F.expr("struct(bit_xor(xxhash64(list_id)), bit_xor(xxhash64(list_id, 1))) AS lists_key")
     topics = checkpointed(members.groupBy("free_topic").agg(strength, lists_key))
     total, size = topics.selectExpr("count(*)", f"sum(octet_length(free_topic) + {_BYTES_PER_SCORE})").first()
     join_members = _member_join(members, (size or 0) <= max_broadcast_bytes)
@@ -80,20 +80,22 @@ def _neighbour_counts(
 ) -> DataFrame:
     """Each topic's neighbours are the union of its lists, which is taken over bitmaps, 64 topics to a word.
 
-    Topics are numbered by strength, and side by side if their lists are the same, so the usual neighbours share words.
+    Topics are numbered by strength, so the usual neighbours share words. Topics of exactly the same lists get adjacent
+    numbers and take their union once, so a long answer whose topics appear nowhere else costs little.
     """
     in_order = topics.orderBy(F.desc("strength"), "lists_key")
     numbers = checkpointed(in_order.select("free_topic", F.monotonically_increasing_id().alias("number")))
-    numbered = join_members(numbers).select("list_id", "free_topic", "number")
     bits = F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits")
-    bitmaps = numbered.groupBy("list_id", F.expr("number div 64 AS word")).agg(bits)
-    return (
-        salted_join(numbered, bitmaps, "list_id", "inner", ["number"], hot=members)
-        .groupBy("free_topic", "word")
+    bitmaps = join_members(numbers).groupBy("list_id", F.expr("number div 64 AS word")).agg(bits)
+    twins = join_members(topics.groupBy("lists_key").agg(F.expr("min(free_topic) AS free_topic")))
+    counts = (
+        salted_join(twins, bitmaps, "list_id", "inner", ["free_topic"], hot=members)
+        .groupBy("lists_key", "word")
         .agg(F.expr("bit_or(bits) AS bits"))
-        .groupBy("free_topic")
+        .groupBy("lists_key")
         .agg(F.expr("sum(bit_count(bits)) - 1 AS neighbours"))
     )
+    return salted_join(topics, counts, "lists_key", "inner", ["free_topic"]).select("free_topic", "neighbours")
 
 
 def attach_to_taxonomy(completions: DataFrame, topics: DataFrame) -> DataFrame:
