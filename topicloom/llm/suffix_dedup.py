@@ -26,7 +26,7 @@ from topicloom.llm.arrays import GOLDEN, flat_lists, offsets_of, run_offsets, su
 from topicloom.llm.documents import one_per_id, texts_of
 from topicloom.llm.suffix_sort import sort_suffixes
 from topicloom.llm.texts import Texts, chunked, eight_byte_reads
-from topicloom.llm.tiles import map_groups
+from topicloom.llm.tiles import map_groups, split_by_size
 from topicloom.operators.skew import hot_keys, join_counted, salted_join, use_all_cores
 from topicloom.session import checkpointed
 
@@ -92,12 +92,11 @@ def _covered(excerpts: DataFrame, length: int, width: int, bucket_rows: int) ->
     """
     sort = partial(_repeated_windows, length=length, rows=bucket_rows)
     schema = "digest binary, low int, high int"
-    crowded = checkpointed(excerpts.groupBy("bucket").count().where(f"count > {bucket_rows}"))
-    if width == 1 or crowded.count() == 0:
+    calm, crowded = split_by_size(excerpts, "bucket", bucket_rows, spread_by="digest")
+    if width == 1 or crowded.isEmpty():
         return checkpointed(map_groups(excerpts, ["bucket"], sort, schema))
     width = -(-width // _SPLIT)
-    calm = join_counted(excerpts, crowded, "bucket", "left_anti", ["digest"])
-    parts = checkpointed(_split(join_counted(excerpts, crowded, "bucket", "left_semi", ["digest"]), length, width))
+    parts = checkpointed(_split(crowded, length, width))
     distinct = parts.groupBy("digest", "bucket", "lead", "bytes").agg(F.sum("copies").alias("copies"))
     inner = _covered(checkpointed(distinct), length, width, bucket_rows)
     lifted = salted_join(parts.select("digest", "whole", "skipped"), inner, "digest", "inner", ["whole"])

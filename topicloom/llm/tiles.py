@@ -85,17 +85,19 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Work, schema: str) ->
     return rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
-def split_by_size(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``group`` has at most ``limit`` of them, and the others."""
-    crowded = checkpointed(rows.groupBy("group").count().where(f"count > {limit}"))
-    marked = _with_group(rows, crowded, "64")
+def split_by_size(rows: DataFrame, key: str, limit: int, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` has at most ``limit`` of them, and the others. Few crowded keys cost no shuffle."""
+    crowded = checkpointed(rows.groupBy(key).count().where(f"count > {limit}"))
+    marked = _with_group(rows, crowded, "64", key, spread_by)
     return marked.where("count IS NULL").drop("count"), marked.where("count IS NOT NULL").drop("count")
 
 
-def _with_group(rows: DataFrame, groups: DataFrame, row_bytes: str) -> DataFrame:
+def _with_group(
+    rows: DataFrame, groups: DataFrame, row_bytes: str, key: str = "group", spread_by: str = "id"
+) -> DataFrame:
     if (groups.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= _MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(groups), "group", "left")
-    return join_counted(rows, groups, "group", "left", ["id"])
+        return rows.join(F.broadcast(groups), key, "left")
+    return join_counted(rows, groups, key, "left", [spread_by])
 
 
 def _own_part(role: str, part: str) -> str:
