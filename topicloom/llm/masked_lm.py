@@ -27,7 +27,7 @@ from topicloom.llm.descent import Descent
 from topicloom.llm.documents import one_per_id, texts_of
 from topicloom.llm.texts import Texts, chunked
 from topicloom.llm.window_network import WindowNetwork
-from topicloom.llm.word_counts import commonest, tallied
+from topicloom.llm.word_counts import among_commonest, tallied
 from topicloom.operators.skew import salted_join, use_all_cores
 from topicloom.session import checkpointed
 
@@ -84,7 +84,8 @@ def fit_masked_model(
     texts = use_all_cores(docs.selectExpr("string(text) AS text"))
     tallies = texts.mapInArrow(_count_tokens, "word long, count long")
     counts = checkpointed(tallies.groupBy("word").agg(F.sum("count").alias("count")))
-    table = commonest(counts, common_tokens).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    head = counts.where(among_commonest(counts, common_tokens))
+    table = head.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     hashes, uses = np.asarray(table["word"]), np.asarray(table["count"])
     rare_total = (counts.selectExpr("sum(count)").first()[0] or 0) - int(uses.sum())
 

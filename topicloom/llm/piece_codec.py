@@ -23,7 +23,7 @@ from topicloom.llm.documents import unwrapped
 from topicloom.llm.piece_lattice import MAX_WORD_CHARS, segment_words
 from topicloom.llm.piece_model import PieceModel
 from topicloom.llm.texts import Texts, chunk_slices, chunked
-from topicloom.llm.word_counts import commonest, tallied
+from topicloom.llm.word_counts import among_commonest, tallied
 from topicloom.operators.batches import sliced
 from topicloom.operators.skew import join_counted, use_all_cores
 from topicloom.session import checkpointed, task_count
@@ -49,15 +49,11 @@ def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS,
     rows = rows.select(F.xxhash64("row.doc_id", "text").alias("key"), "text", F.struct(*others).alias("row"))
 
     lexicon = _lexicon(rows.select("text"), model)
-    head = commonest(lexicon.where(f"octet_length(word) <= {_MAX_COMMON_BYTES}"), common_words).drop("count").toArrow()
-    words, ids = (column.combine_chunks() for column in head.columns)
+    is_short = F.octet_length("word") <= _MAX_COMMON_BYTES
+    is_common = is_short & among_commonest(lexicon.where(is_short), common_words)
+    words, ids = (column.combine_chunks() for column in lexicon.where(is_common).drop("count").toArrow().columns)
     common = docs.sparkSession.sparkContext.broadcast((_hashes(words), ids.cast(_IDS)))
-    rare = rows.select("key", "text").mapInArrow(
-        partial(_rare_words, model, common), "key long, place int, word string"
-    )
-    listed = F.expr("transform(sort_array(collect_set(struct(place, ids))), found -> found.ids) AS rare")
-    spelled = join_counted(rare, lexicon, "word", "inner", ["key", "place"])
-    supplements = checkpointed(spelled.repartition("key").groupBy("key").agg(listed))
+    supplements = _supplements(rows.select("key", "text"), lexicon.where(~is_common), model, common)
 
     @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -85,6 +81,14 @@ def _lexicon(texts: DataFrame, model: PieceModel) -> DataFrame:
     return checkpointed(segment_words(words.repartition(tasks, "word"), model))
 
 
+def _supplements(texts: DataFrame, rare_lexicon: DataFrame, model: PieceModel, common: Broadcast) -> DataFrame:
+    """Per ``key``, the ids of each of its text's ``rare`` words, in order."""
+    uses = texts.mapInArrow(partial(_rare_words, model, common), "key long, place int, word string")
+    spelled = join_counted(uses, rare_lexicon, "word", "inner", ["key", "place"])
+    listed = F.expr("transform(sort_array(collect_set(struct(place, ids))), found -> found.ids) AS rare")
+    return checkpointed(spelled.repartition("key").groupBy("key").agg(listed))
+
+
 def _count_words(model: PieceModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tallies = tallied(model.words(batch["text"]).values for batch in chunked(batches))
     return (tally.filter(_fits_lattice(tally["word"])) for tally in tallies)

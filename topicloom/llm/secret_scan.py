@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.documents import one_per_id
 from topicloom.llm.forest import Forest, grow_forest
-from topicloom.llm.word_counts import commonest
+from topicloom.llm.word_counts import among_commonest
 from topicloom.session import checkpointed
 
 DICTIONARY_WORDS = 50_000
@@ -85,7 +85,8 @@ def corpus_words(docs: DataFrame, limit: int = DICTIONARY_WORDS) -> DataFrame:
     """A dictionary from the corpus: up to ``limit`` of its commonest repeated words of four to twelve letters."""
     words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r" ([a-z]{4,12}+)(?![\w+/-])"))
     counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
-    return commonest(checkpointed(counts.where("count > 1")), limit).select("word")
+    repeated = checkpointed(counts.where("count > 1"))
+    return repeated.where(among_commonest(repeated, limit)).select("word")
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:

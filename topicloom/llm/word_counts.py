@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.arrays import gathered
@@ -19,13 +19,13 @@ def tallied(arrays: Iterable[pa.Array]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pa.chunked_array(words).value_counts().flatten(), ["word", "count"])
 
 
-def commonest(counts: DataFrame, limit: int) -> DataFrame:
-    """The rows above the lowest ``count`` that leaves at most ``limit`` of them.
+def among_commonest(counts: DataFrame, limit: int) -> Column:
+    """The test for a ``count`` above the lowest that leaves at most ``limit`` of the rows.
 
     Only the different counts are ranked, and n words can't make more than sqrt(2n) of those.
     """
     reached = 0
     for count, words in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
         if (reached := reached + words) > limit:
-            return counts.where(f"count > {count}")
-    return counts
+            return F.col("count") > count
+    return F.lit(True)
