@@ -1,4 +1,4 @@
-"""The corpus pipeline stage by stage, and every corpus query on empty and on all-null tables."""
+"""The corpus pipeline stage by stage, and every corpus query on empty tables."""
 
 import random
 
@@ -39,6 +39,14 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_copes_with_a_table_of_nulls(spark, empty_dir, name, stage):
+    schema = queries.read_corpus_table(spark, empty_dir, "documents").schema
+    docs = spark.createDataFrame([(1, None, None, None, None)], schema)
+    drops_blanks = stage in (corpus_pipeline.filter_quality, corpus_pipeline.balance_sources)
+    assert [set(row) for row in stage(spark, docs, empty_dir).collect()] == ([] if drops_blanks else [{1, None}])
+
+
 def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path, folder):
     rng = random.Random(12)
     clean = ["\n".join(prose(rng, rng.randint(30, 60)) for _ in range(4)) for _ in range(300)]

@@ -8,6 +8,7 @@ from itertools import compress, groupby
 import numpy as np
 import pytest
 
+from tests.doubles import losing_first_attempts
 from tests.llm.corpora import DOCS, ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.results import rows_of
 from topicloom.llm import queries
@@ -60,6 +61,11 @@ def test_a_repeated_row_is_one_document_and_a_cut_character_is_marked(spark):
     assert rows_of(found, "doc_id", "text") == [(1, "only here, twice"), (2, "�"), (3, "�")]
 
 
+def test_tasks_that_die_after_their_work_do_not_make_a_text_repeat_itself(spark, texts):
+    found = remove_repeats(losing_first_attempts(spark.createDataFrame(list(enumerate(texts[:90])), DOCS)))
+    assert found.drop("text").toArrow().sort_by("doc_id").to_pylist() == list(every_window(texts[:90], 400))
+
+
 def test_the_query_digests_the_sample(spark, sample_dir):
     ids, texts = zip(*rows_of(queries.read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"))
     assert rows_of(queries.repeated_byte_removal(spark, sample_dir)) == [
