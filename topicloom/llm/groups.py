@@ -21,11 +21,11 @@ def group_roots(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataF
     Each task first turns its own edges into stars, which spares the shuffling steps most of their work.
     """
 
-    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_stars(pa.concat_batches(held)) for held in gathered(batches, edges_per_task))
 
     edges = checkpointed(edges.toDF("node", "root").where("node != root").distinct())
-    return component_roots(edges.coalesce(edges.count() // edges_per_task + 1).mapInArrow(contract, edges.schema))
+    return component_roots(edges.coalesce(edges.count() // edges_per_task + 1).mapInArrow(to_stars, edges.schema))
 
 
 def unite(labels: np.ndarray, members: np.ndarray | list[int]) -> None:
