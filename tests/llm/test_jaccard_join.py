@@ -18,8 +18,8 @@ from topicloom.llm.set_trie import SetTrie
 def all_pairs(texts, words, percent):
     split = [(text or "").encode().lower().split() for text in texts]
     sets = [{tuple(w[at : at + words]) for at in range(max(len(w) - words + 1, bool(w)))} for w in split]
-    pairs = combinations(enumerate(sets), 2)
-    links = [(a, b) for (a, x), (b, y) in pairs if x and 100 * len(x & y) >= percent * len(x | y)]
+    pairs = ((a, b, len(x & y), len(x) + len(y)) for (a, x), (b, y) in combinations(enumerate(sets), 2))
+    links = [(a, b) for a, b, common, total in pairs if common and 100 * common >= percent * (total - common)]
     least = least_reachable(range(len(texts)), links)
     return [(doc, len(sets[doc]), least[doc], sum(doc in link for link in links)) for doc in range(len(texts))]
 
