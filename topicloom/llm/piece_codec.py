@@ -60,7 +60,9 @@ def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS,
         return _assemble(model, common, verify, batches)
 
     packed = rows.withColumn("text", F.arrow_udf(_compress, "binary")("text"))
-    encoded = packed.join(supplements, "key", "left").select("row", assemble("text", "rare").alias("encoded"))
+    # Were Spark to spare this shuffle, packing and assembling would share a task and double the Python workers.
+    placed = packed.repartition(task_count(docs.sparkSession), "key")
+    encoded = placed.join(supplements, "key", "left").select("row", assemble("text", "rare").alias("encoded"))
     return unwrapped(encoded.select("row", "encoded.*"), *(("ids", "round_trip") if verify else ("ids",)))
 
 
