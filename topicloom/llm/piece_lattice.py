@@ -12,7 +12,9 @@ Higher-order functions are interpreted, so an edge is packed into one number, wh
 
 from __future__ import annotations
 
-import pyarrow.compute as pc
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,20 +23,22 @@ from topicloom.llm.piece_model import PieceModel
 MAX_WORD_CHARS = 255
 
 # The lowest bit and the width of each field of an edge. A character without a piece has the id 0.
-_FIELDS = {"stop": (54, 8), "rank": (34, 20), "span": (27, 7), "split": (20, 7), "id": (0, 20)}
+_FIELDS = {"stop": (54, 8), "rank": (34, 20), "span": (27, 7), "id": (7, 20), "rest": (0, 7)}
+_HEAD_CHARS = 3
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of each distinct, non-empty ``word``. Nothing is shuffled if the words are partitioned by it."""
-    longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
+    # Both tables are as large as the model file, whatever the corpus.
+    pieces, heads = (F.broadcast(words.sparkSession.createDataFrame(table)) for table in (model.pieces, _heads(model)))
+    pieces = pieces.withColumns({"id": F.col("id") + 1, "rest": F.expr("if(split = 0, 0, length(piece) - split)")})
     # Grouping by a rising number first lets the aggregate's sort find the edges already in order.
     numbered = words.selectExpr("monotonically_increasing_id() AS number", "*", "length(word) AS chars")
-    starts = numbered.selectExpr("*", "explode(sequence(0, chars - 1)) AS start")
-    rests = starts.withColumn("rest", F.expr(f"substring(word, start + 1, {longest})"))
-    spans = rests.selectExpr("*", f"explode(sequence(1, least({longest}, chars - start))) AS span")
-    pieces = words.sparkSession.createDataFrame(model.pieces).withColumn("id", F.col("id") + 1)
-    # The piece table is as large as the model file, whatever the corpus.
-    found = spans.withColumn("piece", F.expr("left(rest, span)")).join(F.broadcast(pieces), "piece", "left")
+    starts = numbered.selectExpr("*", "posexplode(sequence(chars, 1)) AS (start, remaining)")
+    headed = starts.withColumn("head", F.expr(f"substring(word, start + 1, {_HEAD_CHARS})")).join(heads, "head", "left")
+    reach = f"least(coalesce(longest, {_HEAD_CHARS - 1}), remaining)"
+    spans = headed.selectExpr("*", f"explode(sequence(1, {reach})) AS span")
+    found = spans.withColumn("piece", F.expr("substring(word, start + 1, span)")).join(pieces, "piece", "left")
     edges = found.where("id IS NOT NULL OR span = 1").withColumn("stop", F.expr("start + span"))
     edge = " | ".join(f"shiftleft(bigint(coalesce({name}, 0)), {shift})" for name, (shift, _) in _FIELDS.items())
     listed = edge if model.merges else f"struct({edge} AS edge, coalesce(weight, 0D) AS weight)"
@@ -43,9 +47,18 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     return lattices.selectExpr(*words.columns, f"{_ids(_backward(forward), model.first_byte_id)} AS ids")
 
 
+def _heads(model: PieceModel) -> pa.Table:
+    """The ``longest`` piece that begins with each ``head``. No longer substring needs to be looked up."""
+    longest = defaultdict(int)
+    for piece in model.pieces["piece"].to_pylist():
+        longest[piece[:_HEAD_CHARS]] = max(longest[piece[:_HEAD_CHARS]], len(piece))
+    return pa.table({"head": list(longest), "longest": pa.array(longest.values(), pa.int32())})
+
+
 def _field(edge: str, name: str) -> str:
     shift, bits = _FIELDS[name]
-    return f"shiftright({edge}, {shift})" if name == "stop" else f"(shiftright({edge}, {shift}) & {(1 << bits) - 1})"
+    shifted = f"shiftright({edge}, {shift})" if shift else edge
+    return shifted if name == "stop" else f"({shifted} & {(1 << bits) - 1})"
 
 
 def _start(edge: str) -> str:
@@ -55,14 +68,14 @@ def _start(edge: str) -> str:
 def _forward_by_merges() -> str:
     """The accepted edges, latest first.
 
-    A piece is made of its first ``split`` characters and the rest. It is accepted if the rest is the best edge so far,
+    A piece is made of a first part and its last ``rest`` characters. It is accepted if those are the best edge so far,
     and if the first part was the best edge into its own end at the time that the piece's rank came up.
     """
-    split, rest = _field("edge", "split"), _field("best[0]", "span")
+    rest, span = _field("edge", "rest"), _field("edge", "span")
     at_that_time = f"(edge - shiftleft({rest}, {_FIELDS['stop'][0]})) | {(1 << _FIELDS['rank'][0]) - 1}"
-    first_part = f"transform(array({at_that_time}), latest -> filter(best, earlier -> earlier <= latest)[0])[0]"
-    absorbs = f"{split} + {rest} = {_field('edge', 'span')} AND {split} = {_field(first_part, 'span')}"
-    step = f"if({split} = 0 OR ({absorbs}), concat(array(edge), best), best)"
+    first_part = f"transform(array_repeat({at_that_time}, 1), latest -> filter(best, old -> old <= latest)[0])[0]"
+    absorbs = f"{rest} = {_field('best[0]', 'span')} AND {_field(first_part, 'span')} + {rest} = {span}"
+    step = f"if({rest} = 0 OR ({absorbs}), array_prepend(best, edge), best)"
     return f"aggregate(edges, CAST(array() AS array<long>), (best, edge) -> {step})"
 
 
@@ -76,7 +89,7 @@ def _forward_by_weights() -> str:
 
 
 def _backward(accepted: str) -> str:
-    step = f"if(size(path) = 0 OR {_field('edge', 'stop')} = {_start('path[0]')}, concat(array(edge), path), path)"
+    step = f"if(size(path) = 0 OR {_field('edge', 'stop')} = {_start('path[0]')}, array_prepend(path, edge), path)"
     return f"aggregate({accepted}, CAST(array() AS array<long>), (path, edge) -> {step})"
 
 
