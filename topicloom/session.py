@@ -52,15 +52,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor.
-
-    Nothing needs the shuffles that led to them any more, so Spark is told to free their disk space now rather than at
-    some later garbage collection.
-    """
+def plain_checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """A ``plain_checkpoint`` that frees the disk space of its shuffles now, not at some later garbage collection."""
     own_plan = rows.select("*")
-    stored = own_plan.checkpoint()
+    stored = plain_checkpoint(own_plan)
     own_plan._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
     return stored
 
