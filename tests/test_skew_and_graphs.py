@@ -4,6 +4,7 @@ import math
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -12,13 +13,15 @@ from tests.doubles import frame, scored_row
 from tests.results import assert_matches_sql, assert_rows, plan_of, rows_of, sql_of
 from topicloom.cli import named_queries
 from topicloom.operators import skew
+from topicloom.operators.cells import cells_in_reach
 from topicloom.operators.components import component_roots
+from topicloom.operators.cosine import VectorBlock
 from topicloom.operators.pairs import member_pairs
 from topicloom.operators.skew import hot_keys, salted_join
 from topicloom.operators.tiles import map_tiles
 from topicloom.reports.answers import frequent_free_topics
 from topicloom.reports.staged import label_cooccurrence
-from topicloom.reports.synonyms import topic_synonym_groups
+from topicloom.reports.synonyms import place_topics, topic_synonym_groups
 from topicloom.reports.topic_graph import attach_to_taxonomy, free_topic_centrality
 from topicloom.schemas import COMPLETIONS, SCORED_ROWS, TOPICS
 from topicloom.sources.tables import read_table
@@ -112,6 +115,41 @@ def test_synonyms_chain_across_tiles(spark, tile_rows):
     assert rows_of(groups) == [(number, 0, "0", 10) if number < 10 else (number, 10, "10", 8) for number in range(18)]
 
 
+def topics_with(spark, vectors):
+    rows = ({"topic_id": at, "topic": str(at), "topic_emb": vector} for at, vector in enumerate(vectors.tolist()))
+    return frame(spark, TOPICS, *rows)
+
+
+def all_cosines(vectors):
+    units = vectors / np.linalg.norm(np.float64(vectors), axis=1, keepdims=True)
+    return units @ units.T
+
+
+@pytest.mark.parametrize("min_cosine", [-0.5, 0, 0.5, 0.9, 0.99, 1])
+def test_no_close_pair_is_out_of_reach(min_cosine):
+    rng = np.random.default_rng(1)
+    vectors, centres = (rng.integers(-4, 4, (count, 3)) + 0.5 for count in (600, 40))
+    homes, in_reach = cells_in_reach(VectorBlock(vectors), VectorBlock(centres), min_cosine)
+    assert in_reach[:, homes][all_cosines(vectors) >= min_cosine].all()
+
+
+def test_synonym_groups_equal_those_of_all_pairs_with_a_third_on_one_vector(spark):
+    vectors = np.float32(np.random.default_rng(2).normal(size=(450, 4)))
+    vectors[::3] = vectors[0]
+    close, groups = all_cosines(vectors) >= 0.96, np.arange(len(vectors))
+    for _ in vectors:
+        groups = np.where(close, groups, len(vectors)).min(axis=1)
+    found = topic_synonym_groups(topics_with(spark, vectors), 4, min_cosine=0.96, tile_rows=60)
+    assert rows_of(found, "topic_id", "group_id") == list(enumerate(groups.tolist()))
+
+
+def test_topics_do_not_visit_the_cells_of_distant_subjects(spark):
+    vectors = np.repeat(np.eye(8), 50, axis=0) + np.random.default_rng(3).normal(0, 0.03, (400, 8))
+    placed = rows_of(place_topics(topics_with(spark, vectors), 8, 0.9, cells=48), "topic_id", "cell", "visits")
+    subject = {cell: topic // 50 for topic, cell, _ in placed}
+    assert all(subject.get(cell, topic // 50) == topic // 50 for topic, _, visits in placed for cell in visits)
+
+
 def test_free_topics_attach_at_any_depth_with_ties_to_the_least_anchor(spark):
     chain = ["b", *(f"step {number:02d}" for number in range(1, 19))]
     completions = answers(spark, *zip(chain, chain[1:]), ["a", "tie"], ["b", "tie"], ["lost", "too"])

@@ -16,6 +16,7 @@ from topicloom.operators.cosine import Band, TopicBlock, VectorBlock, true_cells
 
 _ROWS_PER_STEP = 4096
 _SCORES_PER_BATCH = 1 << 24
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,6 +38,20 @@ class CellIndex:
         return np.hstack([by_distance[:, : self.near], by_distance[:, len(self.centres) - self.far :]])
 
 
+def cells_in_reach(vectors: VectorBlock, centres: VectorBlock, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's own cell, and per cell whether any member could have a cosine of ``min_cosine`` with it.
+
+    The members of another cell all lie beyond the plane halfway between the two centres. A vector whose angle to that
+    plane is wider than the threshold allows is therefore close to none of them, so the bound loses no pair.
+    """
+    units, axes = (block.values / block.lengths[:, None] for block in (vectors, centres))
+    scores = units @ axes.T
+    homes = scores.argmax(axis=1)
+    distances = np.sqrt(np.maximum(2 - 2 * axes[homes] @ axes.T, 0))
+    sine = math.sqrt(1 - min(max(min_cosine, 0), 1) ** 2)
+    return homes, scores.max(axis=1, keepdims=True) - scores <= sine * distances + _ROUNDING
+
+
 class IndexedTopicBlock(TopicBlock):
     """A whole taxonomy that scores each vector only against the cells that it visits."""
 

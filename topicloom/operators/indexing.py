@@ -39,7 +39,8 @@ def approximate(
     sampled = vectors.select("embedding").sample(trials / max(vectors.count(), trials), seed=0)
     usable = sampled.where(is_usable("embedding", taxonomy.dims))
     tried = checkpointed(usable.withColumn("vector_id", F.monotonically_increasing_id()))
-    exact, centres = checkpointed(match_vectors(tried, taxonomy, selection)), _fit_centres(taxonomy)
+    exact = checkpointed(match_vectors(tried, taxonomy, selection))
+    centres = fit_centres(taxonomy.topics, taxonomy.dims, math.ceil(2 * math.sqrt(taxonomy.size)))
     near = math.ceil(math.sqrt(len(centres)))
     while True:
         far = min(math.ceil(near / 4), len(centres) - near) if isinstance(selection, Band) else 0
@@ -56,13 +57,13 @@ def _agreement(found: DataFrame, exact: DataFrame) -> float:
     return both.selectExpr(f"ifnull({share}, 0)").first()[0]
 
 
-def _fit_centres(taxonomy: Taxonomy) -> np.ndarray:
-    """Spherical k-means over all topics, with two centres per root of their number as far as those fit a broadcast."""
-    cells = min(math.ceil(2 * math.sqrt(taxonomy.size)), MAX_BROADCAST_BYTES // (8 * taxonomy.dims))
-    topics = checkpointed(taxonomy.topics.select("topic_emb").distinct())
-    seeds = topics.orderBy(F.xxhash64("topic_emb")).limit(cells).toArrow()
-    centres = VectorBlock(vector_matrix(seeds["topic_emb"], taxonomy.dims)).units
-    for _ in range(_PASSES):
+def fit_centres(topics: DataFrame, dims: int, cells: int) -> np.ndarray:
+    """Spherical k-means over all usable ``topic_emb``, with up to ``cells`` centres as far as those fit a broadcast."""
+    topics = checkpointed(topics.select("topic_emb").distinct())
+    seeds = topics.orderBy(F.xxhash64("topic_emb")).limit(min(cells, MAX_BROADCAST_BYTES // (8 * dims))).toArrow()
+    centres = VectorBlock(vector_matrix(seeds["topic_emb"], dims)).units
+    # A single cell holds every topic wherever its centre lies.
+    for _ in range(_PASSES if len(centres) > 1 else 0):
         sums = topics.mapInArrow(partial(_cell_sums, centres), "at long, sum double").groupBy("at").sum("sum")
         moved = VectorBlock(np.asarray(sums.toArrow().sort_by("at")[1]).reshape(centres.shape))
         centres[moved.usable] = moved.units

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import topic_label
-from topicloom.operators.batches import vector_matrix
+from topicloom.operators.batches import sliced, vector_matrix
+from topicloom.operators.cells import cells_in_reach
 from topicloom.operators.components import component_roots
 from topicloom.operators.cosine import VectorBlock, true_cells
+from topicloom.operators.indexing import fit_centres
 from topicloom.operators.skew import salted_join
 from topicloom.operators.taxonomy import usable_topics
 from topicloom.operators.tiles import map_tiles
+from topicloom.session import checkpointed
 
 TILE_ROWS = 16_384
 
 _ROWS_PER_STEP = 128
+_CELLS_PER_TILE = 2
 
 
 def topic_synonym_groups(
@@ -41,11 +48,28 @@ def synonym_label_map(topics: DataFrame, dims: int, min_cosine: float = 0.9) ->
     return grouped.select("label", topic_label("group_topic").alias("surviving_label")).distinct()
 
 
+def place_topics(usable: DataFrame, dims: int, min_cosine: float, cells: int) -> DataFrame:
+    """Each topic's ``cell``, one of up to ``cells``, and as ``visits`` the later ones that may hold a synonym of it."""
+    centres = usable.sparkSession.sparkContext.broadcast(fit_centres(usable, dims, cells))
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        axes = VectorBlock(centres.value)
+        for batch in sliced(batches, _ROWS_PER_STEP):
+            homes, in_reach = cells_in_reach(VectorBlock(vector_matrix(batch["topic_emb"], dims)), axes, min_cosine)
+            rows, later = true_cells(in_reach & (np.arange(in_reach.shape[1]) > homes[:, None]))
+            visits = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(batch) + 1)), later)
+            yield batch.append_column("cell", pa.array(homes)).append_column("visits", visits)
+
+    vectors = usable.select("topic_id", "topic_emb")
+    return checkpointed(vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, cell long, visits array<long>"))
+
+
 def _close_topics(usable: DataFrame, dims: int, min_cosine: float, tile_rows: int) -> DataFrame:
     """Edges that connect the same topics as all close pairs do.
 
-    A tile of the comparison reports one edge per topic that it connects rather than every close pair, so a large
-    group of near copies stays linear in size.
+    A topic meets those of its own cell and of the later cells within its reach, so no pair of cells is compared twice
+    and cells that lie far apart never meet. A tile reports one edge per topic that it connects rather than every close
+    pair, so a large group of near copies stays linear in size.
     """
 
     def spanning_edges(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -59,11 +83,15 @@ def _close_topics(usable: DataFrame, dims: int, min_cosine: float, tile_rows: in
             doubtful = np.flatnonzero(~close)
             close[doubtful] = first.cosines(start + rows[doubtful], second, columns[doubtful]) >= min_cosine
             _connect(roots, nodes[start + rows[close]], nodes[len(left) + columns[close]])
-        return pa.table({"topic_id": ids, "root": ids[roots]})
+        return pa.table({"topic_id": ids, "root": ids[roots]}).filter(ids != ids[roots])
 
-    vectors = usable.selectExpr("topic_id", "topic_emb", "0 AS cell")
-    schema = "topic_id bigint, root bigint"
-    return map_tiles(vectors, "topic_id", vectors, "topic_id", tile_rows, spanning_edges, schema)
+    placed = place_topics(usable, dims, min_cosine, math.ceil(_CELLS_PER_TILE * usable.count() / tile_rows))
+    members, visitors = placed.drop("visits"), placed.selectExpr("topic_id", "topic_emb", "explode(visits) AS cell")
+    within, across = (
+        map_tiles(side, "topic_id", members, "topic_id", tile_rows, spanning_edges, "topic_id bigint, root bigint")
+        for side in (members, visitors)
+    )
+    return within.union(across)
 
 
 def _grouped(topics: DataFrame, edges: DataFrame) -> DataFrame:
