@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.session import checkpointed
+from topicloom.session import plain_checkpoint
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     if docs.groupBy("doc_id").count().where("count > 1").count() == 0:
         return docs
     chosen = F.expr("max_by(row, struct(row.text, to_json(row))) AS row")
-    return checkpointed(unwrapped(wrapped(docs).groupBy("doc_id").agg(chosen)))
+    return plain_checkpoint(unwrapped(wrapped(docs).groupBy("doc_id").agg(chosen)))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from math import exp, factorial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.session import checkpointed
+from topicloom.session import plain_checkpoint
 
 _POISSON_STEPS = list(accumulate(exp(-1) / factorial(count) for count in range(7)))
 
@@ -62,7 +62,7 @@ def grow_forest(
     draws = f"size(filter(array({', '.join(f'{step}D' for step in _POISSON_STEPS)}), step -> step <= lot))"
     weight = f"aggregate(transform(sequence(1, count), copy -> {lot}), 0, (sum, lot) -> sum + {draws}) AS weight"
     planted = kinds.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-    bagged = checkpointed(planted.selectExpr("features", "label", "tree", weight).where("weight > 0"))
+    bagged = plain_checkpoint(planted.selectExpr("features", "label", "tree", weight).where("weight > 0"))
     for tree, share in bagged.groupBy("tree").agg(F.expr("sum(weight * int(label)) / sum(weight)")).collect():
         forest.share[tree][1] = share
     for level in range(depth):

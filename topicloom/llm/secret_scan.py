@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from topicloom.llm.documents import one_per_id
 from topicloom.llm.forest import Forest, grow_forest
 from topicloom.llm.word_counts import among_commonest
-from topicloom.session import checkpointed
+from topicloom.session import plain_checkpoint
 
 DICTIONARY_WORDS = 50_000
 MAX_FINDINGS = 20_000
@@ -56,7 +56,7 @@ class SecretScanner:
         and repeated ids are resolved by ``one_per_id``, other columns are ignored, and an empty table gives no rows.
         """
         key = "struct(doc_id, start, length(candidate) AS length, left(candidate, 3) AS hint) AS key"
-        judged = checkpointed(self.judge(candidates(docs, path).selectExpr("*", key)))
+        judged = plain_checkpoint(self.judge(candidates(docs, path).selectExpr("*", key)))
         return judged.where(f"probability >= {threshold}").select("key.*", "probability")
 
     def judge(self, findings: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def fit_secret_scanner(findings: DataFrame, words: DataFrame, max_findings: int
     has a probability of one half, so nothing is dismissed.
     """
     grams = words.select(F.explode(F.regexp_extract_all(F.lower("word"), F.lit(_GRAMS))).alias("gram"))
-    dictionary = checkpointed(grams.distinct())
+    dictionary = plain_checkpoint(grams.distinct())
     columns = ("candidate", "before", "after", "path", "is_secret")
     reviewed = findings.select(*columns).dropna(subset=["candidate", "is_secret"]).distinct()
     keyed = reviewed.withColumn("key", F.struct(F.xxhash64(*columns).alias("lot"), "is_secret"))
@@ -85,7 +85,7 @@ def corpus_words(docs: DataFrame, limit: int = DICTIONARY_WORDS) -> DataFrame:
     """A dictionary from the corpus: up to ``limit`` of its commonest repeated words of four to twelve letters."""
     words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r" ([a-z]{4,12}+)(?![\w+/-])"))
     counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
-    repeated = checkpointed(counts.where("count > 1"))
+    repeated = plain_checkpoint(counts.where("count > 1"))
     return repeated.where(among_commonest(repeated, limit)).select("word")
 
 
