@@ -1,0 +1,43 @@
+"""The join of close fingerprints against comparing all pairs."""
+
+import random
+from itertools import combinations
+
+import numpy as np
+import pytest
+
+from tests.llm.corpora import least_reachable
+from tests.results import rows_of
+from topicloom.llm.hamming_join import SLICE_ROWS, close_groups, covering_masks
+
+
+def flipped(rng, value, count, places=range(128)):
+    return value ^ sum(1 << place for place in rng.sample(places, count))
+
+
+@pytest.mark.parametrize("width, hidden", [(64, 0), (43, 3), (20, 6)])
+def test_some_mask_hides_any_choice_of_bits(width, hidden):
+    bits = [1 << place for place in range(width)]
+    choices = np.array(list(map(sum, combinations(bits, hidden))), np.uint64)
+    assert (choices[:, None] & covering_masks(np.array(bits, np.uint64), hidden) == 0).any(axis=1).all()
+
+
+@pytest.mark.parametrize("max_bits, slice_rows", [(20, SLICE_ROWS), (20, 500), (5, SLICE_ROWS)])
+def test_the_groups_are_those_of_all_pairs_within_the_radius(spark, max_bits, slice_rows):
+    rng = random.Random(max_bits)
+    bases = [rng.getrandbits(128) for _ in range(300)]
+    values = [
+        *bases,
+        *(flipped(rng, base, max_bits + at % 2) for at, base in enumerate(bases)),
+        *(flipped(rng, bases[0], rng.randint(0, max_bits)) for _ in range(200)),
+        # A crowd that shares every bucket of one block, with pairs that differ evenly over the other bits.
+        *(crowd := [base >> 43 << 43 for base in bases]),
+        *(flipped(rng, value, max_bits, range(43, 128)) for value in crowd),
+    ]
+    prints = [*((0, value) for value in values), (1, bases[0]), (1, bases[1]), (1, bases[1])]
+    pairs = combinations(enumerate(prints), 2)
+    links = [(a, b) for (a, (one, x)), (b, (other, y)) in pairs if one == other and (x ^ y).bit_count() <= max_bits]
+    halves = np.array([divmod(value, 1 << 64) for _, value in prints], np.uint64).view(np.int64).tolist()
+    rows = [(node, kind, *halves[node]) for node, (kind, _) in enumerate(prints)]
+    found = close_groups(spark.createDataFrame(rows, "node long, kind int, high long, low long"), max_bits, slice_rows)
+    assert dict(rows_of(found)) == least_reachable({node for link in links for node in link}, links)

@@ -1,0 +1,141 @@
+"""Connecting all 128-bit fingerprints that differ in few bits, without comparing every pair.
+
+By the pigeonhole principle, fingerprints at most ``max_bits`` apart differ in at most ``max_bits // blocks`` bits of
+some block. Each block has a family of masks of which one hides any so many bits (Pagh, "Locality-sensitive Hashing
+without False Negatives", 2016). Every close pair is therefore equal under some mask, and meets in that bucket.
+
+The masks are too many to shuffle a row for each. Instead the rows are dealt into slices of bounded size, and a task
+tries all masks of one block on two slices. Beyond two slices, the work grows with the square of their number.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from topicloom.llm.arrays import GOLDEN, offsets_of, ranges, run_offsets
+from topicloom.llm.groups import group_roots
+from topicloom.llm.line_similarity import FINGERPRINT_BITS
+from topicloom.session import task_count
+
+SLICE_ROWS = 1_000_000
+
+# Each further bit that a block's masks must hide doubles their number.
+_MOST_HIDDEN_BITS = 6
+_NEARBY_ROWS = 48
+_ROWS_AT_ONCE = 1 << 17
+_PAIRS_AT_ONCE = 1 << 17
+
+
+def close_groups(prints: DataFrame, max_bits: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Each ``node`` that has another of its ``kind`` within ``max_bits``, and the ``group`` that such pairs connect.
+
+    ``prints`` has a unique ``node``, one of a few values of ``kind``, and the halves ``high`` and ``low``.
+    """
+    blocks = max(max_bits // (_MOST_HIDDEN_BITS + 1) + 1, 2)
+
+    def connect(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, high, low = np.hstack([np.stack(batch.select(["node", "high", "low"]).columns) for batch in batches])
+        tile = _Tile(high.view(np.uint64), low.view(np.uint64), max_bits)
+        tile.link_block(np.array_split(np.arange(FINGERPRINT_BITS), blocks)[key[0].as_py()], max_bits // blocks)
+        linked = np.flatnonzero(tile.parents != np.arange(len(nodes)))
+        yield pa.record_batch({"node": nodes[linked], "root": nodes[tile.roots(linked)]})
+
+    sizes = prints.groupBy("kind").agg(F.expr(f"int(greatest(ceil(count(*) / {slice_rows}), 2)) AS slices"))
+    dealt = prints.join(F.broadcast(sizes), "kind").selectExpr(
+        "*", "int(pmod(xxhash64(node), slices)) AS own", "explode(sequence(0, slices - 1)) AS other"
+    )
+    block = f"explode(sequence(0, {blocks - 1})) AS block"
+    pairing = "bigint(least(own, other)) * slices + greatest(own, other) AS tile"
+    tiles = dealt.where("own != other").selectExpr("node", "kind", "high", "low", block, pairing)
+    keys = ("block", "kind", "tile")
+    grouped = tiles.repartition(task_count(prints.sparkSession), *keys).groupBy(*keys)
+    roots = group_roots(grouped.applyInArrow(connect, "node long, root long"))
+    return roots.union(roots.select("root", "root").distinct()).toDF("node", "group")
+
+
+def covering_masks(bits: np.ndarray, hidden: int) -> np.ndarray:
+    """Masks over about half of the single-bit values ``bits``, such that any ``hidden`` of them are absent from one.
+
+    Bits and masks are labelled with non-zero binary vectors of length ``hidden + 1``, and a mask has the bits whose
+    labels aren't orthogonal to its own. Some label is orthogonal to any ``hidden`` others, however they were chosen.
+    They are chosen to favour the masks with the fewest bits, which make the largest buckets.
+    """
+    labels = np.arange(1, 2 << hidden)
+    odd, masks = np.uint64(np.bitwise_count(labels[:, None] & labels) & 1), np.zeros(len(labels), np.uint64)
+    for bit in bits:
+        masks |= bit * odd[np.argmax((odd * 0.5 ** np.bitwise_count(masks)).sum(axis=1))]
+    return masks
+
+
+class _Tile:
+    """Fingerprints, and a union-find forest of those that were found to be close."""
+
+    def __init__(self, high: np.ndarray, low: np.ndarray, max_bits: int):
+        self.parents = np.arange(len(high))
+        self._high, self._low, self._max_bits = high, low, max_bits
+        # Folding the halves together never adds to a distance, so one word rules out most pairs.
+        self._folded = high ^ low
+
+    def link_block(self, places: np.ndarray, hidden: int) -> None:
+        """Link all close rows that differ in at most ``hidden`` of up to 64 consecutive bit ``places``."""
+        bits, row_bits = 1 << np.uint64(places % 64), len(self.parents).bit_length()
+        block = self._high & bits[places >= 64].sum() | self._low & bits[places < 64].sum()
+        rows, keys = np.arange(len(block), dtype=np.uint32), np.empty_like(block)
+        row_mask = np.uint64((1 << row_bits) - 1)
+        for mask in covering_masks(bits, hidden):
+            np.bitwise_and(block, mask, out=keys)
+            keys *= GOLDEN
+            keys &= ~row_mask
+            keys |= rows
+            keys.sort()
+            for part in np.split(keys, np.unique(np.searchsorted(keys, keys[::_ROWS_AT_ONCE] & ~row_mask))[1:]):
+                self._link_buckets((part >> row_bits).view(np.int64), (part & row_mask).view(np.int64))
+
+    def roots(self, rows: np.ndarray) -> np.ndarray:
+        """The least row that each of ``rows`` is connected to so far."""
+        found = self.parents[rows]
+        while not np.array_equal(above := self.parents[self.parents[found]], found):
+            self.parents[found] = above
+            found = above
+        self.parents[rows] = found
+        return found
+
+    def _link_buckets(self, buckets: np.ndarray, rows: np.ndarray) -> None:
+        """Compare each row with the next few of its bucket, which settles a small one and most of a crowd."""
+        folded, follows = self._folded[rows], np.append(buckets[1:] == buckets[:-1], False)
+        at, pairs = np.flatnonzero(follows), []
+        for gap in range(1, _NEARBY_ROWS + 1):
+            near = at[np.bitwise_count(folded[at] ^ folded[gap:][at]) <= self._max_bits]
+            pairs.append(rows[np.stack([near, near + gap])])
+            if not (at := at.compress(follows[gap:][at])).size:
+                break
+        self._link(np.hstack(pairs))
+        if at.size:
+            starts, ends = (np.searchsorted(buckets, np.unique(buckets[at]), side) for side in ("left", "right"))
+            crowded = ranges(starts, ends - starts)
+            self._link_crowds(buckets[crowded], rows[crowded])
+
+    def _link_crowds(self, buckets: np.ndarray, rows: np.ndarray) -> None:
+        """Compare all rows of each bucket that aren't connected yet."""
+        roots = self.roots(rows)
+        order = np.lexsort((roots, buckets))
+        rows, runs = rows[order], (run_offsets(buckets, roots[order]), run_offsets(buckets))
+        starts, ends = (np.repeat(offsets[1:], np.diff(offsets)) for offsets in runs)
+        folded, later = self._folded[rows], ends - starts
+        for part in np.split(np.arange(len(rows)), run_offsets(offsets_of(later)[:-1] // _PAIRS_AT_ONCE)[1:-1]):
+            left, right = np.repeat(part, later[part]), ranges(starts[part], later[part])
+            near = np.bitwise_count(folded[left] ^ folded[right]) <= self._max_bits
+            self._link(rows[np.stack([left[near], right[near]])])
+
+    def _link(self, pairs: np.ndarray) -> None:
+        distances = sum(np.bitwise_count(half[pairs[0]] ^ half[pairs[1]]) for half in (self._high, self._low))
+        pairs = pairs[:, distances <= self._max_bits]
+        while pairs.size:
+            pairs = self.roots(pairs)
+            pairs = pairs[:, pairs[0] != pairs[1]]
+            np.minimum.at(self.parents, pairs.max(axis=0), pairs.min(axis=0))
