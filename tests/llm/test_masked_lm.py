@@ -44,6 +44,24 @@ def test_text_in_the_learned_order_beats_the_same_words_shuffled(spark, model):
     assert fluent < 10 and jumbled > 30
 
 
+def test_swapping_two_uncommon_words_of_one_class_changes_the_score(spark):
+    commoner = " ".join(f"w{number}" for number in range(WindowNetwork().inputs + 100))
+    fitted = fit_masked_model(documents(spark, [commoner, commoner, "oak elm"]), averagings=1)
+    texts = [f"w1 w2 {one} w3 w4 w5 w6 {other} w7 w8" for one, other in (("oak", "elm"), ("elm", "oak"))]
+    (_, plain), (_, swapped) = rows_of(fitted.score(documents(spark, texts)), "doc_id", "log_likelihood")
+    assert plain != pytest.approx(swapped, abs=1e-4)
+
+
+def test_rare_tokens_are_learned_as_context(spark):
+    rng, phrases = random.Random(4), [f"cue{number} {'left' if number % 2 else 'right'}" for number in range(4)]
+    texts = [" ".join(rng.choices(phrases, k=20)) for _ in range(40)]
+    fitted = fit_masked_model(documents(spark, texts), mask_rate=1.0, common_tokens=2)
+    probes = [f"cue{number} {word}" for number in range(4) for word in ("left", "right")]
+    scores = np.array(rows_of(fitted.score(documents(spark, probes)), "doc_id", "log_likelihood"))[:, 1]
+    leaning_left = scores[::2] - scores[1::2]
+    assert leaning_left[1::2].mean() > leaning_left[::2].mean() + 1
+
+
 def test_probabilities_add_up_over_common_and_rare_tokens(spark, model):
     scored = rows_of(model.score(documents(spark, [*WORDS, *RARE_WORDS, "unseen", "unheard"])))
     chances = np.exp([log_likelihood for _, _, log_likelihood, _ in scored])

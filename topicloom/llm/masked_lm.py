@@ -2,7 +2,10 @@
 
 A token's probability is that of its frequency class, which the network predicts from the context, times its share of
 the class, from exact counts over the whole corpus. The commonest tokens are broadcast. The others form one class whose
-counts stay in a table and are joined to the documents that use them, so the vocabulary has no limit.
+counts stay in a table and are joined to the documents that use them, so every token has its exact count.
+
+The network's size is fixed. As context, the very commonest tokens have an embedding each, and every other token has
+that of its hash bucket. The context tells which class is likely, but not which token within the class.
 
 Tokens are runs of letters and digits or of punctuation, with A-Z in lower case, and are known by a 64-bit hash.
 """
@@ -81,6 +84,8 @@ def fit_masked_model(
 
     The masked positions are dealt into ``averagings`` parts, after each of which the tasks' weights are averaged.
     """
+    if network.inputs + network.buckets > 1 << 16:
+        raise ValueError("The network's inputs and buckets must be at most 65,536 together.")
     texts = use_all_cores(docs.selectExpr("string(text) AS text"))
     tallies = texts.mapInArrow(_count_tokens, "word long, count long")
     counts = checkpointed(tallies.groupBy("word").agg(F.sum("count").alias("count")))
@@ -135,10 +140,11 @@ class _Windows:
         self.hashes, self.offsets = _tokens(column)
         self.ranks, lengths = index.get_indexer(self.hashes), np.diff(self.offsets)
         starts = offsets_of(lengths + network.reach) + network.reach
-        other, border = network.inputs - 2, network.inputs - 1
+        border = network.inputs - 1
+        hashed = network.inputs + self.hashes % network.buckets
         self._places, self._classes = ranges(starts[:-1], lengths), classes
         self._inputs = np.full(starts[-1], border, np.uint16)
-        self._inputs[self._places] = np.where(self.ranks < 0, other, np.minimum(self.ranks, other))
+        self._inputs[self._places] = np.where((self.ranks < 0) | (self.ranks >= border), hashed, self.ranks)
         self._steps = [step for step in range(-network.reach, network.reach + 1) if step]
 
     def examples(self, tokens: np.ndarray | slice) -> np.ndarray:

@@ -15,6 +15,7 @@ class WindowNetwork:
     """The embeddings of ``reach`` tokens on each side, one rectified layer, and a softmax over ``classes``.
 
     All weights are one flat vector. An example is a row of the neighbours' input numbers followed by the true class.
+    There are ``inputs`` embeddings with one meaning each, and after them ``buckets`` for tokens to share by hash.
     """
 
     reach: int = 2
@@ -23,6 +24,10 @@ class WindowNetwork:
     hidden: int = 32
     classes: int = 96
 
+    @property
+    def buckets(self) -> int:
+        return 2 * self.inputs
+
     def initial_weights(self, class_counts: np.ndarray, seed: int = 0) -> np.ndarray:
         """Weights that ignore the context and predict each class by its share."""
         weights = np.random.default_rng(seed).normal(0, 0.15, sum(map(prod, self._shapes()))).astype(np.float32)
@@ -66,7 +71,7 @@ class WindowNetwork:
     def _shapes(self) -> list[tuple[int, ...]]:
         context = 2 * self.reach * self.width
         return [
-            (self.inputs, self.width),
+            (self.inputs + self.buckets, self.width),
             (context, self.hidden),
             (self.hidden,),
             (self.classes, self.hidden),
