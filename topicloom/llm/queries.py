@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.llm.block_max_search import exact_top_k
+from topicloom.llm.decontamination import find_contamination, remove_spans
+from topicloom.llm.hard_negatives import Mining, mine_hard_negatives
 from topicloom.llm.jaccard_join import jaccard_join
 from topicloom.llm.line_dedup import dedup_lines
+from topicloom.llm.manifest import build_manifest, sibling_digests
 from topicloom.llm.masked_lm import fit_masked_model
 from topicloom.llm.mixing import MixTarget, mix_sources
 from topicloom.llm.nearest_neighbours import nearest_neighbours
@@ -99,6 +102,36 @@ def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_masked_model(docs).score(docs)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats ten words of a benchmark item, and its text without those passages."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return remove_spans(find_contamination(docs.select("doc_id", "text"), benchmark, words=10)).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+        "text",
+    )
+
+
+def manifest_audit(docs: DataFrame, presented: DataFrame) -> DataFrame:
+    """Build the manifest of ``docs``, and tell for each ``presented`` document whether it leads to the same root."""
+    return (
+        build_manifest(docs, fan_out=16)
+        .verify(presented)
+        .withColumn("proof_sha256", F.sha2(sibling_digests("proof"), 256))
+        .select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+    )
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """For every hundredth vector and each of its five positives, ten negatives at 30% to 90% of its score."""
+    mining = Mining(positives=5, negatives=10, low_percent=30, high_percent=90, scale=256)
+    return mine_hard_negatives(vectors, vectors.where("vec_id % 100 = 0"), mining)
+
+
 def with_fresh_lengths(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date after texts have changed, if the table has that column."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs

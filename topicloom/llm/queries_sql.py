@@ -37,3 +37,32 @@ WITH quantised AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 20
 """
+
+BENCHMARK_CONTAMINATION = r"""
+WITH worded AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
+), windows AS (
+    SELECT is_item, id, start, list(word) OVER (
+        PARTITION BY is_item, id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+    ) AS ahead
+    FROM (SELECT is_item, id, unnest(words) AS word, unnest(range(len(words))) AS start FROM worded)
+), item_windows AS (
+    SELECT id AS item_id, len(ahead) AS n, ahead AS gram FROM windows WHERE is_item AND (n = 10 OR start = 0)
+), document_windows AS (
+    SELECT id, n, start, ahead[:n] AS gram FROM windows, (SELECT DISTINCT n FROM item_windows) WHERE NOT is_item
+), hits AS (
+    SELECT id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM (SELECT id, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS word
+          FROM document_windows JOIN item_windows USING (n, gram))
+    GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(items, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM worded LEFT JOIN hits USING (id) WHERE NOT is_item
+"""

@@ -16,7 +16,9 @@ from topicloom.llm.tiles import meet
 from topicloom.session import checkpointed
 
 TILE_VALUES = 1 << 20
+MAX_SCORE = 2**63 - 1
 
+_EXACT_BELOW = 2.0**52
 _SCORES_AT_ONCE = 1 << 22
 _ROW_VALUES = 16
 
@@ -62,6 +64,25 @@ def padded_matrix(vectors: pa.ListArray) -> np.ndarray:
     return matrix
 
 
+def integer_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact inner product of each left and each right row of whole doubles, clipped at ``MAX_SCORE``.
+
+    Only the pairs whose sums outgrow a double are worked out with Python's integers.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        products = (left @ right.T).astype(np.int64)
+        if np.abs(left).max(initial=0) * np.abs(right).max(initial=0) * left.shape[1] >= _EXACT_BELOW:
+            for one, other in zip(*np.nonzero(np.abs(left) @ np.abs(right).T >= _EXACT_BELOW)):
+                exact = sum(int(a) * int(b) for a, b in zip(left[one], right[other]))
+                products[one, other] = max(min(exact, MAX_SCORE), -MAX_SCORE)
+    return products
+
+
+def in_blocks(asking: np.ndarray, rows: int) -> list[np.ndarray]:
+    """Some queries in blocks whose scores against so many rows take bounded memory."""
+    return np.array_split(asking, min(-(-len(asking) * rows // _SCORES_AT_ONCE), len(asking)))
+
+
 def search_tiles(
     rows: DataFrame, queries: DataFrame, searcher: Searcher, score_type: str, tile_values: int
 ) -> DataFrame:
@@ -78,7 +99,7 @@ def search_tiles(
             indexed, asking = order[stored[order]], order[~stored[order]]
             if indexed.size and asking.size:
                 search = searcher(Vectors(ids[indexed], matrix[indexed]))
-                for part in np.array_split(asking, min(-(-len(asking) * len(indexed) // _SCORES_AT_ONCE), len(asking))):
+                for part in in_blocks(asking, len(indexed)):
                     hits = search(Vectors(ids[part], matrix[part]))
                     found.append((ids[part[hits.queries]], ids[indexed[hits.rows]], hits.scores))
         if found:
