@@ -14,6 +14,8 @@ Part = TypeVar("Part", bound=Sized)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_PAIRS_AT_ONCE = 1 << 17
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit values."""
@@ -36,6 +38,12 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
 
 
+def pairs_in_parts(rows: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row beside each position of its range, a bounded number of pairs at a time."""
+    for part in np.split(np.arange(len(rows)), run_offsets(offsets_of(counts)[:-1] // _PAIRS_AT_ONCE)[1:-1]):
+        yield np.repeat(rows[part], counts[part]), ranges(starts[part], counts[part])
+
+
 def run_offsets(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys starts, and then where the last ends."""
     changes = np.zeros(len(keys[0]) + 1, bool)

@@ -37,13 +37,17 @@ def unite(labels: np.ndarray, members: np.ndarray | list[int]) -> None:
         labels[merged[labels]] = least
 
 
-def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
-    nodes, ends = np.unique(np.concatenate(edges.columns), return_inverse=True)
-    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+def connect(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each row's least connected row, from those so far and the two ``ends`` of some more edges."""
     while ends.size:
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(jumped := roots[roots], roots):
             roots = jumped
-        ends = roots[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return pa.record_batch({"node": nodes, "root": nodes[roots]})
+    return roots
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    nodes, ends = np.unique(np.concatenate(edges.columns), return_inverse=True)
+    return pa.record_batch({"node": nodes, "root": nodes[connect(np.arange(len(nodes)), ends.reshape(2, -1))]})

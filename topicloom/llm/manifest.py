@@ -104,8 +104,8 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, fan_out: int
     """Make every row a leaf, and hash each ``fan_out`` consecutive nodes into a parent until one node is left.
 
     A source's leaves ascend by ``doc_id``, ties by their digests, and subroots by ``source`` as UTF-8 bytes. Nulls come
-    first in both. The last run of a level may be shorter, and a lone leaf is its own subroot. Repeated rows are repeated
-    leaves, texts are hashed whole, columns beyond the ``fields`` are ignored, and an empty table gives no nodes.
+    first in both. The last run of a level may be shorter, and a lone leaf is its own subroot. Repeated rows are
+    repeated leaves, texts are hashed whole, other columns than ``fields`` are ignored, and an empty table has no nodes.
     """
     if fan_out < 2:
         raise ValueError("A parent needs room for at least two children.")

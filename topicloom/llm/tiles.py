@@ -86,8 +86,12 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Work, schema: str) ->
 
 
 def split_by_size(rows: DataFrame, key: str, limit: int, spread_by: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` has at most ``limit`` of them, and the others. Few crowded keys cost no shuffle."""
-    crowded = checkpointed(rows.groupBy(key).count().where(f"count > {limit}"))
+    """The rows whose ``key`` has at most ``limit`` of them, and the others."""
+    return split_off(rows, checkpointed(rows.groupBy(key).count().where(f"count > {limit}")), key, spread_by)
+
+
+def split_off(rows: DataFrame, crowded: DataFrame, key: str, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` isn't among the counted ``crowded`` ones, and the others. Few of those cost no shuffle."""
     marked = _with_group(rows, crowded, "64", key, spread_by)
     return marked.where("count IS NULL").drop("count"), marked.where("count IS NOT NULL").drop("count")
 
