@@ -1,72 +1,101 @@
 """The masked language model: its gradient, its probabilities and what it learns."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import DOCS, ODD_TEXTS, documents, with_clashing_columns
 from tests.results import rows_of
 from topicloom.llm import queries
-from topicloom.llm.masked_lm import fit_masked_model
+from topicloom.llm.masked_lm import DESCENT, fit_masked_model, token_hashes
 from topicloom.llm.window_network import WindowNetwork
 
 WORDS = [f"w{number}" for number in range(30)]
 RARE_WORDS = [f"rare{number}" for number in range(40)]
+# So small that most tokens are hashed as context, share forks and get their ranks by the join, in several shards.
+SMALL = {
+    "network": WindowNetwork(inputs=16, forks=32),
+    "descent": replace(DESCENT, rate=0.03, batch_size=32, shard_examples=2_000),
+    "averagings": 2,
+}
 
 
 def counting(start, length):
     return [WORDS[(start + step) % len(WORDS)] for step in range(length)]
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def corpus(spark, partitions):
     rng = random.Random(9)
     texts = [" ".join(counting(rng.randrange(30), 200)) for _ in range(300)]
-    docs = documents(spark, [*texts, " ".join(RARE_WORDS), "rare0 rare0", None, ""])
-    return fit_masked_model(with_clashing_columns(docs), common_tokens=30)
+    return documents(spark, [*texts, " ".join(RARE_WORDS), "rare0 rare0", None, ""], partitions)
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return fit_masked_model(with_clashing_columns(corpus(spark, 1)), broadcast_tokens=16, **SMALL)
 
 
 def test_the_gradient_equals_finite_differences():
-    network, rng = WindowNetwork(reach=1, inputs=5, width=2, hidden=3, classes=4), np.random.default_rng(0)
-    weights, examples = rng.normal(size=len(network.initial_weights(np.ones(4)))), rng.integers(0, 4, (9, 3))
+    network, rng = WindowNetwork(reach=1, inputs=5, width=2, hidden=3, forks=8, tokens=13), np.random.default_rng(0)
+    weights = rng.normal(size=len(network.initial_weights(np.ones(7))))
+    examples = np.array([(rng.integers(0, 9, 2), rank) for rank in range(1, 14)], network.example)
     base = network.log_probabilities(weights, examples).mean()
     nudged = [network.log_probabilities(weights + step, examples).mean() for step in 1e-6 * np.eye(len(weights))]
     assert network.gradient(weights, examples) == pytest.approx((base - np.array(nudged)) / 1e-6, abs=1e-4)
 
 
-def test_text_in_the_learned_order_beats_the_same_words_shuffled(spark, model):
+def test_text_in_the_learned_order_is_predicted_token_by_token_unlike_the_same_words_shuffled(spark, model):
     ordered = counting(7, 90)
     shuffled = random.Random(0).sample(ordered, 90)
     (_, fluent), (_, jumbled) = rows_of(
         model.score(documents(spark, map(" ".join, (ordered, shuffled)))), "doc_id", "pseudo_perplexity"
     )
-    assert fluent < 10 and jumbled > 30
-
-
-def test_swapping_two_uncommon_words_of_one_class_changes_the_score(spark):
-    commoner = " ".join(f"w{number}" for number in range(WindowNetwork().inputs + 100))
-    fitted = fit_masked_model(documents(spark, [commoner, commoner, "oak elm"]), averagings=1)
-    texts = [f"w1 w2 {one} w3 w4 w5 w6 {other} w7 w8" for one, other in (("oak", "elm"), ("elm", "oak"))]
-    (_, plain), (_, swapped) = rows_of(fitted.score(documents(spark, texts)), "doc_id", "log_likelihood")
-    assert plain != pytest.approx(swapped, abs=1e-4)
+    assert fluent < 1.5 and jumbled > 30
+
+
+def test_neither_partitions_nor_the_broadcast_nor_rows_without_an_id_change_the_model(spark, model):
+    docs = corpus(spark, 48).union(spark.createDataFrame([(None, "w1 w1 w1"), (301, "rare0 rare0")], DOCS))
+    assert np.array_equal(fit_masked_model(docs, **SMALL).weights, model.weights)
+
+
+def test_scores_equal_a_plain_loop_over_the_tokens(spark, model):
+    text, network = "w3 w4 rare7, W9 unseen w10 w29 rare0", model.network
+    embeddings, mixer, hidden_bias, output, output_bias, forks = network.layers(model.weights.astype(float))
+    known, words = dict(rows_of(model.vocabulary, "word", "rank")), token_hashes(pa.array([text]))[0].tolist()
+    ranks = [known.get(word, len(known) + 1) for word in words]
+    inputs = [0, 0, *(rank if rank < 16 else 16 + word % 32 for word, rank in zip(words, ranks)), 0, 0]
+    classes = sorted({(len(f"{rank:b}"), f"{rank:b}"[:2]) for rank in range(1, len(known) + 2)})
+    expected = 0
+    for at, rank in enumerate(ranks):
+        context = np.concatenate([embeddings[inputs[at + step]] for step in (0, 1, 3, 4)])
+        hidden, digits = np.maximum(context @ mixer + hidden_bias, 0), f"{rank:b}"
+        odds = np.exp(output @ hidden + output_bias)
+        expected += np.log(odds[classes.index((len(digits), digits[:2]))] / odds.sum())
+        for place in range(2, len(digits)):
+            if (upper := int(f"{digits[:place]}1".ljust(len(digits), "0"), 2)) <= len(known) + 1:
+                lean = forks[network.fork_rows(np.array([upper]))[0]] @ hidden
+                expected -= np.logaddexp(0, -lean if digits[place] == "1" else lean)
+    assert model.score(documents(spark, [text])).first().log_likelihood == pytest.approx(expected, rel=1e-4)
 
 
 def test_rare_tokens_are_learned_as_context(spark):
     rng, phrases = random.Random(4), [f"cue{number} {'left' if number % 2 else 'right'}" for number in range(4)]
     texts = [" ".join(rng.choices(phrases, k=20)) for _ in range(40)]
-    fitted = fit_masked_model(documents(spark, texts), mask_rate=1.0, common_tokens=2)
+    commoner = [" ".join(WORDS * 5)] * 90
+    fitted = fit_masked_model(documents(spark, texts + commoner), mask_rate=1.0, **SMALL)
     probes = [f"cue{number} {word}" for number in range(4) for word in ("left", "right")]
     scores = np.array(rows_of(fitted.score(documents(spark, probes)), "doc_id", "log_likelihood"))[:, 1]
     leaning_left = scores[::2] - scores[1::2]
     assert leaning_left[1::2].mean() > leaning_left[::2].mean() + 1
 
 
-def test_probabilities_add_up_over_common_and_rare_tokens(spark, model):
+def test_probabilities_add_up_over_common_rare_and_unknown_tokens(spark, model):
     scored = rows_of(model.score(documents(spark, [*WORDS, *RARE_WORDS, "unseen", "unheard"])))
     chances = np.exp([log_likelihood for _, _, log_likelihood, _ in scored])
-    assert chances.sum() == pytest.approx(1, abs=1e-4)
-    assert chances[[30, -1]] / chances[31] == pytest.approx([3, 0.5])
+    assert chances[:-1].sum() == pytest.approx(1, abs=1e-4) and chances[-1] == pytest.approx(chances[-2], rel=1e-4)
 
 
 def test_odd_rows_have_defined_scores(spark, model):

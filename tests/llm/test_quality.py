@@ -1,6 +1,8 @@
 """The positive-unlabelled quality classifier, judged on labels that it hasn't seen."""
 
 import random
+import re
+import string
 from zlib import crc32
 
 import numpy as np
@@ -35,6 +37,38 @@ def test_without_trusted_documents_nothing_is_known(spark):
     assert evaluate(spark, model.score, ["some text", None]) == [0.5, 0]
 
 
+def test_texts_of_the_same_style_with_other_words_are_rejected(spark):
+    # Made-up spam: prose in which a third of the words are from a small vocabulary of its own, in the same syllables.
+    rng = random.Random(2)
+    jargon = [word for word in prose(rng, 3_000).split() if len(word) > 6]
+    good = [prose(rng, 150) for _ in range(1_050)]
+    spam = [re.sub(r"\w{8}", lambda _: rng.choice(jargon), prose(rng, 150)) for _ in range(350)]
+    noise = [re.sub(r"\w", lambda _: rng.choice(string.ascii_lowercase), text) for text in good[:50]]
+    model = fit_quality(documents(spark, [*good[50:], *spam[50:]]), spark.range(500).toDF("doc_id"))
+    accepted = np.reshape(evaluate(spark, model.score, [*good[:50], *spam[:50], *noise]), (3, 50)) >= 0.7
+    assert accepted[0].mean() >= 0.95 and accepted[1].mean() <= 0.05 and not accepted[2].any()
+
+
+def test_the_gradient_is_that_of_the_risk_as_a_plain_loop_states_it():
+    rng = np.random.default_rng(0)
+    positives, unlabelled, weights = rng.normal(size=(7, 3)), rng.normal(size=(20, 3)), rng.normal(size=3)
+
+    def risk(weights):
+        def loss(rows, sign):
+            return sum(np.log(1 + np.exp(-sign * sum(row * weights))) for row in rows) / len(rows)
+
+        return 0.3 * loss(positives, 1) + max(loss(unlabelled, -1) - 0.3 * loss(positives, -1), 0)
+
+    slopes = [(risk(weights + step) - risk(weights)) / 1e-6 for step in 1e-6 * np.eye(3)]
+    assert risk_gradient(weights, positives, unlabelled, 0.3, 0.3) == pytest.approx(slopes, abs=1e-4)
+
+
+def test_the_query_scores_a_repeated_row_each_time(spark, tmp_path):
+    spark.createDataFrame([(1, "text"), (1, "text"), (None, "")], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert rows_of(queries.quality_scores(spark, str(tmp_path)), "doc_id", "score") == [(None, 0), (1, 0.5), (1, 0.5)]
+
+
 def test_a_negative_risk_is_pushed_back_up():
     positives, unlabelled, weights = np.array([[1.0, 0]]), np.array([[0, 1.0]]), np.array([5.0, -5])
     memorised, ignored = risk_gradient(weights, positives, unlabelled, prior=0.5, positive_weight=0.5)
@@ -53,8 +87,8 @@ def test_the_query_is_accurate_on_held_out_labels(spark, sample_dir):
         ) >= 0.95
 
 
-def test_held_out_labels_do_not_reach_the_model(spark, sample_dir):
+def test_neither_held_out_labels_nor_partitions_reach_the_model(spark, sample_dir):
     docs, labels = (queries.read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     flipped = labels.selectExpr("doc_id", "if(crc32(binary(string(doc_id))) % 4 = 2, 1 - quality, quality) AS quality")
-    weights = [queries.quality_model(docs, given).weights for given in (labels, flipped)]
+    weights = [queries.quality_model(*given).weights for given in ((docs, labels), (docs.repartition(13), flipped))]
     assert np.array_equal(*weights)

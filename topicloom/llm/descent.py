@@ -1,63 +1,73 @@
-"""Training in parallel: every task improves a copy of the weights on its own rows, and Spark averages the copies."""
+"""Training in parallel: each shard of the examples improves a copy of the weights, and Spark averages the copies.
+
+Shards are chosen by the examples and put into an order of their own, so the weights don't depend on how the input was
+partitioned, on the size of the cluster or on retries.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from topicloom.llm.arrays import gathered
+from topicloom.llm.arrays import scramble
+from topicloom.llm.texts import Texts
+from topicloom.llm.vector_sums import PARTS, as_parts, summed
 
 Gradient = Callable[[np.ndarray, np.ndarray, np.random.Generator], np.ndarray]
 
-_UNITS = 1 << 20
-_EXAMPLES_AT_ONCE = 1 << 18
+_UNITS = 1 << 32
 
 
 @dataclass(frozen=True)
 class Descent:
-    """Adam over minibatches. A task with few examples goes over them again until it has made ``least_steps``."""
+    """Adam over minibatches: ``epochs`` passes over each shard of about ``shard_examples``."""
 
     rate: float
     batch_size: int
-    least_steps: int
+    epochs: int
+    shard_examples: int
 
     def run(
-        self, rows: DataFrame, examples: Callable[[pa.RecordBatch], np.ndarray], gradient: Gradient, start: np.ndarray
+        self,
+        rows: DataFrame,
+        count: int,
+        example_bytes: int,
+        decode: Callable[[np.ndarray], np.ndarray],
+        gradient: Gradient,
+        start: np.ndarray,
     ) -> np.ndarray:
-        """One pass over all ``rows``. Returns the mean of the tasks' weights, by their numbers of examples.
+        """Train on all ``rows``, and return the mean of the shards' weights by their numbers of examples.
 
-        The mean is taken in fixed point, so it doesn't depend on the order in which tasks finish.
+        A row has a random ``lot`` and the bytes of a few ``examples``, of which there are about ``count`` in all.
+        ``example_bytes`` is a multiple of four.
         """
+        shards = count // self.shard_examples + 1
 
-        def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights, seen = self._descend(map(examples, batches), gradient, start)
-            if seen:
-                moves = np.rint((weights - start) * _UNITS).astype(np.int64)
-                moved = np.flatnonzero(moves)
-                yield pa.record_batch({"at": np.append(moved, len(start)), "move": np.append(moves[moved], 1) * seen})
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            data = np.concatenate([Texts.of(batch["examples"]).data for batch in batches])
+            records = data.reshape(-1, example_bytes).view(np.uint32)
+            hashes = records @ scramble(np.arange(1, records.shape[1] + 1, dtype=np.uint64))
+            examples = decode(records[np.argsort(hashes)].ravel())
+            moves = np.append(self.descend(examples, gradient, start) - start, 1.0)
+            yield as_parts(np.rint(moves * (_UNITS * len(examples) / self.shard_examples)).astype(np.int64))
 
-        moves = rows.mapInArrow(train, "at long, move long").groupBy("at")
-        sums = moves.agg(F.expr("double(sum(CAST(move AS decimal(28, 0))))")).toArrow()
-        totals = np.zeros(len(start) + 1)
-        totals[np.asarray(sums[0])] = sums[1]
-        return (start + totals[:-1] / max(totals[-1], 1) / _UNITS).astype(start.dtype)
+        dealt = rows.where("length(examples) > 0").selectExpr("examples", f"int(pmod(xxhash64(lot), {shards})) shard")
+        trained = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(train, PARTS)
+        totals = summed(trained, len(start) + 1)
+        return (start + totals[:-1] / max(totals[-1], 1)).astype(start.dtype)
 
-    def _descend(self, blocks: Iterable[np.ndarray], gradient: Gradient, start: np.ndarray) -> tuple[np.ndarray, int]:
+    def descend(self, examples: np.ndarray, gradient: Gradient, start: np.ndarray) -> np.ndarray:
         weights, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
-        random, steps, seen = np.random.default_rng(0), 0, 0
-        for block in map(np.concatenate, gathered(blocks, _EXAMPLES_AT_ONCE)):
-            seen += len(block)
-            batches = -(-len(block) // self.batch_size)
-            for _ in range(max(-(-(self.least_steps - steps) // batches), 1)):
-                for chosen in np.array_split(random.permutation(len(block)), batches):
-                    # The tiny offset keeps idle moments from decaying into slow denormal numbers.
-                    slope, steps = gradient(weights, block[chosen], random) + 1e-15, steps + 1
-                    mean += 0.1 * (slope - mean)
-                    square += 0.01 * (slope * slope - square)
-                    weights -= self.rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps) * mean / (np.sqrt(square) + 1e-6)
-        return weights, seen
+        random, batches = np.random.default_rng(0), -(-len(examples) // self.batch_size)
+        passes = (np.array_split(random.permutation(len(examples)), batches) for _ in range(self.epochs))
+        for steps, chosen in enumerate((chosen for one_pass in passes for chosen in one_pass), 1):
+            # The tiny offset keeps idle moments from decaying into slow denormal numbers.
+            slope = gradient(weights, examples[chosen], random) + 1e-15
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope * slope - square)
+            weights -= self.rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps) * mean / (np.sqrt(square) + 1e-6)
+        return weights

@@ -1,11 +1,8 @@
 """Scoring documents by masked pseudo-likelihood: how well each token is predicted from both of its sides.
 
-A token's probability is that of its frequency class, which the network predicts from the context, times its share of
-the class, from exact counts over the whole corpus. The commonest tokens are broadcast. The others form one class whose
-counts stay in a table and are joined to the documents that use them, so every token has its exact count.
-
-The network's size is fixed. As context, the very commonest tokens have an embedding each, and every other token has
-that of its hash bucket. The context tells which class is likely, but not which token within the class.
+All tokens of the corpus are counted and ranked, and the network predicts ranks. The commonest tokens' ranks are
+broadcast. A window around any other token gets its rank by a join and is then treated like the rest, so the size of the
+broadcast affects no score. As context, the very commonest tokens have an embedding each, and the others share by hash.
 
 Tokens are runs of letters and digits or of punctuation, with A-Z in lower case, and are known by a 64-bit hash.
 """
@@ -25,20 +22,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.arrays import GOLDEN, kept_offsets, offsets_of, ranges, scramble, sums_between
+from topicloom.llm.arrays import GOLDEN, kept_offsets, offsets_of, ranges, run_offsets, scramble, sums_between
 from topicloom.llm.descent import Descent
 from topicloom.llm.documents import one_per_id, texts_of
 from topicloom.llm.texts import Texts, chunked
-from topicloom.llm.window_network import WindowNetwork
-from topicloom.llm.word_counts import among_commonest, tallied
-from topicloom.operators.skew import salted_join, use_all_cores
+from topicloom.llm.window_network import WindowNetwork, rank_classes
+from topicloom.llm.word_counts import tallied
+from topicloom.operators.running import with_running_total
+from topicloom.operators.skew import hot_keys, salted_join, use_all_cores
 from topicloom.session import checkpointed
 
-COMMON_TOKENS = 500_000
+BROADCAST_TOKENS = 500_000
+DESCENT = Descent(rate=0.01, batch_size=2_048, epochs=1, shard_examples=1 << 19)
 
-_DESCENT = Descent(rate=0.01, batch_size=1_024, least_steps=12)
-_UNSEEN_COUNT = 0.5
-_TOKENS_AT_ONCE = 2_048
+_TOKENS_AT_ONCE = 1_024
+_PASSAGE_TOKENS = 1_024
+_RARE = "rare array<struct<word: long, context: binary>>"
 _KINDS = bytes(
     0 if chr(byte) in string.whitespace else 2 if chr(byte) in string.punctuation else 1 for byte in range(256)
 )
@@ -46,30 +45,32 @@ _KINDS = bytes(
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The network with its ``weights``, the ``counts`` of all tokens, and the broadcast ``common`` ones."""
+    """The network with its ``weights``, the ``vocabulary`` with counts and ranks, and its broadcast ``common`` head."""
 
     network: WindowNetwork
     weights: np.ndarray
-    counts: DataFrame
+    vocabulary: DataFrame
     common: Broadcast
-    rare_total: int
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document ``doc_id``, ``n_tokens``, the summed natural ``log_likelihood`` and ``pseudo_perplexity``.
 
-        Every token of a text is scored, however long it is. A token that the corpus lacks counts as half an
-        occurrence. A null or blank text has no tokens, a sum of zero and a null perplexity. Null and repeated ids are
-        resolved by ``one_per_id``, other columns are ignored, and an empty table gives no rows.
+        Every token of a text is scored, however long it is. Tokens that the corpus lacks share the last rank. A null
+        or blank text has no tokens, a sum of zero and a null perplexity. Null and repeated ids are resolved by
+        ``one_per_id``, other columns are ignored, and an empty table gives no rows.
         """
-        score = partial(_score_texts, self.network, self.weights, self.common)
-        schema = "doc_id long, n_tokens long, known double, rare array<long>"
+        network, weights = self.network, self.weights
+
+        @F.arrow_udf("double")
+        def log_probability(examples: pa.Array) -> pa.Array:
+            return pa.array(_log_probabilities(network, weights, Texts.of(examples).data.view(network.example)))
+
+        score = partial(_score_texts, network, weights, self.common)
+        schema = f"doc_id long, n_tokens long, known double, {_RARE}"
         scored = checkpointed(use_all_cores(texts_of(one_per_id(docs))).mapInArrow(score, schema))
-        tokens = scored.selectExpr("doc_id", "explode(rare) AS word")
-        uses = salted_join(tokens, self.counts, "word", "left", ["doc_id"])
-        share = f"coalesce(count, {_UNSEEN_COUNT}D) / {self.rare_total + 1}"
-        rare = uses.groupBy("doc_id").agg(F.expr(f"sum(ln({share})) AS shares"))
-        totals = scored.join(rare, "doc_id", "left")
-        totals = totals.selectExpr("doc_id", "n_tokens", "known + coalesce(shares, 0D) AS log_likelihood")
+        rare = _rare_examples(scored, "doc_id", self.vocabulary, None).withColumn("log", log_probability("examples"))
+        totals = scored.join(rare.groupBy("doc_id").agg(F.sum("log").alias("rest")), "doc_id", "left")
+        totals = totals.selectExpr("doc_id", "n_tokens", "known + coalesce(rest, 0D) AS log_likelihood")
         return totals.withColumn("pseudo_perplexity", F.expr("exp(-try_divide(log_likelihood, n_tokens))"))
 
 
@@ -77,110 +78,125 @@ def fit_masked_model(
     docs: DataFrame,
     network: WindowNetwork = WindowNetwork(),
     mask_rate: float = 0.15,
-    averagings: int = 4,
-    common_tokens: int = COMMON_TOKENS,
+    averagings: int = 8,
+    descent: Descent = DESCENT,
+    broadcast_tokens: int = BROADCAST_TOKENS,
 ) -> MaskedModel:
-    """Count the tokens of all texts, and train the network on ``mask_rate`` of the positions of each.
+    """Rank the tokens of all texts, and train the network on ``mask_rate`` of the positions of each.
+
+    The texts are dealt into ``averagings`` parts, after each of which the shards' weights are averaged. The model
+    depends on the ids and texts alone, not on their partitions. Tokens with equal counts rank by their hashes.
 
-    The masked positions are dealt into ``averagings`` parts, after each of which the tasks' weights are averaged.
+    Texts of any length are read whole, and null or blank ones add nothing. Null and repeated ids are resolved by
+    ``one_per_id``, and other columns are ignored. After an empty table, every token is unknown and has probability 1.
     """
     if network.inputs + network.buckets > 1 << 16:
         raise ValueError("The network's inputs and buckets must be at most 65,536 together.")
-    texts = use_all_cores(docs.selectExpr("string(text) AS text"))
-    tallies = texts.mapInArrow(_count_tokens, "word long, count long")
-    counts = checkpointed(tallies.groupBy("word").agg(F.sum("count").alias("count")))
-    head = counts.where(among_commonest(counts, common_tokens))
-    table = head.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    hashes, uses = np.asarray(table["word"]), np.asarray(table["count"])
-    rare_total = (counts.selectExpr("sum(count)").first()[0] or 0) - int(uses.sum())
-
-    classes = _frequency_classes(uses, network.classes - 1)
-    class_counts = np.append(np.bincount(classes, uses, network.classes - 1), rare_total + 1)
-    # The last entry stands for every rare token.
-    entries = (hashes, np.append(classes, network.classes - 1), np.append(np.log(uses / class_counts[classes]), 0))
-    common = docs.sparkSession.sparkContext.broadcast(entries)
-
-    mask = partial(_mask, network, common, mask_rate, averagings)
-    masked = checkpointed(texts.mapInArrow(mask, "part int, examples binary"))
-    weights = network.initial_weights(class_counts)
+    texts = use_all_cores(texts_of(one_per_id(docs)))
+    counts = texts.mapInArrow(_count_tokens, "word long, count long").groupBy("word").agg(F.expr("-sum(count) rarity"))
+    ranked = with_running_total(checkpointed(counts), "1", ["rarity", "word"])
+    vocabulary = checkpointed(ranked.selectExpr("word", "-rarity AS count", "before + 1 AS rank"))
+    is_common = F.col("rank") <= max(broadcast_tokens, network.inputs)
+    head = vocabulary.where(is_common).select("word", "rank").toArrow().sort_by("rank")
+    common = docs.sparkSession.sparkContext.broadcast(np.asarray(head["word"]))
+
+    classes = vocabulary.groupBy(F.expr("length(bin(rank))"), F.expr("left(bin(rank), 2)"))
+    *_, last_ranks, uses = map(np.asarray, classes.agg(F.max("rank"), F.sum("count")).toArrow().columns)
+    network = replace(network, tokens=int(last_ranks.max(initial=0)) + 1)
+    weights = network.initial_weights(np.bincount(rank_classes(np.append(last_ranks, network.tokens))[0], [*uses, 0]))
+
+    schema = f"lot long, examples binary, {_RARE}"
+    masked = checkpointed(texts.mapInArrow(partial(_mask, network, common, mask_rate), schema))
+    rare = _rare_examples(masked, "lot", vocabulary, hot_keys(vocabulary.where(~is_common), "word", "count"))
+    examples = masked.drop("rare").union(checkpointed(rare))
     for part in range(averagings):
-        weights = replace(_DESCENT, rate=_DESCENT.rate * (1 - part / averagings)).run(
-            masked.where(f"part = {part}"),
-            lambda batch: Texts.of(batch["examples"]).data.view(np.uint16).reshape(-1, 2 * network.reach + 1),
-            lambda current, examples, _: network.gradient(current, examples),
+        weights = replace(descent, rate=descent.rate * (1 - part / averagings)).run(
+            examples.where(f"pmod(lot, {averagings}) = {part}"),
+            int(uses.sum() * mask_rate / averagings),
+            network.example.itemsize,
+            lambda data: data.view(network.example),
+            lambda current, batch, _: network.gradient(current, batch),
             weights,
         )
-    return MaskedModel(network, weights, counts, common, rare_total)
+    return MaskedModel(network, weights, vocabulary, common)
 
 
-def _frequency_classes(uses: np.ndarray, count: int) -> np.ndarray:
-    """Cut tokens, commonest first, into classes that each take an equal share of the uses that are left."""
-    reached, classes, start = offsets_of(uses), np.zeros(len(uses), np.int32), 0
-    for number in range(count):
-        classes[start:] = number
-        goal = reached[start] + (reached[-1] - reached[start]) / (count - number)
-        start = min(np.searchsorted(reached, goal), len(uses))
-    return classes
-
-
-def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ``word`` of each token of some texts, and the offsets of each text's tokens."""
     texts = Texts.of(pc.ascii_lower(column))
     hashes, offsets = texts.word_hashes(texts.translated(_KINDS))
     return hashes.view(np.int64), offsets
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return tallied(pa.array(_tokens(batch["text"])[0]) for batch in chunked(batches))
+    return tallied(pa.array(token_hashes(batch["text"])[0]) for batch in chunked(batches))
+
+
+def _rare_examples(rows: DataFrame, key: str, vocabulary: DataFrame, hot: list[int] | None) -> DataFrame:
+    """Complete each ``rare`` window with its token's rank, or with 0 if the vocabulary lacks it."""
+    windows = salted_join(rows.selectExpr(key, "inline(rare)"), vocabulary, "word", "left", [key], hot)
+    return windows.selectExpr(key, "concat(context, unhex(lpad(hex(ifnull(rank, 0L)), 16, '0'))) AS examples")
 
 
 class _Windows:
     """The tokens of some texts, laid out so that a window beyond either end of a text reads a border mark."""
 
-    def __init__(self, column: pa.Array, network: WindowNetwork, index: pd.Index, classes: np.ndarray):
-        self.hashes, self.offsets = _tokens(column)
-        self.ranks, lengths = index.get_indexer(self.hashes), np.diff(self.offsets)
+    def __init__(self, column: pa.Array, network: WindowNetwork, common: pd.Index):
+        self._network, (self._hashes, self.offsets) = network, token_hashes(column)
+        self._ranks, lengths = common.get_indexer(self._hashes) + 1, np.diff(self.offsets)
         starts = offsets_of(lengths + network.reach) + network.reach
-        border = network.inputs - 1
-        hashed = network.inputs + self.hashes % network.buckets
-        self._places, self._classes = ranges(starts[:-1], lengths), classes
-        self._inputs = np.full(starts[-1], border, np.uint16)
-        self._inputs[self._places] = np.where((self.ranks < 0) | (self.ranks >= border), hashed, self.ranks)
-        self._steps = [step for step in range(-network.reach, network.reach + 1) if step]
+        hashed = network.inputs + self._hashes % network.buckets
+        self._places, self._inputs = ranges(starts[:-1], lengths), np.zeros(starts[-1], np.uint16)
+        self._inputs[self._places] = np.where((self._ranks == 0) | (self._ranks >= network.inputs), hashed, self._ranks)
+
+    def split(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """For stretches of some tokens: the examples of the common ones, their offsets, and lists of the rare ones."""
+        examples = np.empty(len(tokens), self._network.example)
+        places, reach = self._places[tokens], self._network.reach
+        for column, step in enumerate([*range(-reach, 0), *range(1, reach + 1)]):
+            examples["context"][:, column] = self._inputs[places + step]
+        examples["rank"] = ranks = self._ranks[tokens]
+        rare, rare_offsets = np.flatnonzero(ranks == 0), kept_offsets(ranks == 0, offsets)
+        contexts = _as_bytes(examples["context"][rare], np.arange(len(rare) + 1))
+        listed = pa.StructArray.from_arrays([self._hashes[tokens[rare]], contexts], ["word", "context"])
+        return examples.compress(ranks > 0), offsets - rare_offsets, pa.ListArray.from_arrays(rare_offsets, listed)
+
 
-    def examples(self, tokens: np.ndarray | slice) -> np.ndarray:
-        context = (self._inputs[self._places[tokens] + step] for step in self._steps)
-        return np.column_stack([*context, np.uint16(self._classes[self.ranks[tokens]])])
+def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return Texts(np.frombuffer(values.tobytes(), np.uint8), offsets * values[:1].nbytes).to_arrow()
 
 
 def _mask(
-    network: WindowNetwork, common: Broadcast, rate: float, parts: int, batches: Iterable[pa.RecordBatch]
+    network: WindowNetwork, common: Broadcast, rate: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    hashes, classes, _ = common.value
-    index = pd.Index(hashes)
+    """One row per passage of a text, so that no long text weighs on a single shard."""
+    index = pd.Index(common.value)
     for batch in chunked(batches):
-        windows = _Windows(batch["text"], network, index, classes)
+        windows = _Windows(batch["text"], network, index)
+        seeds = np.repeat(scramble(np.asarray(batch["doc_id"]).view(np.uint64) + GOLDEN), np.diff(windows.offsets))
         positions = ranges(0, np.diff(windows.offsets)).view(np.uint64)
-        lots = (scramble(windows.hashes.view(np.uint64) + positions * GOLDEN) >> 32) // int(rate / parts * 2**32 + 1)
-        examples = [windows.examples(np.flatnonzero(lots == part)).tobytes() for part in range(parts)]
-        yield pa.record_batch({"part": np.arange(parts, dtype=np.int32), "examples": examples})
+        chosen = np.flatnonzero(scramble(seeds - (positions + 1) * GOLDEN) >> 32 < rate * 2**32)
+        lots = scramble(seeds[chosen] + positions[chosen] // _PASSAGE_TOKENS * GOLDEN).view(np.int64)
+        examples, offsets, rare = windows.split(chosen, passages := run_offsets(lots))
+        yield pa.record_batch({"lot": lots[passages[:-1]], "examples": _as_bytes(examples, offsets), "rare": rare})
+
+
+def _log_probabilities(network: WindowNetwork, weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    logs = np.empty(len(examples))
+    for start in range(0, len(examples), _TOKENS_AT_ONCE):
+        part = examples[start : start + _TOKENS_AT_ONCE].copy()
+        part["rank"][part["rank"] == 0] = network.tokens
+        logs[start : start + len(part)] = network.log_probabilities(weights, part)
+    return logs
 
 
 def _score_texts(
     network: WindowNetwork, weights: np.ndarray, common: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    hashes, classes, log_shares = common.value
-    index = pd.Index(hashes)
+    index = pd.Index(common.value)
     for batch in chunked(batches):
-        windows = _Windows(batch["text"], network, index, classes)
-        logs, rare = log_shares[windows.ranks], windows.ranks < 0
-        for start in range(0, len(logs), _TOKENS_AT_ONCE):
-            tokens = slice(start, start + _TOKENS_AT_ONCE)
-            logs[tokens] += network.log_probabilities(weights, windows.examples(tokens))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(windows.offsets),
-                "known": sums_between(logs, windows.offsets),
-                "rare": pa.ListArray.from_arrays(kept_offsets(rare, windows.offsets), windows.hashes[rare]),
-            }
-        )
+        windows = _Windows(batch["text"], network, index)
+        examples, offsets, rare = windows.split(np.arange(windows.offsets[-1]), windows.offsets)
+        known = sums_between(_log_probabilities(network, weights, examples), offsets)
+        sizes = np.diff(windows.offsets)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": sizes, "known": known, "rare": rare})

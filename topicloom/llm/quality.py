@@ -20,28 +20,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.descent import Descent
-from topicloom.llm.text_style import MEASURES, style_measures
-from topicloom.llm.texts import chunk_slices
-from topicloom.operators.batches import list_array, vector_matrix
+from topicloom.llm.text_content import CONTENT_MEASURES, content_measures, gram_weights
+from topicloom.llm.text_style import STYLE_MEASURES, style_measures
+from topicloom.llm.texts import Texts, chunk_slices
 from topicloom.operators.skew import use_all_cores
 from topicloom.session import checkpointed
 
 MAX_POSITIVES = 50_000
+MEASURES = (*STYLE_MEASURES, *CONTENT_MEASURES)
 
-_DESCENT = Descent(rate=0.03, batch_size=1_024, least_steps=200)
+_DESCENT = Descent(rate=0.05, batch_size=4_096, epochs=100, shard_examples=50_000)
 _PASSES = 2
-_SHARD_ROWS = 50_000
 _DECAY = 1e-3
 _KNOTS = np.float32([2, 4, 6])
 _FEW_WORDS = 30
 _BINS = 200
 _WORDS = MEASURES.index("log_words")
+_SUSPICION = -2.0
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Logistic in how far each style measure lies outside its usual range among trusted documents."""
+    """Logistic in how far each of the ``MEASURES`` lies outside its usual range among trusted documents."""
 
+    grams: np.ndarray
     centre: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
@@ -64,7 +66,7 @@ class QualityModel:
         """Between 0 and 1, higher for better texts. Each is read whole, and one that is null or blank scores 0."""
 
         def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (pa.array(self.scores(measures)) for measures in _measured(batches))
+            return (pa.array(self.scores(measures)) for measures in _measured(batches, self.grams))
 
         # Marked non-deterministic only so that a filter on the score doesn't compute it twice.
         return F.arrow_udf(score_texts, "double").asNondeterministic()(text)
@@ -73,31 +75,37 @@ class QualityModel:
 def fit_quality(docs: DataFrame, trusted: DataFrame, max_positives: int = MAX_POSITIVES) -> QualityModel:
     """Learn from every row of ``docs`` as unlabelled, and from those whose ``doc_id`` is in ``trusted`` as good.
 
-    At most ``max_positives`` trusted rows are used, picked by hash. Only texts are inputs of the model. Repeated rows
-    count repeatedly, rows without an id can't be trusted, and rows without words are ignored. Without any trusted text,
-    as on an empty table, nothing can be learned and every text with words scores one half.
+    At most ``max_positives`` trusted rows are used, picked by hash. Only texts are inputs of the model, each read
+    whole, and other columns are ignored whatever their names. Repeated rows count repeatedly, rows without an id can't
+    be trusted, and rows without words are ignored. Without any trusted text, as on an empty table, nothing can be
+    learned and every text with words scores one half.
     """
+    texts = use_all_cores(docs).selectExpr("doc_id", "string(text) AS text")
+    known = docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi").distinct()
+    picked = checkpointed(known.orderBy(F.xxhash64("doc_id")).limit(max_positives).withColumn("trusted", F.lit(True)))
+    marked = texts.join(F.broadcast(picked), "doc_id", "left").fillna({"trusted": False})
+    grams = gram_weights(marked.drop("doc_id"))
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("binary")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(list_array, _measured(batches))
+        for rows in _measured(batches, grams):
+            yield pa.array(list(map(np.ndarray.tobytes, rows)), pa.binary(), mask=rows[:, _WORDS] == 0)
 
-    rows = checkpointed(use_all_cores(docs).select("doc_id", measure(F.col("text").cast("string")).alias("measures")))
-    rows = rows.where(f"measures[{_WORDS}] > 0").withColumn("lot", F.xxhash64("doc_id", "measures"))
-    chosen = rows.join(trusted.select("doc_id"), "doc_id", "left_semi").orderBy("lot").limit(max_positives)
-    positives = _matrix(chosen.select("measures").toArrow())
+    rows = checkpointed(marked.select("doc_id", "trusted", measure("text").alias("examples")))
+    unlabelled = rows.where("examples IS NOT NULL").withColumn("lot", F.xxhash64("doc_id", "examples"))
+    positives = _matrix(unlabelled.where("trusted").orderBy("lot").limit(max_positives).toArrow())
     weights = np.zeros(1 + 2 * len(MEASURES) * len(_KNOTS), np.float32)
     if not len(positives):
-        return QualityModel(np.zeros(len(MEASURES)), np.ones(len(MEASURES)), weights, 0.5)
+        return QualityModel(grams, np.zeros(len(MEASURES)), np.ones(len(MEASURES)), weights, 0.5)
 
     low, centre, high = np.float32(np.percentile(positives, [10, 50, 90], axis=0))
-    model = QualityModel(centre, np.maximum((high - low) / 2, np.float32(0.01)), weights, 0.0)
-    shards = rows.repartition(rows.count() // _SHARD_ROWS + 1, "lot").sortWithinPartitions("lot")
-    unlabelled = checkpointed(shards.select("measures"))
+    model = QualityModel(grams, centre, np.maximum((high - low) / 2, np.float32(0.01)), _presumed_weights(), 0.0)
     shared = docs.sparkSession.sparkContext.broadcast(model.features(positives))
     contrast = _minimise(model, unlabelled, shared, positive_weight=1.0)
-    model = replace(contrast, prior=_estimate_prior(contrast, unlabelled, positives))
-    return _minimise(model, unlabelled, shared, positive_weight=model.prior)
+    model = replace(contrast, prior=_estimate_prior(contrast, unlabelled.select("examples"), positives))
+    model = _minimise(model, unlabelled, shared, positive_weight=model.prior)
+    shared.unpersist()
+    return model
 
 
 def risk_gradient(
@@ -115,16 +123,28 @@ def risk_gradient(
     return negative_slope - positive_weight * _sigmoid(-good) @ positives / len(good)
 
 
+def _presumed_weights() -> np.ndarray:
+    """What the weights decay to where the corpus says nothing: letter sequences unlike all trusted ones are junk."""
+    ramps = np.zeros((len(_KNOTS), 2, len(MEASURES)), np.float32)
+    ramps[:, 1, MEASURES.index("familiar_letter_triples")] = _SUSPICION
+    return np.append(np.float32(0), ramps)
+
+
 def _minimise(model: QualityModel, unlabelled: DataFrame, positives: Broadcast, positive_weight: float) -> QualityModel:
-    def gradient(weights: np.ndarray, measures: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        good = positives.value[random.integers(len(positives.value), size=_DESCENT.batch_size)]
-        slope = risk_gradient(weights, good, model.features(measures), model.prior, positive_weight)
-        slope[1:] += _DECAY * weights[1:]
+    presumed, count = _presumed_weights(), unlabelled.count()
+
+    def features(data: np.ndarray) -> np.ndarray:
+        return model.features(data.view(np.float32).reshape(-1, len(MEASURES)))
+
+    def gradient(weights: np.ndarray, mixed: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        good = positives.value[random.integers(len(positives.value), size=_DESCENT.batch_size // 4)]
+        slope = risk_gradient(weights, good, mixed, model.prior, positive_weight)
+        slope[1:] += _DECAY * (weights - presumed)[1:]
         return slope
 
     weights = model.weights
     for _ in range(_PASSES):
-        weights = _DESCENT.run(unlabelled, _matrix, gradient, weights)
+        weights = _DESCENT.run(unlabelled, count, 4 * len(MEASURES), features, gradient, weights)
     return replace(model, weights=weights)
 
 
@@ -146,12 +166,13 @@ def _bins(model: QualityModel, edges: np.ndarray, batches: Iterator[pa.RecordBat
         yield pa.record_batch({"bin": np.searchsorted(edges, model.scores(_matrix(batch)), "right")})
 
 
-def _measured(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
-    return (style_measures(texts[rows]) for texts in batches for rows in chunk_slices(texts))
+def _measured(batches: Iterator[pa.Array], grams: np.ndarray) -> Iterator[np.ndarray]:
+    parts = (texts[rows] for texts in batches for rows in chunk_slices(texts))
+    return (np.hstack([style_measures(texts), content_measures(texts, grams)]) for texts in parts)
 
 
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return vector_matrix(rows["measures"], len(MEASURES))
+    return Texts.of(pa.array(rows["examples"], pa.binary())).data.view(np.float32).reshape(-1, len(MEASURES))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

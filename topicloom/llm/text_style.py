@@ -24,7 +24,7 @@ _KIND_OF = bytes(
     next((kind for kind, chars in enumerate(_BYTE_KINDS.values(), 1) if chr(byte) in chars), 0) for byte in range(256)
 )
 
-MEASURES = (
+STYLE_MEASURES = (
     *_BYTE_KINDS,
     "log_words",
     "log_word_length",
@@ -37,7 +37,7 @@ MEASURES = (
 
 
 def style_measures(column: pa.Array) -> np.ndarray:
-    """One row of ``MEASURES`` per text. Those without ``log`` are shares of its bytes or of its words."""
+    """One row of ``STYLE_MEASURES`` per text. Those without ``log`` are shares of its bytes or of its words."""
     texts = Texts.of(column)
     kinds, sizes = texts.translated(_KIND_OF), np.maximum(np.diff(texts.offsets), 1)
     marked = np.flatnonzero(kinds != 0)

@@ -1,4 +1,9 @@
-"""A small network that predicts the class of a hidden token from the tokens on both sides of it."""
+"""A small network that predicts a hidden token from the tokens on both sides of it.
+
+A token is known by its frequency rank, from 1, and the output is a hierarchical softmax over the rank's binary digits.
+A softmax chooses the number of digits together with the first two, and a logistic unit each further one. So every token
+has a path of its own and the context decides every step, yet a common token costs few steps and no token needs a table.
+"""
 
 from __future__ import annotations
 
@@ -7,61 +12,96 @@ from math import prod
 
 import numpy as np
 
-from topicloom.llm.arrays import offsets_of
+from topicloom.llm.arrays import GOLDEN, offsets_of, ranges
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The embeddings of ``reach`` tokens on each side, one rectified layer, and a softmax over ``classes``.
+    """The embeddings of ``reach`` tokens on each side, one rectified layer, and an output over ``tokens`` ranks.
 
-    All weights are one flat vector. An example is a row of the neighbours' input numbers followed by the true class.
-    There are ``inputs`` embeddings with one meaning each, and after them ``buckets`` for tokens to share by hash.
+    All weights are one flat vector. There are ``inputs`` embeddings with one meaning each, and after them ``buckets``
+    for tokens to share by hash. Likewise the first half of the ``forks`` have one meaning each, and the rest are
+    shared.
     """
 
     reach: int = 2
     inputs: int = 4_096
     width: int = 16
     hidden: int = 32
-    classes: int = 96
+    forks: int = 4_096
+    tokens: int = 1
 
     @property
     def buckets(self) -> int:
         return 2 * self.inputs
 
+    @property
+    def example(self) -> np.dtype:
+        """The neighbours' input numbers and the true rank."""
+        return np.dtype([("context", "<u2", (2 * self.reach,)), ("rank", ">i8")])
+
     def initial_weights(self, class_counts: np.ndarray, seed: int = 0) -> np.ndarray:
-        """Weights that ignore the context and predict each class by its share."""
+        """Weights that ignore the context. They predict each class by its share, and its tokens evenly."""
         weights = np.random.default_rng(seed).normal(0, 0.15, sum(map(prod, self._shapes()))).astype(np.float32)
-        *_, output, output_bias = self._layers(weights)
-        output[:], output_bias[:] = 0, np.log((class_counts + 1e-3) / (class_counts + 1e-3).sum())
+        *_, output, output_bias, forks = self.layers(weights)
+        output[:], forks[:], output_bias[:] = 0, 0, np.log((class_counts + 0.5) / (class_counts + 0.5).sum())
         return weights
 
     def log_probabilities(self, weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
-        """The log-probability of each example's class."""
-        *_, logits = self._forward(weights, examples)
-        true = logits[examples[:, -1], np.arange(len(examples))]
-        return true - np.log(np.exp(logits, out=logits).sum(axis=0))
+        """The log-probability of each example's token."""
+        _, hidden, logits = self._forward(weights, examples)
+        classes, owners, rows, signs = self._paths(examples["rank"].astype(np.int64))
+        margins = np.einsum("ij,ij->i", self.layers(weights)[-1].take(rows, 0), hidden.take(owners, 0)) * signs
+        steps = np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
+        chosen = logits[classes, np.arange(len(examples))] + np.bincount(owners, steps, len(examples))
+        return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
 
     def gradient(self, weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability."""
-        embeddings, mixer, _, output, _ = self._layers(weights)
+        embeddings, mixer, _, output, _, forks = self.layers(weights)
         context, hidden, logits = self._forward(weights, examples)
+        classes, owners, rows, signs = self._paths(examples["rank"].astype(np.int64))
         errors = np.exp(logits, out=logits)
         errors /= errors.sum(axis=0)
-        errors[examples[:, -1], np.arange(len(examples))] -= 1
-        hidden_errors = errors.T @ output * (hidden > 0)
-        cells = examples[:, :-1, None].astype(np.intp) * self.width + np.arange(self.width)
+        errors[classes, np.arange(len(examples))] -= 1
+        passed, seen = forks.take(rows, 0), hidden.take(owners, 0)
+        fork_errors = ((np.tanh(np.einsum("ij,ij->i", passed, seen) / 2) - signs) / 2)[:, None]
+        hidden_errors = (errors.T @ output + _sum_rows(owners, fork_errors * passed, hidden)) * (hidden > 0)
         slopes = (
-            np.bincount(cells.ravel(), (hidden_errors @ mixer.T).ravel(), embeddings.size),
+            _sum_rows(examples["context"].ravel(), hidden_errors @ mixer.T, embeddings),
             context.T @ hidden_errors,
             hidden_errors.sum(axis=0),
             errors @ hidden,
             errors.sum(axis=1),
+            _sum_rows(rows, fork_errors * seen, forks),
         )
-        return np.concatenate(slopes, axis=None, dtype=weights.dtype) / len(examples)
+        return np.concatenate(slopes, axis=None) / len(examples)
+
+    def layers(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Views of the embeddings, the hidden layer and its bias, the class layer and its bias, and the forks."""
+        starts = offsets_of(list(map(prod, self._shapes())))
+        return [weights[start : start + prod(shape)].reshape(shape) for start, shape in zip(starts, self._shapes())]
+
+    def fork_rows(self, splits: np.ndarray) -> np.ndarray:
+        """Where the weights of some forks are. A fork is known by the first rank of its upper branch."""
+        own = self.forks // 2
+        shared = (splits.view(np.uint64) * GOLDEN >> 32) * own >> 32
+        return np.where(splits < own, splits, own + shared.view(np.int64))
+
+    def _paths(self, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each rank's class, and for each fork on the way its owner, its row, and 1 or -1 for the branch taken."""
+        classes, depths = rank_classes(ranks)
+        owners, digits, own = np.repeat(np.arange(len(ranks)), depths), ranges(0, depths), np.repeat(ranks, depths)
+        own >>= digits
+        splits = (own | 1) << digits
+        # A fork whose upper branch holds no token is no choice.
+        if not (real := splits <= self.tokens).all():
+            owners, own, splits = owners[real], own[real], splits[real]
+        return classes, owners, self.fork_rows(splits), 2 * (own & 1).astype(np.float32) - 1
 
     def _forward(self, weights: np.ndarray, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        embeddings, mixer, hidden_bias, output, output_bias = self._layers(weights)
-        context = embeddings.take(examples[:, :-1], axis=0).reshape(len(examples), len(mixer))
+        embeddings, mixer, hidden_bias, output, output_bias, _ = self.layers(weights)
+        context = embeddings.take(examples["context"], axis=0).reshape(len(examples), len(mixer))
         hidden = np.maximum(context @ mixer + hidden_bias, 0)
         logits = output @ hidden.T
         logits += output_bias[:, None]
@@ -69,15 +109,25 @@ class WindowNetwork:
         return context, hidden, logits
 
     def _shapes(self) -> list[tuple[int, ...]]:
-        context = 2 * self.reach * self.width
+        classes = int(rank_classes(np.int64(self.tokens))[0]) + 1
         return [
             (self.inputs + self.buckets, self.width),
-            (context, self.hidden),
+            (2 * self.reach * self.width, self.hidden),
             (self.hidden,),
-            (self.classes, self.hidden),
-            (self.classes,),
+            (classes, self.hidden),
+            (classes,),
+            (self.forks, self.hidden),
         ]
 
-    def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
-        starts = offsets_of(list(map(prod, self._shapes())))
-        return [weights[start : start + prod(shape)].reshape(shape) for start, shape in zip(starts, self._shapes())]
+
+def rank_classes(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each rank's class, from 0, and the number of its binary digits that the class leaves open."""
+    depths = np.maximum(np.frexp(ranks)[1] - 2, 0)
+    return (ranks >> depths) + 2 * depths - 1, depths
+
+
+def _sum_rows(rows: np.ndarray, values: np.ndarray, like: np.ndarray) -> np.ndarray:
+    cells = rows.astype(np.intp)[:, None] * like.shape[1] + np.arange(like.shape[1])
+    sums = np.zeros_like(like)
+    np.add.at(sums.ravel(), cells.ravel(), values.ravel())
+    return sums
