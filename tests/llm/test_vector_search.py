@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import with_clashing_columns
 from tests.results import assert_matches_sql, rows_of
-from topicloom.llm import queries, queries_sql
+from topicloom.llm import block_max_search, queries, queries_sql
 from topicloom.llm.block_max_search import BlockIndex, exact_top_k
 from topicloom.llm.cross_polytope import CrossPolytopeHash, hadamard
 from topicloom.llm.nearest_neighbours import NeighbourIndex, nearest_neighbours, usable_vectors
@@ -48,8 +48,8 @@ def rows():
 
 @pytest.mark.parametrize("tile_values", [TILE_VALUES, 1_000])
 def test_exact_search_equals_scoring_every_pair(spark, rows, tile_values):
-    rows = [*rows, (1000, [2.0**24 + 2, 3 / 64]), (1001, [2.0**24 + 2, 1 / 64])]
-    table = with_clashing_columns(spark.createDataFrame([*rows, *rows[50:60], (None, [1.0]), (2000, [1e30])], VECTORS))
+    rows = [*rows, (1000, [2.0**24 + 2, 3 / 64]), (1001, [2.0**24 + 2, 1 / 64]), (2000, [3.0] * 15 + [2.0**100])]
+    table = with_clashing_columns(spark.createDataFrame([*rows, *rows[50:60], (None, [1.0])], VECTORS))
     found = exact_top_k(table, table.where("vec_id % 5 = 0"), k=7, block_rows=8, tile_values=tile_values)
     quantised = {number: [floor(64 * x) for x in vector] for number, vector in finite(rows).items()}
     assert rows_of(found) == list(every_pair(quantised, 7, 5))
@@ -67,6 +67,17 @@ def test_blocks_that_cannot_reach_the_kth_score_are_skipped():
     assert set(hits.rows // 16) == {100 // 16} and index.blocks_scored == 1
 
 
+def test_queries_are_sent_only_to_the_tiles_that_can_reach_their_kth_score(spark, monkeypatch):
+    visits, search, rng = [], block_max_search.search_tiles, np.random.default_rng(0)
+    monkeypatch.setattr(block_max_search, "search_tiles", lambda *given: visits.append(given[1]) or search(*given))
+    rows = list(enumerate((np.eye(20)[rng.integers(20, size=800)] + rng.integers(-2, 3, (800, 20)) / 64).tolist()))
+    table = spark.createDataFrame(rows, VECTORS)
+    found = exact_top_k(table, table.where("vec_id % 10 = 0"), k=5, block_rows=8, tile_values=800)
+    assert rows_of(found) == list(every_pair({row: [floor(64 * x) for x in vector] for row, vector in rows}, 5, 10))
+    queries_times_tiles = 80 * 20
+    assert sum(visitors.count() for visitors in visits) < queries_times_tiles / 3
+
+
 def test_the_exact_query_equals_its_sql(spark, sample_dir):
     assert_matches_sql(queries.exact_vector_search(spark, sample_dir), queries_sql.EXACT_VECTOR_SEARCH, sample_dir)
 

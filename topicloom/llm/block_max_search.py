@@ -1,23 +1,45 @@
 """Exact top-k search by integer inner product, a block of rows at a time.
 
-The method is block-max pruning (Mallia, Suel and Tonellotto, 2024), with vector components as terms. Rows with
-consecutive ids form blocks. The sum of each term's greatest possible contribution bounds the scores of a block, so a
-query visits blocks by falling bound and stops once the bound is below its k-th best score.
+The method is block-max pruning (Mallia, Suel and Tonellotto, 2024), with vector components as terms. Rows are
+renumbered so that those with the same dominant terms are neighbours, and ranges of them form blocks. The sum of each
+term's greatest possible contribution bounds the scores of a block, so a query visits blocks by falling bound and stops
+once the bound is below its k-th best score.
+
+The same holds for the tiles of blocks that tasks search. A query goes to its most promising tile first, and then, with
+that tile's k-th score, only to the tiles whose bound reaches it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicloom.llm.arrays import run_offsets
-from topicloom.llm.vector_search import TILE_VALUES, Hits, Vectors, finite_vectors, ranked, search_all
-
-_MAX_SCORE = 2**63 - 1
-_NO_SCORE = -(2**63)
+from topicloom.llm.tiles import map_groups
+from topicloom.llm.vector_search import (
+    LOAD,
+    NO_SCORE,
+    TILE_VALUES,
+    Hits,
+    Vectors,
+    finite_vectors,
+    integer_products,
+    padded_matrix,
+    ranked,
+    search_all,
+    search_tiles,
+)
+from topicloom.operators.batches import list_array
+from topicloom.operators.running import with_running_total
+from topicloom.session import checkpointed
+
+_ROUNDING = 1e-9
 
 
 def exact_top_k(
@@ -34,46 +56,89 @@ def exact_top_k(
     ``vec_id`` and ``score``, ties to the smaller id, with all candidates if there are fewer and no rows for empty
     input.
 
-    Rows take no part if their id, vector or a component is null, or a component isn't finite or doesn't fit in 64 bits.
-    A score that doesn't fit becomes the nearest that does. Components that a shorter vector lacks count as zero. Of
-    rows that share an id, the greatest vector stands for it.
+    Rows take no part if their id, vector or a component is null, or a scaled component isn't finite. Every score that
+    fits in 64 bits is exact, and any other becomes the nearest that does. Components that a shorter vector lacks count
+    as zero. Of rows that share an id, the greatest vector stands for it.
     """
-    rows, queries = (_quantised(side, scale) for side in (table, queries))
-    hits = search_all(rows, queries, lambda vectors: BlockIndex(vectors, block_rows, k).search, "long", tile_values)
-    return ranked(hits, k)
+    extremes = (f"array_position(vector, array_{end}(vector))" for end in ("max", "min"))
+    rows = checkpointed(_quantised(table, scale).selectExpr("*", f"array({', '.join(extremes)}) AS dominant"))
+    ranged = with_running_total(rows, LOAD, ["dominant", "id"])
+    tiles = checkpointed(ranged.selectExpr("id", "vector", f"before DIV {tile_values} AS group"))
+    asking = checkpointed(_quantised(queries, scale))
+
+    def search(visits: DataFrame) -> DataFrame:
+        visitors = checkpointed(asking.join(visits, "id"))
+        return search_tiles(tiles, visitors, lambda held: BlockIndex(held, block_rows, k).search, "long", tile_values)
+
+    bounds = _tile_bounds(tiles, asking, block_rows, tile_values)
+    homes = bounds.groupBy("id").agg(F.expr("max_by(group, (bound, group)) AS home"))
+    first = checkpointed(ranked(search(homes.toDF("id", "group")), k))
+    floors = first.where(f"rank = {k}").selectExpr("query_id AS id", "score AS floor")
+    others = bounds.join(homes, "id").join(floors, "id", "left").where("group != home AND (bound < floor) IS NOT TRUE")
+    return ranked(first.drop("rank").union(search(others.select("id", "group", "floor"))), k)
 
 
 def _quantised(table: DataFrame, scale: float) -> DataFrame:
-    rows = finite_vectors(table).where(f"forall(vector, x -> abs({scale} * double(x)) < {_MAX_SCORE}D)")
-    return rows.selectExpr("id", f"transform(vector, x -> floor({scale} * double(x))) AS vector")
+    """Whole numbers as doubles, which have room for any of them."""
+    scaled = finite_vectors(table).selectExpr("id", f"transform(vector, x -> {scale} * double(x)) AS vector")
+    rows = scaled.where("forall(vector, x -> abs(x) < double('inf'))")
+    return rows.selectExpr("id", f"transform(vector, x -> if(abs(x) < {2**52}D, double(floor(x)), x)) AS vector")
+
+
+def _tile_bounds(tiles: DataFrame, asking: DataFrame, block_rows: int, tile_values: int) -> DataFrame:
+    """Per query ``id`` and tile ``group``, the greatest ``bound`` of its blocks. Only the blocks' extremes are read."""
+
+    def extremes(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start, stop in pairwise(offsets.tolist()):
+            tile = batch[start:stop]
+            blocks = BlockIndex(Vectors(np.asarray(tile["id"]), padded_matrix(tile["vector"])), block_rows, 1).extremes
+            yield pa.record_batch({"id": np.full(len(blocks), tile["group"][0].as_py()), "vector": list_array(blocks)})
+
+    def searcher(blocks: Vectors) -> Callable[[Vectors], Hits]:
+        return partial(greatest_bounds, blocks.matrix, run_offsets(blocks.ids)[:-1])
+
+    def greatest_bounds(blocks: np.ndarray, starts: np.ndarray, signed: Vectors) -> Hits:
+        bounds = np.maximum.reduceat(_bounds(signed.matrix, blocks), starts, axis=1)
+        return Hits(np.repeat(np.arange(len(bounds)), len(starts)), np.tile(starts, len(bounds)), bounds.ravel())
+
+    blocks = map_groups(tiles, ["group"], extremes, "id long, vector array<double>")
+    signed = asking.selectExpr("id", "flatten(transform(vector, x -> array(greatest(x, 0D), least(x, 0D)))) AS vector")
+    return checkpointed(search_all(blocks, signed, searcher, "double", tile_values).toDF("id", "group", "bound"))
+
+
+def _bounds(signed: np.ndarray, extremes: np.ndarray) -> np.ndarray:
+    """Positive weights meet maxima and negative ones minima. A margin covers rounding; an overflow bounds nothing."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        bounds = signed @ extremes.T + _ROUNDING * (np.abs(signed) @ np.abs(extremes).T)
+    return np.maximum(np.nan_to_num(bounds, nan=np.inf), NO_SCORE)
+
+
+def _interleaved(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.stack([first, second], axis=2).reshape(len(first), 2 * first.shape[1])
 
 
 class BlockIndex:
-    """Per block, a forward index of its rows and the least and greatest value of each term."""
+    """Per block, a forward index of its rows and the ``extremes``: each term's greatest and least value in turn."""
 
     def __init__(self, vectors: Vectors, block_rows: int, k: int):
-        count, terms = vectors.matrix.shape
-        blocks = -(-count // block_rows)
         self._ids, self._k, self.blocks_scored = vectors.ids, k, 0
-        padded = vectors.matrix.take(np.arange(blocks * block_rows), axis=0, mode="clip")
-        self._forward = padded.reshape(blocks, block_rows, terms)
-        self._maxima, self._minima = self._forward.max(axis=1), self._forward.min(axis=1)
-        self._longest = np.linalg.norm(np.maximum(self._maxima, -self._minima), axis=1).max()
+        padded = np.pad(vectors.matrix, ((0, 0), (0, 1)))
+        self._order = np.lexsort((padded.argmin(axis=1), padded.argmax(axis=1)))
+        places = np.arange(-(-len(padded) // block_rows) * block_rows).reshape(-1, block_rows)
+        self._forward = vectors.matrix[self._order.take(places, mode="clip")]
+        self.extremes = _interleaved(self._forward.max(axis=1), self._forward.min(axis=1))
 
     def search(self, queries: Vectors) -> Hits:
         """All queries advance together, through twice as many blocks in each wave."""
-        weights, multiply = queries.matrix, np.matmul
-        bounds = np.maximum(weights, 0) @ self._maxima.T + np.minimum(weights, 0) @ self._minima.T
-        if (largest := np.linalg.norm(weights, axis=1).max() * self._longest) >= 2**52:
-            # Doubles no longer hold every sum exactly.
-            multiply, bounds = _integer_product, bounds + largest * 1e-9
+        weights = queries.matrix
+        bounds = _bounds(_interleaved(np.maximum(weights, 0), np.minimum(weights, 0)), self.extremes)
         order = np.argsort(-bounds, axis=1, kind="stable")
         bounds = np.take_along_axis(bounds, order, axis=1)
-        best = Hits(*np.zeros((3, 0), np.int64))
-        kth_score, kth_row, done = np.full(len(weights), _NO_SCORE), np.zeros(len(weights), int), 0
+        best, kth_row, done = Hits(*np.zeros((3, 0), np.int64)), np.full(len(weights), len(self._ids)), 0
+        kth_score = np.full(len(weights), NO_SCORE if queries.floors is None else queries.floors)
         while (promising := bounds[:, done : 2 * done + 1] >= kth_score[:, None]).any():
             asking, steps = np.nonzero(promising)
-            hits = self._score(weights, asking, order[asking, done + steps], kth_score, multiply)
+            hits = self._score(weights, asking, order[asking, done + steps], kth_score)
             own = self._ids[hits.rows] == queries.ids[hits.queries]
             enters = ~own & ((hits.scores > kth_score[hits.queries]) | (hits.rows < kth_row[hits.queries]))
             best = Hits(*(np.concatenate([old, new[enters]]) for old, new in zip(best, hits))).best(self._k)
@@ -83,23 +148,15 @@ class BlockIndex:
             done = 2 * done + 1
         return best
 
-    def _score(
-        self, weights: np.ndarray, asking: np.ndarray, blocks: np.ndarray, least: np.ndarray, multiply: Callable
-    ) -> Hits:
+    def _score(self, weights: np.ndarray, asking: np.ndarray, blocks: np.ndarray, least: np.ndarray) -> Hits:
         """Score each block once for all the queries that ask for it, and keep what reaches their ``least`` score."""
         by_block, block_rows = np.argsort(blocks), self._forward.shape[1]
         asking, blocks = asking[by_block], blocks[by_block]
         scores = np.empty((len(asking), block_rows), np.int64)
         for start, stop in pairwise(run_offsets(blocks).tolist()):
-            scores[start:stop] = multiply(weights[asking[start:stop]], self._forward[blocks[start]].T)
+            scores[start:stop] = integer_products(weights[asking[start:stop]], self._forward[blocks[start]])
         self.blocks_scored += len(asking)
         pairs, places = np.nonzero(scores >= least[asking, None])
-        rows = blocks[pairs] * block_rows + places
-        real = rows < len(self._ids)
-        return Hits(asking[pairs[real]], rows[real], scores[pairs[real], places[real]])
-
-
-def _integer_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Integer arithmetic wraps around, which shows as a large distance from the product of doubles."""
-    rough, wrapped = left @ right, left.astype(np.int64) @ right.astype(np.int64)
-    return np.where(np.abs(rough - wrapped) < _MAX_SCORE, wrapped, np.where(rough > 0, _MAX_SCORE, -_MAX_SCORE))
+        numbers = blocks[pairs] * block_rows + places
+        real = numbers < len(self._ids)
+        return Hits(asking[pairs[real]], self._order[numbers[real]], scores[pairs[real], places[real]])

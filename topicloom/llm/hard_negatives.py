@@ -24,13 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.tiles import meet
-from topicloom.llm.vector_search import MAX_SCORE, TILE_VALUES, in_blocks, integer_products, padded_matrix, ranked
+from topicloom.llm.vector_search import LOAD, MAX_SCORE, TILE_VALUES, in_blocks, integer_products, padded_matrix, ranked
 from topicloom.session import checkpointed, task_count
 
 _KEY = ">QQ?Q"
 _ANCHOR_BYTES = 8
 _ZERO = 2**63
-_ROW_VALUES = 16
 _TRIPLES = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 
 
@@ -168,6 +167,6 @@ def _best_of_tiles(
         "*",
         f"{'label' if same_label else 'everyone'} AS group",
         "NOT stored AS probing",
-        f"greatest(size(vector), {_ROW_VALUES}) AS load",
+        f"{LOAD} AS load",
     )
     return meet(sides, work, "query_id long, vec_id long, score long", tile_values)

@@ -17,17 +17,19 @@ from topicloom.session import checkpointed
 
 TILE_VALUES = 1 << 20
 MAX_SCORE = 2**63 - 1
+NO_SCORE = -(2**63)
+LOAD = "greatest(size(vector), 16)"
 
 _EXACT_BELOW = 2.0**52
 _SCORES_AT_ONCE = 1 << 22
-_ROW_VALUES = 16
 
 
 class Vectors(NamedTuple):
-    """Ids in ascending order and a row of ``matrix`` for each."""
+    """Ids in ascending order and a row of ``matrix`` for each. Queries may want no scores below their ``floors``."""
 
     ids: np.ndarray
     matrix: np.ndarray
+    floors: np.ndarray | None = None
 
 
 class Hits(NamedTuple):
@@ -86,7 +88,7 @@ def in_blocks(asking: np.ndarray, rows: int) -> list[np.ndarray]:
 def search_tiles(
     rows: DataFrame, queries: DataFrame, searcher: Searcher, score_type: str, tile_values: int
 ) -> DataFrame:
-    """Search the rows of each ``group`` for its queries.
+    """Search the rows of each ``group`` for its queries, which may have an integer ``floor``.
 
     ``searcher`` indexes the rows of one tile, which holds about ``tile_values`` components of rows and of queries.
     """
@@ -94,19 +96,21 @@ def search_tiles(
     def work(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids, stored, found = np.asarray(batch["id"]), np.asarray(batch["stored"]), []
         matrix = padded_matrix(batch["vector"])
+        floors = np.asarray(batch["floor"].fill_null(NO_SCORE)) if "floor" in batch.column_names else None
         for start, stop in pairwise(tiles.tolist()):
             order = start + np.argsort(ids[start:stop])
             indexed, asking = order[stored[order]], order[~stored[order]]
             if indexed.size and asking.size:
                 search = searcher(Vectors(ids[indexed], matrix[indexed]))
                 for part in in_blocks(asking, len(indexed)):
-                    hits = search(Vectors(ids[part], matrix[part]))
+                    hits = search(Vectors(ids[part], matrix[part], None if floors is None else floors[part]))
                     found.append((ids[part[hits.queries]], ids[indexed[hits.rows]], hits.scores))
         if found:
             yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
-    sides = rows.withColumn("stored", F.lit(True)).unionByName(queries.withColumn("stored", F.lit(False)))
-    roles = sides.selectExpr("*", "NOT stored AS probing", f"greatest(size(vector), {_ROW_VALUES}) AS load")
+    rows, queries = rows.withColumn("stored", F.lit(True)), queries.withColumn("stored", F.lit(False))
+    sides = rows.unionByName(queries, allowMissingColumns=True)
+    roles = sides.selectExpr("*", "NOT stored AS probing", f"{LOAD} AS load")
     return meet(roles, work, f"query_id long, vec_id long, score {score_type}", tile_values)
 
 
