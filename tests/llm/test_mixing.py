@@ -62,3 +62,20 @@ def test_the_draw_depends_on_the_seed_but_not_on_partitions(spark, rows):
         for partitions, seed in ((1, 0), (7, 0), (7, 1))
     ]
     assert draws[0] == draws[1] != draws[2]
+
+
+def test_the_draw_equals_reading_the_permuted_blocks_one_by_one(spark, rows):
+    twins = [(8_000 + doc, "word " * 9, f"twin {doc % 2}") for doc in range(40)]
+    docs = spark.createDataFrame([*rows, *twins, (9_000, "word " * 200_000, "one long text")], SOURCED)
+    mixture, expected = mix_sources(docs, MixTarget(max_epochs=3), block_docs=16), []
+    lots = docs.selectExpr(
+        "*", "explode(sequence(0, 3)) AS epoch", f"pmod(xxhash64(doc_id, 0), {docs.count() // 16 + 1}) AS block"
+    )
+    orders = ("xxhash64(ifnull('=' || source, ''), epoch, block, 0)", "xxhash64(epoch, doc_id, 0)")
+    quotas, sizes = dict(rows_of(mixture.sources, "source", "quota")), dict(rows_of(docs, "doc_id", "text"))
+    spent = Counter()
+    for source, epoch, _, _, doc in rows_of(lots.selectExpr("source", "epoch", *orders, "doc_id")):
+        if spent[source] + len(sizes[doc].split()) / 2 <= quotas[source]:
+            expected.append((doc, epoch))
+        spent[source] += len(sizes[doc].split())
+    assert rows_of(mixture.documents, "doc_id", "epoch") == sorted(expected) and quotas["twin 0"] == quotas["twin 1"]

@@ -90,3 +90,9 @@ def test_the_query_restores_every_sample_text(spark, library, sample_dir):
     docs = rows_of(queries.read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
     expected = [(doc, len(ids := library.encode(text)), ids, True) for doc, text in docs]
     assert rows_of(queries.piece_round_trip(spark, sample_dir)) == expected
+
+
+def test_texts_need_no_id(spark):
+    texts = spark.createDataFrame([("a", "two words"), ("b", None)], "name string, text string")
+    encoded = encode(texts, queries.piece_model(), verify=True)
+    assert rows_of(encoded.selectExpr("name", "array_size(ids)", "round_trip")) == [("a", 2, True), ("b", None, True)]

@@ -62,6 +62,9 @@ def mix_sources(
     Null is a source of its own. Documents without tokens, such as null and blank texts, have nothing to give and are
     left out. Null and repeated ids are resolved by ``one_per_id``. Columns with the new names are replaced, and an
     empty table gives no rows. A budget that even the natural shares can't fill within ``max_epochs`` is an error.
+
+    Documents are never cut. One counts if its middle lies within the quota, so a very long one can overshoot it or
+    leave it unfilled. Sources of equal size get equal weights, and equal lots go by block number and ``doc_id``.
     """
     docs = one_per_id(docs)
     tokens = F.regexp_count(F.col("text").cast("string"), F.lit(r"\S+")) if tokens is None else tokens

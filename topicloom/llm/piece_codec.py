@@ -37,16 +37,19 @@ _IDS = pa.list_(pa.int32())
 def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS, verify: bool = False) -> DataFrame:
     """Replace ``text`` by its ``ids``, which equal those of the SentencePiece library, without start or end marks.
 
-    Every row is encoded, whatever its other columns hold, and repeated rows stay repeated. A column named ``ids`` is
-    replaced. A null text gives null and an empty one no ids. Invalid UTF-8 is read as U+FFFD, and a space mark as a
-    space. Texts of any length are encoded whole: a word of over 255 bytes goes to the library instead of the
-    lattice. ``common_words`` bounds the broadcast and doesn't affect the result.
+    Every row is encoded, whatever its other columns hold, and repeated rows stay repeated. A ``doc_id``, if there is
+    one, spreads the copies of a text over tasks. A column named ``ids`` is replaced, and an empty table gives no rows.
+
+    A null text gives null and an empty one no ids. Invalid UTF-8 is read as U+FFFD, and a space mark as a space. Ties
+    between segmentations go as in the library. Texts of any length are encoded whole: a word of over 255 bytes goes to
+    the library instead of the lattice. ``common_words`` bounds the broadcast and doesn't affect the result.
 
     With ``verify``, the ids are also decoded where they are made, and ``round_trip`` tells whether the text came back.
     """
     others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "text"]
     rows = use_all_cores(docs).selectExpr("struct(*) AS row", "make_valid_utf8(string(text)) AS text")
-    rows = rows.select(F.xxhash64("row.doc_id", "text").alias("key"), "text", F.struct(*others).alias("row"))
+    key = F.xxhash64("row.doc_id", "text") if "doc_id" in docs.columns else F.xxhash64("text")
+    rows = rows.select(key.alias("key"), "text", F.struct(*others).alias("row"))
 
     lexicon = _lexicon(rows.select("text"), model)
     is_short = F.octet_length("word") <= _MAX_COMMON_BYTES
