@@ -1,5 +1,9 @@
 """Finding credentials in texts: a generous pattern proposes candidates, and a random forest removes the false ones.
 
+The forest sees a candidate's length, its character transitions, how much of it a dictionary covers, and what the words
+of its path and its neighbourhood say. Those words come from no list: each is hashed, and stands for the share of
+secrets among the reviewed findings that had it in the same place.
+
 Everything here is DataFrame functions, so no text leaves the JVM.
 """
 
@@ -12,10 +16,8 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.documents import one_per_id
 from topicloom.llm.forest import Forest, grow_forest
-from topicloom.llm.word_counts import among_commonest
-from topicloom.session import plain_checkpoint
+from topicloom.session import plain_checkpoint, task_count
 
-DICTIONARY_WORDS = 50_000
 MAX_FINDINGS = 20_000
 CONTEXT_CHARS = 48
 
@@ -29,22 +31,25 @@ CANDIDATE = (
     r""")(?:={1,2}+(?!["']?[\w+/-]))?"""
 )
 
-_SECRET_WORDS = r"(?i)secret|token|passw|pwd|credential|auth|bearer|private|api|key"
-_HARMLESS_WORDS = r"(?i)sha\d|md5|hash|checksum|digest|commit|revision|uuid|etag|example|sample|dummy|public|version"
-_TEST_PATHS = r"(?i)test|example|sample|fixture|mock|\bdocs?\b|readme|\.md$|lock"
-_CONFIG_PATHS = r"(?i)\.env|conf|secret|credential|settings|deploy|\.ya?ml$|\.ini$|\.pem$"
+# How the keys of well-known issuers begin.
 _ISSUER_PREFIXES = r"^(?:AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[_-]|AIza|eyJ|-----BEGIN)"
 _KIND_RUNS = r"[a-z]++|[A-Z]++|[0-9]++|[^a-zA-Z0-9]++"
 _GRAMS = r"(?=([a-z]{4}))"
+_NAME_PARTS = r"[A-Z]?[a-z]++|[A-Z]+(?![a-z])"
+_PLACES = ("head", "name", "before", "after", "path")
 _LEVELS = 10
+_TERM_BUCKETS = 1 << 18
+_POSSIBLE_GRAMS = 26**4
+_NEUTRAL_FINDINGS = 4
+_BOTH_HALVES = 2
 
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A ``forest``, and the four-letter ``gram`` values of the ``dictionary`` that its features were computed with."""
+    """A ``forest``, and the ``terms`` behind its features: the dictionary's grams and the hashed words' evidence."""
 
     forest: Forest
-    dictionary: DataFrame
+    terms: DataFrame
 
     def scan(self, docs: DataFrame, path: str = "source", threshold: float = 0.5) -> DataFrame:
         """One row per candidate whose ``probability`` of being a secret reaches ``threshold``.
@@ -61,32 +66,31 @@ class SecretScanner:
 
     def judge(self, findings: DataFrame) -> DataFrame:
         """The ``probability`` per unique ``key`` of rows with ``candidate``, ``before``, ``after`` and ``path``."""
-        featured = _with_features(findings, self.dictionary)
-        return featured.select("key", self.forest.probability(F.col("features")).alias("probability"))
+        featured = _with_features(findings.withColumn("half", F.lit(_BOTH_HALVES)), self.terms)
+        spread = featured.repartition(task_count(findings.sparkSession))
+        return spread.select("key", self.forest.probability(F.col("features")).alias("probability"))
 
 
 def fit_secret_scanner(findings: DataFrame, words: DataFrame, max_findings: int = MAX_FINDINGS) -> SecretScanner:
     """Learn from reviewed findings: ``candidate``, the text ``before`` and ``after`` it, ``path`` and ``is_secret``.
 
-    ``words`` has the ``word`` values of a dictionary, such as ``corpus_words``. At most ``max_findings`` distinct
+    ``words`` is a dictionary with a ``count`` per ``word``, such as ``corpus_words``. At most ``max_findings`` distinct
     findings are used, picked by hash. Those without a candidate or a verdict are ignored. Without any, every candidate
     has a probability of one half, so nothing is dismissed.
     """
-    grams = words.select(F.explode(F.regexp_extract_all(F.lower("word"), F.lit(_GRAMS))).alias("gram"))
-    dictionary = plain_checkpoint(grams.distinct())
     columns = ("candidate", "before", "after", "path", "is_secret")
     reviewed = findings.select(*columns).dropna(subset=["candidate", "is_secret"]).distinct()
     keyed = reviewed.withColumn("key", F.struct(F.xxhash64(*columns).alias("lot"), "is_secret"))
-    examples = _with_features(keyed.orderBy("key").limit(max_findings), dictionary)
-    return SecretScanner(grow_forest(examples.selectExpr("features", "boolean(key.is_secret) AS label")), dictionary)
+    chosen = plain_checkpoint(keyed.orderBy("key").limit(max_findings).withColumn("half", F.expr("int(key.lot & 1)")))
+    terms = plain_checkpoint(_dictionary(words).union(_evidence(chosen)))
+    examples = _with_features(chosen, terms).selectExpr("features", "boolean(key.is_secret) AS label")
+    return SecretScanner(grow_forest(examples), terms)
 
 
-def corpus_words(docs: DataFrame, limit: int = DICTIONARY_WORDS) -> DataFrame:
-    """A dictionary from the corpus: up to ``limit`` of its commonest repeated words of four to twelve letters."""
+def corpus_words(docs: DataFrame) -> DataFrame:
+    """A dictionary from the corpus: each ``word`` of four to twelve letters with its ``count``."""
     words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r" ([a-z]{4,12}+)(?![\w+/-])"))
-    counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
-    repeated = plain_checkpoint(counts.where("count > 1"))
-    return repeated.where(among_commonest(repeated, limit)).select("word")
+    return docs.select(F.explode(words).alias("word")).groupBy("word").count()
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -114,11 +118,41 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     )
 
 
-def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``features`` per ``key``, the last being the share of the candidate that dictionary grams cover."""
-    candidate, length = F.col("candidate"), F.greatest(F.length("candidate"), F.lit(1))
+def _dictionary(words: DataFrame) -> DataFrame:
+    """The four-letter grams that are more frequent in the words than in random letters, as terms."""
+    grams = words.select(F.explode(F.regexp_extract_all(F.lower("word"), F.lit(_GRAMS))).alias("term"), "count")
+    counts = plain_checkpoint(grams.groupBy("term").agg(F.sum("count").alias("count")))
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.where(F.col("count") > total / _POSSIBLE_GRAMS).selectExpr("term", "1 AS level")
+
+
+def _evidence(reviewed: DataFrame) -> DataFrame:
+    """Per hashed word and half, the ``level`` of the share of secrets among the findings of the other half.
+
+    A finding's own verdict thus never reaches its features, and the forest learns how far such evidence can be trusted.
+    """
+    seen = reviewed.select("half", "is_secret", F.explode(F.flatten(F.array(*_word_buckets()))).alias("bucket"))
+    told = seen.selectExpr("bucket", "is_secret", f"explode(array(1 - half, {_BOTH_HALVES})) AS reader")
+    share = f"(count_if(boolean(is_secret)) + {_NEUTRAL_FINDINGS / 2}D) / (count(*) + {_NEUTRAL_FINDINGS})"
+    level = F.expr(f"int(round({_LEVELS} * {share})) AS level")
+    return told.groupBy(F.expr("concat(bucket, '/', reader) AS term")).agg(level)
+
+
+def _word_buckets() -> list[Column]:
+    """For each of the ``_PLACES``, the buckets of its distinct words. ``dbPass`` is two words, the last its head."""
     before, after, path = (F.coalesce(name, F.lit("")) for name in ("before", "after", "path"))
-    nearest = F.regexp_extract(F.right(before, F.lit(CONTEXT_CHARS)), r"([\w-]++)\W*+$", 1)
+    name = F.regexp_extract(F.right(before, F.lit(CONTEXT_CHARS)), r"([\w-]++)\W*+$", 1)
+    words = [F.regexp_extract_all(text, F.lit(_NAME_PARTS), 0) for text in (name, before, after, path)]
+
+    def buckets(place: str, found: Column) -> Column:
+        return F.transform(found, lambda word: F.pmod(F.hash(F.lit(place), F.lower(word)), F.lit(_TERM_BUCKETS)))
+
+    return [F.array_distinct(buckets(*own)) for own in zip(_PLACES, [F.slice(F.reverse(words[0]), 1, 1), *words])]
+
+
+def _with_features(findings: DataFrame, terms: DataFrame) -> DataFrame:
+    """``features`` per ``key``: the candidate's own, its dictionary coverage, and each place's extremes of evidence."""
+    candidate, length = F.col("candidate"), F.greatest(F.length("candidate"), F.lit(1))
 
     def share(pattern: str) -> Column:
         return F.ceil(_LEVELS * F.regexp_count(candidate, F.lit(pattern)) / length)
@@ -127,19 +161,24 @@ def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.least(F.floor(3 * F.log2(length)), F.lit(24)),
         *(share(pattern) for pattern in (_KIND_RUNS, "[0-9]", "[A-Z]", r"[_/.-]", r"(.)(?=\1)")),
         *(candidate.rlike(pattern) for pattern in (_ISSUER_PREFIXES, r"^[0-9a-fA-F]++$")),
-        *(path.rlike(pattern) for pattern in (_TEST_PATHS, _CONFIG_PATHS)),
-        *(words.rlike(pattern) for words in (nearest, before, after) for pattern in (_SECRET_WORDS, _HARMLESS_WORDS)),
-        before.rlike(r"""[=:] ?["']?$"""),
-        after.startswith("@"),
+        F.coalesce("before", F.lit("")).rlike(r"""[=:] ?["']?$"""),
+        F.coalesce("after", F.lit("")).startswith("@"),
     ]
+    words = (F.transform(buckets, lambda bucket: F.concat_ws("/", bucket, "half")) for buckets in _word_buckets())
     described = findings.select(
         "key",
-        F.array(*(measure.cast("int") for measure in measures)).alias("features"),
-        F.greatest(length - 3, F.lit(1)).alias("places"),
-        F.regexp_extract_all(F.lower(candidate), F.lit(_GRAMS)).alias("grams"),
+        F.array(*(measure.cast("int") for measure in measures)).alias("own"),
+        F.greatest(length - 3, F.lit(1)).alias("grams"),
+        F.array(F.regexp_extract_all(F.lower(candidate), F.lit(_GRAMS)), *words).alias("lists"),
+    )
+    listed = described.selectExpr("* EXCEPT (lists)", "posexplode(lists) AS (place, list)")
+    # Grams and buckets are both limited in number, whatever the corpus.
+    known = listed.selectExpr("* EXCEPT (list)", "explode_outer(list) AS term").join(F.broadcast(terms), "term", "left")
+    coverage = f"int(ceil({_LEVELS} * count(if(place = 0, level, NULL)) / max(grams)))"
+    extremes = (
+        f"ifnull({extreme}(if(place = {place}, level, NULL)), {_LEVELS // 2})"
+        for place in range(1, len(_PLACES) + 1)
+        for extreme in ("min", "max")
     )
-    # There are no more than 26 ** 4 grams, whatever the corpus.
-    known = F.broadcast(dictionary.withColumn("known", F.lit(True)))
-    grams = described.selectExpr("* EXCEPT (grams)", "explode_outer(grams) AS gram").join(known, "gram", "left")
-    coverage = F.expr(f"int(ceil({_LEVELS} * count(known) / max(places))) AS coverage")
-    return grams.groupBy("key", "features").agg(coverage).selectExpr("key", "array_append(features, coverage) features")
+    features = F.expr(f"concat(own, array({', '.join([coverage, *extremes])})) AS features")
+    return known.groupBy("key", "own").agg(features).drop("own")
