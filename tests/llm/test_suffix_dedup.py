@@ -66,12 +66,26 @@ def test_tasks_that_die_after_their_work_do_not_make_a_text_repeat_itself(spark,
     assert found.drop("text").toArrow().sort_by("doc_id").to_pylist() == list(every_window(texts[:90], 400))
 
 
-def test_the_query_digests_the_sample(spark, sample_dir):
+def words_in_repeated_runs(texts, length):
+    split = [tuple(text.encode().split()) for text in texts]
+    runs = [[hash(words[at : at + length]) for at in range(len(words) - length + 1)] for words in split]
+    counts = Counter(run for own in runs for run in own)
+    for own in runs:
+        yield len({at + step for at, run in enumerate(own) if counts[run] > 1 for step in range(length)})
+
+
+def test_the_query_cleans_the_sample_and_also_reports_short_passages_of_many_words(spark, sample_dir):
     ids, texts = zip(*rows_of(queries.read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"))
-    assert rows_of(queries.repeated_byte_removal(spark, sample_dir)) == [
+    found, expected = rows_of(queries.repeated_byte_removal(spark, sample_dir)), list(every_window(texts, 400))
+    assert [row[:5] for row in found] == [
         (doc, row["n_bytes"], row["n_bytes"] - len(row["kept"]), len(row["spans"]), sha256(row["kept"]).hexdigest())
-        for doc, row in zip(ids, every_window(texts, 400))
+        for doc, row in zip(ids, expected)
+    ]
+    assert [row[5:] for row in found] == [
+        (words, words > 0, row["spans"], row["kept"].decode(errors="replace"))
+        for words, row in zip(words_in_repeated_runs(texts, 51), expected)
     ]
+    assert any(row[6] and not row[2] for row in found)
 
 
 @pytest.mark.parametrize("modulus", [MODULUS, 101])

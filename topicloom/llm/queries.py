@@ -19,6 +19,7 @@ from topicloom.llm.nearest_neighbours import nearest_neighbours
 from topicloom.llm.piece_codec import encode
 from topicloom.llm.piece_model import PieceModel, load_piece_model
 from topicloom.llm.quality import QualityModel, fit_quality
+from topicloom.llm.secret_scan import corpus_words, fit_secret_scanner
 from topicloom.llm.suffix_dedup import remove_repeats
 
 QUALITY_THRESHOLD = 0.7
@@ -73,13 +74,20 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all repeated 400-byte strings does to each document."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), length=400).selectExpr(
+    """Each document without the 400-byte strings that repeat, and what that took.
+
+    Short words can make a passage of over 50 of them shorter than that. ``n_passage_words`` reports those as well.
+    """
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), length=400, passage_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "n_passage_words",
+        "n_passage_words > 0 AS has_repeated_passage",
+        "spans",
+        "text",
     )
 
 
@@ -96,6 +104,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
+def secrets_in_documents(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The credentials in the documents, by a forest that is fitted to reviewed ``findings``."""
+    return fit_secret_scanner(findings, corpus_words(docs)).scan(docs)
+
+
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-likelihood under a masked model of the whole corpus."""
     docs = read_corpus_table(spark, data_dir, "documents")

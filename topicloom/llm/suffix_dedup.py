@@ -25,32 +25,65 @@ from pyspark.sql import functions as F
 from topicloom.llm.arrays import GOLDEN, flat_lists, offsets_of, run_offsets, sums_between
 from topicloom.llm.documents import one_per_id, texts_of
 from topicloom.llm.suffix_sort import sort_suffixes
-from topicloom.llm.texts import Texts, chunked, eight_byte_reads
+from topicloom.llm.texts import Texts, chunk_slices, chunked, eight_byte_reads
 from topicloom.llm.tiles import map_groups, split_by_size
 from topicloom.operators.skew import hot_keys, join_counted, salted_join, use_all_cores
 from topicloom.session import checkpointed
 
 BUCKET_ROWS = 2_048
 
+_CODE_BYTES = 4
 _DIGEST_BYTES = 16
 _STRIDE = 1 << 15
 _SPLIT = 8
 _EXCERPT = ("digest", "bucket", "lead", "copies", "bytes")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, bucket_rows: int = BUCKET_ROWS, passage_words: int | None = None
+) -> DataFrame:
     """Remove each UTF-8 byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     All occurrences go, also overlapping ones in one document. Matches never cross documents. Returns per document
     ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` and exclusive ``end`` in bytes), the ``kept``
     bytes, and those as ``text``, where the remains of a cut character become U+FFFD.
 
+    With ``passage_words``, a second search adds ``n_passage_words``: how many words lie in runs of that many, between
+    ASCII white space, that also occur elsewhere. That removes nothing.
+
     A null text counts as empty, and texts of any length are read whole. Null and repeated ids are resolved by
     ``one_per_id``, other columns are ignored, and an empty table gives no rows.
     """
-    if length < 8:
-        raise ValueError("Repeats must be at least 8 bytes long.")
+    if length < 8 or (passage_words is not None and passage_words < 2):
+        raise ValueError("Repeats must be at least 8 bytes long, and passages two words.")
     texts = texts_of(one_per_id(docs)).withColumn("text", F.col("text").cast("binary"))
+    marked = texts.join(_repeated_spans(texts, length, bucket_rows), "doc_id", "left")
+    marked = marked.select("doc_id", "text", "spans.start", "spans.end")
+    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+    if passage_words is not None:
+        marked = marked.join(_passage_words(texts, passage_words, bucket_rows), "doc_id", "left").fillna(0)
+        schema += ", n_passage_words long"
+    return marked.mapInArrow(_cut, schema).withColumn("text", F.expr("make_valid_utf8(string(kept))"))
+
+
+def _passage_words(texts: DataFrame, words: int, bucket_rows: int) -> DataFrame:
+    """Search the texts with each word spelled as a hash of fixed width, which makes a run of words a run of bytes."""
+
+    @F.arrow_udf("binary")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in (Texts.of(column[rows]) for column in batches for rows in chunk_slices(column)):
+            hashes, offsets = part.word_hashes(part.not_blank())
+            yield Texts(hashes.astype(f"u{_CODE_BYTES}").view(np.uint8), offsets * _CODE_BYTES).to_arrow()
+
+    spans = _repeated_spans(texts.withColumn("text", coded("text")), words * _CODE_BYTES, bucket_rows)
+    first, end = f"(span.start + {_CODE_BYTES - 1}) DIV {_CODE_BYTES}", f"greatest(span.end DIV {_CODE_BYTES}, sum.end)"
+    step = f"struct(sum.words + {end} - greatest({first}, sum.end) AS words, {end} AS end)"
+    covered = f"aggregate(sort_array(spans), struct(0L AS words, 0L AS end), (sum, span) -> {step}).words"
+    return spans.selectExpr("doc_id", f"{covered} AS n_passage_words")
+
+
+def _repeated_spans(texts: DataFrame, length: int, bucket_rows: int) -> DataFrame:
+    """Each ``doc_id`` that has repeats, with ``spans`` that cover them and may overlap."""
     places = _places_of_shared_anchors(texts, length)
     kinds = checkpointed(
         places.groupBy("digest").agg(
@@ -64,9 +97,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_rows: int = BUCKET
     spans = hits.groupBy("doc_id").agg(
         F.expr("collect_list(struct(start + low AS start, end - size + high AS end)) spans")
     )
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    marked = texts.join(checkpointed(spans), "doc_id", "left").select("doc_id", "text", "spans.start", "spans.end")
-    return marked.mapInArrow(_cut, schema).withColumn("text", F.expr("make_valid_utf8(string(kept))"))
+    return checkpointed(spans)
 
 
 def _places_of_shared_anchors(texts: DataFrame, length: int) -> DataFrame:
@@ -238,5 +269,6 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_bytes": np.diff(texts.offsets),
                 "spans": pa.ListArray.from_arrays(offsets, spans),
                 "kept": kept.to_arrow(),
+                **{name: batch[name] for name in batch.column_names[4:]},
             }
         )
