@@ -1,6 +1,7 @@
 """The corpus pipeline stage by stage, and every corpus query on empty tables."""
 
 import random
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,6 +23,7 @@ QUERIES = [
     queries.temperature_mix,
     queries.quality_scores,
     queries.pseudo_likelihood_scores,
+    queries.benchmark_contamination,
     corpus_pipeline.run,
 ]
 
@@ -47,6 +49,25 @@ def test_a_stage_copes_with_a_table_of_nulls(spark, empty_dir, name, stage):
     assert [set(row) for row in stage(spark, docs, empty_dir).collect()] == ([] if drops_blanks else [{1, None}])
 
 
+def test_every_stage_reads_a_very_long_text_to_its_end(spark, tmp_path):
+    rng = random.Random(2)
+    long, short = prose(rng, 60_000), [prose(rng, int(30 * 1.07**number)) for number in range(100)]
+    docs = spark.createDataFrame(
+        [(doc, text, "web") for doc, text in enumerate([*short, long, f"{long}\n{short[0]}", long + " ###" * 200_000])],
+        "doc_id long, text string, source string",
+    )
+    pq.write_table(pa.table({"doc_id": range(101), "quality": [1] * 101}), tmp_path / "labels.parquet")
+    quality, lines, near, mixing, pieces = (
+        partial(stage, spark, sf_dir=str(tmp_path)) for _, stage in corpus_pipeline.STAGES
+    )
+    junk = docs.where("doc_id = 102").selectExpr("explode(sequence(200L, 230L))", "text", "source")
+    assert rows_of(quality(docs.union(junk)).where("doc_id >= 100"), "doc_id") == [(100,), (101,)]
+    assert rows_of(lines(docs.where("doc_id IN (0, 101)")), "doc_id", "text") == [(0, short[0]), (101, long)]
+    assert rows_of(near(docs.where("doc_id >= 100")), "doc_id", "text") == [(100, long)]
+    assert rows_of(mixing(docs.where("doc_id = 100")), "text") == [(long,)]
+    assert rows_of(pieces(docs.where("doc_id = 100")).select(decoded("ids", queries.piece_model()))) == [(long,)]
+
+
 def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path, folder):
     rng = random.Random(12)
     clean = ["\n".join(prose(rng, rng.randint(30, 60)) for _ in range(4)) for _ in range(300)]

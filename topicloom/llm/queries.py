@@ -26,11 +26,22 @@ QUALITY_THRESHOLD = 0.7
 MIX_TARGET = MixTarget(entropy=0.98, max_epochs=2.0, budget_share=0.9)
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _HELD_OUT = "crc32(CAST(string(doc_id) AS binary)) % 4 <=> 2"
 _IS_QUERY = "vec_id % 20 = 0"
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets a size, hand texts to Python 8 MB at a time instead of 64.
+
+    Both the JVM and the reused workers keep the memory of their largest batch, which adds up over the stages of a job.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
