@@ -8,17 +8,28 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 
-from topicloom.operators.cosine import Band, TopicBlock, VectorBlock, true_cells
+from topicloom.operators.cosine import Band, Selection, TopicBlock, VectorBlock, true_cells
 
 _ROWS_PER_STEP = 4096
 _SCORES_PER_BATCH = 1 << 24
 _ROUNDING = 1e-6
 
 
+class TopicIndex(Protocol):
+    """Cells around ``centres``. Each topic belongs to the nearest, and no vector visits more than ``most_visits``."""
+
+    centres: np.ndarray
+    most_visits: int
+
+    def visitors(self, units: np.ndarray, selection: Selection) -> np.ndarray:
+        """Per cell and vector, whether the vector is scored against the cell's topics."""
+
+
 @dataclass(frozen=True, eq=False)
 class CellIndex:
     """The cells' centres, and how many of the nearest and of the farthest cells a vector visits."""
@@ -27,15 +38,22 @@ class CellIndex:
     near: int
     far: int
 
-    def homes(self, units: np.ndarray) -> np.ndarray:
-        """The cell that each topic belongs to."""
-        parts = np.array_split(units, len(units) // _ROWS_PER_STEP + 1)
-        return np.concatenate([(part @ self.centres.T).argmax(axis=1) for part in parts])
+    @property
+    def most_visits(self) -> int:
+        return self.near + self.far
 
-    def visits(self, units: np.ndarray) -> np.ndarray:
-        """For each vector, its ``near`` nearest cells followed by its ``far`` farthest."""
+    def visitors(self, units: np.ndarray, selection: Selection) -> np.ndarray:
         by_distance = np.argsort(-(units @ self.centres.T), axis=1)
-        return np.hstack([by_distance[:, : self.near], by_distance[:, len(self.centres) - self.far :]])
+        visits = np.hstack([by_distance[:, : self.near], by_distance[:, len(self.centres) - self.far :]])
+        visitors = np.zeros((len(self.centres), len(units)), bool)
+        np.put_along_axis(visitors, visits.T, True, axis=0)
+        return visitors
+
+
+def nearest_centres(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The cell that each topic belongs to."""
+    parts = np.array_split(units, len(units) // _ROWS_PER_STEP + 1)
+    return np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
 
 
 def cells_in_reach(vectors: VectorBlock, centres: VectorBlock, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -55,18 +73,17 @@ def cells_in_reach(vectors: VectorBlock, centres: VectorBlock, min_cosine: float
 class IndexedTopicBlock(TopicBlock):
     """A whole taxonomy that scores each vector only against the cells that it visits."""
 
-    def __init__(self, topics: pa.Table, dims: int, band: Band, index: CellIndex):
+    def __init__(self, topics: pa.Table, dims: int, band: Band, index: TopicIndex):
         super().__init__(topics, dims, band)
-        homes = index.homes(self.topics.units)
+        homes = nearest_centres(self.topics.units, index.centres)
         self.index = index
         self.members = {cell: np.flatnonzero(homes == cell) for cell in np.unique(homes)}
         # Large batches give every cell enough visitors for a matrix product to pay off.
-        visited_topics = math.ceil(len(topics) * (index.near + index.far) / len(index.centres))
+        visited_topics = math.ceil(len(topics) * index.most_visits / len(index.centres))
         self.batch_rows = min(max(_SCORES_PER_BATCH // visited_topics, 1), _ROWS_PER_STEP)
 
     def shortlist(self, vectors: VectorBlock, thresholds: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        visitors = np.zeros((len(self.index.centres), len(vectors.units)), bool)
-        np.put_along_axis(visitors, self.index.visits(vectors.units).T, True, axis=0)
+        visitors = self.index.visitors(vectors.units, self.selection)
         # A vector whose cells are all empty visits every cell instead.
         visitors[:, ~visitors[list(self.members)].any(axis=0)] = True
 
@@ -74,14 +91,16 @@ class IndexedTopicBlock(TopicBlock):
         visited = []
         for cell, columns in self.members.items():
             rows = np.flatnonzero(visitors[cell])
+            if not rows.size:
+                continue
             rough = self.topics.units[columns] @ vectors.units[rows].T
             low[rows] = np.minimum(low[rows], rough.min(axis=0))
             high[rows] = np.maximum(high[rows], rough.max(axis=0))
             visited.append((rows, columns, rough))
 
         floor = (self.selection.threshold(low, high) if thresholds is None else thresholds) - vectors.slack
-        pairs = []
+        pairs = [np.zeros(0, int)]
         for rows, columns, rough in visited:
-            topic, vector = true_cells((rough >= floor[rows]) | (rough <= low[rows]))
+            topic, vector = true_cells((rough >= floor[rows]) | (rough <= low[rows] + vectors.slack))
             pairs.append(rows[vector] * len(self.ids) + columns[topic])
         return np.divmod(np.sort(np.concatenate(pairs)), len(self.ids))

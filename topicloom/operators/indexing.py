@@ -1,10 +1,10 @@
-"""Putting a taxonomy behind a cell index: the cells are fitted to all its topics, and tuned against all of them."""
+"""Putting a taxonomy behind an index, approximate or exact, that is fitted to all its topics on the executors."""
 
 from __future__ import annotations
 
 import copy
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.vectors import is_usable
-from topicloom.operators.batches import vector_matrix
-from topicloom.operators.cells import CellIndex
+from topicloom.operators.batches import sliced, vector_matrix
+from topicloom.operators.cells import CellIndex, nearest_centres
+from topicloom.operators.cones import ConeTree, far_apart, rounding_slack
 from topicloom.operators.cosine import Band, Selection, VectorBlock
 from topicloom.operators.matching import match_vectors
 from topicloom.operators.taxonomy import MAX_BROADCAST_BYTES, Taxonomy
@@ -22,6 +23,8 @@ from topicloom.session import checkpointed
 
 _PASSES = 5
 _GROWTH = 1.4
+_CONTENDERS_PER_AXIS = 8
+_VECTORS_AT_ONCE = 1_024
 
 
 def approximate(
@@ -50,6 +53,61 @@ def approximate(
         near = min(math.ceil(_GROWTH * near), len(centres))
 
 
+def with_cone_tree(taxonomy: Taxonomy, cells: int | None = None) -> Taxonomy:
+    """The same topics behind a cone tree: matches stay exact, and the cells that can't matter are skipped.
+
+    The axes of the ``cells``, by default four times the root of the topics, are spread over a bounded sample. That
+    affects only speed, since the angles are then measured over all topics. The tree pays off if topics cluster tightly.
+    """
+    indexed = copy.copy(taxonomy)
+    if taxonomy.is_empty:
+        return indexed
+    cells, topics = cells or math.ceil(4 * math.sqrt(taxonomy.size)), taxonomy.topics.select("topic_emb")
+    sample_rows = min(_CONTENDERS_PER_AXIS * cells, MAX_BROADCAST_BYTES // (8 * taxonomy.dims))
+    sample = topics.distinct().orderBy(F.xxhash64("topic_emb")).limit(sample_rows).toArrow()["topic_emb"]
+    axes = far_apart(VectorBlock(vector_matrix(sample, taxonomy.dims)).units, min(cells, len(sample)))
+    least = topics.mapInArrow(partial(_least_cosines, axes), "cell long, cosine float").groupBy("cell").min("cosine")
+    indexed.index = ConeTree.above(axes, np.asarray(least.toArrow().sort_by("cell")[1]))
+    return indexed
+
+
+def skipped_share(vectors: DataFrame, indexed: Taxonomy, selection: Selection = Band()) -> float:
+    """The share of all pairs of a usable ``embedding`` and a topic whose cell the index passes over."""
+    index = indexed.index
+
+    def tally(rows: DataFrame, count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        def per_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(len(index.centres) + 1, int)
+            for units in _unit_vectors(batches, index.centres.shape[1]):
+                counts += np.append(count(units), len(units))
+            yield pa.record_batch({"cell": np.arange(len(counts)), "count": counts})
+
+        sums = rows.mapInArrow(per_cell, "cell long, count long").groupBy("cell").sum("count")
+        return np.asarray(sums.toArrow().sort_by("cell")[1], float)
+
+    *visitors, vector_count = tally(vectors.select("embedding"), lambda units: index.visitors(units, selection).sum(1))
+    *members, topic_count = tally(
+        indexed.topics.select("topic_emb"),
+        lambda units: np.bincount(nearest_centres(units, index.centres), minlength=len(index.centres)),
+    )
+    return float(1 - np.dot(visitors, members) / max(vector_count * topic_count, 1))
+
+
+def _least_cosines(axes: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A topic counts for every axis that rounding could make its nearest."""
+    least = np.ones(len(axes), np.float32)
+    for units in _unit_vectors(batches, axes.shape[1]):
+        scores = units @ axes.T
+        could_belong = scores >= scores.max(axis=1, keepdims=True) - rounding_slack(units)
+        np.minimum(least, scores.min(axis=0, where=could_belong, initial=1), out=least)
+    yield pa.record_batch({"cell": np.arange(len(axes)), "cosine": least})
+
+
+def _unit_vectors(batches: Iterable[pa.RecordBatch], dims: int) -> Iterator[np.ndarray]:
+    parts = sliced((batch[0] for batch in batches), _VECTORS_AT_ONCE)
+    return (VectorBlock(vector_matrix(vectors, dims)).units for vectors in parts)
+
+
 def _agreement(found: DataFrame, exact: DataFrame) -> float:
     """The lesser of precision and recall."""
     both = found.alias("found").join(exact.alias("exact"), ["vector_id", "label"], "full")
@@ -74,5 +132,5 @@ def _cell_sums(centres: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterat
     sums = np.zeros(centres.shape)
     for batch in batches:
         units = VectorBlock(vector_matrix(batch["topic_emb"], centres.shape[1])).units
-        np.add.at(sums, CellIndex(centres, 1, 0).homes(units), units)
+        np.add.at(sums, nearest_centres(units, centres), units)
     yield pa.record_batch({"at": np.arange(sums.size), "sum": sums.ravel()})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from topicloom.functions.text import topic_label
 from topicloom.functions.vectors import is_usable
 from topicloom.models.embedders import Embedder
-from topicloom.operators.cells import CellIndex
+from topicloom.operators.cells import TopicIndex
 from topicloom.operators.embedding import embedding
 from topicloom.session import checkpointed
 
@@ -28,7 +28,7 @@ class Taxonomy:
 
     def __init__(self, labelled: DataFrame, dims: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.dims = dims
-        self.index: CellIndex | None = None
+        self.index: TopicIndex | None = None
         self.topics = (
             labelled.selectExpr("bigint(topic_id) AS topic_id", "label", "topic_emb")
             .where("label IS NOT NULL")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.vectors import is_usable
-from topicloom.operators.batches import list_array, vector_matrix
-from topicloom.operators.cosine import SCORES_TYPE, Band, Best, Selection, TopicBlock, VectorBlock
+from topicloom.operators.batches import sliced, vector_matrix
+from topicloom.operators.cells import nearest_centres
+from topicloom.operators.cosine import SCORES_TYPE, Band, Best, Selection, TopicBlock, VectorBlock, true_cells
 from topicloom.operators.taxonomy import Taxonomy
 from topicloom.operators.tiles import map_tiles
 from topicloom.session import checkpointed
 
+_VECTORS_AT_ONCE = 1_024
+
 
 def with_tiled_scores(
     rows: DataFrame, name: str, vector: Column, taxonomy: Taxonomy, selection: Selection
@@ -52,10 +55,16 @@ def _score_tiles(vectors: DataFrame, taxonomy: Taxonomy, selection: Selection) -
             scores.append(block.score(vector_matrix(part["_vector"], dims), thresholds))
         return pa.table({"_row": left["_row"], "part": pa.concat_arrays(scores)})
 
+    def visits(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return true_cells(index.visitors(units, selection).T)
+
+    def homes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.arange(len(units)), nearest_centres(units, index.centres)
+
     parts = map_tiles(
-        vectors.withColumn("cell", _cells("_vector", dims, index.visits) if index else F.lit(0)),
+        vectors.withColumn("cell", _cells("_vector", dims, visits) if index else F.lit(0)),
         "_row",
-        taxonomy.topics.withColumn("cell", _cells("topic_emb", dims, index.homes) if index else F.lit(0)),
+        taxonomy.topics.withColumn("cell", _cells("topic_emb", dims, homes) if index else F.lit(0)),
         "topic_id",
         taxonomy.tile_rows,
         score_tile,
@@ -69,11 +78,12 @@ def _score_tiles(vectors: DataFrame, taxonomy: Taxonomy, selection: Selection) -
     )
 
 
-def _cells(vector: str, dims: int, choose: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """One row per cell that ``choose`` picks for a usable vector."""
+def _cells(vector: str, dims: int, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> Column:
+    """One row per cell that ``choose`` picks for a usable vector. It returns sorted pairs of vector and cell."""
 
-    def find_cells(vectors: pa.Array) -> pa.Array:
-        units = VectorBlock(vector_matrix(vectors, dims)).units
-        return list_array(choose(units).reshape(len(units), -1).astype(np.int32))
+    def find_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in sliced(batches, _VECTORS_AT_ONCE):
+            rows, cells = choose(VectorBlock(vector_matrix(vectors, dims)).units)
+            yield pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(vectors) + 1)), cells.astype(np.int32))
 
     return F.explode(F.arrow_udf(find_cells, "array<int>").asNondeterministic()(vector))

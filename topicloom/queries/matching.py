@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators.cosine import Band, Best
-from topicloom.operators.indexing import approximate
+from topicloom.operators.indexing import approximate, with_cone_tree
 from topicloom.operators.matching import entry_labels, match_vectors, unusable_vectors
 from topicloom.operators.taxonomy import Taxonomy
 from topicloom.queries.inputs import RECORDED_DIMS, recorded_labels, recorded_taxonomy
@@ -45,6 +45,12 @@ def approx_match_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_vectors(vectors, approximate(recorded_taxonomy(spark, data_dir), vectors)).drop("rank")
 
 
+def match_topics_by_cones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the rows of ``match_topics``, through a cone tree that skips the topics which can't affect a band."""
+    taxonomy = with_cone_tree(recorded_taxonomy(spark, data_dir).require_topics())
+    return match_vectors(read_table(spark, data_dir, ENTRY_VECTORS), taxonomy)
+
+
 def rank_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's five best topics, whatever its band."""
     best = match_vectors(read_table(spark, data_dir, ENTRY_VECTORS), recorded_taxonomy(spark, data_dir), Best(5))

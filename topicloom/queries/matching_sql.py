@@ -156,3 +156,5 @@ WITH {USABLE}, chosen AS (
 )
 SELECT entry_id, min(entry_id) OVER (PARTITION BY vector) AS story, vector FROM chosen
 """
+
+MATCH_TOPICS_BY_CONES = MATCH_TOPICS
