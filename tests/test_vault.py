@@ -15,6 +15,7 @@ from topicloom.plans.vault_merge import import_vault, merge_staging
 from topicloom.plans.vault_upkeep import consolidate_contents, retire_algorithm, without_algorithm
 from topicloom.queries.vault import general_topics_view, taxonomy_topics_view
 from topicloom.reports.loads import reconcile, whole_links
+from topicloom.reports.vault import with_text_keys
 from topicloom.reports.views import GENERAL_VIEW, TAXONOMY_VIEW, skipped_lists
 from topicloom.sources.tables import read_table
 from topicloom.sources.vault import LINK_ID, read_exported_vault, read_vault
@@ -133,7 +134,8 @@ def test_merging_again_adds_nothing(registered, scored):
 
 def test_an_import_is_exact_and_reconciling_finds_its_orphans(warehouse, exported):
     import_vault(warehouse, exported, "existing")
-    assert [rows_of(table) for table in read_vault(warehouse)] == [rows_of(table) for table in exported]
+    with_digests = exported._replace(contents=with_text_keys(exported.contents))
+    assert [rows_of(table) for table in read_vault(warehouse)] == [rows_of(table) for table in with_digests]
     links, models = (
         {key for (key,) in rows_of(table, table.columns[0])} for table in (exported.links, exported.algorithms)
     )

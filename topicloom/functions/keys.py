@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 
 def hex_digest(*columns: str) -> Column:
     """The SHA-256 of some text columns. Lengths are hashed too, so null, ``''`` and shifted boundaries all differ."""
-    parts = ", ".join(f"string(ifnull(octet_length({name}), -1)), ':', {name}" for name in columns)
-    return F.expr(f"sha2(concat_ws('', {parts}), 256)")
+    return F.expr(_hex_digest_sql(columns))
 
 
 def digest(*columns: str) -> Column:
     """``hex_digest`` as 32 bytes, for grouping and joining on texts without shuffling them."""
-    return F.unhex(hex_digest(*columns))
+    return F.expr(digest_sql(*columns))
+
+
+def digest_sql(*columns: str) -> str:
+    return f"unhex({_hex_digest_sql(columns)})"
+
+
+def _hex_digest_sql(columns: tuple[str, ...]) -> str:
+    parts = ", ".join(f"string(ifnull(octet_length({name}), -1)), ':', {name}" for name in columns)
+    return f"sha2(concat_ws('', {parts}), 256)"

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom import schemas
+from topicloom.functions.keys import digest
 from topicloom.functions.text import strip_white_space
 from topicloom.operators.skew import salted_join
 from topicloom.schemas import Table, Variant
@@ -90,6 +91,16 @@ def staged_facts(staged: DataFrame, route: Route) -> DataFrame:
 
     Repeats and nulls are kept. Lists that are staged as text stay as they are, and typed lists become JSON.
     """
+    variants = ", ".join(text for variant in variant_texts(staged, route) for text in variant)
+    return staged.selectExpr(
+        f"'{route.provenance}' AS provenance",
+        "model_name AS algorithm",
+        f"stack({len(route.variants)}, {variants}) AS (content, content_type, classification, scores)",
+    ).select(*FACT_COLUMNS)
+
+
+def variant_texts(staged: DataFrame, route: Route) -> list[tuple[str, str, str, str]]:
+    """SQL for the content, content type, classification and scores of each of a staged row's facts."""
     types = dict(staged.dtypes)
 
     def list_text(name: str) -> str:
@@ -97,12 +108,9 @@ def staged_facts(staged: DataFrame, route: Route) -> DataFrame:
             return "string(NULL)"
         return name if types[name] == "string" else f"to_json({name})"
 
-    variants = ", ".join(
-        f"{variant.content_type}, '{variant.content_type}', {list_text(variant.labels)}, {list_text(variant.scores)}"
-        for variant in route.variants
-    )
-    return staged.selectExpr(
-        f"'{route.provenance}' AS provenance",
-        "model_name AS algorithm",
-        f"stack({len(route.variants)}, {variants}) AS (content, content_type, classification, scores)",
-    ).select(*FACT_COLUMNS)
+    return [(name, f"'{name}'", list_text(labels), list_text(scores)) for name, labels, scores in route.variants]
+
+
+def fact_key(provenance: str, text_key: str, *others: str) -> Column:
+    """The digest of a fact, from SQL for its ``FACT_COLUMNS`` with the content's own digest in place of the content."""
+    return digest(provenance, f"hex({text_key})", *others).alias("fact_key")

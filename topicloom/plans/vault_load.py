@@ -5,11 +5,14 @@ place. The content satellite is written first, and its files also carry each fac
 serve as the load's journal: the other tables are cut from it, with the same keys and audit values after any
 restart, and the texts are written only once. The link satellite is written last, and since every reader joins it,
 an unfinished load is invisible.
+
+Every write counts its rows as they pass, and the load stores those counts at its end.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,11 +22,15 @@ from pyspark.sql import functions as F
 from topicloom import schemas
 from topicloom.operators.facts import GENERAL_ROUTE, SCORED_ROUTE, Route, respell_models, screen, staged_facts
 from topicloom.plans.install import ensure_vault
+from topicloom.reports.vault import with_text_keys
 from topicloom.schemas import Table
-from topicloom.session import concurrently
-from topicloom.sources.folders import Folder
+from topicloom.session import checkpointed, concurrently
+from topicloom.sources.folders import Folder, write_measured
 from topicloom.sources.warehouse import Warehouse
 
+QUARANTINE = "quarantine"
+
+_COUNTS = "load_counts"
 _JOURNAL = schemas.SAT_CONTENT.with_columns(
     algorithm="string", classification="string", scores="string", staged_rows="bigint"
 )
@@ -51,7 +58,7 @@ class VaultLoad:
         return self.warehouse.quarantine(self.route.staging.name, self.load_id)
 
     def is_finished(self) -> bool:
-        return self.warehouse.holds(self.route.link_satellite, **self.partition)
+        return self.warehouse.holds(self.route.link_satellite, **self.partition) and bool(self._counts_folder.current())
 
     def run(self, staged: DataFrame, strict: bool = False) -> None:
         """Load ``staged``, or finish an earlier attempt. With ``strict``, a rejected row fails before any write."""
@@ -61,8 +68,7 @@ class VaultLoad:
         if strict:
             self.require_acceptable(staged)
         accepted, rejected = self.screen(staged)
-        self.begin(staged_facts(accepted, self.route), rejected)
-        self.finish()
+        self.finish(self.begin(staged_facts(accepted, self.route), rejected))
 
     def require_acceptable(self, staged: DataFrame) -> None:
         _, rejected = self.screen(staged)
@@ -73,8 +79,8 @@ class VaultLoad:
         """The rows that have all required values and a registered model, and the rest."""
         return screen(staged, self.warehouse.read(schemas.ALGORITHM), self.route)
 
-    def begin(self, facts: DataFrame, rejected: DataFrame) -> None:
-        """Fix the keys and audit values of ``facts`` in the journal. No table gains a row yet.
+    def begin(self, facts: DataFrame, rejected: DataFrame) -> dict[str, int]:
+        """Fix the keys and audit values of ``facts`` in the journal, and return the counts. No table gains a row yet.
 
         Keys are unique before anything is written, without a check that would shuffle them all: each is this load's
         random mark followed by the fact's own task and row number.
@@ -87,26 +93,36 @@ class VaultLoad:
             "current_timestamp() AS created_at",
             "current_user() AS created_by",
         )
-        journal = self._keyed(stamped, "fact_id").select(*_JOURNAL.columns)
-        concurrently(
+        journal = with_text_keys(self._keyed(stamped, "fact_id")).select(*_JOURNAL.columns)
+        if self.warehouse.buckets:
+            # A shuffle that is partly redone must find every row under the key that it had before.
+            journal = checkpointed(journal)
+        store, gathered = partial(self.warehouse.store, _JOURNAL, **self.partition), rejected.hint("rebalance")
+        written, set_aside = concurrently(
             self.warehouse.spark,
-            lambda: self._journal_folder.publish_once(journal),
-            lambda: self.quarantine.set_aside(rejected),
+            lambda: write_measured(self._journal_folder, store, journal, count="count(*)"),
+            lambda: write_measured(self.quarantine, self.quarantine.publish_once, gathered, count="count(*)"),
         )
+        return {_JOURNAL.name: written["count"], QUARANTINE: set_aside["count"]}
 
     def journal(self) -> DataFrame:
         """The load's facts, with the keys of all six tables."""
         return self._keyed(self._journal_folder.read(_JOURNAL.ddl), _JOURNAL.key)
 
-    def write(self, *tables: Table) -> None:
-        """Add the load's rows to some of its tables, side by side."""
-        append = partial(self.warehouse.append, rows=self.journal(), **self.partition)
-        concurrently(self.warehouse.spark, *(partial(append, table) for table in tables))
-
-    def finish(self) -> None:
-        *others, link_satellite = self.route.tables
-        self.write(*others)
-        self.write(link_satellite)
+    def write(self, *tables: Table) -> dict[str, int]:
+        """Add the load's rows to some of its tables, side by side, and return their counts."""
+        append = partial(self.warehouse.append_measured, rows=self.journal(), partition=self.partition)
+        written = concurrently(self.warehouse.spark, *(partial(append, table, count="count(*)") for table in tables))
+        return {table.name: measures["count"] for table, measures in zip(tables, written)}
+
+    def finish(self, counts: Mapping[str, int]) -> None:
+        """Write all six tables, and store their counts with those from ``begin``."""
+        contents, *others, link_satellite = self.route.tables
+        self.warehouse.append(contents, self.journal(), **self.partition)
+        counts = {**counts, **self.write(*others), **self.write(link_satellite)}
+        self._counts_folder.publish_records(
+            {**self.partition, "table_name": name, "row_count": count} for name, count in counts.items()
+        )
 
     def outcomes(self) -> DataFrame:
         """The load's number of ``staged_rows`` per ``model_name`` and ``outcome``: ``loaded``, or why not."""
@@ -119,12 +135,22 @@ class VaultLoad:
     def _journal_folder(self) -> Folder:
         return self.warehouse.partition_folder(_JOURNAL, **self.partition)
 
+    @property
+    def _counts_folder(self) -> Folder:
+        return self.warehouse.folder / _COUNTS / self.load_id / self.route.staging.name
+
     def _keyed(self, facts: DataFrame, key: str) -> DataFrame:
         """A fact's six keys have the form of a UUID and differ only in their last digit."""
         tables = enumerate(self.route.tables)
         return facts.withColumns({table.key: F.expr(f"left({key}, 35) || '{digit}'") for digit, table in tables})
 
 
+def load_counts(warehouse: Warehouse) -> DataFrame:
+    """The ``row_count`` that each finished load wrote to each table and to its ``QUARANTINE``. No table is read."""
+    schema = "load_id string, load_source string, table_name string, row_count bigint"
+    return (warehouse.folder / _COUNTS).all_records("*/*", schema)
+
+
 def load_all(warehouse: Warehouse, scored: DataFrame, general: DataFrame, load_id: str, strict: bool = False) -> None:
     """Run the scored load and then the general load. Retrying a ``load_id`` adds nothing; a new one appends again."""
     ensure_vault(warehouse)

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom import schemas
-from topicloom.functions.keys import digest
-from topicloom.operators.facts import FACT_COLUMNS, Route, staged_facts
+from topicloom.operators.facts import FACT_COLUMNS, Route, fact_key, staged_facts
 from topicloom.plans.install import ensure_vault
 from topicloom.plans.registry import upsert_algorithms
 from topicloom.plans.vault_load import VaultLoad
-from topicloom.reports.vault import combinations
+from topicloom.reports.vault import combinations, with_text_keys
 from topicloom.session import concurrently
 from topicloom.sources.vault import LINK_ID, Vault, read_vault
 from topicloom.sources.warehouse import Warehouse
@@ -37,7 +36,7 @@ def import_vault(warehouse: Warehouse, vault: Vault, load_id: str) -> None:
     copies = [
         (schemas.HUB_CONTENT, derive_hub("hub_content_id", vault.contents, vault.links)),
         (schemas.HUB_CLASSIFICATION, derive_hub("hub_classification_id", vault.classifications, vault.links)),
-        (schemas.SAT_CONTENT, vault.contents),
+        (schemas.SAT_CONTENT, with_text_keys(vault.contents)),
         (schemas.SAT_CLASSIFICATION, vault.classifications),
         (schemas.LINK, vault.links),
     ]
@@ -53,7 +52,7 @@ def import_vault(warehouse: Warehouse, vault: Vault, load_id: str) -> None:
 
 def _fact_key() -> Column:
     """A fact's digest. It is built on the text's own digest, so that the texts needn't go through any join."""
-    return digest(*("hex(text_key)" if name == "content" else name for name in FACT_COLUMNS)).alias("fact_key")
+    return fact_key(*("text_key" if name == "content" else name for name in FACT_COLUMNS))
 
 
 def stated_facts(vault: Vault) -> DataFrame:
@@ -65,7 +64,7 @@ def new_facts(facts: DataFrame, vault: Vault) -> DataFrame:
     """The distinct facts that no whole link of the vault states, each with its number of ``staged_rows``."""
     held = stated_facts(vault).select("fact_key").distinct()
     return (
-        facts.withColumn("text_key", digest("content"))
+        with_text_keys(facts)
         .groupBy(_fact_key())
         .agg(F.expr(f"any_value(struct({', '.join(FACT_COLUMNS)})) AS fact"), F.expr("count(*) AS staged_rows"))
         .join(held, "fact_key", "left_anti")
@@ -81,6 +80,5 @@ def merge_staging(warehouse: Warehouse, staged: DataFrame, route: Route, load_id
         accepted, rejected = load.screen(staged)
         vault = read_vault(warehouse)
         vault = vault._replace(link_algorithms=vault.link_algorithms.where(f"provenance = '{route.provenance}'"))
-        load.begin(new_facts(staged_facts(accepted, route), vault), rejected)
-        load.finish()
+        load.finish(load.begin(new_facts(staged_facts(accepted, route), vault), rejected))
     return load.journal().select(*FACT_COLUMNS, "staged_rows")

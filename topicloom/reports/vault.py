@@ -24,12 +24,17 @@ _TEXT_ROW = "min(sat_content_id) AS sat_content_id"
 _IS_TAXONOMY = f"provenance = '{schemas.TAXONOMY}'"
 
 
+def with_text_keys(texts: DataFrame) -> DataFrame:
+    """Add the digest of ``content`` as ``text_key``, unless it was stored with the text."""
+    return texts if "text_key" in texts.columns else texts.withColumn("text_key", digest("content"))
+
+
 def combinations(vault: Vault) -> DataFrame:
     """Each link with each choice of its three satellites.
 
     ``loaded_at`` is the link's time, ``provenance`` that of the link satellite, and ``text_key`` the content's digest.
     """
-    contents = vault.contents.drop(*schemas.AUDIT).withColumn("text_key", digest("content"))
+    contents = with_text_keys(vault.contents.drop(*schemas.AUDIT))
     return (
         vault.links.selectExpr(LINK_ID, "hub_content_id", "hub_classification_id", "created_at AS loaded_at")
         .join(vault.link_algorithms.drop("created_at", "created_by"), LINK_ID)
@@ -72,19 +77,20 @@ def label_scores(vault: Vault) -> DataFrame:
     )
 
 
-def _label_counts(vault: Vault) -> DataFrame:
+def mention_counts(vault: Vault, *by: str) -> DataFrame:
+    """The ``mentions`` of each label per text digest, content type, registered model and the columns ``by``."""
     registered = with_registration(vault.link_algorithms, vault.algorithms, "algorithm").where("registered")
     return (
         combinations(_taxonomy_only(vault._replace(link_algorithms=registered)))
-        .select(*_RESULT, "sat_content_id", F.explode(json_strings(F.col("classification"))).alias("label"))
-        .groupBy(*_RESULT, "label")
+        .select(*_RESULT, *by, "sat_content_id", F.explode(json_strings(F.col("classification"))).alias("label"))
+        .groupBy(*_RESULT, *by, "label")
         .agg(F.expr("count(*) AS mentions"), F.expr(_TEXT_ROW))
     )
 
 
 def label_counts(vault: Vault) -> DataFrame:
     """The taxonomy view as one row per text, model and label with its ``mentions``: no row grows with the vault."""
-    return _with_text(_label_counts(vault), vault.contents).withColumnRenamed("algorithm", "algorithm_id")
+    return _with_text(mention_counts(vault), vault.contents).withColumnRenamed("algorithm", "algorithm_id")
 
 
 def sorted_taxonomy_topics(vault: Vault) -> DataFrame:
@@ -94,7 +100,7 @@ def sorted_taxonomy_topics(vault: Vault) -> DataFrame:
     """
     spelled = "transform(counted, c -> repeat(c.label || ', ', int(c.mentions) - 1) || c.label)"
     joined = (
-        _label_counts(vault)
+        mention_counts(vault)
         .groupBy(*_RESULT)
         .agg(F.expr("sort_array(collect_list(struct(label, mentions))) AS counted"), F.expr(_TEXT_ROW))
         .selectExpr("* EXCEPT (counted)", f"array_join({spelled}, ', ') AS classification")

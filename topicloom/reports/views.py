@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from topicloom import schemas
+from topicloom.functions.keys import digest_sql
 from topicloom.functions.lists import JSON_STRINGS
 from topicloom.operators.facts import with_registration
 from topicloom.sources.vault import LINK_ID, Vault
@@ -15,7 +16,9 @@ GENERAL_VIEW = "general_topics"
 
 _REGISTRY_SALTS = 64
 
-# Texts are hashed once and travel as digests, and each group fetches its text last, by the key of one of its rows.
+# Only taxonomy links go on after the first join, and only their texts need a digest, unless one is stored already.
+# Texts travel as digests, and each group fetches its text last. That join is by hub alone, which the texts are already
+# laid out by, so they move once at most.
 # A text with very many links is joined up in runs, which different tasks sort; the last step only concatenates them.
 # A run is a range of link ids, cut from the ids as they are, so ids with a common prefix spread like any others.
 _TAXONOMY_TOPICS = """
@@ -25,32 +28,33 @@ WITH lists AS (
     FROM {classifications}
     WHERE contains(classification, '"') AND classification RLIKE {json_strings}
 ), texts AS (
-    SELECT hub_content_id, sat_content_id, content_type, unhex(sha2(content, 256)) AS text_key
-    FROM {contents}
+    SELECT * FROM {contents} WHERE sat_content_id IS NOT NULL
 ), ranged_links AS (
     SELECT *, spark_partition_id() AS run
     FROM (SELECT /*+ REPARTITION_BY_RANGE(link_content_classification_id) */
-                 link_content_classification_id, hub_content_id, hub_classification_id FROM {links})
+                 link_content_classification_id, hub_content_id, hub_classification_id, link_sat_id, algorithm
+          FROM {registered_models} AS model JOIN {links} USING (link_content_classification_id)
+          WHERE model.provenance = 'taxonomy')
 ), runs AS (
-    SELECT text_key, content_type, algorithm, run, min(sat_content_id) AS sat_content_id,
+    SELECT {text_key} AS text_key, content_type, algorithm, run,
+           min(struct(hub_content_id, sat_content_id)) AS text_row,
            array_join(sort_array(collect_list(
                struct(link_content_classification_id, link_sat_id, sat_content_id, sat_classification_id, labels)
            )).labels, ', ') AS labels
-    FROM {registered_models} AS model
-    JOIN ranged_links USING (link_content_classification_id)
+    FROM ranged_links
     JOIN lists USING (hub_classification_id)
     JOIN texts USING (hub_content_id)
-    WHERE model.provenance = 'taxonomy'
     GROUP BY ALL
 ), joined AS (
-    SELECT text_key, content_type, algorithm AS algorithm_id, min(sat_content_id) AS sat_content_id,
+    SELECT text_key, content_type, algorithm AS algorithm_id, min(text_row) AS text_row,
            array_join(sort_array(collect_list(struct(run, labels))).labels, ', ') AS classification
     FROM runs
     GROUP BY ALL
 )
-SELECT content, content_type, algorithm_id, classification
-FROM joined
-JOIN (SELECT sat_content_id, content FROM {contents}) USING (sat_content_id)
+SELECT content, texts.content_type, algorithm_id, classification
+FROM joined JOIN texts
+ON hub_content_id = text_row.hub_content_id
+AND sat_content_id >= text_row.sat_content_id AND sat_content_id <= text_row.sat_content_id
 """
 
 _GENERAL_TOPICS = """
@@ -73,7 +77,8 @@ def taxonomy_topics(vault: Vault) -> DataFrame:
 
     Equal texts merge and repeats are kept. Lists that aren't JSON arrays of strings are skipped.
     """
-    return vault.links.sparkSession.sql(_TAXONOMY_TOPICS, json_strings=JSON_STRINGS, **_tables(vault))
+    query = _TAXONOMY_TOPICS.replace("{text_key}", digest_sql("content"))
+    return vault.links.sparkSession.sql(query, json_strings=JSON_STRINGS, **_tables(vault))
 
 
 def general_topics(vault: Vault) -> DataFrame:
@@ -93,12 +98,15 @@ def skipped_lists(vault: Vault) -> DataFrame:
 
 def view_definitions(warehouse: Warehouse) -> dict[str, str]:
     """The SQL of both views over a warehouse's tables, by view name."""
-    names = {
-        "links": warehouse.name(schemas.LINK.name),
-        "contents": warehouse.name(schemas.SAT_CONTENT.name),
-        "classifications": warehouse.name(schemas.SAT_CLASSIFICATION.name),
-        "json_strings": sql_literal(JSON_STRINGS),
-    }
+
+    def tables(other_source: str) -> dict[str, str]:
+        """Each view skips the partitions that the other's staging table was loaded into."""
+        stored = {"links": schemas.LINK, "contents": schemas.SAT_CONTENT, "classifications": schemas.SAT_CLASSIFICATION}
+        return {
+            name: f"(SELECT * FROM {warehouse.name(table.name)} WHERE load_source != '{other_source}')"
+            for name, table in stored.items()
+        }
+
     # A few models hold nearly all rows, and a stored view can't measure the registry, so this join is always salted.
     registered = f"""SEMI JOIN (
         SELECT algorithm_id, explode(sequence(1, {_REGISTRY_SALTS})) AS salt
@@ -109,6 +117,11 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
         for table in (schemas.SAT_SCORED_LINK, schemas.SAT_GENERAL_LINK)
     )
     return {
-        TAXONOMY_VIEW: _TAXONOMY_TOPICS.format(registered_models=scored, **names),
-        GENERAL_VIEW: _GENERAL_TOPICS.format(registered_models=general, **names),
+        TAXONOMY_VIEW: _TAXONOMY_TOPICS.format(
+            registered_models=scored,
+            json_strings=sql_literal(JSON_STRINGS),
+            text_key="text_key",
+            **tables(schemas.GENERAL_ROWS.name),
+        ),
+        GENERAL_VIEW: _GENERAL_TOPICS.format(registered_models=general, **tables(schemas.SCORED_ROWS.name)),
     }

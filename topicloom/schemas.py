@@ -36,7 +36,7 @@ class Table:
     """A table's name, its columns with their SQL types, its primary key and its partition columns.
 
     A writer names the values of ``partitions``. Its rows are further divided by their integer column ``split_by``, if
-    any.
+    any. A warehouse with buckets places them by the column ``joined_on``.
     """
 
     name: str
@@ -44,6 +44,7 @@ class Table:
     key: str | None = None
     partitions: tuple[str, ...] = ()
     split_by: str | None = None
+    joined_on: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -76,8 +77,8 @@ def _audited(name: str, key: str, *texts: str) -> Table:
     return Table(name, {**_texts(key, *texts), **AUDIT}, key)
 
 
-def _loaded(table: Table) -> Table:
-    return replace(table, partitions=("load_id", "load_source"))
+def _loaded(table: Table, joined_on: str | None = None) -> Table:
+    return replace(table, partitions=("load_id", "load_source"), joined_on=joined_on)
 
 
 # Inputs
@@ -148,11 +149,16 @@ GENERAL_STAGING = replace(GENERAL_ROWS.with_columns(entry_id="bigint"), partitio
 STAGING_TABLES = (SCORED_STAGING, GENERAL_STAGING)
 
 ALGORITHM = replace(ALGORITHMS, name="algorithm")
-HUB_CONTENT = _loaded(_audited("hub_content", "hub_content_id"))
-HUB_CLASSIFICATION = _loaded(_audited("hub_classification", "hub_classification_id"))
-SAT_CONTENT = _loaded(replace(CONTENTS, name="sat_content_content_attribute"))
-SAT_CLASSIFICATION = _loaded(replace(CLASSIFICATIONS, name="sat_classification_classification_attribute"))
-LINK = _loaded(LINKS)
+HUB_CONTENT = _loaded(_audited("hub_content", "hub_content_id"), "hub_content_id")
+HUB_CLASSIFICATION = _loaded(_audited("hub_classification", "hub_classification_id"), "hub_classification_id")
+# A text's digest is stored with it, so that readers can group by text without reading any.
+SAT_CONTENT = _loaded(
+    replace(CONTENTS, name="sat_content_content_attribute").with_columns(text_key="binary"), HUB_CONTENT.key
+)
+SAT_CLASSIFICATION = _loaded(
+    replace(CLASSIFICATIONS, name="sat_classification_classification_attribute"), HUB_CLASSIFICATION.key
+)
+LINK = _loaded(LINKS, LINKS.key)
 SAT_SCORED_LINK = _loaded(
     _audited(
         "sat_classified_content_classified_content_algorithm",
@@ -160,7 +166,8 @@ SAT_SCORED_LINK = _loaded(
         LINK.key,
         "algorithm",
         "scores",
-    )
+    ),
+    LINK.key,
 )
 SAT_GENERAL_LINK = _loaded(
     _audited(
@@ -168,7 +175,8 @@ SAT_GENERAL_LINK = _loaded(
         "general_content_classification_link_sat_id",
         LINK.key,
         "algorithm",
-    )
+    ),
+    LINK.key,
 )
 HUB_JOB = _loaded(_audited("hub_job", "hub_job_id", "hub_job_name"))
 SAT_JOB = _loaded(

@@ -7,12 +7,17 @@ renames. Nothing is ever deleted: old and unfinished versions are left to the st
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import closing
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicloom.session import shared_folder
@@ -20,9 +25,17 @@ from topicloom.session import shared_folder
 logger = logging.getLogger(__name__)
 
 _VERSION = "version-"
+_RECORDS = "records.json"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+class Buckets(NamedTuple):
+    """A layout in ``count`` sorted files by the hash of ``key``. Tables that share one are joined without a shuffle."""
+
+    key: str
+    count: int
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path in shared storage. ``folder / "name"`` is a subfolder."""
@@ -54,8 +67,7 @@ class Folder:
 
     def publish(self, rows: DataFrame, format: str = "parquet", partition_by: str | None = None, **options: str) -> str:
         """Write ``rows`` as the next version and return its path."""
-        attempts = [int(name.removeprefix(_VERSION)) for (name,) in self.find(f"{_VERSION}*")]
-        path = (self / f"{_VERSION}{max(attempts, default=0) + 1:08d}").path
+        path = self._next_version().path
         rows.write.save(path, format, "errorifexists", partition_by, **_MARK_SUCCESS, **options)
         return path
 
@@ -63,6 +75,31 @@ class Folder:
         """Write ``rows`` unless an earlier attempt already did, and return the complete version's path."""
         return self.current() or self.publish(rows, partition_by=partition_by)
 
+    def publish_bucketed(self, rows: DataFrame, buckets: Buckets, namespace: str) -> str:
+        """``publish`` in buckets. Spark writes those only for a table, so an external one exists for that long."""
+        path, table = self._next_version().path, f"`{namespace}`.writing_{uuid.uuid4().hex}"
+        writer = rows.repartition(buckets.count, buckets.key).write.bucketBy(buckets.count, buckets.key)
+        writer.sortBy(buckets.key).saveAsTable(table, "parquet", "errorifexists", path=path, **_MARK_SUCCESS)
+        self.spark.sql(f"DROP TABLE {table}")
+        return path
+
+    def publish_records(self, records: Iterable[Mapping]) -> None:
+        """Write a few values that the driver holds, such as a run's counts, as JSON Lines without starting a job."""
+        version, lines = self._next_version(), "".join(f"{json.dumps(record)}\n" for record in records)
+        for name, content in ((_RECORDS, lines), ("_SUCCESS", "")):
+            with closing(self._file_system().create(self._hadoop_path((version / name).path), False)) as stream:
+                stream.write(content.encode())
+
+    def records(self) -> list[dict]:
+        """What ``publish_records`` wrote last."""
+        with closing(self._file_system().open(self._hadoop_path(f"{self.current()}/{_RECORDS}"))) as stream:
+            return [json.loads(line) for line in stream.readAllBytes().splitlines()]
+
+    def all_records(self, pattern: str, schema: str) -> DataFrame:
+        """Every version of the records in the subfolders that match a glob pattern."""
+        versions = (names[:-1] for names in self.find(f"{pattern}/{_VERSION}*/_SUCCESS"))
+        return self.spark.read.json([(self / "/".join(names)).path for names in versions], schema)
+
     def set_aside(self, rows: DataFrame) -> str:
         """``publish_once`` for the few rows that a large scan rejects, gathered so that they make few files."""
         return self.publish_once(rows.hint("rebalance"))
@@ -78,6 +115,10 @@ class Folder:
         """Publish ``rows`` and return them as stored."""
         return self.spark.read.schema(rows.schema).parquet(self.publish(rows))
 
+    def _next_version(self) -> Folder:
+        attempts = [int(name.removeprefix(_VERSION)) for (name,) in self.find(f"{_VERSION}*")]
+        return self / f"{_VERSION}{max(attempts, default=0) + 1:08d}"
+
     def _hadoop_path(self, path: str):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
@@ -85,6 +126,22 @@ class Folder:
         return self._hadoop_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def write_measured(folder: Folder, write: Callable[[DataFrame], object], rows: DataFrame, **measures: str) -> dict:
+    """Let ``write`` publish ``rows`` once in ``folder``, and return some aggregates that are taken as they pass by.
+
+    Only a task's successful attempt adds to them. The files are read only if an earlier attempt has written them.
+    """
+    aggregates = [F.expr(aggregate).alias(name) for name, aggregate in measures.items()]
+    if folder.current() is None:
+        write(rows.observe(observation := Observation(), *aggregates))
+        # Spark drops an observation together with an input that turns out to be empty.
+        if observation._jo.getRow().size():
+            return observation.get
+    else:
+        write(rows)
+    return folder.read(rows.schema).agg(*aggregates).first().asDict()
+
+
 def scratch_folder(spark: SparkSession, name: str) -> Folder:
     """A folder that no other run uses, inside the session's shared folder."""
     return Folder(spark, shared_folder(spark)) / f"topicloom-{name}-{uuid.uuid4().hex}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,17 +41,19 @@ def read_exported_vault(spark: SparkSession, data_dir: str) -> Vault:
     return Vault(*(read_table(spark, data_dir, table) for table in EXPORTED_TABLES))
 
 
-def read_vault(warehouse: Warehouse) -> Vault:
-    """A warehouse's vault, with both link satellites as one table."""
+def read_vault(warehouse: Warehouse, load_ids: Sequence[str] | None = None) -> Vault:
+    """A warehouse's vault, or some of its loads, with both link satellites as one table and the texts' digests."""
+
+    def read(table: schemas.Table) -> DataFrame:
+        rows = warehouse.read(table)
+        return rows if load_ids is None else rows.where(rows["load_id"].isin(list(load_ids)))
+
     scored, general = (
-        warehouse.read(table).withColumnRenamed(table.key, schemas.LINK_ALGORITHMS.key)
+        read(table).withColumnRenamed(table.key, schemas.LINK_ALGORITHMS.key)
         for table in (schemas.SAT_SCORED_LINK, schemas.SAT_GENERAL_LINK)
     )
-    stored = (
-        warehouse.read(schemas.LINK),
-        warehouse.read(schemas.SAT_CONTENT),
-        warehouse.read(schemas.SAT_CLASSIFICATION),
-        scored.unionByName(general, allowMissingColumns=True),
+    return Vault(
+        *(conform(read(table), table) for table in (schemas.LINK, schemas.SAT_CONTENT, schemas.SAT_CLASSIFICATION)),
+        conform(scored.unionByName(general, allowMissingColumns=True), schemas.LINK_ALGORITHMS),
         warehouse.read(schemas.ALGORITHM),
     )
-    return Vault(*map(conform, stored, EXPORTED_TABLES))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.schemas import Table
 from topicloom.session import concurrently
-from topicloom.sources.folders import Folder, scratch_folder
+from topicloom.sources.folders import Buckets, Folder, scratch_folder, write_measured
 from topicloom.sources.tables import conform
 
 _NAMESPACE = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
@@ -42,16 +42,30 @@ def _equalities(partition: Mapping[str, str]) -> list[str]:
 class Warehouse:
     """A namespace and the folder behind it.
 
-    ``location`` and ``typed_lists`` matter only when the warehouse is new. The location defaults to where the
-    catalog puts the namespace. With ``typed_lists``, staging holds its label and score lists as arrays, not as text.
+    The other arguments matter only when the warehouse is new. The ``location`` defaults to where the catalog puts the
+    namespace. With ``typed_lists``, staging holds its label and score lists as arrays, not as text.
+
+    With ``buckets``, the vault's tables are stored in that many buckets by the key that they are joined on. Each load
+    then shuffles its own rows once. In return, links meet their link satellites and hubs their satellites without any
+    shuffle, and no reader moves the texts to find their links. Such a join has one task per bucket, so choose for the
+    size that the vault will reach.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str | None = None, typed_lists: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        location: str | None = None,
+        typed_lists: bool = False,
+        buckets: int | None = None,
+    ):
+        if buckets is not None and buckets < 1:
+            raise ValueError(f"buckets must be at least 1, not {buckets}.")
         if not _NAMESPACE.fullmatch(namespace):
             raise ValueError(f"{namespace!r} can't name a namespace: use letters, digits and '_'.")
         self.spark = spark
         self.namespace = namespace
-        self._prefer_typed_lists = typed_lists
+        self._prefer_typed_lists, self._prefer_buckets = typed_lists, buckets
         placed = f"LOCATION {sql_literal(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` {placed}")
         self.location = unquote(spark.catalog.getDatabase(namespace).locationUri)
@@ -61,8 +75,11 @@ class Warehouse:
     def _open(self) -> None:
         self.folder = self._root / f"generation-{len(self._root.find('drops/*/_SUCCESS'))}"
         if not self.folder.find("lists=*"):
+            if self._prefer_buckets:
+                (self.folder / f"buckets={self._prefer_buckets}").make()
             (self.folder / ("lists=typed" if self._prefer_typed_lists else "lists=text")).make()
         self.typed_lists = bool(self.folder.find("lists=typed"))
+        self.buckets = next((int(name.partition("=")[2]) for (name,) in self.folder.find("buckets=*")), None)
 
     def name(self, name: str) -> str:
         """The qualified name of a table or view."""
@@ -86,6 +103,8 @@ class Warehouse:
         columns = self._shaped(table).with_columns(**dict.fromkeys(table.partitions, "string")).ddl
         partitions = ", ".join(filter(None, [*table.partitions, table.split_by]))
         layout = f"PARTITIONED BY ({partitions})" if partitions else ""
+        if buckets := self._buckets(table):
+            layout += f" CLUSTERED BY ({buckets.key}) SORTED BY ({buckets.key}) INTO {buckets.count} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table.name)} ({columns}) USING parquet "
             f"{layout} LOCATION {sql_literal(folder.path)}"
@@ -124,6 +143,11 @@ class Warehouse:
             for names in folder.find(pattern)
         }
 
+    def attached(self, table: Table) -> set[tuple[str, ...]]:
+        """The values of each partition that readers see."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table.name)}").collect()
+        return {tuple(name.partition("=")[2] for name in path.split("/")) for (path,) in listed}
+
     def recover(self, table: Table, **partition: str) -> int:
         """Attach the ``stored`` partitions, in case a writer stopped before it could, and return their number."""
         stored = self.stored(table, **partition)
@@ -139,12 +163,22 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, **partition: str) -> None:
         """Add ``rows`` as one partition. If that partition is already written, ``rows`` aren't even computed."""
-        rows = conform(rows, self._shaped(table))
-        if table.split_by:
-            rows = rows.hint("rebalance", table.split_by)
-        path = self.partition_folder(table, **partition).publish_once(rows, table.split_by)
+        path = self.store(table, rows, **partition)
         self._attach(table, {tuple(partition[name] for name in table.partitions): path})
 
+    def append_measured(self, table: Table, rows: DataFrame, partition: Mapping[str, str], **measures: str) -> dict:
+        """``append``, and return aggregates over the partition's rows without another scan."""
+        write = partial(self.append, table, **partition)
+        folder = self.partition_folder(table, **partition)
+        return write_measured(folder, write, conform(rows, self._shaped(table)), **measures)
+
+    def store(self, table: Table, rows: DataFrame, **partition: str) -> str:
+        """Write a partition's files once, in the table's layout, and return their path. Readers don't see them yet."""
+        rows, folder = conform(rows, self._shaped(table)), self.partition_folder(table, **partition)
+        if buckets := self._buckets(table):
+            return folder.current() or folder.publish_bucketed(rows, buckets, self.namespace)
+        return folder.publish_once(rows.hint("rebalance", table.split_by) if table.split_by else rows, table.split_by)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Give an unpartitioned table new content. Readers see the old content until the new is complete."""
         self._attach(table, {(): self.partition_folder(table).publish(conform(rows, table))})
@@ -153,6 +187,9 @@ class Warehouse:
         """Where a run keeps the rows that it set aside."""
         return self.folder / "quarantine" / subject / _checked(run_id)
 
+    def _buckets(self, table: Table) -> Buckets | None:
+        return Buckets(table.joined_on, self.buckets) if self.buckets and table.joined_on else None
+
     def _shaped(self, table: Table) -> Table:
         return table.with_typed_lists() if self.typed_lists else table
 
@@ -169,6 +206,6 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table.name)} SET LOCATION {sql_literal(paths[()])}")
 
 
-def scratch_warehouse(spark: SparkSession, name: str, typed_lists: bool = False) -> Warehouse:
+def scratch_warehouse(spark: SparkSession, name: str, **layout: bool | int) -> Warehouse:
     """An empty warehouse that no other run uses, inside the session's shared folder."""
-    return Warehouse(spark, f"{name}_{uuid.uuid4().hex[:12]}", scratch_folder(spark, name).path, typed_lists)
+    return Warehouse(spark, f"{name}_{uuid.uuid4().hex[:12]}", scratch_folder(spark, name).path, **layout)
