@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial, reduce
 
@@ -17,7 +17,8 @@ from topicloom.plans.install import install, inventory
 from topicloom.plans.job_runs import record_jobs
 from topicloom.plans.recovery_drill import rehearse_recovery
 from topicloom.plans.relabel import merge_labels
-from topicloom.plans.vault_load import VaultLoad, load_all, reload_rejected
+from topicloom.plans.report_upkeep import AlgorithmRetired, Change, LoadsAdded, LoadsTakenBack, TaxonomyReport
+from topicloom.plans.vault_load import VaultLoad, load_all, load_counts, reload_rejected
 from topicloom.plans.vault_merge import import_vault, merge_staging
 from topicloom.queries.inputs import FIRST_RUN, RECORDED_DIMS, registered_warehouse
 from topicloom.reports import vault as vault_reports
@@ -40,13 +41,20 @@ from topicloom.schemas import (
 from topicloom.session import concurrently
 from topicloom.sources.folders import output_folder, scratch_folder
 from topicloom.sources.tables import read_table
-from topicloom.sources.vault import EXPORTED_TABLES, LINK_ID, read_exported_vault
+from topicloom.sources.vault import EXPORTED_TABLES, LINK_ID, read_exported_vault, read_vault
 from topicloom.sources.warehouse import scratch_warehouse
 
 logger = logging.getLogger(__name__)
 
 AS_OF = datetime(2024, 4, 1, tzinfo=UTC)
 LATER_LOAD_FROM = date(2024, 6, 1)
+MAY, JUNE = datetime(2024, 5, 1, tzinfo=UTC), datetime(2024, 6, 1, tzinfo=UTC)
+REPORT_CHANGES = (
+    LoadsAdded(until=JUNE),
+    LoadsAdded(since=JUNE),
+    AlgorithmRetired("Random Vectors"),
+    LoadsTakenBack(since=MAY, until=JUNE),
+)
 
 
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +105,21 @@ def load_vault_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(warehouse)
 
 
+def vault_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both staging tables, and return the written and rejected rows as the writes themselves counted them."""
+    warehouse = registered_warehouse(spark, data_dir, "vault")
+    load_all(warehouse, read_table(spark, data_dir, SCORED_ROWS), read_table(spark, data_dir, GENERAL_ROWS), FIRST_RUN)
+    return load_counts(warehouse).drop("load_id")
+
+
+def colocated_vault_join(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """Put the existing vault and both staging tables into a bucketed vault, and flatten it without moving any text."""
+    warehouse = scratch_warehouse(spark, "bucketed_vault", buckets=buckets or spark.sparkContext.defaultParallelism)
+    import_vault(warehouse, read_exported_vault(spark, data_dir), "existing")
+    load_all(warehouse, read_table(spark, data_dir, SCORED_ROWS), read_table(spark, data_dir, GENERAL_ROWS), FIRST_RUN)
+    return vault_reports.combinations(read_vault(warehouse)).select(*FACT_COLUMNS)
+
+
 def resume_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load scored staging as an earlier and a later load, stop the later one halfway, restart, and count the links."""
     staged = read_table(spark, data_dir, SCORED_ROWS)
@@ -193,6 +216,16 @@ def taxonomy_topics_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics
 
 
+def maintain_taxonomy_report(
+    spark: SparkSession, data_dir: str, changes: Sequence[Change] = REPORT_CHANGES
+) -> DataFrame:
+    """Keep a stored report of label counts current through loads and retractions, and return what each one altered."""
+    report = TaxonomyReport(scratch_warehouse(spark, "report"), read_exported_vault(spark, data_dir))
+    for number, change in enumerate(changes, 1):
+        report.apply(number, change)
+    return report.log()
+
+
 def general_topics_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's free topics as stored, per model, also as the view ``general_topics``."""
     topics = views.general_topics(read_exported_vault(spark, data_dir))

@@ -355,3 +355,31 @@ SELECT link_sat_id, sat_classification_id,
        ) FILTER (merged IS NOT NULL), []) AS label_scores
 FROM results LEFT JOIN firsts USING (link_sat_id, sat_classification_id) GROUP BY link_sat_id, sat_classification_id
 """
+
+MAINTAIN_TAXONOMY_REPORT = f"""
+WITH {_COMBINATIONS}, mentions AS (
+    SELECT *, {utc('loaded_at')} < '2024-06-01' AS early, {utc('loaded_at')} >= '2024-05-01' AND early AS in_may,
+           algorithm != 'Random Vectors' AS active
+    FROM elements WHERE registered
+), rebuilds AS (
+    SELECT content, content_type, algorithm AS algorithm_id, label,
+           [0, count(*) FILTER (early), count(*),
+            count(*) FILTER (active), count(*) FILTER (active AND NOT in_may)] AS n
+    FROM mentions GROUP BY ALL
+)
+SELECT step::INT AS change_number, content, content_type, algorithm_id, label, n[step] old_count, n[step + 1] new_count
+FROM rebuilds, range(1, 5) AS steps (step) WHERE old_count != new_count
+"""
+
+COLOCATED_VAULT_JOIN = f"""
+WITH {_COMBINATIONS}, {STAGED_FACTS}
+FROM facts UNION ALL SELECT provenance, content, content_type, algorithm, classification, scores FROM combinations
+"""
+
+VAULT_LOAD_COUNTS = f"""
+WITH {STAGED_FACTS}
+SELECT if(provenance = 'general', 'general_staging', 'scored_staging') AS load_source, table_name, row_count
+FROM ({LOAD_VAULT_ALL})
+UNION ALL SELECT 'scored_staging', 'quarantine', count(*) - (SELECT count(*) FROM scored) FROM scored_staging
+UNION ALL SELECT 'general_staging', 'quarantine', count(*) - (SELECT count(*) FROM general) FROM general_staging
+"""
