@@ -1,6 +1,7 @@
 """Models that record how tasks use them, and small builders for test rows."""
 
 import json
+import math
 import time
 import uuid
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pathlib import Path
 from pyspark import TaskContext
 
 from tests.awkward_tables import arrow_table
-from topicloom.models.completers import CallFailed, EchoCompleter
+from topicloom.models.completers import PROBE_TITLE, CallFailed, EchoCompleter
 from topicloom.models.embedders import DigestEmbedder
 from topicloom.schemas import VARIANTS
 from topicloom.sources.warehouse import Warehouse
@@ -47,7 +48,10 @@ class LoggingEmbedder:
 
 @dataclass(frozen=True)
 class LoggingCompleter:
-    """Echoes titles, except that calls fail for those in ``failing`` and the whole job for those in ``fatal``."""
+    """Echoes titles, except that calls fail for those in ``failing`` and the whole job for those in ``fatal``.
+
+    Only the calls about real titles are logged, not those that probe the service.
+    """
 
     log: CallLog
     failing: tuple = ()
@@ -58,7 +62,8 @@ class LoggingCompleter:
             title = text.removeprefix(prompt.text)
             if title in self.fatal:
                 raise PermissionError("stopped by the test")
-            self.log.add(title)
+            if title != PROBE_TITLE:
+                self.log.add(title)
             if title in self.failing:
                 raise CallFailed("HTTP 503")
             return EchoCompleter().connect(prompt)(text)
@@ -100,6 +105,41 @@ class SlowCompleter:
         return complete
 
 
+@dataclass(frozen=True)
+class BrokenCompleter:
+    """Logs every call and fails it: with an error that isn't worth retrying, or with an answer without choices."""
+
+    log: CallLog
+    error: str | None
+
+    def connect(self, prompt):
+        def complete(text):
+            self.log.add(text.removeprefix(prompt.text))
+            if self.error:
+                raise CallFailed(self.error, retry=False)
+            return []
+
+        return complete
+
+
+@dataclass(frozen=True)
+class MeteredCompleter:
+    """Records the clock's time and the tokens of every call, as a service would, and passes it on."""
+
+    log: CallLog
+    clock: object
+    client: object
+
+    def connect(self, prompt):
+        complete = self.client.connect(prompt)
+
+        def metered(text):
+            self.log.add([self.clock.now(), prompt.max_tokens + math.ceil(len(text.encode()) / 4)])
+            return complete(text)
+
+        return metered
+
+
 @dataclass(frozen=True)
 class RaisingCompleter:
     message: str

@@ -13,10 +13,10 @@ from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from tests.doubles import LoggingCompleter, RaisingCompleter, SlowCompleter
 from tests.results import rows_of
-from topicloom.models.completers import CallFailed, HttpCompleter, Prompt
+from topicloom.models.completers import PROBE_TITLE, CallFailed, HttpCompleter, Prompt
 from topicloom.models.configured import configured_completer
 from topicloom.models.embedders import FakeEmbedder, HashedWordsEmbedder, OnnxEmbedder
-from topicloom.operators.completion import NOT_ASKED, CallPolicy, complete_prompts
+from topicloom.operators.completion import INTERRUPTED, CallPolicy, complete_prompts
 from topicloom.queries.classifying import classify_entries_live_model
 from topicloom.queries.tagging import tag_titles_live_model
 from topicloom.schemas import ENTRIES, TITLE
@@ -168,16 +168,18 @@ def test_retries_are_bounded_and_failures_reported(spark, calls):
     answers = complete_prompts(
         prompts(spark, 2), LoggingCompleter(calls, failing=("1",)), policy=CallPolicy(attempts=3, **NO_WAITING)
     )
-    assert rows_of(answers) == [("0", [":\n\n0,"], None), ("1", None, "HTTP 503")]
+    expected = [("0", [":\n\n0,"], None, 1), ("1", None, "HTTP 503", 3)]
+    assert rows_of(answers, "prompt", "choices", "error", "attempts") == expected
     assert calls.items() == ["0", "1", "1", "1"]
 
 
 def test_an_outage_is_told_apart_from_failed_calls(spark, calls):
-    client = LoggingCompleter(calls, failing=tuple(map(str, range(20))))
-    policy = CallPolicy(max_concurrent_calls=1, attempts=2, outage_after=3, **NO_WAITING)
-    errors = rows_of(complete_prompts(prompts(spark, 20), client, policy=policy), "error")
-    assert errors == [("HTTP 503",)] * 3 + [(NOT_ASKED,)] * 17
-    assert len(calls.items()) == 6
+    client = LoggingCompleter(calls, failing=(PROBE_TITLE, *map(str, range(20))))
+    answers = complete_prompts(prompts(spark, 20), client, policy=CallPolicy(1, attempts=2, **NO_WAITING))
+    assert rows_of(answers, "outcome", "attempts", "error") == [(INTERRUPTED, 0, None)] * 19 + [
+        (INTERRUPTED, 0, "HTTP 503")
+    ]
+    assert len(calls.items()) == 2
 
 
 def test_foreign_error_messages_are_never_stored(spark):

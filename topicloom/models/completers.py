@@ -8,10 +8,14 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import md5
 from typing import Protocol
 
 Complete = Callable[[str], list[str]]
 
+# A title that any working service answers.
+PROBE_TITLE = "Weather forecast"
+
 
 @dataclass(frozen=True)
 class Prompt:
@@ -54,6 +58,34 @@ class EchoCompleter:
         return lambda text: [":\n\n" + ", ".join(text.removeprefix(prompt.text).split(" ", 3)[:3]) + ","]
 
 
+@dataclass(frozen=True)
+class UnreachableCompleter:
+    """A stand-in for drills: a service that is down."""
+
+    def connect(self, prompt: Prompt) -> Complete:
+        def complete(text: str) -> list[str]:
+            raise CallFailed("HTTP 503")
+
+        return complete
+
+
+@dataclass(frozen=True)
+class FlakyCompleter:
+    """A stand-in for drills: the echo, but by their MD5 a sixteenth of the titles always fail and another fail once."""
+
+    def connect(self, prompt: Prompt) -> Complete:
+        echo, failed_once = EchoCompleter().connect(prompt), set()
+
+        def complete(text: str) -> list[str]:
+            lot = md5(text.removeprefix(prompt.text).encode()).hexdigest()
+            if lot[0] == "0" or (lot[0] == "1" and lot not in failed_once):
+                failed_once.add(lot)
+                raise CallFailed("HTTP 500")
+            return echo(text)
+
+        return complete
+
+
 @dataclass(frozen=True)
 class HttpCompleter:
     """A client for a hosted model behind the common ``/v1/completions`` JSON interface.

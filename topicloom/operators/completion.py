@@ -1,75 +1,131 @@
-"""Asking a language model from Spark tasks, and reading the answers that were recorded earlier."""
+"""Asking a language model from Spark tasks, and reading the answers that were recorded earlier.
+
+A failed call doesn't say whether its title or the service is at fault. So before a title is given up, the service is
+asked about a harmless one. Only if it answers that do the attempts count. Otherwise it is down, whatever the error, the
+size of the run or the number of tasks.
+"""
 
 from __future__ import annotations
 
 import random
-import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.answers import first_choice, free_topics, split_topics
-from topicloom.models.completers import CallFailed, Complete, Completer, Prompt
+from topicloom.models.completers import PROBE_TITLE, CallFailed, Completer, Prompt
+from topicloom.operators.pacing import MINUTE, Clock, RateLimits, SystemClock, TokenBucket
+
+# What can become of a prompt. Only an interrupted one is to be asked again.
+ANSWERED = "answered"
+GIVEN_UP = "given up"
+TOO_LARGE = "too large"
+INTERRUPTED = "interrupted"
 
-NOT_ASKED = "not asked: the service was down"
+ANSWER_COLUMNS = {
+    "choices": "array<string>",
+    "error": "string",
+    "outcome": "string",
+    "attempts": "int",
+    "calls": "array<struct<at: double, tokens: bigint>>",
+}
 
-_ANSWER = pa.struct([("choices", pa.list_(pa.string())), ("error", pa.string())])
+_CALLS = pa.list_(pa.struct([("at", pa.float64()), ("tokens", pa.int64())]))
+_ANSWER = pa.struct(zip(ANSWER_COLUMNS, (pa.list_(pa.string()), pa.string(), pa.string(), pa.int32(), _CALLS)))
 
 
 @dataclass(frozen=True)
 class CallPolicy:
     """Limits on the calls to a model service.
 
-    ``max_concurrent_calls`` holds for the whole cluster; ``None`` allows one call per core. A call is tried up to
-    ``attempts`` times, with waits that double. When ``outage_after`` prompts in a row have used up their attempts,
-    the service is taken to be down. The task then marks its other prompts ``NOT_ASKED`` rather than failing at once, so
-    that the job can store the answers it has paid for before it fails.
+    ``max_concurrent_calls`` and ``limits`` hold for the whole cluster, retries included; without the first, there is
+    one call per core. A prompt is tried up to ``attempts`` times, with waits that double.
     """
 
     max_concurrent_calls: int | None = None
     attempts: int = 4
     first_wait_seconds: float = 1.0
     max_wait_seconds: float = 60.0
-    outage_after: int = 50
+    limits: RateLimits | None = None
+    clock: Clock = SystemClock()
 
     def __post_init__(self) -> None:
         if any(limit is not None and limit < 1 for limit in (self.max_concurrent_calls, self.attempts)):
             raise ValueError("max_concurrent_calls and attempts must be at least 1.")
 
 
-class _Caller:
-    """Applies a policy to the calls of one task."""
+@dataclass
+class _Answer:
+    choices: list[str] | None = None
+    error: str | None = None
+    outcome: str = INTERRUPTED
+    attempts: int = 0
+    calls: list[tuple[float, int]] = field(default_factory=list)
 
-    def __init__(self, complete: Complete, policy: CallPolicy):
-        self.complete = complete
-        self.policy = policy
-        self.failures_in_a_row = 0
 
-    def __call__(self, prompt: str) -> tuple[list[str] | None, str | None]:
-        if self.failures_in_a_row >= self.policy.outage_after:
-            return None, NOT_ASKED
-        for attempt in range(self.policy.attempts):
+class _Caller:
+    """Applies a policy to the calls of one task, which has ``limits`` of its own."""
+
+    def __init__(self, client: Completer, prompt: Prompt, policy: CallPolicy, limits: RateLimits | None):
+        self._complete, self._policy = client.connect(prompt), policy
+        self._bucket, self._is_down = TokenBucket(limits, policy.clock), False
+        self._most_tokens = limits.tokens if limits else float("inf")
+        self._probe = prompt.text + PROBE_TITLE
+        self._probe_tokens = min(prompt.max_tokens + -(-len(self._probe.encode()) // 4), self._most_tokens)
+
+    def ask_all(self, prompts: list[str], tokens: list[int], threads: int) -> list[_Answer]:
+        """Once the service is down, the other prompts stay interrupted, and the job can store what it has paid for."""
+        too_large = _Answer(error="more tokens than a minute allows", outcome=TOO_LARGE)
+        answers = [_Answer() if size <= self._most_tokens else too_large for size in tokens]
+        waiting = sorted((size, at) for at, size in enumerate(tokens) if size <= self._most_tokens)
+
+        def work(_: int) -> None:
+            while not self._is_down and (turn := self._bucket.take(waiting)):
+                at, now = turn
+                answers[at] = self._judge(self._ask(prompts[at], tokens[at], now))
+
+        with ThreadPoolExecutor(threads) as pool:
+            list(pool.map(work, range(threads)))
+        return answers
+
+    def _judge(self, answer: _Answer) -> _Answer:
+        if answer.outcome == ANSWERED:
+            return answer
+        if not self._is_down:
+            probe = self._ask(self._probe, self._probe_tokens, self._wait_for(self._probe_tokens))
+            answer.calls += probe.calls
+            if probe.outcome == ANSWERED:
+                return answer
+        self._is_down = True
+        return _Answer(error=answer.error, calls=answer.calls)
+
+    def _ask(self, prompt: str, tokens: int, now: float) -> _Answer:
+        policy, calls = self._policy, []
+        while True:
+            calls.append((now, tokens))
             try:
-                choices = self.complete(prompt)
+                if choices := self._complete(prompt):
+                    return _Answer(choices, None, ANSWERED, len(calls), calls)
+                failure = CallFailed("no choices", retry=False)
             except PermissionError:
+                self._is_down = True
                 raise
             except Exception as error:
                 # Other clients may quote their request in a message, so only the error's type is kept.
                 failure = error if isinstance(error, CallFailed) else CallFailed(type(error).__name__)
-            else:
-                self.failures_in_a_row = 0
-                return (choices, None) if choices else (None, "no choices")
-            if not failure.retry:
-                return None, str(failure)
-            if attempt + 1 < self.policy.attempts:
-                backoff = self.policy.first_wait_seconds * 2**attempt * random.uniform(0.5, 1.0)
-                time.sleep(min(max(backoff, failure.wait_seconds), self.policy.max_wait_seconds))
-        self.failures_in_a_row += 1
-        return None, str(failure)
+            if not failure.retry or len(calls) == policy.attempts:
+                return _Answer(None, str(failure), GIVEN_UP, len(calls), calls)
+            backoff = max(policy.first_wait_seconds * 2 ** len(calls) * random.uniform(0.25, 0.5), failure.wait_seconds)
+            policy.clock.sleep_until(policy.clock.now() + min(backoff, policy.max_wait_seconds))
+            now = self._wait_for(tokens)
+
+    def _wait_for(self, tokens: int) -> float:
+        return self._bucket.take([(tokens, 0)])[1]
 
 
 def build_prompt(title: Column | str, prompt: Prompt = Prompt()) -> Column:
@@ -84,21 +140,30 @@ def prompt_key(title: Column | str, prompt: Prompt = Prompt()) -> Column:
 def complete_prompts(
     rows: DataFrame, client: Completer, prompt: Prompt = Prompt(), policy: CallPolicy = CallPolicy()
 ) -> DataFrame:
-    """Send each row's ``prompt`` to the model and add its ``choices``, or the ``error`` if the call kept failing.
+    """Send each row's ``prompt`` to the model, and add its ``reserved_tokens`` and the ``ANSWER_COLUMNS``.
 
-    Every evaluation calls the model again, so write the result before using it twice.
+    A request reserves its answer's tokens and one per four bytes of its prompt. ``calls`` logs the clock's time of
+    every call that it led to. Every evaluation calls the model again, so write the result before using it twice.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores, limits = rows.sparkSession.sparkContext.defaultParallelism, policy.limits
     calls = policy.max_concurrent_calls or cores
     tasks = min(calls, cores)
-
-    def ask_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        call = _Caller(client.connect(prompt), policy)
-        with ThreadPoolExecutor(calls // tasks) as pool:
-            for batch in batches:
-                yield pa.array(list((pool.map if calls > tasks else map)(call, batch.to_pylist())), _ANSWER)
-
-    answer = F.arrow_udf(ask_model, "struct<choices: array<string>, error: string>").asNondeterministic()("prompt")
+    rows = rows.withColumn("reserved_tokens", F.expr(f"{prompt.max_tokens} + (octet_length(prompt) + 3L) DIV 4"))
+    if limits:
+        largest = rows.where(f"reserved_tokens <= {limits.tokens}").agg(F.max("reserved_tokens")).first()[0]
+        tasks = min(tasks, limits.most_shares(largest or 1))
+
+    def ask_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        if limits and TaskContext.get().attemptNumber():
+            # The lost attempt may just have spent this task's share.
+            policy.clock.sleep_until(policy.clock.now() + MINUTE)
+        caller = _Caller(client, prompt, policy, limits and limits.share(tasks))
+        for prompts, tokens in batches:
+            answers = caller.ask_all(prompts.to_pylist(), tokens.to_pylist(), calls // tasks)
+            yield pa.array(list(map(vars, answers)), _ANSWER)
+
+    answer_type = f"struct<{', '.join(map(': '.join, ANSWER_COLUMNS.items()))}>"
+    answer = F.arrow_udf(ask_model, answer_type).asNondeterministic()("prompt", "reserved_tokens")
     return rows.repartition(tasks).withColumn("_answer", answer).select(*rows.columns, "_answer.*")
 
 

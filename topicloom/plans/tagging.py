@@ -1,12 +1,14 @@
 """The language-model tagger: from entry titles to general staging.
 
-Calls cost money and answers vary, so every answer is stored before anything is built on it.
+Calls cost money and answers vary, so every answer is stored before anything is built on it. So are the attempts
+of each title that was given up, which is why no restart asks about it again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,8 @@ from topicloom.functions.answers import answer_topics, join_choices
 from topicloom.functions.text import html_to_text
 from topicloom.models.completers import Completer, EchoCompleter, HttpCompleter, Prompt
 from topicloom.operators.completion import (
-    NOT_ASKED,
+    ANSWER_COLUMNS,
+    INTERRUPTED,
     CallPolicy,
     build_prompt,
     complete_prompts,
@@ -23,9 +26,10 @@ from topicloom.operators.completion import (
     recorded_answers,
 )
 from topicloom.operators.entries import distinct_titles, newest_entries, of_entries
+from topicloom.operators.pacing import MINUTE
 from topicloom.schemas import GENERAL_STAGING, TITLE, Table
 from topicloom.session import checkpointed, concurrently
-from topicloom.sources.folders import Folder, scratch_folder
+from topicloom.sources.folders import Folder, scratch_folder, write_measured
 from topicloom.sources.warehouse import Warehouse
 
 DEFAULT_MODEL_NAME = "OpenAI"
@@ -37,13 +41,19 @@ TITLE_ANSWERS = Table(
         "entry_id": "bigint",
         "model_name": "string",
         "prompt_key": "binary",
-        "choices": "array<string>",
-        "error": "string",
+        "reserved_tokens": "bigint",
+        **ANSWER_COLUMNS,
     },
     partitions=("run_id", "wave"),
 )
 
-_LAST_ERROR = "max_by(error, (run_id, wave)) AS error"
+_RUNS = "tagging_runs"
+_LAST_ERROR = "max_by(error, (isnotnull(error), run_id, wave)) AS error"
+_WAVE_TOTALS = {
+    "interrupted": f"count_if(outcome = '{INTERRUPTED}')",
+    "error": f"max(if(outcome = '{INTERRUPTED}', error, NULL))",
+    "last_call": "max(array_max(calls.at))",
+}
 
 
 class ServiceDown(RuntimeError):
@@ -108,8 +118,9 @@ def tag_titles(
 ) -> DataFrame:
     """Stage free topics for each distinct title of all entries, or of the ``newest`` few, and return the staged rows.
 
-    Titles whose calls fail go to the run's ``retry_list``, but an outage raises ``ServiceDown`` with nothing staged.
-    Repeating a ``run_id`` asks only what is unanswered, and nothing once it is staged; a new one appends again.
+    Titles that are given up or too large to send go to the run's ``retry_list``, but an outage raises ``ServiceDown``
+    with nothing staged. Repeating a ``run_id`` asks only about titles that were neither answered nor given up, and
+    about nothing once it is staged. A new one appends again.
     """
     warehouse.create(GENERAL_STAGING)
     if not is_staged(warehouse, run_id):
@@ -175,33 +186,69 @@ def resume_tagging(
 def ask_titles(
     warehouse: Warehouse, titles: DataFrame, model: LanguageModel, run_id: str, form: TagFormat
 ) -> DataFrame:
-    """Send one prompt for each of the ``titles`` that this run has no answer for, and store answers and failures.
+    """Send one prompt for each of the ``titles`` that this run has no outcome for, and return its ``outcomes``.
 
-    Returns the run's stored outcome of each title, or raises ``ServiceDown`` if some couldn't be asked.
+    Each wave is stored and then judged by its totals. If any task found the service down, ``ServiceDown`` is raised.
     """
-    warehouse.create(TITLE_ANSWERS)
+    warehouse.create(GENERAL_STAGING, TITLE_ANSWERS)
     earlier_waves = warehouse.recover(TITLE_ANSWERS, run_id=run_id)
+    # Once a run's rows are staged, a further answer could no longer join them.
+    if warehouse.holds(GENERAL_STAGING, run_id=run_id):
+        return outcomes(warehouse, run_id)
     if earlier_waves:
-        answered = warehouse.read(TITLE_ANSWERS, run_id=run_id).where("choices IS NOT NULL")
-        titles = titles.join(answered, "feed_title", "left_anti")
+        titles = titles.join(outcomes(warehouse, run_id), "feed_title", "left_anti")
     cleaned = F.col("feed_title") if form.clean_titles else html_to_text("feed_title")
     pending = checkpointed(titles.select("feed_title", "entry_id", cleaned.alias("cleaned")))
-    # Once a run's rows are staged, a further answer could no longer join them.
-    waves = [] if warehouse.holds(GENERAL_STAGING, run_id=run_id) else _in_waves(pending, model.wave_titles)
-    for number, wave in enumerate(waves, earlier_waves):
-        partition = {"run_id": run_id, "wave": f"{number:08d}"}
-        prompts = wave.withColumn("prompt", build_prompt("cleaned", model.prompt))
-        answers = complete_prompts(prompts, model.client, model.prompt, model.policy).withColumns(
-            {"model_name": F.lit(model.name), "prompt_key": prompt_key("cleaned", model.prompt)}
-        )
-        warehouse.append(TITLE_ANSWERS, answers, **partition)
-        if warehouse.read(TITLE_ANSWERS, **partition).where(F.col("error") == NOT_ASKED).count():
-            raise ServiceDown(f"The model service kept failing. Start run {run_id} again to ask the remaining titles.")
-    stored = warehouse.read(TITLE_ANSWERS, run_id=run_id)
-    if not earlier_waves:
-        return stored
-    outcome = ("min(entry_id) AS entry_id", "max(choices) AS choices", _LAST_ERROR)
-    return stored.groupBy("feed_title").agg(*map(F.expr, outcome))
+    if model.policy.limits and _run_folder(warehouse, run_id).current():
+        # The start that crashed may just have spent this minute's limits.
+        model.policy.clock.sleep_until(model.policy.clock.now() + MINUTE)
+    _note_status(warehouse, run_id, "started")
+    try:
+        for number, wave in enumerate(_in_waves(pending, model.wave_titles), earlier_waves):
+            _ask_wave(warehouse, wave, model, {"run_id": run_id, "wave": f"{number:08d}"})
+    except ServiceDown:
+        _note_status(warehouse, run_id, "outage", 0, outcomes(warehouse, run_id).where("choices IS NULL").count())
+        raise
+    return outcomes(warehouse, run_id)
+
+
+def outcomes(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """Each title that a run is done with: its stored ``outcome``, ``attempts``, and ``choices`` or ``error``."""
+    warehouse.create(TITLE_ANSWERS)
+    return warehouse.read(TITLE_ANSWERS, run_id=run_id).where(f"outcome != '{INTERRUPTED}'")
+
+
+def call_log(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """Every call of a run: the ``feed_title`` that led to it, the clock's time ``at`` and the reserved ``tokens``."""
+    return warehouse.read(TITLE_ANSWERS, run_id=run_id).selectExpr("feed_title", "inline(calls)")
+
+
+def run_history(warehouse: Warehouse) -> DataFrame:
+    """When each run was ``started``, met an ``outage`` or ``finished``. A start without an end was a crash."""
+    schema = "run_id string, noted_at timestamp, status string, staged_titles bigint, given_up_titles bigint"
+    return (warehouse.folder / _RUNS).all_records("*", schema)
+
+
+def _note_status(warehouse: Warehouse, run_id: str, status: str, staged: int = 0, given_up: int | None = None) -> None:
+    note = {"run_id": run_id, "noted_at": datetime.now(UTC).isoformat(), "status": status}
+    _run_folder(warehouse, run_id).publish_records([{**note, "staged_titles": staged, "given_up_titles": given_up}])
+
+
+def _run_folder(warehouse: Warehouse, run_id: str) -> Folder:
+    return warehouse.folder / _RUNS / run_id
+
+
+def _ask_wave(warehouse: Warehouse, wave: DataFrame, model: LanguageModel, partition: dict[str, str]) -> None:
+    prompts = wave.withColumn("prompt", build_prompt("cleaned", model.prompt))
+    answers = complete_prompts(prompts, model.client, model.prompt, model.policy).withColumns(
+        {"model_name": F.lit(model.name), "prompt_key": prompt_key("cleaned", model.prompt)}
+    )
+    totals = warehouse.append_measured(TITLE_ANSWERS, answers, partition, **_WAVE_TOTALS)
+    if model.policy.limits and totals["last_call"] is not None:
+        # The tasks of the next wave, or of the next run, start with their whole shares.
+        model.policy.clock.sleep_until(totals["last_call"] + MINUTE)
+    if totals["interrupted"]:
+        raise ServiceDown(f"The model service is down ({totals['error']}). Start run {partition['run_id']} again.")
 
 
 def _in_waves(rows: DataFrame, size: int) -> Iterator[DataFrame]:
@@ -228,16 +275,21 @@ def stage_answers(warehouse: Warehouse, answers: DataFrame, model_name: str, run
         {"model_name": F.lit(model_name), TITLE.labels: topics, "created_at": F.current_date()}
     )
     unanswered = answers.where("choices IS NULL").select("feed_title", "entry_id", "error")
-    concurrently(
+    retries = _retry_folder(warehouse, run_id)
+    written, given_up = concurrently(
         warehouse.spark,
-        lambda: warehouse.append(GENERAL_STAGING, staged, run_id=run_id),
-        lambda: _retry_folder(warehouse, run_id).publish(unanswered.hint("rebalance")),
+        lambda: warehouse.append_measured(GENERAL_STAGING, staged, {"run_id": run_id}, count="count(*)"),
+        lambda: write_measured(retries, retries.publish_once, unanswered.hint("rebalance"), count="count(*)"),
     )
+    _note_status(warehouse, run_id, "finished", written["count"], given_up["count"])
 
 
 def is_staged(warehouse: Warehouse, run_id: str) -> bool:
-    """Whether a run has written both its staged rows and its retry list."""
-    return warehouse.holds(GENERAL_STAGING, run_id=run_id) and _retry_folder(warehouse, run_id).current() is not None
+    """Whether a run has written its staged rows, its retry list and its counts."""
+    if not warehouse.holds(GENERAL_STAGING, run_id=run_id):
+        return False
+    notes = _run_folder(warehouse, run_id)
+    return notes.current() is not None and notes.records()[0]["status"] == "finished"
 
 
 def retry_list(warehouse: Warehouse, run_id: str) -> DataFrame:
