@@ -8,11 +8,13 @@ from topicloom.operators.facts import ROUTES, staged_facts
 from topicloom.plans import staging_upkeep
 from topicloom.plans.classify import FLAT_LISTS, JSON_LISTS
 from topicloom.plans.install import inventory
+from topicloom.plans.staging_archive import StagingArchive
 from topicloom.queries.inputs import FIRST_RUN
 from topicloom.reports import scorecard, staged
 from topicloom.schemas import ALGORITHMS, ENTRIES, GENERAL_ROWS, SCORED_ROWS, TITLE
-from topicloom.sources.folders import scratch_folder
+from topicloom.sources.folders import output_folder, scratch_folder
 from topicloom.sources.tables import read_table
+from topicloom.sources.vault import read_exported_vault
 from topicloom.sources.warehouse import scratch_warehouse
 
 
@@ -30,6 +32,13 @@ def validate_scored_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_upkeep.validate_scored_staging(scored, algorithms, scratch_folder(spark, "validated_staging"))
 
 
+def archive_loaded_staging(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+    """Divide both staging tables into the rows that the vault holds in full and the rest, and account for every row."""
+    tables = {route.staging.name: read_table(spark, data_dir, route.staging) for route in ROUTES}
+    archive = StagingArchive(output_folder(spark, "archived_staging", save_to))
+    return archive.run(tables, read_exported_vault(spark, data_dir))
+
+
 def migrate_staging_to_typed_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert scored staging from mixed JSON and flat text to a table with typed label and score lists."""
     warehouse = scratch_warehouse(spark, "typed_staging", typed_lists=True)

@@ -175,3 +175,27 @@ SELECT provenance, model_name, count(*) AS entry_count, count(*) FILTER (list_co
        avg(2 * len(list_intersect(found, truth)) / (len(list_distinct(found)) + len(truth))) AS mean_f1
 FROM compared WHERE len(truth) > 0 GROUP BY ALL
 """
+
+
+def _is_held(provenance: str, content_type: str, labels: str, scores: str) -> str:
+    fact = f"to_json(['{provenance}', {content_type}, '{content_type}', model_name, {labels}, {scores}])"
+    return f"({fact} IN (FROM held))::INT"
+
+
+ARCHIVE_LOADED_STAGING = f"""
+WITH held AS (
+    SELECT to_json([a.provenance, content, content_type, algorithm, classification, scores])
+    FROM link_classified_content
+    JOIN sat_link_algorithm a USING (link_content_classification_id)
+    JOIN sat_content USING (hub_content_id)
+    JOIN sat_classification USING (hub_classification_id)
+), shares (provenance, staged_day, share) AS (
+    SELECT 'taxonomy', created_at, ({' + '.join(_is_held('taxonomy', *variant) for variant in VARIANTS)}) / 3
+    FROM scored_staging
+    UNION ALL SELECT 'general', created_at, {_is_held('general', 'feed_title', 'related_topic_with_title', 'NULL')}
+    FROM general_staging
+)
+SELECT provenance, staged_day, count(*) FILTER (share = 1) AS archived_rows,
+       count(*) FILTER (share > 0 AND share < 1) AS partly_loaded_rows, count(*) FILTER (share = 0) AS unloaded_rows
+FROM shares GROUP BY ALL
+"""

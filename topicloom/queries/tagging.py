@@ -8,18 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.answers import answer_topics
-from topicloom.models.completers import EchoCompleter, Prompt
+from topicloom.models.completers import Completer, EchoCompleter, FlakyCompleter, Prompt
 from topicloom.models.configured import NotConfigured, configured_completer
-from topicloom.operators.completion import listed_topics
+from topicloom.operators.completion import CallPolicy, listed_topics
+from topicloom.operators.entries import distinct_titles
+from topicloom.operators.pacing import MINUTE, Clock, RateLimits, SimulatedClock
 from topicloom.plans import exports
 from topicloom.plans.end_to_end import tag_into_vault
+from topicloom.plans.outage_drill import rehearse_outage
+from topicloom.plans.staged_titles import staged_rows
 from topicloom.plans.tagging import (
     CLEAN_TITLES_COMMA_TEXT,
+    CLEAN_TITLES_JSON,
     ECHO_MODEL,
     RAW_TITLES_JSON,
     LanguageModel,
     RecordedCompletions,
     TagFormat,
+    outcomes,
     resume_tagging,
     retry_list,
     tag_titles,
@@ -27,8 +33,8 @@ from topicloom.plans.tagging import (
 from topicloom.queries.inputs import FIRST_RUN, recorded_labels
 from topicloom.reports import answers, operations, topic_graph
 from topicloom.reports.views import GENERAL_VIEW
-from topicloom.schemas import COMPLETIONS, ENTRIES, GENERAL_ROWS, TITLE, TOPICS
-from topicloom.sources.folders import scratch_folder
+from topicloom.schemas import COMPLETIONS, ENTRIES, GENERAL_ROWS, GENERAL_STAGING, TITLE, TOPICS
+from topicloom.sources.folders import scratch_folder, with_known_size
 from topicloom.sources.tables import read_table
 from topicloom.sources.warehouse import scratch_warehouse
 
@@ -109,6 +115,51 @@ def resume_title_tagging(spark: SparkSession, data_dir: str, model: LanguageMode
     return titles.select("feed_title", "origin", "completion_id", topics.alias("free_topics"))
 
 
+def survive_model_outage(
+    spark: SparkSession, data_dir: str, client: Completer | None = None, attempts: int = 3
+) -> DataFrame:
+    """Carry a tagging run through an outage and a crash, and return each title's attempts and staged topics.
+
+    Without a ``client``, a stand-in fails for some titles, and the waits between attempts are only simulated.
+    """
+    policy = CallPolicy(attempts=attempts) if client else CallPolicy(attempts=attempts, clock=SimulatedClock())
+    model = LanguageModel(client or FlakyCompleter(), policy=policy)
+    return rehearse_outage(scratch_warehouse(spark, "outage"), read_table(spark, data_dir, ENTRIES), model, FIRST_RUN)
+
+
+def pace_model_calls(
+    spark: SparkSession,
+    data_dir: str,
+    limits: RateLimits = RateLimits(requests=200, tokens=210_000),
+    clock: Clock | None = None,
+    client: Completer = EchoCompleter(),
+    prompt: Prompt = Prompt(),
+) -> DataFrame:
+    """Tag every cleaned title within a service's limits per minute, and return the minute in which each was sent.
+
+    The clock is simulated unless one is given. A title that is too large to send has no minute and is on the retry
+    list.
+    """
+    warehouse, clock = scratch_warehouse(spark, "paced"), clock or SimulatedClock()
+    model, started = LanguageModel(client, prompt=prompt, policy=CallPolicy(limits=limits, clock=clock)), clock.now()
+    tag_titles(warehouse, read_table(spark, data_dir, ENTRIES), model, FIRST_RUN, CLEAN_TITLES_JSON)
+    minute = F.floor((F.array_min("calls.at") - started) / MINUTE)
+    return outcomes(warehouse, FIRST_RUN).select("feed_title", "reserved_tokens", minute.alias("send_minute"))
+
+
+def look_up_staged_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how lately each cleaned title has been staged, found through the Bloom filters of monthly runs."""
+    warehouse = scratch_warehouse(spark, "staged_titles")
+    warehouse.create(GENERAL_STAGING)
+    staged = read_table(spark, data_dir, GENERAL_ROWS).selectExpr("*", "NULL AS entry_id", "left(created_at, 7) month")
+    for (month,) in staged.select("month").distinct().collect():
+        warehouse.append(GENERAL_STAGING, staged.where(F.col("month") == month), run_id=month)
+    titles = with_known_size(distinct_titles(read_table(spark, data_dir, ENTRIES), cleaned=True).drop("entry_id"))
+    found = staged_rows(warehouse, titles).groupBy("feed_title")
+    history = found.agg(F.count("*").alias("staged_rows"), F.max("created_at").alias("last_staged_on"))
+    return titles.join(history, "feed_title", "left").fillna(0)
+
+
 def build_backlog_prompts(spark: SparkSession, data_dir: str, prompt: Prompt = Prompt()) -> DataFrame:
     """Export a model request for each title that no earlier run has tagged."""
     titles = exports.backlog_titles(read_table(spark, data_dir, ENTRIES), read_table(spark, data_dir, GENERAL_ROWS))

@@ -167,3 +167,20 @@ WITH RECURSIVE {MENTIONS}, {_EDGES}, placed (free_topic, anchor, hops) USING KEY
 )
 FROM (SELECT DISTINCT free_topic FROM mentions) LEFT JOIN placed USING (free_topic)
 """
+
+SURVIVE_MODEL_OUTAGE = f"""
+WITH {CLEANED}
+SELECT DISTINCT feed_title, CASE md5(feed_title)[1] WHEN '0' THEN 3 WHEN '1' THEN 2 ELSE 1 END AS attempts,
+       if(attempts = 3, NULL, {echo_topics('feed_title')}) AS free_topics
+FROM cleaned
+"""
+
+RESERVED_TOKENS = f"""
+WITH {CLEANED} SELECT DISTINCT feed_title, 1000 + (154 + strlen(feed_title) + 3) // 4 AS reserved_tokens FROM cleaned
+"""
+
+LOOK_UP_STAGED_TITLES = f"""
+WITH {CLEANED}
+SELECT feed_title, count(created_at) AS staged_rows, max(created_at) AS last_staged_on
+FROM (SELECT DISTINCT feed_title FROM cleaned) LEFT JOIN general_staging USING (feed_title) GROUP BY feed_title
+"""

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from topicloom.functions.text import html_to_text
 from topicloom.operators.taxonomy import Taxonomy
 from topicloom.plans.classify import Classifier
+from topicloom.plans.staged_titles import unstaged_titles
 from topicloom.plans.tagging import CLEAN_TITLES_JSON, LanguageModel, ask_titles, is_staged, stage_answers
 from topicloom.schemas import GENERAL_STAGING, SCORED_STAGING
 from topicloom.sources.folders import with_known_size
@@ -40,7 +41,8 @@ def tag_new_titles_stream(
     """Ask the model about each arriving cleaned title that neither an earlier batch nor another job has staged.
 
     Staging is the stream's only memory, so nothing depends on a clock or a watermark. A title that returns after any
-    delay costs nothing, unless its calls failed, in which case it is asked again.
+    delay costs nothing, unless its calls failed, in which case it is asked again. A batch reads only the runs whose
+    filters let one of its titles pass.
     """
     warehouse.create(GENERAL_STAGING)
 
@@ -50,9 +52,7 @@ def tag_new_titles_stream(
             return
         cleaned = batch.select(html_to_text("title").alias("feed_title"), "entry_id")
         titles = with_known_size(cleaned.groupBy("feed_title").agg(F.expr("min(entry_id) AS entry_id")))
-        of_model = warehouse.read(GENERAL_STAGING).where(F.col("model_name") == model.name)
-        # Looking the batch up first lets Spark scan staging without shuffling it.
-        new = titles.join(of_model.join(titles, "feed_title", "left_semi"), "feed_title", "left_anti")
+        new = unstaged_titles(warehouse, titles, model.name)
         answers = ask_titles(warehouse, new, model, run_id, CLEAN_TITLES_JSON)
         stage_answers(warehouse, answers, model.name, run_id, CLEAN_TITLES_JSON)
 
