@@ -7,18 +7,20 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom import schemas
 from topicloom.models.configured import configured_completer, configured_embedder
 from topicloom.models.embedders import FakeEmbedder, HashedWordsEmbedder, InstructedEmbedder
-from topicloom.operators.completion import CallPolicy
 from topicloom.operators.facts import ROUTES
-from topicloom.plans import classify, tagging
+from topicloom.operators.pacing import RateLimits
+from topicloom.plans import classify, report_upkeep, tagging
+from topicloom.plans.batch_tagging import MAX_FILE_BYTES, TaggingBatch
 from topicloom.plans.install import ensure_vault, install
 from topicloom.plans.registry import upsert_algorithm
-from topicloom.plans.vault_load import load_all
+from topicloom.plans.vault_load import load_all, load_counts
 from topicloom.plans.vault_merge import merge_staging
 from topicloom.queries import classifying, entries, learning, matching, staging, streams, vault
 from topicloom.queries import tagging as tagging_queries
@@ -38,6 +40,7 @@ TAG_FORMATS = {
     "clean-json": tagging.CLEAN_TITLES_JSON,
     "comma-text": tagging.CLEAN_TITLES_COMMA_TEXT,
 }
+HISTORIES = {"loads": load_counts, "tagging": tagging.run_history}
 EMBEDDING_MODELS = {
     "configured": lambda spark, _: configured_embedder(spark),
     "instruct": lambda spark, _: InstructedEmbedder(configured_embedder(spark)),
@@ -57,7 +60,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    warehouse = Warehouse(spark, options.namespace, options.location, options.typed_lists)
+    warehouse = Warehouse(spark, options.namespace, options.location, options.typed_lists, options.buckets)
     warehouse.create(*schemas.STAGING_TABLES)
     ensure_vault(warehouse)
     return warehouse
@@ -89,7 +92,8 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _install(spark: SparkSession, options: argparse.Namespace) -> None:
-    install(Warehouse(spark, options.namespace, options.location, options.typed_lists), options.drop_first)
+    warehouse = Warehouse(spark, options.namespace, options.location, options.typed_lists, options.buckets)
+    install(warehouse, options.drop_first)
 
 
 def _register(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,13 +117,28 @@ def _tag(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         is_echo = options.model == "echo"
         model = tagging.ECHO_MODEL if is_echo else tagging.LanguageModel.hosted(configured_completer(spark))
-        policy = CallPolicy(options.max_concurrent_calls) if options.max_concurrent_calls else model.policy
+        limits = options.per_minute and RateLimits(*options.per_minute)
+        given = {"max_concurrent_calls": options.max_concurrent_calls, "attempts": options.attempts, "limits": limits}
+        policy = replace(model.policy, **{name: value for name, value in given.items() if value is not None})
         model = replace(model, policy=policy, wave_titles=options.wave_titles or model.wave_titles)
     model = replace(model, name=options.model_name or model.name)
     warehouse, form = _warehouse(spark, options), TAG_FORMATS[options.form]
     tagging.tag_titles(warehouse, _entries(spark, options), model, options.run_id, form, options.newest)
 
 
+def _send_batch(spark: SparkSession, options: argparse.Namespace) -> None:
+    batch = TaggingBatch(_warehouse(spark, options), options.batch_id, max_file_bytes=options.max_file_bytes)
+    batch.submit(_entries(spark, options))
+    print(batch.request_files.current())
+
+
+def _read_batch(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    batch = TaggingBatch(warehouse, options.batch_id, options.model_name, max_file_bytes=options.max_file_bytes)
+    batch.reconcile(options.answers, options.delivery_id).groupBy("outcome").count().show()
+    print(batch.files_to_resend(options.delivery_id).current())
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options)
     run = {"run_id": options.run_id} if options.run_id else {}
@@ -135,6 +154,26 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(spark.table(_warehouse(spark, options).name(options.view)), options)
 
 
+def _update_report(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.retire is not None:
+        change = report_upkeep.AlgorithmRetired(options.retire)
+    else:
+        kind = report_upkeep.LoadsAdded if options.add else report_upkeep.LoadsTakenBack
+        change = kind(*(options.add or options.take_back))
+    warehouse = _warehouse(spark, options)
+    log = report_upkeep.TaxonomyReport(warehouse, warehouse).apply(options.number, change)
+    _deliver(log.where(f"change_number = {options.number}"), options)
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(HISTORIES[options.of](_warehouse(spark, options)), options)
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = named_queries()[options.name]
     given = {name: value for name in ("save_to", "feed_id") if (value := getattr(options, name)) is not None}
@@ -185,6 +224,18 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("--form", choices=TAG_FORMATS, default="json")
     added.add_argument("--max-concurrent-calls", type=int)
     added.add_argument("--wave-titles", type=int, help="store the answers after about this many titles each time")
+    added.add_argument("--attempts", type=int, help="give a title up after this many failed calls")
+    added.add_argument("--per-minute", type=int, nargs=2, metavar=("REQUESTS", "TOKENS"), help="the service's limits")
+
+    batch = argparse.ArgumentParser(add_help=False, parents=[in_warehouse])
+    batch.add_argument("--batch-id", required=True)
+    batch.add_argument("--max-file-bytes", type=int, default=MAX_FILE_BYTES)
+    added = command("send-batch", _send_batch, "write request files for a batch service", batch, reading)
+    added.add_argument("--entries-table", help="read the entries from this catalog table instead")
+    added = command("read-batch", _read_batch, "stage a batch service's answers, and write what to send again", batch)
+    added.add_argument("--answers", required=True, help="file or folder of JSON Lines")
+    added.add_argument("--delivery-id", required=True, help="repeat an id to retry; new answers need a new one")
+    added.add_argument("--model-name", default=tagging.DEFAULT_MODEL_NAME, help="stage the results under this name")
 
     added = command("load", _load, "load both staging tables into the vault", in_warehouse)
     added.add_argument("--load-id", required=True, help="repeat an id to retry, or choose a new one to append")
@@ -196,6 +247,16 @@ def build_parser() -> argparse.ArgumentParser:
     added = command("report", _report, "read one of the vault's views", in_warehouse, delivering)
     added.add_argument("view", choices=(TAXONOMY_VIEW, GENERAL_VIEW))
 
+    added = command("update-report", _update_report, "apply one change to the stored report", in_warehouse, delivering)
+    added.add_argument("number", type=int, help="the change's number, from 1; repeat it to retry")
+    change = added.add_mutually_exclusive_group(required=True)
+    for flag in ("--add", "--take-back"):
+        change.add_argument(flag, type=_moment, nargs=2, metavar=("SINCE", "UNTIL"), help="the loads of a time, in UTC")
+    change.add_argument("--retire", metavar="ALGORITHM_ID")
+
+    added = command("history", _history, "list the counts that loads or tagging runs stored", in_warehouse, delivering)
+    added.add_argument("of", choices=HISTORIES)
+
     added = command("query", _query, "run a ready-made query over a folder of input tables", reading, delivering)
     added.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
     added.add_argument("--save-to", help="folder for the model that the query fits or the tables that it rewrites")

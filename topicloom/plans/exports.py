@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import html_to_text
@@ -44,15 +44,18 @@ def backlog_titles(entries: DataFrame, general_staging: DataFrame) -> DataFrame:
     )
 
 
+def request_fields(title: str, prompt: Prompt) -> dict[str, Column]:
+    """What a request about a cleaned title tells the service."""
+    return {
+        "prompt": build_prompt(title, prompt),
+        "max_tokens": F.lit(prompt.max_tokens),
+        "n": F.lit(prompt.n),
+        "temperature": F.lit(float(prompt.temperature)),
+    }
+
+
 def export_requests(titles: DataFrame, folder: Folder, prompt: Prompt = Prompt()) -> DataFrame:
     """Export one model request per ``feed_title``, and return the requests as read back."""
-    requests = titles.withColumns(
-        {
-            "prompt": build_prompt("feed_title", prompt),
-            "max_tokens": F.lit(prompt.max_tokens),
-            "n": F.lit(prompt.n),
-            "temperature": F.lit(float(prompt.temperature)),
-        }
-    )
+    requests = titles.withColumns(request_fields("feed_title", prompt))
     folder.publish(requests, "json")
     return folder.read(requests.schema, "json", mode="FAILFAST")
