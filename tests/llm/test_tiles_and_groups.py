@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpora import least_reachable
 from tests.results import rows_of
 from topicloom.llm import tiles
+from topicloom.llm.documents import one_per_id
 from topicloom.llm.groups import group_roots
 
 
@@ -52,3 +53,8 @@ def test_groups_that_span_tasks_get_their_least_node(spark):
     assert rows_of(found) == [
         (node, least) for node, least in least_reachable(range(400), links).items() if node != least
     ]
+
+
+def test_rows_that_are_left_out_for_their_ids_are_counted(spark, caplog):
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (None, "c")], "doc_id long, text string")
+    assert rows_of(one_per_id(docs)) == [(1, "b")] and "1 rows without a doc_id and 2 whose" in caplog.text

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.session import plain_checkpoint
 
+logger = logging.getLogger(__name__)
+
 
 def one_per_id(docs: DataFrame) -> DataFrame:
     """The documents of a table, for operators that refer to them by ``doc_id``.
 
     A row without an id is left out. Of rows that share an id, the one with the greatest text stands for the document.
-    Only the ids are read to find out whether any repeat, so a sound table isn't shuffled.
+    A warning counts both kinds. Only the ids are read for that, so a sound table isn't shuffled.
     """
+    surplus = ("sum(if(doc_id IS NULL, count, 0))", "sum(if(doc_id IS NULL, 0, count - 1))")
+    nameless, rivals = docs.groupBy("doc_id").count().selectExpr(*surplus).first()
+    if nameless or rivals:
+        logger.warning("Leaving out %d rows without a doc_id and %d whose doc_id another row has.", nameless, rivals)
     docs = docs.where("doc_id IS NOT NULL")
-    if docs.groupBy("doc_id").count().where("count > 1").count() == 0:
+    if not rivals:
         return docs
     chosen = F.expr("max_by(row, struct(row.text, to_json(row))) AS row")
     return plain_checkpoint(unwrapped(wrapped(docs).groupBy("doc_id").agg(chosen)))

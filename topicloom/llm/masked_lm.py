@@ -33,7 +33,7 @@ from topicloom.operators.skew import hot_keys, salted_join, use_all_cores
 from topicloom.session import checkpointed
 
 BROADCAST_TOKENS = 500_000
-DESCENT = Descent(rate=0.01, batch_size=2_048, epochs=1, shard_examples=1 << 19)
+DESCENT = Descent(rate=0.025, batch_size=2_048, epochs=1, shard_examples=1 << 19)
 
 _TOKENS_AT_ONCE = 1_024
 _PASSAGE_TOKENS = 1_024
