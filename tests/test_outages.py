@@ -34,10 +34,10 @@ def test_any_kind_of_outage_fails_a_run_of_any_size_and_uses_no_attempts(spark,
             tag_titles(warehouse, titled(spark, titles), model(client, concurrent), "one")
     assert warehouse.stored(GENERAL_STAGING) == {} and len(calls.items()) <= len(broken) * 2 * concurrent
 
-    restarted = reopened(warehouse)
+    restarted, started = reopened(warehouse), ("started", 0, 0)
     tag_titles(restarted, titled(spark, titles), model(LoggingCompleter(calls), concurrent), "one")
     assert rows_of(outcomes(restarted, "one").groupBy("attempts").count()) == [(1, titles)]
-    assert history(restarted)[1::2] == [("outage", 0, 0)] * 4 + [("finished", titles, 0)]
+    assert history(restarted) == [started, ("outage", 0, 0)] * 4 + [started, ("asked", 0, 0), ("finished", titles, 0)]
 
 
 @CONCURRENCY
@@ -47,7 +47,7 @@ def test_titles_that_always_fail_are_given_up_once_and_block_no_restart(spark, w
     crash(GENERAL_STAGING)
     with pytest.raises(OSError):
         tag_titles(warehouse, titled(spark, 1_500), flaky, "one")
-    assert len(calls.items()) == 1_200 + 3 * 300
+    assert len(calls.items()) == 1_200 + 3 * 300 and history(warehouse)[-1] == ("asked", 0, 300)
 
     restarted = reopened(warehouse)
     assert tag_titles(restarted, titled(spark, 1_500), flaky, "one").count() == 1_200

@@ -50,6 +50,7 @@ TITLE_ANSWERS = Table(
 _RUNS = "tagging_runs"
 _LAST_ERROR = "max_by(error, (isnotnull(error), run_id, wave)) AS error"
 _WAVE_TOTALS = {
+    "given_up": f"count_if(choices IS NULL AND outcome != '{INTERRUPTED}')",
     "interrupted": f"count_if(outcome = '{INTERRUPTED}')",
     "error": f"max(if(outcome = '{INTERRUPTED}', error, NULL))",
     "last_call": "max(array_max(calls.at))",
@@ -195,20 +196,28 @@ def ask_titles(
     # Once a run's rows are staged, a further answer could no longer join them.
     if warehouse.holds(GENERAL_STAGING, run_id=run_id):
         return outcomes(warehouse, run_id)
+    given_up, clock = 0, model.policy.clock
     if earlier_waves:
         titles = titles.join(outcomes(warehouse, run_id), "feed_title", "left_anti")
+        given_up = outcomes(warehouse, run_id).where("choices IS NULL").count()
     cleaned = F.col("feed_title") if form.clean_titles else html_to_text("feed_title")
     pending = checkpointed(titles.select("feed_title", "entry_id", cleaned.alias("cleaned")))
     if model.policy.limits and _run_folder(warehouse, run_id).current():
-        # The start that crashed may just have spent this minute's limits.
-        model.policy.clock.sleep_until(model.policy.clock.now() + MINUTE)
-    _note_status(warehouse, run_id, "started")
-    try:
-        for number, wave in enumerate(_in_waves(pending, model.wave_titles), earlier_waves):
-            _ask_wave(warehouse, wave, model, {"run_id": run_id, "wave": f"{number:08d}"})
-    except ServiceDown:
-        _note_status(warehouse, run_id, "outage", 0, outcomes(warehouse, run_id).where("choices IS NULL").count())
-        raise
+        # A start that crashed may just have spent this minute's limits.
+        clock.sleep_until(clock.now() + MINUTE)
+
+    _note_status(warehouse, run_id, "started", 0, given_up)
+    for number, wave in enumerate(_in_waves(pending, model.wave_titles), earlier_waves):
+        partition = {"run_id": run_id, "wave": f"{number:08d}"}
+        totals = warehouse.append_measured(TITLE_ANSWERS, _asked(wave, model), partition, **_WAVE_TOTALS)
+        given_up += totals["given_up"]
+        if model.policy.limits and totals["last_call"] is not None:
+            # The tasks of the next wave, or of the next run, start with their whole shares.
+            clock.sleep_until(totals["last_call"] + MINUTE)
+        if totals["interrupted"]:
+            _note_status(warehouse, run_id, "outage", 0, given_up)
+            raise ServiceDown(f"The model service is down ({totals['error']}). Start run {run_id} again later.")
+    _note_status(warehouse, run_id, "asked", 0, given_up)
     return outcomes(warehouse, run_id)
 
 
@@ -224,12 +233,15 @@ def call_log(warehouse: Warehouse, run_id: str) -> DataFrame:
 
 
 def run_history(warehouse: Warehouse) -> DataFrame:
-    """When each run was ``started``, met an ``outage`` or ``finished``. A start without an end was a crash."""
+    """Each ``status`` that a run has had, with its counts so far: ``started``, ``outage``, ``asked`` or ``finished``.
+
+    Titles that are too large to send count as given up. A start that neither finished nor met an outage has crashed.
+    """
     schema = "run_id string, noted_at timestamp, status string, staged_titles bigint, given_up_titles bigint"
     return (warehouse.folder / _RUNS).all_records("*", schema)
 
 
-def _note_status(warehouse: Warehouse, run_id: str, status: str, staged: int = 0, given_up: int | None = None) -> None:
+def _note_status(warehouse: Warehouse, run_id: str, status: str, staged: int, given_up: int) -> None:
     note = {"run_id": run_id, "noted_at": datetime.now(UTC).isoformat(), "status": status}
     _run_folder(warehouse, run_id).publish_records([{**note, "staged_titles": staged, "given_up_titles": given_up}])
 
@@ -238,17 +250,11 @@ def _run_folder(warehouse: Warehouse, run_id: str) -> Folder:
     return warehouse.folder / _RUNS / run_id
 
 
-def _ask_wave(warehouse: Warehouse, wave: DataFrame, model: LanguageModel, partition: dict[str, str]) -> None:
+def _asked(wave: DataFrame, model: LanguageModel) -> DataFrame:
     prompts = wave.withColumn("prompt", build_prompt("cleaned", model.prompt))
-    answers = complete_prompts(prompts, model.client, model.prompt, model.policy).withColumns(
+    return complete_prompts(prompts, model.client, model.prompt, model.policy).withColumns(
         {"model_name": F.lit(model.name), "prompt_key": prompt_key("cleaned", model.prompt)}
     )
-    totals = warehouse.append_measured(TITLE_ANSWERS, answers, partition, **_WAVE_TOTALS)
-    if model.policy.limits and totals["last_call"] is not None:
-        # The tasks of the next wave, or of the next run, start with their whole shares.
-        model.policy.clock.sleep_until(totals["last_call"] + MINUTE)
-    if totals["interrupted"]:
-        raise ServiceDown(f"The model service is down ({totals['error']}). Start run {partition['run_id']} again.")
 
 
 def _in_waves(rows: DataFrame, size: int) -> Iterator[DataFrame]:
