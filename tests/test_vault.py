@@ -103,13 +103,13 @@ def test_a_load_makes_unique_keys_without_a_shuffle(spark, registered, plans):
     assert len(set(map(UUID, keys))) == 2 * 6 * 500 and not any("hashpartitioning" in plan for plan in plans)
 
 
-def test_a_hot_text_is_joined_up_in_link_order_from_ranges_and_hashed_once(spark, registered):
+def test_a_hot_text_is_joined_up_in_link_order_from_ranges_and_not_hashed_again(spark, registered):
     staged = frame(spark, schemas.SCORED_ROWS, *(scored_row(labels=f'["{number}"]') for number in range(300)))
     VaultLoad(registered, SCORED_ROUTE, "one").run(staged)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     view = session.table(registered.name(TAXONOMY_VIEW))
-    assert plan_of(view).count("sha2(") == 1 and "rangepartitioning" in plan_of(view)
+    assert "sha2(" not in plan_of(view) and "rangepartitioning" in plan_of(view)
     assert rows_of(view, "classification") == [(", ".join(map(str, range(300))),)] * 3
 
 

@@ -8,13 +8,15 @@ from tests.doubles import frame, general_row, losing_first_attempts, reopened, s
 from tests.results import plan_of, rows_of
 from topicloom import schemas
 from topicloom.operators.facts import GENERAL_ROUTE, SCORED_ROUTE
+from topicloom.plans import vault_load
 from topicloom.plans.install import install
 from topicloom.plans.registry import upsert_algorithm
 from topicloom.plans.vault_load import QUARANTINE, VaultLoad, load_all, load_counts
+from topicloom.reports.vault import sorted_taxonomy_topics
 from topicloom.reports.views import GENERAL_VIEW, TAXONOMY_VIEW, taxonomy_topics
 from topicloom.sources.folders import Folder
 from topicloom.sources.vault import LINK_ID, read_exported_vault, read_vault
-from topicloom.sources.warehouse import scratch_warehouse
+from topicloom.sources.warehouse import Warehouse, scratch_warehouse
 
 TITLES = [f"title {number}" for number in range(30)]
 
@@ -68,6 +70,16 @@ def test_an_exported_vaults_texts_are_read_once_and_hashed_only_for_taxonomy_lin
     assert "sha2" in above and "sha2" not in below and "= taxonomy" in below and "= taxonomy" not in above
 
 
+def test_a_warehouse_from_before_the_digests_still_tells_its_texts_apart(spark, folder, monkeypatch):
+    (folder / "generation-0" / "lists=text").make()
+    older = Warehouse(spark, "before_the_digests", folder.path)
+    upsert_algorithm(older, "m", "a model")
+    monkeypatch.setattr(vault_load, "with_text_keys", lambda facts: facts.selectExpr("*", "binary(NULL) AS text_key"))
+    VaultLoad(older, SCORED_ROUTE, "one").run(frame(spark, schemas.SCORED_ROWS, scored_row("A"), scored_row("B")))
+    for report in (spark.table(older.name(TAXONOMY_VIEW)), sorted_taxonomy_topics(read_vault(older))):
+        assert rows_of(report.where("content_type = 'feed_title'"), "content") == [("A",), ("B",)]
+
+
 def expected_counts(route, written, rejected):
     return sorted([*((table.name, written) for table in route.tables), (QUARANTINE, rejected)])
 

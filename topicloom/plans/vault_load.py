@@ -118,8 +118,10 @@ class VaultLoad:
     def finish(self, counts: Mapping[str, int]) -> None:
         """Write all six tables, and store their counts with those from ``begin``."""
         contents, *others, link_satellite = self.route.tables
-        self.warehouse.append(contents, self.journal(), **self.partition)
-        counts = {**counts, **self.write(*others), **self.write(link_satellite)}
+        # The journal's files are the content satellite's, and ``begin`` has counted them.
+        attach = partial(self.warehouse.append, contents, self.journal(), **self.partition)
+        _, written = concurrently(self.warehouse.spark, attach, partial(self.write, *others))
+        counts = {**counts, **written, **self.write(link_satellite)}
         self._counts_folder.publish_records(
             {**self.partition, "table_name": name, "row_count": count} for name, count in counts.items()
         )

@@ -120,7 +120,7 @@ def view_definitions(warehouse: Warehouse) -> dict[str, str]:
         TAXONOMY_VIEW: _TAXONOMY_TOPICS.format(
             registered_models=scored,
             json_strings=sql_literal(JSON_STRINGS),
-            text_key="text_key",
+            text_key="text_key" if warehouse.has_text_keys else digest_sql("content"),
             **tables(schemas.GENERAL_ROWS.name),
         ),
         GENERAL_VIEW: _GENERAL_TOPICS.format(registered_models=general, **tables(schemas.SCORED_ROWS.name)),

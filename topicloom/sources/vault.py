@@ -53,7 +53,9 @@ def read_vault(warehouse: Warehouse, load_ids: Sequence[str] | None = None) -> V
         for table in (schemas.SAT_SCORED_LINK, schemas.SAT_GENERAL_LINK)
     )
     return Vault(
-        *(conform(read(table), table) for table in (schemas.LINK, schemas.SAT_CONTENT, schemas.SAT_CLASSIFICATION)),
+        conform(read(schemas.LINK), schemas.LINKS),
+        conform(read(schemas.SAT_CONTENT), schemas.SAT_CONTENT if warehouse.has_text_keys else schemas.CONTENTS),
+        conform(read(schemas.SAT_CLASSIFICATION), schemas.CLASSIFICATIONS),
         conform(scored.unionByName(general, allowMissingColumns=True), schemas.LINK_ALGORITHMS),
         warehouse.read(schemas.ALGORITHM),
     )

@@ -75,10 +75,13 @@ class Warehouse:
     def _open(self) -> None:
         self.folder = self._root / f"generation-{len(self._root.find('drops/*/_SUCCESS'))}"
         if not self.folder.find("lists=*"):
+            (self.folder / "text_keys=stored").make()
             if self._prefer_buckets:
                 (self.folder / f"buckets={self._prefer_buckets}").make()
             (self.folder / ("lists=typed" if self._prefer_typed_lists else "lists=text")).make()
         self.typed_lists = bool(self.folder.find("lists=typed"))
+        # Older warehouses have loads without digests, so their readers hash the texts themselves.
+        self.has_text_keys = bool(self.folder.find("text_keys=stored"))
         self.buckets = next((int(name.partition("=")[2]) for (name,) in self.folder.find("buckets=*")), None)
 
     def name(self, name: str) -> str:
