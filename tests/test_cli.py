@@ -49,3 +49,30 @@ def test_a_fitted_model_is_saved_where_the_caller_says(spark, awkward_dir, folde
     assert "probability" in folder.read().columns
     with pytest.raises(SystemExit, match="takes no save_to"):
         main(["query", "latest_entries", "--data", awkward_dir, "--save-to", folder.path])
+
+
+def test_a_batch_is_sent_read_and_loaded_into_a_bucketed_vault(spark, awkward_dir, tmp_path, capsys):
+    place = ["--namespace", "batched", "--location", str(tmp_path / "warehouse")]
+    main(["register", *place, "--buckets", "2", "OpenAI", "A batch model"])
+    main(["send-batch", *place, "--batch-id", "july", "--data", awkward_dir])
+    requests = spark.read.json(capsys.readouterr().out.strip())
+    # Made-up answers.
+    requests.selectExpr("request_id", "1 AS completion_id", "array('a') AS choices").write.json(f"{tmp_path}/answers")
+    main(["read-batch", *place, "--batch-id", "july", "--answers", f"{tmp_path}/answers", "--delivery-id", "1"])
+    main(["load", *place, "--load-id", "first"])
+    for kind in ("loads", "tagging"):
+        main(["history", *place, kind, "--output", str(tmp_path / kind)])
+    loads, runs = (spark.read.parquet(str(tmp_path / kind)) for kind in ("loads", "tagging"))
+    counted = max(rows_of(loads, "row_count")), *rows_of(runs, "staged_titles")
+    assert set(counted) == {(requests.count(),)} == {(spark.table("batched.general_topics").count(),)}
+
+
+def test_the_stored_report_follows_a_load_and_a_retirement(spark, warehouse, awkward_dir):
+    place = ["--namespace", warehouse.namespace]
+    main(["register", *place, "Fake Embeddings", "A trial model"])
+    main(["classify", *place, "--data", awkward_dir, "--run-id", "one", "--newest", "3", "--model", "fake"])
+    main(["load", *place, "--load-id", "one"])
+    main(["update-report", *place, "1", "--add", "2000-01-01", "2200-01-01"])
+    assert not spark.table(warehouse.name("taxonomy_report")).isEmpty()
+    main(["update-report", *place, "2", "--retire", "Fake Embeddings"])
+    assert spark.table(warehouse.name("taxonomy_report")).isEmpty()

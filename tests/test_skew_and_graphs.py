@@ -17,6 +17,7 @@ from topicloom.operators.cells import cells_in_reach
 from topicloom.operators.components import component_roots
 from topicloom.operators.cosine import VectorBlock
 from topicloom.operators.pairs import member_pairs
+from topicloom.operators.running import with_running_total
 from topicloom.operators.skew import hot_keys, salted_join
 from topicloom.operators.tiles import map_tiles
 from topicloom.reports.answers import frequent_free_topics
@@ -185,3 +186,11 @@ def test_frequent_topics_are_found_among_very_many_rare_ones(spark):
     completions = spark.range(120_000).selectExpr("id AS completion_id", f"array({listed}) AS choices")
     found = dict(rows_of(frequent_free_topics(completions.union(completions.limit(5_000)))))
     assert found == pytest.approx({"hot": 40_000, "edge": 600}, abs=60)
+
+
+@pytest.mark.parametrize("within", [[], ["kind"]])
+def test_running_totals_equal_those_of_one_window_per_group(spark, within):
+    rows = spark.range(3_000).selectExpr("hash(id) AS place", "if(id % 3 = 0, NULL, id % 50) AS kind", "id % 7 AS size")
+    group = "PARTITION BY kind" if within else ""
+    plain = rows.selectExpr("*", f"sum(size) OVER ({group} ORDER BY place) - size", f"sum(size) OVER ({group})")
+    assert rows_of(with_running_total(rows, "size", ["place"], within)) == rows_of(plain)

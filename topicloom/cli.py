@@ -187,6 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     in_warehouse.add_argument("--namespace", required=True, help="catalog namespace of staging and the vault")
     in_warehouse.add_argument("--location", help="folder of the namespace; by default the catalog chooses")
     in_warehouse.add_argument("--typed-lists", action="store_true", help="give a new warehouse array columns")
+    in_warehouse.add_argument("--buckets", type=int, help="store a new warehouse's vault in this many buckets")
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--data", help="folder of input tables, each named NAME.parquet")
     delivering = argparse.ArgumentParser(add_help=False)

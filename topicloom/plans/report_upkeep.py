@@ -142,8 +142,9 @@ class TaxonomyReport:
         touched = vault._replace(links=links, contents=contents, algorithms=active)
         counts = with_known_size(mention_counts(touched, "loaded_at").withColumnRenamed("algorithm", "algorithm_id"))
 
-        unknown = counts.groupBy("text_key").agg(F.min("sat_content_id").alias("sat_content_id"))
-        unknown = unknown.join(self.warehouse.read(TEXTS), "text_key", "left_anti").drop("text_key")
+        counted = counts.groupBy("text_key").agg(F.min("sat_content_id").alias("sat_content_id"))
+        known = self.warehouse.read(TEXTS).join(counted, "text_key", "left_semi")
+        unknown = counted.join(known, "text_key", "left_anti").drop("text_key")
         # A retry may find more links than the first attempt did, so each attempt adds a partition of its own.
         attempt = _name(len(self.warehouse.stored(TEXTS)))
         concurrently(
@@ -161,7 +162,7 @@ class TaxonomyReport:
 
     def _altered(self, number: int) -> DataFrame:
         steps = self.warehouse.read(LEDGER, change=_name(number)).groupBy(*_ROW).agg(F.sum("mentions").alias("step"))
-        steps = steps.where("step != 0")
+        steps = with_known_size(steps.where("step != 0"))
         # Looking the steps up first lets Spark scan the report without shuffling it.
         earlier = self.warehouse.spark.sql(self._entries(number - 1)).join(steps, list(_ROW), "left_semi")
         old = earlier.groupBy(*_ROW).agg(F.sum("mentions").alias("old_count"))
