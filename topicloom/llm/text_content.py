@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from topicloom.llm.arrays import GOLDEN, scramble, sums_between
-from topicloom.llm.texts import Texts, chunked
+from topicloom.llm.arrays import GOLDEN, ranges, scramble, sums_between
+from topicloom.llm.texts import Texts, chunked, eight_byte_reads
 from topicloom.llm.vector_sums import PARTS, as_parts, summed
 
 _KINDS = ("letter_triples", "words", "word_pairs")
@@ -51,28 +51,29 @@ def _grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per kind, the half and bucket of each n-gram as one number, and the offsets of each text's n-grams."""
     texts = Texts.of(pc.ascii_lower(column))
     words, offsets = texts.word_hashes(texts.not_blank())
-    pairs = scramble(_previous(words, offsets) * GOLDEN + words)
-    triples = texts.data.astype(np.uint32)
-    for _ in range(2):
-        triples = _previous(triples, texts.offsets) << 8 | texts.data
-    halves = np.int32(sums_between(pairs, offsets) & 1) << _BUCKET_BITS
-    for hashes, bounds in ((triples * np.uint32(GOLDEN >> 32), texts.offsets), (words, offsets), (pairs, offsets)):
-        buckets = (hashes >> 8 * hashes.itemsize - _BUCKET_BITS).astype(np.int32)
-        yield buckets | np.repeat(halves, np.diff(bounds)), bounds
-
-
-def _previous(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each value's predecessor in its own stretch, or zero."""
-    shifted = np.append(values.dtype.type(0), values)
-    shifted[offsets] = 0
-    return shifted[:-1]
+    previous = np.append(np.uint64(0), words)
+    previous[offsets] = 0
+    pairs = scramble(previous[:-1] * GOLDEN + words)
+    # The factor's low byte is zero, so the fourth byte of a read drops out.
+    triples = eight_byte_reads(texts.data).astype(np.uint32)
+    triples *= np.uint32(GOLDEN >> 40 << 8)
+    # The reads that run over a text's end count as its first triple again, or as nothing if it has none.
+    sizes = np.diff(texts.offsets)
+    overhang, owners = np.minimum(sizes, 2), np.repeat(np.arange(len(sizes)), np.minimum(sizes, 2))
+    triples[ranges(texts.offsets[1:] - overhang, overhang)] = triples[texts.offsets[owners]] * (sizes[owners] > 2)
+    halves = np.intp(sums_between(pairs, offsets) & 1) << _BUCKET_BITS
+    for hashes, bounds in ((triples, texts.offsets), (words, offsets), (pairs, offsets)):
+        cells = np.repeat(halves, np.diff(bounds))
+        cells += np.uint16(hashes >> 8 * hashes.itemsize - _BUCKET_BITS)
+        yield cells, bounds
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((len(_KINDS), prod(_SHAPE[1:])), np.int64)
+    counts = np.zeros(_SHAPE, np.int64)
     for batch in chunked(batches):
-        marks = np.int32(batch["trusted"]) << _BUCKET_BITS + 1
-        for tally, (cells, offsets) in zip(counts, _grams(batch["text"])):
-            np.add.at(tally, cells | np.repeat(marks, np.diff(offsets)), 1)
+        for is_trusted in (False, True):
+            texts = batch["text"].filter(pc.equal(batch["trusted"], is_trusted))
+            for kind, (cells, _) in enumerate(_grams(texts)):
+                np.add.at(counts[kind, int(is_trusted)].ravel(), cells, 1)
     if counts.any():
         yield as_parts(counts.ravel())
