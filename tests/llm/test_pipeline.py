@@ -31,7 +31,7 @@ QUERIES = [
 @pytest.fixture(scope="module")
 def empty_dir(sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name in ("documents", "embeddings", "labels"):
+    for name in ("documents", "embeddings", "labels", "benchmark"):
         pq.write_table(pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
     return str(folder)
 
