@@ -37,7 +37,7 @@ def clustered(spark, tmp_path_factory):
 def test_most_pairs_of_a_clustered_taxonomy_are_skipped_and_no_match_changes(clustered):
     topics, vectors = clustered
     indexed = with_cone_tree(plain := Taxonomy(topics, DIMS))
-    for selection in (Band(), Band(60, distinct_labels=False), Best(1), Best(150)):
+    for selection in (Band(), Band(30, distinct_labels=False), Best(1), Best(150)):
         assert_rows(*(rows_of(match_vectors(vectors, taxonomy, selection)) for taxonomy in (indexed, plain)))
     assert skipped_share(vectors, indexed) > 0.8
 
