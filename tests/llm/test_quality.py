@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpora import DOCS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.results import evaluate, rows_of
 from topicloom.llm import queries
-from topicloom.llm.quality import fit_quality, risk_gradient
+from topicloom.llm.quality import fit_and_score, fit_quality, risk_gradient
 
 
 def junk(rng):
@@ -32,6 +32,14 @@ def test_junk_is_recognised_without_a_single_negative_label(spark, prior):
     assert odd[:3] == [0, 0, 0] and all(0 <= score <= 1 for score in odd)
 
 
+def test_scores_from_the_stored_measures_equal_those_of_the_texts(spark):
+    rng = random.Random(3)
+    docs = documents(spark, [*(prose(rng, 80) for _ in range(90)), *ODD_TEXTS, *(junk(rng) for _ in range(30))])
+    trusted = spark.range(40).toDF("doc_id")
+    from_texts = docs.select("doc_id", fit_quality(docs, trusted).score("text"))
+    assert rows_of(fit_and_score(with_clashing_columns(docs), trusted)) == rows_of(from_texts)
+
+
 def test_without_trusted_documents_nothing_is_known(spark):
     model = fit_quality(documents(spark, ["some text"]), spark.range(0).toDF("doc_id"))
     assert evaluate(spark, model.score, ["some text", None]) == [0.5, 0]

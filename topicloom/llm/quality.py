@@ -80,6 +80,29 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, max_positives: int = MAX_PO
     be trusted, and rows without words are ignored. Without any trusted text, as on an empty table, nothing can be
     learned and every text with words scores one half.
     """
+    return _fit(*_measure_corpus(docs, trusted, max_positives), max_positives)
+
+
+def fit_and_score(docs: DataFrame, trusted: DataFrame, max_positives: int = MAX_POSITIVES) -> DataFrame:
+    """``doc_id`` and ``score`` of every row of ``docs`` under their own ``fit_quality`` model.
+
+    The fit has measured every text already, so none is read again. Null and blank texts score 0, rows with null or
+    repeated ids are all returned, and an empty table gives no rows.
+    """
+    grams, rows = _measure_corpus(docs, trusted, max_positives)
+    model = _fit(grams, rows, max_positives)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = np.zeros(len(batch))
+            scores[np.asarray(batch["examples"].is_valid())] = model.scores(_matrix(batch))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
+
+    return rows.mapInArrow(score, rows.selectExpr("doc_id", "0D AS score").schema)
+
+
+def _measure_corpus(docs: DataFrame, trusted: DataFrame, max_positives: int) -> tuple[np.ndarray, DataFrame]:
+    """The weights of the n-grams, and each row's measures as ``examples``, which are null without words."""
     texts = use_all_cores(docs).selectExpr("doc_id", "string(text) AS text")
     known = docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi").distinct()
     picked = checkpointed(known.orderBy(F.xxhash64("doc_id")).limit(max_positives).withColumn("trusted", F.lit(True)))
@@ -91,7 +114,10 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, max_positives: int = MAX_PO
         for rows in _measured(batches, grams):
             yield pa.array(list(map(np.ndarray.tobytes, rows)), pa.binary(), mask=rows[:, _WORDS] == 0)
 
-    rows = checkpointed(marked.select("doc_id", "trusted", measure("text").alias("examples")))
+    return grams, checkpointed(marked.select("doc_id", "trusted", measure("text").alias("examples")))
+
+
+def _fit(grams: np.ndarray, rows: DataFrame, max_positives: int) -> QualityModel:
     unlabelled = rows.where("examples IS NOT NULL").withColumn("lot", F.xxhash64("doc_id", "examples"))
     positives = _matrix(unlabelled.where("trusted").orderBy("lot").limit(max_positives).toArrow())
     weights = np.zeros(1 + 2 * len(MEASURES) * len(_KNOTS), np.float32)
@@ -100,7 +126,7 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, max_positives: int = MAX_PO
 
     low, centre, high = np.float32(np.percentile(positives, [10, 50, 90], axis=0))
     model = QualityModel(grams, centre, np.maximum((high - low) / 2, np.float32(0.01)), _presumed_weights(), 0.0)
-    shared = docs.sparkSession.sparkContext.broadcast(model.features(positives))
+    shared = rows.sparkSession.sparkContext.broadcast(model.features(positives))
     contrast = _minimise(model, unlabelled, shared, positive_weight=1.0)
     model = replace(contrast, prior=_estimate_prior(contrast, unlabelled.select("examples"), positives))
     model = _minimise(model, unlabelled, shared, positive_weight=model.prior)

@@ -18,7 +18,7 @@ from topicloom.llm.mixing import MixTarget, mix_sources
 from topicloom.llm.nearest_neighbours import nearest_neighbours
 from topicloom.llm.piece_codec import encode
 from topicloom.llm.piece_model import PieceModel, load_piece_model
-from topicloom.llm.quality import QualityModel, fit_quality
+from topicloom.llm.quality import QualityModel, fit_and_score, fit_quality
 from topicloom.llm.secret_scan import corpus_words, fit_secret_scanner
 from topicloom.llm.suffix_dedup import remove_repeats
 
@@ -28,6 +28,7 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _HELD_OUT = "crc32(CAST(string(doc_id) AS binary)) % 4 <=> 2"
+_IS_TRUSTED = f"quality = 1 AND NOT {_HELD_OUT}"
 _IS_QUERY = "vec_id % 20 = 0"
 
 
@@ -52,7 +53,7 @@ def piece_model(folder: str | None = None) -> PieceModel:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Trust the documents labelled good, except a held-out quarter. Labels of bad documents aren't read."""
-    return fit_quality(docs, labels.where(f"quality = 1 AND NOT {_HELD_OUT}"))
+    return fit_quality(docs, labels.where(_IS_TRUSTED))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +110,8 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    score = quality_model(docs, read_corpus_table(spark, data_dir, "labels")).score("text")
-    scored = docs.select("doc_id", F.expr(f"{_HELD_OUT} AS held_out"), score.alias("score"))
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = fit_and_score(docs, labels.where(_IS_TRUSTED)).selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score")
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
