@@ -80,6 +80,24 @@ def test_titles_without_known_words_get_the_commonest_label(spark):
     assert title_classifier.predict_labels(titles, model.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("strong_vote", [0.0, 0.1, 1.0])
+def test_every_vote_counts_however_many_are_called_weak(spark, strong_vote):
+    rng = np.random.default_rng(5)
+    words, labels = [first + second for first in "abcde" for second in "fghi"], list("pqrstuvw")
+    percents = np.where(rng.random((20, 8)) < 0.1, rng.integers(10, 20, (20, 8)), rng.integers(1, 10, (20, 8)))
+    votes = [(words[word], labels[label], int(percent) / 100) for (word, label), percent in np.ndenumerate(percents)]
+    model = spark.createDataFrame([*votes, (None, "p", 0.0)], "word string, label string, vote double")
+    picks = [rng.choice(20, rng.integers(1, 7), replace=False) for _ in range(300)]
+    expected = {" ".join(words[word] for word in pick): labels[percents[pick].sum(axis=0).argmax()] for pick in picks}
+    titles = spark.createDataFrame([(title,) for title in expected], "feed_title string")
+    assert rows_of(title_classifier.predict_labels(titles, model, strong_vote)) == sorted(expected.items())
+
+
+def test_a_word_votes_for_its_rare_labels_too(spark):
+    targets = spark.range(30).selectExpr("concat('news ', id) AS feed_title", "string(id) AS target")
+    assert title_classifier.fit_title_model(targets).where("word = 'news'").count() == 30
+
+
 def test_a_tag_whose_examples_cancel_out_is_still_predicted(spark):
     examples = spark.createDataFrame(
         [(1, "a", [1.0, 0.0]), (2, "a", [-1.0, 0.0])], "entry_id bigint, tag string, embedding array<float>"

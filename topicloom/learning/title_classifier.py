@@ -13,6 +13,7 @@ from topicloom.functions.lists import json_strings
 from topicloom.functions.text import words
 from topicloom.operators.skew import salted_join
 from topicloom.schemas import TITLE
+from topicloom.session import checkpointed
 
 _SMOOTHING = 2
 
@@ -27,11 +28,10 @@ def _with_words(titles: DataFrame) -> DataFrame:
     return titles.withColumn("word", F.explode(F.array_distinct(words("feed_title"))))
 
 
-def fit_title_model(targets: DataFrame, min_share: float = 0.05) -> DataFrame:
+def fit_title_model(targets: DataFrame) -> DataFrame:
     """The ``vote`` of each ``word`` for each ``label``, from the distinct pairs of title and target.
 
-    A word votes only for labels that hold ``min_share`` of its titles, which silences words that go with anything.
-    The null word names the commonest label, for titles whose words say nothing.
+    The null word names the commonest label, for titles without a known word.
     """
     pairs = targets.selectExpr("feed_title", "target AS label").distinct()
     commonest = pairs.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1)
@@ -40,28 +40,56 @@ def fit_title_model(targets: DataFrame, min_share: float = 0.05) -> DataFrame:
         .groupBy("word", "label")
         .count()
         .selectExpr("*", "sum(count) OVER (PARTITION BY word) AS titles")
-        .where(f"count >= {min_share} * titles")
         .selectExpr("word", "label", f"count / (titles + {_SMOOTHING}) AS vote")
         .union(commonest.selectExpr("NULL", "label", "0D"))
     )
 
 
-def predict_labels(titles: DataFrame, model: DataFrame) -> DataFrame:
-    """The ``predicted_label`` of each distinct ``feed_title``. An empty model gives no rows."""
+def predict_labels(titles: DataFrame, model: DataFrame, strong_vote: float = 0.02) -> DataFrame:
+    """The ``predicted_label`` of each distinct ``feed_title``: the one with most votes, or the first of those by name.
+
+    Common words vote a little for nearly every label. Votes below ``strong_vote`` are therefore looked up only for the
+    labels that they could still make win, which saves work and never changes the result. An empty model gives no rows.
+    """
     titles = titles.select("feed_title").distinct()
     # Votes are added as decimals, so that the order of addition can't decide a tie.
-    elected = (
-        salted_join(_with_words(titles), model, "word", "inner", ["feed_title"])
-        .groupBy("feed_title", "label")
-        .agg(F.expr("sum(CAST(vote AS decimal(8, 7))) AS votes"))
-        .groupBy("feed_title")
-        .agg(F.expr("min_by(label, (-votes, label)) AS predicted_label"))
-    )
+    votes = model.where("word IS NOT NULL").withColumn("vote", F.col("vote").cast("decimal(8, 7)"))
+    contenders = checkpointed(_contenders(titles, votes, strong_vote))
+    undecided = _ballots(contenders.where("label IS NULL").drop("label"), votes)
+    pair = F.struct("word", "label").alias("pair")
+    named = _with_words(contenders.where("label IS NOT NULL")).select("feed_title", pair)
+    looked_up = salted_join(named, votes.select(pair, "label", "vote"), "pair", "inner", ["feed_title"]).drop("pair")
+    winner = F.expr("min_by(label, (-votes, label)) AS predicted_label")
+    elected = _tallies(undecided.unionByName(looked_up)).groupBy("feed_title").agg(winner)
     label = F.coalesce("predicted_label", model.where("word IS NULL").select("label").scalar())
     predicted = titles.join(elected, "feed_title", "left").withColumn("predicted_label", label)
     return predicted.where("predicted_label IS NOT NULL")
 
 
+def _contenders(titles: DataFrame, votes: DataFrame, strong_vote: float) -> DataFrame:
+    """Each ``label`` that may win a title, or only a null one if any label may.
+
+    No label gets more weak votes than the ``slack``, the sum of the greatest weak vote of each word.
+    """
+    strong_label = F.when(F.col("vote") >= strong_vote, F.col("label")).alias("label")
+    bounds = votes.select("word", strong_label, "vote").groupBy("word", "label").agg(F.max("vote").alias("vote"))
+    standings = _tallies(_ballots(titles, bounds)).selectExpr(
+        "*",
+        "max(if(label IS NULL, 0, votes)) OVER (PARTITION BY feed_title) AS lead",
+        "max(if(label IS NULL, votes, 0)) OVER (PARTITION BY feed_title) AS slack",
+    )
+    may_win = "if(slack >= lead, label IS NULL, label IS NOT NULL AND votes + slack >= lead)"
+    return standings.where(may_win).select("feed_title", "label")
+
+
+def _ballots(titles: DataFrame, votes: DataFrame) -> DataFrame:
+    return salted_join(_with_words(titles), votes, "word", "inner", ["feed_title"]).drop("word")
+
+
+def _tallies(ballots: DataFrame) -> DataFrame:
+    return ballots.groupBy("feed_title", "label").agg(F.sum("vote").alias("votes"))
+
+
 def label_accuracy(predictions: DataFrame, targets: DataFrame) -> DataFrame:
     """One row: the number of predicted titles, and the share whose prediction is among their targets."""
     right = targets.selectExpr("feed_title", "target AS predicted_label", "1 AS hit").distinct()
