@@ -1,5 +1,6 @@
 """Models that record how tasks use them, and small builders for test rows."""
 
+import itertools
 import json
 import math
 import time
@@ -89,6 +90,24 @@ class TiringCompleter:
         return complete
 
 
+@dataclass(frozen=True)
+class RecoveringCompleter:
+    """Fails the calls of each task whose numbers, from 0, are in ``down``, and passes the others on."""
+
+    client: object
+    down: range
+
+    def connect(self, prompt):
+        complete, numbers = self.client.connect(prompt), itertools.count()
+
+        def recovering(text):
+            if next(numbers) in self.down:
+                raise CallFailed("HTTP 503")
+            return complete(text)
+
+        return recovering
+
+
 @dataclass(frozen=True)
 class SlowCompleter:
     """Records when each call starts and ends."""

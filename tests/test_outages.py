@@ -2,12 +2,20 @@
 
 import pytest
 
-from tests.doubles import BrokenCompleter, LoggingCompleter, RaisingCompleter, entry, frame, reopened
+from tests.doubles import (
+    BrokenCompleter,
+    LoggingCompleter,
+    RaisingCompleter,
+    RecoveringCompleter,
+    entry,
+    frame,
+    reopened,
+)
 from tests.results import rows_of
 from topicloom.models.completers import UnreachableCompleter
 from topicloom.operators.completion import CallPolicy
 from topicloom.operators.pacing import SimulatedClock
-from topicloom.plans.tagging import LanguageModel, ServiceDown, outcomes, retry_list, run_history, tag_titles
+from topicloom.plans.tagging import LanguageModel, ServiceDown, call_log, outcomes, retry_list, run_history, tag_titles
 from topicloom.schemas import ENTRIES, GENERAL_STAGING
 
 CONCURRENCY = pytest.mark.parametrize("concurrent", [1, 32])
@@ -59,3 +67,18 @@ def test_titles_that_always_fail_are_given_up_once_and_block_no_restart(spark, w
 def test_a_run_whose_every_title_fails_is_no_outage_if_the_service_answers(spark, warehouse, calls):
     staged = tag_titles(warehouse, titled(spark, 2), model(LoggingCompleter(calls, ("title 0", "title 1")), 1), "one")
     assert staged.isEmpty() and history(warehouse)[-1] == ("finished", 0, 2)
+
+
+def test_an_outage_that_ends_during_the_probe_costs_no_title(spark, warehouse, calls):
+    # The outage lasts for the first title's three attempts and the probe's first.
+    client = RecoveringCompleter(LoggingCompleter(calls), down=range(4))
+    assert tag_titles(warehouse, titled(spark, 5), model(client, 1), "one").count() == 5
+    assert rows_of(outcomes(warehouse, "one").groupBy("attempts").count()) == [(1, 5)]
+    assert call_log(warehouse, "one").count() == 3 + 2 + 5
+
+
+def test_a_flaky_service_gives_a_failing_title_only_one_fresh_start(spark, warehouse, calls):
+    # The first attempt of every probe fails.
+    client = RecoveringCompleter(LoggingCompleter(calls, ("title 0",)), down=range(3, 1_000, 5))
+    assert tag_titles(warehouse, titled(spark, 1), model(client, 1), "one").isEmpty()
+    assert rows_of(outcomes(warehouse, "one"), "attempts") == [(3,)] and len(calls.items()) == 6

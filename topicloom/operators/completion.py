@@ -2,7 +2,8 @@
 
 A failed call doesn't say whether its title or the service is at fault. So before a title is given up, the service is
 asked about a harmless one. Only if it answers that do the attempts count. Otherwise it is down, whatever the error, the
-size of the run or the number of tasks.
+size of the run or the number of tasks. If it answers only after failing that one too, it has just come back from a
+short outage, and the title starts again with all its attempts.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -87,20 +88,25 @@ class _Caller:
         def work(_: int) -> None:
             while not self._is_down and (turn := self._bucket.take(waiting)):
                 at, now = turn
-                answers[at] = self._judge(self._ask(prompts[at], tokens[at], now))
+                answers[at] = self._settle(prompts[at], tokens[at], now)
 
         with ThreadPoolExecutor(threads) as pool:
             list(pool.map(work, range(threads)))
         return answers
 
-    def _judge(self, answer: _Answer) -> _Answer:
+    def _settle(self, prompt: str, tokens: int, now: float, may_start_again: bool = True) -> _Answer:
+        """Ask, and find out whose fault a failure is. Starting again only once bounds the cost of a flaky service."""
+        answer = self._ask(prompt, tokens, now)
         if answer.outcome == ANSWERED:
             return answer
         if not self._is_down:
             probe = self._ask(self._probe, self._probe_tokens, self._wait_for(self._probe_tokens))
             answer.calls += probe.calls
             if probe.outcome == ANSWERED:
-                return answer
+                if probe.attempts == 1 or not may_start_again:
+                    return answer
+                again = self._settle(prompt, tokens, self._wait_for(tokens), may_start_again=False)
+                return replace(again, calls=answer.calls + again.calls)
         self._is_down = True
         return _Answer(error=answer.error, calls=answer.calls)
 
