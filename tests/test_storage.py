@@ -15,6 +15,7 @@ from topicloom.plans.registry import apply_calls, upsert_algorithm, upsert_algor
 from topicloom.schemas import ALGORITHM, ALGORITHM_CALLS, ALGORITHMS, GENERAL_ROWS, SCORED_ROWS, SCORED_STAGING, TITLE
 from topicloom.session import shared_folder
 from topicloom.sources.entry_files import EntryLanding
+from topicloom.sources.folders import Folder
 from topicloom.sources.warehouse import Warehouse, scratch_warehouse
 
 
@@ -144,3 +145,18 @@ def test_each_line_lands_once_as_an_entry_or_in_quarantine(folder, tmp_path):
     assert [(line, Path(file).name) for line, file in quarantined] == [
         (line, "first.jsonl") for line in sorted(damaged)
     ]
+
+
+def test_a_repair_opens_only_the_runs_that_the_catalog_lacks(spark, warehouse, monkeypatch):
+    rows, searched, find = frame(spark, SCORED_ROWS, scored_row("title")), [], Folder.find
+    warehouse.create(SCORED_STAGING)
+    rows = warehouse.read(SCORED_STAGING).limit(0).drop("run_id").unionByName(rows, allowMissingColumns=True)
+    for run_id in ("first", "second"):
+        warehouse.append(SCORED_STAGING, rows, run_id=run_id)
+    warehouse.store(SCORED_STAGING, rows, run_id="written")
+    warehouse.partition_folder(SCORED_STAGING, run_id="begun").make()
+
+    monkeypatch.setattr(Folder, "find", lambda folder, pattern: searched.append(pattern) or find(folder, pattern))
+    warehouse.repair(SCORED_STAGING)
+    assert {pattern.split("/")[0] for pattern in searched if "/" in pattern} == {"run_id=written", "run_id=begun"}
+    assert rows_of(warehouse.read(SCORED_STAGING), "run_id") == [("first",), ("second",), ("written",)]
