@@ -116,10 +116,11 @@ class Warehouse:
 
     def _unattached(self, table: Table) -> dict[tuple[str, ...], str]:
         """The ``stored`` partitions that readers don't see. The folders of the others aren't opened."""
-        known = {values[: len(table.partitions)] for values in self.attached(table)} if table.partitions else None
+        pattern = "/".join(f"{name}=*" for name in table.partitions)
+        begun = (self.folder / table.name).find(pattern) if pattern else []
+        known = {values[: len(table.partitions)] for values in self.attached(table)} if begun else set()
         if not known:
             return self.stored(table)
-        begun = (self.folder / table.name).find("/".join(f"{name}=*" for name in table.partitions))
         missing = {tuple(name.partition("=")[2] for name in names) for names in begun} - known
         found = (self.stored(table, **dict(zip(table.partitions, values))) for values in missing)
         return {values: path for paths in found for values, path in paths.items()}
