@@ -33,6 +33,10 @@ def answers(spark, *topic_lists):
     return frame(spark, COMPLETIONS, *rows)
 
 
+def estimated_bytes(rows):
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_salted_join_spreads_hot_and_null_keys_and_changes_no_row(spark, how):
     session = spark.newSession()
@@ -160,6 +164,15 @@ def test_free_topics_attach_at_any_depth_with_ties_to_the_least_anchor(spark):
     assert rows_of(attach_to_taxonomy(completions, topics)) == sorted(expected)
 
 
+def test_a_deep_search_beside_a_hot_topic_piles_up_nothing_on_the_driver(spark, plans):
+    chain, common = ["a", *(f"step {number}" for number in range(1, 10))], range(skew.MIN_HOT_ROWS)
+    completions = answers(spark, *zip(chain, chain[1:]), *(["a", str(number)] for number in common))
+    placed = attach_to_taxonomy(completions, frame(spark, TOPICS, {"topic_id": 1, "topic": "A"}))
+    expected = [(topic, "a", hops) for hops, topic in enumerate(chain)] + [(str(number), "a", 1) for number in common]
+    assert rows_of(placed) == sorted(expected)
+    assert sum("_salt" in plan for plan in plans) == 1 and estimated_bytes(placed).bit_length() <= 260
+
+
 def test_centrality_is_the_same_when_the_vocabulary_is_too_large_to_broadcast(spark, awkward_dir):
     completions = read_table(spark, awkward_dir, COMPLETIONS)
     joined = free_topic_centrality(completions, steps=2, max_broadcast_bytes=0)

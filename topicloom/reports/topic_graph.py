@@ -103,6 +103,7 @@ def attach_to_taxonomy(completions: DataFrame, topics: DataFrame) -> DataFrame:
 
     Ties go to the least anchor, and both values are null if no anchor can be reached. The search is breadth-first
     and has no depth limit. A list is dropped once it has been reached, so each level reads less than the one before.
+    No level is broadcast, so the driver's memory depends neither on the vocabulary nor on the depth.
     """
     members = _list_members(completions, min_size=1).select("list_id", "free_topic")
     hot = hot_keys(members, "free_topic")
@@ -111,7 +112,7 @@ def attach_to_taxonomy(completions: DataFrame, topics: DataFrame) -> DataFrame:
     placed = frontier.withColumn("hops", F.lit(0))
     for hops in count(1):
         unplaced = checkpointed(
-            salted_join(members, frontier, "free_topic", "left", ["list_id"], hot)
+            salted_join(members, frontier.hint("merge"), "free_topic", "left", ["list_id"], hot)
             .selectExpr("*", "min(anchor) OVER (PARTITION BY list_id) AS nearest")
             .where("anchor IS NULL")
             .drop("anchor")
@@ -121,6 +122,7 @@ def attach_to_taxonomy(completions: DataFrame, topics: DataFrame) -> DataFrame:
             return placed.unionByName(unplaced.select("free_topic").distinct(), allowMissingColumns=True)
         frontier = reached.groupBy("free_topic").agg(F.expr("min(nearest) AS anchor"))
         members = unplaced.where("nearest IS NULL").drop("nearest")
+        hot = hot and hot_keys(members, "free_topic")
         placed = placed.union(frontier.withColumn("hops", F.lit(hops)))
         if hops % _LEVELS_PER_CHECKPOINT == 0:
             placed = checkpointed(placed.hint("rebalance"))
