@@ -5,10 +5,13 @@ import pytest
 
 from tests.results import assert_rows, plan_of, rows_of
 from topicloom.models.embedders import DigestEmbedder
-from topicloom.operators.cosine import Band, Best
+from topicloom.operators import tiled_matching
+from topicloom.operators.cells import CellIndex, nearest_centres
+from topicloom.operators.cosine import Band, Best, VectorBlock
 from topicloom.operators.indexing import approximate
 from topicloom.operators.matching import band_sizes, match_vectors, unusable_vectors
 from topicloom.operators.taxonomy import Taxonomy
+from topicloom.operators.tiles import map_tiles
 from topicloom.plans.classify import Classifier
 from topicloom.queries.matching import top_entries_per_label
 from topicloom.reports.bands import label_changes, score_thresholds
@@ -155,6 +158,23 @@ def test_the_cell_index_stays_accurate_on_a_large_taxonomy_and_untried_vectors(s
     assert indexed.index.near + indexed.index.far < len(indexed.index.centres) / 2
 
 
+def test_a_vector_is_shuffled_once_per_region_and_meets_exactly_the_cells_it_visits(spark, monkeypatch):
+    def counted(left, *others):
+        shuffled.append(left.count())
+        return map_tiles(left, *others)
+
+    chance, shuffled = np.random.default_rng(1), []
+    topics, vectors, centres = (VectorBlock(chance.normal(size=(count, 32))).units for count in (900, 100, 200))
+    taxonomy = taxonomy_of(spark, {str(number): vector for number, vector in enumerate(topics)})
+    taxonomy.index = CellIndex(centres, near=50, far=0)
+    monkeypatch.setattr(tiled_matching, "map_tiles", counted)
+    found = rows_of(match_vectors(vectors_of(spark, *vectors), taxonomy, Best(5)), "vector_id", "rank", "topic_id")
+    met = taxonomy.index.visitors(vectors, Best(5))[nearest_centres(topics, centres)].T
+    best = np.argsort(np.where(met, -np.float64(vectors) @ topics.T, np.inf), axis=1)[:, :5]
+    assert found == [(vector, place + 1, topic + 1) for (vector, place), topic in np.ndenumerate(best)]
+    assert sum(shuffled) <= 16 * len(vectors)
+
+
 def test_matching_reads_two_columns_scores_once_and_never_shuffles(spark, awkward_dir, both_taxonomies):
     plan = plan_of(match_vectors(read_table(spark, awkward_dir, ENTRY_VECTORS), both_taxonomies[0]))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "Join" not in plan

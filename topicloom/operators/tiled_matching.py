@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 from topicloom.functions.vectors import is_usable
 from topicloom.operators.batches import sliced, vector_matrix
 from topicloom.operators.cells import nearest_centres
-from topicloom.operators.cosine import SCORES_TYPE, Band, Best, Selection, TopicBlock, VectorBlock, true_cells
+from topicloom.operators.cosine import SCORES_TYPE, Band, Best, Selection, TopicBlock, VectorBlock
+from topicloom.operators.regions import cell_regions, score_region, visits_by_region
 from topicloom.operators.taxonomy import Taxonomy
 from topicloom.operators.tiles import map_tiles
 from topicloom.session import checkpointed
 
 _VECTORS_AT_ONCE = 1_024
+_FEWEST_REGIONS = 16
+# A region's tile may hold as many topics as a broadcast, and regions are planned a quarter smaller.
+_TILES_PER_REGION = 4
+_PARTS = f"_row bigint, part {SCORES_TYPE}"
 
 
 def with_tiled_scores(
@@ -44,7 +49,18 @@ def with_tiled_scores(
 
 def _score_tiles(vectors: DataFrame, taxonomy: Taxonomy, selection: Selection) -> DataFrame:
     """Per ``_row``: its ``length``, its score range, and all that its tiles have ``found``, best first."""
-    dims, index = taxonomy.dims, taxonomy.index
+    parts = (_indexed_parts if taxonomy.index else _plain_parts)(vectors, taxonomy, selection)
+    return parts.groupBy("_row").agg(
+        F.expr("max(part.length) AS length"),
+        F.expr("min(part.min_score) AS min_score"),
+        F.expr("max(part.max_score) AS max_score"),
+        F.expr("sort_array(transform(flatten(collect_list(part.matches)), m -> (-m.score, m.topic_id, m))).m AS found"),
+    )
+
+
+def _plain_parts(vectors: DataFrame, taxonomy: Taxonomy, selection: Selection) -> DataFrame:
+    """Each vector's scores in each part of the taxonomy."""
+    dims = taxonomy.dims
 
     def score_tile(left: pa.Table, topics: pa.Table) -> pa.Table:
         if not len(left) or not len(topics):
@@ -55,35 +71,39 @@ def _score_tiles(vectors: DataFrame, taxonomy: Taxonomy, selection: Selection) -
             scores.append(block.score(vector_matrix(part["_vector"], dims), thresholds))
         return pa.table({"_row": left["_row"], "part": pa.concat_arrays(scores)})
 
-    def visits(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return true_cells(index.visitors(units, selection).T)
+    left, right = (side.withColumn("cell", F.lit(0)) for side in (vectors, taxonomy.topics))
+    return map_tiles(left, "_row", right, "topic_id", taxonomy.tile_rows, score_tile, _PARTS)
 
-    def homes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.arange(len(units)), nearest_centres(units, index.centres)
 
-    parts = map_tiles(
-        vectors.withColumn("cell", _cells("_vector", dims, visits) if index else F.lit(0)),
-        "_row",
-        taxonomy.topics.withColumn("cell", _cells("topic_emb", dims, homes) if index else F.lit(0)),
-        "topic_id",
-        taxonomy.tile_rows,
-        score_tile,
-        f"_row bigint, part {SCORES_TYPE}",
-    )
-    return parts.groupBy("_row").agg(
-        F.expr("max(part.length) AS length"),
-        F.expr("min(part.min_score) AS min_score"),
-        F.expr("max(part.max_score) AS max_score"),
-        F.expr("sort_array(transform(flatten(collect_list(part.matches)), m -> (-m.score, m.topic_id, m))).m AS found"),
-    )
+def _indexed_parts(vectors: DataFrame, taxonomy: Taxonomy, selection: Selection) -> DataFrame:
+    """Each vector's scores in each region in which it visits cells."""
+    dims, index = taxonomy.dims, taxonomy.index
+
+    def unit_vectors(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+        return (VectorBlock(vector_matrix(part, dims)).units for part in sliced(batches, _VECTORS_AT_ONCE))
+
+    def find_homes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for units in unit_vectors(batches):
+            yield pa.array(nearest_centres(units, index.centres), pa.int32())
+
+    topics = checkpointed(taxonomy.topics.withColumn("home", F.arrow_udf(find_homes, "int")("topic_emb")))
+    counts, sizes = topics.groupBy("home").count().toArrow(), np.zeros(len(index.centres), int)
+    sizes[np.asarray(counts["home"])] = counts["count"]
+    needed = taxonomy.size // ((_TILES_PER_REGION - 1) * taxonomy.tile_rows) + 1
+    regions = cell_regions(index.centres, sizes, max(needed, _FEWEST_REGIONS))
 
+    def find_region(homes: pa.Array) -> pa.Array:
+        return pa.array(regions).take(homes)
 
-def _cells(vector: str, dims: int, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> Column:
-    """One row per cell that ``choose`` picks for a usable vector. It returns sorted pairs of vector and cell."""
+    def find_visits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for units in unit_vectors(batches):
+            yield visits_by_region(index.visitors(units, selection), regions)
 
-    def find_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in sliced(batches, _VECTORS_AT_ONCE):
-            rows, cells = choose(VectorBlock(vector_matrix(vectors, dims)).units)
-            yield pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(vectors) + 1)), cells.astype(np.int32))
+    def score_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+        parts = list(score_region(left, right, dims, selection)) if len(left) and len(right) else []
+        return pa.concat_tables(parts) if parts else pa.table({})
 
-    return F.explode(F.arrow_udf(find_cells, "array<int>").asNondeterministic()(vector))
+    entered = F.arrow_udf(find_visits, "array<struct<region: int, visits: array<int>>>").asNondeterministic()
+    left = vectors.select("*", F.inline(entered("_vector"))).withColumnRenamed("region", "cell")
+    right = topics.withColumn("cell", F.arrow_udf(find_region, "int").asNondeterministic()("home"))
+    return map_tiles(left, "_row", right, "topic_id", _TILES_PER_REGION * taxonomy.tile_rows, score_tile, _PARTS)
