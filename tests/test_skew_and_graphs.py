@@ -109,6 +109,13 @@ def test_components_follow_shuffled_chains(spark):
     assert rows_of(component_roots(spark.createDataFrame(edges, "a bigint, b bigint"))) == sorted(expected)
 
 
+def test_size_estimates_do_not_compound_over_the_steps_around_a_hot_node(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    roots = component_roots(spark.range(12).selectExpr("id", "id + 1"))
+    assert rows_of(roots) == [(node, 0) for node in range(1, 13)]
+    assert estimated_bytes(roots).bit_length() <= 256
+
+
 @pytest.mark.parametrize("tile_rows", [5, 1000])
 def test_synonyms_chain_across_tiles(spark, tile_rows):
     angles = [0.4 * step for step in range(10)] + [5.0] * 8
